@@ -32,6 +32,12 @@ def literals(values: Iterable[str | float | int]) -> str:
     return ", ".join(map(literal, values))
 
 
+def position_in(column: str, values: Iterable[str]) -> str:
+    """Replace a value by its position, from 0, in a short list; null if it is not there."""
+    cases = (f"WHEN {literal(value)} THEN {position}" for position, value in enumerate(values))
+    return f"CASE {column} {' '.join(cases)} END"
+
+
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="expression"`` pairs into aliased columns, for ``agg`` or ``select``."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airmerge.functions.clock import BUCKET
-from airmerge.functions.sql import literals
+from airmerge.functions.sql import literals, position_in
 from airmerge.operators.resample import resample
 from airmerge.operators.reshape import to_wide
 
@@ -25,12 +25,10 @@ SLOW_CHANNELS = ("O3_TECO", "RH_LIQ")
 
 POSITION_CHANNELS = {"LAT_GIN": "lat", "LON_GIN": "lon", "ALT_GIN": "alt"}
 
-_NUMBERS = {name: number for number, name in enumerate(FAST_CHANNELS + SLOW_CHANNELS)}
-
 # Aggregates over the rows of ``merged_channels``.
 CHANNEL_MEANS = {
     name.lower(): f"avg(value) FILTER (WHERE channel = {number})"
-    for name, number in _NUMBERS.items()
+    for number, name in enumerate(FAST_CHANNELS + SLOW_CHANNELS)
 }
 HAS_FAST_READING = f"min(channel) < {len(FAST_CHANNELS)}"
 
@@ -44,9 +42,9 @@ def merged_channels(readings: DataFrame) -> DataFrame:
         f"rate_group = '{FAST_GROUP}' AND name IN ({literals(FAST_CHANNELS)})"
         f" OR rate_group = '{SLOW_GROUP}' AND name IN ({literals(SLOW_CHANNELS)})"
     )
-    cases = " ".join(f"WHEN '{name}' THEN {number}" for name, number in _NUMBERS.items())
+    channel = position_in("name", FAST_CHANNELS + SLOW_CHANNELS)
     return readings.where(wanted).selectExpr(
-        "flight_id", "ts", f"CASE name {cases} END AS channel", "nanvl(value, NULL) AS value"
+        "flight_id", "ts", f"{channel} AS channel", "nanvl(value, NULL) AS value"
     )
 
 

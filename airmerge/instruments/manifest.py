@@ -61,7 +61,7 @@ def airborne_intervals(wheel_states: DataFrame) -> DataFrame:
 class Manifest:
     """The current files, and ``flights``: the airborne interval of each flight that has one.
 
-    Only flights with a file count, so ``flights`` is never longer than the listing.
+    A file holds a single flight, so ``flights`` is never longer than the listing.
     """
 
     files: CurrentFiles
@@ -69,8 +69,7 @@ class Manifest:
 
     @classmethod
     def of(cls, files: CurrentFiles, wheel_states: DataFrame) -> Manifest:
-        intervals = airborne_intervals(files.keep(wheel_states))
-        return cls(files, intervals.join(files.rows, "flight_id", "semi"))
+        return cls(files, airborne_intervals(files.keep(wheel_states)))
 
     @classmethod
     def from_table(cls, table: DataFrame, is_small: bool = False) -> Manifest:

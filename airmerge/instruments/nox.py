@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airmerge.functions.atmosphere import flag_below_lod
 from airmerge.functions.clock import BUCKET
 from airmerge.functions.numeric import mask_outside
-from airmerge.functions.sql import literals
+from airmerge.functions.sql import literals, position_in
+from airmerge.operators.joins import CLOCK_KEYS
 from airmerge.operators.resample import resample, uncertain_means
 from airmerge.operators.reshape import unpivot_compound
 
@@ -26,26 +27,11 @@ SPIKE_LIMIT_PPTV = 1e6
 GOOD, REDUCED, SUSPECT = 0, 1, 2
 
 
-def species_readings(readings: DataFrame) -> DataFrame:
-    """Split channel names like ``no2_mr`` into ``species`` and the statistic's ``name``.
-
-    The names are matched whole, which is exact and cheaper than cutting strings.
-    """
-    of_species = {one: [f"{one}_{name}" for name in STATISTICS] for one in SPECIES}
-    of_statistic = {name: [f"{one}_{name}" for one in SPECIES] for name in STATISTICS}
-
-    def part(groups: dict[str, list[str]]) -> str:
-        cases = (f"WHEN name IN ({literals(names)}) THEN '{key}'" for key, names in groups.items())
-        return f"CASE {' '.join(cases)} END"
-
-    known = [name for names in of_species.values() for name in names]
-    return readings.where(f"name IN ({literals(known)})").selectExpr(
-        "flight_id",
-        "ts",
-        f"{part(of_species)} AS species",
-        f"{part(of_statistic)} AS name",
-        "nanvl(value, NULL) AS value",
-    )
+def channel_names(
+    species: Sequence[str] = SPECIES, statistics: Sequence[str] = STATISTICS
+) -> list[str]:
+    """Name the raw channels, such as ``no2_mr``."""
+    return [f"{one}_{statistic}" for one in species for statistic in statistics]
 
 
 def admitted(worst_flag: int = SUSPECT) -> str:
@@ -53,26 +39,47 @@ def admitted(worst_flag: int = SUSPECT) -> str:
     return f"coalesce(flag, {SUSPECT}) <= {worst_flag}"
 
 
+def _without_spikes() -> Column:
+    return mask_outside("mr", -SPIKE_LIMIT_PPTV, SPIKE_LIMIT_PPTV).alias("mr")
+
+
 def mask_spikes(ticks: DataFrame) -> DataFrame:
     """Keep ``mr`` as ``mr_raw``, and blank it where it is physically impossible."""
-    masked = mask_outside("mr", -SPIKE_LIMIT_PPTV, SPIKE_LIMIT_PPTV).alias("mr")
     raw = F.expr("mr AS mr_raw")
-    return ticks.select("flight_id", "ts", "species", raw, masked, "u", "lod", "flag")
+    return ticks.select(*CLOCK_KEYS, "species", raw, _without_spikes(), "u", "lod", "flag")
 
 
-def screened_ticks(readings: DataFrame, worst_flag: int = SUSPECT) -> DataFrame:
-    """Average readings to 0.1 s ticks, drop those of poor quality and mask spikes.
+def _ticks(readings: DataFrame, species: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Give the means of ``measures`` and the worst ``flag`` per flight, tick and species.
 
-    A tick's flag is the worst of its readings.
+    The species share a row during the shuffle, which halves it. Names become small numbers first,
+    so that a reading's name is compared once and not for every aggregate.
     """
-    ticks = resample(
-        species_readings(readings),
-        SERIES,
-        TICK_SECONDS,
-        flag="max(value) FILTER (WHERE name = 'flag')",
-        **{measure: f"avg(value) FILTER (WHERE name = '{measure}')" for measure in MEASURES},
+    statistics = [*measures, "flag"]
+    names = channel_names(species, statistics)
+    numbered = readings.where(f"name IN ({literals(names)})").selectExpr(
+        *CLOCK_KEYS, f"{position_in('name', names)} AS _channel", "nanvl(value, NULL) AS value"
     )
-    return mask_spikes(ticks.where(admitted(worst_flag)))
+    aggregates = {
+        name: f"{'max' if name.endswith('flag') else 'avg'}(value) FILTER (WHERE _channel = {at})"
+        for at, name in enumerate(names)
+    }
+    for at, one in enumerate(species):
+        aggregates[f"{one}_seen"] = f"bool_or(_channel DIV {len(statistics)} = {at})"
+    wide = resample(numbered, ["flight_id"], TICK_SECONDS, **aggregates)
+    columns = {name: f"{{0}}_{name}" for name in [*statistics, "seen"]}
+    return unpivot_compound(wide, CLOCK_KEYS, "species", species, columns).where("seen")
+
+
+def screened_ticks(readings: DataFrame, worst_flag: int = SUSPECT) -> DataFrame:
+    """Average readings to 0.1 s ticks, drop those of poor quality and mask spikes."""
+    return mask_spikes(_ticks(readings, SPECIES, MEASURES).where(admitted(worst_flag)))
+
+
+def valid_mixing_ratios(readings: DataFrame, species: Sequence[str] = SPECIES) -> DataFrame:
+    """Give the non-null ``mr`` of :func:`screened_ticks`, which takes only half the readings."""
+    ticks = _ticks(readings, species, ["mr"]).where(admitted())
+    return ticks.select(*CLOCK_KEYS, "species", _without_spikes()).where("mr IS NOT NULL")
 
 
 def resample_nox(ticks: DataFrame, seconds: float = BUCKET) -> DataFrame:

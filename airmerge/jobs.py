@@ -62,6 +62,7 @@ from airmerge.plans.nox.geography import (
 )
 from airmerge.plans.nox.signal import (
     inlet_lag,
+    lag_corrected_gas,
     nox_clipped_background,
     nox_despike,
     nox_geolocate,
@@ -84,7 +85,11 @@ from airmerge.plans.particles.sizes import (
     size_moments,
     size_scan_merge,
 )
-from airmerge.plans.particles.smoke import aerosol_source_factors, smoke_plumes
+from airmerge.plans.particles.smoke import (
+    aerosol_source_factors,
+    plume_enhancement_ratios,
+    smoke_plumes,
+)
 from airmerge.plans.report.run import report_run
 from airmerge.plans.report.series import (
     flight_overview,
@@ -95,7 +100,12 @@ from airmerge.plans.report.series import (
     stratosphere_series,
     vertical_profiles,
 )
-from airmerge.plans.tracks.lines import region_assignment, tracks_by_altitude, tracks_by_region
+from airmerge.plans.tracks.lines import (
+    map_layers,
+    region_assignment,
+    tracks_by_altitude,
+    tracks_by_region,
+)
 from airmerge.plans.tracks.positions import (
     approx_airspace_coverage,
     flight_statistics,
@@ -150,6 +160,7 @@ __all__ = [
     "size_scan_merge",
     "size_altitude_profile",
     "smoke_plumes",
+    "plume_enhancement_ratios",
     "aerosol_source_factors",
     "canister_locations",
     "canister_composition",
@@ -177,11 +188,13 @@ __all__ = [
     "nox_despike",
     "nox_clipped_background",
     "inlet_lag",
+    "lag_corrected_gas",
     "nox_geolocate",
     "nox_plot_envelope",
     "region_assignment",
     "tracks_by_altitude",
     "tracks_by_region",
+    "map_layers",
     "position_fixes",
     "flight_statistics",
     "track_simplify",

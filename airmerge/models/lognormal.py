@@ -82,10 +82,13 @@ def _spaced_modes(count: int, x: np.ndarray, y: np.ndarray, mass: np.ndarray) ->
 
 def _best_modes(x: np.ndarray, y: np.ndarray, real: np.ndarray) -> np.ndarray:
     """Fit ever more modes, and keep the fit with the least Bayesian information criterion."""
-    weights, n_bins = real / (y.clip(0) + _NOISE_FLOOR), real.sum(axis=1)
+    # Weighting a count by its own noisy value would favour the low ones, so neighbours are used.
+    padded = np.pad(y.clip(0), ((0, 0), (1, 1)), mode="edge")
+    level = (padded[:, :-2] + padded[:, 1:-1] + padded[:, 2:]) / 3
+    weights, n_bins = real / (level + _NOISE_FLOOR), real.sum(axis=1)
     best, best_score = np.full((len(x), MAX_MODES, 3), np.nan), np.full(len(x), np.inf)
     for count in range(1, MAX_MODES + 1):
-        for mass in (y.clip(0), real):
+        for mass in (level * real, real):
             modes, misfit = _refine(_spaced_modes(count, x, y, mass), x, y, weights)
             score = n_bins * np.log(misfit / n_bins + 1e-6) + 3 * count * np.log(n_bins)
             wins = (score < best_score) & ((count == 1) | (5 * count <= n_bins))
@@ -95,18 +98,18 @@ def _best_modes(x: np.ndarray, y: np.ndarray, real: np.ndarray) -> np.ndarray:
 
 def _fit_batch(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
     n_bins = batch["x"].value_lengths().to_numpy()
-    # Shorter scans are padded with their last size, and with counts that carry no weight.
+    # Shorter scans are padded with copies of their last bin, which carry no weight.
     places = np.arange(n_bins.max())
     real = places < n_bins[:, None]
     index = (n_bins.cumsum() - n_bins)[:, None] + np.minimum(places, n_bins[:, None] - 1)
     x = np.log10(batch["x"].flatten().to_numpy()[index])
-    counts = batch["y"].flatten().to_numpy()[index] * real
+    counts = batch["y"].flatten().to_numpy()[index]
     peaks = counts.max(axis=1)
     y = counts / peaks[:, None]
 
     modes = _best_modes(x, y, real)
     residuals = (y - np.nansum(_curves(modes, x)[0], axis=1)) * real
-    errors = np.linalg.norm(residuals, axis=1) / np.linalg.norm(y, axis=1)
+    errors = np.linalg.norm(residuals, axis=1) / np.linalg.norm(y * real, axis=1)
     used = ~np.isnan(modes[..., 0])
     scan, place = used.nonzero()
     height, centre, width = modes[used].T

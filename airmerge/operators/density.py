@@ -107,7 +107,8 @@ def grouped_density(
         values, curves, keys, "inner", broadcast=n_groups <= BROADCAST_ROWS, spread_by="_value"
     )
     cells = spread(_cell_moments(scaled, curve), *curve, "_centre")
-    zeros = curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS _point", "0D AS _kernels")
+    grid = f"explode(sequence(0, {points - 1})) AS _point"
+    zeros = curves.selectExpr("*", grid, "0D AS _kernels")
     return (
         _kernel_sums(cells, curve, low, step, points)
         .unionByName(zeros)

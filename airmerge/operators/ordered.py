@@ -58,7 +58,8 @@ def with_neighbours(
 
     depth = max(abs(offset) for _, offset in neighbours.values())
     chunked = rows.withColumn("_chunk", time_cell("ts", chunk_seconds))
-    near = _mark_ends(chunked, inside, depth, **{name: shifted(name, inside) for name in neighbours})
+    within_chunk = {name: shifted(name, inside) for name in neighbours}
+    near = _mark_ends(chunked, inside, depth, **within_chunk)
     mended = {
         name: F.expr(f"IF({'_head' if offset < 0 else '_tail'}, {shifted(name, across)}, {name})")
         for name, (_, offset) in neighbours.items()

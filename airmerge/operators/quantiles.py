@@ -6,7 +6,6 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airmerge.functions.sql import literal, literals, named
 from airmerge.operators.execution import BROADCAST_ROWS, materialize

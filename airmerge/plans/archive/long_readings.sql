@@ -1,5 +1,5 @@
 -- Both tables of single readings, with NaN as null.
-SELECT * REPLACE (if(isnan(value), NULL, value) AS value)
+SELECT * REPLACE (if(isfinite(value), value, NULL) AS value)
 FROM (
     SELECT 'core_readings' AS source, * FROM core_readings
     UNION ALL BY NAME

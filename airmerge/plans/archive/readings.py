@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmerge.functions.clock import HOUR, seconds_between, time_cell
+from airmerge.functions.clock import seconds_between, time_cell
 from airmerge.functions.sql import literal, literals, named
 from airmerge.instruments.manifest import Manifest
-from airmerge.instruments.nox import SPECIES, SPIKE_LIMIT_PPTV
+from airmerge.instruments.nox import SPIKE_LIMIT_PPTV, channel_names
 from airmerge.operators.joins import lookup_join
 from airmerge.operators.ordered import with_neighbours
 from airmerge.operators.resample import resample
@@ -21,6 +21,9 @@ LONG_TABLES = ("core_readings", "nox_readings")
 CHANNEL = ("source", "flight_id", "name")
 HAS_VALUE = "value IS NOT NULL AND NOT isnan(value)"
 
+# Far more readings than one flight's instruments log in a minute.
+CROWDED_ROWS = 200_000
+
 DROPOUT_SECONDS = 10
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -34,36 +37,48 @@ def long_readings(archive: Archive) -> DataFrame:
     return union_by_name(tables)
 
 
-def judge_readings(readings: DataFrame, manifest: Manifest) -> DataFrame:
-    """Give every reading an ``outcome``: the first fault that it has, or else ``accepted``.
-
-    The faults are ``superseded``, ``not_airborne``, ``missing``, ``spike`` and ``repeat``. Of sound
-    readings that differ only in their file, the one from the first file is accepted.
-
-    Identical rows are counted map-side and travel as one, with their number in ``copies``, so that
-    any amount of them is harmless.
-    """
+def _with_fault(readings: DataFrame, manifest: Manifest) -> DataFrame:
     current = manifest.files.rows.selectExpr("file_id", "true AS _current")
     marked = lookup_join(readings, current, ["file_id"], broadcast=manifest.files.is_small)
-    mixing_ratios = literals(f"{species}_mr" for species in SPECIES)
     fault = f"""CASE
         WHEN _current IS NULL THEN 'superseded'
         WHEN start_ts IS NULL OR ts < start_ts OR ts > end_ts THEN 'not_airborne'
         WHEN NOT ({HAS_VALUE}) THEN 'missing'
-        WHEN source = 'nox_readings' AND name IN ({mixing_ratios})
+        WHEN source = 'nox_readings' AND name IN ({literals(channel_names(statistics=["mr"]))})
             AND abs(value) > {literal(SPIKE_LIMIT_PPTV)} THEN 'spike'
     END"""
-    alike = "PARTITION BY ts, flight_id, _chunk, source, name, value, _fault"
-    is_first = f"row_number() OVER ({alike} ORDER BY file_id, rate_group) = 1"
+    placed = manifest.with_interval(marked, "left")
+    return placed.selectExpr(*readings.columns, f"{fault} AS _fault")
+
+
+def judge_readings(
+    readings: DataFrame, manifest: Manifest, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Give every reading an ``outcome``: the first fault that it has, or else ``accepted``.
+
+    The faults are ``superseded``, ``not_airborne``, ``missing``, ``spike`` and ``repeat``. Of sound
+    readings that differ only in their file, the one from the first file is accepted.
+
+    Repeats are found in one distributed sort by flight and time, which is also the order to save
+    in. A sort cannot split a mass of identical rows. So if any minute has over ``crowded_rows``,
+    identical rows are first counted map-side and go on as one row with that many ``copies``.
+    """
+    minute = time_cell("ts", 60)
+    sizes = readings.groupBy("flight_id", minute).count()
+    faulted = _with_fault(readings, manifest)
+    if sizes.where(f"count > {crowded_rows}").isEmpty():
+        counted = faulted.selectExpr("*", "1L AS count")
+    else:
+        counted = faulted.groupBy(*faulted.columns).count()
+
+    identity = ("ts", "source", "name", "value", "_fault")
+    window = f"OVER (PARTITION BY flight_id, _minute ORDER BY {', '.join(identity)}, file_id)"
+    is_repeat = " AND ".join(f"{name} <=> lag({name}) {window}" for name in identity)
     outcomes = "stack(2, 'accepted', _accepted, coalesce(_fault, 'repeat'), count - _accepted)"
     return (
-        manifest.with_interval(marked, "left")
-        .selectExpr(*readings.columns, f"{fault} AS _fault")
-        .groupBy(*readings.columns, "_fault")
-        .count()
-        .withColumn("_chunk", time_cell("ts", HOUR))
-        .repartition("flight_id", "_chunk")
-        .selectExpr("*", f"bigint(_fault IS NULL AND {is_first}) AS _accepted")
+        counted.withColumn("_minute", minute)
+        .repartitionByRange("flight_id", "_minute")
+        .selectExpr("*", f"bigint(_fault IS NULL AND NOT ({is_repeat})) AS _accepted")
         .selectExpr(*readings.columns, f"{outcomes} AS (outcome, copies)")
         .where("copies > 0")
     )
@@ -83,11 +98,9 @@ def readings_validation(
     judged = judge_readings(long_readings(campaign.archive), campaign.manifest).selectExpr(
         "*", "IF(outcome = 'accepted', 'accepted', 'quarantined') AS status"
     )
-    folders = ["status", FLIGHT_GROUP]
-    arranged = with_flight_group(judged).sortWithinPartitions(*folders, "flight_id")
     table = OutputFolder(spark, output_dir).table("validated_readings")
     return (
-        table.replace(arranged, partition_by=folders)
+        table.replace(with_flight_group(judged), partition_by=["status", FLIGHT_GROUP])
         .groupBy(*CHANNEL, "outcome")
         .agg(*named(n_rows="sum(copies)", first_ts="min(ts)", last_ts="max(ts)"))
     )

@@ -10,7 +10,7 @@ from airmerge.instruments.core import full_rate_fixes, resample_core
 from airmerge.instruments.gas import calibrated_readings, resample_gas
 from airmerge.instruments.lab import merge_canisters
 from airmerge.instruments.manifest import CurrentFiles, Manifest
-from airmerge.instruments.nox import resample_nox, screened_ticks
+from airmerge.instruments.nox import resample_nox, screened_ticks, valid_mixing_ratios
 from airmerge.instruments.particles import tidy_particles
 from airmerge.instruments.sizes import usable_scans
 from airmerge.instruments.track import describe_flying, without_test_flights
@@ -85,6 +85,11 @@ class Campaign:
         """NO and NO2 at 0.1 s."""
         return screened_ticks(self.airborne("nox_readings"))
 
+    @cached_property
+    def mixing_ratios(self) -> DataFrame:
+        """The ticks' valid mixing ratios alone."""
+        return valid_mixing_ratios(self.airborne("nox_readings"))
+
     @cached_property
     def nox(self) -> DataFrame:
         """NO and NO2 at 10 s."""

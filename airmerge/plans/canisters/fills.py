@@ -50,7 +50,7 @@ def canister_native_means(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(f"name IN ({literals(NATIVE_CORE_CHANNELS)})")
         .selectExpr("ts", f"CASE name {core_names} END AS name", "nanvl(value, NULL) AS value")
     )
-    nox = campaign.ticks.selectExpr("ts", "species || '_mr' AS name", "mr AS value")
+    nox = campaign.mixing_ratios.selectExpr("ts", "species || '_mr' AS name", "mr AS value")
     names = [*map(str.lower, NATIVE_CORE_CHANNELS), *(f"{species}_mr" for species in SPECIES)]
     fills = aggregate_over_intervals(
         campaign.lab.select("sample_id", *FILL),

@@ -4,6 +4,6 @@ SELECT * REPLACE (
 )
 FROM (
     SELECT sample_id, lab_file, COLUMNS('_date_time$'), comments, flight, swas_case, swas_bottle,
-        CASE WHEN NOT isnan(COLUMNS('_ppb_v$|_flag$')) THEN COLUMNS('_ppb_v$|_flag$') END
+        CASE WHEN isfinite(COLUMNS('_ppb_v$|_flag$')) THEN COLUMNS('_ppb_v$|_flag$') END
     FROM lab_samples
 )

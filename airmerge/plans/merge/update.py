@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,12 @@ from airmerge.operators.execution import materialize
 from airmerge.operators.joins import CLOCK_KEYS, lookup_join
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
-from airmerge.plans.merge.stages import AEROSOL, BLACK_CARBON, MANIFEST, MERGE, CampaignRun
+from airmerge.plans.merge.stages import AEROSOL, BLACK_CARBON, MANIFEST, MERGE, CampaignRun, Stage
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.tables import replacing
 
+_READINGS = ("core_readings", "nox_readings", "gas_readings")
+
 # Means that differ by less than this were only added up in another order.
 _ROUNDING = "1e-12"
 
@@ -37,44 +39,60 @@ def changed_flights(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
     return pairs.where(f"NOT ({unchanged})").select("flight_id")
 
 
+def affected_flights(run: CampaignRun, built_from: Mapping[str, int]) -> DataFrame:
+    """Find the flights whose merged rows may differ from those built from the given versions.
+
+    A flight is affected if its files or airborne interval changed, if it has readings in a file
+    that became or ceased to be current, or if its particle means changed. The last happens when
+    another flight's new take-off day moves mislabelled readings into or out of it.
+    """
+
+    def then_and_now(stage: Stage) -> tuple[DataFrame, DataFrame]:
+        saved = run.output.table(stage.name)
+        return saved.read(built_from[stage.name]), saved.read()
+
+    manifests = then_and_now(MANIFEST)
+    switched = union_by_name(manifests).groupBy("file_id").count().where("count = 1")
+    contents = union_by_name(
+        run.campaign.archive.table(name).select("file_id", "flight_id") for name in _READINGS
+    )
+    changed = [
+        contents.distinct().join(switched, "file_id", "semi").select("flight_id"),
+        changed_flights(*manifests, ["flight_id", "file_id"]),
+        changed_flights(*then_and_now(AEROSOL), CLOCK_KEYS),
+        changed_flights(*then_and_now(BLACK_CARBON), CLOCK_KEYS),
+    ]
+    return union_by_name(changed).distinct()
+
+
 def update_merge(run: CampaignRun) -> DataFrame:
     """Update a saved merge for the files that have landed since, and return the affected flights.
 
-    The manifest and the tidy particle tables are brought up to date and compared with the versions
-    that the merge was built from. The particle tables matter because one flight's new take-off
-    time can move readings into another. Only the affected flights' raw readings are aggregated and
-    only their rows are written. The merge moves on in one step at the very end, so an update that
-    stops midway can simply be run again.
+    Only those flights' readings are aggregated, and only their rows are written. The merge records
+    what it was built from and moves on in one step at the very end, so an update that stops midway
+    can simply be run again.
     """
     table = run.output.table(MERGE.name)
     built_from = table.versions.require().details["note"]["stages"]
     run.check_inputs([MERGE])
     run.run(stop_after=BLACK_CARBON.name)
     origin = run.origin(MERGE)
+    campaign = run.saved(*MERGE.after)
 
-    def changes(stage, keys) -> DataFrame:
-        saved = run.output.table(stage.name)
-        return changed_flights(saved.read(built_from[stage.name]), saved.read(), keys)
+    with campaign.archive.naming_failed_reads():
+        affected = materialize(affected_flights(run, built_from))
 
-    changed = [
-        changes(MANIFEST, ["flight_id", "file_id"]),
-        changes(AEROSOL, CLOCK_KEYS),
-        changes(BLACK_CARBON, CLOCK_KEYS),
-    ]
-    affected = materialize(union_by_name(changed).distinct())
+        def of_affected(rows: DataFrame) -> DataFrame:
+            is_small = campaign.files.is_small
+            return lookup_join(rows, affected, ["flight_id"], "semi", broadcast=is_small)
 
-    def of_affected(rows: DataFrame, spread_by: str) -> DataFrame:
-        small = run.listing_is_small
-        return lookup_join(
-            rows, affected, ["flight_id"], "semi", broadcast=small, spread_by=spread_by
+        flights = campaign.manifest.flights.join(affected, "flight_id", "semi")
+        narrowed = campaign.using(
+            manifest=Manifest(campaign.files, flights),
+            gas_readings=of_affected(campaign.gas_readings),
         )
-
-    files = of_affected(run.output.table(MANIFEST.name).read(), "file_id")
-    manifest = Manifest.from_table(files, run.listing_is_small)
-    rebuilt = run.saved(AEROSOL, BLACK_CARBON).using(manifest=manifest).merged
-    stale = of_affected(table.read(), "ts")
-    with run.campaign.archive.naming_failed_reads():
-        table.upsert(replacing(stale, rebuilt, CLOCK_KEYS), CLOCK_KEYS, origin)
+        changes = replacing(of_affected(table.read()), narrowed.merged, CLOCK_KEYS)
+        table.upsert(changes, CLOCK_KEYS, origin)
     return affected
 
 

@@ -7,7 +7,7 @@ WITH nitric AS (
 ), carbon AS (
     SELECT flight_id, floor(epoch(ts)) AS s, avg(co2_drymole) AS y
     FROM gas_readings
-    WHERE NOT isnan(co2_drymole) AND file_id IN (SELECT file_id FROM current_files)
+    WHERE isfinite(co2_drymole) AND file_id IN (SELECT file_id FROM current_files)
     GROUP BY ALL
 )
 SELECT a.flight_id, lag_s, corr(x, y) AS correlation, count(*) AS n_pairs

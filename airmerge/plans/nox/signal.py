@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.clock import micros
 from airmerge.functions.numeric import correlation
-from airmerge.functions.sql import named
-from airmerge.instruments.nox import SERIES, TICK_SECONDS
+from airmerge.functions.sql import literal, named
+from airmerge.instruments.gas import GASES
+from airmerge.instruments.nox import SERIES, TICK_SECONDS, valid_mixing_ratios
 from airmerge.operators.clipping import sigma_clip
-from airmerge.operators.joins import with_group_aggregates
+from airmerge.operators.execution import materialize
+from airmerge.operators.joins import lookup_join, with_group_aggregates
 from airmerge.operators.nearby import (
     interpolate_at,
     lagged_pairs,
     moving_median,
     two_sample_deviation,
 )
-from airmerge.operators.resample import resample_mean
+from airmerge.operators.resample import resample, resample_mean
 from airmerge.plans.campaign import Campaign
 
 DEVIATION_PERIODS_MS = (100, 200, 500, 1000, 2000, 5000, 10000, 30000, 60000)
@@ -28,6 +30,7 @@ SPIKE_DEVIATIONS = 10
 
 MAX_LAG_SECONDS = 15
 MIN_LAG_PAIRS = 30
+MIN_LAG_CORRELATION = 0.3
 
 MAX_FIX_GAP_SECONDS = 10
 PLOT_SLOTS = 200
@@ -40,13 +43,13 @@ def nox_two_sample_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The 10 s limit of detection assumes that the deviation falls with the root of the period.
     """
-    ticks = Campaign(spark, data_dir).ticks
+    ticks = Campaign(spark, data_dir).mixing_ratios
     return two_sample_deviation(ticks, SERIES, "mr", DEVIATION_PERIODS_MS)
 
 
 def nox_despike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spikes that pass the fixed threshold but stand out from their neighbours."""
-    ticks = Campaign(spark, data_dir).ticks.select(*_TICK_COLUMNS)
+    ticks = Campaign(spark, data_dir).mixing_ratios
     return moving_median(ticks, SERIES, "mr", SPIKE_WINDOW_SECONDS).where(
         f"n_near >= {SPIKE_MIN_TICKS} AND abs(mr - local_median) > {SPIKE_DEVIATIONS} * local_mad"
     )
@@ -54,7 +57,7 @@ def nox_despike(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nox_clipped_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each flight's background NO and NO2 by clipping plumes away at three deviations."""
-    return sigma_clip(Campaign(spark, data_dir).ticks, SERIES, "mr").withColumnsRenamed(
+    return sigma_clip(Campaign(spark, data_dir).mixing_ratios, SERIES, "mr").withColumnsRenamed(
         {"n_values": "n_ticks", "mean": "background", "sd": "background_sd"}
     )
 
@@ -86,7 +89,25 @@ def inlet_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each flight's delay between the NO and CO2 inlets, which the merge leaves in."""
     campaign = Campaign(spark, data_dir)
     gas_readings = campaign.files.keep(campaign.archive.table("gas_readings"))
-    return estimate_inlet_lag(campaign.ticks, gas_readings)
+    ticks = valid_mixing_ratios(campaign.airborne("nox_readings"), ["no"])
+    return estimate_inlet_lag(ticks, gas_readings)
+
+
+def lag_corrected_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average CO2 and CH4 to 10 s after moving them back by each flight's inlet lag.
+
+    Narrow plumes then fall in the same bucket as their NOx. A flight whose lag is unknown or only
+    weakly supported keeps its times, and has a null ``lag_s``.
+    """
+    campaign = Campaign(spark, data_dir)
+    lags = inlet_lag(spark, data_dir).where(f"correlation >= {literal(MIN_LAG_CORRELATION)}")
+    moved = lookup_join(
+        campaign.gas_readings, materialize(lags), ["flight_id"], broadcast=campaign.files.is_small
+    ).selectExpr(
+        "* EXCEPT (ts)", f"timestamp_micros(unix_micros(ts) - coalesce(lag_s, 0) * {micros(1)}L) ts"
+    )
+    means = {f"{gas}_drymole": f"avg({gas}_drymole)" for gas in GASES}
+    return resample(moved, ["flight_id"], lag_s="max(lag_s)", **means)
 
 
 def nox_geolocate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +147,4 @@ def plot_envelope(ticks: DataFrame, slots: int = PLOT_SLOTS) -> DataFrame:
 
 def nox_plot_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each full-rate series to at most 200 plot columns without losing its peaks."""
-    return plot_envelope(Campaign(spark, data_dir).ticks)
+    return plot_envelope(Campaign(spark, data_dir).mixing_ratios)

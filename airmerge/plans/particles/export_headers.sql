@@ -2,7 +2,8 @@
 -- Uses: export_lines
 SELECT path, instrument,
     trim(regexp_replace(
-        lower(if(instrument = 'AMS', regexp_replace(raw, '_export', ''), raw)), '[^a-z0-9]+', '_', 'g'
+        lower(if(instrument = 'AMS', regexp_replace(raw, '_export', ''), raw)),
+        '[^a-z0-9]+', '_', 'g'
     ), '_') AS name,
     min(place) AS place
 FROM (

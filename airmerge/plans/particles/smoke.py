@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.clock import BUCKET
-from airmerge.functions.sql import literal
+from airmerge.functions.numeric import correlation
+from airmerge.functions.sql import literal, named
 from airmerge.models.factors import fit_two_factors, split_by_factor
 from airmerge.operators.execution import materialize
 from airmerge.operators.joins import CLOCK_KEYS, merge_instruments
 from airmerge.operators.nearby import moving_median
 from airmerge.operators.ordered import describe_stretches, session_ids
+from airmerge.operators.reshape import to_long
 from airmerge.plans.campaign import Campaign
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.tables import literal_table
@@ -19,6 +21,9 @@ BACKGROUND_SECONDS = 300
 PLUME_EXCESS_UGM3 = 0.05
 MIN_PLUME_BUCKETS = 2
 
+PLUME_TRACERS = ("org", "so4", "co2_drymole", "ch4_drymole")
+MIN_RATIO_PAIRS = 4
+
 FACTOR_SPECIES = ("nh4", "no3", "org", "so4")
 
 
@@ -49,6 +54,28 @@ def smoke_plumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return plumes.where(f"n_buckets >= {MIN_PLUME_BUCKETS}").drop("plume_no")
 
 
+def plume_enhancement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each tracer rises per unit of black carbon across each smoke plume.
+
+    Dilution lowers both alike, so the slope describes the fire and the smoke's age rather than how
+    thick the plume was where the aircraft met it.
+    """
+    campaign = Campaign(spark, data_dir)
+    buckets = plume_buckets(campaign.black_carbon, campaign.aerosol, campaign.gas)
+    plume = ["flight_id", "plume_no"]
+    soot = "IF(value IS NULL, NULL, mass_bc_ugm3)"
+    return (
+        to_long(buckets, [*plume, "ts", "mass_bc_ugm3"], PLUME_TRACERS, "tracer")
+        .groupBy(*plume, "tracer")
+        .agg(
+            correlation(soot, "value").alias("correlation"),
+            *named(start_ts="min(ts)", n_pairs="count(value)", ratio=f"regr_slope(value, {soot})"),
+        )
+        .where(f"n_pairs >= {MIN_RATIO_PAIRS} AND correlation IS NOT NULL")
+        .select("flight_id", "start_ts", "tracer", "n_pairs", "ratio", "correlation")
+    )
+
+
 def aerosol_source_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

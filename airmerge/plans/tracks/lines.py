@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from airmerge.functions.geo import line_wkt, make_point, polygon_wkt
+from airmerge.functions.sql import literal, named
+from airmerge.instruments.lab import merge_canisters
+from airmerge.operators.execution import materialize
 from airmerge.operators.joins import CLOCK_KEYS
 from airmerge.operators.ordered import describe_stretches, run_ids
 from airmerge.operators.regions import join_regions
+from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 
 # A line is one value, so it is as long as its stretch of flight: a point per 10 s, some 200 kB per
@@ -50,3 +55,33 @@ def tracks_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the part of each track inside each study region, at any altitude."""
     campaign = Campaign(spark, data_dir)
     return region_lines(campaign.reported(campaign.core), campaign.regions)
+
+
+def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give everything that the campaign's maps draw as well-known text, for use in a GIS.
+
+    The layers are ``region`` outlines, ``altitude_track`` and ``region_track`` lines, and
+    ``canister`` points. ``feature`` tells a layer's shapes of one flight apart, and ``style`` is
+    what a map would colour them by.
+    """
+    campaign = Campaign(spark, data_dir)
+    core = materialize(campaign.core.select(*CLOCK_KEYS, "lon_gin", "lat_gin", "alt_gin"))
+    track, regions = campaign.track(core), campaign.regions
+    outlines = regions.selectExpr("*", "string(NULL) AS flight_id")
+    by_altitude = altitude_lines(track).where("size(lons) > 0")
+    canisters = merge_canisters(campaign.lab, core)
+    located = canisters.withColumn("at", make_point("lon_gin", "lat_gin")).where("at IS NOT NULL")
+    line, point = line_wkt("lons", "lats"), line_wkt("array(at.lon)", "array(at.lat)")
+
+    def layer(name: str, rows: DataFrame, feature: str, style: str, shape: Column) -> DataFrame:
+        texts = named(feature=f"string({feature})", style=f"string({style})")
+        return rows.select(*named(layer=literal(name)), "flight_id", *texts, shape.alias("wkt"))
+
+    return union_by_name(
+        [
+            layer("region", outlines, "region", "region", polygon_wkt("ring.lon", "ring.lat")),
+            layer("altitude_track", by_altitude, "run_id", "alt_bin", line),
+            layer("region_track", region_lines(track, regions), "region", "region", line),
+            layer("canister", located, "sample_id", "swas_case", point),
+        ]
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from airmerge.functions.atmosphere import flag_below_lod, flag_stratospheric
 from airmerge.functions.clock import BUCKET
+from airmerge.functions.sql import literals
 from airmerge.instruments import nox
 from airmerge.instruments.core import (
     CHANNEL_MEANS,
@@ -17,7 +18,7 @@ from airmerge.instruments.gas import GASES, calibrated_readings
 from airmerge.instruments.particles import assign_flights
 from airmerge.operators.joins import CLOCK_KEYS
 from airmerge.operators.resample import resample, uncertain_means
-from airmerge.operators.reshape import to_long, union_by_name
+from airmerge.operators.reshape import split_name, to_long, union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.particle_exports import (
@@ -88,9 +89,9 @@ def _detection_changes(ticks: DataFrame, table: LiveTable) -> DataFrame:
 def live_nox_detection(campaign: Campaign, inbox: Inbox, output: OutputFolder) -> LiveTable:
     """Keep 10 s NO and NO2 with their detection flag. A late invalid flag takes its tick back."""
     readings = campaign.manifest.materialized().airborne(inbox.stream("nox_readings"))
-    ticks = widen_stream(
-        nox.species_readings(readings), nox.SERIES, nox.MEASURES, ["flag"], nox.TICK_SECONDS, BUCKET
-    )
+    known = readings.where(f"name IN ({literals(nox.channel_names())})")
+    statistics = split_name(known, "name", ["species", "name"])
+    ticks = widen_stream(statistics, nox.SERIES, nox.MEASURES, ["flag"], nox.TICK_SECONDS, BUCKET)
     return LiveTable(
         output,
         "live_nox_detection",

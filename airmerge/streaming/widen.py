@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from airmerge.functions.clock import floor_time, micros, time_cell
-from airmerge.functions.sql import literal, named
+from airmerge.functions.sql import named, position_in
 
 # State is kept per key and this much time, so a long flight is spread over many tasks.
 STATE_CHUNK_SECONDS = 900
@@ -61,10 +61,10 @@ def widen_stream(
         state.update((times.tobytes(), cells.tobytes()))
 
         emitted = np.isin(times // period, touched)
-        columns = dict(zip([*keys, "_time", *parts], [*key, times[emitted], *cells[emitted].T]))
-        yield pd.DataFrame(columns)
+        columns = {"_time": times[emitted], **dict(zip(parts, cells[emitted].T))}
+        yield pd.DataFrame({**dict(zip(keys, key)), **columns})
 
-    slots = " ".join(f"WHEN {literal(name)} THEN {slot}" for slot, name in enumerate(names))
+    slot = position_in("name", names)
     emitted_columns = ", ".join(["_time BIGINT", *(f"{part} DOUBLE" for part in parts)])
     results = [f"try_divide({total}, {n})" for total, n in zip(parts, parts[len(names) :])]
     results += [f"nullif({part}, double('-inf'))" for part in parts[n_means : len(names)]]
@@ -74,9 +74,7 @@ def widen_stream(
     }
     return (
         readings.withColumns(timing)
-        .selectExpr(
-            *keys, "_chunk", "unix_micros(ts) AS _time", f"CASE name {slots} END AS _slot", "value"
-        )
+        .selectExpr(*keys, "_chunk", "unix_micros(ts) AS _time", f"{slot} AS _slot", "value")
         .groupBy(*keys, "_chunk")
         .applyInPandasWithState(
             update,

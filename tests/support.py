@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airmerge.plans.statements import statement
 from airmerge.sources.schemas import RAW_TABLES
+from airmerge.sources.storage import Location
 
 MIDNIGHT = datetime(2024, 3, 5, tzinfo=UTC)
 
@@ -38,6 +42,22 @@ def write_rows(path: Path, rows: Iterable[Sequence], schema: str | StructType) -
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(fields)), path)
 
 
+@contextmanager
+def stopping_at(output: str, after_finishing: bool = False) -> Iterator[None]:
+    """Expect a job to die once an output's files are written, before or after they count."""
+    write_marker = Location.write_json
+
+    def write_or_die(marker: Location, content: dict) -> None:
+        if after_finishing or output not in marker.path:
+            write_marker(marker, content)
+        if output in marker.path:
+            raise OSError("simulated power cut")
+
+    with patch.object(Location, "write_json", write_or_die):
+        with pytest.raises(Exception, match="simulated power cut"):
+            yield
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with a view of every raw table in a folder."""
     database = duckdb.connect()
@@ -92,8 +112,10 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
     )
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Compare a result's columns, types and rows with those of a SQL statement."""
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     expected = stated(name, data_dir)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_rows(result, expected, tolerance=1e-8)
+    types = [from_arrow_schema(side.schema).simpleString() for side in (found, expected)]
+    assert types[0] == types[1]
+    assert_rows(found, expected, tolerance=1e-8)
