@@ -41,10 +41,8 @@ class CurrentFiles:
 
     @classmethod
     def of(cls, listing: DataFrame, is_small: bool = False) -> CurrentFiles:
-        return cls(top_revisions(listing, 1).drop("age"), is_small)
-
-    def materialized(self) -> CurrentFiles:
-        return CurrentFiles(materialize(self.rows), self.is_small)
+        """Find the current files now, since plans and streams consult them many times."""
+        return cls(materialize(top_revisions(listing, 1).drop("age")), is_small)
 
     def keep(self, readings: DataFrame) -> DataFrame:
         """Drop the readings of superseded files."""
@@ -69,7 +67,8 @@ class Manifest:
 
     @classmethod
     def of(cls, files: CurrentFiles, wheel_states: DataFrame) -> Manifest:
-        return cls(files, airborne_intervals(files.keep(wheel_states)))
+        """Find the airborne intervals now, so that the wheel switch is scanned only once."""
+        return cls(files, materialize(airborne_intervals(files.keep(wheel_states))))
 
     @classmethod
     def from_table(cls, table: DataFrame, is_small: bool = False) -> Manifest:
@@ -82,10 +81,6 @@ class Manifest:
         joined = self.files.rows.join(self.flights, "flight_id", "left")
         return joined.select(*FILE_COLUMNS, "start_ts", "end_ts")
 
-    def materialized(self) -> Manifest:
-        """Compute the manifest now, for plans and streams that consult it many times."""
-        return Manifest(self.files.materialized(), materialize(self.flights))
-
     def with_interval(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``start_ts`` and ``end_ts`` of each row's flight."""
         return lookup_join(rows, self.flights, ["flight_id"], how, broadcast=self.files.is_small)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from airmerge.functions.clock import time_cell
-from airmerge.operators.execution import apply_in_time_order
+from airmerge.operators.execution import apply_in_time_order, materialize
 
 METRES_PER_DEGREE = 111_195
 
@@ -54,7 +54,7 @@ def simplify_tracks(
     so that a sparse track is not cut more often than a dense one.
     """
     by_key = ", ".join(keys)
-    track = fixes.select(*keys, "ts", "lat", "lon")
+    track = materialize(fixes.select(*keys, "ts", "lat", "lon"))
     chunked = track.withColumn("_chunk", time_cell("ts", CHUNK_SECONDS))
     earlier = f"sum(count) OVER (PARTITION BY {by_key} ORDER BY _chunk) - count"
     pieces = (

@@ -72,7 +72,7 @@ def judge_readings(
         counted = faulted.groupBy(*faulted.columns).count()
 
     identity = ("ts", "source", "name", "value", "_fault")
-    window = f"OVER (PARTITION BY flight_id, _minute ORDER BY {', '.join(identity)}, file_id)"
+    window = f"OVER (PARTITION BY _minute, flight_id ORDER BY {', '.join(identity)}, file_id)"
     is_repeat = " AND ".join(f"{name} <=> lag({name}) {window}" for name in identity)
     outcomes = "stack(2, 'accepted', _accepted, coalesce(_fault, 'repeat'), count - _accepted)"
     return (

@@ -31,6 +31,7 @@ from airmerge.sources.particle_exports import (
 class Campaign:
     """Plans for the derived tables of one archive, each built on first use.
 
+    The manifest is computed at that point; all other tables stay lazy.
     Particle exports come from the archive's ``particle_files`` table, or from the folder tree
     ``particle_dir`` if one is given.
     """
@@ -58,12 +59,14 @@ class Campaign:
 
     @cached_property
     def files(self) -> CurrentFiles:
+        """The files that no later revision supersedes."""
         if "manifest" in self.given:
             return self.manifest.files
         return CurrentFiles.of(self.listing, self.archive.is_small("archive_files"))
 
     @cached_property
     def manifest(self) -> Manifest:
+        """The current files and each flight's airborne interval."""
         return Manifest.of(self.files, self.archive.table("wheel_states"))
 
     def airborne(self, table: str) -> DataFrame:
@@ -134,8 +137,6 @@ class Campaign:
     @cached_property
     def merged(self) -> DataFrame:
         """All five instruments on the aircraft's 10 s clock."""
-        if "manifest" not in self.given:
-            return self.using(manifest=self.manifest.materialized()).merged
         return merge_instruments(self.core, self.nox, self.gas, self.aerosol, self.black_carbon)
 
     @cached_property

@@ -8,8 +8,10 @@ from airmerge.functions.sql import named
 from airmerge.instruments.particles import assign_flights
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
+from airmerge.sources.archive import Archive
 from airmerge.sources.particle_exports import (
     classify_files,
+    list_export_folder,
     read_aerosol_exports,
     read_black_carbon_exports,
     read_size_scans,
@@ -20,8 +22,11 @@ def particle_file_catalog(
     spark: SparkSession, data_dir: str, particle_dir: str | None = None
 ) -> DataFrame:
     """List the particle exports with the instrument and flight label that their names tell of."""
-    files = classify_files(Campaign(spark, data_dir, particle_dir).exports)
-    return files.select("path", "file_name", "instrument", "label")
+    if particle_dir:
+        files = list_export_folder(spark, particle_dir)
+    else:
+        files = Archive(spark, data_dir).table("particle_files")
+    return classify_files(files).select("path", "file_name", "instrument", "label")
 
 
 def aerosol_file_read(

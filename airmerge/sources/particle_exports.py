@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote, urlparse
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from airmerge.functions.text import (
     text_lines,
 )
 from airmerge.sources.storage import Location
+from airmerge.sources.tables import literal_table
 
 AEROSOL_SPECIES = ("chl", "nh4", "no3", "org", "so4")
 BLACK_CARBON_CHANNELS = ("mass_bc_ugm3", "n_bc")
@@ -31,24 +31,37 @@ BLACK_CARBON_CHANNELS = ("mass_bc_ugm3", "n_bc")
 NAME_TOKENS = ("AMS", "SP2", "export", ".csv")
 
 
+def _scan_tree(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """Open a folder tree, and measure what precedes a file's path within it.
+
+    As everywhere in Spark, names that start with ``_`` or ``.`` count as hidden.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load(str(folder)), len(Location(spark, folder).absolute_path()) + 1
+
+
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder tree as ``(path, landed_at, content)``, with paths relative to it.
+    """Read the non-empty files of a folder tree as ``(path, landed_at, content)``.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` count as hidden. Bytes that are
-    not UTF-8 are replaced, so that a stray unit sign in a header does not lose the file.
+    Paths are relative to the folder. Bytes that are not UTF-8 are replaced, so that a stray unit
+    sign in a header does not lose the file.
     """
-    root = Location(spark, folder).absolute_path()
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
-    files = scan.where("length > 0").selectExpr(
-        f"substring(regexp_replace(path, '^[^:/]+:(//[^/]*)?', ''), {len(root) + 2}) AS path",
+    files, prefix = _scan_tree(spark, folder)
+    return files.selectExpr(
+        f"substring(regexp_replace(path, '^[^:/]+:(//[^/]*)?', ''), {prefix + 1}) AS path",
         "modificationTime AS landed_at",
         "make_valid_utf8(string(content)) AS content",
     )
-    # A scan passes over empty files, but Spark's listing has them.
-    listed = [unquote(urlparse(uri).path)[len(root) + 1 :] for uri in scan.inputFiles()]
-    listing = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
-    empty = listing.join(files, "path", "anti").selectExpr("path", "'' AS content")
-    return files.unionByName(empty, allowMissingColumns=True)
+
+
+def list_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """List the relative ``path`` of every file in a folder tree, without opening any.
+
+    This is Spark's own listing, which unlike a scan includes the empty files.
+    """
+    files, prefix = _scan_tree(spark, folder)
+    paths = ((unquote(urlparse(uri).path)[prefix:],) for uri in files.inputFiles())
+    return literal_table(spark, paths, "path STRING")
 
 
 def classify_files(files: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def _session_changes(new_times: DataFrame, table: LiveTable) -> DataFrame:
 
 def live_airborne_sessions(campaign: Campaign, inbox: Inbox, output: OutputFolder) -> LiveTable:
     """Keep each flight's stretches in the air. A late row can extend one or join two."""
-    states = campaign.files.materialized().keep(inbox.stream("wheel_states"))
+    states = campaign.files.keep(inbox.stream("wheel_states"))
     return LiveTable(
         output,
         "live_airborne_sessions",
@@ -85,7 +85,7 @@ def live_region_coverage(campaign: Campaign, inbox: Inbox, output: OutputFolder)
     from a total. So totals are kept per quarter of an hour, recomputed for the quarters that a
     batch touches, and added up for those flights.
     """
-    readings = campaign.manifest.materialized().airborne(inbox.stream("core_readings"))
+    readings = campaign.manifest.airborne(inbox.stream("core_readings"))
     regions = materialize(campaign.regions)
     quarters = output.table("live_region_coverage_parts")
     totals = {"n": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)", "alt": "sum(alt)"}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
 # A backlog is worked off in batches of at most this much input.
 MAX_BATCH_BYTES = 64 * 1024**3
 
+_STARTING = Lock()
+
 
 class Inbox:
     """A folder with a subfolder per raw table, into which finished Parquet files are moved."""
@@ -82,7 +85,7 @@ class LiveTable:
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply)
-        with _state_defaults(self.stream.sparkSession):
+        with _STARTING, _state_defaults(self.stream.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
 
     def catch_up(self) -> None:

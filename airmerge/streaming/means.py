@@ -34,7 +34,7 @@ from airmerge.streaming.widen import widen_stream
 
 def live_core_means(campaign: Campaign, inbox: Inbox, output: OutputFolder) -> LiveTable:
     """Keep the aircraft's channels at 10 s."""
-    readings = campaign.manifest.materialized().airborne(inbox.stream("core_readings"))
+    readings = campaign.manifest.airborne(inbox.stream("core_readings"))
     return LiveTable(output, "live_core_means", resample_core(readings), CLOCK_KEYS)
 
 
@@ -44,11 +44,10 @@ def live_core_with_gas(campaign: Campaign, inbox: Inbox, output: OutputFolder) -
     An outer join of two streams would need a limit on how far one may lag. Stacking them into one
     aggregation needs none, and updates a bucket when either side changes.
     """
-    manifest = campaign.manifest.materialized()
     calibrations = campaign.archive.table("gas_calibrations")
     both = [
-        merged_channels(manifest.airborne(inbox.stream("core_readings"))),
-        calibrated_readings(inbox.stream("gas_readings"), calibrations, manifest.files),
+        merged_channels(campaign.manifest.airborne(inbox.stream("core_readings"))),
+        calibrated_readings(inbox.stream("gas_readings"), calibrations, campaign.files),
     ]
     buckets = resample(
         union_by_name(both),
@@ -66,7 +65,7 @@ def live_particle_means(campaign: Campaign, inbox: Inbox, output: OutputFolder)
     """Keep aerosol and black carbon means, with their number of values, as exports land."""
     files = inbox.stream("particle_files")
     lines = union_by_name([read_aerosol_exports(files), read_black_carbon_exports(files)])
-    placed = assign_flights(lines, campaign.manifest.materialized())
+    placed = assign_flights(lines, campaign.manifest)
     values = to_long(placed, CLOCK_KEYS, AEROSOL_SPECIES + BLACK_CARBON_CHANNELS)
     means = resample(
         values.where("value IS NOT NULL"),
@@ -88,7 +87,7 @@ def _detection_changes(ticks: DataFrame, table: LiveTable) -> DataFrame:
 
 def live_nox_detection(campaign: Campaign, inbox: Inbox, output: OutputFolder) -> LiveTable:
     """Keep 10 s NO and NO2 with their detection flag. A late invalid flag takes its tick back."""
-    readings = campaign.manifest.materialized().airborne(inbox.stream("nox_readings"))
+    readings = campaign.manifest.airborne(inbox.stream("nox_readings"))
     known = readings.where(f"name IN ({literals(nox.channel_names())})")
     statistics = split_name(known, "name", ["species", "name"])
     ticks = widen_stream(statistics, nox.SERIES, nox.MEASURES, ["flag"], nox.TICK_SECONDS, BUCKET)

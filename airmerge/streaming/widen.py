@@ -8,13 +8,48 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from airmerge.functions.clock import floor_time, micros, time_cell
+from airmerge.functions.clock import floor_time, micros
 from airmerge.functions.sql import named, position_in
 
 # State is kept per key and this much time, so a long flight is spread over many tasks.
 STATE_CHUNK_SECONDS = 900
 
 
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Find where a run of equal rows starts in sorted columns."""
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changes]))
+
+
+def _combine(instants: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Merge each run of records into one."""
+    combined = instants[starts]
+    for field, merge in (("sum", np.add), ("count", np.add), ("max", np.maximum)):
+        combined[field] = merge.reduceat(instants[field], starts)
+    return combined
+
+
+def _condense(readings: pd.DataFrame, keys: Sequence[str], record: np.dtype) -> pd.DataFrame:
+    """Reduce readings to a record per instant, and pack those into a row per key and chunk."""
+    readings["_chunk"] = readings["_time"] // micros(STATE_CHUNK_SECONDS)
+    readings["_group"] = readings.groupby([*keys, "_chunk"]).ngroup()
+    readings = readings.sort_values(["_group", "_time"])
+    groups, times = readings["_group"].to_numpy(), readings["_time"].to_numpy()
+    slots, values = readings[["_slot"]].to_numpy(), readings[["value"]].to_numpy()
+
+    [n_means], [n_maxima] = record["sum"].shape, record["max"].shape
+    filled = (slots == np.arange(n_means + n_maxima)) & ~np.isnan(values)
+    instants = np.empty(len(readings), record)
+    instants["time"], instants["count"] = times, filled[:, :n_means]
+    instants["sum"] = np.where(filled[:, :n_means], values, 0)
+    instants["max"] = np.where(filled[:, n_means:], values, -np.inf)
+
+    starts = _starts(groups, times)
+    pieces = np.split(_combine(instants, starts), _starts(groups[starts])[1:])
+    chunks = readings.iloc[_starts(groups)][[*keys, "_chunk"]]
+    return chunks.assign(_instants=[piece.tobytes() for piece in pieces])
+
+
 def widen_stream(
     readings: DataFrame,
     keys: Sequence[str],
@@ -28,60 +63,49 @@ def widen_stream(
     A batch gives all instants so far of every period of ``emit_seconds`` that it touched. What is
     derived per period can therefore be recomputed from the batch alone and replace the earlier
     result. A second streaming aggregation could not do that, as it cannot take back what a late
-    reading has changed.
+    reading has changed. Readings are combined per instant before the shuffle.
     """
-    if micros(STATE_CHUNK_SECONDS) % micros(emit_seconds):
+    period = micros(emit_seconds)
+    if micros(STATE_CHUNK_SECONDS) % period:
         raise ValueError(f"the emitted period must divide {STATE_CHUNK_SECONDS} s")
-    names, n_means, period = [*means, *maxima], len(means), micros(emit_seconds)
-    # Per instant the state has a sum or maximum for each name, and then a count for each mean.
-    blank = np.array([0.0] * n_means + [-np.inf] * len(maxima) + [0.0] * n_means)
-
-    parts = [f"_part{index}" for index in range(len(blank))]
-
-    def absorb(times, cells, frame):
-        arrived, slots, values = (frame[name].to_numpy() for name in ("_time", "_slot", "value"))
-        all_times = np.union1d(times, arrived)
-        grown = np.tile(blank, (len(all_times), 1))
-        grown[np.searchsorted(all_times, times)] = cells
-        rows = np.searchsorted(all_times, arrived)
-        added, compared = (slots < n_means) & ~np.isnan(values), slots >= n_means
-        np.add.at(grown, (rows[added], slots[added]), values[added])
-        np.add.at(grown, (rows[added], slots[added] + len(names)), 1)
-        np.fmax.at(grown, (rows[compared], slots[compared]), values[compared])
-        return all_times, grown
+    widths = {"sum": len(means), "count": len(means), "max": len(maxima)}
+    record = np.dtype([("time", "i8"), *((field, "f8", (n,)) for field, n in widths.items())])
+    parts = {f"_{field}{at}": (field, at) for field, n in widths.items() for at in range(n)}
+
+    def condense(frames):
+        return (_condense(frame, keys, record) for frame in frames if len(frame))
 
     def update(key, frames, state):
-        packed_times, packed_cells = state.get if state.exists else (b"", b"")
-        times = np.frombuffer(packed_times, np.int64)
-        cells = np.frombuffer(packed_cells).reshape(-1, len(blank))
-        touched = times[:0]
+        instants = np.frombuffer(state.get[0] if state.exists else b"", record)
+        touched = np.empty(0, np.int64)
         for frame in frames:
-            times, cells = absorb(times, cells, frame)
-            touched = np.union1d(touched, frame["_time"].to_numpy() // period)
-        state.update((times.tobytes(), cells.tobytes()))
-
-        emitted = np.isin(times // period, touched)
-        columns = {"_time": times[emitted], **dict(zip(parts, cells[emitted].T))}
-        yield pd.DataFrame({**dict(zip(keys, key)), **columns})
-
-    slot = position_in("name", names)
-    emitted_columns = ", ".join(["_time BIGINT", *(f"{part} DOUBLE" for part in parts)])
-    results = [f"try_divide({total}, {n})" for total, n in zip(parts, parts[len(names) :])]
-    results += [f"nullif({part}, double('-inf'))" for part in parts[n_means : len(names)]]
-    timing = {
-        "ts": floor_time("ts", instant_seconds),
-        "_chunk": time_cell("ts", STATE_CHUNK_SECONDS),
-    }
+            arrived = np.frombuffer(b"".join(frame["_instants"]), record)
+            touched = np.union1d(touched, arrived["time"] // period)
+            instants = np.concatenate([instants, arrived])
+            instants = instants[instants["time"].argsort(kind="stable")]
+            instants = _combine(instants, _starts(instants["time"]))
+        state.update((instants.tobytes(),))
+
+        emitted = instants[np.isin(instants["time"] // period, touched)]
+        columns = {name: emitted[field][:, at] for name, (field, at) in parts.items()}
+        yield pd.DataFrame({**dict(zip(keys, key)), "_time": emitted["time"], **columns})
+
+    key_columns = readings.select(*keys).schema.toDDL()
+    part_columns = ", ".join(f"{name} DOUBLE" for name in parts)
+    results = {name: f"try_divide(_sum{at}, _count{at})" for at, name in enumerate(means)}
+    results |= {name: f"nullif(_max{at}, double('-inf'))" for at, name in enumerate(maxima)}
+    slot = position_in("name", [*means, *maxima])
     return (
-        readings.withColumns(timing)
-        .selectExpr(*keys, "_chunk", "unix_micros(ts) AS _time", f"{slot} AS _slot", "value")
+        readings.withColumn("ts", floor_time("ts", instant_seconds))
+        .selectExpr(*keys, "unix_micros(ts) AS _time", f"{slot} AS _slot", "value")
+        .mapInPandas(condense, f"{key_columns}, _chunk BIGINT, _instants BINARY")
         .groupBy(*keys, "_chunk")
         .applyInPandasWithState(
             update,
-            outputStructType=f"{readings.select(*keys).schema.toDDL()}, {emitted_columns}",
-            stateStructType="times BINARY, cells BINARY",
+            outputStructType=f"{key_columns}, _time BIGINT, {part_columns}",
+            stateStructType="instants BINARY",
             outputMode="update",
             timeoutConf="NoTimeout",
         )
-        .select(*keys, *named(ts="timestamp_micros(_time)", **dict(zip(names, results))))
+        .select(*keys, *named(ts="timestamp_micros(_time)", **results))
     )
