@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from airmerge import jobs
 from airmerge.plans.campaign import Campaign
-from airmerge.plans.merge.stages import STAGES, CampaignRun
+from airmerge.plans.merge.stages import STAGES, CampaignRun, stages_up_to
 from airmerge.plans.merge.update import update_merge
 from airmerge.session import build_session
 from airmerge.sources.archive import InputError
@@ -41,7 +41,8 @@ def _campaign_run(spark: SparkSession, options: argparse.Namespace) -> CampaignR
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    built = _campaign_run(spark, options).run(options.stop_after, resume=not options.rebuild)
+    stages = stages_up_to(options.stop_after)
+    built = _campaign_run(spark, options).run(stages, redo=stages if options.rebuild else ())
     print(f"built {', '.join(built)}" if built else "everything is up to date")
 
 

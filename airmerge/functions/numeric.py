@@ -30,7 +30,9 @@ def round_band(value: str, width: int) -> Column:
 
 def pseudo_log(value: str, sigma: float = 1.0, base: float = 10.0) -> Column:
     """Scale linearly near zero and logarithmically beyond ``sigma``, keeping the sign."""
-    return F.expr(f"asinh(({value}) / {literal(2.0 * sigma)}) / ln({literal(base)})")
+    # Spark's asinh loses digits on large negative numbers, so it is only given positive ones.
+    magnitude = f"asinh(abs({value}) / {literal(2.0 * sigma)})"
+    return F.expr(f"sign({value}) * {magnitude} / ln({literal(base)})")
 
 
 def varies(value: str) -> Column:

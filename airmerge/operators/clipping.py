@@ -1,4 +1,10 @@
-"""Sigma clipping until nothing changes, for groups of any size."""
+"""Sigma clipping until nothing changes, for groups of any size.
+
+A small group is clipped inside one task. A large one is reduced to the moments of narrow slabs of
+its values, and clipped slab by slab. That is exact unless a limit cuts through a slab, so those
+slabs are then read again value by value. This usually takes two passes over the data, however many
+times the limits move.
+"""
 
 from __future__ import annotations
 
@@ -8,76 +14,100 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airmerge.functions.sql import literal, named
+from airmerge.functions.sql import named
 from airmerge.operators.execution import BROADCAST_ROWS, materialize
 from airmerge.operators.joins import lookup_join
 
-# Groups up to this size are clipped inside one task.
-TASK_VALUES = 2_000_000
+# Groups up to this size go to one task as they are.
+TASK_VALUES = 500_000
+
+_RESULT = {
+    "n_values": "BIGINT",
+    "n_kept": "BIGINT",
+    "n_rounds": "INT",
+    "mean": "DOUBLE",
+    "sd": "DOUBLE",
+}
+_MOMENTS = {
+    "_n": "count(*)",
+    "_mean": "avg(_value)",
+    "_variance": "var_pop(_value)",
+    "_low": "min(_value)",
+    "_high": "max(_value)",
+}
+
 
-_RESULT = "n_values BIGINT, n_kept BIGINT, n_rounds INT, mean DOUBLE, sd DOUBLE"
+def _clip(slabs: np.ndarray, sigmas: float) -> tuple[dict, list[int]]:
+    """Clip slabs, given as the rows of ``_MOMENTS`` and their numbers.
 
+    Returns the result and the slabs that a limit cut through. With any of those it is an estimate.
+    """
+    n_values, passes, cut = slabs[0].sum(), 0, []
+    while True:
+        sizes, means, variances, lows, highs, numbers = slabs
+        mean = np.average(means, weights=sizes)
+        sd = np.sqrt(np.average(variances + np.square(means - mean), weights=sizes))
+        if lows.min() == highs.max():
+            sd = 0.0
+            break
+        inside = np.abs(means - mean) <= sigmas * sd
+        all_inside = np.maximum(mean - lows, highs - mean) <= sigmas * sd
+        all_outside = np.maximum(lows - mean, mean - highs) > sigmas * sd
+        cut += numbers[~all_inside & ~all_outside].astype(int).tolist()
+        if inside.all():
+            break
+        slabs, passes = slabs[:, inside], passes + 1
+    result = [int(n_values), int(sizes.sum()), pa.scalar(passes, pa.int32()), mean, sd]
+    return {name: [value] for name, value in zip(_RESULT, result)}, cut
 
-def _clip_in_tasks(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+
+def _schema(values: DataFrame, keys: Sequence[str]) -> str:
+    return ", ".join([values.select(*keys).schema.toDDL(), *map(" ".join, _RESULT.items())])
+
+
+def _clip_whole(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     def clip(table):
-        kept, passes = np.sort(table["_value"].to_numpy()), 0
-        while kept[0] < kept[-1]:
-            inside = np.abs(kept - kept.mean()) <= sigmas * kept.std()
-            if inside.all():
-                break
-            kept, passes = kept[inside], passes + 1
-        return pa.table(
-            {
-                **{key: table[key][:1] for key in keys},
-                "n_values": [len(table)],
-                "n_kept": [len(kept)],
-                "n_rounds": pa.array([passes], pa.int32()),
-                "mean": [kept.mean()],
-                "sd": [kept.std() if kept[0] < kept[-1] else 0.0],
-            }
-        )
-
-    schema = f"{values.select(*keys).schema.toDDL()}, {_RESULT}"
-    return values.groupBy(*keys).applyInArrow(clip, schema)
-
-
-def _clip_across_tasks(
-    values: DataFrame, sizes: DataFrame, keys: Sequence[str], sigmas: float, broadcast: bool
+        own = np.sort(table["_value"].to_numpy())
+        result, _ = _clip(np.stack(np.broadcast_arrays(1.0, own, 0.0, own, own, 0.0)), sigmas)
+        return pa.table({**{key: table[key][:1] for key in keys}, **result})
+
+    return values.groupBy(*keys).applyInArrow(clip, _schema(values, keys))
+
+
+def _clip_by_slabs(
+    values: DataFrame, keys: Sequence[str], sigmas: float, broadcast: bool
 ) -> DataFrame:
-    """Clip by one aggregation per pass. What is kept is always a range, so two bounds suffice."""
-    reach = f"{literal(float(sigmas))} * sd"
-    all_inside = f"_low >= mean - {reach} AND _high <= mean + {reach}"
-    active = sizes.selectExpr(
-        "*", "0 AS n_rounds", "double('-inf') AS _low", "double('inf') AS _high"
-    )
-    settled = None
+    def clip(table):
+        slabs = np.stack([table[name].to_numpy() for name in [*_MOMENTS, "_slab"]])
+        result, cut = _clip(slabs, sigmas)
+        # The true limits may differ a little from the estimated ones, so neighbours are opened too.
+        wanted = {slab + step for slab in cut for step in (-1, 0, 1)}
+        wanted.update(table["_slab"].filter(table["_single"].is_valid()).unique().to_pylist())
+        progress = {"_done": [not cut], "_open": pa.array([sorted(wanted)], pa.list_(pa.int64()))}
+        return pa.table({**{key: table[key][:1] for key in keys}, **result, **progress})
+
+    def joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return lookup_join(rows, groups, keys, "inner", broadcast=broadcast, spread_by="_value")
+
+    # About the root of n slabs per quartile range, widening outwards. Neither the slabs nor the
+    # values in the opened ones then grow faster than that root.
+    quartiles = "percentile_approx(_value, array(0.25, 0.5, 0.75), 100)"
+    scales = values.groupBy(*keys).agg(*named(_fineness="sqrt(count(*))", _q=quartiles))
+    distance = "abs(_value - _q[1]) / IF(_q[2] > _q[0], _q[2] - _q[0], 1D)"
+    slab = f"floor(sign(_value - _q[1]) * log1p({distance}) * _fineness)"
+    sliced = joined(values, materialize(scales)).selectExpr(*keys, "_value", f"{slab} AS _slab")
+
+    schema = f"{_schema(values, keys)}, _done BOOLEAN, _open ARRAY<BIGINT>"
+    pending, settled = sliced.selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS _open"), None
     while True:
-        measured = (
-            lookup_join(values, active, keys, "inner", broadcast=broadcast, spread_by="_value")
-            .where("_value >= _low AND _value <= _high")
-            .groupBy(*keys, "n_values", "n_rounds")
-            .agg(
-                *named(
-                    n_kept="count(*)",
-                    mean="avg(_value)",
-                    sd="IF(min(_value) < max(_value), stddev_pop(_value), 0D)",
-                    _low="min(_value)",
-                    _high="max(_value)",
-                )
-            )
-            .selectExpr("*", f"sd = 0 OR {all_inside} AS _done")
-        )
-        state = materialize(measured.unionByName(settled) if settled is not None else measured)
-        settled = state.where("_done")
-        active = state.where("NOT _done").selectExpr(
-            *keys,
-            "n_values",
-            "n_rounds + 1 AS n_rounds",
-            f"greatest(_low, mean - {reach}) AS _low",
-            f"least(_high, mean + {reach}) AS _high",
-        )
-        if active.isEmpty():
-            return settled.drop("_low", "_high", "_done")
+        single = named(_single="IF(array_contains(_open, _slab), _value, NULL)")
+        slabs = pending.groupBy(*keys, "_slab", *single).agg(*named(**_MOMENTS))
+        state = materialize(slabs.groupBy(*keys).applyInArrow(clip, schema))
+        done, unsure = state.where("_done"), state.where("NOT _done")
+        settled = done if settled is None else settled.union(done)
+        if unsure.isEmpty():
+            return settled.drop("_done", "_open")
+        pending = joined(sliced, unsure.select(*keys, "_open"))
 
 
 def sigma_clip(
@@ -90,25 +120,23 @@ def sigma_clip(
     """Repeatedly remove each group's values beyond ``sigmas`` standard deviations of its mean.
 
     Returns ``n_values``, then ``n_kept``, the ``n_rounds`` that removed something, and the ``mean``
-    and population ``sd`` of what is left. Groups are measured first: those that fit are finished
-    in one task each, and larger ones by repeated aggregation over the whole cluster.
+    and population ``sd`` of what is left. Keys must not be null.
     """
     if sigmas <= 1:
         raise ValueError("clipping at one standard deviation or less can remove every value")
     values = materialize(
         rows.selectExpr(*keys, f"double({value}) AS _value").where("_value IS NOT NULL")
     )
-    sizes = values.groupBy(*keys).agg(*named(n_values="count(*)"))
-    large = sizes.where(f"n_values > {task_values}")
-    if large.isEmpty():
-        return _clip_in_tasks(values, keys, sigmas)
+    large = values.groupBy(*keys).count().where(f"count > {task_values}")
+    n_large = large.count()
+    if n_large == 0:
+        return _clip_whole(values, keys, sigmas)
 
+    is_small = n_large <= BROADCAST_ROWS
     large = materialize(large)
-    is_small = large.count() <= BROADCAST_ROWS
     of_small, of_large = (
         lookup_join(values, large, keys, how, broadcast=is_small, spread_by="_value")
         for how in ("anti", "semi")
     )
-    return _clip_in_tasks(of_small, keys, sigmas).unionByName(
-        _clip_across_tasks(materialize(of_large), large, keys, sigmas, is_small)
-    )
+    by_slabs = _clip_by_slabs(of_large, keys, sigmas, is_small)
+    return _clip_whole(of_small, keys, sigmas).unionByName(by_slabs)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from airmerge.session import checkpoint_folder
+from airmerge.session import checkpoint_folder, task_count
 
 # The most rows of a narrow lookup table that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -19,17 +19,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _task_count(spark: SparkSession) -> int:
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores ahead of work that is far larger than their size suggests.
 
     Adaptive execution sizes tasks by bytes, and would leave such rows to very few of them.
     """
-    return rows.repartition(_task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def apply_in_time_order(

@@ -57,12 +57,13 @@ def resample_weighted(rows: DataFrame, keys: Sequence[str], seconds: float = BUC
     which leaves the mean undefined and makes its uncertainty zero.
     """
     weighted = rows.selectExpr("*", "try_divide(1D, u * u) AS _weight")
+    mean = "nanvl(try_divide(sum(_weight * mr), sum(_weight)), NULL)"
     return resample(
         weighted,
         keys,
         seconds,
         n_ticks="count(*)",
-        mrw="IF(count(_weight * mr) = count(*), try_divide(sum(_weight * mr), sum(_weight)), NULL)",
+        mrw=f"IF(count(_weight * mr) = count(*), {mean}, NULL)",
         u_mrw="IF(min(u * u) = 0, 0D, sqrt(try_divide(1D, sum(_weight))))",
     )
 

@@ -73,7 +73,7 @@ def merge_lab_delivery(delivery: DataFrame, output: OutputFolder) -> None:
         lambda: latest.upsert(winners, CANISTER_KEYS),
         lambda: unidentified.upsert(delivery.where(f"NOT ({has_key})"), ["sample_id"]),
     ]
-    concurrently(delivery.sparkSession, lambda write: write(), writes)
+    concurrently(delivery.sparkSession, writes)
 
 
 def canister_reanalysis_upsert(

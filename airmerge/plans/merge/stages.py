@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,6 +81,16 @@ CANISTERS = Stage(
 STAGES = (MANIFEST, AEROSOL, BLACK_CARBON, MERGE, CANISTERS)
 
 
+def stages_up_to(name: str) -> tuple[Stage, ...]:
+    """List the stages of the chain that come before the named one, and itself."""
+    return STAGES[: [stage.name for stage in STAGES].index(name) + 1]
+
+
+def _needed_for(stage: Stage) -> list[Stage]:
+    earlier = (needed for one in stage.after for needed in _needed_for(one))
+    return list(dict.fromkeys([*earlier, stage]))
+
+
 class CampaignRun:
     """Runs the stages of one campaign into one output folder."""
 
@@ -88,26 +98,37 @@ class CampaignRun:
         self.campaign = campaign
         self.output = output
 
-    def run(
-        self, stop_after: str = CANISTERS.name, resume: bool = True, csv: bool = True
+    def run(self, stages: Sequence[Stage] = STAGES, redo: Sequence[Stage] = ()) -> list[str]:
+        """Do :meth:`build_stages`, and bring those stages' CSV exports up to date as well."""
+        built = self.build_stages(stages, redo)
+        exports = (partial(self.publish, stage) for stage in stages if stage.as_csv)
+        concurrently(self.campaign.spark, exports)
+        return built
+
+    def build_stages(
+        self, stages: Sequence[Stage] = STAGES, redo: Sequence[Stage] = ()
     ) -> list[str]:
-        """Run the stages up to ``stop_after``, and return the names of those that were built.
+        """Build the stages that are unfinished, out of date or in ``redo``, and name them.
 
-        With ``resume``, finished stages are skipped. Independent stages run side by side.
+        Stages that do not depend on each other run side by side.
         """
-        wanted = STAGES[: [stage.name for stage in STAGES].index(stop_after) + 1]
-        self.check_inputs(wanted)
-        built, waiting = [], list(wanted)
+        self.check_inputs(stages)
+        built, waiting = [], list(stages)
         while waiting:
             ready = [stage for stage in waiting if not set(stage.after) & set(waiting)]
-            due = [stage for stage in ready if not (resume and self.is_finished(stage))]
-            concurrently(self.campaign.spark, self.build, due)
+            due = [stage for stage in ready if stage in redo or not self.is_finished(stage)]
+            concurrently(self.campaign.spark, (partial(self._build, stage) for stage in due))
             built += [stage.name for stage in due]
             waiting = [stage for stage in waiting if stage not in ready]
-        if csv:
-            concurrently(self.campaign.spark, self.publish, [s for s in wanted if s.as_csv])
         return built
 
+    def rebuild(self, stage: Stage) -> DataFrame:
+        """Replace one stage's table and export, reusing what is saved before it, and read it."""
+        self.build_stages(_needed_for(stage), redo=[stage])
+        if stage.as_csv:
+            self.publish(stage)
+        return self.output.table(stage.name).read()
+
     def check_inputs(self, stages: Sequence[Stage]) -> None:
         """Fail before any work is done if a raw table lacks a column or has another type."""
         names = {name for stage in stages for name in stage.inputs}
@@ -131,7 +152,7 @@ class CampaignRun:
     def is_finished(self, stage: Stage) -> bool:
         return self.output.table(stage.name).note() == self.origin(stage)
 
-    def build(self, stage: Stage) -> None:
+    def _build(self, stage: Stage) -> None:
         """Build and save one stage from the saved stages before it."""
         log.info("building %s", stage.name)
         origin = self.origin(stage)
@@ -180,8 +201,8 @@ def tidy_aerosol(
     particle_dir: str | None = None,
 ) -> DataFrame:
     """Save 10 s means of aerosol composition, under the flights that were really in the air."""
-    aerosol = Campaign(spark, data_dir, particle_dir).aerosol
-    return OutputFolder(spark, output_dir).table(AEROSOL.name).replace(aerosol)
+    run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
+    return run.rebuild(AEROSOL)
 
 
 def tidy_black_carbon(
@@ -191,8 +212,8 @@ def tidy_black_carbon(
     particle_dir: str | None = None,
 ) -> DataFrame:
     """Save 10 s means of black carbon, under the flights that were really in the air."""
-    black_carbon = Campaign(spark, data_dir, particle_dir).black_carbon
-    return OutputFolder(spark, output_dir).table(BLACK_CARBON.name).replace(black_carbon)
+    run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
+    return run.rebuild(BLACK_CARBON)
 
 
 def campaign_merge(
@@ -206,8 +227,7 @@ def campaign_merge(
     The aircraft's buckets are the rows. Nothing is interpolated and no inlet lag is corrected.
     """
     run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
-    run.run(stop_after=MERGE.name, resume=False)
-    return run.saved(MERGE).merged
+    return run.rebuild(MERGE)
 
 
 def canister_merge(
@@ -217,10 +237,8 @@ def canister_merge(
     particle_dir: str | None = None,
 ) -> DataFrame:
     """Save and publish each canister's good values with the mean conditions during its fill."""
-    output = OutputFolder(spark, output_dir)
-    saved = output.table(CANISTERS.name).replace(Campaign(spark, data_dir, particle_dir).canisters)
-    output.csv(CANISTERS.name).publish(saved)
-    return saved
+    run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
+    return run.rebuild(CANISTERS)
 
 
 def merge_csv_export(
@@ -244,7 +262,7 @@ def campaign_run(
     output folder and resumes from there, as it would after a failure.
     """
     output = OutputFolder(spark, output_dir)
-    for last in (BLACK_CARBON, CANISTERS):
+    for stages in (stages_up_to(BLACK_CARBON.name), STAGES):
         run = CampaignRun(Campaign(spark, data_dir, particle_dir), output)
-        run.run(stop_after=last.name)
+        run.run(stages)
     return run.summary()

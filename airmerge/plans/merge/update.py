@@ -75,7 +75,7 @@ def update_merge(run: CampaignRun) -> DataFrame:
     table = run.output.table(MERGE.name)
     built_from = table.versions.require().details["note"]["stages"]
     run.check_inputs([MERGE])
-    run.run(stop_after=BLACK_CARBON.name)
+    run.build_stages(MERGE.after)
     origin = run.origin(MERGE)
     campaign = run.saved(*MERGE.after)
 
@@ -112,7 +112,8 @@ def merge_revision_upsert(
     """
     campaign, output = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
     early = campaign.using(listing=first_landed(campaign.listing))
-    CampaignRun(early, output).run(stop_after=MERGE.name, resume=False, csv=False)
+    stages = [*MERGE.after, MERGE]
+    CampaignRun(early, output).build_stages(stages, redo=stages)
     table = output.table(MERGE.name)
     first_load = table.read().selectExpr(*CLOCK_KEYS, "true AS _loaded")
 

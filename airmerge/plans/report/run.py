@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.sql import named
@@ -47,7 +49,8 @@ def save_reports(campaign: Campaign, output: OutputFolder) -> dict[str, DataFram
     def save(name: str) -> DataFrame:
         return output.table(f"{REPORT_FOLDER}/{name}").replace_by_flight(reports[name]())
 
-    return dict(zip(reports, concurrently(campaign.spark, save, reports)))
+    saved = concurrently(campaign.spark, (partial(save, name) for name in reports))
+    return dict(zip(reports, saved))
 
 
 def report_run(
@@ -61,7 +64,7 @@ def report_run(
     Merges that the output folder lacks, or that are out of date, are built first.
     """
     run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
-    run.run(csv=False)
+    run.build_stages()
     saved = save_reports(run.saved(MANIFEST, MERGE, CANISTERS), run.output)
     flights = (rows.selectExpr(f"'{name}' AS report", "flight_id") for name, rows in saved.items())
     return union_by_name(flights).groupBy("report", "flight_id").agg(*named(n_rows="count(*)"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -67,8 +68,8 @@ class Archive:
                 return _unreadable(error)
             return schema_problems(found, RAW_TABLES[name])
 
-        findings = zip(names, concurrently(self.spark, inspect, names))
-        if problems := {name: found for name, found in findings if found}:
+        findings = concurrently(self.spark, (partial(inspect, name) for name in names))
+        if problems := {name: found for name, found in zip(names, findings) if found}:
             raise InputError(problems)
 
     @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from airmerge.functions.sql import literal, named
 from airmerge.operators.joins import has_any_value, lookup_join
+from airmerge.session import task_count
 from airmerge.sources.csv_exports import CSV_DIALECT
 
 # How many columns beyond the declared ones a file may have.
@@ -81,7 +82,7 @@ def write_csv_by_layout(
     groups = [fixed, *optional]
     header = joined([F.lit(",".join(group)) for group in groups])
     record = joined([F.to_csv(F.struct(*group), CSV_DIALECT) for group in groups])
-    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = task_count(rows.sparkSession)
     in_file = f"PARTITION BY layout, part ORDER BY {spread_by}"
     lines = (
         lookup_join(rows, layouts, [source], "inner", spread_by=spread_by)

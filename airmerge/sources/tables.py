@@ -15,7 +15,7 @@ from airmerge.sources.storage import Location, Version, VersionedFolder
 REMOVED = "_removed"
 FLIGHT_GROUP = "flight_group"
 
-# After this many updates the next one writes the table out whole, which keeps reads short.
+# After this many updates the table is written out whole again, which keeps reads short.
 MAX_UPDATES = 24
 
 
@@ -93,17 +93,15 @@ class SavedTable:
             return
 
         earlier = [*latest.details.get("earlier", []), latest.number]
-        changes = changes.selectExpr("*", f"{len(earlier)} AS _update")
-        if len(earlier) > MAX_UPDATES:
-            self.replace(_overlay(self._read(latest), changes, keys), note)
-        else:
-            self.versions.publish(
-                changes.write.parquet,
-                schema=latest.details["schema"],
-                note=note or {},
-                earlier=earlier,
-                keys=list(keys),
-            )
+        updated = self.versions.publish(
+            changes.selectExpr("*", f"{len(earlier)} AS _update").write.parquet,
+            schema=latest.details["schema"],
+            note=note or {},
+            earlier=earlier,
+            keys=list(keys),
+        )
+        if len(earlier) >= MAX_UPDATES:
+            self.replace(self._read(updated), note)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read the table as it is, or as it was at a version."""

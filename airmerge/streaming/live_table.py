@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airmerge.session import SHUFFLE_PARTITIONS, task_count
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.schemas import RAW_TABLES
 from airmerge.sources.storage import Location
@@ -47,9 +48,10 @@ class Inbox:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Set the state store's defaults for as long as it takes a starting stream to copy them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: task_count(spark)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -8,6 +8,7 @@ worst order that they could come in: every bucket, tick and fix is torn across d
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,8 @@ def replay(
         if delivery.exists():
             delivery.move_to(inbox.location(table) / f"delivery-{number}")
 
-    preparations = [lambda: job(campaign, inbox, output), lambda: concurrently(spark, deal, tables)]
-    live, _ = concurrently(spark, lambda prepare: prepare(), preparations)
+    preparations = [partial(job, campaign, inbox, output), *(partial(deal, t) for t in tables)]
+    live, *_ = concurrently(spark, preparations)
     for number in range(deliveries):
         for table in tables:
             land(waiting / table / f"delivery={number}", table, number)

@@ -63,6 +63,7 @@ def test_masks_bins_and_bands(apply):
 def test_pseudo_log_keeps_sign_and_zero(apply):
     found = apply(numeric.pseudo_log("x"), "x DOUBLE", [-100.0, 0.0, 1.0, 100.0])
     assert found == pytest.approx([-2.000043, 0, 0.208988, 2.000043], abs=1e-6)
+    assert apply(numeric.pseudo_log("x"), "x DOUBLE", [-1e6]) == pytest.approx([-6], abs=1e-11)
 
 
 def test_only_finite_decimals_are_numbers(apply):

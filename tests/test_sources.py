@@ -122,7 +122,8 @@ def test_upserts_insert_replace_and_remove_across_a_rewrite(table, output, monke
         expected = {key: v for key, v in expected.items() if key not in removed} | added
         assert_rows(saved.read(), list(expected.items()))
     assert_rows(saved.read(version=2), [(2, None)])
-    assert len(saved.superseded()) == 3
+    everything = [saved.versions.location(number).path for number in saved.versions.numbers()]
+    assert saved.superseded() == everything[:-1]
 
 
 def test_one_flight_is_read_without_opening_the_others(table, output):

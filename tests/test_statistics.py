@@ -64,6 +64,10 @@ def test_a_density_of_equal_values_has_one_point_and_of_none_no_rows(table):
 
 @pytest.mark.parametrize("task_values", [100, 10**6])
 def test_clipping_in_one_task_or_across_many_equals_the_plain_loop(table, groups, task_values):
-    groups = {**groups, "mostly one value": np.concatenate([np.full(300, 0.1), [5.0, 70, -900]])}
+    groups = {
+        **groups,
+        "few outliers": np.concatenate([np.full(300, 0.1), [5.0, 70, -900]]),
+        "heavy tails": np.random.default_rng(15).standard_cauchy(20_000) + 1e4,
+    }
     expected = [(key, *clipped(values)) for key, values in groups.items()]
     assert_rows(sigma_clip(as_table(table, groups), ["k"], "v", task_values=task_values), expected)
