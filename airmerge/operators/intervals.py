@@ -71,7 +71,8 @@ def aggregate_over_intervals(
 ) -> DataFrame:
     """Add to each interval aggregates of the points inside it; null if there are none.
 
-    Repeated intervals are aggregated once, so copies do not multiply the pairs.
+    Repeated intervals are aggregated once. Others each meet all of their points, which suits
+    points on a coarse clock; for raw readings see :func:`moments_over_intervals`.
     """
     distinct = intervals.select(*ends).distinct()
     pairs = assign_intervals(points, distinct, ends, cell_seconds=cell_seconds)
@@ -86,6 +87,49 @@ def average_over_intervals(
     return aggregate_over_intervals(intervals, points, ends, cell_seconds, **means)
 
 
+def _disjoint_pieces(intervals: DataFrame, ends: Ends, cell_seconds: float) -> DataFrame:
+    """Cut the covered time at every interval's ends and at every cell's border.
+
+    No interval then covers a piece ``[_from, _to]`` only in part.
+    """
+    cell = micros(cell_seconds)
+    first = f"greatest(unix_micros({ends[0]}), _cell * {cell})"
+    beyond = f"least(unix_micros({ends[1]}) + 1, (_cell + 1) * {cell})"
+    next_cut = "lead(_cut) OVER (PARTITION BY _cell ORDER BY _cut)"
+    return (
+        _by_cell(intervals, ends, cell_seconds, "_cell")
+        .selectExpr("_cell", f"explode(array({first}, {beyond})) AS _cut")
+        .distinct()
+        .selectExpr("timestamp_micros(_cut) AS _from", f"timestamp_micros({next_cut} - 1) AS _to")
+    )
+
+
+def moments_over_intervals(
+    intervals: DataFrame, points: DataFrame, ends: Ends, cell_seconds: float, by: Sequence[str]
+) -> DataFrame:
+    """Give ``n``, ``mean`` and sample ``sd`` of ``value`` per distinct interval and series ``by``.
+
+    This is for full-rate points. Each is counted once, map-side, into a piece of time, and the
+    intervals are put together from the pieces. Overlapping intervals thus never multiply points.
+    """
+    pieces = _disjoint_pieces(intervals, ends, cell_seconds)
+    valued = points.where("value IS NOT NULL")
+    parts = (
+        assign_intervals(valued, pieces, ("_from", "_to"), cell_seconds=cell_seconds)
+        .groupBy(*by, *named(ts="_from"))
+        .agg(*named(_n="count(*)", _mean="avg(value)", _variance="var_pop(value)"))
+    )
+    distinct = intervals.select(*ends).distinct()
+    whole = f"OVER (PARTITION BY {', '.join([*ends, *by])})"
+    squares = "sum(_n * (_variance + (_mean - mean) * (_mean - mean)))"
+    return (
+        assign_intervals(parts, distinct, ends, cell_seconds=cell_seconds)
+        .selectExpr("*", f"sum(_n * _mean) {whole} / sum(_n) {whole} AS mean")
+        .groupBy(*ends, *by, "mean")
+        .agg(*named(n="sum(_n)", sd=f"sqrt(try_divide({squares}, sum(_n) - 1))"))
+    )
+
+
 def _chain_spans(spans: DataFrame, keys: Sequence[str], gap: int, count: str) -> DataFrame:
     window = f"PARTITION BY {', '.join(keys)} ORDER BY start_ts, end_ts"
     reached = f"max(end_ts) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

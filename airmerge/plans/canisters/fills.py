@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from airmerge.functions.sql import literals, named
 from airmerge.instruments.lab import FILL, FILL_CELL_SECONDS
 from airmerge.instruments.nox import SPECIES
-from airmerge.operators.intervals import aggregate_over_intervals, overlapping_intervals
+from airmerge.operators.intervals import (
+    aggregate_over_intervals,
+    moments_over_intervals,
+    overlapping_intervals,
+)
 from airmerge.operators.reshape import unpivot_compound
 from airmerge.plans.campaign import Campaign
 
@@ -52,23 +56,14 @@ def canister_native_means(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     nox = campaign.mixing_ratios.selectExpr("ts", "species || '_mr' AS name", "mr AS value")
     names = [*map(str.lower, NATIVE_CORE_CHANNELS), *(f"{species}_mr" for species in SPECIES)]
-    fills = aggregate_over_intervals(
-        campaign.lab.select("sample_id", *FILL),
-        core.unionByName(nox).where("value IS NOT NULL"),
-        FILL,
-        FILL_CELL_SECONDS,
-        **{
-            f"{name}_{function}": f"{function}(value) FILTER (WHERE name = '{name}')"
-            for name in names
-            for function in ("count", "avg", "stddev_samp")
-        },
+    fills = campaign.lab.select("sample_id", *FILL)
+    moments = moments_over_intervals(fills, core.union(nox), FILL, FILL_CELL_SECONDS, ["name"])
+    results = named(n_values="coalesce(n, 0)", mean_value="mean", sd_value="sd")
+    return (
+        unpivot_compound(fills, fills.columns, "name", names, {})
+        .join(moments, [*FILL, "name"], "left")
+        .select("sample_id", "name", *results)
     )
-    measures = {
-        "n_values": "coalesce({0}_count, 0)",
-        "mean_value": "{0}_avg",
-        "sd_value": "{0}_stddev_samp",
-    }
-    return unpivot_compound(fills, ["sample_id"], "name", names, measures)
 
 
 def audit_labels(samples: DataFrame, flights: DataFrame) -> DataFrame:

@@ -55,6 +55,23 @@ def test_every_interval_keeps_its_row_when_averaged(table):
     assert_rows(found.select("id", "v"), [(0, 2.0), (1, 5.5), (2, None), (3, 2.0), (4, None)])
 
 
+@pytest.mark.parametrize("cell_seconds", [7, 3600])
+def test_moments_from_pieces_equal_those_of_the_points(table, cell_seconds):
+    chance = random.Random(5)
+    times = [*range(-5, 500), *(second + 0.000001 for second in range(500)), *[77] * 50]
+    rows = [(at(t), chance.choice("ab"), chance.choice([None, 1e7, 1e7 + 0.5])) for t in times]
+    points = table("ts TIMESTAMP, name STRING, value DOUBLE", rows)
+    spans = table(SPANS, random_spans(6) * 2)
+    expected = (
+        points.join(spans.select(*ENDS).distinct(), F.expr("ts BETWEEN start_ts AND end_ts"))
+        .dropna()
+        .groupBy(*ENDS, "name")
+        .agg(F.avg("value"), F.count("value"), F.stddev(F.col("value") - 1e7))
+    )
+    found = intervals.moments_over_intervals(spans, points, ENDS, cell_seconds, ["name"])
+    assert_rows(found, expected, tolerance=1e-8)
+
+
 @pytest.mark.parametrize("chunk_seconds", [4, 60, 3600])
 def test_spans_merge_as_in_a_single_sweep(table, chunk_seconds):
     chance = random.Random(4)
