@@ -6,9 +6,9 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airmerge import jobs
 from airmerge.plans.campaign import Campaign
@@ -36,10 +36,19 @@ LIVE_JOBS = {
 
 
 def _campaign_run(spark: SparkSession, options: argparse.Namespace) -> CampaignRun:
-    campaign = Campaign(spark, options.data_dir, options.particle_dir)
+    campaign = Campaign(spark, options.data_dir, options.particle_dir, options.lab_dir)
     return CampaignRun(campaign, OutputFolder(spark, options.output_dir))
 
 
+def _call(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Call a job with the options that it takes, refusing input folders that it would ignore."""
+    accepted = inspect.signature(job).parameters
+    for name in ("particle_dir", "lab_dir"):
+        if getattr(options, name) and name not in accepted:
+            raise SystemExit(f"{job.__name__} does not take --{name.replace('_', '-')}")
+    return job(spark, **{name: value for name, value in vars(options).items() if name in accepted})
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     stages = stages_up_to(options.stop_after)
     built = _campaign_run(spark, options).run(stages, redo=stages if options.rebuild else ())
@@ -53,17 +62,13 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    counts = jobs.report_run(spark, options.data_dir, options.output_dir, options.particle_dir)
+    counts = _call(jobs.report_run, spark, options)
     totals = counts.groupBy("report").sum("n_rows").toDF("report", "rows")
     totals.orderBy("report").show(truncate=False)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = getattr(jobs, options.name)
-    accepted = inspect.signature(job).parameters
-    if options.particle_dir and "particle_dir" not in accepted:
-        raise SystemExit(f"{options.name} does not take --particle-dir")
-    result = job(spark, **{key: value for key, value in vars(options).items() if key in accepted})
+    result = _call(getattr(jobs, options.name), spark, options)
     if not options.output_dir:
         result.show()
         return
@@ -112,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("output_dir", nargs="?")
     for sub in (merge, update, report, job):
         sub.add_argument("--particle-dir", help="read the particle exports from this folder tree")
+        sub.add_argument("--lab-dir", help="read the laboratory's CSV files from this folder tree")
     stages = [stage.name for stage in STAGES]
     merge.add_argument("--stop-after", choices=stages, default=stages[-1])
     merge.add_argument("--rebuild", action="store_true", help="redo finished stages too")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from airmerge.functions.clock import BUCKET
@@ -9,55 +11,59 @@ from airmerge.functions.sql import literals, position_in
 from airmerge.operators.resample import resample
 from airmerge.operators.reshape import to_wide
 
-# The merged channels of each sample-rate group, as the aircraft's logger names them.
+# The logger's names for its two sample-rate groups, and for the position channels.
 FAST_GROUP = "sps32"
-FAST_CHANNELS = (
-    "LAT_GIN",
-    "LON_GIN",
-    "ALT_GIN",
-    "PS_RVSM",
-    "PS_RVSM_FLAG",
-    "TAT_ND_R",
-    "TAT_ND_R_FLAG",
-)
 SLOW_GROUP = "Time"
-SLOW_CHANNELS = ("O3_TECO", "RH_LIQ")
-
 POSITION_CHANNELS = {"LAT_GIN": "lat", "LON_GIN": "lon", "ALT_GIN": "alt"}
 
-# Aggregates over the rows of ``merged_channels``.
-CHANNEL_MEANS = {
-    name.lower(): f"avg(value) FILTER (WHERE channel = {number})"
-    for number, name in enumerate(FAST_CHANNELS + SLOW_CHANNELS)
-}
-HAS_FAST_READING = f"min(channel) < {len(FAST_CHANNELS)}"
-
-
-def merged_channels(readings: DataFrame) -> DataFrame:
-    """Select the readings that the merge takes, as ``(flight_id, ts, channel, value)``.
-
-    The channel is a small number, so that each row's name is compared once and not per mean.
-    """
-    wanted = (
-        f"rate_group = '{FAST_GROUP}' AND name IN ({literals(FAST_CHANNELS)})"
-        f" OR rate_group = '{SLOW_GROUP}' AND name IN ({literals(SLOW_CHANNELS)})"
-    )
-    channel = position_in("name", FAST_CHANNELS + SLOW_CHANNELS)
-    return readings.where(wanted).selectExpr(
-        "flight_id", "ts", f"{channel} AS channel", "nanvl(value, NULL) AS value"
-    )
 
+@dataclass(frozen=True)
+class Channels:
+    """A choice of at least one channel from each rate group, by the logger's names."""
+
+    fast: tuple[str, ...]
+    slow: tuple[str, ...]
+
+    def select(self, readings: DataFrame) -> DataFrame:
+        """Keep these channels' readings, as ``(flight_id, ts, channel, value)``.
+
+        The channel is a small number, so that each row's name is compared once and not per mean.
+        """
+        wanted = (
+            f"rate_group = '{FAST_GROUP}' AND name IN ({literals(self.fast)})"
+            f" OR rate_group = '{SLOW_GROUP}' AND name IN ({literals(self.slow)})"
+        )
+        channel = position_in("name", self.fast + self.slow)
+        return readings.where(wanted).selectExpr(
+            "flight_id", "ts", f"{channel} AS channel", "nanvl(value, NULL) AS value"
+        )
+
+    def average(self, selected: DataFrame, seconds: float = BUCKET, **more: str) -> DataFrame:
+        """Give each channel's mean per flight and bucket, and any ``more`` aggregates.
+
+        The fast group defines the rows: a bucket without a fast reading is dropped. Widening and
+        aligning the groups are part of the one aggregation.
+        """
+        means = {
+            name.lower(): f"avg(value) FILTER (WHERE channel = {number})"
+            for number, name in enumerate(self.fast + self.slow)
+        }
+        buckets = resample(selected, ["flight_id"], seconds, _first="min(channel)", **means, **more)
+        return buckets.where(f"_first < {len(self.fast)}").drop("_first")
+
+
+# The channels that go into the merge.
+MERGED_CHANNELS = Channels(
+    fast=("LAT_GIN", "LON_GIN", "ALT_GIN", "PS_RVSM", "PS_RVSM_FLAG", "TAT_ND_R", "TAT_ND_R_FLAG"),
+    slow=("O3_TECO", "RH_LIQ"),
+)
 
-def resample_core(readings: DataFrame, seconds: float = BUCKET) -> DataFrame:
-    """Average both rate groups per flight and bucket, a column per channel.
 
-    The fast group defines the rows: a bucket with only slow readings is dropped. Widening and
-    aligning the groups are part of the one aggregation.
-    """
-    buckets = resample(
-        merged_channels(readings), ["flight_id"], seconds, _fast=HAS_FAST_READING, **CHANNEL_MEANS
-    )
-    return buckets.where("_fast").drop("_fast")
+def resample_core(
+    readings: DataFrame, seconds: float = BUCKET, channels: Channels = MERGED_CHANNELS
+) -> DataFrame:
+    """Average the aircraft's readings per flight and bucket, into a column per channel."""
+    return channels.average(channels.select(readings), seconds)
 
 
 def position_readings(readings: DataFrame) -> DataFrame:

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from airmerge.operators.intervals import average_over_intervals
 from airmerge.operators.reshape import unpivot_compound
-from airmerge.sources.schemas import RAW_TABLES
-
-# Endings and types of the three columns that each species has.
-SPECIES_COLUMNS = {"_ppb_v": "DOUBLE", "_uncertainty_ppb_v": "DOUBLE", "_flag": "INT"}
+from airmerge.sources.schemas import lab_species
 
 FILL = ("start_sample_date_time", "stop_sample_date_time")
 FILL_CELL_SECONDS = 120
@@ -53,22 +49,6 @@ TRACER_CHANNELS = (
 )
 
 
-def lab_species(columns: Iterable[str]) -> list[str]:
-    """Find the species in a laboratory table's column names, which may contain underscores."""
-    stems = (
-        min((name.removesuffix(ending) for ending in SPECIES_COLUMNS), key=len)
-        for name in columns
-        if name.endswith(tuple(SPECIES_COLUMNS))
-    )
-    return list(dict.fromkeys(stems))
-
-
-def lab_schema(species: Sequence[str]) -> StructType:
-    """Declare the laboratory table for a list of species."""
-    columns = (f"`{one}{end}` {kind}" for one in species for end, kind in SPECIES_COLUMNS.items())
-    return StructType.fromDDL(", ".join([RAW_TABLES["lab_samples"], *columns]))
-
-
 def compounds_of(canisters: DataFrame) -> list[str]:
     """Find the laboratory's species among the columns of :func:`merge_canisters`."""
     others = {*CANISTER_COLUMNS, *STATE_CHANNELS, *TRACER_CHANNELS}

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from airmerge.functions.size_bins import (
     bins_from_centres,
-    bins_from_lower_bounds,
     interpolate_distribution,
     particles_per_bin,
     regrid_distribution,
@@ -26,26 +25,23 @@ def usable_scans(scans: DataFrame) -> DataFrame:
     )
 
 
-def with_bin_means(scans: DataFrame, lower_bounds_nm: Sequence[float] | None = None) -> DataFrame:
+def with_bin_means(scans: DataFrame, bins: Column | None = None) -> DataFrame:
     """Add the arrays ``bins`` and ``means``: a grid, and the scan's mean count in each bin.
 
-    Without bounds each file has its own grid, centred on the diameters of its first scan. That
+    Without ``bins`` each file has its own grid, centred on the diameters of its first scan. That
     takes a window over the file, which was a single value to begin with and so fits a task.
     """
-    if lower_bounds_nm is None:
+    if bins is None:
         first = "first(diameters) OVER (PARTITION BY path ORDER BY scan) AS _first"
-        gridded = scans.selectExpr("*", first).withColumn("bins", bins_from_centres("_first"))
-    else:
-        bounds = f"array({literals(map(float, lower_bounds_nm))})"
-        gridded = scans.withColumn("bins", bins_from_lower_bounds(bounds))
+        scans, bins = scans.selectExpr("*", first), bins_from_centres("_first")
     means = regrid_distribution("diameters", "counts", "bins")
-    return gridded.withColumn("means", means).drop("_first")
+    return scans.withColumn("bins", bins).withColumn("means", means).drop("_first")
 
 
-def regrid_scans(scans: DataFrame, lower_bounds_nm: Sequence[float] | None = None) -> DataFrame:
+def regrid_scans(scans: DataFrame, bins: Column | None = None) -> DataFrame:
     """Give one row per scan and bin of :func:`with_bin_means`, with the edges in log10 nm."""
     return (
-        with_bin_means(scans, lower_bounds_nm)
+        with_bin_means(scans, bins)
         .selectExpr(*SCAN_KEYS, "seconds", "posexplode(arrays_zip(bins, means)) AS (_index, _bin)")
         .selectExpr(
             *SCAN_KEYS,

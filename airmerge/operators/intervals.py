@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airmerge.functions.clock import HOUR, micros, time_cell, time_cells, to_day_seconds
 from airmerge.functions.sql import literal, named
+from airmerge.operators.execution import materialize
 
 Ends = tuple[str, str]
 
@@ -114,17 +115,20 @@ def moments_over_intervals(
     """
     pieces = _disjoint_pieces(intervals, ends, cell_seconds)
     valued = points.where("value IS NOT NULL")
-    parts = (
+    parts = materialize(
         assign_intervals(valued, pieces, ("_from", "_to"), cell_seconds=cell_seconds)
         .groupBy(*by, *named(ts="_from"))
         .agg(*named(_n="count(*)", _mean="avg(value)", _variance="var_pop(value)"))
     )
-    distinct = intervals.select(*ends).distinct()
-    whole = f"OVER (PARTITION BY {', '.join([*ends, *by])})"
+    means = (
+        assign_intervals(parts, intervals.select(*ends).distinct(), ends, cell_seconds=cell_seconds)
+        .groupBy(*ends, *by)
+        .agg(*named(mean="sum(_n * _mean) / sum(_n)"))
+    )
+    # Squares are taken about the known mean, since raw sums of squares would lose small spreads.
     squares = "sum(_n * (_variance + (_mean - mean) * (_mean - mean)))"
     return (
-        assign_intervals(parts, distinct, ends, cell_seconds=cell_seconds)
-        .selectExpr("*", f"sum(_n * _mean) {whole} / sum(_n) {whole} AS mean")
+        assign_intervals(parts, means, ends, keys=by, cell_seconds=cell_seconds)
         .groupBy(*ends, *by, "mean")
         .agg(*named(n="sum(_n)", sd=f"sqrt(try_divide({squares}, sum(_n) - 1))"))
     )

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from airmerge.functions.sql import named
+from airmerge.functions.sql import literals, named
 from airmerge.operators.execution import materialize
 
 CLOCK_KEYS = ("flight_id", "ts")
 
 SALTS = 16
+MAX_LISTED_KEYS = 2000
 
 
 def lookup_join(
@@ -38,6 +39,22 @@ def lookup_join(
     return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
+def key_filter(
+    wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS
+) -> Callable[[DataFrame], DataFrame]:
+    """Make a function that keeps the rows whose ``key``, a text or whole number, is in ``wanted``.
+
+    A few keys become a literal list, with which a Parquet scan skips the row groups of all other
+    keys. More than ``max_listed`` take a salted semi-join.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    listed = [row[key] for row in keys.head(max_listed + 1)]
+    if len(listed) > max_listed:
+        keys = materialize(keys)
+        return lambda rows: lookup_join(rows, keys, [key], "semi", spread_by="*")
+    return lambda rows: rows.where(f"{key} IN ({literals(listed)})" if listed else "false")
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], spread_by: str = "ts"
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from airmerge.operators.execution import spread
 from airmerge.operators.joins import merge_instruments
 from airmerge.operators.regions import build_polygons
 from airmerge.sources.archive import Archive
+from airmerge.sources.lab_exports import read_lab_folder
 from airmerge.sources.particle_exports import (
     AEROSOL_SPECIES,
     BLACK_CARBON_CHANNELS,
@@ -31,20 +32,27 @@ from airmerge.sources.particle_exports import (
 class Campaign:
     """Plans for the derived tables of one archive, each built on first use.
 
-    The manifest is computed at that point; all other tables stay lazy.
-    Particle exports come from the archive's ``particle_files`` table, or from the folder tree
-    ``particle_dir`` if one is given.
+    The manifest is computed at that point; all other tables stay lazy. ``particle_dir`` and
+    ``lab_dir`` are folder trees of text exports, to be read in place of the archive's tables
+    ``particle_files`` and ``lab_samples``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, particle_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        particle_dir: str | None = None,
+        lab_dir: str | None = None,
+    ):
         self.spark = spark
         self.archive = Archive(spark, data_dir)
         self.particle_dir = particle_dir
+        self.lab_dir = lab_dir
         self.given: dict[str, object] = {}
 
     def using(self, **tables) -> Campaign:
         """Return a campaign that takes some tables as given, such as those saved by a stage."""
-        other = Campaign(self.spark, self.archive.folder.path, self.particle_dir)
+        other = Campaign(self.spark, self.archive.folder.path, self.particle_dir, self.lab_dir)
         other.given = {**self.given, **tables}
         for name, table in other.given.items():
             if not isinstance(getattr(Campaign, name, None), cached_property):
@@ -52,6 +60,10 @@ class Campaign:
             setattr(other, name, table)
         return other
 
+    def export_folder(self, table: str) -> str | None:
+        """Name the folder of text exports that stands in for a raw table, if there is one."""
+        return {"particle_files": self.particle_dir, "lab_samples": self.lab_dir}.get(table)
+
     @cached_property
     def listing(self) -> DataFrame:
         """All landed archive files."""
@@ -142,6 +154,8 @@ class Campaign:
     @cached_property
     def lab(self) -> DataFrame:
         """The laboratory's lines."""
+        if self.lab_dir:
+            return read_lab_folder(self.spark, self.lab_dir)
         return self.archive.table("lab_samples")
 
     @cached_property

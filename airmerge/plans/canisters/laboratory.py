@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.sql import named
-from airmerge.instruments.lab import (
-    SPECIES_COLUMNS,
-    good_values,
-    lab_schema,
-    lab_species,
-    unpivot_lab_columns,
-)
+from airmerge.instruments.lab import good_values, unpivot_lab_columns
 from airmerge.plans.campaign import Campaign
 from airmerge.session import concurrently
-from airmerge.sources.lab_exports import read_csv_by_header, write_csv_by_layout
+from airmerge.sources.lab_exports import read_lab_folder, write_csv_by_layout
 from airmerge.sources.output import OutputFolder
+from airmerge.sources.schemas import SPECIES_COLUMNS, lab_species
 
 # Cases and bottles are reused, so a canister is one filling of a bottle.
 CANISTER_KEYS = ("swas_case", "swas_bottle", "start_sample_date_time")
@@ -50,7 +45,7 @@ def lab_file_stack(spark: SparkSession, data_dir: str, output_dir: str | None =
     version = exports.publish(
         lambda path: write_csv_by_layout(samples, path, "lab_file", optional, "sample_id")
     )
-    return read_csv_by_header(spark, version.path, lab_schema(species))
+    return read_lab_folder(spark, version.path, species)
 
 
 def merge_lab_delivery(delivery: DataFrame, output: OutputFolder) -> None:

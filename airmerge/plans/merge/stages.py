@@ -14,14 +14,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.sql import named
-from airmerge.instruments.lab import lab_schema, lab_species
 from airmerge.instruments.manifest import Manifest
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.session import concurrently
-from airmerge.sources.archive import InputError
 from airmerge.sources.output import OutputFolder
-from airmerge.sources.schemas import schema_problems
 from airmerge.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -132,13 +129,8 @@ class CampaignRun:
     def check_inputs(self, stages: Sequence[Stage]) -> None:
         """Fail before any work is done if a raw table lacks a column or has another type."""
         names = {name for stage in stages for name in stage.inputs}
-        if self.campaign.particle_dir:
-            names.discard("particle_files")
-        self.campaign.archive.check(sorted(names))
-        if "lab_samples" in names:
-            found = self.campaign.lab.schema
-            if problems := schema_problems(found, lab_schema(lab_species(found.names)).toDDL()):
-                raise InputError({"lab_samples": problems})
+        tables = [name for name in sorted(names) if not self.campaign.export_folder(name)]
+        self.campaign.archive.check(tables)
 
     def origin(self, stage: Stage) -> dict:
         """Describe what a stage would be built from now."""
@@ -189,8 +181,8 @@ class CampaignRun:
         return self.campaign.archive.is_small("archive_files")
 
     def _input(self, name: str) -> Location:
-        if name == "particle_files" and self.campaign.particle_dir:
-            return Location(self.campaign.spark, self.campaign.particle_dir)
+        if folder := self.campaign.export_folder(name):
+            return Location(self.campaign.spark, folder)
         return self.campaign.archive.location(name)
 
 
@@ -201,8 +193,8 @@ def tidy_aerosol(
     particle_dir: str | None = None,
 ) -> DataFrame:
     """Save 10 s means of aerosol composition, under the flights that were really in the air."""
-    run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
-    return run.rebuild(AEROSOL)
+    campaign = Campaign(spark, data_dir, particle_dir)
+    return CampaignRun(campaign, OutputFolder(spark, output_dir)).rebuild(AEROSOL)
 
 
 def tidy_black_carbon(
@@ -212,8 +204,8 @@ def tidy_black_carbon(
     particle_dir: str | None = None,
 ) -> DataFrame:
     """Save 10 s means of black carbon, under the flights that were really in the air."""
-    run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
-    return run.rebuild(BLACK_CARBON)
+    campaign = Campaign(spark, data_dir, particle_dir)
+    return CampaignRun(campaign, OutputFolder(spark, output_dir)).rebuild(BLACK_CARBON)
 
 
 def campaign_merge(
@@ -226,8 +218,8 @@ def campaign_merge(
 
     The aircraft's buckets are the rows. Nothing is interpolated and no inlet lag is corrected.
     """
-    run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
-    return run.rebuild(MERGE)
+    campaign = Campaign(spark, data_dir, particle_dir)
+    return CampaignRun(campaign, OutputFolder(spark, output_dir)).rebuild(MERGE)
 
 
 def canister_merge(
@@ -235,10 +227,11 @@ def canister_merge(
     data_dir: str,
     output_dir: str | None = None,
     particle_dir: str | None = None,
+    lab_dir: str | None = None,
 ) -> DataFrame:
     """Save and publish each canister's good values with the mean conditions during its fill."""
-    run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
-    return run.rebuild(CANISTERS)
+    campaign = Campaign(spark, data_dir, particle_dir, lab_dir)
+    return CampaignRun(campaign, OutputFolder(spark, output_dir)).rebuild(CANISTERS)
 
 
 def merge_csv_export(
@@ -255,6 +248,7 @@ def campaign_run(
     data_dir: str,
     output_dir: str | None = None,
     particle_dir: str | None = None,
+    lab_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole chain in two sittings, and count what each stage saved per flight.
 
@@ -263,6 +257,6 @@ def campaign_run(
     """
     output = OutputFolder(spark, output_dir)
     for stages in (stages_up_to(BLACK_CARBON.name), STAGES):
-        run = CampaignRun(Campaign(spark, data_dir, particle_dir), output)
+        run = CampaignRun(Campaign(spark, data_dir, particle_dir, lab_dir), output)
         run.run(stages)
     return run.summary()

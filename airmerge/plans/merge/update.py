@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airmerge.functions.sql import named
 from airmerge.instruments.manifest import Manifest
 from airmerge.operators.execution import materialize
-from airmerge.operators.joins import CLOCK_KEYS, lookup_join
+from airmerge.operators.joins import CLOCK_KEYS, key_filter
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.plans.merge.stages import AEROSOL, BLACK_CARBON, MANIFEST, MERGE, CampaignRun, Stage
@@ -57,7 +57,7 @@ def affected_flights(run: CampaignRun, built_from: Mapping[str, int]) -> DataFra
         run.campaign.archive.table(name).select("file_id", "flight_id") for name in _READINGS
     )
     changed = [
-        contents.distinct().join(switched, "file_id", "semi").select("flight_id"),
+        contents.transform(key_filter(switched, "file_id")).select("flight_id"),
         changed_flights(*manifests, ["flight_id", "file_id"]),
         changed_flights(*then_and_now(AEROSOL), CLOCK_KEYS),
         changed_flights(*then_and_now(BLACK_CARBON), CLOCK_KEYS),
@@ -68,7 +68,7 @@ def affected_flights(run: CampaignRun, built_from: Mapping[str, int]) -> DataFra
 def update_merge(run: CampaignRun) -> DataFrame:
     """Update a saved merge for the files that have landed since, and return the affected flights.
 
-    Only those flights' readings are aggregated, and only their rows are written. The merge records
+    Only those flights' readings are read, and only their rows are written. The merge records
     what it was built from and moves on in one step at the very end, so an update that stops midway
     can simply be run again.
     """
@@ -81,15 +81,12 @@ def update_merge(run: CampaignRun) -> DataFrame:
 
     with campaign.archive.naming_failed_reads():
         affected = materialize(affected_flights(run, built_from))
-
-        def of_affected(rows: DataFrame) -> DataFrame:
-            is_small = campaign.files.is_small
-            return lookup_join(rows, affected, ["flight_id"], "semi", broadcast=is_small)
-
-        flights = campaign.manifest.flights.join(affected, "flight_id", "semi")
+        of_affected = key_filter(affected, "flight_id")
         narrowed = campaign.using(
-            manifest=Manifest(campaign.files, flights),
+            manifest=Manifest(campaign.files, of_affected(campaign.manifest.flights)),
             gas_readings=of_affected(campaign.gas_readings),
+            aerosol=of_affected(campaign.aerosol),
+            black_carbon=of_affected(campaign.black_carbon),
         )
         changes = replacing(of_affected(table.read()), narrowed.merged, CLOCK_KEYS)
         table.upsert(changes, CLOCK_KEYS, origin)

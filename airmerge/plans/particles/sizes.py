@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from airmerge.functions.numeric import round_band
-from airmerge.functions.sql import named
+from airmerge.functions.size_bins import bins_from_lower_bounds
+from airmerge.functions.sql import literals, named
 from airmerge.instruments.manifest import Manifest
 from airmerge.instruments.particles import assign_flights
 from airmerge.instruments.sizes import (
@@ -32,6 +33,10 @@ FOLLOWED_DIAMETERS_NM = (10, 20, 50, 100, 200, 500, 1000)
 SCAN_LIFETIME_SECONDS = 60
 
 
+def _common_bins() -> Column:
+    return bins_from_lower_bounds(f"array({literals(COMMON_BOUNDS_NM)})")
+
+
 def size_distributions(
     spark: SparkSession, data_dir: str, particle_dir: str | None = None
 ) -> DataFrame:
@@ -41,7 +46,7 @@ def size_distributions(
 
 def size_common_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regrid all scans onto twelve bins from 10 to 1000 nm, so that flights can be compared."""
-    return regrid_scans(Campaign(spark, data_dir).scans, COMMON_BOUNDS_NM).drop("width")
+    return regrid_scans(Campaign(spark, data_dir).scans, _common_bins()).drop("width")
 
 
 def size_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def size_altitude_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = campaign.core.where("alt_gin IS NOT NULL").select(
         *CLOCK_KEYS, round_band("alt_gin", ALTITUDE_BAND_M).alias("alt_band")
     )
-    gridded = with_bin_means(campaign.scans, COMMON_BOUNDS_NM)
+    gridded = with_bin_means(campaign.scans, _common_bins())
     sampled = with_latest_scan(bands, gridded, campaign.manifest, ["means"])
     values = materialize(sampled.where("path IS NOT NULL")).selectExpr(
         "alt_band", *SCAN_KEYS, "posexplode(means) AS (_index, n_out)"

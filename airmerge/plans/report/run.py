@@ -58,12 +58,14 @@ def report_run(
     data_dir: str,
     output_dir: str | None = None,
     particle_dir: str | None = None,
+    lab_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the report's tables from the saved merges, and count their rows per flight.
 
     Merges that the output folder lacks, or that are out of date, are built first.
     """
-    run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
+    campaign = Campaign(spark, data_dir, particle_dir, lab_dir)
+    run = CampaignRun(campaign, OutputFolder(spark, output_dir))
     run.build_stages()
     saved = save_reports(run.saved(MANIFEST, MERGE, CANISTERS), run.output)
     flights = (rows.selectExpr(f"'{name}' AS report", "flight_id") for name, rows in saved.items())

@@ -66,7 +66,7 @@ class Archive:
                 found = self.spark.read.parquet(self.location(name).path).schema
             except (PySparkException, Py4JJavaError) as error:
                 return _unreadable(error)
-            return schema_problems(found, RAW_TABLES[name])
+            return schema_problems(name, found)
 
         findings = concurrently(self.spark, (partial(inspect, name) for name in names))
         if problems := {name: found for name, found in zip(names, findings) if found}:

@@ -12,9 +12,11 @@ from airmerge.functions.sql import literal, named
 from airmerge.operators.joins import has_any_value, lookup_join
 from airmerge.session import task_count
 from airmerge.sources.csv_exports import CSV_DIALECT
+from airmerge.sources.schemas import lab_schema, lab_species
 
 # How many columns beyond the declared ones a file may have.
 SPARE_COLUMNS = 32
+MAX_COLUMNS = 5000
 
 
 def _typed(text: str, field: StructField) -> str:
@@ -35,6 +37,7 @@ def read_csv_by_header(
     Spark's CSV source assigns columns by position, and so silently mixes up files with different
     headers. Here all files are scanned as plain fields, and each record is then paired with the
     first record of its own file. Absent columns are null, and times without a zone are UTC.
+    ``source_file`` and ``record_no`` tell where each row came from.
     """
     width = len(schema) + spare_columns
     records = spark.read.options(**CSV_DIALECT).csv(
@@ -56,13 +59,41 @@ def read_csv_by_header(
         for index, field in enumerate(schema)
     }
     return (
-        numbered.selectExpr("*", f"row_number() OVER ({in_file}) = 1 AS _is_header")
-        .selectExpr("*", f"first(IF(_is_header, {layout}, NULL)) OVER ({in_file}) AS _layout")
-        .where("NOT _is_header")
-        .select(*named(**columns))
+        numbered.selectExpr("*", f"row_number() OVER ({in_file}) - 1 AS record_no")
+        .selectExpr("*", f"first(IF(record_no = 0, {layout}, NULL)) OVER ({in_file}) AS _layout")
+        .where("record_no > 0")
+        .select(*named(**columns, source_file="_file"), "record_no")
     )
 
 
+def header_columns(spark: SparkSession, folder: str) -> list[str]:
+    """List, in alphabetical order, the names on the first line of any file in a tree."""
+    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    fields = files.selectExpr(r"explode(split(substring_index(value, '\n', 1), ',')) AS name")
+    names = fields.selectExpr(r"""btrim(name, '"\r')""").distinct().head(MAX_COLUMNS + 1)
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"the files in {folder} have more than {MAX_COLUMNS} different columns")
+    return sorted(name for (name,) in names)
+
+
+def read_lab_folder(
+    spark: SparkSession, folder: str, species: Sequence[str] | None = None
+) -> DataFrame:
+    """Read a tree of laboratory exports as the table ``lab_samples``.
+
+    Without ``species``, those that any header names are taken. A line without a ``sample_id`` is
+    identified by its file's path, as ``lab_file``, and a hash of that path and its position.
+    """
+    if species is None:
+        species = lab_species(header_columns(spark, folder))
+    identity = {
+        "sample_id": F.expr("coalesce(sample_id, xxhash64(source_file, record_no))"),
+        "lab_file": F.expr("IF(sample_id IS NULL, source_file, lab_file)"),
+    }
+    lines = read_csv_by_header(spark, folder, lab_schema(species))
+    return lines.withColumns(identity).drop("source_file", "record_no")
+
+
 def write_csv_by_layout(
     rows: DataFrame, folder: str, source: str, optional: Sequence[Sequence[str]], spread_by: str
 ) -> None:

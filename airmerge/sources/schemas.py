@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql.types import StructType
 
-# The laboratory table has three more columns per species; see ``airmerge.instruments.lab``.
 RAW_TABLES = {
     "flight_list": "flight_id STRING, campaign STRING, test_flight BOOLEAN",
     "archive_files": (
@@ -35,12 +36,35 @@ RAW_TABLES = {
     ),
 }
 
+# Endings and types of the three further columns that the laboratory table has per species.
+SPECIES_COLUMNS = {"_ppb_v": "DOUBLE", "_uncertainty_ppb_v": "DOUBLE", "_flag": "INT"}
+
+
+def lab_species(columns: Iterable[str]) -> list[str]:
+    """Find the species in a laboratory table's column names, which may contain underscores."""
+    stems = (
+        min((name.removesuffix(ending) for ending in SPECIES_COLUMNS), key=len)
+        for name in columns
+        if name.endswith(tuple(SPECIES_COLUMNS))
+    )
+    return list(dict.fromkeys(stems))
+
+
+def lab_schema(species: Sequence[str]) -> StructType:
+    """Declare the laboratory table for a list of species."""
+    columns = (f"`{one}{end}` {kind}" for one in species for end, kind in SPECIES_COLUMNS.items())
+    return StructType.fromDDL(", ".join([RAW_TABLES["lab_samples"], *columns]))
+
 
-def schema_problems(found: StructType, declared: str) -> list[str]:
-    """List the declared columns that are absent or of another type. Further columns are fine."""
+def schema_problems(table: str, found: StructType) -> list[str]:
+    """List a table's declared columns that are absent or of another type. Others are fine."""
+    if table == "lab_samples":
+        declared = lab_schema(lab_species(found.names))
+    else:
+        declared = StructType.fromDDL(RAW_TABLES[table])
     types = {field.name: field.dataType.simpleString() for field in found}
     problems = []
-    for field in StructType.fromDDL(declared):
+    for field in declared:
         wanted = field.dataType.simpleString()
         if field.name not in types:
             problems.append(f"column {field.name} is missing")

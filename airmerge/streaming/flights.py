@@ -9,7 +9,7 @@ from airmerge.instruments.core import POSITION_CHANNELS, complete_fixes, positio
 from airmerge.instruments.manifest import FILE_COLUMNS, with_revision
 from airmerge.operators.execution import materialize
 from airmerge.operators.intervals import merge_spans
-from airmerge.operators.joins import CLOCK_KEYS
+from airmerge.operators.joins import CLOCK_KEYS, key_filter
 from airmerge.operators.regions import join_regions
 from airmerge.operators.resample import resample
 from airmerge.operators.reshape import nest, unnest
@@ -58,7 +58,7 @@ def _session_changes(new_times: DataFrame, table: LiveTable) -> DataFrame:
     extent = {"start_ts": "min(ts)", "end_ts": "max(ts)", "n_times": "count(*)"}
     cells = resample(new_times, ["flight_id"], MAX_AIRBORNE_GAP_SECONDS, **extent)
     spans = materialize(cells.drop("ts"))
-    saved = table.read().join(spans.select("flight_id").distinct(), "flight_id", "semi")
+    saved = table.read().transform(key_filter(spans, "flight_id"))
     joined = merge_spans(
         spans.unionByName(saved), ["flight_id"], MAX_AIRBORNE_GAP_SECONDS, "n_times"
     )
@@ -95,9 +95,9 @@ def live_region_coverage(campaign: Campaign, inbox: Inbox, output: OutputFolder)
         parts = resample(placed, table.keys, STATE_CHUNK_SECONDS, **totals)
         touched = materialize(nest(parts, CLOCK_KEYS, ["region", *totals], into="regions"))
         quarters.upsert(touched, CLOCK_KEYS)
-        flights = touched.select("flight_id").distinct()
+        of_flights = key_filter(touched, "flight_id")
         coverage = (
-            unnest(quarters.read().join(flights, "flight_id", "semi"), "regions")
+            unnest(of_flights(quarters.read()), "regions")
             .where("region IS NOT NULL")
             .groupBy(*table.keys)
             .agg(
@@ -109,7 +109,7 @@ def live_region_coverage(campaign: Campaign, inbox: Inbox, output: OutputFolder)
                 )
             )
         )
-        return replacing(table.read().join(flights, "flight_id", "semi"), coverage, table.keys)
+        return replacing(of_flights(table.read()), coverage, table.keys)
 
     instants = widen_stream(
         position_readings(readings),

@@ -8,12 +8,7 @@ from airmerge.functions.atmosphere import flag_below_lod, flag_stratospheric
 from airmerge.functions.clock import BUCKET
 from airmerge.functions.sql import literals
 from airmerge.instruments import nox
-from airmerge.instruments.core import (
-    CHANNEL_MEANS,
-    HAS_FAST_READING,
-    merged_channels,
-    resample_core,
-)
+from airmerge.instruments.core import MERGED_CHANNELS, resample_core
 from airmerge.instruments.gas import GASES, calibrated_readings
 from airmerge.instruments.particles import assign_flights
 from airmerge.operators.joins import CLOCK_KEYS
@@ -46,18 +41,13 @@ def live_core_with_gas(campaign: Campaign, inbox: Inbox, output: OutputFolder) -
     """
     calibrations = campaign.archive.table("gas_calibrations")
     both = [
-        merged_channels(campaign.manifest.airborne(inbox.stream("core_readings"))),
+        MERGED_CHANNELS.select(campaign.manifest.airborne(inbox.stream("core_readings"))),
         calibrated_readings(inbox.stream("gas_readings"), calibrations, campaign.files),
     ]
-    buckets = resample(
-        union_by_name(both),
-        ["flight_id"],
-        _fast=HAS_FAST_READING,
-        **{name: CHANNEL_MEANS[name] for name in ("alt_gin", "o3_teco", "rh_liq")},
-        **{f"{gas}_drymole": f"avg({gas}_drymole)" for gas in GASES},
-    )
-    confirmed = flag_stratospheric("o3_teco", "rh_liq", "ch4_drymole")
-    flagged = buckets.where("_fast").drop("_fast").withColumn("is_confirmed", confirmed)
+    gases = {f"{gas}_drymole": f"avg({gas}_drymole)" for gas in GASES}
+    buckets = MERGED_CHANNELS.average(union_by_name(both), **gases)
+    confirmed = flag_stratospheric("o3_teco", "rh_liq", "ch4_drymole").alias("is_confirmed")
+    flagged = buckets.select(*CLOCK_KEYS, "alt_gin", "o3_teco", "rh_liq", *gases, confirmed)
     return LiveTable(output, "live_core_with_gas", flagged, CLOCK_KEYS)
 
 

@@ -9,8 +9,7 @@ import math
 import random
 from pathlib import Path
 
-from airmerge.instruments.lab import lab_schema
-from airmerge.sources.schemas import RAW_TABLES
+from airmerge.sources.schemas import RAW_TABLES, lab_schema
 from tests.support import at, write_rows
 
 COMPOUNDS = "ethane propane iso_butane n_butane acetylene cis_2_butene benzene toluene".split()

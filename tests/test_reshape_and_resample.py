@@ -112,6 +112,14 @@ def test_salted_and_broadcast_lookups_equal_a_plain_join(table, how):
         assert_rows(joins.lookup_join(rows, lookup, ["k"], how, broadcast=broadcast), expected)
 
 
+@pytest.mark.parametrize("max_listed", [1, 10])
+def test_keys_filter_alike_as_a_list_or_a_join(table, max_listed):
+    rows = table("k STRING, v INT", [("it's", 1), ("b", 2), ("b", 2), ("c", 3), (None, 4)])
+    wanted = table("k STRING", [("it's",), ("b",), ("b",), (None,)])
+    assert_rows(joins.key_filter(wanted, "k", max_listed)(rows), [("it's", 1), ("b", 2), ("b", 2)])
+    assert joins.key_filter(wanted.limit(0), "k", max_listed)(rows).isEmpty()
+
+
 def test_groups_with_any_value_are_kept_whole(table):
     kept = [(1, at(0), None, None), (1, at(1), None, 5)]
     rows = table("k INT, ts TIMESTAMP, a INT, b INT", [*kept, (2, at(0), None, None)])

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from airmerge import jobs
 from airmerge.sources import tables
 from airmerge.sources.archive import Archive, InputError
-from airmerge.sources.lab_exports import read_csv_by_header
+from airmerge.sources.lab_exports import read_csv_by_header, read_lab_folder
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.particle_exports import classify_files, read_aerosol_exports
 from tests.awkward_archive import COMMENTS, awkward_tables
@@ -63,7 +63,7 @@ def test_csv_files_stack_by_column_name(spark, tmp_path):
     (tmp_path / "deeper" / "b.csv").write_bytes(b"other,v,id\r\nz,2.5,3\r\nz,NaN,4\r\nz,NA\r\n")
     schema = StructType.fromDDL("id INT, when TIMESTAMP, note STRING, v DOUBLE")
     assert_rows(
-        read_csv_by_header(spark, tmp_path, schema),
+        read_csv_by_header(spark, tmp_path, schema).select(*schema.names),
         [
             (1, at(1.5), 'x,\n"y"', None),
             (2, None, "NA", None),
@@ -76,6 +76,19 @@ def test_csv_files_stack_by_column_name(spark, tmp_path):
         read_csv_by_header(spark, tmp_path, StructType.fromDDL("id INT"), 1).collect()
 
 
+def test_raw_lab_exports_get_their_species_and_ids(spark, tmp_path):
+    header = b'flight,"iso_butane_ppb_v",iso_butane_flag'
+    (tmp_path / "a.csv").write_bytes(header + b"\r\nK1,2,0" * 2)
+    (tmp_path / "b.csv").write_text("xylene_flag,flight,xylene_uncertainty_ppb_v\n1,K2,0.5\n")
+    samples = read_lab_folder(spark, tmp_path)
+    assert samples.select("sample_id").dropna().distinct().count() == 3
+    results = ["flight", "iso_butane_ppb_v", "xylene_ppb_v", "xylene_flag"]
+    assert_rows(
+        samples.selectExpr("right(lab_file, 5)", *results),
+        [*[("a.csv", "K1", 2.0, None, None)] * 2, ("b.csv", "K2", None, None, 1)],
+    )
+
+
 def test_published_csv_is_plain_and_reads_back(table, output):
     rows = [(at(number + 0.000001), text, 0.1 * number) for number, text in enumerate(COMMENTS)]
     export = output.csv("notes")
