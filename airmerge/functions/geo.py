@@ -28,7 +28,8 @@ def great_circle_m(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
     return F.expr(f"{2 * EARTH_RADIUS_M} * nanvl(asin(sqrt({haversine})), pi() / 2)")
 
 
-def _unit_vector(lon: str, lat: str) -> tuple[str, str, str]:
+def unit_vector(lon: str, lat: str) -> tuple[str, str, str]:
+    """Write a point's three Earth-centred coordinates, in Earth radii, as SQL expressions."""
     return (
         f"cos(radians({lat})) * cos(radians({lon}))",
         f"cos(radians({lat})) * sin(radians({lon}))",
@@ -46,7 +47,7 @@ def space_cell(lon: str, lat: str, size_m: float) -> Column:
     Unlike squares of degrees, cubes need no special care at the poles or the date line.
     """
     scale = literal(EARTH_RADIUS_M / size_m)
-    return F.expr(_cube_number(*(f"floor({axis} * {scale})" for axis in _unit_vector(lon, lat))))
+    return F.expr(_cube_number(*(f"floor({axis} * {scale})" for axis in unit_vector(lon, lat))))
 
 
 def space_cells_around(lon: str, lat: str, radius_m: str, size_m: float) -> Column:
@@ -55,7 +56,7 @@ def space_cells_around(lon: str, lat: str, radius_m: str, size_m: float) -> Colu
     reach = f"(double({radius_m}) + 1) / {EARTH_RADIUS_M}"
     xs, ys, zs = (
         f"sequence(floor(({axis} - {reach}) * {scale}), floor(({axis} + {reach}) * {scale}))"
-        for axis in _unit_vector(lon, lat)
+        for axis in unit_vector(lon, lat)
     )
     cubes = (
         f"flatten(transform({xs}, _x -> flatten(transform(_ys, _y ->"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airmerge.functions.sql import bind
+from airmerge.functions.sql import bind, pairwise
 
 # Where the flat ends of a curve stop, far beyond the log10 of any double.
 _FAR = "1e4"
@@ -20,18 +20,9 @@ def _scaled(values: str, log10: bool) -> str:
     return f"transform({values}, _value -> {'log10' if log10 else 'double'}(_value))"
 
 
-def _pairwise(values: str, body: str) -> str:
-    """Apply ``body`` to each element, ``_this``, and its successor, ``_next``."""
-    length = f"greatest(size({values}) - 1, 0)"
-    return (
-        f"zip_with(slice({values}, 1, {length}), slice({values}, 2, {length}),"
-        f" (_this, _next) -> {body})"
-    )
-
-
 def _bins(edges: str) -> str:
     one_bin = "named_struct('diameter_start', _this, 'diameter_end', _next)"
-    return bind("_edges", edges, _pairwise("_edges", one_bin))
+    return bind("_edges", edges, pairwise("_edges", one_bin))
 
 
 def bins_from_lower_bounds(bounds: str, log10: bool = True) -> Column:
@@ -41,14 +32,14 @@ def bins_from_lower_bounds(bounds: str, log10: bool = True) -> Column:
 
 def bins_from_centres(centres: str, log10: bool = True) -> Column:
     """Make one bin per centre, from 0 to twice the largest, with edges midway in between."""
-    inner = _pairwise("_centres", "(_this + _next) / 2")
+    inner = pairwise("_centres", "(_this + _next) / 2")
     edges = f"concat(array(0D), {inner}, array(2 * array_max(_centres)))"
     return F.expr(bind("_centres", _scaled(centres, log10), _bins(edges)))
 
 
 def _segments(diameters: str, counts: str) -> str:
     """Describe a scan's curve as straight pieces ``(x0, x1, y0, slope)``, flat ends included."""
-    middles = _pairwise(diameters, "(log10(_this) + log10(_next)) / 2")
+    middles = pairwise(diameters, "(log10(_this) + log10(_next)) / 2")
     used = f"slice({counts}, 1, size({counts}) - 1)"
     knots = (
         f"zip_with(concat(array(-{_FAR}), {middles}, array({_FAR})),"
@@ -59,7 +50,7 @@ def _segments(diameters: str, counts: str) -> str:
         "named_struct('x0', _this.x, 'x1', _next.x, 'y0', _this.y,"
         " 'slope', coalesce(try_divide(_next.y - _this.y, _next.x - _this.x), 0D))"
     )
-    return f"IF(size({counts}) > 2, {bind('_knots', knots, _pairwise('_knots', piece))}, NULL)"
+    return f"IF(size({counts}) > 2, {bind('_knots', knots, pairwise('_knots', piece))}, NULL)"
 
 
 def interpolate_distribution(diameters: str, counts: str, sizes: str) -> Column:

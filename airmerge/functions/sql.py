@@ -50,3 +50,12 @@ def bind(name: str, value: str, body: str) -> str:
     be recomputed for every array element.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def pairwise(values: str, body: str) -> str:
+    """Apply ``body`` to each element of an array, ``_this``, and its successor, ``_next``."""
+    length = f"greatest(size({values}) - 1, 0)"
+    return (
+        f"zip_with(slice({values}, 1, {length}), slice({values}, 2, {length}),"
+        f" (_this, _next) -> {body})"
+    )

@@ -11,7 +11,9 @@ from airmerge.operators.reshape import unpivot_compound
 from airmerge.sources.schemas import lab_species
 
 FILL = ("start_sample_date_time", "stop_sample_date_time")
-FILL_CELL_SECONDS = 120
+
+# Fills take about half a minute. Wider cells keep one with a mistyped date from listing millions.
+FILL_CELL_SECONDS = 600
 
 CANISTER_COLUMNS = (
     "sample_id",

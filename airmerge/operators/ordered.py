@@ -72,7 +72,9 @@ def _count_starts(
 ) -> DataFrame:
     """Count the rows so far that start something new, as a key's first row always does.
 
-    ``starts`` gives the test for a window in which ``lag`` finds the row before.
+    ``starts`` gives the test for a window in which ``lag`` finds the row before. ``_local`` counts
+    the starts after a chunk's first row. That first row follows the previous chunk's last one among
+    the ends, so a running sum there gives it the count so far, ``_offset``, to hand to its chunk.
     """
     inside, across = _windows(keys, order)
     carried = f"coalesce(lag(_local) OVER ({across}) + int({starts(across)}), 1)"

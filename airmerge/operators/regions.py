@@ -1,12 +1,20 @@
-"""Study regions: outlines from vertex rows, and the point-in-polygon join."""
+"""Study regions: outlines from vertex rows, and the point-in-polygon join.
+
+Each region gets a flat map in which its edges are straight, and that map is cut into horizontal
+bands at the corners. A point is joined to the regions near it by grid cube, and to one band of each
+by plain arithmetic in generated code. Only the few edges in that band are then tested.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmerge.functions.geo import EARTH_RADIUS_M, space_cell, space_cells_around
-from airmerge.functions.sql import bind
+from airmerge.functions.geo import EARTH_RADIUS_M, space_cell, space_cells_around, unit_vector
+from airmerge.functions.sql import bind, pairwise, quoted
 from airmerge.operators.reshape import nest
 
 # Regions are indexed by cubes of this size, which suits outlines of a few degrees.
@@ -15,6 +23,46 @@ INDEX_CELL_M = 100_000
 # A point this near an edge, in Earth radii (a few micrometres), is on it.
 _ON_EDGE = "1e-12"
 
+Vector = tuple[str, str, str]
+
+
+@dataclass(frozen=True)
+class _Projection:
+    """A map with ``x = east·v / up·v`` and ``y = north·v / up·v``, where ``v`` is a point's vector.
+
+    The axes depend on the region's centre ``(_lon0, _lat0)``. ``reach`` is an angle from that
+    centre to a corner ``_v``, such that no edge reaches further than its corners do.
+    """
+
+    vector: Callable[[str, str], Vector]
+    east: Vector
+    north: Vector
+    up: Vector
+    reach: str
+
+
+def _dot(axis: str, vector: Vector) -> str:
+    return "(" + " + ".join(f"_{axis}{i} * {part}" for i, part in enumerate(vector)) + ")"
+
+
+_PROJECTIONS = {
+    # The gnomonic projection, in which great circles are straight.
+    "sphere": _Projection(
+        unit_vector,
+        east=unit_vector("_lon0 + 90", "0"),
+        north=unit_vector("_lon0", "_lat0 + 90"),
+        up=unit_vector("_lon0", "_lat0"),
+        reach=f"acos(least({_dot('up', unit_vector('_v.lon', '_v.lat'))}, 1D))",
+    ),
+    "plane": _Projection(
+        lambda lon, lat: (f"radians({lon})", f"radians({lat})", "1D"),
+        east=("1D", "0D", "0D"),
+        north=("0D", "1D", "0D"),
+        up=("0D", "0D", "1D"),
+        reach="radians(abs(_v.lon - _lon0) + abs(_v.lat - _lat0))",
+    ),
+}
+
 
 def build_polygons(vertices: DataFrame) -> DataFrame:
     """Turn ``(region, seq, lon, lat)`` rows into one closed ``ring`` of points per region."""
@@ -24,91 +72,89 @@ def build_polygons(vertices: DataFrame) -> DataFrame:
     return ordered.selectExpr("region", f"{bind('_ring', points, closed)} AS ring")
 
 
-def _facing(lon: str, lat: str) -> str:
-    """The cosine of a point's angle from the region's centre."""
-    return (
-        f"(sin(_lat0) * sin(radians({lat}))"
-        f" + cos(_lat0) * cos(radians({lat})) * cos(radians({lon}) - _lon0))"
-    )
-
+def _on_map(vector: Vector) -> tuple[str, str]:
+    x, y = (f"try_divide({_dot(axis, vector)}, {_dot('up', vector)})" for axis in ("east", "north"))
+    return x, y
 
-def _gnomonic(lon: str, lat: str) -> str:
-    """Project about the region's centre, which makes great circles straight.
 
-    The far half of the globe has no image and gives null.
-    """
-    east = f"cos(radians({lat})) * sin(radians({lon}) - _lon0)"
-    north = (
-        f"cos(_lat0) * sin(radians({lat}))"
-        f" - sin(_lat0) * cos(radians({lat})) * cos(radians({lon}) - _lon0)"
+def _outlines(polygons: DataFrame, projection: _Projection) -> DataFrame:
+    """Give each region its map's axes, its ``_edges`` on that map, and the cubes it can reach."""
+    x, y, z = (
+        f"aggregate(ring, 0D, (_sum, _v) -> _sum + {part})"
+        for part in unit_vector("_v.lon", "_v.lat")
+    )
+    axes = [
+        f"{part} AS _{axis}{i}"
+        for axis in ("east", "north", "up")
+        for i, part in enumerate(getattr(projection, axis))
+    ]
+    corner = "named_struct('x', {}, 'y', {})".format(
+        *_on_map(projection.vector("_v.lon", "_v.lat"))
+    )
+    edge = (
+        "named_struct('x', _this.x, 'y', _this.y, 'dx', _next.x - _this.x, 'dy', _next.y - _this.y,"
+        " 'west', least(_this.x, _next.x), 'east', greatest(_this.x, _next.x),"
+        " 'south', least(_this.y, _next.y), 'north', greatest(_this.y, _next.y))"
+    )
+    edges = bind("_corners", f"transform(ring, _v -> {corner})", pairwise("_corners", edge))
+    radius = f"array_max(transform(ring, _v -> {projection.reach})) * {EARTH_RADIUS_M}"
+    return (
+        polygons.selectExpr(
+            "region",
+            "ring",
+            f"degrees(atan2({y}, {x})) AS _lon0",
+            f"degrees(atan2({z}, hypot({x}, {y}))) AS _lat0",
+        )
+        .selectExpr("*", *axes)
+        .selectExpr("*", f"{edges} AS _edges", f"{radius} AS _radius")
+        .withColumn("_cubes", space_cells_around("_lon0", "_lat0", "_radius", INDEX_CELL_M))
+        .drop("ring", "_lon0", "_lat0", "_radius")
     )
-    image = f"named_struct('x', ({east}) / _facing, 'y', ({north}) / _facing)"
-    return bind("_facing", _facing(lon, lat), f"IF(_facing > 0, {image}, NULL)")
-
-
-def _plate(lon: str, lat: str) -> str:
-    """Keep the coordinates, so that edges are straight in degrees."""
-    return f"named_struct('x', radians({lon}), 'y', radians({lat}))"
-
-
-# Per kind of edge: the projection, and an angle from the centre that no point of an edge exceeds
-# if none of the vertices does.
-_EDGE_KINDS = {
-    "sphere": (_gnomonic, f"acos(least({_facing('_v.lon', '_v.lat')}, 1D))"),
-    "plane": (_plate, "abs(radians(_v.lon) - _lon0) + abs(radians(_v.lat) - _lat0)"),
-}
-
 
-def _index(polygons: DataFrame, edges: str) -> DataFrame:
-    """List each region's projected edges under every grid cube that it can reach."""
-    project, angle = _EDGE_KINDS[edges]
 
-    def total(component: str) -> str:
-        return f"aggregate(ring, 0D, (_sum, _v) -> _sum + {component})"
+def _bands(outlines: DataFrame) -> DataFrame:
+    """List each band ``[_south, _north)`` with the edges that span or touch it, under every cube.
 
-    x = total("cos(radians(_v.lat)) * cos(radians(_v.lon))")
-    y = total("cos(radians(_v.lat)) * sin(radians(_v.lon))")
-    z = total("sin(radians(_v.lat))")
-    edge = (
-        "named_struct('x', _a.x, 'y', _a.y, 'dx', _b.x - _a.x, 'dy', _b.y - _a.y,"
-        " 'west', least(_a.x, _b.x), 'east', greatest(_a.x, _b.x),"
-        " 'south', least(_a.y, _b.y), 'north', greatest(_a.y, _b.y))"
-    )
-    all_edges = bind(
-        "_corners",
-        f"transform(ring, _v -> {project('_v.lon', '_v.lat')})",
-        "zip_with(slice(_corners, 1, size(ring) - 1), slice(_corners, 2, size(ring) - 1),"
-        f" (_a, _b) -> {edge})",
+    Two slivers beyond the lowest and highest corner take the points on the boundary there.
+    """
+    levels = (
+        "array_sort(array_distinct(concat(_edges.y,"
+        f" array(array_min(_edges.y) - {_ON_EDGE}, array_max(_edges.y) + {_ON_EDGE}))))"
     )
-    outlines = polygons.selectExpr(
-        "region", "ring", f"atan2({y}, {x}) AS _lon0", f"atan2({z}, hypot({x}, {y})) AS _lat0"
-    ).selectExpr(
-        "* EXCEPT (ring)",
-        f"{all_edges} AS _edges",
-        f"array_max(transform(ring, _v -> {angle})) * {EARTH_RADIUS_M} AS _radius",
+    touches = f"_e.south <= _next + {_ON_EDGE} AND _e.north >= _this - {_ON_EDGE}"
+    band = bind(
+        "_near",
+        f"filter(_edges, _e -> {touches})",
+        "named_struct('_south', _this, '_north', _next, '_touching', _near,"
+        " '_spanning', filter(_near, _e -> _e.south <= _this AND _e.north >= _next),"
+        f" '_west', array_min(_near.west) - {_ON_EDGE},"
+        f" '_east', array_max(_near.east) + {_ON_EDGE})",
     )
-    cubes = space_cells_around("degrees(_lon0)", "degrees(_lat0)", "_radius", INDEX_CELL_M)
-    box = (
-        "named_struct('west', array_min(_edges.west), 'east', array_max(_edges.east),"
-        " 'south', array_min(_edges.south), 'north', array_max(_edges.north)) AS _box"
+    bands = bind("_levels", levels, pairwise("_levels", band))
+    return outlines.selectExpr("* EXCEPT (_edges)", f"inline({bands})").selectExpr(
+        "* EXCEPT (_cubes)", "explode(_cubes) AS _covered"
     )
-    return outlines.selectExpr("*", box).withColumn("_covered", F.explode(cubes))
-
 
-def _contains(point: str) -> str:
-    """Test a projected point: it is on an edge, or a ray to the east crosses an odd number."""
-
-    def within(box: str) -> str:
-        return (
-            f"_p.y >= {box}.south - {_ON_EDGE} AND _p.y <= {box}.north + {_ON_EDGE}"
-            f" AND _p.x >= {box}.west - {_ON_EDGE} AND _p.x <= {box}.east + {_ON_EDGE}"
-        )
 
+def _in_band(vector: Vector) -> str:
+    """Test a point: a ray to the east crosses an odd number of edges, or it lies on one."""
+    x, y = _on_map(vector)
     side = "(_e.dx * (_p.y - _e.y) - _e.dy * (_p.x - _e.x))"
-    crosses = f"_p.y >= _e.south AND _p.y < _e.north AND ({side} > 0) = (_e.dy > 0)"
-    touches = f"{within('_e')} AND abs({side}) <= {_ON_EDGE} * hypot(_e.dx, _e.dy)"
-    inside = f"size(filter(_edges, _e -> {crosses})) % 2 = 1 OR exists(_edges, _e -> {touches})"
-    return bind("_p", point, f"{within('_box')} AND ({inside})")
+    crossings = f"size(filter(_spanning, _e -> {side} * _e.dy > 0))"
+    on_edge = (
+        f"abs({side}) <= {_ON_EDGE} * hypot(_e.dx, _e.dy)"
+        f" AND _p.y >= _e.south - {_ON_EDGE} AND _p.y <= _e.north + {_ON_EDGE}"
+        f" AND _p.x >= _e.west - {_ON_EDGE} AND _p.x <= _e.east + {_ON_EDGE}"
+    )
+    inside = bind(
+        "_p",
+        f"named_struct('x', {x}, 'y', {y})",
+        f"{crossings} % 2 = 1 OR exists(_touching, _e -> {on_edge})",
+    )
+    return (
+        f"{y} >= _south AND {y} < _north AND {x} >= _west AND {x} <= _east"
+        f" AND {_dot('up', vector)} > 0 AND {inside}"
+    )
 
 
 def join_regions(
@@ -124,13 +170,15 @@ def join_regions(
     With ``how="left"`` a point in no region, or without coordinates, stays with a null region.
     Regions may be concave, run either way round and cross the date line or a pole, but must be
     well under a hemisphere; their boundary is inside. Edges are great-circle arcs, or straight
-    lines in degrees with ``edges="plane"``. A point is only tested against the regions near it.
+    lines in degrees with ``edges="plane"``.
     """
-    if edges not in _EDGE_KINDS:
-        raise ValueError(f"edges must be one of {sorted(_EDGE_KINDS)}, not {edges!r}")
-    project, _ = _EDGE_KINDS[edges]
-    index = _index(polygons, edges)
-    cell = space_cell(f"nanvl({lon}, NULL)", f"nanvl({lat}, NULL)", INDEX_CELL_M)
-    matches = F.expr(f"_cell = _covered AND {_contains(project(lon, lat))}")
-    working = [name for name in index.columns if name != "region"]
-    return points.withColumn("_cell", cell).join(index, matches, how).drop("_cell", *working)
+    if edges not in _PROJECTIONS:
+        raise ValueError(f"edges must be one of {sorted(_PROJECTIONS)}, not {edges!r}")
+    projection = _PROJECTIONS[edges]
+    bands = _bands(_outlines(polygons, projection))
+    position = f"nanvl({lon}, NULL)", f"nanvl({lat}, NULL)"
+    vector = ("_v0", "_v1", "_v2")
+    placement = dict(zip(vector, map(F.expr, projection.vector(*position))))
+    placed = points.withColumns({**placement, "_cell": space_cell(*position, INDEX_CELL_M)})
+    matched = placed.join(bands, F.expr(f"_cell = _covered AND {_in_band(vector)}"), how)
+    return matched.selectExpr(*map(quoted, points.columns), "region")

@@ -26,7 +26,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """One saved table: how to build it, and the raw tables and earlier stages that it reads."""
+    """One saved table, built from the raw tables ``inputs`` and the stages ``after``.
+
+    Later stages find it as the :class:`Campaign` attribute that it ``provides``.
+    """
 
     name: str
     build: Callable[[Campaign], DataFrame]

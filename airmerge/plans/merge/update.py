@@ -70,7 +70,7 @@ def update_merge(run: CampaignRun) -> DataFrame:
 
     Only those flights' readings are read, and only their rows are written. The merge records
     what it was built from and moves on in one step at the very end, so an update that stops midway
-    can simply be run again.
+    can simply be run again. Files are taken not to change once merged; if one does, rebuild.
     """
     table = run.output.table(MERGE.name)
     built_from = table.versions.require().details["note"]["stages"]

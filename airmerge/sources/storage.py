@@ -130,7 +130,8 @@ class VersionedFolder:
         """Return the given version, or else the latest, and fail if it is not finished."""
         version = self.latest() if number is None else self.get(number)
         if version is None:
-            raise FileNotFoundError(f"{self.folder.path} has no such finished version")
+            wanted = self.folder if number is None else self.location(number)
+            raise FileNotFoundError(f"{wanted.path} has not been written, or not to the end")
         return version
 
     def publish(self, write: Callable[[str], None], **details) -> Version:

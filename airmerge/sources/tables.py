@@ -92,6 +92,8 @@ class SavedTable:
             self.replace(changes.where(f"NOT {REMOVED}").drop(REMOVED), note)
             return
 
+        if FLIGHT_GROUP in StructType.fromJson(latest.details["schema"]).names:
+            changes = with_flight_group(changes)
         earlier = [*latest.details.get("earlier", []), latest.number]
         updated = self.versions.publish(
             changes.selectExpr("*", f"{len(earlier)} AS _update").write.parquet,

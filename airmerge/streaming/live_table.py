@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
@@ -14,6 +15,8 @@ from airmerge.sources.output import OutputFolder
 from airmerge.sources.schemas import RAW_TABLES
 from airmerge.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 # Used for a stream unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -77,6 +80,7 @@ class LiveTable:
         to_changes: Callable[[DataFrame, LiveTable], DataFrame] = lambda batch, table: batch,
         schema: str | None = None,
     ):
+        self.name = name
         self.saved = output.table(name)
         self.checkpoint = output.location / name / "_checkpoint"
         self.stream = stream
@@ -104,3 +108,4 @@ class LiveTable:
             batch.write.format("noop").mode("append").save()
         else:
             self.saved.upsert(self.to_changes(batch, self), self.keys, note)
+            log.info("saved batch %d of %s", number, self.name)

@@ -147,6 +147,8 @@ def test_one_flight_is_read_without_opening_the_others(table, output):
         path.write_text("deliberately corrupted for this test")
     assert_rows(saved.read_flight("k000102"), [("k000102", 2)])
     assert_rows(saved.read_flight(" a/b=1 "), [(" a/b=1 ", 6)])
+    saved.upsert(table("flight_id STRING, v INT", [("k000102", 7)]), ["flight_id"])
+    assert_rows(saved.read_flight("k000102"), [("k000102", 7)])
 
 
 def test_all_input_problems_are_named_at_once(spark, tmp_path):
