@@ -20,12 +20,18 @@ def with_revision(listing: DataFrame) -> DataFrame:
 
 
 def top_revisions(listing: DataFrame, depth: int) -> DataFrame:
-    """Keep the files of the ``depth`` highest revisions per flight and type, with their ``age``.
+    """Keep the files of the ``depth`` highest revisions of each flight and type that has so many.
 
-    The highest revision has age 1. Spark drops the other files before the shuffle.
+    Adds ``age``, which is 1 for the highest revision.
     """
-    age = "dense_rank() OVER (PARTITION BY flight_id, file_type ORDER BY revision DESC) AS age"
-    return with_revision(listing).selectExpr(*FILE_COLUMNS, age).where(f"age <= {depth}")
+    files, group = with_revision(listing), ["flight_id", "file_type"]
+    highest = named(_top=f"slice(sort_array(collect_set(revision), false), 1, {depth})")
+    revisions = files.groupBy(*group).agg(*highest).where(f"size(_top) = {depth}")
+    return (
+        files.join(revisions, group)
+        .selectExpr(*FILE_COLUMNS, "array_position(_top, revision) AS age")
+        .where("age > 0")
+    )
 
 
 @dataclass(frozen=True)

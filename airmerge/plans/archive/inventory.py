@@ -76,11 +76,11 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     campaign = Campaign(spark, data_dir)
     keys = ["flight_id", "file_type"]
-    recent = top_revisions(campaign.listing, 2)
-    revised = recent.join(recent.where("age = 2"), keys, "semi").select("file_id", *keys, "age")
+    revised = top_revisions(campaign.listing, 2).select("file_id", *keys, "age")
+    is_small = campaign.archive.is_small("archive_files")
     readings = long_readings(campaign.archive).where(HAS_VALUE).drop("flight_id")
     return (
-        lookup_join(readings, revised, ["file_id"], "inner", broadcast=campaign.files.is_small)
+        lookup_join(readings, revised, ["file_id"], "inner", broadcast=is_small)
         .groupBy(*keys, "name", "ts")
         .agg(*named(new="max(IF(age = 1, value, NULL))", old="max(IF(age = 2, value, NULL))"))
         .groupBy(*keys, "name")

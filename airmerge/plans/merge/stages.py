@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -145,6 +145,7 @@ class CampaignRun:
         }
 
     def is_finished(self, stage: Stage) -> bool:
+        """Tell whether a stage was saved to the end, and from what it would be built from now."""
         return self.output.table(stage.name).note() == self.origin(stage)
 
     def _build(self, stage: Stage) -> None:
@@ -165,7 +166,8 @@ class CampaignRun:
         """Return the campaign with the given stages' tables read from the output folder."""
         tables = {stage.provides: self.output.table(stage.name).read() for stage in stages}
         if MANIFEST in stages:
-            tables["manifest"] = Manifest.from_table(tables["manifest"], self.listing_is_small)
+            is_small = self.campaign.archive.is_small("archive_files")
+            tables["manifest"] = Manifest.from_table(tables["manifest"], is_small)
         return self.campaign.using(**tables)
 
     def summary(self) -> DataFrame:
@@ -179,10 +181,6 @@ class CampaignRun:
         extent = named(n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)")
         return rows.groupBy("stage", "flight_id").agg(*extent)
 
-    @cached_property
-    def listing_is_small(self) -> bool:
-        return self.campaign.archive.is_small("archive_files")
-
     def _input(self, name: str) -> Location:
         if folder := self.campaign.export_folder(name):
             return Location(self.campaign.spark, folder)

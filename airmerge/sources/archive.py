@@ -42,6 +42,7 @@ class Archive:
         self.folder = Location(spark, folder)
 
     def location(self, name: str) -> Location:
+        """Give the place of a table."""
         return self.folder / f"{name}.parquet"
 
     def table(self, name: str) -> DataFrame:

@@ -16,9 +16,11 @@ class OutputFolder:
         self.location = Location(spark, path) if path else Location.scratch(spark)
 
     def table(self, name: str) -> SavedTable:
+        """Open a Parquet table, which need not exist yet."""
         return SavedTable(self.location / name)
 
     def csv(self, name: str) -> CsvExport:
+        """Open the CSV export that goes with a table."""
         return CsvExport(self.location / f"{name}_csv")
 
     def files(self, name: str) -> VersionedFolder:

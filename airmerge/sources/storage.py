@@ -35,6 +35,7 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Tell whether there is anything at this path."""
         return self._system.exists(self._hadoop_path)
 
     def absolute_path(self) -> str:
@@ -47,6 +48,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def size_bytes(self) -> int:
+        """Add up the sizes of all files here."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
     def fingerprint(self) -> str:
@@ -58,14 +60,17 @@ class Location:
         return f"{summary.getLength()} bytes in {summary.getFileCount()} files"
 
     def make_folder(self) -> Location:
+        """Create this folder and its parents, unless they exist."""
         self._system.mkdirs(self._hadoop_path)
         return self
 
     def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a path that is still free."""
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def read_json(self) -> dict:
+        """Read a file made by :meth:`write_json`."""
         stream = self._system.open(self._hadoop_path)
         try:
             return json.loads(stream.readAllBytes())
@@ -111,6 +116,7 @@ class VersionedFolder:
         self.folder = folder
 
     def location(self, number: int) -> Location:
+        """Give the subfolder of a version."""
         return self.folder / f"v{number:06d}"
 
     def numbers(self) -> list[int]:
@@ -124,6 +130,7 @@ class VersionedFolder:
         return Version(number, location.path, marker.read_json()) if marker.exists() else None
 
     def latest(self) -> Version | None:
+        """Return the newest finished version, if there is one."""
         return next(filter(None, map(self.get, reversed(self.numbers()))), None)
 
     def require(self, number: int | None = None) -> Version:

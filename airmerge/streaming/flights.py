@@ -15,7 +15,7 @@ from airmerge.operators.resample import resample
 from airmerge.operators.reshape import nest, unnest
 from airmerge.plans.campaign import Campaign
 from airmerge.sources.output import OutputFolder
-from airmerge.sources.tables import REMOVED, replacing
+from airmerge.sources.tables import REMOVED, SavedTable, replacing
 from airmerge.streaming.live_table import Inbox, LiveTable
 from airmerge.streaming.widen import STATE_CHUNK_SECONDS, widen_stream
 
@@ -53,27 +53,37 @@ def live_current_files(campaign: Campaign, inbox: Inbox, output: OutputFolder) -
     )
 
 
-def _session_changes(new_times: DataFrame, table: LiveTable) -> DataFrame:
-    """Join times that were never seen before to the saved sessions of their flights."""
-    extent = {"start_ts": "min(ts)", "end_ts": "max(ts)", "n_times": "count(*)"}
-    cells = resample(new_times, ["flight_id"], MAX_AIRBORNE_GAP_SECONDS, **extent)
-    spans = materialize(cells.drop("ts"))
-    saved = table.read().transform(key_filter(spans, "flight_id"))
-    joined = merge_spans(
-        spans.unionByName(saved), ["flight_id"], MAX_AIRBORNE_GAP_SECONDS, "n_times"
-    )
-    return replacing(saved, joined, table.keys)
+def _update_parts(
+    parts: SavedTable, changed: DataFrame, table: LiveTable
+) -> tuple[DataFrame, DataFrame]:
+    """Save changed stretches of time, and give their flights' rows in ``parts`` and ``table``."""
+    changed = materialize(changed)
+    parts.upsert(changed, CLOCK_KEYS)
+    of_flights = key_filter(changed, "flight_id")
+    return of_flights(parts.read()), of_flights(table.read())
 
 
 def live_airborne_sessions(campaign: Campaign, inbox: Inbox, output: OutputFolder) -> LiveTable:
-    """Keep each flight's stretches in the air. A late row can extend one or join two."""
-    states = campaign.files.keep(inbox.stream("wheel_states"))
+    """Keep each flight's stretches in the air. A late row can extend one or join two.
+
+    No gap that ends a session fits inside a cell of 15 s. So the stream keeps the span and distinct
+    times of each cell, and the cells of the flights that a batch touches are chained anew.
+    """
+    aloft = campaign.files.keep(inbox.stream("wheel_states")).where("airborne")
+    extent = {"start_ts": "min(ts)", "end_ts": "max(ts)", "n_times": "size(collect_set(ts))"}
+    cells = output.table("live_airborne_sessions_parts")
+
+    def to_changes(changed_cells: DataFrame, table: LiveTable) -> DataFrame:
+        own_cells, stale = _update_parts(cells, changed_cells, table)
+        sessions = merge_spans(own_cells, ["flight_id"], MAX_AIRBORNE_GAP_SECONDS, "n_times")
+        return replacing(stale, sessions, table.keys)
+
     return LiveTable(
         output,
         "live_airborne_sessions",
-        states.where("airborne").select(*CLOCK_KEYS).dropDuplicates(),
+        resample(aloft, ["flight_id"], MAX_AIRBORNE_GAP_SECONDS, **extent),
         ["flight_id", "start_ts"],
-        _session_changes,
+        to_changes,
         "flight_id STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, n_times BIGINT",
     )
 
@@ -93,11 +103,10 @@ def live_region_coverage(campaign: Campaign, inbox: Inbox, output: OutputFolder)
     def to_changes(instants: DataFrame, table: LiveTable) -> DataFrame:
         placed = join_regions(complete_fixes(instants), regions, "lon", "lat")
         parts = resample(placed, table.keys, STATE_CHUNK_SECONDS, **totals)
-        touched = materialize(nest(parts, CLOCK_KEYS, ["region", *totals], into="regions"))
-        quarters.upsert(touched, CLOCK_KEYS)
-        of_flights = key_filter(touched, "flight_id")
+        touched = nest(parts, CLOCK_KEYS, ["region", *totals], into="regions")
+        own_quarters, stale = _update_parts(quarters, touched, table)
         coverage = (
-            unnest(of_flights(quarters.read()), "regions")
+            unnest(own_quarters, "regions")
             .where("region IS NOT NULL")
             .groupBy(*table.keys)
             .agg(
@@ -109,7 +118,7 @@ def live_region_coverage(campaign: Campaign, inbox: Inbox, output: OutputFolder)
                 )
             )
         )
-        return replacing(of_flights(table.read()), coverage, table.keys)
+        return replacing(stale, coverage, table.keys)
 
     instants = widen_stream(
         position_readings(readings),

@@ -39,6 +39,7 @@ class Inbox:
         self.folder = folder
 
     def location(self, table: str) -> Location:
+        """Give the folder in which a table's files land, creating it if needed."""
         return (self.folder / table).make_folder()
 
     def stream(self, table: str) -> DataFrame:
@@ -99,6 +100,7 @@ class LiveTable:
         self.start(availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
+        """Read the table as of the last saved batch."""
         return self.saved.read_or_empty(self.schema)
 
     def _apply(self, batch: DataFrame, number: int) -> None:

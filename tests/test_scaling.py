@@ -7,6 +7,8 @@ import pytest
 
 from airmerge import jobs
 from airmerge.functions.sql import named
+from airmerge.instruments.manifest import Manifest
+from airmerge.operators.joins import key_filter
 from airmerge.plans.archive.readings import CHANNEL, judge_readings, long_readings
 from airmerge.plans.campaign import Campaign
 from airmerge.session import checkpoint_folder
@@ -54,7 +56,7 @@ def test_large_plans_have_no_broadcast_nested_loop_or_whole_flight_window(plan,
     text = plan(name)
     assert not re.search("Broadcast|Cartesian|SinglePartition|BatchEvalPython", text)
     for partitioning in re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", text):
-        assert re.search("_chunk|_lane|file_type", partitioning)
+        assert re.search("_chunk|_lane", partitioning)
 
 
 def test_filters_and_columns_reach_the_scan(plan):
@@ -63,6 +65,15 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "content" not in plan("particle_file_catalog")
 
 
+def test_a_few_flights_are_picked_out_in_the_scan(spark, awkward_dir, table, capsys):
+    campaign = Campaign(spark, awkward_dir)
+    only_one = key_filter(table("flight_id STRING", [("n1",)]), "flight_id")
+    narrowed = Manifest(campaign.files, only_one(campaign.manifest.flights))
+    campaign.using(manifest=narrowed).core.explain("formatted")
+    scan = capsys.readouterr().out.split("core_readings.parquet")[1]
+    assert "EqualTo(flight_id,n1)" in scan.splitlines()[1]
+
+
 def test_unused_level_flags_cost_nothing(plan):
     text = plan("nox_detection_series")
     assert "_lane" not in text and "lat_gin" not in text
