@@ -61,6 +61,6 @@ def from_day_seconds(day: str, seconds: str) -> Column:
     )
 
 
-def utc_year(time: str) -> Column:
-    """Give a time's calendar year in UTC."""
-    return F.expr(f"year(date_from_unix_date(int({_cell(time, DAY)})))")
+def utc_date(time: str) -> Column:
+    """Give a time's calendar date in UTC."""
+    return F.expr(f"date_from_unix_date(int({_cell(time, DAY)}))")

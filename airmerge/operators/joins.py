@@ -12,7 +12,10 @@ from airmerge.operators.execution import materialize
 
 CLOCK_KEYS = ("flight_id", "ts")
 
+# Rows are salted by their minute, so that each bucket's rows can still be combined map-side.
 SALTS = 16
+MINUTE = "unix_seconds(ts) DIV 60"
+
 MAX_LISTED_KEYS = 2000
 
 
@@ -23,7 +26,7 @@ def lookup_join(
     how: str = "left",
     *,
     broadcast: bool = False,
-    spread_by: str = "ts",
+    spread_by: str = MINUTE,
 ) -> DataFrame:
     """Join many rows to a table with about one row per key.
 
@@ -56,7 +59,7 @@ def key_filter(
 
 
 def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], spread_by: str = "ts"
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], spread_by: str = MINUTE
 ) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` but without its hot task."""
     rows = materialize(rows)

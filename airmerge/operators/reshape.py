@@ -47,11 +47,9 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 
 def split_name(rows: DataFrame, column: str, into: Sequence[str], at: str = "_") -> DataFrame:
     """Replace a compound name such as ``no2_mr`` with one column per part."""
-    parts = {
-        part: f"nullif(split_part({column}, {literal(at)}, {position}), '')"
-        for position, part in enumerate(into, start=1)
-    }
-    return rows.select(*(quoted(name) for name in rows.columns if name != column), *named(**parts))
+    parts = [f"get(_parts, {position}) AS {quoted(part)}" for position, part in enumerate(into)]
+    pieces = rows.selectExpr("*", f"split({quoted(column)}, {literal(re.escape(at))}) AS _parts")
+    return pieces.selectExpr(f"* EXCEPT ({quoted(column)}, _parts)", *parts)
 
 
 def unpivot_compound(

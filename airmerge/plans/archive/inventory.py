@@ -77,7 +77,7 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     campaign = Campaign(spark, data_dir)
     keys = ["flight_id", "file_type"]
     revised = top_revisions(campaign.listing, 2).select("file_id", *keys, "age")
-    is_small = campaign.archive.is_small("archive_files")
+    is_small = campaign.archive.fits_broadcast("archive_files")
     readings = long_readings(campaign.archive).where(HAS_VALUE).drop("flight_id")
     return (
         lookup_join(readings, revised, ["file_id"], "inner", broadcast=is_small)

@@ -74,7 +74,7 @@ class Campaign:
         """The files that no later revision supersedes."""
         if "manifest" in self.given:
             return self.manifest.files
-        return CurrentFiles.of(self.listing, self.archive.is_small("archive_files"))
+        return CurrentFiles.of(self.listing, self.archive.fits_broadcast("archive_files"))
 
     @cached_property
     def manifest(self) -> Manifest:
@@ -171,7 +171,7 @@ class Campaign:
     def reported(self, rows: DataFrame) -> DataFrame:
         """Drop the rows of test flights."""
         flight_list = self.archive.table("flight_list")
-        return without_test_flights(rows, flight_list, self.archive.is_small("flight_list"))
+        return without_test_flights(rows, flight_list, self.archive.fits_broadcast("flight_list"))
 
     def track(self, clock: DataFrame, *instruments: DataFrame) -> DataFrame:
         """Merge 10 s tables and prepare them for reporting. Name only those that are needed."""

@@ -166,7 +166,7 @@ class CampaignRun:
         """Return the campaign with the given stages' tables read from the output folder."""
         tables = {stage.provides: self.output.table(stage.name).read() for stage in stages}
         if MANIFEST in stages:
-            is_small = self.campaign.archive.is_small("archive_files")
+            is_small = self.campaign.archive.fits_broadcast("archive_files")
             tables["manifest"] = Manifest.from_table(tables["manifest"], is_small)
         return self.campaign.using(**tables)
 

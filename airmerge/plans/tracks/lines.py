@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from airmerge.functions.clock import utc_date
 from airmerge.functions.geo import line_wkt, make_point, polygon_wkt
 from airmerge.functions.sql import literal, named
 from airmerge.instruments.lab import merge_canisters
@@ -14,8 +17,8 @@ from airmerge.operators.regions import join_regions
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 
-# A line is one value, so it is as long as its stretch of flight: a point per 10 s, some 200 kB per
-# day. Use ``track_simplify`` for a row per point.
+# A line is one value, as long as its stretch of flight: a point per 10 s, some 200 kB per day. To
+# bound that, cut the lines by a further column, as ``map_layers`` does by the day.
 _POINTS = (
     "sort_array(collect_list(struct(ts, lon_gin, lat_gin))"
     " FILTER (WHERE lon_gin IS NOT NULL AND lat_gin IS NOT NULL))"
@@ -30,10 +33,10 @@ def region_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(*CLOCK_KEYS, "region", "lon_gin", "lat_gin", "alt_gin")
 
 
-def altitude_lines(track: DataFrame) -> DataFrame:
+def altitude_lines(track: DataFrame, cut_by: Sequence[str] = ()) -> DataFrame:
     """Make one line for each stay of a flight in an altitude bin. Lines share no point."""
     runs = run_ids(track, ["flight_id"], "alt_bin")
-    lines = describe_stretches(runs, ["flight_id", "run_id", "alt_bin"], _points=_POINTS)
+    lines = describe_stretches(runs, ["flight_id", "run_id", "alt_bin", *cut_by], _points=_POINTS)
     return lines.selectExpr("* EXCEPT (_points)", *_COORDINATES)
 
 
@@ -43,9 +46,9 @@ def tracks_by_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
     return altitude_lines(campaign.track(campaign.core))
 
 
-def region_lines(track: DataFrame, regions: DataFrame) -> DataFrame:
+def region_lines(track: DataFrame, regions: DataFrame, cut_by: Sequence[str] = ()) -> DataFrame:
     """Make one line per flight and region, joining separate visits."""
-    keys = ["flight_id", "region"]
+    keys = ["flight_id", "region", *cut_by]
     inside = join_regions(track, regions, "lon_gin", "lat_gin", "inner")
     lines = describe_stretches(inside, keys, _points=_POINTS)
     return lines.selectExpr(*keys, "n_buckets AS n_points", "start_ts", "end_ts", *_COORDINATES)
@@ -61,27 +64,29 @@ def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give everything that the campaign's maps draw as well-known text, for use in a GIS.
 
     The layers are ``region`` outlines, ``altitude_track`` and ``region_track`` lines, and
-    ``canister`` points. ``feature`` tells a layer's shapes of one flight apart, and ``style`` is
-    what a map would colour them by.
+    ``canister`` points. Lines are cut at the end of each UTC ``day``. ``feature`` tells a layer's
+    shapes of one flight and day apart, and ``style`` is what a map would colour them by.
     """
     campaign = Campaign(spark, data_dir)
     core = materialize(campaign.core.select(*CLOCK_KEYS, "lon_gin", "lat_gin", "alt_gin"))
-    track, regions = campaign.track(core), campaign.regions
-    outlines = regions.selectExpr("*", "string(NULL) AS flight_id")
-    by_altitude = altitude_lines(track).where("size(lons) > 0")
+    track = campaign.track(core).withColumn("day", utc_date("ts"))
+    by_altitude = altitude_lines(track, ["day"]).where("size(lons) > 0")
+    by_region = region_lines(track, campaign.regions, ["day"])
     canisters = merge_canisters(campaign.lab, core)
     located = canisters.withColumn("at", make_point("lon_gin", "lat_gin")).where("at IS NOT NULL")
     line, point = line_wkt("lons", "lats"), line_wkt("array(at.lon)", "array(at.lat)")
+    outline = polygon_wkt("ring.lon", "ring.lat")
 
     def layer(name: str, rows: DataFrame, feature: str, style: str, shape: Column) -> DataFrame:
+        owner = [column for column in ("flight_id", "day") if column in rows.columns]
         texts = named(feature=f"string({feature})", style=f"string({style})")
-        return rows.select(*named(layer=literal(name)), "flight_id", *texts, shape.alias("wkt"))
+        return rows.select(*named(layer=literal(name)), *owner, *texts, shape.alias("wkt"))
 
     return union_by_name(
         [
-            layer("region", outlines, "region", "region", polygon_wkt("ring.lon", "ring.lat")),
             layer("altitude_track", by_altitude, "run_id", "alt_bin", line),
-            layer("region_track", region_lines(track, regions), "region", "region", line),
+            layer("region_track", by_region, "region", "region", line),
             layer("canister", located, "sample_id", "swas_case", point),
+            layer("region", campaign.regions, "region", "region", outline),
         ]
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airmerge.functions.clock import seconds_between, utc_year
+from airmerge.functions.clock import seconds_between, utc_date
 from airmerge.functions.geo import great_circle_m
 from airmerge.functions.sql import named
 from airmerge.operators.ordered import with_neighbours
@@ -66,7 +67,7 @@ def count_airspace(fixes: DataFrame) -> DataFrame:
     """
     sketch = f"hll_sketch_agg(xxhash64({AIRSPACE_CELL}), {SKETCH_BITS})"
     return (
-        fixes.groupBy(utc_year("ts").alias("_year"))
+        fixes.groupBy(F.year(utc_date("ts")).alias("_year"))
         .agg(*named(n_fixes="count(*)", _sketch=sketch))
         .selectExpr("*", "explode(array(lpad(_year, 4, '0'), 'all')) AS period")
         .groupBy("period")

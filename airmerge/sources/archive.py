@@ -11,14 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.session import concurrently
-from airmerge.sources.schemas import RAW_TABLES, schema_problems
+from airmerge.sources.schemas import RAW_TABLES, lab_schema, lab_species, schema_problems
 from airmerge.sources.storage import Location
 
-# Lookups with at most one row per row of a table this small are sent to every executor.
-BROADCAST_TABLE_BYTES = 16 * 1024 * 1024
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
-# Tables whose columns depend on the data, and so are read from the files.
-_OPEN_TABLES = {"lab_samples"}
+# Lookups derived from a table have a few ids and times per row, so this is 200 MB at most.
+BROADCAST_TABLE_ROWS = 3_000_000
 
 
 class InputError(ValueError):
@@ -46,15 +45,19 @@ class Archive:
         return self.folder / f"{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """Read a table with its declared schema."""
-        reader = self.spark.read
-        if name not in _OPEN_TABLES:
-            reader = reader.schema(RAW_TABLES[name])
-        return reader.parquet(self.location(name).path)
+        """Read a table with its declared schema. The laboratory's species come from its files."""
+        path, schema = self.location(name).path, RAW_TABLES[name]
+        if name == "lab_samples":
+            schema = lab_schema(lab_species(self.spark.read.parquet(path).columns))
+        return self.spark.read.schema(schema).parquet(path)
 
     def is_small(self, name: str) -> bool:
-        """Tell whether what is derived row by row from a table may be broadcast."""
-        return self.location(name).size_bytes() <= BROADCAST_TABLE_BYTES
+        """Tell whether a table is no more than a task or two would read."""
+        return self.location(name).size_bytes() <= SMALL_TABLE_BYTES
+
+    def fits_broadcast(self, name: str) -> bool:
+        """Tell whether a narrow lookup with at most this table's rows may go to every executor."""
+        return self.is_small(name) or self.table(name).count() <= BROADCAST_TABLE_ROWS
 
     def check(self, names: Sequence[str]) -> None:
         """Fail, naming every problem at once, unless the tables have their declared columns.

@@ -10,7 +10,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from airmerge.functions.sql import literal, named
 from airmerge.operators.joins import has_any_value, lookup_join
-from airmerge.session import task_count
 from airmerge.sources.csv_exports import CSV_DIALECT
 from airmerge.sources.schemas import lab_schema, lab_species
 
@@ -18,6 +17,8 @@ from airmerge.sources.schemas import lab_schema, lab_species
 SPARE_COLUMNS = 32
 MAX_COLUMNS = 5000
 
+ROWS_PER_FILE = 20_000
+
 
 def _typed(text: str, field: StructField) -> str:
     """Convert a field's text. Empty text, NaN and what cannot be converted are null."""
@@ -95,7 +96,12 @@ def read_lab_folder(
 
 
 def write_csv_by_layout(
-    rows: DataFrame, folder: str, source: str, optional: Sequence[Sequence[str]], spread_by: str
+    rows: DataFrame,
+    folder: str,
+    source: str,
+    optional: Sequence[Sequence[str]],
+    spread_by: str,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Write rows as CSV, leaving out the ``optional`` column groups that their source never fills.
 
@@ -113,7 +119,7 @@ def write_csv_by_layout(
     groups = [fixed, *optional]
     header = joined([F.lit(",".join(group)) for group in groups])
     record = joined([F.to_csv(F.struct(*group), CSV_DIALECT) for group in groups])
-    n_parts = task_count(rows.sparkSession)
+    n_parts = 1 + rows.count() // rows_per_file
     in_file = f"PARTITION BY layout, part ORDER BY {spread_by}"
     lines = (
         lookup_join(rows, layouts, [source], "inner", spread_by=spread_by)

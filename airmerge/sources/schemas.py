@@ -57,12 +57,15 @@ def lab_schema(species: Sequence[str]) -> StructType:
 
 
 def schema_problems(table: str, found: StructType) -> list[str]:
-    """List a table's declared columns that are absent or of another type. Others are fine."""
+    """List a table's declared columns that are absent or of another type.
+
+    Further columns are fine, and so are times without a zone, which are read as UTC.
+    """
     if table == "lab_samples":
         declared = lab_schema(lab_species(found.names))
     else:
         declared = StructType.fromDDL(RAW_TABLES[table])
-    types = {field.name: field.dataType.simpleString() for field in found}
+    types = {field.name: field.dataType.simpleString().removesuffix("_ntz") for field in found}
     problems = []
     for field in declared:
         wanted = field.dataType.simpleString()

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,10 +75,13 @@ class SavedTable:
         return self._read(version).drop(FLIGHT_GROUP)
 
     def replace_by_flight(self, rows: DataFrame) -> DataFrame:
-        """Replace the content, filed and sorted so that :meth:`read_flight` skips the rest."""
-        filed = with_flight_group(rows).hint("rebalance", FLIGHT_GROUP)
-        arranged = filed.sortWithinPartitions(FLIGHT_GROUP, "flight_id")
-        return self.replace(arranged, partition_by=[FLIGHT_GROUP])
+        """Replace the content, filed and sorted so that :meth:`read_flight` skips the rest.
+
+        A distributed sort gives each task few folders to write, and shares out a long flight.
+        """
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        order = [FLIGHT_GROUP, "flight_id", *(times or [F.xxhash64(*rows.columns)])]
+        return self.replace(with_flight_group(rows).orderBy(*order), partition_by=[FLIGHT_GROUP])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], note: dict | None = None) -> None:
         """Insert or replace rows by their non-null ``keys``.

@@ -17,11 +17,12 @@ from airmerge.plans.campaign import Campaign
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.tables import REMOVED, SavedTable, replacing
 from airmerge.streaming.live_table import Inbox, LiveTable
-from airmerge.streaming.widen import STATE_CHUNK_SECONDS, widen_stream
+from airmerge.streaming.widen import widen_stream
 
 MAX_AIRBORNE_GAP_SECONDS = 15
 
 _EXACT_TIME = 1e-6
+_QUARTER_HOUR = 900
 
 
 def _revision_changes(notices: DataFrame, table: LiveTable) -> DataFrame:
@@ -102,7 +103,7 @@ def live_region_coverage(campaign: Campaign, inbox: Inbox, output: OutputFolder)
 
     def to_changes(instants: DataFrame, table: LiveTable) -> DataFrame:
         placed = join_regions(complete_fixes(instants), regions, "lon", "lat")
-        parts = resample(placed, table.keys, STATE_CHUNK_SECONDS, **totals)
+        parts = resample(placed, table.keys, _QUARTER_HOUR, **totals)
         touched = nest(parts, CLOCK_KEYS, ["region", *totals], into="regions")
         own_quarters, stale = _update_parts(quarters, touched, table)
         coverage = (
@@ -126,7 +127,8 @@ def live_region_coverage(campaign: Campaign, inbox: Inbox, output: OutputFolder)
         means=[],
         maxima=list(POSITION_CHANNELS),
         instant_seconds=_EXACT_TIME,
-        emit_seconds=STATE_CHUNK_SECONDS,
+        emit_seconds=_QUARTER_HOUR,
+        chunk_seconds=_QUARTER_HOUR,
     )
     return LiveTable(
         output,

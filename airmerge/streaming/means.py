@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airmerge.functions.atmosphere import flag_below_lod, flag_stratospheric
-from airmerge.functions.clock import BUCKET
+from airmerge.functions.clock import BUCKET, HOUR
 from airmerge.functions.sql import literals
 from airmerge.instruments import nox
 from airmerge.instruments.core import MERGED_CHANNELS, resample_core
@@ -79,8 +79,15 @@ def live_nox_detection(campaign: Campaign, inbox: Inbox, output: OutputFolder) -
     """Keep 10 s NO and NO2 with their detection flag. A late invalid flag takes its tick back."""
     readings = campaign.manifest.airborne(inbox.stream("nox_readings"))
     known = readings.where(f"name IN ({literals(nox.channel_names())})")
-    statistics = split_name(known, "name", ["species", "name"])
-    ticks = widen_stream(statistics, nox.SERIES, nox.MEASURES, ["flag"], nox.TICK_SECONDS, BUCKET)
+    ticks = widen_stream(
+        split_name(known, "name", ["species", "name"]),
+        nox.SERIES,
+        means=nox.MEASURES,
+        maxima=["flag"],
+        instant_seconds=nox.TICK_SECONDS,
+        emit_seconds=BUCKET,
+        chunk_seconds=HOUR,
+    )
     return LiveTable(
         output,
         "live_nox_detection",

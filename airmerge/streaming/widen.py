@@ -1,19 +1,22 @@
-"""Widening a stream of single readings whose parts arrive in different batches."""
+"""Widening a stream of single readings whose parts arrive in different batches.
+
+What is known about one instant is a NumPy record: its ``time``, a ``sum`` and a ``count`` per
+averaged name, and a ``max`` per other name. The records of a key and a chunk of time are packed
+into one binary value, both for the shuffle and as the stream's state.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState
 
-from airmerge.functions.clock import floor_time, micros
+from airmerge.functions.clock import floor_time, micros, time_cell
 from airmerge.functions.sql import named, position_in
 
-# State is kept per key and this much time, so a long flight is spread over many tasks.
-STATE_CHUNK_SECONDS = 900
-
 
 def _starts(*columns: np.ndarray) -> np.ndarray:
     """Find where a run of equal rows starts in sorted columns."""
@@ -29,64 +32,74 @@ def _combine(instants: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return combined
 
 
-def _condense(readings: pd.DataFrame, keys: Sequence[str], record: np.dtype) -> pd.DataFrame:
-    """Reduce readings to a record per instant, and pack those into a row per key and chunk."""
-    readings["_chunk"] = readings["_time"] // micros(STATE_CHUNK_SECONDS)
-    readings["_group"] = readings.groupby([*keys, "_chunk"]).ngroup()
-    readings = readings.sort_values(["_group", "_time"])
-    groups, times = readings["_group"].to_numpy(), readings["_time"].to_numpy()
-    slots, values = readings[["_slot"]].to_numpy(), readings[["value"]].to_numpy()
+def _condense(readings: pd.DataFrame, chunk_keys: list[str], record: np.dtype) -> pd.DataFrame:
+    """Reduce readings to a record per instant, and pack those into a row per chunk."""
+    numbered = readings.assign(_group=readings.groupby(chunk_keys).ngroup())
+    ordered = numbered.sort_values(["_group", "_time"])
+    groups, times = ordered["_group"].to_numpy(), ordered["_time"].to_numpy()
+    slots, values = ordered[["_slot"]].to_numpy(), ordered[["value"]].to_numpy()
 
     [n_means], [n_maxima] = record["sum"].shape, record["max"].shape
     filled = (slots == np.arange(n_means + n_maxima)) & ~np.isnan(values)
-    instants = np.empty(len(readings), record)
+    instants = np.empty(len(ordered), record)
     instants["time"], instants["count"] = times, filled[:, :n_means]
     instants["sum"] = np.where(filled[:, :n_means], values, 0)
     instants["max"] = np.where(filled[:, n_means:], values, -np.inf)
 
     starts = _starts(groups, times)
     pieces = np.split(_combine(instants, starts), _starts(groups[starts])[1:])
-    chunks = readings.iloc[_starts(groups)][[*keys, "_chunk"]]
+    chunks = ordered.iloc[_starts(groups)][chunk_keys]
     return chunks.assign(_instants=[piece.tobytes() for piece in pieces])
 
 
+def _absorb(
+    frames: Iterator[pd.DataFrame], state: GroupState, record: np.dtype, period: int
+) -> np.ndarray:
+    """Merge packed records into a chunk's state, and give all those of the periods they touch."""
+    instants = np.frombuffer(state.get[0] if state.exists else b"", record)
+    touched = np.empty(0, np.int64)
+    for frame in frames:
+        arrived = np.frombuffer(b"".join(frame["_instants"]), record)
+        touched = np.union1d(touched, arrived["time"] // period)
+        instants = np.concatenate([instants, arrived])
+        instants = instants[instants["time"].argsort(kind="stable")]
+        instants = _combine(instants, _starts(instants["time"]))
+    state.update((instants.tobytes(),))
+    return instants[np.isin(instants["time"] // period, touched)]
+
+
 def widen_stream(
     readings: DataFrame,
     keys: Sequence[str],
     means: Sequence[str],
     maxima: Sequence[str],
+    *,
     instant_seconds: float,
     emit_seconds: float,
+    chunk_seconds: float,
 ) -> DataFrame:
     """Keep one row per key and instant, with the mean or the maximum ``value`` of each ``name``.
 
     A batch gives all instants so far of every period of ``emit_seconds`` that it touched. What is
     derived per period can therefore be recomputed from the batch alone and replace the earlier
     result. A second streaming aggregation could not do that, as it cannot take back what a late
-    reading has changed. Readings are combined per instant before the shuffle.
+    reading has changed.
+
+    Readings are combined per instant before the shuffle, and state is kept per ``chunk_seconds``,
+    so neither repeated rows nor a long flight burden one task.
     """
     period = micros(emit_seconds)
-    if micros(STATE_CHUNK_SECONDS) % period:
-        raise ValueError(f"the emitted period must divide {STATE_CHUNK_SECONDS} s")
+    if micros(chunk_seconds) % period:
+        raise ValueError(f"the emitted period must divide the chunk of {chunk_seconds} s")
     widths = {"sum": len(means), "count": len(means), "max": len(maxima)}
     record = np.dtype([("time", "i8"), *((field, "f8", (n,)) for field, n in widths.items())])
     parts = {f"_{field}{at}": (field, at) for field, n in widths.items() for at in range(n)}
 
     def condense(frames):
-        return (_condense(frame, keys, record) for frame in frames if len(frame))
+        return (_condense(frame, [*keys, "_chunk"], record) for frame in frames if len(frame))
 
     def update(key, frames, state):
-        instants = np.frombuffer(state.get[0] if state.exists else b"", record)
-        touched = np.empty(0, np.int64)
-        for frame in frames:
-            arrived = np.frombuffer(b"".join(frame["_instants"]), record)
-            touched = np.union1d(touched, arrived["time"] // period)
-            instants = np.concatenate([instants, arrived])
-            instants = instants[instants["time"].argsort(kind="stable")]
-            instants = _combine(instants, _starts(instants["time"]))
-        state.update((instants.tobytes(),))
-
-        emitted = instants[np.isin(instants["time"] // period, touched)]
+        emitted = _absorb(frames, state, record, period)
         columns = {name: emitted[field][:, at] for name, (field, at) in parts.items()}
         yield pd.DataFrame({**dict(zip(keys, key)), "_time": emitted["time"], **columns})
 
@@ -94,10 +107,11 @@ def widen_stream(
     part_columns = ", ".join(f"{name} DOUBLE" for name in parts)
     results = {name: f"try_divide(_sum{at}, _count{at})" for at, name in enumerate(means)}
     results |= {name: f"nullif(_max{at}, double('-inf'))" for at, name in enumerate(maxima)}
+    timing = {"ts": floor_time("ts", instant_seconds), "_chunk": time_cell("ts", chunk_seconds)}
     slot = position_in("name", [*means, *maxima])
     return (
-        readings.withColumn("ts", floor_time("ts", instant_seconds))
-        .selectExpr(*keys, "unix_micros(ts) AS _time", f"{slot} AS _slot", "value")
+        readings.withColumns(timing)
+        .selectExpr(*keys, "_chunk", "unix_micros(ts) AS _time", f"{slot} AS _slot", "value")
         .mapInPandas(condense, f"{key_columns}, _chunk BIGINT, _instants BINARY")
         .groupBy(*keys, "_chunk")
         .applyInPandasWithState(

@@ -47,8 +47,8 @@ def test_day_seconds_round_to_microseconds_and_pass_midnight(apply):
     assert apply(clock.to_day_seconds("t"), "t TIMESTAMP", [at(86405.25)]) == [5.25]
 
 
-def test_years_are_those_of_utc(apply):
-    assert apply(clock.utc_year("t"), "t TIMESTAMP", [datetime(2020, 1, 1, tzinfo=UTC)]) == [2020]
+def test_dates_are_those_of_utc(apply):
+    assert apply(clock.utc_date("t"), "t TIMESTAMP", [at(0), at(86399)]) == [at(0).date()] * 2
 
 
 def test_masks_bins_and_bands(apply):

@@ -176,4 +176,4 @@ def test_map_layers_hold_every_shape(result, data_dir):
         "region_track": stated("tracks_by_region", data_dir).to_pandas().n_points.sum(),
         "canister": len(canisters.dropna(subset=["lon_gin", "lat_gin"])),
     }
-    assert not shapes.duplicated(["layer", "flight_id", "feature"]).any()
+    assert not shapes.duplicated(["layer", "flight_id", "day", "feature"]).any()

@@ -105,7 +105,7 @@ def test_the_clock_decides_the_rows_of_a_merge(table):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salted_and_broadcast_lookups_equal_a_plain_join(table, how):
     keys = ["hot"] * 60 + ["cold", "unknown", None]
-    rows = table("k STRING, ts TIMESTAMP", [(key, at(i)) for i, key in enumerate(keys)])
+    rows = table("k STRING, ts TIMESTAMP", [(key, at(60 * i)) for i, key in enumerate(keys)])
     lookup = table("k STRING, v INT", [("hot", 1), ("cold", 2), ("unused", 3)])
     expected = rows.join(lookup, "k", how).toArrow()
     for broadcast in (True, False):

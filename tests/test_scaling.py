@@ -19,7 +19,8 @@ from tests.support import assert_matches_statement
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make every size check fail, Spark's own included."""
-    monkeypatch.setattr(archive, "BROADCAST_TABLE_BYTES", -1)
+    monkeypatch.setattr(archive, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(archive, "BROADCAST_TABLE_ROWS", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

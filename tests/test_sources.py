@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from airmerge import jobs
 from airmerge.sources import tables
 from airmerge.sources.archive import Archive, InputError
-from airmerge.sources.lab_exports import read_csv_by_header, read_lab_folder
+from airmerge.sources.lab_exports import read_csv_by_header, read_lab_folder, write_csv_by_layout
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.particle_exports import classify_files, read_aerosol_exports
 from tests.awkward_archive import COMMENTS, awkward_tables
@@ -76,6 +76,16 @@ def test_csv_files_stack_by_column_name(spark, tmp_path):
         read_csv_by_header(spark, tmp_path, StructType.fromDDL("id INT"), 1).collect()
 
 
+def test_every_exported_file_has_one_header_with_its_own_columns(table, tmp_path):
+    rows = [(number, "big", number or None) for number in range(30)] + [(99, "bare", None)]
+    lines = table("id INT, lab STRING, v INT", rows)
+    write_csv_by_layout(lines, str(tmp_path / "out"), "lab", [["v"]], "id", rows_per_file=10)
+    files = [path.read_text().splitlines() for path in tmp_path.rglob("part-*")]
+    assert ["id,lab", "99,bare"] in files
+    assert [file[0] for file in files].count("id,lab,v") == len(files) - 1 > 1
+    assert sum(len(file) - 1 for file in files) == len(rows)
+
+
 def test_raw_lab_exports_get_their_species_and_ids(spark, tmp_path):
     header = b'flight,"iso_butane_ppb_v",iso_butane_flag'
     (tmp_path / "a.csv").write_bytes(header + b"\r\nK1,2,0" * 2)
@@ -151,6 +161,15 @@ def test_one_flight_is_read_without_opening_the_others(table, output):
     assert_rows(saved.read_flight("k000102"), [("k000102", 7)])
 
 
+def test_times_without_a_zone_are_read_as_utc(spark, tmp_path):
+    schema = "file_id BIGINT, flight_id STRING, ts TIMESTAMP_NTZ, airborne BOOLEAN"
+    row = (1, "a", at(5).replace(tzinfo=None), True)
+    write_rows(tmp_path / "wheel_states.parquet" / "part.parquet", [row], schema)
+    archive = Archive(spark, tmp_path)
+    archive.check(["wheel_states"])
+    assert_rows(archive.table("wheel_states"), [(1, "a", at(5), True)])
+
+
 def test_all_input_problems_are_named_at_once(spark, tmp_path):
     write_rows(tmp_path / "flight_list.parquet", [], "flight_id INT, campaign STRING, more INT")
     with pytest.raises(InputError) as raised:
