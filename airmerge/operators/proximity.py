@@ -14,6 +14,29 @@ from airmerge.operators.execution import materialize
 SHARD_POINTS = 2000
 
 
+def _meet_strangers(
+    visitors: DataFrame, residents: DataFrame, track: str, shard_points: int
+) -> DataFrame:
+    """Pair a cell's visitors with its residents of other tracks, sharing out crowded cells."""
+    cell = ["_space", "_time"]
+    census = residents.groupBy(*cell).agg(
+        *named(
+            _shards=f"int(ceil(count(*) / {shard_points}))",
+            _only=f"IF(min(other.{track}) = max(other.{track}), min(other.{track}), NULL)",
+        )
+    )
+    guests = (
+        visitors.join(census.hint("merge"), cell)
+        .where(f"NOT ({track} <=> _only)")
+        .selectExpr("* EXCEPT (_shards, _only)", "explode(sequence(0, _shards - 1)) AS _shard")
+    )
+    hosts = residents.join(census.hint("merge"), cell).selectExpr(
+        *cell, "other", f"pmod(hash(other.{track}, other.ts), _shards) AS _shard"
+    )
+    pairs = guests.join(hosts, [*cell, "_shard"]).drop(*cell, "_shard")
+    return pairs.where(f"{track} != other.{track}")
+
+
 def close_passes(
     points: DataFrame,
     track: str,
@@ -31,37 +54,18 @@ def close_passes(
     months is never compared with itself.
     """
     cell_m, cell_seconds = 3 * radius_m, 3 * within_seconds
-    cell = ["_space", "_time"]
     points = materialize(points.where(f"{lon} IS NOT NULL AND {lat} IS NOT NULL"))
-
     residents = points.select(
         space_cell(lon, lat, cell_m).alias("_space"),
         time_cell("ts", cell_seconds).alias("_time"),
         F.expr("struct(*) AS other"),
     )
-    census = residents.groupBy(*cell).agg(
-        *named(
-            _shards=f"int(ceil(count(*) / {shard_points}))",
-            _only=f"IF(min(other.{track}) = max(other.{track}), min(other.{track}), NULL)",
-        )
-    )
-    near_space = space_cells_around(lon, lat, literal(radius_m), cell_m)
-    near_time = time_cells("ts", "ts", cell_seconds, within_seconds, within_seconds)
-    visitors = (
-        points.withColumn("_space", F.explode(near_space))
-        .withColumn("_time", F.explode(near_time))
-        .join(census.hint("merge"), cell)
-        .where(f"NOT ({track} <=> _only)")
-        .selectExpr("* EXCEPT (_shards, _only)", "explode(sequence(0, _shards - 1)) AS _shard")
-    )
-    hosts = residents.join(census.hint("merge"), cell).selectExpr(
-        *cell, "other", f"pmod(hash(other.{track}, other.ts), _shards) AS _shard"
-    )
+    near_space = F.explode(space_cells_around(lon, lat, literal(radius_m), cell_m))
+    near_time = F.explode(time_cells("ts", "ts", cell_seconds, within_seconds, within_seconds))
+    visitors = points.withColumn("_space", near_space).withColumn("_time", near_time)
     return (
-        visitors.join(hosts, [*cell, "_shard"])
-        .where(f"{track} != other.{track}")
+        _meet_strangers(visitors, residents, track, shard_points)
         .where(f"abs(unix_micros(ts) - unix_micros(other.ts)) <= {micros(within_seconds)}")
         .withColumn("distance_m", great_circle_m(lon, lat, f"other.{lon}", f"other.{lat}"))
         .where(f"distance_m <= {literal(radius_m)}")
-        .drop(*cell, "_shard")
     )
