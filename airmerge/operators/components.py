@@ -17,7 +17,7 @@ _ROW = 1 << 32
 _FORWARD_NEIGHBOURS = (1, _ROW - 1, _ROW, _ROW + 1)
 
 
-def _least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Find, for each of ``size`` nodes, the least node that the links connect it to."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
@@ -36,7 +36,7 @@ def _link_touching(table):
     wanted = cells[:, None] + _FORWARD_NEIGHBOURS
     found = np.searchsorted(cells, wanted).clip(max=len(cells) - 1)
     touching = cells[found] == wanted
-    root = _least_linked(len(labels), node[touching.nonzero()[0]], node[found[touching]])
+    root = least_linked(len(labels), node[touching.nonzero()[0]], node[found[touching]])
     return table.append_column("_root", pa.array(labels[root[node]]))
 
 
