@@ -22,7 +22,7 @@ from airmerge.llm.words import readable, slices
 
 MAX_OPEN_WINDOWS = 4096
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 _WINDOWS_PER_BATCH = 512
 _PIECES = {
     "doc_id": "BIGINT",
@@ -134,10 +134,14 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def documents(batches):
-        encoder, end = Encoder(definition.value), np.array([end_id], "<u4")
+        # A worker keeps a broadcast value between tasks, and with it the words encoded so far.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, end = shared.value["encoder"], np.array([end_id], "<u4")
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
                 encoded = encoder.encode(batch["text"][part])
