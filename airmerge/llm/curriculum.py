@@ -16,6 +16,7 @@ from airmerge.llm.corpus import boxed, stage, unboxed
 from airmerge.session import task_count
 
 WORD_COUNT = r"bigint(regexp_count(coalesce(text, ''), '[^\\x20\\x09-\\x0D]+'))"
+IDENTITY = "xxhash64(doc_id, text)"
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -83,6 +84,7 @@ def plan_curriculum(
     budget: float = 1.5,
     max_repeats: int = 2,
     size: str = WORD_COUNT,
+    identity: str = IDENTITY,
     seed: int = 0,
 ) -> DataFrame:
     """Decide how often and when each row of ``(doc_id, text, source)`` is trained on.
@@ -92,7 +94,8 @@ def plan_curriculum(
     source is read in a seeded random order, again and again, and stops within half a document of
     its target. Adds ``size``, ``source_size``, ``target``, ``taken`` (words, repeats counted) and
     ``positions``, the moment from 0 to 1 of each use. Only one summary row per source ever meets
-    the others in a task.
+    the others in a task. ``size`` and ``identity`` are SQL expressions; where they name columns
+    computed earlier, the text need not be there.
 
     A null source is a source like any other, and one without a schedule gives nothing. Null and
     blank texts have size 0 and are not used; long ones are used whole or not at all. Null ids and
@@ -105,7 +108,7 @@ def plan_curriculum(
         docs,
         "struct(source) AS origin",
         f"{size} AS size",
-        f"xxhash64({seed}, doc_id, text) AS draw",
+        f"xxhash64({seed}, {identity}) AS draw",
     ).selectExpr("*", f"shiftright(draw, {64 - range_bits}) AS part")
     parts = stage(drawn.groupBy("origin", "part").agg(*named(words="sum(size)")))
     sources = parts.groupBy("origin").agg(*named(source_size="sum(words)"))

@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airmerge.functions.sql import named
 from airmerge.llm.corpus import read_table, stage
-from airmerge.llm.curriculum import cycled_schedules, plan_curriculum
+from airmerge.llm.curriculum import IDENTITY, WORD_COUNT, cycled_schedules, plan_curriculum
 from airmerge.llm.embedding_dedup import link_near_vectors
 from airmerge.llm.html_extraction import extract_main_text, fit_extractor
 from airmerge.llm.importance_resampling import importance_resample
@@ -62,7 +63,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a curriculum of one and a half times the corpus, and list documents by first use."""
     docs = read_table(spark, data_dir, "documents")
-    planned = plan_curriculum(docs, cycled_schedules(docs, SOURCE_SCHEDULES))
+    sized = stage(docs.select("doc_id", "source", *named(size=WORD_COUNT, key=IDENTITY)))
+    schedules = cycled_schedules(sized, SOURCE_SCHEDULES)
+    planned = plan_curriculum(sized, schedules, size="size", identity="key")
     listed = planned.select("doc_id", "size", "source_size", "target", "taken", "positions")
     return listed.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
