@@ -13,8 +13,6 @@ from airmerge.operators.joins import has_any_value, lookup_join
 from airmerge.sources.csv_exports import CSV_DIALECT
 from airmerge.sources.schemas import lab_schema, lab_species
 
-# How many columns beyond the declared ones a file may have.
-SPARE_COLUMNS = 32
 MAX_COLUMNS = 5000
 
 ROWS_PER_FILE = 20_000
@@ -30,9 +28,15 @@ def _typed(text: str, field: StructField) -> str:
     return f"nanvl({value}, NULL)" if isinstance(field.dataType, DoubleType) else value
 
 
-def read_csv_by_header(
-    spark: SparkSession, folder: str, schema: StructType, spare_columns: int = SPARE_COLUMNS
-) -> DataFrame:
+def _widest_header(spark: SparkSession, folder: str) -> int:
+    """Give a number of fields that no file's first record exceeds, even if it spans lines."""
+    first_record = literal(r'''\A\s*+(?:[^"\n]++|"[^"]*+"?)*+''')
+    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    commas = f"regexp_count(regexp_extract(value, {first_record}, 0), ',')"
+    return files.selectExpr(f"coalesce(max({commas}), 0) + 1").head()[0]
+
+
+def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Stack a tree of CSV files, matching each file's columns to ``schema`` by their names.
 
     Spark's CSV source assigns columns by position, and so silently mixes up files with different
@@ -40,10 +44,9 @@ def read_csv_by_header(
     first record of its own file. Absent columns are null, and times without a zone are UTC.
     ``source_file`` and ``record_no`` tell where each row came from.
     """
-    width = len(schema) + spare_columns
     records = spark.read.options(**CSV_DIALECT).csv(
         str(folder),
-        schema=", ".join(f"_{index} STRING" for index in range(width + 1)),
+        schema=", ".join(f"_{index} STRING" for index in range(_widest_header(spark, folder))),
         multiLine=True,
         recursiveFileLookup=True,
     )
@@ -52,8 +55,7 @@ def read_csv_by_header(
         "_metadata.file_path AS _file", "monotonically_increasing_id() AS _id", "array(*) _fields"
     )
     positions = ", ".join(f"int(array_position(_fields, {literal(f.name)}))" for f in schema)
-    too_wide = f"raise_error(_file || ' has more than {width} columns')"
-    layout = f"IF(_fields[{width}] IS NULL, array({positions}), {too_wide})"
+    layout = f"array({positions})"
     in_file = "PARTITION BY _file ORDER BY _id"
     columns = {
         field.name: _typed(f"get(_fields, _layout[{index}] - 1)", field)

@@ -72,8 +72,14 @@ def test_csv_files_stack_by_column_name(spark, tmp_path):
             (None, None, None, None),
         ],
     )
-    with pytest.raises(Exception, match="more than 2 columns"):
-        read_csv_by_header(spark, tmp_path, StructType.fromDDL("id INT"), 1).collect()
+
+
+def test_a_wide_export_with_blank_header_cells_is_read_whole(spark, tmp_path):
+    header = ["flight", '"two\nlines"', *[""] * 197, "ethane_ppb_v"]
+    (tmp_path / "wide.csv").write_text(",".join(header) + "\nK1" + ",x" * 198 + ",2.5\n")
+    (tmp_path / "narrow.csv").write_text("ethane_ppb_v,flight\n1.5,K2,surplus\n")
+    samples = read_lab_folder(spark, tmp_path, ["ethane"])
+    assert_rows(samples.select("flight", "ethane_ppb_v"), [("K1", 2.5), ("K2", 1.5)])
 
 
 def test_every_exported_file_has_one_header_with_its_own_columns(table, tmp_path):
