@@ -21,8 +21,10 @@ WIDTH_LIMITS = (1.2, 2.5)
 
 # A count's error is taken to grow with it, above a floor of this share of the scan's peak.
 _NOISE_FLOOR = 0.05
-_MAX_STEPS = 60
+
+# A fit ends when a step changes its misfit by less than this share, or the misfit is negligible.
 _CONVERGED = 1e-4
+_NEGLIGIBLE = 1e-9
 
 _RESULT = (
     "mode_no INT, n_modes INT, number DOUBLE, diameter_nm DOUBLE, geometric_sd DOUBLE,"
@@ -58,7 +60,7 @@ def _step(modes, x, y, weights, damping) -> np.ndarray:
 def _refine(modes, x, y, weights) -> tuple[np.ndarray, np.ndarray]:
     misfit, damping = _misfit(modes, x, y, weights), np.full(len(x), 0.1)
     active = np.arange(len(x))
-    for _ in range(_MAX_STEPS):
+    while len(active):
         scans = x[active], y[active], weights[active]
         trial = _step(modes[active], *scans, damping[active])
         trial_misfit = _misfit(trial, *scans)
@@ -66,9 +68,7 @@ def _refine(modes, x, y, weights) -> tuple[np.ndarray, np.ndarray]:
         better = gain > 0
         modes[active[better]], misfit[active[better]] = trial[better], trial_misfit[better]
         damping[active] *= np.where(better, 0.3, 4)
-        active = active[np.abs(gain) > _CONVERGED * misfit[active]]
-        if len(active) == 0:
-            break
+        active = active[np.abs(gain) > _CONVERGED * (misfit[active] + _NEGLIGIBLE)]
     return modes, misfit
 
 
@@ -126,19 +126,28 @@ def _fit_batch(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
     )
 
 
+def _without_modes(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    zeros, nulls = np.zeros(len(batch), np.int32), pa.nulls(len(batch), pa.float64())
+    names = [*keys, *(column.split()[0] for column in _RESULT.split(","))]
+    return pa.record_batch([*batch.select(keys).columns, zeros, zeros, *[nulls] * 4], names)
+
+
 def fit_modes(scans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give one row per scan and fitted mode, by rising diameter. Empty scans have no modes.
+    """Give one row per scan and fitted mode, by rising diameter. Every fit runs to convergence.
 
     A mode has a ``number`` per cm³, a median ``diameter_nm`` and a ``geometric_sd``. The scan's
-    ``relative_error`` is the size of the residuals relative to that of the counts.
+    ``relative_error`` is the size of the residuals relative to that of the counts. A scan without a
+    positive count has one row, with ``mode_no`` and ``n_modes`` 0.
     """
 
     def fit(batches):
-        return (_fit_batch(batch, keys) for batch in batches if len(batch))
-
-    curves = (
-        scans.where("array_max(slice(counts, 1, size(counts) - 1)) > 0")
-        .withColumn("_bins", particles_per_bin("diameters", "counts"))
-        .selectExpr(*keys, "_bins.diameter AS x", "_bins.count AS y")
+        for batch in batches:
+            counted = batch["counted"].to_numpy(zero_copy_only=False)
+            if counted.any():
+                yield _fit_batch(batch.filter(counted), keys)
+            yield _without_modes(batch.filter(~counted), keys)
+
+    curves = scans.withColumn("_bins", particles_per_bin("diameters", "counts")).selectExpr(
+        *keys, "_bins.diameter AS x", "_bins.count AS y", "array_max(_bins.count) > 0 AS counted"
     )
     return curves.mapInArrow(fit, f"{scans.select(*keys).schema.toDDL()}, {_RESULT}")

@@ -153,10 +153,10 @@ def test_two_sources_explain_the_aerosol(result, data_dir):
 def test_fitted_modes_reproduce_the_scans(result, data_dir):
     fits = result.to_pandas().groupby(["path", "scan"])
     for key, bins in stated("scan_bins", data_dir).to_pandas().groupby(["path", "scan"]):
+        modes = fits.get_group(key)
         if bins.n.max() <= 0:
-            assert key not in fits.groups
+            assert modes.n_modes.tolist() == [0]
             continue
-        modes = fits.get_group(key)
         centres, widths = np.log10(modes[["diameter_nm", "geometric_sd"]].values.T)
         z = ((bins.low + bins.high).values[:, None] / 2 - centres) / widths
         curve = np.exp(-z * z / 2) @ (modes.number / widths / np.sqrt(2 * np.pi))
