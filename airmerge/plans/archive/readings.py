@@ -21,8 +21,7 @@ LONG_TABLES = ("core_readings", "nox_readings")
 CHANNEL = ("source", "flight_id", "name")
 HAS_VALUE = "value IS NOT NULL AND NOT isnan(value)"
 
-# Far more readings than one flight's instruments log in a minute.
-CROWDED_ROWS = 200_000
+_COPIES_PER_BLOCK = 10_000
 
 DROPOUT_SECONDS = 10
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -51,36 +50,30 @@ def _with_fault(readings: DataFrame, manifest: Manifest) -> DataFrame:
     return placed.selectExpr(*readings.columns, f"{fault} AS _fault")
 
 
-def judge_readings(
-    readings: DataFrame, manifest: Manifest, crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
+def judge_readings(readings: DataFrame, manifest: Manifest) -> DataFrame:
     """Give every reading an ``outcome``: the first fault that it has, or else ``accepted``.
 
     The faults are ``superseded``, ``not_airborne``, ``missing``, ``spike`` and ``repeat``. Of sound
     readings that differ only in their file, the one from the first file is accepted.
 
     Repeats are found in one distributed sort by flight and time, which is also the order to save
-    in. A sort cannot split a mass of identical rows. So if any minute has over ``crowded_rows``,
-    identical rows are first counted map-side and go on as one row with that many ``copies``.
+    in. A sort cannot split a mass of identical rows, so these are counted map-side, sorted as one
+    row and only then repeated again.
     """
-    minute = time_cell("ts", 60)
-    sizes = readings.groupBy("flight_id", minute).count()
-    faulted = _with_fault(readings, manifest)
-    if sizes.where(f"count > {crowded_rows}").isEmpty():
-        counted = faulted.selectExpr("*", "1L AS count")
-    else:
-        counted = faulted.groupBy(*faulted.columns).count()
-
+    counted = _with_fault(readings.groupBy(*readings.columns).count(), manifest)
     identity = ("ts", "source", "name", "value", "_fault")
     window = f"OVER (PARTITION BY _minute, flight_id ORDER BY {', '.join(identity)}, file_id)"
     is_repeat = " AND ".join(f"{name} <=> lag({name}) {window}" for name in identity)
     outcomes = "stack(2, 'accepted', _accepted, coalesce(_fault, 'repeat'), count - _accepted)"
     return (
-        counted.withColumn("_minute", minute)
+        counted.withColumn("_minute", time_cell("ts", 60))
         .repartitionByRange("flight_id", "_minute")
         .selectExpr("*", f"bigint(_fault IS NULL AND NOT ({is_repeat})) AS _accepted")
         .selectExpr(*readings.columns, f"{outcomes} AS (outcome, copies)")
         .where("copies > 0")
+        .selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_PER_BLOCK})) AS _left")
+        .selectExpr("*", f"explode(sequence(1, least(_left, {_COPIES_PER_BLOCK})))")
+        .select(*readings.columns, "outcome")
     )
 
 
@@ -90,8 +83,7 @@ def readings_validation(
     """Save the raw readings as accepted or quarantined, and count them per channel and outcome.
 
     The table ``validated_readings`` has a folder per ``status`` and is filed by flight within it.
-    A quarantined row keeps its ``outcome``, and ``copies`` says how many identical rows it stands
-    for. The counts come from the saved table and add up to the input's rows.
+    It has one row per reading, with its ``outcome``, and the counts are taken from it.
     """
     campaign = Campaign(spark, data_dir)
     campaign.archive.check(LONG_TABLES)
@@ -102,7 +94,7 @@ def readings_validation(
     return (
         table.replace(with_flight_group(judged), partition_by=["status", FLIGHT_GROUP])
         .groupBy(*CHANNEL, "outcome")
-        .agg(*named(n_rows="sum(copies)", first_ts="min(ts)", last_ts="max(ts)"))
+        .agg(*named(n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
     )
 
 

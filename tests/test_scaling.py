@@ -4,16 +4,16 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from airmerge import jobs
-from airmerge.functions.sql import named
 from airmerge.instruments.manifest import Manifest
 from airmerge.operators.joins import key_filter
-from airmerge.plans.archive.readings import CHANNEL, judge_readings, long_readings
+from airmerge.plans.archive.readings import judge_readings
 from airmerge.plans.campaign import Campaign
 from airmerge.session import checkpoint_folder
 from airmerge.sources import archive
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, assert_rows, at
 
 
 @pytest.fixture
@@ -80,13 +80,11 @@ def test_unused_level_flags_cost_nothing(plan):
     assert "_lane" not in text and "lat_gin" not in text
 
 
-def test_masses_of_identical_readings_are_counted_not_sorted(spark, awkward_dir):
-    campaign = Campaign(spark, awkward_dir)
-    judged = judge_readings(long_readings(campaign.archive), campaign.manifest, crowded_rows=10)
-    counts = judged.groupBy(*CHANNEL, "outcome").agg(
-        *named(n_rows="sum(copies)", first_ts="min(ts)", last_ts="max(ts)")
-    )
-    assert_matches_statement(counts, "readings_validation", awkward_dir)
+def test_masses_of_identical_readings_keep_a_row_each(spark, awkward_dir):
+    columns = "1L file_id", "'a1' flight_id", "'core_readings' source", "'x' name", "1D value"
+    readings = spark.range(25_001).selectExpr(*columns).withColumn("ts", F.lit(at(36000)))
+    judged = judge_readings(readings, Campaign(spark, awkward_dir).manifest)
+    assert_rows(judged.groupBy("outcome").count(), [("accepted", 1), ("repeat", 25_000)])
 
 
 def test_a_cluster_never_falls_back_to_a_local_checkpoint_folder():
