@@ -11,13 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airmerge.functions.sql import literal
+from airmerge.operators.reshape import union_by_name
 from airmerge.sources.storage import Location, Version, VersionedFolder
 
 REMOVED = "_removed"
 FLIGHT_GROUP = "flight_group"
 
-# After this many updates the table is written out whole again, which keeps reads short.
-MAX_UPDATES = 24
+# This many updates are folded into one, and so are as many folds, which keeps reads short.
+UPDATES_PER_FOLD = 8
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -71,6 +72,7 @@ class SavedTable:
             lambda path: rows.write.partitionBy(*partition_by).parquet(path),
             schema=rows.schema.jsonValue(),
             note=note or {},
+            partition_by=list(partition_by),
         )
         return self._read(version).drop(FLIGHT_GROUP)
 
@@ -87,7 +89,8 @@ class SavedTable:
         """Insert or replace rows by their non-null ``keys``.
 
         A row whose ``_removed`` column is true deletes its key instead, unless the same changes
-        also hold a new row for it. Applying the same changes twice does no harm.
+        also hold a new row for it. Applying the same changes twice does no harm. Updates are filed
+        like the table, and rows that no update touches are never written again.
         """
         if REMOVED not in changes.columns:
             changes = changes.selectExpr("*", f"false AS {REMOVED}")
@@ -98,16 +101,18 @@ class SavedTable:
 
         if FLIGHT_GROUP in StructType.fromJson(latest.details["schema"]).names:
             changes = with_flight_group(changes)
-        earlier = [*latest.details.get("earlier", []), latest.number]
-        updated = self.versions.publish(
-            changes.selectExpr("*", f"{len(earlier)} AS _update").write.parquet,
-            schema=latest.details["schema"],
-            note=note or {},
-            earlier=earlier,
-            keys=list(keys),
-        )
-        if len(earlier) >= MAX_UPDATES:
-            self.replace(self._read(updated), note)
+        n_updates = latest.details.get("n_updates", 0) + 1
+        details = {**latest.details, "note": note or {}, "keys": list(keys), "n_updates": n_updates}
+
+        def publish(rows: DataFrame, earlier: Sequence[int]) -> Version:
+            write = rows.write.partitionBy(*details.get("partition_by", [])).parquet
+            return self.versions.publish(write, **{**details, "earlier": earlier})
+
+        latest = publish(changes.selectExpr("*", f"{latest.number} AS _update"), _layers(latest))
+        while n_updates % UPDATES_PER_FOLD == 0:
+            n_updates //= UPDATES_PER_FOLD
+            kept, folded = _layers(latest)[:-UPDATES_PER_FOLD], _layers(latest)[-UPDATES_PER_FOLD:]
+            latest = publish(_newest(self._changes(latest, folded), keys), kept)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read the table as it is, or as it was at a version."""
@@ -132,22 +137,30 @@ class SavedTable:
         unused = (n for n in self.versions.numbers() if n < latest.number and n not in needed)
         return [self.versions.location(number).path for number in unused]
 
+    def _changes(self, version: Version, numbers: Sequence[int]) -> DataFrame:
+        schema = StructType.fromJson(version.details["schema"])
+        reader = self.spark.read.schema(schema.add(REMOVED, "boolean").add("_update", "integer"))
+        return union_by_name(reader.parquet(self.versions.location(n).path) for n in numbers)
+
     def _read(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.details["schema"])
-        numbers = [*version.details.get("earlier", []), version.number]
-        whole, *updates = (self.versions.location(number).path for number in numbers)
-        rows = self.spark.read.schema(schema).parquet(whole)
+        whole, *updates = _layers(version)
+        rows = self.spark.read.schema(schema).parquet(self.versions.location(whole).path)
         if not updates:
             return rows
-        with_marks = StructType(list(schema)).add(REMOVED, "boolean").add("_update", "integer")
-        changes = self.spark.read.schema(with_marks).parquet(*updates)
-        return _overlay(rows, changes, version.details["keys"])
+        changes, keys = self._changes(version, updates), version.details["keys"]
+        untouched, current = rows.join(changes, keys, "anti"), _newest(changes, keys)
+        return untouched.selectExpr(*rows.columns).union(
+            current.where(f"NOT {REMOVED}").selectExpr(*rows.columns)
+        )
+
+
+def _layers(version: Version) -> list[int]:
+    """List the writes that make up a version: the whole table, and then its updates."""
+    return [*version.details.get("earlier", []), version.number]
 
 
-def _overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     newest_first = f"PARTITION BY {', '.join(keys)} ORDER BY _update DESC, {REMOVED}"
-    newest = changes.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age").where(
-        f"_age = 1 AND NOT {REMOVED}"
-    )
-    untouched = rows.join(changes, list(keys), "anti")
-    return untouched.selectExpr(*rows.columns).union(newest.selectExpr(*rows.columns))
+    aged = changes.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
+    return aged.where("_age = 1").drop("_age")

@@ -1,4 +1,5 @@
 import csv
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -135,8 +136,8 @@ def test_a_failed_write_leaves_the_earlier_content(table, output):
     assert Path(saved.superseded()[0]).name == "v000001"
 
 
-def test_upserts_insert_replace_and_remove_across_a_rewrite(table, output, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPDATES", 2)
+def test_upserts_insert_replace_and_remove_across_folds(table, output, monkeypatch):
+    monkeypatch.setattr(tables, "UPDATES_PER_FOLD", 2)
     saved, expected = output.table("t"), {}
     steps = [
         ([], {1: "a", 2: "b"}),
@@ -152,7 +153,18 @@ def test_upserts_insert_replace_and_remove_across_a_rewrite(table, output, monke
         assert_rows(saved.read(), list(expected.items()))
     assert_rows(saved.read(version=2), [(2, None)])
     everything = [saved.versions.location(number).path for number in saved.versions.numbers()]
-    assert saved.superseded() == everything[:-1]
+    assert saved.superseded() == everything[1:-1]
+
+
+def test_many_updates_of_one_flight_keep_the_layout_and_rewrite_no_other(table, output):
+    schema, saved = "flight_id STRING, v INT", output.table("t")
+    saved.replace_by_flight(table(schema, [("k000101", 0), ("k000201", 0)]))
+    for value in range(30):
+        saved.upsert(table(schema, [("k000101", value)]), ["flight_id"])
+    assert_rows(saved.read(), [("k000101", 29), ("k000201", 0)])
+    folders = Counter(path.parent.name for path in Path(output.location.path).rglob("*.parquet"))
+    assert folders == {"flight_group=k0001xx": 34, "flight_group=k0002xx": 1}
+    assert len(saved.read().inputFiles()) == 11
 
 
 def test_one_flight_is_read_without_opening_the_others(table, output):
