@@ -39,9 +39,10 @@ def remove_first(text: str, *tokens: str) -> Column:
 
 
 def file_revision(path: str, pattern: str = REVISION_PATTERN) -> Column:
-    """Read the revision number from a path's base name; 0 if it has none."""
+    """Read the revision number from a path's base name: 0 if none, an error beyond 32 bits."""
     digits = f"regexp_extract(substring_index({path}, '/', -1), {literal(pattern)}, 1)"
-    return F.expr(f"coalesce(try_cast(nullif({digits}, '') AS INT), 0)")
+    too_large = f"raise_error('the revision of ' || {path} || ' is too large')"
+    return F.expr(f"coalesce(try_cast('0' || coalesce({digits}, '') AS INT), {too_large})")
 
 
 def text_lines(content: str) -> Column:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airmerge.functions.sql import literal, quoted
 from airmerge.sources.storage import Location, VersionedFolder
 
 # RFC 4180 quoting, untrimmed text, and ISO 8601 times in UTC to the microsecond.
@@ -18,9 +20,23 @@ CSV_DIALECT = {
 
 _PUBLISHED = {**CSV_DIALECT, "header": "true", "nullValue": "NA"}
 
+CURRENT = "_CURRENT"
+
+
+def _with_texts_replaced(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    arguments = f"{literal(pattern)}, {literal(replacement)}"
+    return rows.withColumns(
+        {name: F.expr(f"regexp_replace({quoted(name)}, {arguments})") for name in texts}
+    )
+
 
 class CsvExport:
-    """A table published as CSV files, each with a header and with ``NA`` for missing values."""
+    """A table published as CSV files, each with a header and with ``NA`` for missing values.
+
+    A text that is just ``NA``, after any backslashes, is written with one more backslash. The file
+    ``_CURRENT`` names the subfolder that holds the current export.
+    """
 
     def __init__(self, folder: Location):
         self.spark = folder.spark
@@ -33,8 +49,11 @@ class CsvExport:
 
     def publish(self, rows: DataFrame, note: dict | None = None) -> str:
         """Replace the export with ``rows``, and return the folder that holds the new files."""
-        write = rows.write.options(**_PUBLISHED).csv
-        return self.versions.publish(write, schema=rows.schema.jsonValue(), note=note or {}).path
+        escaped = _with_texts_replaced(rows, r"\A\\*NA\z", r"\\$0")
+        write = escaped.write.options(**_PUBLISHED).csv
+        version = self.versions.publish(write, schema=rows.schema.jsonValue(), note=note or {})
+        (self.versions.folder / CURRENT).write_text(version.path.rpartition("/")[2] + "\n")
+        return version.path
 
     def read(self, line_breaks: bool = False) -> DataFrame:
         """Read the export with the types it was published with, failing on anything malformed.
@@ -42,10 +61,11 @@ class CsvExport:
         Set ``line_breaks`` if text may contain them. Files are then no longer split among tasks.
         """
         version = self.versions.require()
-        return self.spark.read.options(**_PUBLISHED).csv(
+        rows = self.spark.read.options(**_PUBLISHED).csv(
             version.path,
             schema=StructType.fromJson(version.details["schema"]),
             mode="FAILFAST",
             enforceSchema=False,
             multiLine=line_breaks,
         )
+        return _with_texts_replaced(rows, r"\A\\(\\*NA)\z", "$1")

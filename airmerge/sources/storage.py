@@ -77,14 +77,18 @@ class Location:
         finally:
             stream.close()
 
-    def write_json(self, content: dict) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft._hadoop_path, False)
+    def write_text(self, text: str) -> None:
+        """Make ``text`` the content of a small file."""
+        stream = self._system.create(self._hadoop_path, True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
+
+    def write_json(self, content: dict) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        draft.write_text(json.dumps(content))
         draft.move_to(self)
 
     @classmethod

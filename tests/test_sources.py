@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from airmerge import jobs
+from airmerge.functions.text import file_revision
 from airmerge.sources import tables
 from airmerge.sources.archive import Archive, InputError
 from airmerge.sources.lab_exports import read_csv_by_header, read_lab_folder, write_csv_by_layout
@@ -121,6 +122,19 @@ def test_published_csv_is_plain_and_reads_back(table, output):
     assert [record[1] for record in records[1:]] == COMMENTS[1:]
 
 
+def test_the_text_na_is_not_null_and_the_current_export_is_named(table, output):
+    rows = list(enumerate(["NA", None, "\\NA", "NAN"]))
+    for _ in range(2):
+        folder = Path(output.csv("notes").publish(table(PAIRS, rows)))
+    assert_rows(output.csv("notes").read(), rows)
+    assert (folder.parent / "_CURRENT").read_text() == "v000002\n"
+
+
+def test_a_revision_beyond_32_bits_is_an_error(table):
+    with pytest.raises(Exception, match="core_r2147483648.nc is too large"):
+        table("path STRING", [("core_r2147483648.nc",)]).select(file_revision("path")).collect()
+
+
 def test_a_failed_write_leaves_the_earlier_content(table, output):
     saved = output.table("t")
     with pytest.raises(FileNotFoundError):
