@@ -8,18 +8,22 @@ intervals are small and splits overfull cells when they are not.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmerge.functions.clock import HOUR, micros, time_cell, time_cells, to_day_seconds
+from airmerge.functions.clock import DAY, HOUR, micros, time_cell, time_cells, to_day_seconds
 from airmerge.functions.sql import literal, named
 from airmerge.operators.execution import materialize
 
 Ends = tuple[str, str]
 
+# An interval of more cells than this is listed only under those in which it can find something.
+LISTED_CELLS = 10_000
+
 
 def _by_cell(intervals: DataFrame, ends: Ends, cell_seconds: float, name: str) -> DataFrame:
     """Repeat each interval per cell. Reversed and open-ended intervals cover nothing."""
@@ -28,6 +32,29 @@ def _by_cell(intervals: DataFrame, ends: Ends, cell_seconds: float, name: str) -
     return intervals.where(f"{start} <= {end}").withColumn(name, cells)
 
 
+def _by_wanted_cell(
+    intervals: DataFrame, ends: Ends, cell_seconds: float, name: str, times: DataFrame
+) -> DataFrame:
+    """Repeat each interval at least for those of its cells that hold a ``ts`` of ``times``.
+
+    A date mistyped by centuries spans billions of cells. Such an interval is listed by year, and
+    joined to the cells of that year that are in use. ``times`` is read only if there is one.
+    """
+    start, end = ends
+    is_long = f"unix_seconds({end}) - unix_seconds({start}) > {LISTED_CELLS * cell_seconds}"
+    if times.isStreaming or intervals.where(is_long).isEmpty():
+        return _by_cell(intervals, ends, cell_seconds, name)
+    year = cell_seconds * math.ceil(365 * DAY / cell_seconds)
+    in_use = times.select(time_cell("ts", cell_seconds), time_cell("ts", year)).toDF(name, "_year")
+    long = (
+        _by_cell(intervals.where(is_long), ends, year, "_year")
+        .join(in_use.distinct(), "_year")
+        .where(F.col(name).between(time_cell(start, cell_seconds), time_cell(end, cell_seconds)))
+        .drop("_year")
+    )
+    return _by_cell(intervals.where(f"NOT ({is_long})"), ends, cell_seconds, name).unionByName(long)
+
+
 def assign_intervals(
     points: DataFrame,
     intervals: DataFrame,
@@ -41,7 +68,8 @@ def assign_intervals(
     ``how`` is ``inner`` or ``left``. Choose ``cell_seconds`` near the length of a usual interval.
     """
     other_keys = {key: f"_interval_{key}" for key in keys}
-    cells = _by_cell(intervals.withColumnsRenamed(other_keys), ends, cell_seconds, "_covered")
+    renamed = intervals.withColumnsRenamed(other_keys)
+    cells = _by_wanted_cell(renamed, ends, cell_seconds, "_covered", points)
     conditions = ["_cell = _covered", f"ts >= {ends[0]}", f"ts <= {ends[1]}"]
     conditions += [f"{key} = {other}" for key, other in other_keys.items()]
     return (
@@ -55,8 +83,9 @@ def overlapping_intervals(
     left: DataFrame, left_ends: Ends, right: DataFrame, right_ends: Ends, cell_seconds: float = HOUR
 ) -> DataFrame:
     """Pair the intervals that share an instant, adding ``overlap_start`` and ``overlap_end``."""
-    pairs = _by_cell(left, left_ends, cell_seconds, "_cell").join(
-        _by_cell(right, right_ends, cell_seconds, "_cell"), "_cell"
+    starts = left.select(left_ends[0]).union(right.select(right_ends[0])).toDF("ts")
+    pairs = _by_wanted_cell(left, left_ends, cell_seconds, "_cell", starts).join(
+        _by_wanted_cell(right, right_ends, cell_seconds, "_cell", starts), "_cell"
     )
     overlaps = pairs.selectExpr(
         "*",
@@ -88,7 +117,9 @@ def average_over_intervals(
     return aggregate_over_intervals(intervals, points, ends, cell_seconds, **means)
 
 
-def _disjoint_pieces(intervals: DataFrame, ends: Ends, cell_seconds: float) -> DataFrame:
+def _disjoint_pieces(
+    intervals: DataFrame, ends: Ends, cell_seconds: float, points: DataFrame
+) -> DataFrame:
     """Cut the covered time at every interval's ends and at every cell's border.
 
     No interval then covers a piece ``[_from, _to]`` only in part.
@@ -98,7 +129,7 @@ def _disjoint_pieces(intervals: DataFrame, ends: Ends, cell_seconds: float) -> D
     beyond = f"least(unix_micros({ends[1]}) + 1, (_cell + 1) * {cell})"
     next_cut = "lead(_cut) OVER (PARTITION BY _cell ORDER BY _cut)"
     return (
-        _by_cell(intervals, ends, cell_seconds, "_cell")
+        _by_wanted_cell(intervals, ends, cell_seconds, "_cell", points)
         .selectExpr("_cell", f"explode(array({first}, {beyond})) AS _cut")
         .distinct()
         .selectExpr("timestamp_micros(_cut) AS _from", f"timestamp_micros({next_cut} - 1) AS _to")
@@ -113,14 +144,14 @@ def moments_over_intervals(
     This is for full-rate points. Each is counted once, map-side, into a piece of time, and the
     intervals are put together from the pieces. Overlapping intervals thus never multiply points.
     """
-    pieces = _disjoint_pieces(intervals, ends, cell_seconds)
     valued = points.where("value IS NOT NULL")
+    pieces = materialize(_disjoint_pieces(intervals, ends, cell_seconds, valued))
     parts = materialize(
         assign_intervals(valued, pieces, ("_from", "_to"), cell_seconds=cell_seconds)
         .groupBy(*by, *named(ts="_from"))
         .agg(*named(_n="count(*)", _mean="avg(value)", _variance="var_pop(value)"))
     )
-    means = (
+    means = materialize(
         assign_intervals(parts, intervals.select(*ends).distinct(), ends, cell_seconds=cell_seconds)
         .groupBy(*ends, *by)
         .agg(*named(mean="sum(_n * _mean) / sum(_n)"))

@@ -1,16 +1,27 @@
 import random
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from airmerge import jobs
 from airmerge.operators import intervals
+from airmerge.plans.air_masses.learning import with_crew_labels
+from airmerge.plans.campaign import Campaign
 from airmerge.plans.report.series import COMPARED_SEGMENTS
-from tests.support import assert_rows, at
+from tests.awkward_archive import awkward_tables, write_archive
+from tests.support import assert_matches_statement, assert_rows, at
 
 ENDS = ("start_ts", "end_ts")
 SPANS = "id INT, start_ts TIMESTAMP, end_ts TIMESTAMP"
 
 
+@pytest.fixture(params=["as usual", "mostly long"])
+def any_length(request, monkeypatch):
+    if request.param == "mostly long":
+        monkeypatch.setattr(intervals, "LISTED_CELLS", 0)
+
+
 def random_spans(seed, count=25):
     """Make spans of very different lengths, some reversed and one without an end."""
     chance = random.Random(seed)
@@ -20,7 +31,7 @@ def random_spans(seed, count=25):
 
 
 @pytest.mark.parametrize(("how", "cell_seconds"), [("inner", 7), ("left", 7), ("left", 3600)])
-def test_the_cell_join_equals_a_nested_loop(table, how, cell_seconds):
+def test_the_cell_join_equals_a_nested_loop(table, any_length, how, cell_seconds):
     points = table("ts TIMESTAMP", [(at(seconds),) for seconds in range(-9, 700)] + [(None,)])
     spans = table(SPANS, random_spans(1))
     expected = points.join(spans, F.expr("ts BETWEEN start_ts AND end_ts"), how)
@@ -34,7 +45,7 @@ def test_keys_must_agree_as_well(table):
     assert_rows(found, [(1, at(5), at(0), at(9))])
 
 
-def test_overlapping_pairs_come_once(table):
+def test_overlapping_pairs_come_once(table, any_length):
     left = table(SPANS, random_spans(2))
     right = table(SPANS, random_spans(3)).toDF("other", "a", "b")
     found = intervals.overlapping_intervals(left, ENDS, right, ("a", "b"), cell_seconds=11)
@@ -56,7 +67,7 @@ def test_every_interval_keeps_its_row_when_averaged(table):
 
 
 @pytest.mark.parametrize("cell_seconds", [7, 3600])
-def test_moments_from_pieces_equal_those_of_the_points(table, cell_seconds):
+def test_moments_from_pieces_equal_those_of_the_points(table, any_length, cell_seconds):
     chance = random.Random(5)
     times = [*range(-5, 500), *(second + 0.000001 for second in range(500)), *[77] * 50]
     rows = [(at(t), chance.choice("ab"), chance.choice([None, 1e7, 1e7 + 0.5])) for t in times]
@@ -88,6 +99,21 @@ def test_spans_merge_as_in_a_single_sweep(table, chunk_seconds):
     assert_rows(found, [(1, at(start), at(end), n) for start, end, n in chains])
 
 
+def test_a_fill_and_a_mark_that_end_in_the_year_9999(spark, tmp_path):
+    tables, never = awkward_tables(), datetime(9999, 1, 1, tzinfo=UTC)
+    line = tables["lab_samples"][1]
+    tables["lab_samples"].append((999, *line[1:3], never, *line[4:]))
+    tables["air_mass_labels"] = [(1, "a2", at(40000), never, "smoke")]
+    data_dir = write_archive(tmp_path, tables)
+    for name in ("canister_locations", "canister_native_means", "canister_label_audit"):
+        assert_matches_statement(getattr(jobs, name)(spark, data_dir), name, data_dir)
+    campaign = Campaign(spark, data_dir)
+    buckets = campaign.core.select("flight_id", "ts")
+    marked = with_crew_labels(buckets, campaign.archive.table("air_mass_labels")).dropna()
+    expected = buckets.where("flight_id = 'a2'").where(F.col("ts") >= at(40000))
+    assert_rows(marked.select(*buckets.columns), expected)
+
+
 def test_segments_exclude_their_start_and_may_include_their_end(table):
     times = [35500, 35501, 36000, 40500, 41000, 86400 + 35500.5]
     rows = table("ts TIMESTAMP", [(at(seconds),) for seconds in times])
