@@ -7,7 +7,6 @@ and its lines are then exploded, so files of any layout are read in one scan wit
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from airmerge.functions.text import (
     remove_first,
     text_lines,
 )
+from airmerge.sources.file_tree import read_files
 from airmerge.sources.storage import Location
-from airmerge.sources.tables import literal_table
 
 AEROSOL_SPECIES = ("chl", "nh4", "no3", "org", "so4")
 BLACK_CARBON_CHANNELS = ("mass_bc_ugm3", "n_bc")
@@ -31,39 +30,19 @@ BLACK_CARBON_CHANNELS = ("mass_bc_ugm3", "n_bc")
 NAME_TOKENS = ("AMS", "SP2", "export", ".csv")
 
 
-def _scan_tree(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """Open a folder tree, and measure what precedes a file's path within it.
-
-    As everywhere in Spark, names that start with ``_`` or ``.`` count as hidden.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return reader.load(str(folder)), len(Location(spark, folder).absolute_path()) + 1
-
-
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the non-empty files of a folder tree as ``(path, landed_at, content)``.
+    """Read every file of a folder tree as ``(path, landed_at, content)``.
 
     Paths are relative to the folder. Bytes that are not UTF-8 are replaced, so that a stray unit
     sign in a header does not lose the file.
     """
-    files, prefix = _scan_tree(spark, folder)
-    return files.selectExpr(
-        f"substring(regexp_replace(path, '^[^:/]+:(//[^/]*)?', ''), {prefix + 1}) AS path",
-        "modificationTime AS landed_at",
+    return read_files(Location(spark, folder)).selectExpr(
+        "path",
+        "timestamp_millis(modified) AS landed_at",
         "make_valid_utf8(string(content)) AS content",
     )
 
 
-def list_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List the relative ``path`` of every file in a folder tree, without opening any.
-
-    This is Spark's own listing, which unlike a scan includes the empty files.
-    """
-    files, prefix = _scan_tree(spark, folder)
-    paths = ((unquote(urlparse(uri).path)[prefix:],) for uri in files.inputFiles())
-    return literal_table(spark, paths, "path STRING")
-
-
 def classify_files(files: DataFrame) -> DataFrame:
     """Add ``file_name``, and the ``instrument`` and flight ``label`` that it tells of."""
     instrument = (

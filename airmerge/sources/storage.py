@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -38,9 +39,10 @@ class Location:
         """Tell whether there is anything at this path."""
         return self._system.exists(self._hadoop_path)
 
-    def absolute_path(self) -> str:
-        """Give the path as Spark reports it, without scheme and host."""
-        return self._system.makeQualified(self._hadoop_path).toUri().getPath()
+    def uri(self) -> str:
+        """Give the path in full, with its scheme and with special characters escaped."""
+        place = self._system.makeQualified(self._hadoop_path).toUri()
+        return f"{place.getScheme()}://{place.getAuthority() or ''}{quote(place.getPath())}"
 
     def names(self) -> list[str]:
         """List what lies directly in this folder; nothing if it does not exist."""

@@ -146,6 +146,8 @@ def _exports(chance: random.Random) -> dict[str, str | None]:
     return {
         "day/AMS_day_export.csv": "\r\n".join([header, *aerosol[:300], *faulty, *aerosol[300:]]),
         "SP2 folder/AMS_N1.csv": "secs,org_n1,org_t1,a_b_c,secs_2\n86405,1,2,3,4\n35610,5,6\n",
+        "_AMS_x.csv": "secs,org_n1\n86415,3\n",
+        "_late/.å/SP2_n1.csv": "secs_bc,n_bc\n86415,8\n",
         "day/AMS_no_clock.csv": "org_a1\n1\n",
         "day/AMS_unreadable.csv": None,
         "day/SP2_A1_export.csv": "\n".join(['"Secs BC","Mass BC (ugm3)",N BC', *soot, ""]),
