@@ -17,7 +17,8 @@ from airmerge.instruments.track import describe_flying, without_test_flights
 from airmerge.operators.execution import spread
 from airmerge.operators.joins import merge_instruments
 from airmerge.operators.regions import build_polygons
-from airmerge.sources.archive import Archive
+from airmerge.sources.archive import Archive, table_fingerprint
+from airmerge.sources.file_tree import fingerprint, list_files
 from airmerge.sources.lab_exports import read_lab_folder
 from airmerge.sources.particle_exports import (
     AEROSOL_SPECIES,
@@ -27,6 +28,7 @@ from airmerge.sources.particle_exports import (
     read_export_folder,
     read_size_scans,
 )
+from airmerge.sources.storage import Location
 
 
 class Campaign:
@@ -64,6 +66,13 @@ class Campaign:
         """Name the folder of text exports that stands in for a raw table, if there is one."""
         return {"particle_files": self.particle_dir, "lab_samples": self.lab_dir}.get(table)
 
+    def fingerprint(self, table: str) -> dict:
+        """Summarise the files behind a raw table, to notice when any comes, goes or changes."""
+        if table == "particle_files" and self.particle_dir:
+            return fingerprint(list_files(Location(self.spark, self.particle_dir)))
+        path = self.export_folder(table) or self.archive.location(table).path
+        return table_fingerprint(Location(self.spark, path))
+
     @cached_property
     def listing(self) -> DataFrame:
         """All landed archive files."""

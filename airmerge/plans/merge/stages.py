@@ -19,7 +19,6 @@ from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.session import concurrently
 from airmerge.sources.output import OutputFolder
-from airmerge.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -139,7 +138,7 @@ class CampaignRun:
         """Describe what a stage would be built from now."""
         versions = {s.name: self.output.table(s.name).versions.require() for s in stage.after}
         return {
-            "inputs": {name: self._input(name).fingerprint() for name in stage.inputs},
+            "inputs": {name: self.campaign.fingerprint(name) for name in stage.inputs},
             "given": sorted(self.campaign.given),
             "stages": {name: version.number for name, version in versions.items()},
         }
@@ -181,11 +180,6 @@ class CampaignRun:
         extent = named(n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)")
         return rows.groupBy("stage", "flight_id").agg(*extent)
 
-    def _input(self, name: str) -> Location:
-        if folder := self.campaign.export_folder(name):
-            return Location(self.campaign.spark, folder)
-        return self.campaign.archive.location(name)
-
 
 def tidy_aerosol(
     spark: SparkSession,

@@ -13,6 +13,7 @@ from airmerge.operators.joins import CLOCK_KEYS, key_filter
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.plans.merge.stages import AEROSOL, BLACK_CARBON, MANIFEST, MERGE, CampaignRun, Stage
+from airmerge.sources.archive import Archive, table_fingerprint
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.tables import replacing
 
@@ -39,25 +40,36 @@ def changed_flights(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
     return pairs.where(f"NOT ({unchanged})").select("flight_id")
 
 
-def affected_flights(run: CampaignRun, built_from: Mapping[str, int]) -> DataFrame:
-    """Find the flights whose merged rows may differ from those built from the given versions.
+def _has_only_grown(archive: Archive, name: str, then: Mapping) -> bool:
+    return table_fingerprint(archive.location(name), then["newest"]) == then
+
+
+def affected_flights(run: CampaignRun, built_from: Mapping) -> DataFrame:
+    """Find the flights whose merged rows may differ from those of the origin ``built_from``.
 
     A flight is affected if its files or airborne interval changed, if it has readings in a file
-    that became or ceased to be current, or if its particle means changed. The last happens when
-    another flight's new take-off day moves mislabelled readings into or out of it.
+    that became or ceased to be current, if readings or calibrations landed late, or if its particle
+    means changed. The last happens when another flight's new take-off day moves mislabelled
+    readings into or out of it. If a part of a raw table was rewritten or removed, there is no
+    telling what it held, and every flight is affected.
     """
+    archive, inputs = run.campaign.archive, built_from["inputs"]
 
     def then_and_now(stage: Stage) -> tuple[DataFrame, DataFrame]:
         saved = run.output.table(stage.name)
-        return saved.read(built_from[stage.name]), saved.read()
+        return saved.read(built_from["stages"][stage.name]), saved.read()
 
     manifests = then_and_now(MANIFEST)
+    if not all(_has_only_grown(archive, name, then) for name, then in inputs.items()):
+        return union_by_name(manifests).select("flight_id").distinct()
+
+    late = {name: archive.landed_after(name, then["newest"]) for name, then in inputs.items()}
     switched = union_by_name(manifests).groupBy("file_id").count().where("count = 1")
-    contents = union_by_name(
-        run.campaign.archive.table(name).select("file_id", "flight_id") for name in _READINGS
-    )
+    in_touched_files = key_filter(union_by_name([switched, late["gas_calibrations"]]), "file_id")
+    contents = (archive.table(name).select("file_id", "flight_id") for name in _READINGS)
     changed = [
-        contents.transform(key_filter(switched, "file_id")).select("flight_id"),
+        in_touched_files(union_by_name(contents).distinct()).select("flight_id"),
+        *(late[name].select("flight_id") for name in _READINGS),
         changed_flights(*manifests, ["flight_id", "file_id"]),
         changed_flights(*then_and_now(AEROSOL), CLOCK_KEYS),
         changed_flights(*then_and_now(BLACK_CARBON), CLOCK_KEYS),
@@ -70,10 +82,10 @@ def update_merge(run: CampaignRun) -> DataFrame:
 
     Only those flights' readings are read, and only their rows are written. The merge records
     what it was built from and moves on in one step at the very end, so an update that stops midway
-    can simply be run again. Files are taken not to change once merged; if one does, rebuild.
+    can simply be run again. The result equals that of a rebuild.
     """
     table = run.output.table(MERGE.name)
-    built_from = table.versions.require().details["note"]["stages"]
+    built_from = table.versions.require().details["note"]
     run.check_inputs([MERGE])
     run.build_stages(MERGE.after)
     origin = run.origin(MERGE)

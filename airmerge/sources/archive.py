@@ -10,7 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from airmerge.functions.sql import literal
 from airmerge.session import concurrently
+from airmerge.sources.file_tree import fingerprint
 from airmerge.sources.schemas import RAW_TABLES, lab_schema, lab_species, schema_problems
 from airmerge.sources.storage import Location
 
@@ -33,6 +35,20 @@ def _unreadable(error: Exception) -> list[str]:
     return [f"cannot be read ({str(cause).splitlines()[0]})"]
 
 
+def table_fingerprint(place: Location, up_to: int | None = None) -> dict:
+    """Summarise the files that Spark reads at a path, to notice when any comes, goes or changes.
+
+    With ``up_to``, a folder's files that were written after that millisecond are left out.
+    """
+    if status := place.file_status():
+        return {"digest": f"{status[0]} bytes", "newest": status[1]}
+    within = f"substring_index(path, {literal('/' + place.path.rpartition('/')[2] + '/')}, -1)"
+    files = place.spark.read.load(place.path, "binaryFile", recursiveFileLookup=True).selectExpr(
+        f"{within} AS path", "length", "unix_millis(modificationTime) AS modified"
+    )
+    return fingerprint(files if up_to is None else files.where(f"modified <= {up_to}"))
+
+
 class Archive:
     """Raw tables in one folder, each a file or folder called ``<name>.parquet``."""
 
@@ -51,6 +67,11 @@ class Archive:
             schema = lab_schema(lab_species(self.spark.read.parquet(path).columns))
         return self.spark.read.schema(schema).parquet(path)
 
+    def landed_after(self, name: str, millisecond: int) -> DataFrame:
+        """Read the files of a table that were written after a time, and open no others."""
+        is_newer = f"_metadata.file_modification_time > timestamp_millis({millisecond})"
+        return self.table(name).where(is_newer)
+
     def is_small(self, name: str) -> bool:
         """Tell whether a table is no more than a task or two would read."""
         return self.location(name).size_bytes() <= SMALL_TABLE_BYTES

@@ -70,3 +70,10 @@ def read_files(folder: Location) -> DataFrame:
                     yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))
 
     return spread(files, "path").mapInArrow(contents, f"{files.schema.toDDL()}, content BINARY")
+
+
+def fingerprint(files: DataFrame) -> dict:
+    """Reduce a listing to a ``digest`` of all paths, lengths and times, and the ``newest`` time."""
+    digest = "count(*) || ' files, ' || coalesce(bit_xor(xxhash64(path, length, modified)), 0)"
+    summary = files.selectExpr(f"{digest} AS digest", "coalesce(max(modified), 0) AS newest")
+    return summary.head().asDict()

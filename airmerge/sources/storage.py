@@ -53,13 +53,10 @@ class Location:
         """Add up the sizes of all files here."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
-    def fingerprint(self) -> str:
-        """Summarise the content by its metadata, to notice when files were added or replaced."""
+    def file_status(self) -> tuple[int, int] | None:
+        """Give a file's length and the millisecond of its last change; ``None`` for a folder."""
         status = self._system.getFileStatus(self._hadoop_path)
-        if status.isFile():
-            return f"{status.getLen()} bytes at {status.getModificationTime()}"
-        summary = self._system.getContentSummary(self._hadoop_path)
-        return f"{summary.getLength()} bytes in {summary.getFileCount()} files"
+        return (status.getLen(), status.getModificationTime()) if status.isFile() else None
 
     def make_folder(self) -> Location:
         """Create this folder and its parents, unless they exist."""

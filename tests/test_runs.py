@@ -69,6 +69,47 @@ def test_an_update_writes_only_affected_flights_and_survives_a_stop(spark, tmp_p
     assert run.run() == ["canister_merge"]
 
 
+def test_updates_follow_late_rows_calibrations_and_corrections(spark, tmp_path):
+    flights = [(1, "f"), (2, "g")]
+    tables = {
+        "archive_files": [(n, f"core_{name}.nc", name, "core.nc", at(0)) for n, name in flights],
+        "wheel_states": [(n, name, at(n * s), True) for n, name in flights for s in (100, 120)],
+        "gas_readings": [(2, "g", at(200), 400.0)],
+    }
+
+    def land(name, part, *rows):
+        write_rows(tmp_path / f"{name}.parquet" / f"{part}.parquet", rows, RAW_TABLES[name])
+
+    def altitude(flight, seconds, value):
+        return *flights[flight], at(seconds), "sps32", "ALT_GIN", value
+
+    def begin():
+        campaign = Campaign(spark, str(tmp_path), str(export.parent))
+        return CampaignRun(campaign, OutputFolder(spark, tmp_path / "out"))
+
+    def assert_update(affected, *rows):
+        assert_rows(update_merge(begin()), [(flight,) for flight in affected])
+        merged = begin().output.table("campaign_merge").read()
+        assert_rows(merged.select("alt_gin", "co2_drymole", "org"), list(rows))
+
+    for name in RAW_TABLES:
+        land(name, 0, *tables.get(name, []))
+    export = tmp_path / "exports" / "_AMS.csv"
+    export.parent.mkdir()
+    export.write_text("secs,org_f\n100,2.0")
+    land("core_readings", 0, altitude(0, 100, 10.0), altitude(1, 200, 7.0))
+    begin().build_stages(STAGES[:-1])
+
+    land("core_readings", 1, altitude(0, 101, 30.0), altitude(0, 110, 5.0))
+    assert_update("f", (20.0, None, 2.0), (5.0, None, None), (7.0, 400.0, None))
+    land("gas_calibrations", 1, (2, "g", "co2", 1.0))
+    export.write_text("secs,org_f\n100,9.0")
+    assert_update("fg", (20.0, None, 9.0), (5.0, None, None), (7.0, 399.0, None))
+    land("core_readings", 1, altitude(1, 201, 9.0))
+    assert_update("fg", (10.0, None, 9.0), (8.0, 399.0, None))
+    assert begin().build_stages(STAGES[:-1]) == []
+
+
 def test_a_bad_input_stops_a_run_before_anything_is_written(spark, tmp_path, capsys):
     data_dir = write_archive(tmp_path / "raw", {})
     write_rows(Path(data_dir) / "gas_readings.parquet", [], "file_id BIGINT")
