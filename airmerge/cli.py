@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +19,9 @@ from airmerge.session import build_session
 from airmerge.sources.archive import InputError
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.storage import Location
-from airmerge.streaming import flights, means
+from airmerge.streaming.follow import LIVE_JOBS, follow
 from airmerge.streaming.live_table import Inbox
 
-LIVE_JOBS = {
-    job.__name__: job
-    for job in (
-        means.live_core_means,
-        means.live_core_with_gas,
-        means.live_nox_detection,
-        means.live_particle_means,
-        flights.live_current_files,
-        flights.live_airborne_sessions,
-        flights.live_region_coverage,
-    )
-}
-
 
 def _campaign_run(spark: SparkSession, options: argparse.Namespace) -> CampaignRun:
     campaign = Campaign(spark, options.data_dir, options.particle_dir, options.lab_dir)
@@ -81,15 +69,13 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    live = LIVE_JOBS[options.name](
-        Campaign(spark, options.data_dir),
-        Inbox(Location(spark, options.inbox_dir)),
-        OutputFolder(spark, options.output_dir),
-    )
-    if options.every:
-        live.start(processingTime=f"{options.every} seconds").awaitTermination()
-    else:
-        live.catch_up()
+    inbox = Inbox(Location(spark, options.inbox_dir))
+    output = OutputFolder(spark, options.output_dir)
+    while True:
+        follow(options.name, Campaign(spark, options.data_dir), inbox, output)
+        if not options.every:
+            return
+        time.sleep(options.every)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,7 +116,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for job in [*(getattr(jobs, name) for name in jobs.__all__), *LIVE_JOBS.values()]:
+        live = [job for job, _ in LIVE_JOBS.values()]
+        for job in [*(getattr(jobs, name) for name in jobs.__all__), *live]:
             print(f"{job.__name__:28}{inspect.getdoc(job).splitlines()[0]}")
         return 0
 

@@ -19,6 +19,10 @@ class OutputFolder:
         """Open a Parquet table, which need not exist yet."""
         return SavedTable(self.location / name)
 
+    def live(self, name: str) -> SavedTable:
+        """Open the current version of a table that :mod:`airmerge.streaming.follow` keeps."""
+        return SavedTable(Location(self.location.spark, self.files(name).require().path) / name)
+
     def csv(self, name: str) -> CsvExport:
         """Open the CSV export that goes with a table."""
         return CsvExport(self.location / f"{name}_csv")

@@ -4,6 +4,7 @@ from itertools import count
 
 import pytest
 
+from airmerge.cli import main
 from airmerge.plans.campaign import Campaign
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.schemas import RAW_TABLES
@@ -107,3 +108,27 @@ def test_a_late_reading_can_complete_a_fix_or_move_it_out_of_a_region(deliver):
     assert positions(core(1, "LAT_GIN", 0.5), core(1, "LON_GIN", 0.5)).isEmpty()
     assert_rows(positions(core(1, "ALT_GIN", 7.0)), [("f", "square", 1, at(1), at(1), 7.0)])
     assert positions(core(1, "LAT_GIN", 1.5)).isEmpty()
+
+
+def test_a_reading_that_came_before_its_manifest_entry_is_recovered(spark, tmp_path):
+    listing = [(1, "core.nc", "f", "core.nc", at(0))]
+    raw = write_archive(tmp_path / "raw", {"archive_files": listing})
+    output = OutputFolder(spark, tmp_path / "out")
+
+    def airborne_until(seconds):
+        wheels = [(1, "f", at(0), True), (1, "f", at(seconds), True)]
+        write_rows(tmp_path / "raw" / "wheel_states.parquet", wheels, RAW_TABLES["wheel_states"])
+
+    def followed(*times):
+        for seconds in times:
+            path = tmp_path / "inbox" / "core_readings" / f"{seconds}.parquet"
+            write_rows(path, [core(seconds, "ALT_GIN", 1.0)], RAW_TABLES["core_readings"])
+        main(["follow", "live_core_means", raw, str(tmp_path / "inbox"), output.location.path])
+        return output.live("live_core_means").read().select("ts")
+
+    airborne_until(20)
+    assert_rows(followed(5, 35), [(at(0),)])
+    assert_rows(followed(15), [(at(0),), (at(10),)])
+    assert output.files("live_core_means").numbers() == [1]
+    airborne_until(40)
+    assert_rows(followed(), [(at(0),), (at(10),), (at(30),)])
