@@ -92,6 +92,15 @@ class Manifest:
         return lookup_join(rows, self.flights, ["flight_id"], how, broadcast=self.files.is_small)
 
     def airborne(self, readings: DataFrame) -> DataFrame:
-        """Keep the current files' readings from take-off to landing, adding that interval."""
-        current = self.with_interval(self.files.keep(readings))
+        """Keep the current files' readings from take-off to landing, adding that interval.
+
+        If the manifest is too large to broadcast, both lookups are done on the distinct pairs of
+        file and flight, so that the readings themselves are shuffled only once.
+        """
+        if self.files.is_small or readings.isStreaming:
+            current = self.with_interval(self.files.keep(readings))
+        else:
+            keys, listed = ["file_id", "flight_id"], self.files.rows.select("file_id")
+            pairs = readings.select(*keys).distinct().join(listed, "file_id")
+            current = lookup_join(readings, pairs.join(self.flights, "flight_id"), keys, "inner")
         return current.where("ts >= start_ts AND ts <= end_ts")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from airmerge.functions.sql import literals, named
-from airmerge.operators.execution import materialize
+from airmerge.operators.execution import BROADCAST_ROWS, materialize
 
 CLOCK_KEYS = ("flight_id", "ts")
 
@@ -42,6 +42,15 @@ def lookup_join(
     return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
+def measured_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str = MINUTE
+) -> DataFrame:
+    """Do a left :func:`lookup_join`, after computing the lookup to see if it may be broadcast."""
+    lookup = materialize(lookup)
+    is_small = lookup.count() <= BROADCAST_ROWS
+    return lookup_join(rows, lookup, keys, broadcast=is_small, spread_by=spread_by)
+
+
 def key_filter(
     wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS
 ) -> Callable[[DataFrame], DataFrame]:
@@ -64,7 +73,7 @@ def with_group_aggregates(
     """Add aggregates of each row's group, like a window over ``keys`` but without its hot task."""
     rows = materialize(rows)
     groups = rows.groupBy(*keys).agg(*named(**aggregates))
-    return lookup_join(rows, groups, keys, spread_by=spread_by)
+    return measured_lookup_join(rows, groups, keys, spread_by)
 
 
 def has_any_value(columns: Sequence[str]) -> str:

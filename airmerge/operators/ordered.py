@@ -1,23 +1,29 @@
 """Lags, runs and row numbers within keys of any size.
 
 A window over a whole flight would sort months of data in one task. These operators cut each key
-into chunks and window over those. Only the rows at the two ends of each chunk then meet in a
+into chunks and window over those. Only the ends or a summary of each chunk then meet in a
 window over the whole key, which carries neighbours and counts across the cuts. The results equal
-those of the plain window.
+those of the plain window. The counting operators save their rows, so pass only the columns needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airmerge.functions.clock import HOUR, micros, seconds_between, time_cell
-from airmerge.functions.sql import named
-from airmerge.operators.joins import with_group_aggregates
+from airmerge.functions.sql import named, quoted
+from airmerge.operators.execution import materialize
+from airmerge.operators.joins import measured_lookup_join, with_group_aggregates
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_CHUNKS = "PARTITION BY _key ORDER BY _chunk"
+
+
+def _key(keys: Sequence[str]) -> Column:
+    return F.struct(*keys).alias("_key")
 
 
 def _windows(keys: Sequence[str], order: str) -> tuple[str, str]:
@@ -67,25 +73,41 @@ def with_neighbours(
     return near.withColumns(mended).drop("_chunk", "_lane", "_head", "_tail")
 
 
+def _with_offsets(local: DataFrame, chunks: DataFrame, offset: str, spread_by: str) -> DataFrame:
+    """Hand each chunk's ``_offset`` to its rows. The key is a struct, so that nulls match."""
+    offsets = chunks.selectExpr("_key", "_chunk", f"{offset} AS _offset")
+    return measured_lookup_join(local, offsets, ["_key", "_chunk"], spread_by)
+
+
 def _count_starts(
-    chunked: DataFrame, keys: Sequence[str], order: str, starts: Callable[[str], str], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    starts: Callable[[str, str], str],
+    name: str,
+    chunk_seconds: float,
 ) -> DataFrame:
     """Count the rows so far that start something new, as a key's first row always does.
 
-    ``starts`` gives the test for a window in which ``lag`` finds the row before. ``_local`` counts
-    the starts after a chunk's first row. That first row follows the previous chunk's last one among
-    the ends, so a running sum there gives it the count so far, ``_offset``, to hand to its chunk.
+    ``starts`` gives the test from the ``value`` of the row before and of the row itself. ``_local``
+    counts the starts after a chunk's first row, and the chunk's last row serves as its summary.
     """
-    inside, across = _windows(keys, order)
-    carried = f"coalesce(lag(_local) OVER ({across}) + int({starts(across)}), 1)"
-    return (
-        _mark_ends(chunked, inside, 1, _starts=starts(inside))
-        .selectExpr("*", f"count_if(_starts AND NOT _head) OVER ({inside} {_SO_FAR}) AS _local")
-        .selectExpr("*", f"IF(_head, {carried}, 0) AS _step")
-        .selectExpr("*", f"sum(_step) OVER ({across} {_SO_FAR}) AS _offset")
-        .selectExpr("*", f"first(_offset) OVER ({inside} {_SO_FAR}) + _local AS {name}")
-        .drop("_chunk", "_lane", "_head", "_tail", "_starts", "_local", "_step", "_offset")
+    inside = "PARTITION BY _key, _chunk ORDER BY ts"
+    local = materialize(
+        rows.select("*", _key(keys), time_cell("ts", chunk_seconds).alias("_chunk"))
+        .selectExpr("*", f"{starts(f'lag({value}) OVER ({inside})', value)} AS _starts")
+        .selectExpr(
+            "*",
+            f"count_if(_starts) OVER ({inside} {_SO_FAR}) AS _local",
+            f"first({value}) OVER ({inside} {_SO_FAR}) AS _first",
+            f"lead(_chunk) OVER ({inside}) IS NULL AS _tail",
+        )
     )
+    at_cut = starts(f"lag({value}) OVER ({_CHUNKS})", "_first")
+    step = f"coalesce(lag(_local) OVER ({_CHUNKS}) + int({at_cut}), 1)"
+    chunks = local.where("_tail").selectExpr("_key", "_chunk", f"{step} AS _step")
+    numbered = _with_offsets(local, chunks, f"sum(_step) OVER ({_CHUNKS})", "ts")
+    return numbered.selectExpr(*map(quoted, rows.columns), f"_offset + _local AS {name}")
 
 
 def run_ids(
@@ -97,11 +119,10 @@ def run_ids(
 ) -> DataFrame:
     """Number the stretches of equal ``value`` from 1 in time order. Nulls equal each other."""
 
-    def changes(window: str) -> str:
-        return f"NOT ({value} <=> lag({value}) OVER ({window}))"
+    def changes(before: str, now: str) -> str:
+        return f"NOT ({now} <=> {before})"
 
-    chunked = rows.withColumn("_chunk", time_cell("ts", chunk_seconds))
-    return _count_starts(chunked, keys, "ts", changes, name)
+    return _count_starts(rows, keys, value, changes, name, chunk_seconds)
 
 
 def session_ids(
@@ -113,11 +134,10 @@ def session_ids(
 ) -> DataFrame:
     """Number the stretches without a gap longer than ``max_gap_seconds``, from 1 in time order."""
 
-    def follows_gap(window: str) -> str:
-        return f"unix_micros(ts) - unix_micros(lag(ts) OVER ({window})) > {micros(max_gap_seconds)}"
+    def follows_gap(before: str, now: str) -> str:
+        return f"unix_micros({now}) - unix_micros({before}) > {micros(max_gap_seconds)}"
 
-    chunked = rows.withColumn("_chunk", time_cell("ts", chunk_seconds))
-    return _count_starts(chunked, keys, "ts", follows_gap, name)
+    return _count_starts(rows, keys, "ts", follows_gap, name, chunk_seconds)
 
 
 def describe_stretches(numbered: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -134,10 +154,12 @@ def index_in_group(
     The chunks are ranges of a distributed sort, so they are even whatever the values are. Where
     the ranges are cut has no effect on the numbers.
     """
-    ranged = rows.repartitionByRange(*keys, *map(F.asc_nulls_last, order))
-    chunked = ranged.selectExpr("*", "spark_partition_id() AS _chunk")
-    ordering = ", ".join(f"{column} NULLS LAST" for column in order)
-    return _count_starts(chunked, keys, ordering, lambda window: "true", name)
+    places = named(_chunk="spark_partition_id()", _place="monotonically_increasing_id()")
+    ranged = rows.orderBy(*keys, *map(F.asc_nulls_last, order))
+    local = materialize(ranged.select("*", _key(keys), *places))
+    chunks = local.groupBy("_key", "_chunk").agg(*named(_size="count(*)", _last="max(_place)"))
+    numbered = _with_offsets(local, chunks, f"sum(_size) OVER ({_CHUNKS}) - _last", "_place")
+    return numbered.selectExpr(*map(quoted, rows.columns), f"_offset + _place AS {name}")
 
 
 def elapsed_time(

@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from airmerge.functions.atmosphere import tag_variables
 from airmerge.functions.numeric import correlation, varies
 from airmerge.functions.sql import literal, named, quoted
-from airmerge.instruments.lab import FILL, TRACER_CHANNELS, compounds_of, merge_canisters
+from airmerge.instruments.lab import (
+    FILL,
+    STATE_CHANNELS,
+    TRACER_CHANNELS,
+    compounds_of,
+    merge_canisters,
+)
 from airmerge.operators.ordered import index_in_group
 from airmerge.operators.regions import join_regions
-from airmerge.operators.reshape import to_long, unpivot_compound
+from airmerge.operators.reshape import select_columns, to_long, unpivot_compound
 from airmerge.plans.campaign import Campaign
 from airmerge.sources.tables import literal_table
 
@@ -24,8 +30,13 @@ MARKER_TEXT = "Region: %s<br>Bottle Index: %s<br>SWAS Case: %s<br>SWAS Bottle: %
 
 
 def number_bottles(canisters: DataFrame, regions: DataFrame) -> DataFrame:
-    """Add each canister's ``region``, or ``other``, and its ``bottle_index`` there by fill time."""
-    placed = join_regions(canisters, regions, "lon_gin", "lat_gin").fillna({"region": "other"})
+    """Add each canister's ``region``, or ``other``, and its ``bottle_index`` there by fill time.
+
+    Of the conditions during the fill, only the position is kept.
+    """
+    unused = {*STATE_CHANNELS, *TRACER_CHANNELS, "comments"} - {"lon_gin", "lat_gin"}
+    narrow = select_columns(canisters, without=sorted(unused))
+    placed = join_regions(narrow, regions, "lon_gin", "lat_gin").fillna({"region": "other"})
     order = [FILL[0], "swas_case", "swas_bottle", "sample_id"]
     return index_in_group(placed, ["flight_id", "region"], order, "bottle_index")
 

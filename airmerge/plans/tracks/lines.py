@@ -35,7 +35,8 @@ def region_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def altitude_lines(track: DataFrame, cut_by: Sequence[str] = ()) -> DataFrame:
     """Make one line for each stay of a flight in an altitude bin. Lines share no point."""
-    runs = run_ids(track, ["flight_id"], "alt_bin")
+    points = track.select(*CLOCK_KEYS, "alt_bin", "lon_gin", "lat_gin", *cut_by)
+    runs = run_ids(points, ["flight_id"], "alt_bin")
     lines = describe_stretches(runs, ["flight_id", "run_id", "alt_bin", *cut_by], _points=_POINTS)
     return lines.selectExpr("* EXCEPT (_points)", *_COORDINATES)
 

@@ -28,7 +28,8 @@ def find_visits(track: DataFrame, regions: DataFrame) -> DataFrame:
     """Split each flight's time in a region wherever it was away for more than half a minute."""
     keys = ["flight_id", "region"]
     inside = join_regions(track, regions, "lon_gin", "lat_gin", "inner")
-    numbered = session_ids(inside, keys, MAX_VISIT_GAP_SECONDS, "visit_no")
+    narrow = inside.select(*keys, "ts", "alt_gin", "no_mr", "no2_mr")
+    numbered = session_ids(narrow, keys, MAX_VISIT_GAP_SECONDS, "visit_no")
     return describe_stretches(numbered, [*keys, "visit_no"], mean_alt="avg(alt_gin)", **_NOX_MEANS)
 
 
@@ -46,7 +47,9 @@ def find_level_legs(track: DataFrame) -> DataFrame:
         "mean_o3": "avg(o3_teco)",
         **_NOX_MEANS,
     }
-    chains = session_ids(track.where("is_level"), ["flight_id"], BUCKET, "_chain")
+    channels = ("alt_class", "alt_gin", "o3_teco", "no_mr", "no2_mr")
+    level = track.where("is_level").select(*CLOCK_KEYS, *channels)
+    chains = session_ids(level, ["flight_id"], BUCKET, "_chain")
     legs = describe_stretches(chains, ["flight_id", "_chain"], **conditions)
     long_legs = legs.where(f"n_buckets >= {MIN_LEG_BUCKETS}")
     return index_in_group(long_legs, ["flight_id"], ["start_ts"], "leg_no").select(

@@ -31,6 +31,8 @@ def at(seconds: float) -> datetime:
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

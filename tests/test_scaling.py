@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from airmerge import jobs
 from airmerge.instruments.manifest import Manifest
+from airmerge.operators import joins
 from airmerge.operators.joins import key_filter
 from airmerge.plans.archive.readings import judge_readings
 from airmerge.plans.campaign import Campaign
 from airmerge.session import checkpoint_folder
 from airmerge.sources import archive
-from tests.support import assert_matches_statement, assert_rows, at
+from tests.support import assert_matches_statement, assert_rows, at, data_folder
 
 
 @pytest.fixture
@@ -21,14 +22,24 @@ def as_if_large(spark, monkeypatch):
     """Make every size check fail, Spark's own included."""
     monkeypatch.setattr(archive, "SMALL_TABLE_BYTES", -1)
     monkeypatch.setattr(archive, "BROADCAST_TABLE_ROWS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture
-def plan(spark, awkward_dir, capsys):
+def plan(spark, awkward_dir, capsys, monkeypatch):
+    """Explain a job: each step that it saves on the way, and then the rest."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+
     def explained(name, mode="simple"):
+        def explain_and_save(rows):
+            rows.explain(mode)
+            return checkpoint(rows)
+
+        monkeypatch.setattr(frame, "checkpoint", explain_and_save)
         getattr(jobs, name)(spark, awkward_dir).explain(mode)
         return re.sub(r"#\d+L?", "", capsys.readouterr().out)
 
@@ -60,6 +71,31 @@ def test_large_plans_have_no_broadcast_nested_loop_or_whole_flight_window(plan,
         assert re.search("_chunk|_lane", partitioning)
 
 
+@pytest.mark.parametrize("name", ["core_resample", "nox_resample", "gas_resample"])
+def test_raw_readings_are_shuffled_once_before_they_are_averaged(plan, as_if_large, name):
+    down_to_the_scan = plan(name).split("== Physical Plan ==")[-1].split("FileScan")[0]
+    assert down_to_the_scan.rpartition("HashAggregate")[2].count("Exchange") == 1
+
+
+def test_numbering_runs_shuffles_the_rows_once(plan):
+    *_, rows, summaries, rest = plan("stratospheric_episodes").split("== Physical Plan ==")
+    assert rows.count("Exchange hashpartitioning(_key, _chunk") == 1
+    assert summaries.count("Exchange") == 1 and "Filter _tail" in summaries
+    assert "Exchange hashpartitioning" not in rest.partition("BroadcastHashJoin")[2]
+
+
+def test_flight_times_are_attached_without_a_shuffle(plan):
+    assert "Exchange hash" not in plan("particle_series").split("== Physical Plan ==")[-1]
+
+
+@pytest.mark.parametrize("name", ["canister_merge", "region_altitude_density", "level_legs"])
+def test_results_are_the_same_with_adaptive_execution_and_generated_code(spark, name):
+    session, data_dir = spark.newSession(), data_folder("sf0.01")
+    session.conf.set("spark.sql.adaptive.enabled", "true")
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    assert_matches_statement(getattr(jobs, name)(session, data_dir), name, data_dir)
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     scan = plan("nox_despike", "formatted").split("nox_readings.parquet")[1]
     assert "In(name, [no2_flag,no2_mr,no_flag,no_mr])" in scan.splitlines()[1]
