@@ -8,6 +8,7 @@ import logging
 import sys
 import time
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from airmerge import jobs
 from airmerge.plans.campaign import Campaign
 from airmerge.plans.merge.stages import STAGES, CampaignRun, stages_up_to
 from airmerge.plans.merge.update import update_merge
+from airmerge.plans.report.run import REPORTS, report_from_saved
 from airmerge.session import build_session
 from airmerge.sources.archive import InputError
 from airmerge.sources.output import OutputFolder
@@ -29,12 +31,19 @@ def _campaign_run(spark: SparkSession, options: argparse.Namespace) -> CampaignR
 
 
 def _call(job: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Call a job with the options that it takes, refusing input folders that it would ignore."""
+    """Call a job with the options that it takes, refusing those that it would ignore."""
     accepted = inspect.signature(job).parameters
-    for name in ("particle_dir", "lab_dir"):
-        if getattr(options, name) and name not in accepted:
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    for name in ("particle_dir", "lab_dir", "flight", "period", "worst_flag", "bounds_nm"):
+        if name in given and name not in accepted:
             raise SystemExit(f"{job.__name__} does not take --{name.replace('_', '-')}")
-    return job(spark, **{name: value for name, value in vars(options).items() if name in accepted})
+    return job(spark, **{name: value for name, value in given.items() if name in accepted})
+
+
+def _from_saved(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.name not in REPORTS or not options.output_dir:
+        raise SystemExit(f"--from-saved needs an output folder and one of {', '.join(REPORTS)}")
+    return report_from_saved(_campaign_run(spark, options), options.name)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -56,7 +65,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = _call(getattr(jobs, options.name), spark, options)
+    job = getattr(jobs, options.name)
+    result = _from_saved(spark, options) if options.from_saved else _call(job, spark, options)
     if not options.output_dir:
         result.show()
         return
@@ -95,10 +105,10 @@ def _parser() -> argparse.ArgumentParser:
     update = command("update", _update, "update the merge for newly landed files only")
     report = command("report", _report, "save the tables behind the campaign report")
     job = command("job", _job, "run one job, and show or save its result", jobs.__all__)
-    follow = command("follow", _follow, "keep a live table up to date", list(LIVE_JOBS))
+    live = command("follow", _follow, "keep a live table up to date", list(LIVE_JOBS))
 
-    follow.add_argument("inbox_dir", help="folder in which raw files land, a subfolder per table")
-    for sub in (merge, update, report, follow):
+    live.add_argument("inbox_dir", help="folder in which raw files land, a subfolder per table")
+    for sub in (merge, update, report, live):
         sub.add_argument("output_dir")
     job.add_argument("output_dir", nargs="?")
     for sub in (merge, update, report, job):
@@ -108,7 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--stop-after", choices=stages, default=stages[-1])
     merge.add_argument("--rebuild", action="store_true", help="redo finished stages too")
     job.add_argument("--csv", action="store_true", help="save CSV instead of Parquet")
-    follow.add_argument("--every", type=int, metavar="SECONDS", help="keep running")
+    job.add_argument("--from-saved", action="store_true", help="start from the saved merges")
+    job.add_argument("--bounds-nm", type=float, nargs="+", help="size_distributions: the grid")
+    job.add_argument("--flight", help="nox_ticks: only this flight")
+    job.add_argument("--period", type=datetime.fromisoformat, nargs=2, help="nox_ticks: from, to")
+    job.add_argument("--worst-flag", type=int, help="nox_ticks: 0 good, 1 reduced, 2 suspect")
+    live.add_argument("--every", type=int, metavar="SECONDS", help="keep running")
     return parser
 
 

@@ -113,9 +113,12 @@ def learn_air_masses(merged: DataFrame, marks: DataFrame, output: OutputFolder)
 
 
 def air_mass_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    particle_dir: str | None = None,
 ) -> DataFrame:
     """Extend the crew's few marks of background, smoke and stratospheric air to all samples."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, particle_dir)
     marks = campaign.archive.table("air_mass_labels")
     return learn_air_masses(campaign.merged, marks, OutputFolder(spark, output_dir))

@@ -85,21 +85,25 @@ def stack_compounds(canisters: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def canister_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def canister_locations(spark: SparkSession, data_dir: str, lab_dir: str | None = None) -> DataFrame:
     """Place each canister in the study regions, and number the bottles per flight and region."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, lab_dir=lab_dir)
     return locate_bottles(merge_canisters(campaign.lab, campaign.core), campaign.regions)
 
 
-def canister_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def canister_composition(
+    spark: SparkSession, data_dir: str, lab_dir: str | None = None
+) -> DataFrame:
     """Give the stacked composition of every numbered bottle."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, lab_dir=lab_dir)
     return stack_compounds(merge_canisters(campaign.lab, campaign.core), campaign.regions)
 
 
-def canister_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+def canister_variables(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None, lab_dir: str | None = None
+) -> DataFrame:
     """List each canister's compounds and in-flight tracers in long form, tagged by ``kind``."""
-    canisters = Campaign(spark, data_dir).canisters
+    canisters = Campaign(spark, data_dir, particle_dir, lab_dir).canisters
     compounds = compounds_of(canisters)
     ids = ["sample_id", "flight_id", "alt_gin"]
     kind = tag_variables("name", compounds).alias("kind")
@@ -134,6 +138,8 @@ def correlate_with_tracers(canisters: DataFrame) -> DataFrame:
     )
 
 
-def voc_tracer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def voc_tracer_correlation(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None, lab_dir: str | None = None
+) -> DataFrame:
     """Relate each organic compound to the in-flight tracers of smoke and stratospheric air."""
-    return correlate_with_tracers(Campaign(spark, data_dir).canisters)
+    return correlate_with_tracers(Campaign(spark, data_dir, particle_dir, lab_dir).canisters)

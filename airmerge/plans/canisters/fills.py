@@ -18,9 +18,11 @@ from airmerge.plans.campaign import Campaign
 NATIVE_CORE_CHANNELS = ("ALT_GIN", "O3_TECO")
 
 
-def canister_nested_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def canister_nested_buckets(
+    spark: SparkSession, data_dir: str, lab_dir: str | None = None
+) -> DataFrame:
     """Nest under each laboratory line the 10 s rows of its fill, to show how the air varied."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, lab_dir=lab_dir)
     nested = aggregate_over_intervals(
         campaign.lab.select("sample_id", *FILL),
         campaign.core,
@@ -42,12 +44,14 @@ def canister_nested_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def canister_native_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def canister_native_means(
+    spark: SparkSession, data_dir: str, lab_dir: str | None = None
+) -> DataFrame:
     """Average full-rate altitude, ozone, NO and NO2 over each exact fill.
 
     Unlike the means of 10 s buckets, these also exist for fills that contain no bucket's start.
     """
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, lab_dir=lab_dir)
     core_names = " ".join(f"WHEN '{name}' THEN '{name.lower()}'" for name in NATIVE_CORE_CHANNELS)
     core = (
         campaign.files.keep(campaign.archive.table("core_readings"))
@@ -100,7 +104,9 @@ def audit_labels(samples: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def canister_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def canister_label_audit(
+    spark: SparkSession, data_dir: str, lab_dir: str | None = None
+) -> DataFrame:
     """Check the hand-typed flight and fill times of every laboratory line."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, lab_dir=lab_dir)
     return audit_labels(campaign.lab, campaign.manifest.flights)

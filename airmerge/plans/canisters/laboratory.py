@@ -18,10 +18,10 @@ CANISTER_KEYS = ("swas_case", "swas_bottle", "start_sample_date_time")
 DELIVERIES = 2
 
 
-def lab_species_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def lab_species_long(spark: SparkSession, data_dir: str, lab_dir: str | None = None) -> DataFrame:
     """List the laboratory's results as one row per line and species, whatever their flag."""
-    lines = unpivot_lab_columns(Campaign(spark, data_dir).lab, ["sample_id", "flight"])
-    return lines.selectExpr(
+    samples = Campaign(spark, data_dir, lab_dir=lab_dir).lab
+    return unpivot_lab_columns(samples, ["sample_id", "flight"]).selectExpr(
         "sample_id",
         "species",
         "lower(flight) AS flight_id",
@@ -32,13 +32,15 @@ def lab_species_long(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lab_file_stack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lab_file_stack(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lab_dir: str | None = None
+) -> DataFrame:
     """Export the laboratory's lines as CSV, and stack those files into one typed table again.
 
     Like the laboratory's own files, each export has columns only for the species that it reports.
     They are kept as ``lab_exports``.
     """
-    samples = Campaign(spark, data_dir).lab
+    samples = Campaign(spark, data_dir, lab_dir=lab_dir).lab
     species = lab_species(samples.columns)
     optional = [[one + ending for ending in SPECIES_COLUMNS] for one in species]
     exports = OutputFolder(spark, output_dir).files("lab_exports")
@@ -72,11 +74,15 @@ def merge_lab_delivery(delivery: DataFrame, output: OutputFolder) -> None:
 
 
 def canister_reanalysis_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    lab_dir: str | None = None,
 ) -> DataFrame:
     """Load all laboratory files, in several deliveries, and return each canister's latest line."""
     output = OutputFolder(spark, output_dir)
-    lines = Campaign(spark, data_dir).lab.selectExpr(
+    lines = Campaign(spark, data_dir, lab_dir=lab_dir).lab.selectExpr(
         "*", f"pmod(xxhash64(lab_file), {deliveries}) AS _delivery"
     )
     for delivery in range(deliveries):

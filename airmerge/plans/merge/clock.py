@@ -78,6 +78,8 @@ def measure_coverage(merged: DataFrame) -> DataFrame:
     return unpivot_compound(flights, ["flight_id"], "instrument", INSTRUMENT_CHANNELS, measures)
 
 
-def instrument_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def instrument_coverage(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None
+) -> DataFrame:
     """Show which instruments have data on which flights, and for what share of each."""
-    return measure_coverage(Campaign(spark, data_dir).merged)
+    return measure_coverage(Campaign(spark, data_dir, particle_dir).merged)

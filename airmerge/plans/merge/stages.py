@@ -230,11 +230,14 @@ def canister_merge(
 
 
 def merge_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    particle_dir: str | None = None,
 ) -> DataFrame:
     """Publish the merged table as CSV, and return what a reader of those files gets."""
     export = OutputFolder(spark, output_dir).csv(MERGE.name)
-    export.publish(Campaign(spark, data_dir).merged)
+    export.publish(Campaign(spark, data_dir, particle_dir).merged)
     return export.read()
 
 

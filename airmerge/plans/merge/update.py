@@ -112,14 +112,17 @@ def first_landed(listing: DataFrame) -> DataFrame:
 
 
 def merge_revision_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    particle_dir: str | None = None,
 ) -> DataFrame:
     """Merge each flight's first files, then update that table with all that landed later.
 
     The result equals a full rebuild. ``in_first_load`` marks the buckets that users of the first
     release already had.
     """
-    campaign, output = Campaign(spark, data_dir), OutputFolder(spark, output_dir)
+    campaign, output = Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir)
     early = campaign.using(listing=first_landed(campaign.listing))
     stages = [*MERGE.after, MERGE]
     CampaignRun(early, output).build_stages(stages, redo=stages)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airmerge.functions.atmosphere import flag_below_lod
 from airmerge.functions.sql import named
-from airmerge.instruments.nox import GOOD, REDUCED, SERIES, TICK_SECONDS
+from airmerge.instruments.nox import GOOD, REDUCED, SERIES, SUSPECT, TICK_SECONDS, screened_ticks
 from airmerge.operators.density import grouped_density
 from airmerge.operators.resample import resample, resample_weighted, uncertain_means
 from airmerge.operators.reshape import unpivot_compound
@@ -24,13 +26,26 @@ QUALITY_LEVELS = {
 RECOVERY_PERIODS_MS = (100, 1000, 10000, 60000)
 
 
-def nox_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def nox_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    flight: str | None = None,
+    period: Sequence[datetime] | None = None,
+    worst_flag: int = SUSPECT,
+) -> DataFrame:
     """Turn airborne NO and NO2 readings into 0.1 s measurements.
 
-    Invalid ticks are dropped. Reduced-quality and suspect ones stay, with their flag. ``mr`` is
-    ``mr_raw`` without the spikes beyond a million pptv.
+    Ticks with a flag above ``worst_flag`` are dropped; by default reduced-quality and suspect ones
+    stay. ``mr`` is ``mr_raw`` without the spikes beyond a million pptv. A ``flight`` and a closed
+    ``period`` select an excerpt in the scan itself. Times without a zone are UTC.
     """
-    return Campaign(spark, data_dir).ticks
+    readings = Campaign(spark, data_dir).airborne("nox_readings")
+    if flight is not None:
+        readings = readings.where(F.col("flight_id") == flight)
+    if period is not None:
+        start, end = (time if time.tzinfo else time.replace(tzinfo=UTC) for time in period)
+        readings = readings.where(F.col("ts").between(start, end))
+    return screened_ticks(readings, worst_flag)
 
 
 def nox_weighted_resample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -33,34 +34,47 @@ FOLLOWED_DIAMETERS_NM = (10, 20, 50, 100, 200, 500, 1000)
 SCAN_LIFETIME_SECONDS = 60
 
 
-def _common_bins() -> Column:
-    return bins_from_lower_bounds(f"array({literals(COMMON_BOUNDS_NM)})")
+def _bins(bounds_nm: Sequence[float] = COMMON_BOUNDS_NM) -> Column:
+    if len(bounds_nm) < 2 or any(low >= high for low, high in pairwise([0, *bounds_nm])):
+        raise ValueError("a size grid needs two or more positive, rising bounds")
+    return bins_from_lower_bounds(f"array({literals(bounds_nm)})")
 
 
 def size_distributions(
-    spark: SparkSession, data_dir: str, particle_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    particle_dir: str | None = None,
+    bounds_nm: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Regrid every usable scan onto its file's own bins, since diameters drift between scans."""
-    return regrid_scans(Campaign(spark, data_dir, particle_dir).scans)
+    """Regrid every usable scan onto its file's own bins, since diameters drift between scans.
+
+    With ``bounds_nm``, all scans go onto the bins between those diameters instead.
+    """
+    bins = None if bounds_nm is None else _bins(bounds_nm)
+    return regrid_scans(Campaign(spark, data_dir, particle_dir).scans, bins)
 
 
-def size_common_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_common_grid(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None
+) -> DataFrame:
     """Regrid all scans onto twelve bins from 10 to 1000 nm, so that flights can be compared."""
-    return regrid_scans(Campaign(spark, data_dir).scans, _common_bins()).drop("width")
+    return regrid_scans(Campaign(spark, data_dir, particle_dir).scans, _bins()).drop("width")
 
 
-def size_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_curve_points(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None
+) -> DataFrame:
     """Follow the particle count at seven fixed diameters from scan to scan."""
-    points = counts_at(Campaign(spark, data_dir).scans, FOLLOWED_DIAMETERS_NM)
+    points = counts_at(Campaign(spark, data_dir, particle_dir).scans, FOLLOWED_DIAMETERS_NM)
     return points.select(*SCAN_KEYS, "diameter_nm", "seconds", "n_at")
 
 
-def size_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_moments(spark: SparkSession, data_dir: str, particle_dir: str | None = None) -> DataFrame:
     """Reduce each scan to totals and typical sizes.
 
     ``total_ratio`` compares the summed number with the total that the instrument itself reported.
     """
-    return with_moments(Campaign(spark, data_dir).scans).selectExpr(
+    return with_moments(Campaign(spark, data_dir, particle_dir).scans).selectExpr(
         *SCAN_KEYS,
         "total_number",
         "surface",
@@ -71,9 +85,9 @@ def size_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def size_mode_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_mode_fit(spark: SparkSession, data_dir: str, particle_dir: str | None = None) -> DataFrame:
     """Describe each scan by up to three log-normal modes, as aerosol models do."""
-    return fit_modes(Campaign(spark, data_dir).scans, SCAN_KEYS)
+    return fit_modes(Campaign(spark, data_dir, particle_dir).scans, SCAN_KEYS)
 
 
 def with_latest_scan(
@@ -97,9 +111,11 @@ def with_latest_scan(
     )
 
 
-def size_scan_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_scan_merge(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None
+) -> DataFrame:
     """Put the slow size scans on the 10 s clock, each standing for up to a minute."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, particle_dir)
     return with_latest_scan(
         campaign.core.select(*CLOCK_KEYS, "alt_gin"),
         with_moments(campaign.scans),
@@ -108,13 +124,15 @@ def size_scan_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def size_altitude_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_altitude_profile(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None
+) -> DataFrame:
     """Give the typical size distribution of each altitude band, weighted by time spent there."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, particle_dir)
     bands = campaign.core.where("alt_gin IS NOT NULL").select(
         *CLOCK_KEYS, round_band("alt_gin", ALTITUDE_BAND_M).alias("alt_band")
     )
-    gridded = with_bin_means(campaign.scans, _common_bins())
+    gridded = with_bin_means(campaign.scans, _bins())
     sampled = with_latest_scan(bands, gridded, campaign.manifest, ["means"])
     values = materialize(sampled.where("path IS NOT NULL")).selectExpr(
         "alt_band", *SCAN_KEYS, "posexplode(means) AS (_index, n_out)"

@@ -41,9 +41,9 @@ def plume_buckets(black_carbon: DataFrame, *instruments: DataFrame) -> DataFrame
     return session_ids(merge_instruments(enhanced, *instruments), ["flight_id"], BUCKET, "plume_no")
 
 
-def smoke_plumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoke_plumes(spark: SparkSession, data_dir: str, particle_dir: str | None = None) -> DataFrame:
     """Find the smoke plumes that each flight crossed, and measure their size and organic load."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, particle_dir)
     plumes = describe_stretches(
         plume_buckets(campaign.black_carbon, campaign.aerosol),
         ["flight_id", "plume_no"],
@@ -54,13 +54,15 @@ def smoke_plumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return plumes.where(f"n_buckets >= {MIN_PLUME_BUCKETS}").drop("plume_no")
 
 
-def plume_enhancement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def plume_enhancement_ratios(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None
+) -> DataFrame:
     """Measure how much each tracer rises per unit of black carbon across each smoke plume.
 
     Dilution lowers both alike, so the slope describes the fire and the smoke's age rather than how
     thick the plume was where the aircraft met it.
     """
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, particle_dir)
     buckets = plume_buckets(campaign.black_carbon, campaign.aerosol, campaign.gas)
     plume = ["flight_id", "plume_no"]
     soot = "IF(value IS NULL, NULL, mass_bc_ugm3)"
@@ -77,7 +79,10 @@ def plume_enhancement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aerosol_source_factors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    particle_dir: str | None = None,
 ) -> DataFrame:
     """Split each complete aerosol sample between two sources of fixed composition.
 
@@ -85,7 +90,7 @@ def aerosol_source_factors(
     saved as ``aerosol_factor_profiles``. Negative readings count as zero.
     """
     samples = materialize(
-        Campaign(spark, data_dir)
+        Campaign(spark, data_dir, particle_dir)
         .aerosol.dropna(subset=list(FACTOR_SPECIES))
         .selectExpr(*CLOCK_KEYS, *(f"greatest({name}, 0D) AS {name}" for name in FACTOR_SPECIES))
     )

@@ -11,46 +11,77 @@ from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.plans.canisters.compounds import locate_bottles, stack_compounds
 from airmerge.plans.merge.stages import CANISTERS, MANIFEST, MERGE, CampaignRun
-from airmerge.plans.nox.geography import timed_level_samples
+from airmerge.plans.nox.geography import (
+    mixing_ratio_density,
+    summarise_by_region_and_band,
+    timed_level_samples,
+    valid_level_samples,
+)
 from airmerge.plans.report.series import (
     compare_resolutions,
     detection_series,
     high_altitude_series,
     labelled_series,
     particle_instrument_series,
+    profile_by_altitude,
 )
 from airmerge.plans.tracks.lines import altitude_lines, region_lines
+from airmerge.plans.tracks.sampling import find_level_legs, find_visits
 from airmerge.session import concurrently
 from airmerge.sources.output import OutputFolder
 
 REPORT_FOLDER = "report"
 
+# How each table follows from a campaign and its reported track.
+FLIGHT_REPORTS = {
+    "region_level_samples": lambda campaign, track: timed_level_samples(track, campaign.regions),
+    "canister_locations": lambda campaign, _: locate_bottles(campaign.canisters, campaign.regions),
+    "canister_composition": lambda campaign, _: stack_compounds(
+        campaign.canisters, campaign.regions
+    ),
+    "lod_comparison": lambda campaign, track: compare_resolutions(
+        campaign.reported(campaign.ticks), track
+    ),
+    "flight_overview": lambda _, track: labelled_series(track),
+    "stratosphere_series": lambda _, track: high_altitude_series(track),
+    "particle_series": lambda _, track: particle_instrument_series(track),
+    "tracks_by_altitude": lambda _, track: altitude_lines(track),
+    "tracks_by_region": lambda campaign, track: region_lines(track, campaign.regions),
+    "nox_detection_series": lambda _, track: detection_series(track),
+}
+REPORTS = {
+    **FLIGHT_REPORTS,
+    "region_altitude_density": lambda campaign, track: mixing_ratio_density(
+        valid_level_samples(track, campaign.regions)
+    ),
+    "region_altitude_summary": lambda campaign, track: summarise_by_region_and_band(
+        valid_level_samples(track, campaign.regions)
+    ),
+    "region_visits": lambda campaign, track: find_visits(track, campaign.regions),
+    "level_legs": lambda _, track: find_level_legs(track),
+    "vertical_profiles": lambda _, track: profile_by_altitude(track),
+}
+
+
+def report_from_saved(run: CampaignRun, name: str) -> DataFrame:
+    """Give one of ``REPORTS`` from the merges as they are saved, without rebuilding anything."""
+    campaign = run.saved(MANIFEST, MERGE, *([CANISTERS] if name.startswith("canister") else []))
+    return REPORTS[name](campaign, campaign.track(campaign.merged))
+
 
 def save_reports(campaign: Campaign, output: OutputFolder) -> dict[str, DataFrame]:
-    """Save the report tables under ``report/``, filed by flight, and return them as saved.
+    """Save the per-flight tables under ``report/``, filed by flight, and return them as saved.
 
     The campaign's merges are read by every table, so it should have them as saved tables.
     """
-    track, ticks = campaign.track(campaign.merged), campaign.reported(campaign.ticks)
-    canisters, regions = campaign.canisters, campaign.regions
-    reports = {
-        "region_level_samples": lambda: timed_level_samples(track, regions),
-        "canister_locations": lambda: locate_bottles(canisters, regions),
-        "canister_composition": lambda: stack_compounds(canisters, regions),
-        "lod_comparison": lambda: compare_resolutions(ticks, track),
-        "flight_overview": lambda: labelled_series(track),
-        "stratosphere_series": lambda: high_altitude_series(track),
-        "particle_series": lambda: particle_instrument_series(track),
-        "tracks_by_altitude": lambda: altitude_lines(track),
-        "tracks_by_region": lambda: region_lines(track, regions),
-        "nox_detection_series": lambda: detection_series(track),
-    }
+    track = campaign.track(campaign.merged)
 
     def save(name: str) -> DataFrame:
-        return output.table(f"{REPORT_FOLDER}/{name}").replace_by_flight(reports[name]())
+        rows = FLIGHT_REPORTS[name](campaign, track)
+        return output.table(f"{REPORT_FOLDER}/{name}").replace_by_flight(rows)
 
-    saved = concurrently(campaign.spark, (partial(save, name) for name in reports))
-    return dict(zip(reports, saved))
+    saved = concurrently(campaign.spark, (partial(save, name) for name in FLIGHT_REPORTS))
+    return dict(zip(FLIGHT_REPORTS, saved))
 
 
 def report_run(

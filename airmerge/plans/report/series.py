@@ -90,9 +90,11 @@ def particle_instrument_series(track: DataFrame) -> DataFrame:
     )
 
 
-def particle_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def particle_series(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None
+) -> DataFrame:
     """Give aerosol composition and black carbon beside altitude, flight by flight."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, particle_dir)
     track = campaign.track(campaign.core, campaign.aerosol, campaign.black_carbon)
     return particle_instrument_series(track)
 
@@ -146,7 +148,9 @@ def profile_by_altitude(track: DataFrame, channels: Sequence[str] = PROFILE_CHAN
     )
 
 
-def vertical_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertical_profiles(
+    spark: SparkSession, data_dir: str, particle_dir: str | None = None
+) -> DataFrame:
     """Give campaign-wide vertical profiles of gases and particles, as quartiles per 200 m."""
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, particle_dir)
     return profile_by_altitude(campaign.track(campaign.merged))

@@ -61,14 +61,14 @@ def tracks_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_lines(campaign.reported(campaign.core), campaign.regions)
 
 
-def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_layers(spark: SparkSession, data_dir: str, lab_dir: str | None = None) -> DataFrame:
     """Give everything that the campaign's maps draw as well-known text, for use in a GIS.
 
     The layers are ``region`` outlines, ``altitude_track`` and ``region_track`` lines, and
     ``canister`` points. Lines are cut at the end of each UTC ``day``. ``feature`` tells a layer's
     shapes of one flight and day apart, and ``style`` is what a map would colour them by.
     """
-    campaign = Campaign(spark, data_dir)
+    campaign = Campaign(spark, data_dir, lab_dir=lab_dir)
     core = materialize(campaign.core.select(*CLOCK_KEYS, "lon_gin", "lat_gin", "alt_gin"))
     track = campaign.track(core).withColumn("day", utc_date("ts"))
     by_altitude = altitude_lines(track, ["day"]).where("size(lons) > 0")

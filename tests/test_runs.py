@@ -160,3 +160,40 @@ def test_the_command_line_lists_and_saves_jobs(spark, awkward_dir, tmp_path, cap
     assert main(["job", "flight_manifest", awkward_dir, str(tmp_path), "--csv"]) == 0
     saved = OutputFolder(spark, tmp_path).csv("results/flight_manifest").read()
     assert_matches_statement(saved, "flight_manifest", awkward_dir)
+
+
+def test_a_report_table_comes_from_the_saved_merge_alone(spark, awkward_dir, tmp_path):
+    start(spark, awkward_dir, tmp_path).build_stages(STAGES[:-1])
+    lookups = {name: awkward_tables()[name] for name in ("flight_list", "region_vertices")}
+    bare = write_archive(tmp_path / "without readings", lookups)
+    assert main(["job", "region_altitude_summary", bare, str(tmp_path), "--from-saved"]) == 0
+    saved = OutputFolder(spark, tmp_path).table("results/region_altitude_summary").read()
+    assert_matches_statement(saved, "region_altitude_summary", awkward_dir)
+
+
+def test_an_excerpt_of_ticks_is_selected_in_the_scan(spark, awkward_dir, capsys):
+    excerpt = jobs.nox_ticks(spark, awkward_dir, "a1", (at(35500), at(35601)), worst_flag=0)
+    expected = [
+        tuple(row.values())
+        for row in stated("nox_ticks", awkward_dir).to_pylist()
+        if row["flight_id"] == "a1" and at(35500) <= row["ts"] <= at(35601) and row["flag"] == 0
+    ]
+    assert len(expected) > 20
+    assert_rows(excerpt.drop("ts"), [(flight, *rest) for flight, _, *rest in expected])
+    excerpt.explain("formatted")
+    pushed = capsys.readouterr().out.split("nox_readings.parquet")[1].splitlines()[1]
+    assert "EqualTo(flight_id,a1)" in pushed and "LessThanOrEqual(ts," in pushed
+
+
+def test_the_command_line_takes_a_size_grid_and_a_laboratory_folder(spark, awkward_dir, tmp_path):
+    (tmp_path / "lab").mkdir()
+    (tmp_path / "lab" / "a.csv").write_text("flight,ethane_ppb_v,ethane_flag\nK1,2,0")
+
+    def result(name, *options):
+        assert main(["job", name, awkward_dir, str(tmp_path), *options]) == 0
+        return OutputFolder(spark, tmp_path).table(f"results/{name}").read()
+
+    bins = result("size_distributions", "--bounds-nm", "10", "100", "1000")
+    assert_rows(bins.select("diameter_start", "diameter_end").distinct(), [(1.0, 2.0), (2.0, 3.0)])
+    lines = result("lab_species_long", "--lab-dir", str(tmp_path / "lab"))
+    assert_rows(lines.select("species", "value"), [("ethane", 2.0)])
