@@ -26,25 +26,6 @@ def _key(keys: Sequence[str]) -> Column:
     return F.struct(*keys).alias("_key")
 
 
-def _windows(keys: Sequence[str], order: str) -> tuple[str, str]:
-    """Specify the window inside a chunk and the window across the ends of a key's chunks."""
-    by_key = ", ".join(keys)
-    return (
-        f"PARTITION BY {by_key}, _chunk ORDER BY {order}",
-        f"PARTITION BY {by_key}, _lane ORDER BY {order}",
-    )
-
-
-def _mark_ends(chunked: DataFrame, inside: str, depth: int, **columns: str) -> DataFrame:
-    """Mark the first and last ``depth`` rows of each chunk and put them all in the null lane."""
-    marks = named(
-        _head=f"lag(_chunk, {depth}) OVER ({inside}) IS NULL",
-        _tail=f"lead(_chunk, {depth}) OVER ({inside}) IS NULL",
-        **columns,
-    )
-    return chunked.select("*", *marks).selectExpr("*", "IF(_head OR _tail, NULL, _chunk) AS _lane")
-
-
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -56,7 +37,8 @@ def with_neighbours(
     ``neighbours`` maps a new column to an expression and a row offset: -1 is the row before and 1
     the row after. Times must be unique within a key.
     """
-    inside, across = _windows(keys, "ts")
+    inside = f"PARTITION BY {', '.join(keys)}, _chunk ORDER BY ts"
+    across = f"PARTITION BY {', '.join(keys)}, _lane ORDER BY ts"
 
     def shifted(name: str, window: str) -> str:
         value, offset = neighbours[name]
@@ -64,8 +46,13 @@ def with_neighbours(
 
     depth = max(abs(offset) for _, offset in neighbours.values())
     chunked = rows.withColumn("_chunk", time_cell("ts", chunk_seconds))
-    within_chunk = {name: shifted(name, inside) for name in neighbours}
-    near = _mark_ends(chunked, inside, depth, **within_chunk)
+    marks = named(
+        _head=f"lag(_chunk, {depth}) OVER ({inside}) IS NULL",
+        _tail=f"lead(_chunk, {depth}) OVER ({inside}) IS NULL",
+        **{name: shifted(name, inside) for name in neighbours},
+    )
+    # The rows at the ends of all of a key's chunks meet in the null lane.
+    near = chunked.select("*", *marks).selectExpr("*", "IF(_head OR _tail, NULL, _chunk) AS _lane")
     mended = {
         name: F.expr(f"IF({'_head' if offset < 0 else '_tail'}, {shifted(name, across)}, {name})")
         for name, (_, offset) in neighbours.items()
@@ -93,9 +80,10 @@ def _count_starts(
     counts the starts after a chunk's first row, and the chunk's last row serves as its summary.
     """
     inside = "PARTITION BY _key, _chunk ORDER BY ts"
+    within = starts(f"lag({value}) OVER ({inside})", value)
     local = materialize(
         rows.select("*", _key(keys), time_cell("ts", chunk_seconds).alias("_chunk"))
-        .selectExpr("*", f"{starts(f'lag({value}) OVER ({inside})', value)} AS _starts")
+        .selectExpr("*", f"lag(_chunk) OVER ({inside}) IS NOT NULL AND {within} AS _starts")
         .selectExpr(
             "*",
             f"count_if(_starts) OVER ({inside} {_SO_FAR}) AS _local",

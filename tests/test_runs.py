@@ -15,7 +15,7 @@ from airmerge.sources.output import OutputFolder
 from airmerge.sources.schemas import RAW_TABLES
 from airmerge.sources.storage import Location
 from tests.awkward_archive import awkward_tables, write_archive
-from tests.support import assert_matches_statement, assert_rows, stated, stopping_at, write_rows
+from tests.support import assert_matches_statement, assert_rows, at, stated, stopping_at, write_rows
 
 
 def start(spark, data_dir, output_dir):

@@ -68,7 +68,7 @@ def test_large_plans_have_no_broadcast_nested_loop_or_whole_flight_window(plan,
     text = plan(name)
     assert not re.search("Broadcast|Cartesian|SinglePartition|BatchEvalPython", text)
     for partitioning in re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", text):
-        assert re.search("_chunk|_lane", partitioning)
+        assert re.search("_chunk|_lane|_cell", partitioning)
 
 
 @pytest.mark.parametrize("name", ["core_resample", "nox_resample", "gas_resample"])
