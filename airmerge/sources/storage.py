@@ -23,6 +23,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_scratch = False
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -95,8 +96,15 @@ class Location:
         """Make a new folder in the shared checkpoint folder. It goes when the application ends."""
         folder = cls(spark, f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}").make_folder()
         folder._system.deleteOnExit(folder._hadoop_path)
+        folder._is_scratch = True
         return folder
 
+    def release(self) -> None:
+        """Delete a folder that :meth:`scratch` made, without waiting for the application to end."""
+        if not self._is_scratch:
+            raise ValueError(f"{self.path} is not a scratch folder of this run")
+        self._system.delete(self._hadoop_path, True)
+
 
 @dataclass(frozen=True)
 class Version:
