@@ -128,99 +128,4 @@ from airmerge.streaming.replay import (
     stream_region_coverage,
 )
 
-__all__ = [
-    "flight_manifest",
-    "archive_completeness",
-    "revision_diff",
-    "readings_validation",
-    "channel_dropouts",
-    "approx_channel_quantiles",
-    "core_resample",
-    "nox_resample",
-    "gas_resample",
-    "core_gap_fill",
-    "instrument_coverage",
-    "tidy_aerosol",
-    "tidy_black_carbon",
-    "campaign_merge",
-    "canister_merge",
-    "merge_csv_export",
-    "campaign_run",
-    "merge_revision_upsert",
-    "particle_file_catalog",
-    "aerosol_file_read",
-    "black_carbon_file_read",
-    "size_scan_read",
-    "flight_relabel_audit",
-    "size_distributions",
-    "size_common_grid",
-    "size_curve_points",
-    "size_moments",
-    "size_mode_fit",
-    "size_scan_merge",
-    "size_altitude_profile",
-    "smoke_plumes",
-    "plume_enhancement_ratios",
-    "aerosol_source_factors",
-    "canister_locations",
-    "canister_composition",
-    "canister_variables",
-    "voc_tracer_correlation",
-    "canister_nested_buckets",
-    "canister_native_means",
-    "canister_label_audit",
-    "lab_species_long",
-    "lab_file_stack",
-    "canister_reanalysis_upsert",
-    "nox_ticks",
-    "nox_weighted_resample",
-    "nox_quality_levels",
-    "lod_recovery",
-    "approx_tick_density",
-    "region_level_samples",
-    "region_altitude_density",
-    "region_altitude_summary",
-    "double_flight_comparison",
-    "nox_altitude_regression",
-    "nox_grid_map",
-    "nox_hotspot_clusters",
-    "nox_two_sample_deviation",
-    "nox_despike",
-    "nox_clipped_background",
-    "inlet_lag",
-    "lag_corrected_gas",
-    "nox_geolocate",
-    "nox_plot_envelope",
-    "region_assignment",
-    "tracks_by_altitude",
-    "tracks_by_region",
-    "map_layers",
-    "position_fixes",
-    "flight_statistics",
-    "track_simplify",
-    "approx_airspace_coverage",
-    "region_visits",
-    "level_legs",
-    "altitude_bin_occupancy",
-    "repeat_pass_matches",
-    "report_run",
-    "report_base",
-    "flight_overview",
-    "stratosphere_series",
-    "particle_series",
-    "nox_detection_series",
-    "lod_comparison",
-    "vertical_profiles",
-    "air_mass_clusters",
-    "air_mass_classifier",
-    "stratospheric_flags",
-    "stratospheric_episodes",
-    "methane_threshold_fit",
-    "stream_core_resample",
-    "stream_nox_detection",
-    "stream_particle_ingest",
-    "stream_instrument_join",
-    "stream_current_files",
-    "stream_airborne_sessions",
-    "stream_region_coverage",
-]
+__all__ = [name for name in dir() if not name.startswith("_")]

@@ -81,12 +81,6 @@ def has_any_value(columns: Sequence[str]) -> str:
     return f"count(coalesce({', '.join(columns)})) > 0"
 
 
-def groups_with_data(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Keep the groups in which at least one of ``columns`` has a value somewhere."""
-    marked = with_group_aggregates(rows, keys, {"_has_data": has_any_value(columns)})
-    return marked.where("_has_data").drop("_has_data")
-
-
 def merge_instruments(
     clock: DataFrame, *instruments: DataFrame, keys: Sequence[str] = CLOCK_KEYS
 ) -> DataFrame:

@@ -45,9 +45,11 @@ def uncertain_means(where: str = "true") -> dict[str, str]:
     }
 
 
-def resample_uncertain(rows: DataFrame, keys: Sequence[str], seconds: float = BUCKET) -> DataFrame:
+def resample_uncertain(
+    rows: DataFrame, keys: Sequence[str], seconds: float = BUCKET, where: str = "true"
+) -> DataFrame:
     """Combine measurements per bucket by :func:`uncertain_means`."""
-    return resample(rows, keys, seconds, **uncertain_means())
+    return resample(rows, keys, seconds, **uncertain_means(where))
 
 
 def resample_weighted(rows: DataFrame, keys: Sequence[str], seconds: float = BUCKET) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Moving between long and wide tables, and tidying column names."""
+"""Moving between long and wide tables, and choosing columns."""
 
 from __future__ import annotations
 
@@ -23,23 +23,6 @@ def select_columns(
     return rows.selectExpr(*(quoted(name) for name in wanted if name not in without))
 
 
-def normalize_columns(
-    rows: DataFrame, remove: Sequence[str] = (), rename_containing: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Put column names in snake case, after taking out the first occurrence of each token.
-
-    A name that then contains a key of ``rename_containing`` is replaced by that key's value.
-    """
-
-    def clean(name: str) -> str:
-        for token in remove:
-            name = name.replace(token, "", 1)
-        name = re.sub("[^a-z0-9]+", "_", name.lower()).strip("_")
-        return next((new for part, new in (rename_containing or {}).items() if part in name), name)
-
-    return rows.toDF(*map(clean, rows.columns))
-
-
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null there."""
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tables)

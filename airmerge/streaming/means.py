@@ -12,7 +12,7 @@ from airmerge.instruments.core import MERGED_CHANNELS, resample_core
 from airmerge.instruments.gas import GASES, calibrated_readings
 from airmerge.instruments.particles import assign_flights
 from airmerge.operators.joins import CLOCK_KEYS
-from airmerge.operators.resample import resample, uncertain_means
+from airmerge.operators.resample import resample, resample_uncertain
 from airmerge.operators.reshape import split_name, to_long, union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.sources.output import OutputFolder
@@ -69,7 +69,7 @@ def live_particle_means(campaign: Campaign, inbox: Inbox, output: OutputFolder)
 
 def _detection_changes(ticks: DataFrame, table: LiveTable) -> DataFrame:
     """Recompute whole buckets. One that has lost its last valid tick is removed."""
-    buckets = resample(nox.mask_spikes(ticks), nox.SERIES, **uncertain_means(nox.admitted()))
+    buckets = resample_uncertain(nox.mask_spikes(ticks), nox.SERIES, where=nox.admitted())
     return buckets.withColumn("below_lod", flag_below_lod()).selectExpr(
         *table.keys, "n_ticks", *nox.MEASURES, "below_lod", f"n_ticks = 0 AS {REMOVED}"
     )

@@ -8,11 +8,9 @@ from tests.support import assert_rows, at
 NAN = float("nan")
 
 
-def test_columns_are_chosen_and_cleaned_by_name(table):
-    rows = table("`AMS secs_export` INT, Org_K1_export INT, no_mr INT, no_flag INT", [])
-    cleaned = reshape.normalize_columns(rows, ["_export"], {"secs": "seconds"})
-    assert cleaned.columns == ["seconds", "org_k1", "no_mr", "no_flag"]
-    chosen = reshape.select_columns(cleaned, ["seconds"], ["no_"], without=["no_flag", "absent"])
+def test_columns_are_chosen_by_name(table):
+    rows = table("seconds INT, org_k1 INT, no_mr INT, no_flag INT", [])
+    chosen = reshape.select_columns(rows, ["seconds"], ["no_"], without=["no_flag", "absent"])
     assert chosen.columns == ["seconds", "no_mr"]
 
 
@@ -123,4 +121,5 @@ def test_keys_filter_alike_as_a_list_or_a_join(table, max_listed):
 def test_groups_with_any_value_are_kept_whole(table):
     kept = [(1, at(0), None, None), (1, at(1), None, 5)]
     rows = table("k INT, ts TIMESTAMP, a INT, b INT", [*kept, (2, at(0), None, None)])
-    assert_rows(joins.groups_with_data(rows, ["k"], ["a", "b"]), kept)
+    marked = joins.with_group_aggregates(rows, ["k"], {"filled": joins.has_any_value(["a", "b"])})
+    assert_rows(marked.where("filled").drop("filled"), kept)
