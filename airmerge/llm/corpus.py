@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ DOCUMENT_KEY = "named_struct('unnamed', doc_id IS NULL, 'id', doc_id, 'hash', xx
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 1 << 52
+_WORKING_FOLDERS: ContextVar[list[Location]] = ContextVar("working_folders")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,7 +32,9 @@ def stage(rows: DataFrame) -> DataFrame:
     freed at once, so a long job needs disk only for its largest step.
     """
     spark = rows.sparkSession
-    path = (Location.scratch(spark) / "rows").path
+    folder = Location.scratch(spark)
+    _WORKING_FOLDERS.get([]).append(folder)
+    path = (folder / "rows").path
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
@@ -37,6 +44,24 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def staged_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step stage its result, and then delete the tables that it staged on the way."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        token = _WORKING_FOLDERS.set(folders := [])
+        try:
+            rows = step(*arguments, **options)
+        finally:
+            _WORKING_FOLDERS.reset(token)
+        result = stage(rows)
+        for folder in folders:
+            folder.release()
+        return result
+
+    return run
+
+
 def boxed(rows: DataFrame, *working: str) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no working column can clash."""
     return rows.selectExpr("struct(*) AS row", *working)

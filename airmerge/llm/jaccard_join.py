@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from airmerge.functions.sql import named
 from airmerge.llm.components import least_reachable, with_leaders, with_roots
-from airmerge.llm.corpus import DOCUMENT_KEY, join_documents, stage, unboxed
+from airmerge.llm.corpus import DOCUMENT_KEY, join_documents, stage, staged_result, unboxed
 from airmerge.llm.count_tree import merge_similar
 from airmerge.llm.tiles import all_meetings, deal_into_tiles, ring_meetings
 from airmerge.llm.words import Words, map_texts
@@ -165,6 +165,7 @@ def _join_cells(members: DataFrame, shingles: DataFrame, shingling: _Shingling)
     return least_reachable(links(all_meetings(deal_into_tiles(rest))).union(roots))
 
 
+@staged_result
 def _leaders(docs: DataFrame, threshold: float, n_words: int, tile_sets: int) -> DataFrame:
     """Give, per row, its ``doc`` key, the ``size`` of its set and its component's ``leader``."""
     if not 0 < threshold <= 1 or n_words < 1:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmerge.functions.sql import literal, named
-from airmerge.llm.corpus import DOCUMENT_KEY, join_documents, stage, unboxed
+from airmerge.llm.corpus import DOCUMENT_KEY, join_documents, stage, staged_result, unboxed
 from airmerge.llm.edit_distance import segment_keys, within_edits
 
 SHARD_LINES = 512
@@ -89,6 +89,19 @@ def _near_repeats(suspects: DataFrame, is_close: str) -> DataFrame:
     return settled.union(matched(unsettled, "sequence(1, shards - 1)"))
 
 
+@staged_result
+def _kept_lines(docs: DataFrame, max_edits: int, min_chars: int, shard_lines: int) -> DataFrame:
+    """List, per ``doc`` key, the numbers of the lines that are ``kept``."""
+    is_close = within_edits("line", "size", "other_line", "other_size", max_edits)
+    lines = _distinct_lines(docs, max_edits, min_chars)
+    near = _near_repeats(_suspects(docs, lines, max_edits, shard_lines), is_close)
+    return (
+        lines.join(near.hint("shuffle_hash"), "line_id", "anti")
+        .groupBy("place.doc")
+        .agg(*named(kept="collect_list(place.line_no)"))
+    )
+
+
 def dedup_lines(
     docs: DataFrame, max_edits: int = 2, min_chars: int = 20, shard_lines: int = SHARD_LINES
 ) -> DataFrame:
@@ -106,14 +119,7 @@ def dedup_lines(
     """
     if min_chars <= max_edits:
         raise ValueError("min_chars must exceed max_edits")
-    is_close = within_edits("line", "size", "other_line", "other_size", max_edits)
-    lines = _distinct_lines(docs, max_edits, min_chars)
-    near = _near_repeats(_suspects(docs, lines, max_edits, shard_lines), is_close)
-    kept = (
-        lines.join(near.hint("shuffle_hash"), "line_id", "anti")
-        .groupBy("place.doc")
-        .agg(*named(kept="collect_list(place.line_no)"))
-    )
+    kept = _kept_lines(docs, max_edits, min_chars, shard_lines)
     blank = f"filter(sequence(0, array_size(lines) - 1), i -> btrim(lines[i], {_BLANKS}) = '')"
     return unboxed(
         join_documents(docs, kept, "left")
