@@ -11,7 +11,17 @@ from airmerge.llm.edit_distance import segment_keys, within_edits
 
 SHARD_LINES = 512
 
-_BLANKS = literal(" \t\v\f\r")
+_BLANKS = " \t\v\f\r"
+
+
+def _without_indent(line: str) -> str:
+    return f"trim(LEADING {literal(_BLANKS)} FROM {line})"
+
+
+def _trimmed(line: str) -> str:
+    """Strip outer white space. Spark walks a whole string to trim its end, so test that first."""
+    ends_blank = " OR ".join(f"endswith({line}, {literal(blank)})" for blank in _BLANKS)
+    return f"IF({ends_blank}, btrim({line}, {literal(_BLANKS)}), {_without_indent(line)})"
 
 
 def _distinct_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -19,7 +29,7 @@ def _distinct_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     lines = (
         docs.selectExpr(f"{DOCUMENT_KEY} AS doc", "text")
         .selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .selectExpr("struct(doc, line_no) AS place", f"btrim(line, {_BLANKS}) AS line")
+        .selectExpr("struct(doc, line_no) AS place", f"{_trimmed('line')} AS line")
         .where("line != ''")
         .selectExpr("*", "length(line) AS size")
         .selectExpr(
@@ -52,7 +62,7 @@ def _suspects(docs: DataFrame, lines: DataFrame, max_edits: int, shard_lines: in
         .groupBy("place.doc")
         .agg(*named(wanted="collect_list(struct(line_id, place, size, buckets))"))
     )
-    line = f"btrim(lines[one.place.line_no], {_BLANKS})"
+    line = _trimmed("lines[one.place.line_no]")
     return stage(
         join_documents(docs.select("doc_id", "text"), stage(wanted))
         .selectExpr("wanted", r"split(row.text, '\n') AS lines")
@@ -120,7 +130,7 @@ def dedup_lines(
     if min_chars <= max_edits:
         raise ValueError("min_chars must exceed max_edits")
     kept = _kept_lines(docs, max_edits, min_chars, shard_lines)
-    blank = f"filter(sequence(0, array_size(lines) - 1), i -> btrim(lines[i], {_BLANKS}) = '')"
+    blank = f"filter(sequence(0, array_size(lines) - 1), i -> {_without_indent('lines[i]')} = '')"
     return unboxed(
         join_documents(docs, kept, "left")
         .selectExpr("row", "coalesce(kept, array()) AS kept", r"split(row.text, '\n') AS lines")
