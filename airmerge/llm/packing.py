@@ -145,6 +145,7 @@ def pack_documents(
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
                 encoded = encoder.encode(batch["text"][part])
+                pa.default_memory_pool().release_unused()
                 for doc_id, ids in zip(batch["doc_id"][part].tolist(), encoded):
                     yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
 

@@ -36,8 +36,10 @@ def map_texts(
     """Compute a column from slices of a text column and of any others, as Arrow arrays."""
 
     def apply(*columns):
-        parts = slices(columns[0])
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = [function(*(column[part] for column in columns)) for part in slices(columns[0])]
+        # Workers outlive their tasks, and would sit on this memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type)(readable(text), *others)
 
