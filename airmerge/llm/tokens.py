@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,14 @@ def _byte_table(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))
 
 
+def _byte_alphabet() -> str:
+    """Give each byte's character: itself if it is visible in Latin-1, else one from 256 on."""
+    spare = map(chr, count(256))
+    return "".join(
+        one if one.isprintable() and one != " " else next(spare) for one in map(chr, range(256))
+    )
+
+
 def _chunk_starts(data: np.ndarray) -> np.ndarray:
     """Mark bytes before which a byte-level tokenizer is sure to split, whatever follows.
 
@@ -37,16 +45,15 @@ def _chunk_starts(data: np.ndarray) -> np.ndarray:
 
 
 def _splits_at_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    contents = [token["content"] for token in added]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(f" \n{_STOPS}")
-            for token in definition["added_tokens"]
-        )
+        and not any(token["rstrip"] or token["single_word"] for token in added)
+        and not any(text.isalpha() or set(text) & set(f" \n{_STOPS}") for text in contents)
     )
 
 
@@ -63,9 +70,18 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _splits_at_words(json.loads(definition))
+        self.alphabet, self.merge = _byte_alphabet(), self.tokenizer.model.tokenize
         self.chunks = pa.array([], pa.large_binary())
         self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, "<u4")
 
+    def _chunk_ids(self, chunk: bytes) -> list[int]:
+        text = chunk.decode()
+        if self.by_word and text.removeprefix(" ").isalpha():
+            # A plain word would not be split any further, so it goes straight to the merges.
+            spelling = chunk.decode("latin-1").translate(self.alphabet)
+            return [token.id for token in self.merge(spelling)]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _learn(self, chunks: pa.Array) -> np.ndarray:
         """Encode the chunks that are new, and give every chunk's place in ``self.chunks``."""
         known = self.chunks[:REMEMBERED_CHUNKS]
@@ -74,10 +90,8 @@ class Encoder:
         lengths = [self.lengths[: len(known)]]
         ids = [self.ids[: lengths[0].sum()]]
         for start in range(len(known), len(self.chunks), _ENCODED_AT_ONCE):
-            new = self.chunks[start : start + _ENCODED_AT_ONCE].cast(pa.large_string())
-            texts = new.to_numpy(zero_copy_only=False).tolist()
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists = [encoding.ids for encoding in found]
+            new = self.chunks[start : start + _ENCODED_AT_ONCE].to_numpy(zero_copy_only=False)
+            lists = list(map(self._chunk_ids, new))
             lengths.append(np.fromiter(map(len, lists), np.int64))
             ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
         self.lengths, self.ids = np.concatenate(lengths), np.concatenate(ids)

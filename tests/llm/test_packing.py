@@ -22,6 +22,7 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(monkeypatch, name):
     parts = [*"   \n\n\t\r.,!'aZ9é中😀\x00\x1c\x85\xa0  　", "'s", "the", "<|endoftext|>"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(3000)]
+    texts.append("".join(filter(str.isalpha, map(chr, range(0x110000)))))
     for some in (pa.array(texts)[:1000], pa.array(texts)[1000:], pa.array([""])):
         expected = plain.encode_batch(some.tolist(), add_special_tokens=False)
         assert [ids.tolist() for ids in encoder.encode(some)] == [one.ids for one in expected]
