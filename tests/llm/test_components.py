@@ -12,8 +12,8 @@ def test_long_paths_and_a_hub_close_in_few_rounds(table):
     links = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(1000, 1500)), (7, 7)]
     links += [(9000, spoke) for spoke in range(2000, 2300)] * 2
     with patch.object(components, "_pointing_down", wraps=components._pointing_down) as rounds:
-        roots = dict(components.least_reachable(table("node BIGINT, other BIGINT", links)).collect())
-    assert roots == {
+        roots = components.least_reachable(table("node BIGINT, other BIGINT", links)).collect()
+    assert dict(roots) == {
         **dict.fromkeys(range(1, 500), 0),
         **dict.fromkeys(range(1001, 1501), 1000),
         **dict.fromkeys([*range(2001, 2300), 9000], 2000),

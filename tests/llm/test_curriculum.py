@@ -31,7 +31,7 @@ def test_positions_invert_the_demand_of_each_schedule(table):
     planned = plan_curriculum(docs, table(SCHEDULES, list(shapes.items())), budget=2)
     rows = in_training_order(planned).collect()
     assert [row.position for row in rows] == sorted(row.position for row in rows)
-    inverses = {"flat": lambda u: u, "rising": math.sqrt, "early": lambda u: (1 - (1 - u) ** 0.5) / 2}
+    inverses = {"flat": float, "rising": math.sqrt, "early": lambda u: (1 - (1 - u) ** 0.5) / 2}
     for source, inverse in inverses.items():
         own = [row for row in rows if row.source == source]
         expected = [inverse((use + 0.5) / 100) for use in range(100)]

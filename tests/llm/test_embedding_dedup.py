@@ -12,7 +12,9 @@ VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 RESULT = ("vec_id", "n_links", "component_id", "kept")
 
 
-@pytest.mark.parametrize("size, threshold, cell_vectors", [(3, 0.98, 12), (8, 0.9, 30), (8, 0.9, 999)])
+@pytest.mark.parametrize(
+    "size, threshold, cell_vectors", [(3, 0.98, 12), (8, 0.9, 30), (8, 0.9, 999)]
+)
 def test_links_equal_those_of_all_pairs(table, size, threshold, cell_vectors):
     points = np.random.default_rng(size).normal(size=(300, size))
     points[:80] = points[0] + 0.15 * points[:80]

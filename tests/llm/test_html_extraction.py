@@ -21,7 +21,7 @@ LAYOUTS = [
     "<h1>{title}</h1>{first}<br>{item}<br/>{last}</div><div class=sidebar><div class=content>"
     "<p>{other}</div></div><p hidden>{other}</p></div></form>",
     "<div class=x1>{menu}</div><div class=x2><h1>{title}</h1><p>{first}</p><h2>{item}</h2>"
-    "<p>{last}</p></div><div class=x3><div><b>Sam</b><p>{other}</p></div></div><div>&copy; Us</div>",
+    "<p>{last}</p></div><div id=x3><div><b>Sam</b><p>{other}</p></div></div><div>&copy; Us</div>",
     "<TABLE><TR><TD>{menu}<TD><H1>{title}</H1><DIV>{first}</DIV><DIV>{item}</DIV><DIV>{last}</DIV>"
     "<TR><TD>&copy; Us</TABLE><form><label>Mail</label><input><button>Send</button></form>",
 ]
@@ -82,7 +82,8 @@ def test_viterbi_and_the_marginals_agree_with_enumeration(size):
     scores = [chance.gauss(0, 1) for _ in range(size)]
     transitions = [[chance.gauss(0, 2) for _ in range(2)] for _ in range(2)]
     paths = list(product([False, True], repeat=size))
-    totals = [np.dot(scores, path) + sum(transitions[a][b] for a, b in pairwise(path)) for path in paths]
+    moves = [sum(transitions[a][b] for a, b in pairwise(path)) for path in paths]
+    totals = np.dot(paths, scores) + moves
     crf = ChainCrf({str(at): score for at, score in enumerate(scores)}, transitions)
     assert tuple(crf.decode([[str(at)] for at in range(size)])) == paths[np.argmax(totals)]
 

@@ -25,7 +25,7 @@ def brute_force(rows, percent=80, n=5):
         len(rows),
         lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]),
     )
-    return [(row[0], len(one), least_id(rows, group)) for row, one, group in zip(rows, sets, groups)]
+    return [(row[0], len(one), least_id(rows, own)) for row, one, own in zip(rows, sets, groups)]
 
 
 def drifting_copies():

@@ -23,7 +23,7 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letters():
 
 def test_unseen_texts_are_identified(table):
     def texts(seeds, n_words):
-        rows = [(lang, prose(n, n_words, parts)) for lang, parts in SYLLABLES.items() for n in seeds]
+        rows = [(lang, prose(n, n_words, SYLLABLES[lang])) for lang in SYLLABLES for n in seeds]
         return table(LABELLED, rows)
 
     model = fit_languages(texts(range(10), 50))
@@ -40,7 +40,8 @@ def test_odd_rows(table):
     docs = with_clashing_columns(table("text STRING", [(text,) for text in texts]), "score")
     rows = model.identify(docs).collect()
     assert_clashing_columns_survive(rows)
-    assert [(row.lang_pred, row.score > 0) for row in rows] == [("und", False)] * 3 + [("x", True)] * 3
+    assert [row.lang_pred for row in rows] == ["und"] * 3 + ["x"] * 3
+    assert [row.score > 0 for row in rows] == [False] * 3 + [True] * 3
 
 
 def test_no_rows(table):

@@ -52,7 +52,8 @@ def test_paragraphs_and_a_rank(table):
 
 def test_odd_rows(table):
     long, line = prose(0, 100_000), prose(1, 35)
-    rows = [(1, long), (1, long), (None, long), (2, None), (3, ""), (4, " \n"), (5, f"{line}\n{line}")]
+    rows = [(1, long), (1, long), (None, long), (2, None), (3, ""), (4, " \n")]
+    rows += [(5, f"{line}\n{line}")]
     found = dedup_passages(with_clashing_columns(table(DOCUMENTS, rows), "removed")).collect()
     assert_clashing_columns_survive(found)
     assert_rows(

@@ -39,8 +39,8 @@ def test_statistics_equal_a_direct_count(table):
     numbers = [str(number) for number in range(75)]
     limits = [numbers[:49], numbers[:50], numbers + numbers[:25], numbers[:74] + numbers[:25]]
     texts += [None, "a a a a", "a a a a", prose(0, 500_000), *map(" ".join, limits)]
-    found = rule_statistics(table(DOCUMENTS, list(enumerate(texts)))).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    found = rule_statistics(table(DOCUMENTS, list(enumerate(texts)))).drop(
+        "text", "n_letters", "n_capitals", "n_stops", "n_lines"
     )
     expected = [(doc_id, *by_hand(text)) for doc_id, text in enumerate(texts)]
     assert [row[-1] for row in expected[-4:]] == [True, False, False, True]
