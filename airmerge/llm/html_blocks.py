@@ -112,7 +112,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
     return elements, blocks
 
 
-def _survey(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
+def _assign_zones(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
     """Work out each element's zone, and which one holds the most prose at close range."""
     for element, text, linked in blocks:
         element.prose += len(text) - linked
@@ -122,13 +122,20 @@ def _survey(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -
         element.parent.prose += element.prose
         element.parent.n_blocks += element.n_blocks
         element.parent.has_headline |= element.has_headline
+    has_lead = any(one.tag == "article" and one.has_headline for one in elements)
     for element in elements[1:]:
         hint = element.hint
         # A form or a "has-sidebar" around the whole article is only a wrapper.
         if hint >= _HEADER and element.has_headline and 2 * element.prose > elements[0].prose:
             hint = _PLAIN
+        elif hint <= _ARTICLE and element.has_headline and element.n_blocks == 1:
+            # A "post-title" names the headline, and says nothing of where the text is.
+            hint = hint if element.tag in ("article", "main") else _PLAIN
         elif hint == _HEADER:
             hint = _PLAIN if element.parent.zone == _ARTICLE else _FURNITURE
+        elif element.tag == "article" and has_lead and not element.has_headline:
+            # Beside the article with the headline, the others are comments and teasers.
+            hint = _FURNITURE
         element.zone = max(hint, element.parent.zone)
     for element, text, linked in blocks:
         if element.zone != _FURNITURE:
@@ -142,6 +149,23 @@ def _survey(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -
         element.in_densest |= element.parent.in_densest
 
 
+def _zone_names(blocks: list[tuple[_Element, str, int]]) -> list[str]:
+    """Take as the main part the closest marking that has the headline or much of the prose."""
+    prose, headed = Counter(), {element.zone for element, *_ in blocks if element.tag == "h1"}
+    for element, text, linked in blocks:
+        prose[element.zone] += (len(text) - linked) * (element.zone != _FURNITURE)
+    marked = [zone for zone in (_MAIN, _ARTICLE) if 4 * prose[zone] > prose.total()]
+    main = max([*marked, *headed & {_MAIN, _ARTICLE}], default=_PLAIN)
+
+    def name(element: _Element) -> str:
+        if element.zone == _FURNITURE:
+            return "furniture"
+        is_main = element.zone >= main or element.tag == "h1" and main not in headed
+        return "unmarked" if main == _PLAIN else "main" if is_main else "beside"
+
+    return [name(element) for element, *_ in blocks]
+
+
 def describe_blocks(html: str) -> tuple[list[str], list[list[str]]]:
     """Give the text and the features of each leaf block, in page order.
 
@@ -149,12 +173,10 @@ def describe_blocks(html: str) -> tuple[list[str], list[list[str]]]:
     (outside the main part), ``zone:furniture`` or, with no main part marked, ``zone:unmarked``.
     """
     elements, blocks = _parse(html)
-    _survey(elements, blocks)
-    main = max((one.zone for one, *_ in blocks if one.zone != _FURNITURE), default=_PLAIN)
-    zones = {main: "main" if main else "unmarked", _FURNITURE: "furniture"}
+    _assign_zones(elements, blocks)
     features = [
         [
-            f"zone:{zones.get(element.zone, 'beside')}",
+            f"zone:{zone}",
             "dense" if element.in_densest and element.zone != _FURNITURE else "sparse",
             f"links:{'most' if 2 * linked > len(text) else 'some' if linked else 'none'}",
             f"length:{min(len(text).bit_length(), 10) // 2}",
@@ -163,6 +185,6 @@ def describe_blocks(html: str) -> tuple[list[str], list[list[str]]]:
             f"tag:{element.tag}",
             *(f"in:{tag}" for tag in sorted(element.tags)),
         ]
-        for element, text, linked in blocks
+        for (element, text, linked), zone in zip(blocks, _zone_names(blocks))
     ]
     return [text for _, text, _ in blocks], features

@@ -22,7 +22,7 @@ PRIOR = ChainCrf(
         "zone:furniture": -8.0,
         "dense": 3.0,
         "sparse": -3.0,
-        "links:most": -4.0,
+        "links:most": -6.0,
         "copyright": -4.0,
         "tag:h1": 3.0,
     }

@@ -7,18 +7,18 @@ from airmerge.llm import components
 from airmerge.llm.tiles import all_meetings, deal_into_tiles
 
 
-def test_long_paths_and_a_hub_close_in_few_rounds(table):
+def test_long_paths_and_a_hub_close_in_few_passes(table):
     shuffled = random.Random(0).sample(range(500), 500)
     links = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(1000, 1500)), (7, 7)]
     links += [(9000, spoke) for spoke in range(2000, 2300)] * 2
-    with patch.object(components, "_pointing_down", wraps=components._pointing_down) as rounds:
+    with patch.object(components, "_pointing_down", wraps=components._pointing_down) as passes:
         roots = components.least_reachable(table("node BIGINT, other BIGINT", links)).collect()
     assert dict(roots) == {
         **dict.fromkeys(range(1, 500), 0),
         **dict.fromkeys(range(1001, 1501), 1000),
         **dict.fromkeys([*range(2001, 2300), 9000], 2000),
     }
-    assert rounds.call_count <= 16
+    assert passes.call_count <= 16
 
 
 def test_a_crowded_cell_is_split_but_every_needed_pair_meets(table):

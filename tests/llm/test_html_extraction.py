@@ -22,6 +22,11 @@ LAYOUTS = [
     "<p>{other}</div></div><p hidden>{other}</p></div></form>",
     "<div class=x1>{menu}</div><div class=x2><h1>{title}</h1><p>{first}</p><h2>{item}</h2>"
     "<p>{last}</p></div><div id=x3><div><b>Sam</b><p>{other}</p></div></div><div>&copy; Us</div>",
+    "<article><h1>{title}</h1><p>{first}<pre>{item}</pre><blockquote>{last}</blockquote></article>"
+    "<section><h3>2 thoughts</h3><article><p>{other}</article><article><p>{other}</article>",
+    "<h1 class=post-title>{title}</h1><div><p>{first}<p>{item}<p>{last}</div>"
+    "<div><article><a href=/next>Read this next</a></article></div>",
+    "<main><h1>{title}</h1><div class=post-body><p>{first}<p>{item}<p>{last}</div></main>",
     "<TABLE><TR><TD>{menu}<TD><H1>{title}</H1><DIV>{first}</DIV><DIV>{item}</DIV><DIV>{last}</DIV>"
     "<TR><TD>&copy; Us</TABLE><form><label>Mail</label><input><button>Send</button></form>",
 ]
