@@ -13,7 +13,7 @@ from airmerge.models.regression import fit_planes
 from airmerge.operators.components import grid_clusters
 from airmerge.operators.density import grouped_density
 from airmerge.operators.execution import materialize
-from airmerge.operators.joins import CLOCK_KEYS, with_group_aggregates
+from airmerge.operators.joins import CLOCK_KEYS, merge_instruments, with_group_aggregates
 from airmerge.operators.ordered import elapsed_time
 from airmerge.operators.quantiles import summarise_with_quantiles
 from airmerge.operators.regions import join_regions
@@ -26,27 +26,29 @@ CELLS_PER_DEGREE = 16
 HOTSPOT_PPTV = 200
 
 
-def valid_level_samples(track: DataFrame, regions: DataFrame) -> DataFrame:
+def valid_level_samples(track: DataFrame, regions: DataFrame, *instruments: DataFrame) -> DataFrame:
     """Keep the detected NO and NO2 of level cruise, once per region that the sample lies in.
 
     Regions are looked up once per bucket, after the cheap filters and before the species split.
+    If ``track`` lacks NO and NO2, ``instruments`` bring them, to the remaining buckets only.
     """
     cruising = track.where(f"is_level AND alt_gin > {CRUISE_FLOOR_M}")
-    placed = join_regions(cruising, regions, "lon_gin", "lat_gin", "inner")
+    inside = join_regions(cruising, regions, "lon_gin", "lat_gin", "inner")
+    placed = merge_instruments(inside, *instruments)
     samples = by_species(placed, [*CLOCK_KEYS, "region", "alt_gin", "alt_band", "o3_teco"])
     return samples.where(~flag_below_lod()).drop("u", "lod")
 
 
-def timed_level_samples(track: DataFrame, regions: DataFrame) -> DataFrame:
+def timed_level_samples(track: DataFrame, regions: DataFrame, *instruments: DataFrame) -> DataFrame:
     """List :func:`valid_level_samples` against the time since each flight's first one."""
-    samples = valid_level_samples(track, regions).select(
+    samples = valid_level_samples(track, regions, *instruments).select(
         *CLOCK_KEYS, "species", "region", "alt_gin", "alt_band", "mr"
     )
     return elapsed_time(samples, ["flight_id"])
 
 
 def _level_samples(campaign: Campaign) -> DataFrame:
-    return valid_level_samples(campaign.track(campaign.core, campaign.nox), campaign.regions)
+    return valid_level_samples(campaign.track(campaign.core), campaign.regions, campaign.nox)
 
 
 def region_level_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def region_level_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     They are detected, taken in level flight above 8000 m, and inside a study region.
     """
     campaign = Campaign(spark, data_dir)
-    return timed_level_samples(campaign.track(campaign.core, campaign.nox), campaign.regions)
+    return timed_level_samples(campaign.track(campaign.core), campaign.regions, campaign.nox)
 
 
 def mixing_ratio_density(samples: DataFrame) -> DataFrame:
