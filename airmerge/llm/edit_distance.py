@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from airmerge.functions.sql import bind
+from airmerge.functions.sql import bind, pairwise
 
 # The states of the band for up to this many edits fit into one 64-bit word.
 MAX_EDITS = 4
@@ -47,6 +47,17 @@ def segment_keys(text: str, size: str, edits: int, min_size: int) -> str:
         ELSE {own} END)"""
 
 
+def pair_sketch(text: str) -> str:
+    """Flip one of 64 bits for every two neighbouring characters."""
+    flips = pairwise("_chars", "shiftleft(1L, hash(_this, _next) & 63)")
+    return bind("_chars", f"split({text}, '')", f"aggregate({flips}, 0L, (_a, _b) -> _a ^ _b)")
+
+
+def sketches_allow(one: str, other: str, edits: int) -> str:
+    """Test whether two sketches may be of close strings. An edit flips four bits at most."""
+    return f"(bit_count({one} ^ {other}) > {4 * edits}) IS NOT TRUE"
+
+
 def _common_prefix(one: str, other: str, size: str) -> str:
     """Measure the common prefix, up to ``size``, by binary search."""
     trial = "_known + shiftleft(1, _bit)"

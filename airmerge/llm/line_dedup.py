@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 
 from airmerge.functions.sql import literal, named
 from airmerge.llm.corpus import DOCUMENT_KEY, join_documents, stage, staged_result, unboxed
-from airmerge.llm.edit_distance import segment_keys, within_edits
+from airmerge.llm.edit_distance import (
+    MAX_EDITS,
+    pair_sketch,
+    segment_keys,
+    sketches_allow,
+    within_edits,
+)
 
 SHARD_LINES = 512
 
+_SHARDS_PER_VISIT = 16
+
+# A sketch takes longer than a few comparisons, so only lines with more rivals than this get one.
+_SKETCH_RIVALS = 16
+
 _BLANKS = " \t\v\f\r"
 
 
@@ -50,13 +61,14 @@ def _suspects(docs: DataFrame, lines: DataFrame, max_edits: int, shard_lines: in
     )
     counts = named(
         shards=f"ceil(count_if(indexed) / {shard_lines})",
+        busy=f"count(*) > {_SKETCH_RIVALS}",
         may_match=f"count(*) > 2 OR count(*) = 2 AND max(size) - min(size) <= {max_edits}",
     )
     shared = entries.groupBy("key").agg(*counts).where("shards > 0 AND may_match")
     wanted = (
         entries.join(stage(shared).hint("shuffle_hash"), "key")
         .groupBy("line_id")
-        .agg(*named(buckets="collect_list(struct(key, indexed, shards))"))
+        .agg(*named(buckets="collect_list(struct(key, indexed, shards, busy))"))
         .hint("shuffle_hash")
         .join(lines, "line_id")
         .groupBy("place.doc")
@@ -68,43 +80,47 @@ def _suspects(docs: DataFrame, lines: DataFrame, max_edits: int, shard_lines: in
         .selectExpr("wanted", r"split(row.text, '\n') AS lines")
         .selectExpr(f"inline(transform(wanted, one -> struct(one AS one, {line} AS line)))")
         .select("one.*", "line")
+        .selectExpr("*", f"IF(array_max(buckets.busy), {pair_sketch('line')}, NULL) AS sketch")
     )
 
 
-def _near_repeats(suspects: DataFrame, is_close: str) -> DataFrame:
+def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """List the ``line_id`` of each line that is close to an earlier one.
 
     A semi-join stops at a line's first match, so no pairs are produced. The index of a crowded key
     is cut into shards. Lines probe one shard first, which settles nearly all of a large group of
-    near copies, and only the others go on to the remaining shards.
+    near copies, and only the others go on to visit all shards, several at a time.
     """
     entries = suspects.selectExpr("* EXCEPT (buckets)", "inline(buckets)")
     index = entries.where("indexed").selectExpr(
-        "key AS other_key",
-        "pmod(xxhash64(line_id), shards) AS other_shard",
-        "place AS other_place",
-        "size AS other_size",
-        "line AS other_line",
+        "pmod(xxhash64(line_id), shards) AS shard",
+        *(f"{name} AS other_{name}" for name in ("key", "sketch", "place", "size", "line")),
     )
-    match = F.expr(
-        f"key = other_key AND shard = other_shard AND other_place < place AND {is_close}"
+    tests = [
+        "key = other_key",
+        sketches_allow("sketch", "other_sketch", max_edits),
+        "other_place < place",
+        within_edits("line", "size", "other_line", "other_size", max_edits),
+    ]
+
+    def matched(probes: DataFrame, reach: str) -> DataFrame:
+        match = F.expr(" AND ".join([reach, *tests]))
+        return stage(probes.join(index, match, "semi").select("line_id"))
+
+    settled = matched(entries, "shard = 0")
+    visits = (
+        entries.where("shards > 1")
+        .join(settled, "line_id", "anti")
+        .selectExpr("*", f"explode(sequence(0, (shards - 1) DIV {_SHARDS_PER_VISIT})) AS visit")
     )
-
-    def matched(probes: DataFrame, shards: str) -> DataFrame:
-        sent = probes.selectExpr("*", f"explode({shards}) AS shard")
-        return stage(sent.join(index, match, "semi").select("line_id"))
-
-    settled = matched(entries, "array(0L)")
-    unsettled = entries.where("shards > 1").join(settled, "line_id", "anti")
-    return settled.union(matched(unsettled, "sequence(1, shards - 1)"))
+    return settled.union(matched(visits, f"shard > 0 AND shard DIV {_SHARDS_PER_VISIT} = visit"))
 
 
 @staged_result
 def _kept_lines(docs: DataFrame, max_edits: int, min_chars: int, shard_lines: int) -> DataFrame:
     """List, per ``doc`` key, the numbers of the lines that are ``kept``."""
-    is_close = within_edits("line", "size", "other_line", "other_size", max_edits)
     lines = _distinct_lines(docs, max_edits, min_chars)
-    near = _near_repeats(_suspects(docs, lines, max_edits, shard_lines), is_close)
+    near = _near_repeats(_suspects(docs, lines, max_edits, shard_lines), max_edits)
     return (
         lines.join(near.hint("shuffle_hash"), "line_id", "anti")
         .groupBy("place.doc")
@@ -127,8 +143,8 @@ def dedup_lines(
     repeat id and text are one document and get the same result. Other columns pass through, unless
     they have a result's name. No rows give no rows.
     """
-    if min_chars <= max_edits:
-        raise ValueError("min_chars must exceed max_edits")
+    if not 0 <= max_edits <= min(MAX_EDITS, min_chars - 1):
+        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_chars")
     kept = _kept_lines(docs, max_edits, min_chars, shard_lines)
     blank = f"filter(sequence(0, array_size(lines) - 1), i -> {_without_indent('lines[i]')} = '')"
     return unboxed(

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from airmerge.llm.edit_distance import segment_keys, within_edits
+from airmerge.llm.edit_distance import pair_sketch, segment_keys, sketches_allow, within_edits
 from airmerge.llm.line_dedup import dedup_lines
 from tests.llm.support import (
     DOCUMENTS,
@@ -37,17 +37,19 @@ def test_the_band_is_exact_and_the_keys_miss_no_close_pair(table, edits):
     rows = table("a STRING, b STRING", pairs).selectExpr("*", "length(a) AS m", "length(b) AS n")
     indexed = f"slice({segment_keys('a', 'm', edits, 5)}, 1, {edits + 1})"
     meet = f"arrays_overlap({indexed}, {segment_keys('b', 'n', edits, 5)})"
+    meet += f" AND {sketches_allow(pair_sketch('a'), pair_sketch('b'), edits)}"
     tested = rows.selectExpr("a", "b", within_edits("a", "m", "b", "n", edits), meet)
     for one, other, is_close, keys_meet in tested.collect():
         assert is_close == (distance(one, other) <= edits), (one, other)
         assert keys_meet or not is_close or min(len(one), len(other)) < 5, (one, other)
 
 
-@pytest.mark.parametrize("shard_lines", [512, 3])
+@pytest.mark.parametrize("shard_lines", [512, 3, 1])
 def test_removals_equal_those_of_all_pairs(table, shard_lines):
     chance = random.Random(0)
     stems = [prose(seed, 6).replace(" ", "-") for seed in range(6)] + ["short"]
     lines = [edited(chance, chance.choice(stems), chance.randint(0, 4)) for _ in range(160)]
+    lines += [stems[0] + "".join(chance.choices("abc", k=6)) for _ in range(80)]
 
     def repeats(line, earlier):
         near = min(len(line), len(earlier)) >= 20 and abs(len(line) - len(earlier)) <= 2
