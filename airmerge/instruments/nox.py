@@ -49,8 +49,13 @@ def mask_spikes(ticks: DataFrame) -> DataFrame:
     return ticks.select(*CLOCK_KEYS, "species", raw, _without_spikes(), "u", "lod", "flag")
 
 
-def _ticks(readings: DataFrame, species: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Give the means of ``measures`` and the worst ``flag`` per flight, tick and species.
+def raw_ticks(
+    readings: DataFrame,
+    species: Sequence[str] = SPECIES,
+    measures: Sequence[str] = MEASURES,
+    keys: Sequence[str] = ("flight_id",),
+) -> DataFrame:
+    """Give the means of ``measures`` and the worst ``flag`` per key, tick and species.
 
     The species share a row during the shuffle, which halves it. Names become small numbers first,
     so that a reading's name is compared once and not for every aggregate.
@@ -58,7 +63,7 @@ def _ticks(readings: DataFrame, species: Sequence[str], measures: Sequence[str])
     statistics = [*measures, "flag"]
     names = channel_names(species, statistics)
     numbered = readings.where(f"name IN ({literals(names)})").selectExpr(
-        *CLOCK_KEYS, f"{position_in('name', names)} AS _channel", "nanvl(value, NULL) AS value"
+        *keys, "ts", f"{position_in('name', names)} AS _channel", "nanvl(value, NULL) AS value"
     )
     aggregates = {
         name: f"{'max' if name.endswith('flag') else 'avg'}(value) FILTER (WHERE _channel = {at})"
@@ -66,19 +71,19 @@ def _ticks(readings: DataFrame, species: Sequence[str], measures: Sequence[str])
     }
     for at, one in enumerate(species):
         aggregates[f"{one}_seen"] = f"bool_or(_channel DIV {len(statistics)} = {at})"
-    wide = resample(numbered, ["flight_id"], TICK_SECONDS, **aggregates)
+    wide = resample(numbered, keys, TICK_SECONDS, **aggregates)
     columns = {name: f"{{0}}_{name}" for name in [*statistics, "seen"]}
-    return unpivot_compound(wide, CLOCK_KEYS, "species", species, columns).where("seen")
+    return unpivot_compound(wide, [*keys, "ts"], "species", species, columns).where("seen")
 
 
 def screened_ticks(readings: DataFrame, worst_flag: int = SUSPECT) -> DataFrame:
     """Average readings to 0.1 s ticks, drop those of poor quality and mask spikes."""
-    return mask_spikes(_ticks(readings, SPECIES, MEASURES).where(admitted(worst_flag)))
+    return mask_spikes(raw_ticks(readings).where(admitted(worst_flag)))
 
 
 def valid_mixing_ratios(readings: DataFrame, species: Sequence[str] = SPECIES) -> DataFrame:
     """Give the non-null ``mr`` of :func:`screened_ticks`, which takes only half the readings."""
-    ticks = _ticks(readings, species, ["mr"]).where(admitted())
+    ticks = raw_ticks(readings, species, ["mr"]).where(admitted())
     return ticks.select(*CLOCK_KEYS, "species", _without_spikes()).where("mr IS NOT NULL")
 
 

@@ -16,14 +16,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmerge.functions.clock import DAY, HOUR, micros, time_cell, time_cells, to_day_seconds
-from airmerge.functions.sql import literal, named
+from airmerge.functions.sql import literal, literals, named
 from airmerge.operators.execution import materialize
+from airmerge.operators.joins import MAX_LISTED_KEYS
 
 Ends = tuple[str, str]
 
 # An interval of more cells than this is listed only under those in which it can find something.
 LISTED_CELLS = 10_000
 
+# A scan tests each row against at most this many ranges of time.
+SCAN_RANGES = 16
+
+
+def covering_condition(intervals: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> str:
+    """Give a test of ``key`` and ``ts`` by which a Parquet scan can skip what no interval needs.
+
+    Every row inside an interval ``[start_ts, end_ts]`` of its key passes, and others may. Keys that
+    are close in time share a range; with more than ``max_listed``, only the time is tested.
+    """
+
+    def during(first: int, last: int) -> str:
+        return f"ts >= timestamp_micros({first}L) AND ts <= timestamp_micros({last}L)"
+
+    spans = (
+        intervals.where(f"{key} IS NOT NULL AND start_ts <= end_ts")
+        .groupBy(key)
+        .agg(*named(_first="unix_micros(min(start_ts))", _last="unix_micros(max(end_ts))"))
+    )
+    listed = sorted(spans.select("_first", "_last", key).head(max_listed + 1))
+    if len(listed) > max_listed:
+        return during(*spans.selectExpr("min(_first)", "max(_last)").head())
+    tests, size = [], max(math.ceil(len(listed) / SCAN_RANGES), 1)
+    for start in range(0, len(listed), size):
+        firsts, lasts, keys = zip(*listed[start : start + size])
+        tests.append(f"{key} IN ({literals(keys)}) AND {during(min(firsts), max(lasts))}")
+    return " OR ".join(tests) or "false"
+
 
 def _by_cell(intervals: DataFrame, ends: Ends, cell_seconds: float, name: str) -> DataFrame:
     """Repeat each interval per cell. Reversed and open-ended intervals cover nothing."""
