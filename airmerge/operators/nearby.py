@@ -141,6 +141,40 @@ def _window_medians(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -
     return results
 
 
+def _slices_around(times: np.ndarray, own: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the start and size of the slice of ``times`` within reach of each own row."""
+    starts = np.searchsorted(times, times[own] - reach, side="left")
+    return starts, np.searchsorted(times, times[own] + reach, side="right") - starts
+
+
+def excess_over_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    within_seconds: float,
+    chunk_seconds: float = HOUR,
+) -> DataFrame:
+    """Add ``<value>_excess``: each value less its median over the rows within ``within_seconds``.
+
+    Rows that lack any of the values are dropped first. All values share one shuffle.
+    """
+    reach = micros(within_seconds)
+
+    def subtract(table, times, own):
+        result, slices = table.filter(own), _slices_around(times, own, reach)
+        for name in values:
+            series = table[name].to_numpy()
+            medians, _ = _window_medians(series, *slices)
+            result = result.append_column(f"{name}_excess", pa.array(series[own] - medians))
+        return result
+
+    schema = ", ".join([rows.schema.toDDL(), *(f"{name}_excess DOUBLE" for name in values)])
+    complete = rows.dropna(subset=list(values))
+    return _apply_in_chunks(
+        complete, keys, subtract, schema, within_seconds, within_seconds, chunk_seconds
+    )
+
+
 def moving_median(
     rows: DataFrame,
     keys: Sequence[str],
@@ -157,8 +191,7 @@ def moving_median(
     reach = micros(within_seconds)
 
     def describe(table, times, own):
-        starts = np.searchsorted(times, times[own] - reach, side="left")
-        sizes = np.searchsorted(times, times[own] + reach, side="right") - starts
+        starts, sizes = _slices_around(times, own, reach)
         medians, deviations = _window_medians(table[value].to_numpy(), starts, sizes)
         return (
             table.filter(own)

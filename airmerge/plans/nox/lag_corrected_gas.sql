@@ -1,16 +1,5 @@
--- Uses: inlet_lag
-WITH biases AS (
-    SELECT file_id, max(bias) FILTER (species = 'co2') AS co2,
-        max(bias) FILTER (species = 'ch4') AS ch4
-    FROM gas_calibrations
-    WHERE isfinite(bias)
-    GROUP BY file_id
-)
-SELECT flight_id, time_bucket(INTERVAL 10 SECOND, ts - to_seconds(coalesce(lag_s, 0))) AS ts, lag_s,
-    avg(co2_drymole - coalesce(co2, 0)) FILTER (isfinite(co2_drymole)) AS co2_drymole,
-    avg(ch4_drymole - coalesce(ch4, 0)) FILTER (isfinite(ch4_drymole)) AS ch4_drymole
-FROM gas_readings
-LEFT JOIN biases USING (file_id)
-LEFT JOIN (FROM inlet_lag WHERE correlation >= 0.3) USING (flight_id)
-WHERE ts IS NOT NULL AND file_id IN (SELECT file_id FROM current_files)
+-- Uses: shifted_gas_readings
+SELECT flight_id, time_bucket(INTERVAL 10 SECOND, ts) AS ts, lag_s,
+    avg(co2_drymole) AS co2_drymole, avg(ch4_drymole) AS ch4_drymole
+FROM shifted_gas_readings
 GROUP BY 1, 2, 3

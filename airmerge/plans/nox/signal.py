@@ -93,19 +93,23 @@ def inlet_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_inlet_lag(ticks, gas_readings)
 
 
+def remove_inlet_lag(campaign: Campaign, lags: DataFrame) -> DataFrame:
+    """Move the calibrated gas readings back by their flight's lag, where it is well supported."""
+    trusted = materialize(lags.where(f"correlation >= {literal(MIN_LAG_CORRELATION)}"))
+    return lookup_join(
+        campaign.gas_readings, trusted, ["flight_id"], broadcast=campaign.files.is_small
+    ).selectExpr(
+        "* EXCEPT (ts)", f"timestamp_micros(unix_micros(ts) - coalesce(lag_s, 0) * {micros(1)}L) ts"
+    )
+
+
 def lag_corrected_gas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average CO2 and CH4 to 10 s after moving them back by each flight's inlet lag.
 
     Narrow plumes then fall in the same bucket as their NOx. A flight whose lag is unknown or only
     weakly supported keeps its times, and has a null ``lag_s``.
     """
-    campaign = Campaign(spark, data_dir)
-    lags = inlet_lag(spark, data_dir).where(f"correlation >= {literal(MIN_LAG_CORRELATION)}")
-    moved = lookup_join(
-        campaign.gas_readings, materialize(lags), ["flight_id"], broadcast=campaign.files.is_small
-    ).selectExpr(
-        "* EXCEPT (ts)", f"timestamp_micros(unix_micros(ts) - coalesce(lag_s, 0) * {micros(1)}L) ts"
-    )
+    moved = remove_inlet_lag(Campaign(spark, data_dir), inlet_lag(spark, data_dir))
     means = {f"{gas}_drymole": f"avg({gas}_drymole)" for gas in GASES}
     return resample(moved, ["flight_id"], lag_s="max(lag_s)", **means)
 
