@@ -16,11 +16,20 @@ def select_columns(
     names: Sequence[str] = (),
     containing: Sequence[str] = (),
     without: Sequence[str] = (),
+    not_containing: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep ``names`` and the columns that contain a given text, less any of ``without``."""
-    matching = [name for name in rows.columns if any(part in name for part in containing)]
-    wanted = dict.fromkeys([*names, *matching]) if names or containing else rows.columns
-    return rows.selectExpr(*(quoted(name) for name in wanted if name not in without))
+    """Keep ``names`` and then the columns ``containing`` a text, each once and in that order.
+
+    With neither, all are kept. Those in ``without``, which need not exist, and those that contain
+    a text of ``not_containing`` are then dropped. Texts are literal and match in any case.
+    """
+
+    def matching(parts: Sequence[str]) -> list[str]:
+        return [name for part in parts for name in rows.columns if part.lower() in name.lower()]
+
+    wanted = dict.fromkeys([*names, *matching(containing)]) if names or containing else rows.columns
+    dropped = {*without, *matching(not_containing)}
+    return rows.selectExpr(*(quoted(name) for name in wanted if name not in dropped))
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -62,10 +62,17 @@ REPORTS = {
     "vertical_profiles": lambda _, track: profile_by_altitude(track),
 }
 
+# The saved stages that a report needs beside the merge. The manifest leads to the raw readings.
+FURTHER_STAGES = {
+    "canister_locations": (CANISTERS,),
+    "canister_composition": (CANISTERS,),
+    "lod_comparison": (MANIFEST,),
+}
+
 
 def report_from_saved(run: CampaignRun, name: str) -> DataFrame:
     """Give one of ``REPORTS`` from the merges as they are saved, without rebuilding anything."""
-    campaign = run.saved(MANIFEST, MERGE, *([CANISTERS] if name.startswith("canister") else []))
+    campaign = run.saved(MERGE, *FURTHER_STAGES.get(name, ()))
     return REPORTS[name](campaign, campaign.track(campaign.merged))
 
 
