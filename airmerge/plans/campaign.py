@@ -68,10 +68,9 @@ class Campaign:
 
     def fingerprint(self, table: str) -> dict:
         """Summarise the files behind a raw table, to notice when any comes, goes or changes."""
-        if table == "particle_files" and self.particle_dir:
-            return fingerprint(list_files(Location(self.spark, self.particle_dir)))
-        path = self.export_folder(table) or self.archive.location(table).path
-        return table_fingerprint(Location(self.spark, path))
+        if folder := self.export_folder(table):
+            return fingerprint(list_files(Location(self.spark, folder)))
+        return table_fingerprint(self.archive.location(table))
 
     @cached_property
     def listing(self) -> DataFrame:

@@ -32,22 +32,26 @@ def lab_species_long(spark: SparkSession, data_dir: str, lab_dir: str | None = N
     )
 
 
-def lab_file_stack(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lab_dir: str | None = None
-) -> DataFrame:
-    """Export the laboratory's lines as CSV, and stack those files into one typed table again.
+def export_lab_lines(samples: DataFrame, output: OutputFolder) -> str:
+    """Save laboratory lines as the CSV files ``lab_exports``, and give their folder.
 
     Like the laboratory's own files, each export has columns only for the species that it reports.
-    They are kept as ``lab_exports``.
     """
-    samples = Campaign(spark, data_dir, lab_dir=lab_dir).lab
     species = lab_species(samples.columns)
     optional = [[one + ending for ending in SPECIES_COLUMNS] for one in species]
-    exports = OutputFolder(spark, output_dir).files("lab_exports")
-    version = exports.publish(
+    version = output.files("lab_exports").publish(
         lambda path: write_csv_by_layout(samples, path, "lab_file", optional, "sample_id")
     )
-    return read_lab_folder(spark, version.path, species)
+    return version.path
+
+
+def lab_file_stack(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lab_dir: str | None = None
+) -> DataFrame:
+    """Export the laboratory's lines as CSV, and stack those files into one typed table again."""
+    samples = Campaign(spark, data_dir, lab_dir=lab_dir).lab
+    folder = export_lab_lines(samples, OutputFolder(spark, output_dir))
+    return read_lab_folder(spark, folder, lab_species(samples.columns))
 
 
 def merge_lab_delivery(delivery: DataFrame, output: OutputFolder) -> None:

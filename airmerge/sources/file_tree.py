@@ -21,7 +21,8 @@ from airmerge.sources.tables import literal_table
 _CHECKSUM = re.compile(r"\..+\.crc")
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Open the file system behind one of Spark's URIs, and give the path within it."""
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
@@ -35,7 +36,7 @@ def list_files(folder: Location) -> DataFrame:
     uri = folder.uri()
 
     def entries(batches):
-        system, root = _file_system(uri)
+        system, root = file_system(uri)
         for path in (path for batch in batches for path in batch["path"].tolist()):
             found = [
                 {
@@ -63,7 +64,7 @@ def read_files(folder: Location) -> DataFrame:
     files, uri = list_files(folder), folder.uri()
 
     def contents(batches):
-        system, root = _file_system(uri)
+        system, root = file_system(uri)
         for batch in batches:
             for row, path in enumerate(batch["path"].tolist()):
                 with system.open_input_file(f"{root}/{path}") as file:

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
-from airmerge.functions.sql import literal, named
+from airmerge.functions.sql import named
+from airmerge.operators.execution import spread
 from airmerge.operators.joins import has_any_value, lookup_join
 from airmerge.sources.csv_exports import CSV_DIALECT
+from airmerge.sources.file_tree import file_system, list_files
 from airmerge.sources.schemas import lab_schema, lab_species
+from airmerge.sources.storage import Location
 
 MAX_COLUMNS = 5000
 
 ROWS_PER_FILE = 20_000
 
+_BATCH_RECORDS = 5000
+
 
 def _typed(text: str, field: StructField) -> str:
     """Convert a field's text. Empty text, NaN and what cannot be converted are null."""
@@ -28,55 +37,68 @@ def _typed(text: str, field: StructField) -> str:
     return f"nanvl({value}, NULL)" if isinstance(field.dataType, DoubleType) else value
 
 
-def _widest_header(spark: SparkSession, folder: str) -> int:
-    """Give a number of fields that no file's first record exceeds, even if it spans lines."""
-    first_record = literal(r'''\A\s*+(?:[^"\n]++|"[^"]*+"?)*+''')
-    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
-    commas = f"regexp_count(regexp_extract(value, {first_record}, 0), ',')"
-    return files.selectExpr(f"coalesce(max({commas}), 0) + 1").head()[0]
+def _open_each(uri: str, listing: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator]]:
+    """Stream the non-empty records of each listed file, unpacking it if its name says so."""
+    system, root = file_system(uri)
+    csv.field_size_limit(2**31 - 1)
+    for path in (path for batch in listing for path in batch["path"].tolist()):
+        stream = system.open_input_stream(f"{root}/{path}")
+        with io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="") as text:
+            yield path, filter(None, csv.reader(text))
 
 
-def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Stack a tree of CSV files, matching each file's columns to ``schema`` by their names.
+class CsvTree:
+    """Every file below a folder, hidden names included, as CSV with a header of its own.
 
     Spark's CSV source assigns columns by position, and so silently mixes up files with different
-    headers. Here all files are scanned as plain fields, and each record is then paired with the
-    first record of its own file. Absent columns are null, and times without a zone are UTC.
-    ``source_file`` and ``record_no`` tell where each row came from.
+    headers. Here tasks stream the files and pick the fields by name, and Spark converts them.
     """
-    records = spark.read.options(**CSV_DIALECT).csv(
-        str(folder),
-        schema=", ".join(f"_{index} STRING" for index in range(_widest_header(spark, folder))),
-        multiLine=True,
-        recursiveFileLookup=True,
-    )
-    # Quoted line breaks keep a file in one task, so the ids rise in the order of its records.
-    numbered = records.selectExpr(
-        "_metadata.file_path AS _file", "monotonically_increasing_id() AS _id", "array(*) _fields"
-    )
-    positions = ", ".join(f"int(array_position(_fields, {literal(f.name)}))" for f in schema)
-    layout = f"array({positions})"
-    in_file = "PARTITION BY _file ORDER BY _id"
-    columns = {
-        field.name: _typed(f"get(_fields, _layout[{index}] - 1)", field)
-        for index, field in enumerate(schema)
-    }
-    return (
-        numbered.selectExpr("*", f"row_number() OVER ({in_file}) - 1 AS record_no")
-        .selectExpr("*", f"first(IF(record_no = 0, {layout}, NULL)) OVER ({in_file}) AS _layout")
-        .where("record_no > 0")
-        .select(*named(**columns, source_file="_file"), "record_no")
-    )
-
 
-def header_columns(spark: SparkSession, folder: str) -> list[str]:
-    """List, in alphabetical order, the names on the first line of any file in a tree."""
-    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
-    fields = files.selectExpr(r"explode(split(substring_index(value, '\n', 1), ',')) AS name")
-    names = fields.selectExpr(r"""btrim(name, '"\r')""").distinct().head(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the files in {folder} have more than {MAX_COLUMNS} different columns")
-    return sorted(name for (name,) in names)
+    def __init__(self, folder: Location):
+        self.files = spread(list_files(folder).select("path"), "path")
+        self.uri = folder.uri()
+
+    def columns(self) -> list[str]:
+        """List, in alphabetical order, the names in any header."""
+        uri = self.uri
+
+        def headers(listing):
+            for _, records in _open_each(uri, listing):
+                yield pa.record_batch({"name": pa.array(next(records, []), "string")})
+
+        names = self.files.mapInArrow(headers, "name STRING").distinct().head(MAX_COLUMNS + 1)
+        if len(names) > MAX_COLUMNS:
+            raise ValueError(f"the files in {uri} have more than {MAX_COLUMNS} different columns")
+        return sorted(name for (name,) in names)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """Stack the files, with ``source_file`` and ``record_no`` telling where a row came from.
+
+        Absent columns are null, and times without a zone are UTC. A file with none of the columns,
+        such as a marker or a note, is no export and gives no rows.
+        """
+        uri, wanted = self.uri, schema.names
+
+        def pick_fields(listing):
+            for path, records in _open_each(uri, listing):
+                header = next(records, [])
+                places = [header.index(name) if name in header else -1 for name in wanted]
+                rows = (
+                    {
+                        "source_file": f"{uri}/{path}",
+                        "record_no": number,
+                        "fields": [record[at] if 0 <= at < len(record) else "" for at in places],
+                    }
+                    for number, record in enumerate(records, 1)
+                )
+                while max(places) >= 0 and (batch := list(islice(rows, _BATCH_RECORDS))):
+                    yield pa.RecordBatch.from_pylist(batch)
+
+        picked = self.files.mapInArrow(
+            pick_fields, "source_file STRING, record_no BIGINT, fields ARRAY<STRING>"
+        )
+        columns = {field.name: _typed(f"fields[{at}]", field) for at, field in enumerate(schema)}
+        return picked.select(*named(**columns), "source_file", "record_no")
 
 
 def read_lab_folder(
@@ -87,14 +109,14 @@ def read_lab_folder(
     Without ``species``, those that any header names are taken. A line without a ``sample_id`` is
     identified by its file's path, as ``lab_file``, and a hash of that path and its position.
     """
+    exports = CsvTree(Location(spark, folder))
     if species is None:
-        species = lab_species(header_columns(spark, folder))
+        species = lab_species(exports.columns())
     identity = {
         "sample_id": F.expr("coalesce(sample_id, xxhash64(source_file, record_no))"),
         "lab_file": F.expr("IF(sample_id IS NULL, source_file, lab_file)"),
     }
-    lines = read_csv_by_header(spark, folder, lab_schema(species))
-    return lines.withColumns(identity).drop("source_file", "record_no")
+    return exports.read(lab_schema(species)).withColumns(identity).drop("source_file", "record_no")
 
 
 def write_csv_by_layout(

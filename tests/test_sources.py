@@ -1,4 +1,5 @@
 import csv
+import gzip
 from collections import Counter
 from pathlib import Path
 
@@ -9,9 +10,10 @@ from airmerge import jobs
 from airmerge.functions.text import file_revision
 from airmerge.sources import tables
 from airmerge.sources.archive import Archive, InputError
-from airmerge.sources.lab_exports import read_csv_by_header, read_lab_folder, write_csv_by_layout
+from airmerge.sources.lab_exports import CsvTree, read_lab_folder, write_csv_by_layout
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.particle_exports import classify_files, read_aerosol_exports
+from airmerge.sources.storage import Location
 from tests.awkward_archive import COMMENTS, awkward_tables
 from tests.support import assert_matches_statement, assert_rows, at, write_rows
 
@@ -65,7 +67,7 @@ def test_csv_files_stack_by_column_name(spark, tmp_path):
     (tmp_path / "deeper" / "b.csv").write_bytes(b"other,v,id\r\nz,2.5,3\r\nz,NaN,4\r\nz,NA\r\n")
     schema = StructType.fromDDL("id INT, when TIMESTAMP, note STRING, v DOUBLE")
     assert_rows(
-        read_csv_by_header(spark, tmp_path, schema).select(*schema.names),
+        CsvTree(Location(spark, tmp_path)).read(schema).select(*schema.names),
         [
             (1, at(1.5), 'x,\n"y"', None),
             (2, None, "NA", None),
@@ -84,6 +86,16 @@ def test_a_wide_export_with_blank_header_cells_is_read_whole(spark, tmp_path):
     assert_rows(samples.select("flight", "ethane_ppb_v"), [("K1", 2.5), ("K2", 1.5)])
 
 
+def test_hidden_nested_and_packed_lab_exports_are_read(spark, tmp_path):
+    (tmp_path / "_late").mkdir()
+    (tmp_path / "_a.csv").write_bytes("flight,ethane_ppb_v\n\nK1,1\nK2".encode("utf-8-sig"))
+    (tmp_path / "_late" / ".b.csv.gz").write_bytes(gzip.compress(b"ethane_ppb_v,flight\n3,K3"))
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / "notes.txt").write_text("Sent again\nafter the column was changed\n")
+    samples = read_lab_folder(spark, tmp_path)
+    assert_rows(samples.select("flight", "ethane_ppb_v"), [("K1", 1.0), ("K2", None), ("K3", 3.0)])
+
+
 def test_every_exported_file_has_one_header_with_its_own_columns(table, tmp_path):
     rows = [(number, "big", number or None) for number in range(30)] + [(99, "bare", None)]
     lines = table("id INT, lab STRING, v INT", rows)
