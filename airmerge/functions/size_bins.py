@@ -7,10 +7,14 @@ upper bound, so it is not on the curve.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airmerge.functions.sql import bind, pairwise
+from airmerge.functions.sql import bind, literals, pairwise
 
 # Where the flat ends of a curve stop, far beyond the log10 of any double.
 _FAR = "1e4"
@@ -37,6 +41,27 @@ def bins_from_centres(centres: str, log10: bool = True) -> Column:
     return F.expr(bind("_centres", _scaled(centres, log10), _bins(edges)))
 
 
+@dataclass(frozen=True)
+class SizeGrid:
+    """One grid for all scans: rising lower bounds or ``centres``, in nm or already ``in_log10``."""
+
+    diameters: Sequence[float]
+    centres: bool = False
+    in_log10: bool = False
+
+    def __post_init__(self) -> None:
+        fenced = [-math.inf if self.in_log10 else 0, *self.diameters, math.inf]
+        if not all(low < high for low, high in zip(fenced, fenced[1:])):
+            raise ValueError("a size grid needs positive, rising diameters")
+        if len(self.diameters) < (1 if self.centres else 2):
+            raise ValueError("a size grid needs a centre, or two or more rising bounds")
+
+    def bins(self) -> Column:
+        """Give the array of bins, with their edges in log10 nm."""
+        make = bins_from_centres if self.centres else bins_from_lower_bounds
+        return make(f"array({literals(map(float, self.diameters))})", log10=not self.in_log10)
+
+
 def _segments(diameters: str, counts: str) -> str:
     """Describe a scan's curve as straight pieces ``(x0, x1, y0, slope)``, flat ends included."""
     middles = pairwise(diameters, "(log10(_this) + log10(_next)) / 2")

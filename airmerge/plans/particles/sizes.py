@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.numeric import round_band
-from airmerge.functions.size_bins import bins_from_lower_bounds
-from airmerge.functions.sql import literals, named
+from airmerge.functions.size_bins import SizeGrid
+from airmerge.functions.sql import named
 from airmerge.instruments.manifest import Manifest
 from airmerge.instruments.particles import assign_flights
 from airmerge.instruments.sizes import (
@@ -27,19 +26,13 @@ from airmerge.operators.nearby import attach_nearest
 from airmerge.operators.quantiles import summarise_with_quantiles
 from airmerge.plans.campaign import Campaign
 
-COMMON_BOUNDS_NM = (10, 15, 22, 33, 47, 68, 100, 150, 220, 330, 470, 680, 1000)
+COMMON_GRID = SizeGrid((10, 15, 22, 33, 47, 68, 100, 150, 220, 330, 470, 680, 1000))
 FOLLOWED_DIAMETERS_NM = (10, 20, 50, 100, 200, 500, 1000)
 
 # How long a scan stands for the air that the aircraft is in.
 SCAN_LIFETIME_SECONDS = 60
 
 
-def _bins(bounds_nm: Sequence[float] = COMMON_BOUNDS_NM) -> Column:
-    if len(bounds_nm) < 2 or any(low >= high for low, high in pairwise([0, *bounds_nm])):
-        raise ValueError("a size grid needs two or more positive, rising bounds")
-    return bins_from_lower_bounds(f"array({literals(bounds_nm)})")
-
-
 def size_distributions(
     spark: SparkSession,
     data_dir: str,
@@ -50,7 +43,7 @@ def size_distributions(
 
     With ``bounds_nm``, all scans go onto the bins between those diameters instead.
     """
-    bins = None if bounds_nm is None else _bins(bounds_nm)
+    bins = None if bounds_nm is None else SizeGrid(bounds_nm).bins()
     return regrid_scans(Campaign(spark, data_dir, particle_dir).scans, bins)
 
 
@@ -58,7 +51,7 @@ def size_common_grid(
     spark: SparkSession, data_dir: str, particle_dir: str | None = None
 ) -> DataFrame:
     """Regrid all scans onto twelve bins from 10 to 1000 nm, so that flights can be compared."""
-    return regrid_scans(Campaign(spark, data_dir, particle_dir).scans, _bins()).drop("width")
+    return regrid_scans(Campaign(spark, data_dir, particle_dir).scans, COMMON_GRID.bins()).drop("width")
 
 
 def size_curve_points(
@@ -132,7 +125,7 @@ def size_altitude_profile(
     bands = campaign.core.where("alt_gin IS NOT NULL").select(
         *CLOCK_KEYS, round_band("alt_gin", ALTITUDE_BAND_M).alias("alt_band")
     )
-    gridded = with_bin_means(campaign.scans, _bins())
+    gridded = with_bin_means(campaign.scans, COMMON_GRID.bins())
     sampled = with_latest_scan(bands, gridded, campaign.manifest, ["means"])
     values = materialize(sampled.where("path IS NOT NULL")).selectExpr(
         "alt_band", *SCAN_KEYS, "posexplode(means) AS (_index, n_out)"

@@ -16,6 +16,7 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 # Jobs that reach by another route what a statement of a different name computes.
 SAME_RESULT_AS = {
     "merge_csv_export": "campaign_merge",
+    "stream_live_merge": "campaign_merge",
     "stream_core_resample": "core_resample",
     "stream_nox_detection": "nox_buckets",
     "stream_particle_ingest": "particle_means",
@@ -36,15 +37,20 @@ def statement_names() -> list[str]:
     return sorted([*_texts(), *SAME_RESULT_AS])
 
 
-def _with_used(name: str) -> list[str]:
-    """List a statement after all those that it uses."""
-    lines = re.findall(r"^-- Uses: (.+)$", _texts()[name], flags=re.MULTILINE)
-    used = [step for line in lines for other in line.split(", ") for step in _with_used(other)]
-    return list(dict.fromkeys([*used, name]))
+def _used_by(text: str) -> list[str]:
+    """List the statements that a query uses, each after those that it uses in turn."""
+    lines = re.findall(r"^-- Uses: (.+)$", text, flags=re.MULTILINE)
+    names = [name for line in lines for name in line.split(", ")]
+    return list(dict.fromkeys(step for name in names for step in [*_used_by(_texts()[name]), name]))
+
+
+def compose(text: str) -> str:
+    """Make a query self-contained, by putting the statements that it uses before it."""
+    steps = [f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in _used_by(text)]
+    tables = ",\n".join([*steps, f"result AS MATERIALIZED (\n{text})"])
+    return f"WITH {tables}\nSELECT * FROM result"
 
 
 def statement(name: str) -> str:
-    """Compose one self-contained query over the raw tables."""
-    name = SAME_RESULT_AS.get(name, name)
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in _with_used(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """Give a job's or intermediate table's query over the raw tables alone."""
+    return compose(_texts()[SAME_RESULT_AS.get(name, name)])
