@@ -42,13 +42,17 @@ def lookup_join(
     return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Count the rows of a narrow table, to tell whether it may go to every executor."""
+    return lookup.count() <= BROADCAST_ROWS
+
+
 def measured_lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str = MINUTE
 ) -> DataFrame:
     """Do a left :func:`lookup_join`, after computing the lookup to see if it may be broadcast."""
     lookup = materialize(lookup)
-    is_small = lookup.count() <= BROADCAST_ROWS
-    return lookup_join(rows, lookup, keys, broadcast=is_small, spread_by=spread_by)
+    return lookup_join(rows, lookup, keys, broadcast=fits_broadcast(lookup), spread_by=spread_by)
 
 
 def key_filter(

@@ -134,6 +134,10 @@ class VersionedFolder:
         """List the versions that were started, finished or not."""
         return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name))
 
+    def next_number(self) -> int:
+        """Give the number that the next write will have."""
+        return max(self.numbers(), default=0) + 1
+
     def get(self, number: int) -> Version | None:
         """Return a version if it was finished."""
         location = self.location(number)
@@ -154,7 +158,7 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], None], **details) -> Version:
         """Call ``write`` with the path of a new version, then mark that version finished."""
-        number = max(self.numbers(), default=0) + 1
+        number = self.next_number()
         location = self.location(number)
         write(location.path)
         (location / FINISHED).write_json(details)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from airmerge.plans.campaign import Campaign
 from airmerge.sources.output import OutputFolder
-from airmerge.streaming import flights, means
+from airmerge.streaming import flights, means, merge
 from airmerge.streaming.live_table import Inbox
 
 _MANIFEST = ("archive_files", "wheel_states")
@@ -19,6 +19,7 @@ _MANIFEST = ("archive_files", "wheel_states")
 LIVE_JOBS = {
     job.__name__: (job, lookups)
     for job, lookups in (
+        (merge.live_merge, ()),
         (means.live_core_means, _MANIFEST),
         (means.live_core_with_gas, (*_MANIFEST, "gas_calibrations")),
         (means.live_nox_detection, _MANIFEST),

@@ -16,7 +16,7 @@ from airmerge.plans.campaign import Campaign
 from airmerge.session import concurrently
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.storage import Location
-from airmerge.streaming import flights, means
+from airmerge.streaming import flights, means, merge
 from airmerge.streaming.live_table import Inbox, LiveTable
 
 DELIVERIES = 3
@@ -84,3 +84,8 @@ def stream_airborne_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream full-rate positions into each flight's coverage of the study regions."""
     return replay(flights.live_region_coverage, Campaign(spark, data_dir), ["core_readings"])
+
+
+def stream_live_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all seven inputs of the merge, with no manifest known, into the campaign's table."""
+    return replay(merge.live_merge, Campaign(spark, data_dir), merge.MERGE_INPUTS)
