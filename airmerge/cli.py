@@ -13,9 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airmerge import jobs
+from airmerge.functions.size_bins import SizeGrid
 from airmerge.plans.campaign import Campaign
 from airmerge.plans.merge.stages import STAGES, CampaignRun, stages_up_to
 from airmerge.plans.merge.update import update_merge
+from airmerge.plans.nox.detection import QUALITY_LEVELS
+from airmerge.plans.report.extract import SERVED_REPORTS, ChannelRequest, extract
+from airmerge.plans.report.products import PRODUCTS, save_products
 from airmerge.plans.report.run import REPORTS, report_from_saved
 from airmerge.session import build_session
 from airmerge.sources.archive import InputError
@@ -24,6 +28,8 @@ from airmerge.sources.storage import Location
 from airmerge.streaming.follow import LIVE_JOBS, follow
 from airmerge.streaming.live_table import Inbox
 
+_JOB_OPTIONS = ("particle_dir", "lab_dir", "flight", "period", "quality", "worst_flag", "bounds_nm")
+
 
 def _campaign_run(spark: SparkSession, options: argparse.Namespace) -> CampaignRun:
     campaign = Campaign(spark, options.data_dir, options.particle_dir, options.lab_dir)
@@ -34,7 +40,7 @@ def _call(job: Callable, spark: SparkSession, options: argparse.Namespace) -> Da
     """Call a job with the options that it takes, refusing those that it would ignore."""
     accepted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if value is not None}
-    for name in ("particle_dir", "lab_dir", "flight", "period", "worst_flag", "bounds_nm"):
+    for name in _JOB_OPTIONS:
         if name in given and name not in accepted:
             raise SystemExit(f"{job.__name__} does not take --{name.replace('_', '-')}")
     return job(spark, **{name: value for name, value in given.items() if name in accepted})
@@ -64,13 +70,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     totals.orderBy("report").show(truncate=False)
 
 
-def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = getattr(jobs, options.name)
-    result = _from_saved(spark, options) if options.from_saved else _call(job, spark, options)
-    if not options.output_dir:
-        result.show()
-        return
-    output, name = OutputFolder(spark, options.output_dir), f"results/{options.name}"
+def _save(result: DataFrame, name: str, options: argparse.Namespace) -> None:
+    output, name = OutputFolder(result.sparkSession, options.output_dir), f"results/{name}"
     if options.csv:
         print(f"saved {output.csv(name).publish(result)}")
     else:
@@ -78,6 +79,35 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"saved {output.table(name).versions.require().path}")
 
 
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = getattr(jobs, options.name)
+    result = _from_saved(spark, options) if options.from_saved else _call(job, spark, options)
+    if options.output_dir:
+        _save(result, options.name, options)
+    else:
+        result.show()
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    choices = options.columns, options.containing, options.without, options.not_containing
+    if options.report and any(choices):
+        raise SystemExit("ask for either a report or columns")
+    request = options.report or ChannelRequest(*choices)
+    result = extract(spark, options.data_dir, options.output_dir, request)
+    if options.save_as or options.csv:
+        _save(result, options.save_as or options.report or "extract", options)
+    else:
+        result.show()
+
+
+def _products(spark: SparkSession, options: argparse.Namespace) -> None:
+    diameters = options.centres or options.bounds
+    grid = SizeGrid(diameters, bool(options.centres), options.log10) if diameters else None
+    folders = options.data_dir, options.output_dir, options.particle_dir, options.lab_dir
+    for name, rows in save_products(spark, *folders, grid, options.only).items():
+        print(f"saved {rows.count()} rows of {name}")
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     inbox = Inbox(Location(spark, options.inbox_dir))
     output = OutputFolder(spark, options.output_dir)
@@ -104,25 +134,43 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, "build and publish the merged tables, resuming earlier work")
     update = command("update", _update, "update the merge for newly landed files only")
     report = command("report", _report, "save the tables behind the campaign report")
+    served = command("extract", _extract, "give channels or a report table of the saved merge")
+    products = command("products", _products, "save the particle, size and canister tables")
     job = command("job", _job, "run one job, and show or save its result", jobs.__all__)
     live = command("follow", _follow, "keep a live table up to date", list(LIVE_JOBS))
 
     live.add_argument("inbox_dir", help="folder in which raw files land, a subfolder per table")
-    for sub in (merge, update, report, live):
+    for sub in (merge, update, report, served, products, live):
         sub.add_argument("output_dir")
     job.add_argument("output_dir", nargs="?")
-    for sub in (merge, update, report, job):
+    for sub in (merge, update, report, products, job):
         sub.add_argument("--particle-dir", help="read the particle exports from this folder tree")
         sub.add_argument("--lab-dir", help="read the laboratory's CSV files from this folder tree")
     stages = [stage.name for stage in STAGES]
     merge.add_argument("--stop-after", choices=stages, default=stages[-1])
     merge.add_argument("--rebuild", action="store_true", help="redo finished stages too")
-    job.add_argument("--csv", action="store_true", help="save CSV instead of Parquet")
+    for sub in (job, served):
+        sub.add_argument("--csv", action="store_true", help="save CSV instead of Parquet")
     job.add_argument("--from-saved", action="store_true", help="start from the saved merges")
     job.add_argument("--bounds-nm", type=float, nargs="+", help="size_distributions: the grid")
-    job.add_argument("--flight", help="nox_ticks: only this flight")
-    job.add_argument("--period", type=datetime.fromisoformat, nargs=2, help="nox_ticks: from, to")
+    job.add_argument("--flight", help="nox_ticks, nox_excerpts: only this flight")
+    job.add_argument("--period", type=datetime.fromisoformat, nargs=2, help="and only from, to")
+    job.add_argument("--quality", choices=QUALITY_LEVELS, help="nox_excerpts: the worst admitted")
     job.add_argument("--worst-flag", type=int, help="nox_ticks: 0 good, 1 reduced, 2 suspect")
+    for flag, meaning in {
+        "--columns": "keep these columns",
+        "--containing": "keep the columns whose names contain one of these texts",
+        "--without": "drop these columns where present",
+        "--not-containing": "drop the columns whose names contain one of these texts",
+    }.items():
+        served.add_argument(flag, nargs="+", default=(), help=meaning)
+    served.add_argument("--report", choices=SERVED_REPORTS, help="give this table instead")
+    served.add_argument("--save-as", metavar="NAME", help="save the answer as results/NAME")
+    grid = products.add_mutually_exclusive_group()
+    grid.add_argument("--centres", type=float, nargs="+", help="the size grid's bin centres")
+    grid.add_argument("--bounds", type=float, nargs="+", help="the size grid's lower bounds")
+    products.add_argument("--log10", action="store_true", help="the grid is in log10 nm, not nm")
+    products.add_argument("--only", nargs="+", choices=PRODUCTS, default=list(PRODUCTS))
     live.add_argument("--every", type=int, metavar="SECONDS", help="keep running")
     return parser
 

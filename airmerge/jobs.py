@@ -51,6 +51,8 @@ from airmerge.plans.nox.detection import (
     nox_ticks,
     nox_weighted_resample,
 )
+from airmerge.plans.nox.excerpts import nox_excerpts
+from airmerge.plans.nox.exhaust import exhaust_emission_ratios
 from airmerge.plans.nox.geography import (
     double_flight_comparison,
     nox_altitude_regression,
@@ -90,6 +92,7 @@ from airmerge.plans.particles.smoke import (
     plume_enhancement_ratios,
     smoke_plumes,
 )
+from airmerge.plans.report.extract import saved_merge_extract
 from airmerge.plans.report.run import report_run
 from airmerge.plans.report.series import (
     flight_overview,
@@ -123,6 +126,7 @@ from airmerge.streaming.replay import (
     stream_core_resample,
     stream_current_files,
     stream_instrument_join,
+    stream_live_merge,
     stream_nox_detection,
     stream_particle_ingest,
     stream_region_coverage,

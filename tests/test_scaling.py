@@ -60,6 +60,8 @@ def test_results_are_the_same_without_broadcasts(spark, awkward_dir, as_if_large
         "channel_dropouts",
         "nox_geolocate",
         "nox_despike",
+        "nox_excerpts",
+        "exhaust_emission_ratios",
         "smoke_plumes",
         "canister_native_means",
     ],

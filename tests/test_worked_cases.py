@@ -5,6 +5,7 @@ import math
 import pytest
 
 from airmerge import jobs
+from airmerge.plans.nox.exhaust import find_exhaust
 from tests.awkward_archive import COMPOUNDS, write_archive
 from tests.support import assert_rows, at
 
@@ -207,3 +208,28 @@ def test_a_planted_plume_and_its_slope(run):
     assert_rows(plumes, [("a", at(20), at(50), 4, 4.0, 100.0, 18.5)])
     ratios = run(jobs.plume_enhancement_ratios, particle_files=files)
     assert_rows(ratios, [("a", at(20), "org", 4, 7.0, 1.0)])
+
+
+def test_exhaust_needs_both_gases_twice_within_five_seconds(table):
+    # The first chain crosses an hour. Seconds 3605 and 3606 only reach a limit, so 3609 is alone.
+    rises = {3598: (300, 1), 3603: (500, 3), 3605: (200, 9), 3606: (900, 0.5), 3609: (900, 9)}
+    seconds = [
+        ("a", at(second), 100.0 + nox, 400.0 + co2)
+        for second in range(3500, 3700)
+        for nox, co2 in [rises.get(second, (0, 0))]
+    ]
+    incomplete = [("b", at(second), 1000.0 * (second < 2), None) for second in range(9)]
+    rows = table("flight_id STRING, ts TIMESTAMP, nox DOUBLE, co2 DOUBLE", seconds + incomplete)
+    assert_rows(find_exhaust(rows), [("a", at(3598), at(3603), 2, 800.0, 4.0, 200.0)])
+
+
+def test_exhaust_is_found_although_co2_lags_by_more_than_its_width(run):
+    plume = {100: 1.0, 101: 2.0, 102: 1.0}
+    nox = [
+        (*FILE["a"], at(second), name, 50 + slope * plume.get(second, 0.0))
+        for second in range(200)
+        for name, slope in (("no_mr", 700), ("no2_mr", 300))
+    ]
+    gas = [(*FILE["a"], at(second), 400 + plume.get(second - 7, 0.0)) for second in range(200)]
+    found = run(jobs.exhaust_emission_ratios, nox_readings=nox, gas_readings=gas)
+    assert_rows(found, [("a", at(100), at(102), 3, 4000.0, 4.0, 1000.0)])
