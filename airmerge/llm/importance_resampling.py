@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from airmerge.functions.sql import literal
 from airmerge.llm.corpus import bounded_sample, stage
 from airmerge.llm.labels import best_ceiling, verdicts
+from airmerge.llm.toxic_words import Markers, fit_markers
 from airmerge.llm.words import Words, map_texts, readable, slices, sums_between
 from airmerge.operators.quantiles import summarise_with_quantiles
 
@@ -31,20 +32,16 @@ NOMINAL_NGRAMS = 256
 # The target model leans on the raw one by this many counts, which keeps rare n-grams neutral.
 PRIOR_COUNT = 10
 
-# A word marks toxic text if a toxic document is this many times as likely to have it as another.
-MARKER_RATIO = 40
-MIN_MARKERS = 2
-
 # Log ratios are whole multiples of this, so a weight is the same in any batch.
 _UNIT = 2.0**-20
-_COUNTS = ("raw", "target", "toxic", "harmless")
+_COUNTS = ("raw", "target")
 
 
 class _Ngrams:
     """The buckets of the words and word pairs of some texts."""
 
     def __init__(self, texts: pa.Array):
-        words = Words(texts)
+        self.words = words = Words(texts)
         self.bounds, self.has_pair = words.bounds, words.fits(2)
         self.text = np.repeat(np.arange(len(texts)), words.counts)
         self.singles, self.pairs = (words.window_hashes(size) % BUCKETS for size in (1, 2))
@@ -54,48 +51,33 @@ class _Ngrams:
         wanted = of_texts[self.text]
         return np.concatenate([self.singles[wanted], self.pairs[wanted & self.has_pair]])
 
-    def distinct_words(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """List the different pairs of text and bucket among the marked words."""
-        pairs = np.sort(self.text[wanted] * BUCKETS + self.singles[wanted])
-        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], BUCKETS)
-
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a task's n-grams in raw and target text, and its labelled documents with each word.
-
-    One bucket past the last holds the numbers of those labelled documents.
-    """
-    counts = {name: np.zeros(BUCKETS + 1, np.int64) for name in _COUNTS}
+    """Count a task's n-grams in raw and target text."""
+    counts = {name: np.zeros(BUCKETS, np.int64) for name in _COUNTS}
     for batch in batches:
         for part in slices(batch["text"]):
             ngrams = _Ngrams(batch["text"][part])
             for name, totals in counts.items():
                 marked = batch[name][part].fill_null(False).to_numpy(zero_copy_only=False)
-                if name in ("raw", "target"):
-                    buckets = ngrams.occurrences(marked)
-                else:
-                    _, buckets = ngrams.distinct_words(marked[ngrams.text])
-                    totals[BUCKETS] += marked.sum()
-                totals += np.bincount(buckets, minlength=len(totals))
-    seen = sum(counts.values()) > 0
-    yield pa.record_batch({"bucket": np.arange(BUCKETS + 1), **counts}).filter(seen)
+                totals += np.bincount(ngrams.occurrences(marked), minlength=BUCKETS)
+    yield pa.record_batch({"bucket": np.arange(BUCKETS), **counts}).filter(counts["raw"] > 0)
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """Per bucket, the log ratio of target to raw likelihood, and whether it marks toxic text."""
+    """Per bucket, the log ratio of target to raw likelihood; and the words that mark toxic text."""
 
     log_ratios: np.ndarray
-    markers: np.ndarray
+    markers: Markers
 
     def _weigh(self, texts: pa.Array) -> pa.Array:
         ngrams = _Ngrams(texts)
         terms = self.log_ratios[ngrams.singles] + self.log_ratios[ngrams.pairs] * ngrams.has_pair
         total, count = (sums_between(each, ngrams.bounds) for each in (terms, 1 + ngrams.has_pair))
-        marked, _ = ngrams.distinct_words(self.markers[ngrams.singles])
         columns = {
             "log_weight": pa.array(total * _UNIT * NOMINAL_NGRAMS / count.clip(1), mask=count == 0),
-            "looks_toxic": np.bincount(marked, minlength=len(texts)) >= MIN_MARKERS,
+            "looks_toxic": self.markers.found_in(ngrams.words),
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -114,25 +96,24 @@ class ImportanceModel:
 
 def fit_importance(docs: DataFrame, labels: DataFrame, sample_rows: int) -> ImportanceModel:
     """Count all documents as raw text, and the good ones of a labelled sample as the target."""
-    sample = bounded_sample(stage(verdicts(labels).join(docs, "doc_id", "semi")), sample_rows)
+    labelled = stage(verdicts(labels).join(docs, "doc_id", "semi"))
+    sample = stage(bounded_sample(labelled, sample_rows))
     found = (
         docs.select("doc_id", readable("text").alias("text"))
         .join(F.broadcast(sample), "doc_id", "left")
-        .selectExpr("text", "true AS raw", "good AS target", "toxic", "NOT toxic AS harmless")
+        .selectExpr("text", "true AS raw", "good AS target")
         .mapInArrow(_count_ngrams, ", ".join(f"{name} BIGINT" for name in ("bucket", *_COUNTS)))
         .groupBy("bucket")
         .sum(*_COUNTS)
         .toArrow()
     )
-    counts = np.zeros((len(_COUNTS), BUCKETS + 1))
+    counts = np.zeros((len(_COUNTS), BUCKETS))
     counts[:, found["bucket"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    (raw, target, toxic, harmless), (n_toxic, n_harmless) = counts[:, :-1], counts[2:, -1]
+    raw, target = counts
 
     expected = raw * target.sum() / max(raw.sum(), 1)
     log_ratios = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
-    is_telling = toxic * n_harmless >= MARKER_RATIO * (harmless + 0.5) * n_toxic
-    is_common = toxic >= max(4, 0.01 * n_toxic)
-    return ImportanceModel(np.rint(log_ratios / _UNIT).astype(np.int32), is_telling & is_common)
+    return ImportanceModel(np.rint(log_ratios / _UNIT).astype(np.int32), fit_markers(docs, sample))
 
 
 def _calibrated_size(keys: DataFrame, labels: DataFrame) -> int:
@@ -164,8 +145,8 @@ def importance_resample(
     ``labels`` has ``doc_id``, ``quality`` and optionally ``toxic``. The target model is fitted on
     up to ``sample_rows`` labelled documents. By default ``k`` is the size at which the sample
     agrees best with all labels. A few toxic words hardly move a long text's weight, so they are
-    learned apart, and a text with ``MIN_MARKERS`` different ones is never drawn. The whole texts
-    are read three times and never shuffled.
+    learned apart (see ``toxic_words``), and a text with two different ones is never drawn. The
+    whole texts are read four times and never shuffled.
 
     A null or blank text is not kept. Null labels are ignored and of conflicting ones the worse
     counts; with no labels, all weights are equal and by default all are kept. A null id only means

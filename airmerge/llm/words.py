@@ -89,11 +89,15 @@ class Words:
         self.counts = np.diff(self.bounds)
 
         words = cut_bytes(self.data[in_word], running_total(edges[1::2] - self.starts))
-        encoded = words.dictionary_encode()
-        spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
+        self._encoded = words.dictionary_encode()
+        self.hashes = self.hashed(normalise)
+
+    def hashed(self, normalise: Callable[[bytes], bytes] | None) -> np.ndarray:
+        """Hash the normal form of every word, working it out once per spelling."""
+        spellings = self._encoded.dictionary.to_numpy(zero_copy_only=False)
         forms = map(normalise, spellings) if normalise else spellings
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64, len(spellings))
-        self.hashes = hashes[encoded.indices.to_numpy()]
+        return hashes[self._encoded.indices.to_numpy()]
 
     def fits(self, size: int) -> np.ndarray:
         """Tell for each word whether its text has ``size`` words from there on."""

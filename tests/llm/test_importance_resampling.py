@@ -6,6 +6,8 @@ import pytest
 
 from airmerge.llm import importance_resampling as resampling
 from airmerge.llm.importance_resampling import ImportanceModel, importance_resample
+from airmerge.llm.toxic_words import Markers
+from airmerge.llm.words import Words
 from tests.llm.support import (
     DOCUMENTS,
     assert_clashing_columns_survive,
@@ -47,11 +49,35 @@ def test_a_text_wins_in_proportion_to_its_weight(table):
     thrice = math.log(3) / resampling.NOMINAL_NGRAMS / resampling._UNIT
     log_ratios[resampling._Ngrams(pa.array(["heavy"])).singles] = round(thrice)
     docs = table(DOCUMENTS, [(n, text) for n in range(2000) for text in ("heavy", "light")])
-    scored = ImportanceModel(log_ratios, log_ratios < 0).score(docs)
+    scored = ImportanceModel(log_ratios, Markers(np.empty(0), np.empty(0))).score(docs)
     heavy, light = np.reshape([row.sample_key for row in scored.collect()], (-1, 2)).T
     assert np.mean(heavy > light) == pytest.approx(0.75, abs=0.03)
 
 
+def test_toxic_words_are_known_in_any_dress_and_apart_from_their_bucket(table):
+    """The insults are made up for the test."""
+    names = [f"word{n}" for n in range(3000)]
+    buckets = resampling._Ngrams(pa.array([" ".join(names)])).singles
+    shared = np.flatnonzero(buckets == np.bincount(buckets).argmax())
+    insult, harmless = names[shared[0]], names[shared[1]]
+    endings = [f"{insult} snarfle" if n % 10 == 0 else harmless for n in range(300)]
+    endings += [f"{insult.upper()}! (Snarfle)", f"{harmless} snarfle", "snarfle, snarfle"]
+    docs = table(DOCUMENTS, [(n, f"{prose(n, 40)} {end}") for n, end in enumerate(endings)])
+    labels = table(LABELS, [(n, 1, int(n % 10 == 0)) for n in range(300)])
+    found = importance_resample(docs, labels).where("looks_toxic").collect()
+    assert sorted(row.doc_id for row in found) == list(range(0, 301, 10))
+
+
+@pytest.mark.parametrize("ratio, in_long_text", [(50, False), (150, True)])
+def test_only_strong_markers_count_in_a_long_text(ratio, in_long_text):
+    """The insults are made up for the test."""
+    insults = "grumbleworm snarfle"
+    hashes = np.sort(Words(pa.array([insults])).hashes.view(np.int64))
+    texts = Words(pa.array([f"{prose(1, 100)} {insults}", f"{prose(2, 9000)} {insults}", ""]))
+    found = Markers(hashes, np.full(2, ratio)).found_in(texts)
+    assert found.tolist() == [True, in_long_text, False]
+
+
 def test_without_labels_or_rows(table):
     labels = table("doc_id BIGINT, quality INT", [])
     assert importance_resample(table(DOCUMENTS, []), labels).count() == 0
