@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmerge.functions.sql import named
-from airmerge.llm.words import Words, map_texts, running_total
+from airmerge.llm.words import Words, map_texts, running_total, sums_between
 
 # A word marks toxic text if a toxic document is this many times as likely to have it as another,
 # and enough of the toxic documents do.
