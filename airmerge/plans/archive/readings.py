@@ -36,9 +36,24 @@ def long_readings(archive: Archive) -> DataFrame:
     return union_by_name(tables)
 
 
-def _with_fault(readings: DataFrame, manifest: Manifest) -> DataFrame:
+def _with_manifest(readings: DataFrame, manifest: Manifest) -> DataFrame:
+    """Add ``_current`` and the flight's interval, shuffling the readings once at most."""
     current = manifest.files.rows.selectExpr("file_id", "true AS _current")
-    marked = lookup_join(readings, current, ["file_id"], broadcast=manifest.files.is_small)
+    if manifest.files.is_small:
+        marked = lookup_join(readings, current, ["file_id"], broadcast=True)
+        return manifest.with_interval(marked, "left")
+    pair = "struct(file_id, flight_id) AS _pair"
+    pairs = (
+        readings.select("file_id", "flight_id")
+        .distinct()
+        .join(current, "file_id", "left")
+        .join(manifest.flights, "flight_id", "left")
+        .selectExpr(pair, "_current", "start_ts", "end_ts")
+    )
+    return lookup_join(readings.selectExpr("*", pair), pairs, ["_pair"])
+
+
+def _with_fault(readings: DataFrame, manifest: Manifest) -> DataFrame:
     fault = f"""CASE
         WHEN _current IS NULL THEN 'superseded'
         WHEN start_ts IS NULL OR ts < start_ts OR ts > end_ts THEN 'not_airborne'
@@ -46,8 +61,7 @@ def _with_fault(readings: DataFrame, manifest: Manifest) -> DataFrame:
         WHEN source = 'nox_readings' AND name IN ({literals(channel_names(statistics=["mr"]))})
             AND abs(value) > {literal(SPIKE_LIMIT_PPTV)} THEN 'spike'
     END"""
-    placed = manifest.with_interval(marked, "left")
-    return placed.selectExpr(*readings.columns, f"{fault} AS _fault")
+    return _with_manifest(readings, manifest).selectExpr(*readings.columns, f"{fault} AS _fault")
 
 
 def judge_readings(readings: DataFrame, manifest: Manifest) -> DataFrame:
