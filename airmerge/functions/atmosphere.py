@@ -16,6 +16,9 @@ STRATOSPHERE_HUMIDITY_PERCENT = 20
 STRATOSPHERE_METHANE_PPBV = 1900
 STRATOSPHERE_FLOOR_M = 6000
 
+# The numbers that ``classify_altitude`` gives.
+ALTITUDE_CLASSES = range(4)
+
 # Axis labels of the plotted channels, with units, in HTML.
 CHANNEL_LABELS = {
     "alt_gin": "Altitude / m",

@@ -27,18 +27,26 @@ def without_test_flights(
     return lookup_join(rows, tests, ["flight_id"], "anti", broadcast=broadcast)
 
 
-def describe_flying(track: DataFrame) -> DataFrame:
-    """Add ``alt_class, is_level, alt_bin, alt_band, below_10km`` from ``alt_gin``.
-
-    Only ``is_level`` needs a shuffle, which Catalyst drops when the column is not used.
-    """
-    compared = with_neighbours(track, ["flight_id"], {"_earlier": ("alt_gin", -LEVEL_ROWS)})
-    return compared.withColumns(
+def describe_altitude(track: DataFrame) -> DataFrame:
+    """Add ``alt_class, alt_bin, alt_band, below_10km`` from ``alt_gin``."""
+    return track.withColumns(
         {
             "alt_class": classify_altitude("alt_gin"),
-            "is_level": F.expr(f"abs(alt_gin - _earlier) < {LEVEL_TOLERANCE_M}"),
             "alt_bin": floor_bin("alt_gin", ALTITUDE_BIN_M),
             "alt_band": round_band("alt_gin", ALTITUDE_BAND_M),
             "below_10km": F.expr("alt_gin < 10000"),
         }
-    ).drop("_earlier")
+    )
+
+
+def flag_level_flight(track: DataFrame) -> DataFrame:
+    """Add ``is_level`` from ``alt_gin``. This takes a shuffle, and all rows of each flight."""
+    compared = with_neighbours(track, ["flight_id"], {"_earlier": ("alt_gin", -LEVEL_ROWS)})
+    is_level = F.expr(f"abs(alt_gin - _earlier) < {LEVEL_TOLERANCE_M}")
+    return compared.withColumn("is_level", is_level).drop("_earlier")
+
+
+def describe_flying(track: DataFrame) -> DataFrame:
+    """Add ``alt_class, is_level, alt_bin, alt_band, below_10km`` from ``alt_gin``."""
+    added = ("alt_class", "is_level", "alt_bin", "alt_band", "below_10km")
+    return describe_altitude(flag_level_flight(track)).select(*track.columns, *added)

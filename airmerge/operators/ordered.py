@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airmerge.functions.clock import HOUR, micros, seconds_between, time_cell
+from airmerge.functions.clock import BUCKET, HOUR, micros, seconds_between, time_cell
 from airmerge.functions.sql import named, quoted
 from airmerge.operators.execution import materialize
 from airmerge.operators.joins import measured_lookup_join, with_group_aggregates
@@ -35,10 +35,11 @@ def with_neighbours(
     """Add values from earlier or later rows of the same key, however far away in time.
 
     ``neighbours`` maps a new column to an expression and a row offset: -1 is the row before and 1
-    the row after. Times must be unique within a key.
+    the row after. Times must be unique within a key. The rows are shuffled once; only the few at
+    the ends of each chunk go on to meet those of the key's other chunks.
     """
     inside = f"PARTITION BY {', '.join(keys)}, _chunk ORDER BY ts"
-    across = f"PARTITION BY {', '.join(keys)}, _lane ORDER BY ts"
+    across = f"PARTITION BY {', '.join(keys)} ORDER BY _chunk, ts"
 
     def shifted(name: str, window: str) -> str:
         value, offset = neighbours[name]
@@ -51,13 +52,14 @@ def with_neighbours(
         _tail=f"lead(_chunk, {depth}) OVER ({inside}) IS NULL",
         **{name: shifted(name, inside) for name in neighbours},
     )
-    # The rows at the ends of all of a key's chunks meet in the null lane.
-    near = chunked.select("*", *marks).selectExpr("*", "IF(_head OR _tail, NULL, _chunk) AS _lane")
+    near = chunked.select("*", *marks)
     mended = {
         name: F.expr(f"IF({'_head' if offset < 0 else '_tail'}, {shifted(name, across)}, {name})")
         for name, (_, offset) in neighbours.items()
     }
-    return near.withColumns(mended).drop("_chunk", "_lane", "_head", "_tail")
+    # Both branches need the same columns, so adaptive execution serves them from one shuffle.
+    ends = near.where("_head OR _tail").withColumns(mended)
+    return near.where("NOT (_head OR _tail)").union(ends).drop("_chunk", "_head", "_tail")
 
 
 def _with_offsets(local: DataFrame, chunks: DataFrame, offset: str, spread_by: str) -> DataFrame:
@@ -134,6 +136,43 @@ def describe_stretches(numbered: DataFrame, keys: Sequence[str], **aggregates: s
     return numbered.groupBy(*keys).agg(*named(**extent, **aggregates))
 
 
+def sum_chains(
+    buckets: DataFrame,
+    keys: Sequence[str],
+    sums: Mapping[str, str],
+    min_buckets: int,
+    name: str,
+    chunk_seconds: float = HOUR,
+) -> DataFrame:
+    """Describe each unbroken chain of ``min_buckets`` or more, and number them from 1 per key.
+
+    ``sums`` are aggregates that add up, such as sums and counts. Chains are reduced inside each
+    chunk, and only the pieces that are long enough or touch a cut meet those of other chunks.
+    """
+    step, chunk = micros(BUCKET), micros(chunk_seconds)
+    inside = f"PARTITION BY {', '.join(keys)}, _chunk ORDER BY ts"
+    across = f"PARTITION BY {', '.join(keys)} ORDER BY _chunk, start_ts"
+    at_cut = (
+        f"pmod(unix_micros(start_ts), {chunk}L) < {step}"
+        f" OR pmod(unix_micros(end_ts), {chunk}L) >= {chunk - step}"
+    )
+    # Along a chain, time and the count of rows advance together, so their difference names it.
+    marked = buckets.withColumn("_chunk", time_cell("ts", chunk_seconds)).selectExpr(
+        "*", f"unix_micros(ts) - {step}L * row_number() OVER ({inside}) AS _piece"
+    )
+    totals = {column: f"sum({quoted(column)})" for column in ("n_buckets", *sums)}
+    return (
+        describe_stretches(marked, [*keys, "_chunk", "_piece"], **sums)
+        .where(f"n_buckets >= {min_buckets} OR {at_cut}")
+        .selectExpr("*", f"unix_micros(end_ts) - {step} * sum(n_buckets) OVER ({across}) AS _chain")
+        .groupBy(*keys, "_chain")
+        .agg(*named(_chunk="min(_chunk)", start_ts="min(start_ts)", end_ts="max(end_ts)", **totals))
+        .where(f"n_buckets >= {min_buckets}")
+        .selectExpr("*", f"bigint(row_number() OVER ({across})) AS {name}")
+        .select(*keys, name, "start_ts", "end_ts", *totals)
+    )
+
+
 def index_in_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from airmerge.instruments.manifest import CurrentFiles, Manifest
 from airmerge.instruments.nox import resample_nox, screened_ticks, valid_mixing_ratios
 from airmerge.instruments.particles import tidy_particles
 from airmerge.instruments.sizes import usable_scans
-from airmerge.instruments.track import describe_flying, without_test_flights
+from airmerge.instruments.track import describe_altitude, without_test_flights
 from airmerge.operators.execution import spread
 from airmerge.operators.joins import merge_instruments
 from airmerge.operators.regions import build_polygons
@@ -183,4 +183,4 @@ class Campaign:
 
     def track(self, clock: DataFrame, *instruments: DataFrame) -> DataFrame:
         """Merge 10 s tables and prepare them for reporting. Name only those that are needed."""
-        return describe_flying(self.reported(merge_instruments(clock, *instruments)))
+        return describe_altitude(self.reported(merge_instruments(clock, *instruments)))

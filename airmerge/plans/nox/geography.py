@@ -8,7 +8,7 @@ from airmerge.functions.atmosphere import flag_below_lod
 from airmerge.functions.clock import DAY, time_cell
 from airmerge.functions.sql import named
 from airmerge.instruments.nox import by_species
-from airmerge.instruments.track import CRUISE_FLOOR_M
+from airmerge.instruments.track import CRUISE_FLOOR_M, flag_level_flight
 from airmerge.models.regression import fit_planes
 from airmerge.operators.components import grid_clusters
 from airmerge.operators.density import grouped_density
@@ -32,7 +32,7 @@ def valid_level_samples(track: DataFrame, regions: DataFrame, *instruments: Data
     Regions are looked up once per bucket, after the cheap filters and before the species split.
     If ``track`` lacks NO and NO2, ``instruments`` bring them, to the remaining buckets only.
     """
-    cruising = track.where(f"is_level AND alt_gin > {CRUISE_FLOOR_M}")
+    cruising = flag_level_flight(track).where(f"is_level AND alt_gin > {CRUISE_FLOOR_M}")
     inside = join_regions(cruising, regions, "lon_gin", "lat_gin", "inner")
     placed = merge_instruments(inside, *instruments)
     samples = by_species(placed, [*CLOCK_KEYS, "region", "alt_gin", "alt_band", "o3_teco"])

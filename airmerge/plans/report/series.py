@@ -11,6 +11,7 @@ from airmerge.functions.atmosphere import STRATOSPHERE_FLOOR_M, label_variables
 from airmerge.functions.clock import BUCKET
 from airmerge.functions.numeric import pseudo_log
 from airmerge.instruments.nox import MEASURES, by_species, resample_nox, with_detection
+from airmerge.instruments.track import describe_flying
 from airmerge.operators.execution import materialize
 from airmerge.operators.intervals import DaySegment, extract_segments
 from airmerge.operators.joins import CLOCK_KEYS, has_any_value
@@ -45,7 +46,7 @@ def report_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the 10 s track for reporting: no test flights, altitude classes, level flight."""
     campaign = Campaign(spark, data_dir)
     channels = ["lat_gin", "lon_gin", "alt_gin", "o3_teco", "rh_liq"]
-    return campaign.track(campaign.core.select(*CLOCK_KEYS, *channels))
+    return describe_flying(campaign.reported(campaign.core.select(*CLOCK_KEYS, *channels)))
 
 
 def _labelled(timed: DataFrame, channels: Sequence[str]) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airmerge.functions.clock import BUCKET, HOUR
+from airmerge.functions.atmosphere import ALTITUDE_CLASSES
+from airmerge.functions.clock import HOUR
 from airmerge.functions.sql import named
-from airmerge.instruments.track import ALTITUDE_BIN_M, CRUISE_FLOOR_M
+from airmerge.instruments.track import ALTITUDE_BIN_M, CRUISE_FLOOR_M, flag_level_flight
 from airmerge.operators.execution import materialize
 from airmerge.operators.joins import CLOCK_KEYS
-from airmerge.operators.ordered import describe_stretches, index_in_group, session_ids
+from airmerge.operators.ordered import describe_stretches, session_ids, sum_chains
 from airmerge.operators.proximity import close_passes
 from airmerge.operators.regions import join_regions
 from airmerge.plans.campaign import Campaign
@@ -41,19 +42,23 @@ def region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_level_legs(track: DataFrame) -> DataFrame:
     """Find and number each flight's unbroken stretches of level flight of a minute or more."""
-    conditions = {
-        "alt_class": "mode(alt_class, true)",
-        "mean_alt": "avg(alt_gin)",
-        "mean_o3": "avg(o3_teco)",
-        **_NOX_MEANS,
+    means = {"mean_alt": "alt_gin", "mean_o3": "o3_teco", "mean_no": "no_mr", "mean_no2": "no2_mr"}
+    classes = {f"_class_{number}": f"count_if(alt_class = {number})" for number in ALTITUDE_CLASSES}
+    sums = {
+        f"_{part}_{name}": f"{part}({channel})"
+        for name, channel in means.items()
+        for part in ("sum", "count")
     }
-    channels = ("alt_class", "alt_gin", "o3_teco", "no_mr", "no2_mr")
-    level = track.where("is_level").select(*CLOCK_KEYS, *channels)
-    chains = session_ids(level, ["flight_id"], BUCKET, "_chain")
-    legs = describe_stretches(chains, ["flight_id", "_chain"], **conditions)
-    long_legs = legs.where(f"n_buckets >= {MIN_LEG_BUCKETS}")
-    return index_in_group(long_legs, ["flight_id"], ["start_ts"], "leg_no").select(
-        "flight_id", "leg_no", "start_ts", "end_ts", "n_buckets", *conditions
+    level = flag_level_flight(track).where("is_level")
+    counts = ", ".join(classes)
+    return sum_chains(level, ["flight_id"], classes | sums, MIN_LEG_BUCKETS, "leg_no").selectExpr(
+        "flight_id",
+        "leg_no",
+        "start_ts",
+        "end_ts",
+        "n_buckets",
+        f"int(array_position(array({counts}), greatest({counts})) - 1) AS alt_class",
+        *(f"try_divide(_sum_{name}, _count_{name}) AS {name}" for name in means),
     )
 
 
@@ -76,7 +81,8 @@ def bin_domain(rows: DataFrame, column: str, width: int) -> DataFrame:
 def count_by_altitude(track: DataFrame) -> DataFrame:
     """Count the buckets and flights in every altitude bin from the ground up, flown or not."""
     counts = materialize(
-        track.where("alt_bin >= 0")
+        flag_level_flight(track)
+        .where("alt_bin >= 0")
         .groupBy("alt_bin")
         .agg(
             *named(

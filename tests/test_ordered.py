@@ -48,6 +48,15 @@ def test_sessions_end_only_at_longer_gaps(series, chunk_seconds):
     assert_rows(found, counted(series, f"bigint(ts) - bigint(lag(ts) {WHOLE_KEY}) > 20"))
 
 
+@CHUNKS
+def test_chains_are_stitched_before_short_ones_are_dropped(series, chunk_seconds):
+    chains = counted(series, f"bigint(ts) - bigint(lag(ts) {WHOLE_KEY}) > 10")
+    whole = ordered.describe_stretches(chains.toDF("k", "ts", "v", "c"), ["k", "c"], v="sum(v)")
+    number = "row_number() OVER (PARTITION BY k ORDER BY c)"
+    expected = whole.where("n_buckets >= 4").selectExpr("k", number, "* EXCEPT (k, c)")
+    assert_rows(ordered.sum_chains(series, ["k"], {"v": "sum(v)"}, 4, "n", chunk_seconds), expected)
+
+
 def test_rows_are_numbered_across_tasks_with_nulls_last(series):
     number = "row_number() OVER (PARTITION BY k ORDER BY v NULLS LAST, ts)"
     expected = series.selectExpr("*", number)

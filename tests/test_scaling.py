@@ -10,7 +10,7 @@ from airmerge import jobs
 from airmerge.instruments.manifest import Manifest
 from airmerge.operators import joins
 from airmerge.operators.joins import key_filter
-from airmerge.plans.archive.readings import judge_readings
+from airmerge.plans.archive.readings import judge_readings, long_readings
 from airmerge.plans.campaign import Campaign
 from airmerge.session import checkpoint_folder
 from airmerge.sources import archive
@@ -46,7 +46,9 @@ def plan(spark, awkward_dir, capsys, monkeypatch):
     return explained
 
 
-@pytest.mark.parametrize("name", ["campaign_merge", "region_visits", "flight_relabel_audit"])
+@pytest.mark.parametrize(
+    "name", ["campaign_merge", "region_visits", "flight_relabel_audit", "readings_validation"]
+)
 def test_results_are_the_same_without_broadcasts(spark, awkward_dir, as_if_large, name):
     assert_matches_statement(getattr(jobs, name)(spark, awkward_dir), name, awkward_dir)
 
@@ -86,6 +88,27 @@ def test_numbering_runs_shuffles_the_rows_once(plan):
     assert "Exchange hashpartitioning" not in rest.partition("BroadcastHashJoin")[2]
 
 
+@pytest.mark.parametrize(
+    "name, shuffles",
+    [("level_legs", 7), ("report_base", 3), ("flight_statistics", 4), ("channel_dropouts", 3)],
+)
+def test_only_the_ends_of_chunks_are_shuffled_again(spark, awkward_dir, capsys, name, shuffles):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "true")
+    rows = getattr(jobs, name)(session, awkward_dir)
+    rows.collect()
+    rows.explain()
+    as_run = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange .*hashpartitioning\(.*_chunk", as_run)
+    assert as_run.count("- Exchange ") == shuffles
+
+
+def test_readings_are_judged_with_one_lookup(spark, awkward_dir, as_if_large, capsys):
+    campaign = Campaign(spark, awkward_dir)
+    judge_readings(long_readings(campaign.archive), campaign.manifest).explain()
+    assert len(re.findall("Join .*_salt", capsys.readouterr().out)) == 1
+
+
 def test_flight_times_are_attached_without_a_shuffle(plan):
     assert "Exchange hash" not in plan("particle_series").split("== Physical Plan ==")[-1]
 
@@ -115,7 +138,7 @@ def test_a_few_flights_are_picked_out_in_the_scan(spark, awkward_dir, table, cap
 
 def test_unused_level_flags_cost_nothing(plan):
     text = plan("nox_detection_series")
-    assert "_lane" not in text and "lat_gin" not in text
+    assert "Window" not in text and "lat_gin" not in text
 
 
 def test_masses_of_identical_readings_keep_a_row_each(spark, awkward_dir):
