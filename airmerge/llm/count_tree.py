@@ -37,16 +37,21 @@ class CountTree:
             low, high = np.minimum.reduceat(low, nodes), np.maximum.reduceat(high, nodes)
             self.levels.append((low, high))
 
-    def candidates(self, place: int, threshold: Fraction) -> np.ndarray:
+    def candidates(
+        self, place: int, threshold: Fraction, wanted: np.ndarray | None = None
+    ) -> np.ndarray:
         """List the sets before ``order[place]`` that may be similar to it, the likeliest first.
 
         No set in a box shares more tokens with it than the summed minima with the upper corner,
-        or makes a smaller union than the summed maxima with the lower corner.
+        or makes a smaller union than the summed maxima with the lower corner. ``wanted`` marks
+        the sets that are of interest, by default all.
         """
         point, nodes = self.points[place], np.zeros(1, int)
         for depth, (low, high) in reversed(list(enumerate(self.levels))):
             nodes = (nodes[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
             nodes = nodes[nodes * FAN_OUT**depth < place]
+            if depth == 0 and wanted is not None:
+                nodes = nodes[wanted[self.order[nodes]]]
             minima, maxima = np.minimum(high[nodes], point), np.maximum(low[nodes], point)
             overlap = np.minimum(minima[:, 0], minima[:, 1:].sum(axis=1))
             union = np.maximum(maxima[:, 0], maxima[:, 1:].sum(axis=1))
@@ -66,11 +71,16 @@ def merge_similar(
 ) -> np.ndarray:
     """Give each set the least label that similar sets and shared labels lead to.
 
-    A pair that is already connected cannot change that, and is not verified.
+    A pair that is already connected cannot change that, and is not looked at. The last sets search
+    first, since they see the most and so connect a group of near copies at once.
     """
     tree, labels = CountTree(sets), labels.copy()
-    for place, this in enumerate(tree.order[1:], 1):
-        pending = tree.candidates(place, threshold)
+    for place in range(len(sets) - 1, 0, -1):
+        this = tree.order[place]
+        apart = labels != labels[this]
+        if not apart.any():
+            break
+        pending = tree.candidates(place, threshold, apart)
         while len(pending := pending[labels[pending] != labels[this]]):
             other, pending = pending[0], pending[1:]
             if _similar(sets[this], sets[other], threshold):
