@@ -110,10 +110,11 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
 def _cell_members(sets: DataFrame, tile_sets: int) -> DataFrame:
     """Deal sets into cells such that any two similar ones share a cell.
 
-    If two prefixes have ``k`` shingles in common, one of them remains after each prefix drops its
+    If two prefixes have ``k`` shingles in common, the rarest remains after each prefix drops its
     ``k - 1`` most frequent ones. That sheds boilerplate, and leaves most sets in no cell at all.
     A shingle's cell is named after the largest set that holds it, so the many shingles that near
-    copies share lead to one cell, and it is the small sets that get replicated.
+    copies share lead to one cell, and it is the small sets that get replicated. A prefix
+    ``can_share`` only so many shingles with one that it meets in no rarer cell.
     """
     entries = sets.selectExpr("node", "explode(prefix) AS shingle")
     holders = entries.groupBy("shingle").agg(*named(holders="count(*)", cell="max(node)"))
@@ -123,15 +124,39 @@ def _cell_members(sets: DataFrame, tile_sets: int) -> DataFrame:
         .agg(*named(rarest="sort_array(collect_list(struct(holders, shingle, cell))).cell"))
     )
     cells = "array_distinct(slice(rarest, 1, greatest(size(rarest) - must_share + 1, 0)))"
+    seat = "struct(cell AS cell, size(rarest) - array_position(rarest, cell) + 1 AS can_share)"
     return stage(
         shared.join(sets, "node").selectExpr(
             "node",
+            "size",
             f"least(greatest(size / {_SHINGLES_PER_PLACE}, 1) / {tile_sets}, 1) AS load",
-            f"explode({cells}) AS cell",
+            f"inline(transform({cells}, cell -> {seat}))",
         )
     )
 
 
+def _dealt_again(
+    crowd: DataFrame, shingles: DataFrame, threshold: Fraction, tile_sets: int
+) -> DataFrame:
+    """Deal the nodes of ``crowd`` into new cells by their whole sets, which rule out far more.
+
+    A set with too many rare shingles to be similar even to a cell's smallest member leaves that
+    cell (after Xiao et al., WWW 2008). So texts that fill in one template, each in its own way,
+    are not all compared with each other.
+    """
+    above, below = threshold.numerator, threshold.denominator
+    whole = (
+        shingles.join(crowd, "node", "semi")
+        .selectExpr("node", "shingles AS prefix", "bigint(size(shingles)) AS size")
+        .selectExpr("*", f"(size * {above} + {below - 1}) DIV {below} AS must_share")
+    )
+    members = _cell_members(whole, tile_sets)
+    smallest = stage(members.groupBy("cell").agg(*named(smallest="min(size)")))
+    return members.join(smallest, "cell").where(
+        f"can_share * {above + below} >= (size + smallest) * {above}"
+    )
+
+
 def _with_largest_component_as_guests(members: DataFrame) -> DataFrame:
     largest = (
         members.groupBy("cell", "root")
@@ -142,12 +167,15 @@ def _with_largest_component_as_guests(members: DataFrame) -> DataFrame:
     return members.join(stage(largest), "cell").selectExpr("*", "root = largest AS guest")
 
 
-def _join_cells(members: DataFrame, shingles: DataFrame, shingling: _Shingling) -> DataFrame:
+def _join_cells(
+    members: DataFrame, shingles: DataFrame, shingling: _Shingling, tile_sets: int
+) -> DataFrame:
     """Find the root of every linked node.
 
     A cell of one tile is joined in one go. In a crowded cell, tiles first meet in a ring, which
     connects a large group of near copies in linear time. Only the members left outside the cell's
-    largest component then have to meet all others.
+    largest component then have to meet all others. If they fill more than a tile, that would take
+    quadratic time, so such a cell is broken up first.
     """
 
     def links(meetings: DataFrame) -> DataFrame:
@@ -158,11 +186,20 @@ def _join_cells(members: DataFrame, shingles: DataFrame, shingling: _Shingling)
     tiled = stage(deal_into_tiles(members.selectExpr("*", "node AS root", "false AS guest")))
     roots = least_reachable(links(ring_meetings(tiled)))
     # In a ring of three, every tile has met every other.
-    crowded = tiled.where("all_tiles > 3").select(*members.columns)
+    crowded = tiled.where("all_tiles > 3")
     if crowded.isEmpty():
         return roots
-    rest = _with_largest_component_as_guests(stage(with_roots(crowded, roots)))
-    return least_reachable(links(all_meetings(deal_into_tiles(rest))).union(roots))
+
+    def unsettled(cells: DataFrame) -> DataFrame:
+        rooted = stage(with_roots(cells.select("node", "cell", "load"), roots))
+        return stage(deal_into_tiles(_with_largest_component_as_guests(rooted)))
+
+    rest = unsettled(crowded)
+    scattered = rest.where("own_tiles > 1")
+    if not scattered.isEmpty():
+        finer = _dealt_again(scattered, shingles, shingling.threshold, tile_sets)
+        rest = rest.where("own_tiles = 1").unionByName(unsettled(finer))
+    return least_reachable(links(all_meetings(rest)).union(roots))
 
 
 @staged_result
@@ -184,7 +221,7 @@ def _leaders(docs: DataFrame, threshold: float, n_words: int, tile_sets: int) ->
         .dropDuplicates(["node"])
         .select("node", map_texts(shingling.shingles, "ARRAY<BIGINT>", "text").alias("shingles"))
     )
-    roots = _join_cells(members, shingles, shingling)
+    roots = _join_cells(members, shingles, shingling, tile_sets)
     leaders = stage(with_leaders(sets, roots, "doc").select("digest", "leader"))
     return summaries.join(leaders, "digest", "left").selectExpr(
         "doc", "size", "coalesce(leader, doc) AS leader"

@@ -4,8 +4,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from airmerge.llm import jaccard_join
 from airmerge.llm.count_tree import CountTree
 from airmerge.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from airmerge.llm.tiles import all_meetings
 from tests.llm.support import (
     DOCUMENTS,
     assert_clashing_columns_survive,
@@ -54,6 +56,29 @@ def test_components_equal_those_of_all_pairs(table, percent, n_words, tile_sets)
     assert_rows(found, expected)
 
 
+def test_fillings_of_one_template_are_not_all_compared(table, monkeypatch):
+    chance, template = random.Random(2), prose(7, 150).split()
+
+    def filled(doc_id, n_blanks):
+        blanks = chance.sample(range(5, 145, 5), n_blanks)
+        return " ".join(f"x{doc_id}" if at in blanks else one for at, one in enumerate(template))
+
+    # Four words of its own put a text just out of reach of all but a copy of itself.
+    rows = [(doc_id, filled(doc_id, min(doc_id // 15, 4))) for doc_id in range(400)]
+    rows.append((400, rows[-1][1] + " end"))
+    compared = []
+
+    def counted(tiled):
+        compared.append(tiled.select("node").distinct().count())
+        return all_meetings(tiled)
+
+    monkeypatch.setattr(jaccard_join, "all_meetings", counted)
+    expected = brute_force(rows[1:])
+    assert expected[-1] == (400, 147, 399)
+    assert_rows(jaccard_components(table(DOCUMENTS, rows[1:]), tile_sets=8), expected)
+    assert 0 < sum(compared) < 70
+
+
 def test_odd_rows_and_the_exact_threshold(table):
     def counted(start, end):
         return " ".join(f"w{number}" for number in range(start, end))
