@@ -28,6 +28,10 @@ from airmerge.operators.execution import spread
 
 TILE_SETS = 512
 
+# Breaking cells up takes several more steps for the same links, which only pays once a cell has
+# more unconnected tiles than this.
+DIRECT_TILES = 16
+
 # A longer set takes up the room of several in a tile.
 _SHINGLES_PER_PLACE = 2048
 
@@ -174,8 +178,8 @@ def _join_cells(
 
     A cell of one tile is joined in one go. In a crowded cell, tiles first meet in a ring, which
     connects a large group of near copies in linear time. Only the members left outside the cell's
-    largest component then have to meet all others. If they fill more than a tile, that would take
-    quadratic time, so such a cell is broken up first.
+    largest component then have to meet all others. If they are very many, that would take quadratic
+    time, so the cells with more than a tile of them are broken up first.
     """
 
     def links(meetings: DataFrame) -> DataFrame:
@@ -192,12 +196,11 @@ def _join_cells(
 
     def unsettled(cells: DataFrame) -> DataFrame:
         rooted = stage(with_roots(cells.select("node", "cell", "load"), roots))
-        return stage(deal_into_tiles(_with_largest_component_as_guests(rooted)))
+        return deal_into_tiles(_with_largest_component_as_guests(rooted))
 
     rest = unsettled(crowded)
-    scattered = rest.where("own_tiles > 1")
-    if not scattered.isEmpty():
-        finer = _dealt_again(scattered, shingles, shingling.threshold, tile_sets)
+    if not rest.where(f"own_tiles > {DIRECT_TILES}").isEmpty():
+        finer = _dealt_again(rest.where("own_tiles > 1"), shingles, shingling.threshold, tile_sets)
         rest = rest.where("own_tiles = 1").unionByName(unsettled(finer))
     return least_reachable(links(all_meetings(rest)).union(roots))
 

@@ -56,6 +56,12 @@ def test_components_equal_those_of_all_pairs(table, percent, n_words, tile_sets)
     assert_rows(found, expected)
 
 
+def test_breaking_up_every_crowded_cell_loses_no_link(table, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "DIRECT_TILES", 0)
+    rows = drifting_copies()
+    assert_rows(jaccard_components(table(DOCUMENTS, rows), tile_sets=2), brute_force(rows))
+
+
 def test_fillings_of_one_template_are_not_all_compared(table, monkeypatch):
     chance, template = random.Random(2), prose(7, 150).split()
 
