@@ -242,17 +242,16 @@ class DaySegment:
 
 
 def extract_segments(rows: DataFrame, segments: Sequence[DaySegment]) -> DataFrame:
-    """Keep the rows inside a segment, adding its name and ``offset_s``, the seconds into it."""
-    cases = " ".join(
-        f"WHEN _seconds > {literal(part.start)}"
-        f" AND _seconds {'<=' if part.include_end else '<'} {literal(part.end)}"
-        f" THEN named_struct('segment', {literal(part.name)},"
-        f" 'offset_s', _seconds - {literal(part.start)})"
+    """Give each row once per segment that holds it, adding its name and the seconds into it."""
+    places = (
+        f"IF(_seconds > {literal(part.start)}"
+        f" AND _seconds {'<=' if part.include_end else '<'} {literal(part.end)},"
+        f" named_struct('segment', {literal(part.name)},"
+        f" 'offset_s', _seconds - {literal(part.start)}), NULL)"
         for part in segments
     )
     return (
         rows.withColumn("_seconds", to_day_seconds("ts"))
-        .selectExpr("*", f"CASE {cases} END AS _place")
-        .where("_place IS NOT NULL")
-        .selectExpr("* EXCEPT (_seconds, _place)", "_place.*")
+        .selectExpr("* EXCEPT (_seconds)", f"inline(array({', '.join(places)}))")
+        .where("segment IS NOT NULL")
     )

@@ -71,6 +71,30 @@ def key_filter(
     return lambda rows: rows.where(f"{key} IN ({literals(listed)})" if listed else "false")
 
 
+class KeySet:
+    """The distinct values of a column, null included, by which other tables can be filtered."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.key = key
+        self.keys = materialize(rows.select(key).distinct())
+        self._is_small = fits_broadcast(self.keys)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose key is in the set."""
+        return self._join(rows, "semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """Keep the other rows."""
+        return self._join(rows, "anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        # Structs compare equal even when their fields are null.
+        boxed = f"struct({self.key}) AS _key"
+        sides = rows.selectExpr("*", boxed), self.keys.selectExpr(boxed)
+        joined = lookup_join(*sides, ["_key"], how, broadcast=self._is_small, spread_by="*")
+        return joined.drop("_key")
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], spread_by: str = MINUTE
 ) -> DataFrame:

@@ -17,18 +17,20 @@ from airmerge.instruments.track import describe_altitude, without_test_flights
 from airmerge.operators.execution import spread
 from airmerge.operators.joins import merge_instruments
 from airmerge.operators.regions import build_polygons
+from airmerge.operators.segments import Segments, near_segments
 from airmerge.sources.archive import Archive, table_fingerprint
-from airmerge.sources.file_tree import fingerprint, list_files
+from airmerge.sources.file_tree import FileTree
 from airmerge.sources.lab_exports import read_lab_folder
 from airmerge.sources.particle_exports import (
     AEROSOL_SPECIES,
     BLACK_CARBON_CHANNELS,
+    Exports,
     read_aerosol_exports,
     read_black_carbon_exports,
-    read_export_folder,
     read_size_scans,
 )
 from airmerge.sources.storage import Location
+from airmerge.sources.text_tree import TextTree
 
 
 class Campaign:
@@ -69,7 +71,7 @@ class Campaign:
     def fingerprint(self, table: str) -> dict:
         """Summarise the files behind a raw table, to notice when any comes, goes or changes."""
         if folder := self.export_folder(table):
-            return fingerprint(list_files(Location(self.spark, folder)))
+            return FileTree(Location(self.spark, folder)).fingerprint()
         return table_fingerprint(self.archive.location(table))
 
     @cached_property
@@ -108,6 +110,10 @@ class Campaign:
         """NO and NO2 at 0.1 s."""
         return screened_ticks(self.airborne("nox_readings"))
 
+    def ticks_near(self, segments: Segments) -> DataFrame:
+        """Give the ticks of at least the buckets that some segments touch, skipping the rest."""
+        return screened_ticks(near_segments(self.airborne("nox_readings"), segments))
+
     @cached_property
     def mixing_ratios(self) -> DataFrame:
         """The ticks' valid mixing ratios alone."""
@@ -130,10 +136,10 @@ class Campaign:
         return resample_gas(self.gas_readings)
 
     @cached_property
-    def exports(self) -> DataFrame:
+    def exports(self) -> Exports:
         """The particle instruments' files."""
         if self.particle_dir:
-            return read_export_folder(self.spark, self.particle_dir)
+            return TextTree(FileTree(Location(self.spark, self.particle_dir)))
         files = self.archive.table("particle_files")
         # Text compresses well, so a table of only a split or two is still a lot to parse.
         return spread(files, "path") if self.archive.is_small("particle_files") else files

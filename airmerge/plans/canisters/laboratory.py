@@ -8,9 +8,9 @@ from airmerge.functions.sql import named
 from airmerge.instruments.lab import good_values, unpivot_lab_columns
 from airmerge.plans.campaign import Campaign
 from airmerge.session import concurrently
-from airmerge.sources.lab_exports import read_lab_folder, write_csv_by_layout
+from airmerge.sources.lab_exports import read_lab_folder, species_columns, write_csv_by_layout
 from airmerge.sources.output import OutputFolder
-from airmerge.sources.schemas import SPECIES_COLUMNS, lab_species
+from airmerge.sources.schemas import lab_species
 
 # Cases and bottles are reused, so a canister is one filling of a bottle.
 CANISTER_KEYS = ("swas_case", "swas_bottle", "start_sample_date_time")
@@ -37,8 +37,7 @@ def export_lab_lines(samples: DataFrame, output: OutputFolder) -> str:
 
     Like the laboratory's own files, each export has columns only for the species that it reports.
     """
-    species = lab_species(samples.columns)
-    optional = [[one + ending for ending in SPECIES_COLUMNS] for one in species]
+    optional = species_columns(samples)
     version = output.files("lab_exports").publish(
         lambda path: write_csv_by_layout(samples, path, "lab_file", optional, "sample_id")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.sql import named
 from airmerge.instruments.manifest import Manifest
+from airmerge.operators.joins import CLOCK_KEYS
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.session import concurrently
@@ -27,7 +28,8 @@ log = logging.getLogger(__name__)
 class Stage:
     """One saved table, built from the raw tables ``inputs`` and the stages ``after``.
 
-    Later stages find it as the :class:`Campaign` attribute that it ``provides``.
+    Later stages find it as the :class:`Campaign` attribute that it ``provides``. A ``published``
+    table is filed by flight and has a CSV copy.
     """
 
     name: str
@@ -36,7 +38,8 @@ class Stage:
     inputs: tuple[str, ...]
     after: tuple[Stage, ...] = ()
     time_column: str = "ts"
-    as_csv: bool = False
+    keys: tuple[str, ...] = CLOCK_KEYS
+    published: bool = False
 
 
 MANIFEST = Stage(
@@ -45,6 +48,7 @@ MANIFEST = Stage(
     provides="manifest",
     inputs=("archive_files", "wheel_states"),
     time_column="start_ts",
+    keys=("file_id",),
 )
 AEROSOL = Stage(
     "tidy_aerosol",
@@ -66,7 +70,7 @@ MERGE = Stage(
     provides="merged",
     inputs=("core_readings", "nox_readings", "gas_readings", "gas_calibrations"),
     after=(MANIFEST, AEROSOL, BLACK_CARBON),
-    as_csv=True,
+    published=True,
 )
 CANISTERS = Stage(
     "canister_merge",
@@ -75,7 +79,8 @@ CANISTERS = Stage(
     inputs=("lab_samples",),
     after=(MERGE,),
     time_column="start_sample_date_time",
-    as_csv=True,
+    keys=("sample_id",),
+    published=True,
 )
 STAGES = (MANIFEST, AEROSOL, BLACK_CARBON, MERGE, CANISTERS)
 
@@ -100,7 +105,7 @@ class CampaignRun:
     def run(self, stages: Sequence[Stage] = STAGES, redo: Sequence[Stage] = ()) -> list[str]:
         """Do :meth:`build_stages`, and bring those stages' CSV exports up to date as well."""
         built = self.build_stages(stages, redo)
-        exports = (partial(self.publish, stage) for stage in stages if stage.as_csv)
+        exports = (partial(self.publish, stage) for stage in stages if stage.published)
         concurrently(self.campaign.spark, exports)
         return built
 
@@ -124,7 +129,7 @@ class CampaignRun:
     def rebuild(self, stage: Stage) -> DataFrame:
         """Replace one stage's table and export, reusing what is saved before it, and read it."""
         self.build_stages(_needed_for(stage), redo=[stage])
-        if stage.as_csv:
+        if stage.published:
             self.publish(stage)
         return self.output.table(stage.name).read()
 
@@ -150,16 +155,14 @@ class CampaignRun:
     def _build(self, stage: Stage) -> None:
         """Build and save one stage from the saved stages before it."""
         log.info("building %s", stage.name)
-        origin = self.origin(stage)
+        origin, table = self.origin(stage), self.output.table(stage.name)
+        save = table.replace_by_flight if stage.published else table.replace
         with self.campaign.archive.naming_failed_reads():
-            self.output.table(stage.name).replace(stage.build(self.saved(*stage.after)), origin)
+            save(stage.build(self.saved(*stage.after)), origin)
 
     def publish(self, stage: Stage) -> None:
         """Bring a stage's CSV export up to date with its saved table."""
-        table, export = self.output.table(stage.name), self.output.csv(stage.name)
-        note = {"version": table.versions.require().number}
-        if export.note() != note:
-            log.info("published %s", export.publish(table.read(note["version"]), note))
+        self.output.csv(stage.name).mirror(self.output.table(stage.name))
 
     def saved(self, *stages: Stage) -> Campaign:
         """Return the campaign with the given stages' tables read from the output folder."""

@@ -1,43 +1,36 @@
-"""Keeping the saved merge current as files land, without rebuilding every flight."""
+"""Keeping the saved merges current as files land, without rebuilding every flight."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airmerge.functions.clock import floor_time
 from airmerge.functions.sql import named
+from airmerge.instruments.lab import FILL, merge_canisters
 from airmerge.instruments.manifest import Manifest
+from airmerge.operators.changes import changed_flights
 from airmerge.operators.execution import materialize
-from airmerge.operators.joins import CLOCK_KEYS, key_filter
+from airmerge.operators.intervals import overlapping_intervals
+from airmerge.operators.joins import CLOCK_KEYS, KeySet, key_filter
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
-from airmerge.plans.merge.stages import AEROSOL, BLACK_CARBON, MANIFEST, MERGE, CampaignRun, Stage
+from airmerge.plans.merge.stages import (
+    AEROSOL,
+    BLACK_CARBON,
+    CANISTERS,
+    MANIFEST,
+    MERGE,
+    STAGES,
+    CampaignRun,
+    Stage,
+)
 from airmerge.sources.archive import Archive, table_fingerprint
 from airmerge.sources.output import OutputFolder
-from airmerge.sources.tables import replacing
 
 _READINGS = ("core_readings", "nox_readings", "gas_readings")
-
-# Means that differ by less than this were only added up in another order.
-_ROUNDING = "1e-12"
-
-
-def changed_flights(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """List the flight of every row that was added, removed or changed; repeats are possible."""
-
-    def same(name: str, kind: str) -> str:
-        before, after = f"old.{name}", f"new.{name}"
-        if kind != "double":
-            return f"{before} <=> {after}"
-        close = f"abs({before} - {after}) <= {_ROUNDING} * greatest(abs({before}), 1D)"
-        return f"coalesce({close}, {before} <=> {after})"
-
-    unchanged = " AND ".join(same(name, kind) for name, kind in new.dtypes)
-    pairs = old.selectExpr(*keys, "struct(*) AS old").join(
-        new.selectExpr(*keys, "struct(*) AS new"), list(keys), "full"
-    )
-    return pairs.where(f"NOT ({unchanged})").select("flight_id")
+_SPAN = ("start_ts", "end_ts")
 
 
 def _has_only_grown(archive: Archive, name: str, then: Mapping) -> bool:
@@ -70,19 +63,25 @@ def affected_flights(run: CampaignRun, built_from: Mapping) -> DataFrame:
     changed = [
         in_touched_files(union_by_name(contents).distinct()).select("flight_id"),
         *(late[name].select("flight_id") for name in _READINGS),
-        changed_flights(*manifests, ["flight_id", "file_id"]),
-        changed_flights(*then_and_now(AEROSOL), CLOCK_KEYS),
-        changed_flights(*then_and_now(BLACK_CARBON), CLOCK_KEYS),
+        changed_flights(*manifests, MANIFEST.keys),
+        *(changed_flights(*then_and_now(stage), stage.keys) for stage in (AEROSOL, BLACK_CARBON)),
     ]
     return union_by_name(changed).distinct()
 
 
+def _revise(run: CampaignRun, stage: Stage, flights: KeySet, rows: DataFrame, origin: dict) -> None:
+    """Save the new ``rows`` of some flights, but write only where they differ from the old ones."""
+    table, rows = run.output.table(stage.name), materialize(rows)
+    saved = flights.keep(table.read_groups(flights.keys))
+    table.replace_flights(changed_flights(saved, rows, stage.keys), rows, origin)
+
+
 def update_merge(run: CampaignRun) -> DataFrame:
     """Update a saved merge for the files that have landed since, and return the affected flights.
 
-    Only those flights' readings are read, and only their rows are written. The merge records
-    what it was built from and moves on in one step at the very end, so an update that stops midway
-    can simply be run again. The result equals that of a rebuild.
+    Only those flights' readings and saved groups are read, and a group is written only if a row in
+    it changed. The merge records what it was built from and moves on in one step at the very end,
+    so an update that stops midway can simply be run again. The result equals that of a rebuild.
     """
     table = run.output.table(MERGE.name)
     built_from = table.versions.require().details["note"]
@@ -92,17 +91,52 @@ def update_merge(run: CampaignRun) -> DataFrame:
     campaign = run.saved(*MERGE.after)
 
     with campaign.archive.naming_failed_reads():
-        affected = materialize(affected_flights(run, built_from))
-        of_affected = key_filter(affected, "flight_id")
+        affected = KeySet(affected_flights(run, built_from), "flight_id")
+        of_affected = key_filter(affected.keys, "flight_id")
         narrowed = campaign.using(
             manifest=Manifest(campaign.files, of_affected(campaign.manifest.flights)),
             gas_readings=of_affected(campaign.gas_readings),
             aerosol=of_affected(campaign.aerosol),
             black_carbon=of_affected(campaign.black_carbon),
         )
-        changes = replacing(of_affected(table.read()), narrowed.merged, CLOCK_KEYS)
-        table.upsert(changes, CLOCK_KEYS, origin)
-    return affected
+        _revise(run, MERGE, affected, narrowed.merged, origin)
+    return affected.keys
+
+
+def update_canisters(run: CampaignRun) -> None:
+    """Redo the saved canisters that were filled during flights whose merged rows were replaced.
+
+    Fills match buckets by time, so the merge is read for all flights that were then in the air.
+    If the laboratory's own lines changed, the stage is left to be rebuilt.
+    """
+    merge, origin = run.output.table(MERGE.name), run.origin(CANISTERS)
+    built_from = run.output.table(CANISTERS.name).note()
+    if built_from in (None, origin) or built_from["inputs"] != origin["inputs"]:
+        return
+    version = built_from["stages"][MERGE.name]
+    folders = merge.versions.parts_changed_since(version)
+    rewritten = merge.read(version, folders).unionByName(merge.read(folders=folders))
+    spans = rewritten.groupBy("flight_id").agg(*named(start_ts="min(ts)", end_ts="max(ts)"))
+
+    campaign = run.saved(MANIFEST)
+    lines = campaign.lab.selectExpr("*", "lower(flight) AS flight_id")
+    touched = overlapping_intervals(lines, FILL, materialize(spans.select(*_SPAN)), _SPAN)
+    affected = KeySet(touched, "flight_id")
+    lines = affected.keep(lines).drop("flight_id")
+    clocks = campaign.manifest.flights.withColumn("start_ts", floor_time("start_ts"))
+    buckets = merge.read_groups(overlapping_intervals(lines, FILL, clocks, _SPAN))
+    _revise(run, CANISTERS, affected, merge_canisters(lines, buckets), origin)
+
+
+def update_stages(run: CampaignRun) -> None:
+    """Bring every stage and CSV copy up to date, changing saved merges instead of rebuilding them."""
+    run.check_inputs(STAGES)
+    if run.output.table(MERGE.name).note() is not None:
+        run.build_stages(MERGE.after)
+        if not run.is_finished(MERGE):
+            update_merge(run)
+        update_canisters(run)
+    run.run()
 
 
 def first_landed(listing: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from airmerge.instruments.particles import assign_flights
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.sources.archive import Archive
-from airmerge.sources.file_tree import list_files
+from airmerge.sources.file_tree import FileTree
 from airmerge.sources.particle_exports import (
     classify_files,
     read_aerosol_exports,
@@ -24,7 +24,7 @@ def particle_file_catalog(
 ) -> DataFrame:
     """List the particle exports with the instrument and flight label that their names tell of."""
     if particle_dir:
-        files = list_files(Location(spark, particle_dir))
+        files = FileTree(Location(spark, particle_dir)).files
     else:
         files = Archive(spark, data_dir).table("particle_files")
     return classify_files(files).select("path", "file_name", "instrument", "label")

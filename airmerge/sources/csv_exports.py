@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airmerge.functions.sql import literal, quoted
-from airmerge.sources.storage import Location, VersionedFolder
+from airmerge.sources.flight_groups import FLIGHT_GROUP, filing_order, with_flight_group
+from airmerge.sources.storage import Location, Version, VersionedFolder, differing_parts
+from airmerge.sources.tables import SavedTable
 
 # RFC 4180 quoting, untrimmed text, and ISO 8601 times in UTC to the microsecond.
 CSV_DIALECT = {
@@ -24,18 +26,22 @@ CURRENT = "_CURRENT"
 
 
 def _with_texts_replaced(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != FLIGHT_GROUP]
     arguments = f"{literal(pattern)}, {literal(replacement)}"
     return rows.withColumns(
         {name: F.expr(f"regexp_replace({quoted(name)}, {arguments})") for name in texts}
     )
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return _with_texts_replaced(rows, r"\A\\*NA\z", r"\\$0").write.options(**_PUBLISHED)
+
+
 class CsvExport:
     """A table published as CSV files, each with a header and with ``NA`` for missing values.
 
     A text that is just ``NA``, after any backslashes, is written with one more backslash. The file
-    ``_CURRENT`` names the subfolder that holds the current export.
+    ``_CURRENT`` names the subfolders that hold the current export, one per line.
     """
 
     def __init__(self, folder: Location):
@@ -49,12 +55,39 @@ class CsvExport:
 
     def publish(self, rows: DataFrame, note: dict | None = None) -> str:
         """Replace the export with ``rows``, and return the folder that holds the new files."""
-        escaped = _with_texts_replaced(rows, r"\A\\*NA\z", r"\\$0")
-        write = escaped.write.options(**_PUBLISHED).csv
-        version = self.versions.publish(write, schema=rows.schema.jsonValue(), note=note or {})
-        (self.versions.folder / CURRENT).write_text(version.path.rpartition("/")[2] + "\n")
+        details = {"schema": rows.schema.jsonValue(), "note": note or {}}
+        version = self.versions.publish(_writer(rows).csv, **details)
+        self._announce(version)
         return version.path
 
+    def mirror(self, table: SavedTable) -> None:
+        """Bring the export up to date with a saved table.
+
+        If that is filed by flight, only the groups replaced since the last time are written.
+        """
+        source, latest = table.versions.require(), self.versions.latest()
+        note = {"version": source.number} if source.parts is None else {"parts": source.parts}
+        before = self.note() or {}
+        if before == note:
+            self._announce(latest)
+        elif source.parts is None:
+            self.publish(table.read(source.number), note)
+        else:
+            stale = differing_parts(before["parts"], source.parts) if "parts" in before else None
+            rows = table.read(source.number, stale)
+            filed = with_flight_group(rows).sortWithinPartitions(*filing_order(rows))
+            write, schema = _writer(filed).partitionBy(FLIGHT_GROUP).csv, rows.schema.jsonValue()
+            self._announce(self.versions.publish_parts(write, stale, schema=schema, note=note))
+
+    def _folders(self, version: Version) -> list[str]:
+        return [version.path] if version.parts is None else self.versions.part_paths(version)
+
+    def _announce(self, version: Version) -> None:
+        root = self.versions.folder
+        text = "".join(f"{path.removeprefix(root.path + '/')}\n" for path in self._folders(version))
+        if not (root / CURRENT).exists() or (root / CURRENT).read_text() != text:
+            (root / CURRENT).write_text(text)
+
     def read(self, line_breaks: bool = False) -> DataFrame:
         """Read the export with the types it was published with, failing on anything malformed.
 
@@ -62,7 +95,7 @@ class CsvExport:
         """
         version = self.versions.require()
         rows = self.spark.read.options(**_PUBLISHED).csv(
-            version.path,
+            self._folders(version),
             schema=StructType.fromJson(version.details["schema"]),
             mode="FAILFAST",
             enforceSchema=False,

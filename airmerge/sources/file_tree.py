@@ -1,76 +1,111 @@
-"""Listing and reading every file of a folder tree, inside tasks.
+"""Every file below a folder, on any file system that the session is set up for.
 
-Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and keep
-the whole listing in one place. Here tasks reach the files through Arrow's file systems.
+Spark's file sources pass over empty files and over names that start with ``_`` or ``.``, and
+exports come with both. So the tree is listed through Hadoop, and its hidden entries are mounted
+under plain names in a view file system. Spark's own sources then read all of it, in tasks.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
-from airmerge.operators.execution import materialize, spread
+from airmerge.functions.sql import literal
 from airmerge.operators.reshape import union_by_name
-from airmerge.sources.storage import Location
-from airmerge.sources.tables import literal_table
+from airmerge.sources.storage import Entry, Location
+from airmerge.sources.tables import literal_table, scratch_table
 
-# Hadoop's local file system keeps these beside the files that it writes.
-_CHECKSUM = re.compile(r"\..+\.crc")
+LISTING_THREADS = 16
 
+# A listing is saved in pages of this many files, so that no more are held at once.
+PAGE_FILES = 100_000
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Open the file system behind one of Spark's URIs, and give the path within it."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+# Hadoop's own files: checksums, and uploads that are still under way.
+_NO_EXPORT = re.compile(r"\..+\.crc|.*\._COPYING_", re.DOTALL)
 
+# A mount is named by its path in hexadecimal, and keeps an ending that may tell of compression.
+_MOUNTED = literal("^viewfs://[^/]+/x([0-9a-f]*)[^/]*(.*)")
+_ENDING = re.compile(r"(\.[a-z0-9]+)?\Z")
 
-def list_files(folder: Location) -> DataFrame:
-    """Give each file's ``path`` within the folder, its ``length`` and its ``modified`` millisecond.
 
-    The tree is walked a level at a time, with that level's folders shared out among the tasks.
+def _walk(folder: Location) -> Iterator[tuple[str, Entry]]:
+    """Give every file and subfolder with its relative path, listing several folders at a time."""
+    waiting = [""]
+    with ThreadPoolExecutor(LISTING_THREADS) as pool:
+        while parents := waiting[-LISTING_THREADS:]:
+            del waiting[-LISTING_THREADS:]
+            listings = pool.map(lambda parent: (folder / parent).entries(), parents)
+            for parent, entries in zip(parents, listings):
+                for entry in entries:
+                    if entry.is_folder:
+                        waiting.append(f"{parent}{entry.name}/")
+                    if not _NO_EXPORT.fullmatch(entry.name):
+                        yield parent + entry.name, entry
+
+
+class FileTree:
+    """A folder tree, listed once.
+
+    ``files`` has each file's ``path`` within the folder, its ``length`` and the millisecond at
+    which it was ``modified``. Only names and sizes pass through the driver, as for any file scan.
     """
-    if not folder.exists():
-        raise FileNotFoundError(f"{folder.path} does not exist")
-    uri = folder.uri()
-
-    def entries(batches):
-        system, root = file_system(uri)
-        for path in (path for batch in batches for path in batch["path"].tolist()):
-            found = [
-                {
-                    "path": f"{path}/{entry.base_name}".removeprefix("/"),
-                    "length": entry.size or 0,
-                    "modified": (entry.mtime_ns or 0) // 10**6,
-                    "is_folder": entry.type == fs.FileType.Directory,
-                }
-                for entry in system.get_file_info(fs.FileSelector(f"{root}/{path}"))
-                if not _CHECKSUM.fullmatch(entry.base_name)
-            ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-    schema = "path STRING, length BIGINT, modified BIGINT, is_folder BOOLEAN"
-    folders, levels = literal_table(folder.spark, [("",)], "path STRING"), []
-    while not folders.isEmpty():
-        levels.append(materialize(spread(folders, "path").mapInArrow(entries, schema)))
-        folders = levels[-1].where("is_folder")
-    return union_by_name(levels).where("NOT is_folder").drop("is_folder")
-
-
-def read_files(folder: Location) -> DataFrame:
-    """Add each file's bytes, as ``content``, to :func:`list_files`."""
-    files, uri = list_files(folder), folder.uri()
-
-    def contents(batches):
-        system, root = file_system(uri)
-        for batch in batches:
-            for row, path in enumerate(batch["path"].tolist()):
-                with system.open_input_file(f"{root}/{path}") as file:
-                    yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))
-
-    return spread(files, "path").mapInArrow(contents, f"{files.schema.toDDL()}, content BINARY")
+
+    def __init__(self, folder: Location):
+        if not folder.exists():
+            raise FileNotFoundError(f"{folder.path} does not exist")
+        self.spark = folder.spark
+        self.uri = folder.uri()
+        self._mounts = {"/x": self.uri}
+
+        found, pages = self._list_and_mount(folder), []
+        schema = "path STRING, length BIGINT, modified BIGINT"
+        while len(page := list(islice(found, PAGE_FILES))) == PAGE_FILES:
+            pages.append(scratch_table(literal_table(self.spark, page, schema)))
+        self.files = union_by_name([*pages, literal_table(self.spark, page, schema)])
+
+    def _list_and_mount(self, folder: Location) -> Iterator[tuple[str, int, int]]:
+        for path, entry in _walk(folder):
+            if entry.name.startswith(("_", ".")):
+                name = f"/x{path.encode().hex()}{_ENDING.search(entry.name)[0]}"
+                self._mounts[name] = f"{self.uri}/{quote(path)}"
+            if not entry.is_folder:
+                yield path, entry.length, entry.modified
+
+    def scan(self, reader: DataFrameReader) -> DataFrame:
+        """Read all files with one of Spark's sources, and say where each row came from.
+
+        Adds ``file``, which :func:`path_in_tree` turns into its path, the first byte of the row's
+        ``split``, and a ``place`` that rises by one from row to row of a split. How files are split
+        can differ from one run of the scan to the next, so save the rows before using them twice.
+        """
+        view = "tree" + hashlib.sha256(repr(sorted(self._mounts.items())).encode()).hexdigest()[:32]
+        links = {f"fs.viewfs.mounttable.{view}.link.{at}": uri for at, uri in self._mounts.items()}
+        # Without its inner cache, the view shares the session's connections to the store.
+        reader = reader.options(**links, **{"fs.viewfs.enable.inner.cache": False})
+        rows = reader.load([f"viewfs://{view}{at}" for at in self._mounts], recursiveFileLookup=True)
+        # Spark does admit a few hidden names, such as _a=1, and those would be read twice.
+        return rows.where("NOT _metadata.file_path RLIKE '/[_.]'").selectExpr(
+            "*",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+        )
+
+    def fingerprint(self) -> dict:
+        """Summarise the listing, to notice when any file comes, goes or changes."""
+        return fingerprint(self.files)
+
+
+def path_in_tree(file: str) -> str:
+    """Give the expression for the relative path of a ``file`` from :meth:`FileTree.scan`."""
+    mount, below = (f"regexp_extract({file}, {_MOUNTED}, {group})" for group in (1, 2))
+    return f"trim(LEADING '/' FROM string(unhex({mount})) || url_decode(replace({below}, '+', '%2B')))"
 
 
 def fingerprint(files: DataFrame) -> dict:

@@ -2,121 +2,71 @@
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
-from airmerge.functions.sql import named
-from airmerge.operators.execution import spread
+from airmerge.functions.sql import literal, named
 from airmerge.operators.joins import has_any_value, lookup_join
 from airmerge.sources.csv_exports import CSV_DIALECT
-from airmerge.sources.file_tree import file_system, list_files
-from airmerge.sources.schemas import lab_schema, lab_species
+from airmerge.sources.csv_tree import CsvTree
+from airmerge.sources.file_tree import FileTree
+from airmerge.sources.schemas import SPECIES_COLUMNS, lab_schema, lab_species
 from airmerge.sources.storage import Location
 
-MAX_COLUMNS = 5000
-
 ROWS_PER_FILE = 20_000
 
-_BATCH_RECORDS = 5000
 
+def read_lab_exports(tree: FileTree, species: Sequence[str] | None = None) -> DataFrame:
+    """Read laboratory exports as the table ``lab_samples``, with the ``path`` of each line's file.
 
-def _typed(text: str, field: StructField) -> str:
-    """Convert a field's text. Empty text, NaN and what cannot be converted are null."""
-    if isinstance(field.dataType, StringType):
-        return f"nullif({text}, '')"
-    if isinstance(field.dataType, TimestampType):
-        return f"from_csv({text}, 'time TIMESTAMP', map('timeZone', 'UTC')).time"
-    value = f"try_cast({text} AS {field.dataType.simpleString()})"
-    return f"nanvl({value}, NULL)" if isinstance(field.dataType, DoubleType) else value
+    Without ``species``, those that any header names are taken. A line without a ``sample_id`` is
+    identified by its file's full path, as ``lab_file``, and a hash of that path and its position.
+    """
+    exports = CsvTree(tree)
+    if species is None:
+        species = lab_species(exports.columns())
+    source = f"{literal(tree.uri + '/')} || path"
+    identity = {
+        "sample_id": F.expr(f"coalesce(sample_id, xxhash64({source}, record_no))"),
+        "lab_file": F.expr(f"IF(sample_id IS NULL, {source}, lab_file)"),
+    }
+    return exports.read(lab_schema(species)).withColumns(identity).drop("record_no")
 
 
-def _open_each(uri: str, listing: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator]]:
-    """Stream the non-empty records of each listed file, unpacking it if its name says so."""
-    system, root = file_system(uri)
-    csv.field_size_limit(2**31 - 1)
-    for path in (path for batch in listing for path in batch["path"].tolist()):
-        stream = system.open_input_stream(f"{root}/{path}")
-        with io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="") as text:
-            yield path, filter(None, csv.reader(text))
+def read_lab_folder(
+    spark: SparkSession, folder: str, species: Sequence[str] | None = None
+) -> DataFrame:
+    """Read a folder tree of laboratory exports as the table ``lab_samples``."""
+    return read_lab_exports(FileTree(Location(spark, folder)), species).drop("path")
 
 
-class CsvTree:
-    """Every file below a folder, hidden names included, as CSV with a header of its own.
+def species_columns(samples: DataFrame) -> list[list[str]]:
+    """Name the three columns of each species, which an export has only if it reports that one."""
+    return [[one + ending for ending in SPECIES_COLUMNS] for one in lab_species(samples.columns)]
 
-    Spark's CSV source assigns columns by position, and so silently mixes up files with different
-    headers. Here tasks stream the files and pick the fields by name, and Spark converts them.
-    """
 
-    def __init__(self, folder: Location):
-        self.files = spread(list_files(folder).select("path"), "path")
-        self.uri = folder.uri()
-
-    def columns(self) -> list[str]:
-        """List, in alphabetical order, the names in any header."""
-        uri = self.uri
-
-        def headers(listing):
-            for _, records in _open_each(uri, listing):
-                yield pa.record_batch({"name": pa.array(next(records, []), "string")})
-
-        names = self.files.mapInArrow(headers, "name STRING").distinct().head(MAX_COLUMNS + 1)
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"the files in {uri} have more than {MAX_COLUMNS} different columns")
-        return sorted(name for (name,) in names)
-
-    def read(self, schema: StructType) -> DataFrame:
-        """Stack the files, with ``source_file`` and ``record_no`` telling where a row came from.
-
-        Absent columns are null, and times without a zone are UTC. A file with none of the columns,
-        such as a marker or a note, is no export and gives no rows.
-        """
-        uri, wanted = self.uri, schema.names
-
-        def pick_fields(listing):
-            for path, records in _open_each(uri, listing):
-                header = next(records, [])
-                places = [header.index(name) if name in header else -1 for name in wanted]
-                rows = (
-                    {
-                        "source_file": f"{uri}/{path}",
-                        "record_no": number,
-                        "fields": [record[at] if 0 <= at < len(record) else "" for at in places],
-                    }
-                    for number, record in enumerate(records, 1)
-                )
-                while max(places) >= 0 and (batch := list(islice(rows, _BATCH_RECORDS))):
-                    yield pa.RecordBatch.from_pylist(batch)
-
-        picked = self.files.mapInArrow(
-            pick_fields, "source_file STRING, record_no BIGINT, fields ARRAY<STRING>"
-        )
-        columns = {field.name: _typed(f"fields[{at}]", field) for at, field in enumerate(schema)}
-        return picked.select(*named(**columns), "source_file", "record_no")
+def csv_records(
+    rows: DataFrame, source: str, optional: Sequence[Sequence[str]], spread_by: str
+) -> tuple[DataFrame, Column]:
+    """Format rows as CSV, leaving out the ``optional`` column groups that their source never fills.
 
+    Adds each row's ``layout`` and ``_record``, and gives the column that heads a layout's files.
+    """
+    fixed = [name for name in rows.columns if not any(name in group for group in optional)]
+    filled = (f"IF({has_any_value(group)}, '1', '0')" for group in optional)
+    layouts = rows.groupBy(source).agg(*named(layout=" || ".join(["'1'", *filled])))
 
-def read_lab_folder(
-    spark: SparkSession, folder: str, species: Sequence[str] | None = None
-) -> DataFrame:
-    """Read a tree of laboratory exports as the table ``lab_samples``.
+    def joined(parts):
+        wanted = (F.expr(f"substring(layout, {at}, 1) = '1'") for at in range(1, len(parts) + 1))
+        return F.concat_ws(",", *map(F.when, wanted, parts))
 
-    Without ``species``, those that any header names are taken. A line without a ``sample_id`` is
-    identified by its file's path, as ``lab_file``, and a hash of that path and its position.
-    """
-    exports = CsvTree(Location(spark, folder))
-    if species is None:
-        species = lab_species(exports.columns())
-    identity = {
-        "sample_id": F.expr("coalesce(sample_id, xxhash64(source_file, record_no))"),
-        "lab_file": F.expr("IF(sample_id IS NULL, source_file, lab_file)"),
-    }
-    return exports.read(lab_schema(species)).withColumns(identity).drop("source_file", "record_no")
+    groups = [fixed, *optional]
+    header = joined([F.lit(",".join(group)) for group in groups])
+    record = joined([F.to_csv(F.struct(*group), CSV_DIALECT) for group in groups])
+    placed = lookup_join(rows, layouts, [source], "inner", spread_by=spread_by)
+    return placed.withColumn("_record", record), header
 
 
 def write_csv_by_layout(
@@ -127,27 +77,16 @@ def write_csv_by_layout(
     spread_by: str,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Write rows as CSV, leaving out the ``optional`` column groups that their source never fills.
+    """Write :func:`csv_records` to files that each start with their header.
 
     Sources with the same columns share files. Spark's CSV sink has one header per job, so lines
     and headers are formatted here and all layouts are written in one pass, as text.
     """
-    fixed = [name for name in rows.columns if not any(name in group for group in optional)]
-    filled = (f"IF({has_any_value(group)}, '1', '0')" for group in optional)
-    layouts = rows.groupBy(source).agg(*named(layout=" || ".join(["'1'", *filled])))
-
-    def joined(parts):
-        wanted = (F.expr(f"substring(layout, {at}, 1) = '1'") for at in range(1, len(parts) + 1))
-        return F.concat_ws(",", *map(F.when, wanted, parts))
-
-    groups = [fixed, *optional]
-    header = joined([F.lit(",".join(group)) for group in groups])
-    record = joined([F.to_csv(F.struct(*group), CSV_DIALECT) for group in groups])
+    records, header = csv_records(rows, source, optional, spread_by)
     n_parts = 1 + rows.count() // rows_per_file
     in_file = f"PARTITION BY layout, part ORDER BY {spread_by}"
     lines = (
-        lookup_join(rows, layouts, [source], "inner", spread_by=spread_by)
-        .select("layout", spread_by, record.alias("_record"))
+        records.select("layout", spread_by, "_record")
         .selectExpr("*", f"pmod(xxhash64({spread_by}), {n_parts}) AS part")
         .selectExpr("*", f"row_number() OVER ({in_file}) AS _line")
         .sortWithinPartitions("layout", "part", "_line")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from airmerge.sources.bucketed import BucketedTable
 from airmerge.sources.csv_exports import CsvExport
 from airmerge.sources.storage import Location, VersionedFolder
 from airmerge.sources.tables import SavedTable
@@ -19,6 +20,10 @@ class OutputFolder:
         """Open a Parquet table, which need not exist yet."""
         return SavedTable(self.location / name)
 
+    def bucketed(self, name: str) -> BucketedTable:
+        """Open a Parquet table that is partitioned for joins, which need not exist yet."""
+        return BucketedTable(self.location / name)
+
     def live(self, name: str) -> SavedTable:
         """Open the current version of a table that :mod:`airmerge.streaming.follow` keeps."""
         return SavedTable(Location(self.location.spark, self.files(name).require().path) / name)

@@ -1,17 +1,18 @@
 """Text exports of the particle instruments, each read by its own header.
 
-The readers take rows of ``(path, content)``. A file's header is resolved once, to column positions,
-and its lines are then exploded, so files of any layout are read in one scan without a shuffle.
+The readers take either a table or stream of ``(path, content)``, or a folder tree. A file's header
+is resolved once, to column positions, which then meet its lines. Files of any layout are thus read
+in one scan, and those of a folder in splits, however large they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmerge.functions.sql import bind, literal
+from airmerge.functions.sql import bind, literal, named
 from airmerge.functions.text import (
     base_name,
     header_names,
@@ -20,8 +21,9 @@ from airmerge.functions.text import (
     remove_first,
     text_lines,
 )
-from airmerge.sources.file_tree import read_files
-from airmerge.sources.storage import Location
+from airmerge.sources.text_tree import TextTree
+
+Exports = DataFrame | TextTree
 
 AEROSOL_SPECIES = ("chl", "nh4", "no3", "org", "so4")
 BLACK_CARBON_CHANNELS = ("mass_bc_ugm3", "n_bc")
@@ -29,18 +31,7 @@ BLACK_CARBON_CHANNELS = ("mass_bc_ugm3", "n_bc")
 # What is taken out of a file's name to leave its flight label.
 NAME_TOKENS = ("AMS", "SP2", "export", ".csv")
 
-
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file of a folder tree as ``(path, landed_at, content)``.
-
-    Paths are relative to the folder. Bytes that are not UTF-8 are replaced, so that a stray unit
-    sign in a header does not lose the file.
-    """
-    return read_files(Location(spark, folder)).selectExpr(
-        "path",
-        "timestamp_millis(modified) AS landed_at",
-        "make_valid_utf8(string(content)) AS content",
-    )
+_BLOCKS = ("diameters", "counts", "times")
 
 
 def classify_files(files: DataFrame) -> DataFrame:
@@ -65,26 +56,35 @@ def _files_of(files: DataFrame, instrument: str) -> DataFrame:
     return classify_files(files).where(f"instrument = '{instrument}' AND content IS NOT NULL")
 
 
-def _read_lines(layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _headed(files: Exports, instrument: str) -> DataFrame:
+    """List an instrument's files, with at least their first line as ``content``."""
+    if isinstance(files, TextTree):
+        files = files.headers.selectExpr("path", "line AS content")
+    return _files_of(files, instrument)
+
+
+def _read_lines(files: Exports, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read the non-empty lines below the header.
 
     ``layouts`` has a row per file and label, in which each of ``columns`` holds the position of
     its field, or 0 if the file lacks it.
     """
+    layouts, kept = layouts.where("seconds > 0"), ["path", "label", *columns]
+    if isinstance(files, TextTree):
+        lines = files.lines_with(layouts.select(*kept))
+    else:
+        exploded = F.posexplode(text_lines("content")).alias("_index", "line")
+        lines = layouts.select(*kept, exploded).selectExpr("*", "_index + 1L AS line_no")
     numbers = {name: parse_number(f"get(_fields, int({name}) - 1)") for name in columns}
-    lines = F.posexplode(text_lines("content")).alias("_index", "_line")
-    fields = "split(_line, ',') AS _fields"
     return (
-        layouts.where("seconds > 0")
-        .select("path", "label", *columns, lines)
-        .where("_index > 0 AND _line != ''")
-        .selectExpr("path", "_index + 1L AS line_no", "label", *columns, fields)
+        lines.where("line_no > 1 AND line != ''")
+        .selectExpr("path", "line_no", "label", *columns, "split(line, ',') AS _fields")
         .withColumns(numbers)
         .drop("_fields")
     )
 
 
-def read_aerosol_exports(files: DataFrame, species: Sequence[str] = AEROSOL_SPECIES) -> DataFrame:
+def read_aerosol_exports(files: Exports, species: Sequence[str] = AEROSOL_SPECIES) -> DataFrame:
     """Read aerosol composition files into one row per line and flight label in the header.
 
     The time is the first column whose name contains ``secs``. The others are ``<species>_<label>``.
@@ -92,7 +92,7 @@ def read_aerosol_exports(files: DataFrame, species: Sequence[str] = AEROSOL_SPEC
     is_pair = "NOT contains(_name, 'secs') AND _name RLIKE '^[^_]+_[^_]+$'"
     labels = f"transform(filter(_names, _name -> {is_pair}), _name -> split_part(_name, '_', 2))"
     layouts = (
-        _files_of(files, "AMS")
+        _headed(files, "AMS")
         .select("path", "content", header_names("content", remove=["_export"]).alias("_names"))
         .selectExpr("*", f"explode(array_distinct({labels})) AS label")
         .selectExpr(
@@ -101,15 +101,15 @@ def read_aerosol_exports(files: DataFrame, species: Sequence[str] = AEROSOL_SPEC
             *(f"array_position(_names, '{name}_' || label) AS {name}" for name in species),
         )
     )
-    return _read_lines(layouts, ["seconds", *species])
+    return _read_lines(files, layouts, ["seconds", *species])
 
 
 def read_black_carbon_exports(
-    files: DataFrame, channels: Sequence[str] = BLACK_CARBON_CHANNELS
+    files: Exports, channels: Sequence[str] = BLACK_CARBON_CHANNELS
 ) -> DataFrame:
     """Read black carbon files into one row per line, labelled by the file's name."""
     layouts = (
-        _files_of(files, "SP2")
+        _headed(files, "SP2")
         .select("path", "label", "content", header_names("content").alias("_names"))
         .selectExpr(
             "*",
@@ -117,17 +117,11 @@ def read_black_carbon_exports(
             *(f"array_position(_names, '{name}') AS {name}" for name in channels),
         )
     )
-    return _read_lines(layouts, ["seconds", *channels])
+    return _read_lines(files, layouts, ["seconds", *channels])
 
 
-def read_size_scans(files: DataFrame) -> DataFrame:
-    """Read size scan files into one row per scan.
-
-    A file has three blocks divided by single empty lines: diameters, counts and ``t,tn``. Each has
-    a header and then a line per scan. Files of any other shape give nothing. A scan is ``complete``
-    if no count is missing, and ``usable`` if it also has three or more positive, rising diameters,
-    one per count.
-    """
+def _scans_of_contents(files: DataFrame) -> DataFrame:
+    """Give each ``scan`` its line of the three blocks, by zipping slices of the file's lines."""
     aligned = (
         "arrays_zip(slice(_lines, 2, _scans), slice(_lines, _gaps[0] + 2, _scans),"
         " slice(_lines, _gaps[1] + 2, _scans))"
@@ -138,7 +132,50 @@ def read_size_scans(files: DataFrame) -> DataFrame:
         "filter(sequence(1, size(_lines)), _at -> element_at(_lines, _at) = '')",
         bind("_scans", f"IF(size(_gaps) = 2, {shortest}, 0)", f"IF(_scans > 0, {aligned}, NULL)"),
     )
-    blocks = "ARRAY<STRUCT<diameters: STRING, counts: STRING, times: STRING>>"
+    blocks = f"ARRAY<STRUCT<{', '.join(f'{name}: STRING' for name in _BLOCKS)}>>"
+    return (
+        _files_of(files, "SMPS")
+        .select("path", text_lines("content").alias("_lines"))
+        .selectExpr("path", f"posexplode(CAST({scans} AS {blocks})) AS (_index, _scan)")
+        .selectExpr("path", "_index + 1 AS scan", "_scan")
+    )
+
+
+def _scans_of_lines(files: TextTree) -> DataFrame:
+    """Give each ``scan`` its line of the three blocks, which may lie in different splits."""
+    extents = (
+        files.lines_with(_headed(files, "SMPS").select("path"))
+        .where("line != ''")
+        .groupBy("path")
+        .agg(*named(_last="max(line_no)", _n_gaps="max(line_no) - count(*)"))
+    )
+    gaps = (
+        files.lines_with(extents.where("_n_gaps = 2"))
+        .where("line = '' AND line_no < _last")
+        .groupBy("path")
+        .agg(*named(_gaps="array(0L, min(line_no), max(line_no))"))
+    )
+    lines = (f"max(IF(_block = {at}, line, NULL)) AS {name}" for at, name in enumerate(_BLOCKS))
+    return (
+        files.lines_with(gaps)
+        .selectExpr("*", "int(line_no > _gaps[1]) + int(line_no > _gaps[2]) AS _block")
+        .selectExpr("*", "int(line_no - _gaps[_block] - 1) AS scan")
+        .where("scan > 0 AND line != ''")
+        .groupBy("path", "scan")
+        .agg(*named(_scan=f"struct({', '.join(lines)})", _n_blocks="count(*)"))
+        .where(f"_n_blocks = {len(_BLOCKS)}")
+    )
+
+
+def read_size_scans(files: Exports) -> DataFrame:
+    """Read size scan files into one row per scan.
+
+    A file has three blocks divided by single empty lines: diameters, counts and ``t,tn``. Each has
+    a header and then a line per scan. Files of any other shape give nothing. A scan is ``complete``
+    if no count is missing, and ``usable`` if it also has three or more positive, rising diameters,
+    one per count.
+    """
+    scans = _scans_of_lines(files) if isinstance(files, TextTree) else _scans_of_contents(files)
     parsed = F.struct(
         parse_numeric_array("_scan.diameters").alias("diameters"),
         parse_numeric_array("_scan.counts").alias("counts"),
@@ -150,14 +187,11 @@ def read_size_scans(files: DataFrame) -> DataFrame:
         f" AND forall(transform(diameters, {rises}), _rises -> _rises <=> true)"
     )
     return (
-        _files_of(files, "SMPS")
-        .select("path", text_lines("content").alias("_lines"))
-        .selectExpr("path", f"posexplode(CAST({scans} AS {blocks})) AS (_index, _scan)")
         # Behind a generator, the lines are parsed once instead of again inside every later filter.
-        .select("path", "_index", F.inline(F.array(parsed)))
+        scans.select("path", "scan", F.inline(F.array(parsed)))
         .selectExpr(
             "path",
-            "_index + 1 AS scan",
+            "scan",
             "get(_times, 0) AS t",
             "get(_times, 1) AS tn",
             "diameters",

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,17 @@ from airmerge.session import checkpoint_folder
 FINISHED = "_FINISHED.json"
 
 
+class Entry(NamedTuple):
+    """What lies in a folder, with the millisecond of its last change."""
+
+    name: str
+    is_folder: bool
+    length: int
+    modified: int
+
+
 class Location:
-    """A file or folder on a local, HDFS or object store path."""
+    """A file or folder on any file system that the session's settings give access to."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -34,12 +44,17 @@ class Location:
 
     @cached_property
     def _system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._hadoop_path.getFileSystem(settings)
 
     def exists(self) -> bool:
         """Tell whether there is anything at this path."""
         return self._system.exists(self._hadoop_path)
 
+    def qualified(self) -> Location:
+        """Give the same place by a path that does not depend on the working directory."""
+        return Location(self.spark, self._system.makeQualified(self._hadoop_path).toString())
+
     def uri(self) -> str:
         """Give the path in full, with its scheme and with special characters escaped."""
         place = self._system.makeQualified(self._hadoop_path).toUri()
@@ -47,8 +62,20 @@ class Location:
 
     def names(self) -> list[str]:
         """List what lies directly in this folder; nothing if it does not exist."""
-        entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Joined in the JVM, the paths cross to Python in one call however many there are.
+        jvm, entries = self.spark._jvm, self._system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sorted(path.rpartition("/")[2] for path in listed.mkString("\0").split("\0") if path)
+
+    def entries(self) -> list[Entry]:
+        """Describe what lies directly in this folder."""
+        return [
+            Entry(one.getPath().getName(), one.isDirectory(), one.getLen(), one.getModificationTime())
+            for one in self._system.listStatus(self._hadoop_path)
+        ]
 
     def size_bytes(self) -> int:
         """Add up the sizes of all files here."""
@@ -69,14 +96,18 @@ class Location:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def read_json(self) -> dict:
-        """Read a file made by :meth:`write_json`."""
+    def read_text(self) -> str:
+        """Read a small file."""
         stream = self._system.open(self._hadoop_path)
         try:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 
+    def read_json(self) -> dict:
+        """Read a file made by :meth:`write_json`."""
+        return json.loads(self.read_text())
+
     def write_text(self, text: str) -> None:
         """Make ``text`` the content of a small file."""
         stream = self._system.create(self._hadoop_path, True)
@@ -114,6 +145,16 @@ class Version:
     path: str
     details: dict
 
+    @property
+    def layers(self) -> list[int]:
+        """The earlier writes that this one adds to, and then itself."""
+        return [*self.details.get("earlier", []), self.number]
+
+    @property
+    def parts(self) -> dict[str, int] | None:
+        """For an output in parts, each part's folder name and the write that holds it."""
+        return self.details.get("parts")
+
 
 class VersionedFolder:
     """An output whose content is its newest finished subfolder: ``v000001``, ``v000002``, ...
@@ -159,7 +200,55 @@ class VersionedFolder:
     def publish(self, write: Callable[[str], None], **details) -> Version:
         """Call ``write`` with the path of a new version, then mark that version finished."""
         number = self.next_number()
+        write(self.location(number).path)
+        return self._finish(number, details)
+
+    def publish_parts(
+        self, write: Callable[[str], None], replaced: Iterable[str] | None = None, **details
+    ) -> Version:
+        """Publish partition folders, such as ``key=a``, in place of all parts or of ``replaced``.
+
+        The other parts stay where they are. A replaced part that is not written again is gone.
+        """
+        number, parts = self.next_number(), {}
         location = self.location(number)
-        write(location.path)
-        (location / FINISHED).write_json(details)
-        return Version(number, location.path, details)
+        if replaced is not None:
+            replaced = set(replaced)
+            parts = {name: at for name, at in self.require().parts.items() if name not in replaced}
+        if replaced != set():
+            write(location.path)
+        parts |= {name: number for name in location.names() if "=" in name}
+        return self._finish(number, {**details, "parts": parts})
+
+    def part_paths(self, version: Version, names: Iterable[str] | None = None) -> list[str]:
+        """Locate all of a version's parts, or those of ``names`` that it has."""
+        found = version.parts.keys() if names is None else version.parts.keys() & names
+        return [(self.location(version.parts[name]) / name).path for name in sorted(found)]
+
+    def parts_changed_since(self, number: int) -> list[str] | None:
+        """Name the parts that came, went or were replaced; ``None`` if either version has none."""
+        then, now = self.require(number).parts, self.require().parts
+        return None if then is None or now is None else differing_parts(then, now)
+
+    def superseded(self) -> list[str]:
+        """List the versions and parts that the latest one no longer needs."""
+        latest, unused = self.require(), []
+        parts = latest.parts or {}
+        partly_needed = set(parts.values())
+        for number in (n for n in self.numbers() if n < latest.number and n not in latest.layers):
+            place = self.location(number)
+            if number in partly_needed:
+                old = (name for name in place.names() if "=" in name and parts.get(name) != number)
+                unused += [(place / name).path for name in old]
+            else:
+                unused.append(place.path)
+        return unused
+
+    def _finish(self, number: int, details: dict) -> Version:
+        (self.location(number) / FINISHED).write_json(details)
+        return Version(number, self.location(number).path, details)
+
+
+def differing_parts(one: dict[str, int], other: dict[str, int]) -> list[str]:
+    """Name the parts that two versions do not share."""
+    return sorted({name for name, _ in one.items() ^ other.items()})

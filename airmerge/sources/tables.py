@@ -6,16 +6,23 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airmerge.functions.sql import literal
+from airmerge.operators.execution import materialize
+from airmerge.operators.joins import KeySet
 from airmerge.operators.reshape import union_by_name
+from airmerge.sources.flight_groups import (
+    FLIGHT_GROUP,
+    filing_order,
+    flight_group,
+    group_folders,
+    with_flight_group,
+)
 from airmerge.sources.storage import Location, Version, VersionedFolder
 
 REMOVED = "_removed"
-FLIGHT_GROUP = "flight_group"
 
 # This many updates are folded into one, and so are as many folds, which keeps reads short.
 UPDATES_PER_FOLD = 8
@@ -28,17 +35,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def _flight_group(flight_id: str) -> str:
-    return f"left({flight_id}, length({flight_id}) - 2) || 'xx'"
-
-
-def with_flight_group(rows: DataFrame) -> DataFrame:
-    """Add the folder that a flight is filed in: ``k0012xx`` for ``k001234``.
-
-    A folder per flight would mean very many small files. A folder per hundred grows with the
-    archive, and is still a bounded amount to open for one flight.
-    """
-    return rows.selectExpr("*", f"{_flight_group('flight_id')} AS {FLIGHT_GROUP}")
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Keep rows as Parquet in the shared checkpoint folder, for later steps to read by column."""
+    path = (Location.scratch(rows.sparkSession) / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replacing(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,8 +52,9 @@ def replacing(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
 class SavedTable:
     """A Parquet table in a :class:`VersionedFolder`.
 
-    ``replace`` writes all rows. ``upsert`` writes only changed rows, which ``read`` lays over the
-    earlier ones. Either can carry a ``note``, which becomes visible together with the rows.
+    A table that is filed by flight changes a group's folder at a time, and is always read in one
+    plain scan. In any other, ``upsert`` writes only the changed rows, which ``read`` lays over the
+    earlier ones. Every write can carry a ``note``, which becomes visible together with the rows.
     """
 
     def __init__(self, folder: Location):
@@ -68,96 +70,121 @@ class SavedTable:
         self, rows: DataFrame, note: dict | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the table's content, and return them as saved."""
-        version = self.versions.publish(
-            lambda path: rows.write.partitionBy(*partition_by).parquet(path),
-            schema=rows.schema.jsonValue(),
-            note=note or {},
-            partition_by=list(partition_by),
-        )
-        return self._read(version).drop(FLIGHT_GROUP)
+        write = rows.write.partitionBy(*partition_by).parquet
+        return self._read(self.versions.publish(write, **_details(rows, note))).drop(FLIGHT_GROUP)
 
-    def replace_by_flight(self, rows: DataFrame) -> DataFrame:
-        """Replace the content, filed and sorted so that :meth:`read_flight` skips the rest.
+    def replace_by_flight(
+        self, rows: DataFrame, note: dict | None = None, folders: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the content of the table, or of some of its ``folders``, filed by flight.
 
         A distributed sort gives each task few folders to write, and shares out a long flight.
         """
-        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
-        order = [FLIGHT_GROUP, "flight_id", *(times or [F.xxhash64(*rows.columns)])]
-        return self.replace(with_flight_group(rows).orderBy(*order), partition_by=[FLIGHT_GROUP])
+        write = with_flight_group(rows).orderBy(*filing_order(rows)).write.partitionBy(FLIGHT_GROUP)
+        return self._read(self.versions.publish_parts(write.parquet, folders, **_details(rows, note)))
+
+    def replace_flights(self, flights: DataFrame, rows: DataFrame, note: dict | None = None) -> None:
+        """Put the ``flights``' share of ``rows`` in place of what is saved of them, in one step.
+
+        Only those flights' groups are read and written. Null is a flight like any other. A table
+        that is not filed by flight yet is written again whole, and is so afterwards.
+        """
+        chosen = KeySet(flights, "flight_id")
+        folders = None if self.versions.require().parts is None else group_folders(chosen.keys)
+        others = chosen.drop(self.read(folders=folders))
+        self.replace_by_flight(others.unionByName(chosen.keep(rows)), note, folders)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], note: dict | None = None) -> None:
         """Insert or replace rows by their non-null ``keys``.
 
         A row whose ``_removed`` column is true deletes its key instead, unless the same changes
-        also hold a new row for it. Applying the same changes twice does no harm. Updates are filed
-        like the table, and rows that no update touches are never written again.
+        also hold a new row for it. Applying the same changes twice does no harm. In a table that is
+        filed by flight, ``flight_id`` must be among the keys.
         """
         if REMOVED not in changes.columns:
             changes = changes.selectExpr("*", f"false AS {REMOVED}")
         latest = self.versions.latest()
         if latest is None:
-            self.replace(changes.where(f"NOT {REMOVED}").drop(REMOVED), note)
-            return
-
-        if FLIGHT_GROUP in StructType.fromJson(latest.details["schema"]).names:
-            changes = with_flight_group(changes)
-        n_updates = latest.details.get("n_updates", 0) + 1
-        details = {**latest.details, "note": note or {}, "keys": list(keys), "n_updates": n_updates}
-
-        def publish(rows: DataFrame, earlier: Sequence[int]) -> Version:
-            write = rows.write.partitionBy(*details.get("partition_by", [])).parquet
-            return self.versions.publish(write, **{**details, "earlier": earlier})
-
-        latest = publish(changes.selectExpr("*", f"{latest.number} AS _update"), _layers(latest))
-        while n_updates % UPDATES_PER_FOLD == 0:
-            n_updates //= UPDATES_PER_FOLD
-            kept, folded = _layers(latest)[:-UPDATES_PER_FOLD], _layers(latest)[-UPDATES_PER_FOLD:]
-            latest = publish(_newest(self._changes(latest, folded), keys), kept)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """Read the table as it is, or as it was at a version."""
-        return self._read(self.versions.require(version)).drop(FLIGHT_GROUP)
+            self.replace(_additions(changes), note)
+        elif latest.parts is None:
+            self._add_layer(latest, changes, keys, note)
+        else:
+            changes = materialize(changes)
+            folders = group_folders(changes)
+            untouched = self.read(folders=folders).join(changes, list(keys), "anti")
+            rows = untouched.unionByName(_additions(changes)).selectExpr(*_schema(latest).names)
+            self.replace_by_flight(rows, note, folders)
+
+    def read(self, version: int | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        """Read the table as it is or was at a version; if it is filed, perhaps only ``folders``."""
+        return self._read(self.versions.require(version), folders).drop(FLIGHT_GROUP)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Read the table, or give no rows if it has not been written yet."""
         latest = self.versions.latest()
         return self._read(latest) if latest else self.spark.createDataFrame([], schema).limit(0)
 
+    def read_groups(self, flights: DataFrame) -> DataFrame:
+        """Read at least the rows of some flights, without so much as listing other groups."""
+        return self.read(folders=group_folders(flights))
+
     def read_flight(self, flight_id: str) -> DataFrame:
         """Read one flight, opening only its folder if the table is filed by flight."""
-        rows = self._read(self.versions.require())
+        flight = literal_table(self.spark, [(flight_id,)], "flight_id STRING")
+        rows = self._read(self.versions.require(), group_folders(flight))
         if FLIGHT_GROUP in rows.columns:
-            rows = rows.where(f"{FLIGHT_GROUP} = {_flight_group(literal(flight_id))}")
+            rows = rows.where(f"{FLIGHT_GROUP} = {flight_group(literal(flight_id))}")
         return rows.where(f"flight_id = {literal(flight_id)}").drop(FLIGHT_GROUP)
 
     def superseded(self) -> list[str]:
         """List the folders that the current content no longer needs, for a retention job."""
-        latest = self.versions.require()
-        needed = latest.details.get("earlier", [])
-        unused = (n for n in self.versions.numbers() if n < latest.number and n not in needed)
-        return [self.versions.location(number).path for number in unused]
+        return self.versions.superseded()
+
+    def _add_layer(
+        self, latest: Version, changes: DataFrame, keys: Sequence[str], note: dict | None
+    ) -> None:
+        n_updates = latest.details.get("n_updates", 0) + 1
+        details = {**latest.details, "note": note or {}, "keys": list(keys), "n_updates": n_updates}
+
+        def publish(rows: DataFrame, earlier: Sequence[int]) -> Version:
+            return self.versions.publish(rows.write.parquet, **{**details, "earlier": earlier})
+
+        if FLIGHT_GROUP in _schema(latest).names:
+            changes = with_flight_group(changes)
+        latest = publish(changes.selectExpr("*", f"{latest.number} AS _update"), latest.layers)
+        while n_updates % UPDATES_PER_FOLD == 0:
+            n_updates //= UPDATES_PER_FOLD
+            kept, folded = latest.layers[:-UPDATES_PER_FOLD], latest.layers[-UPDATES_PER_FOLD:]
+            latest = publish(_newest(self._changes(latest, folded), keys), kept)
 
     def _changes(self, version: Version, numbers: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(version.details["schema"])
-        reader = self.spark.read.schema(schema.add(REMOVED, "boolean").add("_update", "integer"))
-        return union_by_name(reader.parquet(self.versions.location(n).path) for n in numbers)
-
-    def _read(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.details["schema"])
-        whole, *updates = _layers(version)
-        rows = self.spark.read.schema(schema).parquet(self.versions.location(whole).path)
+        schema = _schema(version).add(REMOVED, "boolean").add("_update", "integer")
+        paths = (self.versions.location(number).path for number in numbers)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _read(self, version: Version, folders: Sequence[str] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(_schema(version))
+        if version.parts is not None:
+            return reader.parquet(*self.versions.part_paths(version, folders))
+        whole, *updates = version.layers
+        rows = reader.parquet(self.versions.location(whole).path)
         if not updates:
             return rows
         changes, keys = self._changes(version, updates), version.details["keys"]
-        untouched, current = rows.join(changes, keys, "anti"), _newest(changes, keys)
-        return untouched.selectExpr(*rows.columns).union(
-            current.where(f"NOT {REMOVED}").selectExpr(*rows.columns)
-        )
+        sides = rows.join(changes, keys, "anti"), _additions(_newest(changes, keys))
+        return union_by_name(side.selectExpr(*rows.columns) for side in sides)
+
+
+def _details(rows: DataFrame, note: dict | None) -> dict:
+    return {"schema": rows.schema.jsonValue(), "note": note or {}}
+
+
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.details["schema"])
 
 
-def _layers(version: Version) -> list[int]:
-    """List the writes that make up a version: the whole table, and then its updates."""
-    return [*version.details.get("earlier", []), version.number]
+def _additions(changes: DataFrame) -> DataFrame:
+    return changes.where(f"NOT {REMOVED}").drop(REMOVED)
 
 
 def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -22,8 +22,9 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", TEST_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airmerge-tests-"))

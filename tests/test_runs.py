@@ -25,13 +25,13 @@ def start(spark, data_dir, output_dir):
 def test_a_stopped_run_resumes_and_then_reports(spark, awkward_dir, tmp_path, capsys):
     with stopping_at("campaign_merge/"):
         start(spark, awkward_dir, tmp_path).run()
-    assert list(tmp_path.glob("campaign_merge/*/*.parquet"))
+    assert list(tmp_path.glob("campaign_merge/*/flight_group=*/*.parquet"))
 
     run = start(spark, awkward_dir, tmp_path)
     assert run.run() == ["campaign_merge", "canister_merge"]
     for stage in STAGES:
         assert_matches_statement(run.output.table(stage.name).read(), stage.name, awkward_dir)
-        if stage.as_csv:
+        if stage.published:
             published = run.output.csv(stage.name).read(line_breaks=True)
             assert_matches_statement(published, stage.name, awkward_dir)
 

@@ -10,7 +10,9 @@ from airmerge import jobs
 from airmerge.functions.text import file_revision
 from airmerge.sources import tables
 from airmerge.sources.archive import Archive, InputError
-from airmerge.sources.lab_exports import CsvTree, read_lab_folder, write_csv_by_layout
+from airmerge.sources.csv_tree import CsvTree
+from airmerge.sources.file_tree import FileTree
+from airmerge.sources.lab_exports import read_lab_folder, write_csv_by_layout
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.particle_exports import classify_files, read_aerosol_exports
 from airmerge.sources.storage import Location
@@ -67,7 +69,7 @@ def test_csv_files_stack_by_column_name(spark, tmp_path):
     (tmp_path / "deeper" / "b.csv").write_bytes(b"other,v,id\r\nz,2.5,3\r\nz,NaN,4\r\nz,NA\r\n")
     schema = StructType.fromDDL("id INT, when TIMESTAMP, note STRING, v DOUBLE")
     assert_rows(
-        CsvTree(Location(spark, tmp_path)).read(schema).select(*schema.names),
+        CsvTree(FileTree(Location(spark, tmp_path))).read(schema).select(*schema.names),
         [
             (1, at(1.5), 'x,\n"y"', None),
             (2, None, "NA", None),
@@ -189,8 +191,8 @@ def test_many_updates_of_one_flight_keep_the_layout_and_rewrite_no_other(table,
         saved.upsert(table(schema, [("k000101", value)]), ["flight_id"])
     assert_rows(saved.read(), [("k000101", 29), ("k000201", 0)])
     folders = Counter(path.parent.name for path in Path(output.location.path).rglob("*.parquet"))
-    assert folders == {"flight_group=k0001xx": 34, "flight_group=k0002xx": 1}
-    assert len(saved.read().inputFiles()) == 11
+    assert folders == {"flight_group=k0001xx": 31, "flight_group=k0002xx": 1}
+    assert len(saved.read().inputFiles()) == 2
 
 
 def test_one_flight_is_read_without_opening_the_others(table, output):
