@@ -29,7 +29,7 @@ def calibrated_readings(
     per_file = files.rows.select("file_id").join(
         pivot_measures(cleaned, ["file_id"], "species", GASES, measures), "file_id", "left"
     )
-    timed = readings.where("ts IS NOT NULL")
+    timed = files.screen(readings.where("ts IS NOT NULL"))
     corrected = {
         f"{gas}_drymole": f"nanvl({gas}_drymole, NULL) - coalesce({gas}_bias, 0D)" for gas in GASES
     }

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from airmerge.functions.sql import named
 from airmerge.functions.text import file_revision
+from airmerge.operators.bloom import BloomFilter
 from airmerge.operators.execution import materialize
 from airmerge.operators.joins import lookup_join
 
@@ -39,7 +41,7 @@ class CurrentFiles:
     """The files with the highest revision of their flight and type, ties included.
 
     ``is_small`` records that the listing's size was checked and allows a broadcast. Without it,
-    readings are filtered by salted shuffle joins.
+    readings pass a Bloom filter as they are scanned, and only then take a salted shuffle join.
     """
 
     rows: DataFrame
@@ -50,9 +52,18 @@ class CurrentFiles:
         """Find the current files now, since plans and streams consult them many times."""
         return cls(materialize(top_revisions(listing, 1).drop("age")), is_small)
 
+    @cached_property
+    def _filter(self) -> BloomFilter:
+        return BloomFilter(self.rows, "file_id")
+
+    def screen(self, readings: DataFrame) -> DataFrame:
+        """Drop nearly all superseded readings, if they would otherwise be shuffled for a lookup."""
+        return readings if self.is_small else self._filter.screen(readings)
+
     def keep(self, readings: DataFrame) -> DataFrame:
         """Drop the readings of superseded files."""
-        return lookup_join(readings, self.rows, ["file_id"], "semi", broadcast=self.is_small)
+        likely = self.screen(readings)
+        return lookup_join(likely, self.rows, ["file_id"], "semi", broadcast=self.is_small)
 
 
 def airborne_intervals(wheel_states: DataFrame) -> DataFrame:
@@ -100,6 +111,7 @@ class Manifest:
         if self.files.is_small or readings.isStreaming:
             current = self.with_interval(self.files.keep(readings))
         else:
+            readings = self.files.screen(readings)
             keys, listed = ["file_id", "flight_id"], self.files.rows.select("file_id")
             pairs = readings.select(*keys).distinct().join(listed, "file_id")
             current = lookup_join(readings, pairs.join(self.flights, "flight_id"), keys, "inner")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airmerge import jobs
 from airmerge.instruments.manifest import Manifest
 from airmerge.operators import joins
+from airmerge.operators.bloom import BloomFilter
 from airmerge.operators.joins import key_filter
 from airmerge.plans.archive.readings import judge_readings, long_readings
 from airmerge.plans.campaign import Campaign
@@ -81,6 +82,24 @@ def test_raw_readings_are_shuffled_once_before_they_are_averaged(plan, as_if_lar
     assert down_to_the_scan.rpartition("HashAggregate")[2].count("Exchange") == 1
 
 
+@pytest.mark.parametrize("blocks, passing", [(10_000, 0.003), (150, 0.4), (10, 1)])
+def test_a_bloom_filter_of_bounded_size_loses_no_member(spark, monkeypatch, blocks, passing):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", blocks)
+    screened = BloomFilter(spark.range(0, 200_000, 10), "id").screen(spark.range(200_000))
+    members, strangers = screened.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").head()
+    assert members == 20_000 and strangers <= passing * 180_000
+
+
+@pytest.mark.parametrize("name", ["core_resample", "gas_resample"])
+def test_superseded_readings_are_dropped_before_the_shuffle(
+    spark, awkward_dir, plan, as_if_large, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    down_to_the_scan = plan(name).split("== Physical Plan ==")[-1].split("FileScan")[0]
+    assert "BroadcastHashJoin [pmod(xxhash64(" in down_to_the_scan.rpartition("Exchange")[2]
+    assert_matches_statement(getattr(jobs, name)(spark, awkward_dir), name, awkward_dir)
+
+
 def test_numbering_runs_shuffles_the_rows_once(plan):
     *_, rows, summaries, rest = plan("stratospheric_episodes").split("== Physical Plan ==")
     assert rows.count("Exchange hashpartitioning(_key, _chunk") == 1
