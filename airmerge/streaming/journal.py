@@ -2,83 +2,117 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
+from airmerge.session import concurrently
 from airmerge.sources.storage import VersionedFolder
 
+# Once this many segments are of a like size they are compacted into one. So the number of segments
+# and the number of times that a row is written grow only with the logarithm of the journal's size.
+SEGMENTS_PER_FOLD = 8
+SMALL_SEGMENT_BYTES = 1 << 20
+
+
+def _size_class(size: int) -> int:
+    return int(math.log(max(size / SMALL_SEGMENT_BYTES, 1), SEGMENTS_PER_FOLD))
+
 
-@dataclass(frozen=True)
 class Journal:
-    """The rows of the batches so far, and small tables that describe them as of the last one.
+    """Tables that only ever gain rows, a batch at a time. Each row records its ``batch``.
 
-    Each batch is a version of ``folder``, and ``numbers`` lists those that count. Rows have a
-    ``source``, a ``flight_id`` and a ``ts``, and are filed so that scans can skip by all three.
+    ``schemas`` declares the tables. Each batch is a segment: a version of ``folder`` with a
+    subfolder per table. Rows are sorted by ``order``, so that scans can skip by those columns.
     """
 
-    folder: VersionedFolder
-    schema: StructType
-    numbers: tuple[int, ...]
+    def __init__(self, folder: VersionedFolder, schemas: Mapping[str, str], order: Sequence[str]):
+        self.spark = folder.folder.spark
+        self.folder, self.schemas, self.order = folder, schemas, order
+        latest = folder.latest()
+        self._state = latest.details if latest else {"segments": [], "batch": 0}
+
+    @property
+    def batch(self) -> int:
+        """The number of the last batch, or of the one that is being recorded."""
+        return self._state["batch"]
 
-    @classmethod
-    def record(
-        cls,
-        folder: VersionedFolder,
-        batch: DataFrame,
-        follows: dict | None,
-        describe: Callable[[Journal], None],
-    ) -> Journal:
-        """Add a batch, and the tables that ``describe`` saves, all at once or not at all.
+    def record(self, follows: dict | None, write: Callable[[], None]) -> None:
+        """Add a batch with all that ``write`` saves, at once or not at all.
 
         ``follows`` identifies the batch by what came before it. One that is repeated after a
         failure is recognised by that, and not added again.
         """
-        latest = folder.latest()
-        earlier = (*latest.details["earlier"], latest.number) if latest else ()
-        if latest and latest.details["follows"] == follows:
-            return cls(folder, batch.schema, earlier)
-        journal = cls(folder, batch.schema, (*earlier, folder.next_number()))
+        if self.batch and self._state["follows"] == follows:
+            return
+        while alike := self._due_for_compaction():
+            self._publish(partial(self._compact, alike), replaced=alike)
+        self._state = {**self._state, "batch": self.batch + 1, "follows": follows}
+        self._publish(write)
+
+    def save(self, name: str, rows: DataFrame) -> None:
+        """Add rows to one table, as part of the segment that is being written."""
+        self._write(rows, f"table={name}")
+        self._segment["tables"].append(name)
+
+    def save_stacked(self, rows: DataFrame) -> None:
+        """Add rows to the tables that their column ``table`` names, in one pass. Do this first."""
+        self._write(rows, "", "table")
+        names = self.folder.location(self._segment["number"]).names()
+        self._segment["tables"] += [name.partition("=")[2] for name in names if "=" in name]
 
-        def write(path: str) -> None:
-            in_order = batch.sortWithinPartitions("source", "flight_id", "ts")
-            in_order.write.partitionBy("source").parquet(f"{path}/rows")
-            describe(journal)
+    def table(self, name: str) -> DataFrame:
+        """Read a table's rows of all batches."""
+        return self._read(name, self._state["segments"])
 
-        folder.publish(write, earlier=earlier, follows=follows)
-        return journal
+    def last(self, name: str) -> DataFrame:
+        """Read a table's rows of the last batch."""
+        return self._read(name, [self._segment])
 
     @property
-    def spark(self) -> SparkSession:
-        """The session that reads the journal."""
-        return self.folder.folder.spark
-
-    def before(self) -> Journal | None:
-        """Give the journal as it was before its last batch, unless that was the first."""
-        return Journal(self.folder, self.schema, self.numbers[:-1]) if self.numbers[1:] else None
-
-    def last_batch(self) -> DataFrame:
-        """Read the last batch's rows of all sources."""
-        return self.spark.read.schema(self.schema).parquet(self._path("rows"))
-
-    def rows(self, source: str) -> DataFrame:
-        """Read one source's rows of all batches."""
-        places = (self.folder.location(n) / f"rows/source={source}" for n in self.numbers)
-        paths = [place.path for place in places if place.exists()]
-        if not paths:
-            return self.last_batch().limit(0).drop("source")
-        return self.spark.read.schema(self.schema).parquet(*paths).drop("source")
-
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Keep a table with the last batch, and return it as saved."""
-        rows.write.parquet(self._path(name))
-        return self.spark.read.schema(rows.schema).parquet(self._path(name))
-
-    def table(self, name: str) -> DataFrame:
-        """Read a table that was kept with the last batch."""
-        return self.spark.read.parquet(self._path(name))
-
-    def _path(self, name: str) -> str:
-        return (self.folder.location(self.numbers[-1]) / name).path
+    def _segment(self) -> dict:
+        return self._state["segments"][-1]
+
+    def _read(self, name: str, segments: Sequence[dict]) -> DataFrame:
+        numbers = (segment["number"] for segment in segments if name in segment["tables"])
+        paths = ((self.folder.location(number) / f"table={name}").path for number in numbers)
+        return self.spark.read.schema(f"{self.schemas[name]}, batch INT").parquet(*paths)
+
+    def _order_of(self, rows: DataFrame) -> list[str]:
+        return [name for name in (*self.order, "batch") if name in rows.columns]
+
+    def _write(self, rows: DataFrame, subfolder: str, *partition_by: str) -> None:
+        if "batch" not in rows.columns:
+            rows = rows.selectExpr("*", f"{self.batch} AS batch")
+        writer = rows.sortWithinPartitions(*partition_by, *self._order_of(rows)).write
+        place = self.folder.location(self._segment["number"]) / subfolder
+        writer.partitionBy(*partition_by).parquet(place.path)
+
+    def _publish(self, write: Callable[[], None], replaced: Sequence[dict] = ()) -> None:
+        kept = [segment for segment in self._state["segments"] if segment not in replaced]
+        new = {"number": self.folder.next_number(), "tables": []}
+        earlier = [segment["number"] for segment in kept]
+        self._state = {**self._state, "segments": [*kept, new], "earlier": earlier}
+
+        def write_and_measure(path: str) -> None:
+            write()
+            new["bytes"] = self.folder.location(new["number"]).make_folder().size_bytes()
+
+        self.folder.publish(write_and_measure, **self._state)
+
+    def _due_for_compaction(self) -> list[dict]:
+        classes = defaultdict(list)
+        for segment in self._state["segments"]:
+            classes[_size_class(segment["bytes"])].append(segment)
+        return next((alike for alike in classes.values() if len(alike) >= SEGMENTS_PER_FOLD), [])
+
+    def _compact(self, segments: Sequence[dict]) -> None:
+        def copy(name: str) -> None:
+            rows = self._read(name, segments)
+            self.save(name, rows.repartitionByRange(*self._order_of(rows)))
+
+        names = {name for segment in segments for name in segment["tables"]}
+        concurrently(self.spark, (partial(copy, name) for name in names))

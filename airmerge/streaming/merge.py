@@ -1,28 +1,36 @@
 """The five-instrument merge, kept up to date from streams alone.
 
 No manifest is known beforehand: a later row can supersede a file, calibrate it, or move a landing.
-So every row goes into a journal, with an index of one row per source, file and hour. After each
-batch, the index tells which share of which file belongs to which hour of a flight. The hours whose
-shares differ from those of the batch before are merged again, by the batch job's own steps. Work on
-readings thus follows what changed, and not the length of a flight or the size of the archive.
+So every row goes into a journal, with an index of which file has rows in which hour of a flight.
+After each batch, the index tells for the flights that it touched what each hour is made of, before
+the batch and after it. The hours that differ are merged again, by the batch job's own steps. A batch
+thus writes only what it brought, and reads only its own flights' part of the journal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmerge.functions.clock import HOUR, floor_time, from_day_seconds, micros
+from airmerge.functions.clock import DAY, HOUR, from_day_seconds, micros, time_cell
 from airmerge.functions.sql import named
 from airmerge.instruments import nox
 from airmerge.instruments.core import MERGED_CHANNELS, resample_core
 from airmerge.instruments.gas import GAS_COLUMNS, calibrated_readings, resample_gas
 from airmerge.instruments.manifest import CurrentFiles, Manifest, top_revisions
 from airmerge.instruments.particles import tidy_particles
+from airmerge.operators.execution import materialize
 from airmerge.operators.intervals import covering_condition
-from airmerge.operators.joins import CLOCK_KEYS, fits_broadcast, lookup_join, merge_instruments
+from airmerge.operators.joins import (
+    CLOCK_KEYS,
+    fits_broadcast,
+    key_filter,
+    lookup_join,
+    merge_instruments,
+)
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.session import concurrently
@@ -33,6 +41,7 @@ from airmerge.sources.particle_exports import (
     read_aerosol_exports,
     read_black_carbon_exports,
 )
+from airmerge.sources.schemas import RAW_TABLES
 from airmerge.sources.tables import replacing
 from airmerge.streaming.journal import Journal
 from airmerge.streaming.live_table import Inbox, LiveTable
@@ -56,6 +65,21 @@ _CHANNELS = (
 )
 _FLIGHT_HOUR = ["flight_id", "hour"]
 
+# The journal's tables. Hours are numbered from the epoch. ``labels`` lists every hour that a label's
+# lines have ever been dated to, and ``stale`` the hours that each batch changed.
+_TABLES = {
+    **{name: RAW_TABLES[name] for name in MERGE_INPUTS},
+    "particle_files": ", ".join(
+        ["flight_id STRING, ts TIMESTAMP", *(f"{n} DOUBLE" for n in ("seconds", *_PARTICLE_CHANNELS))]
+    ),
+    "index": (
+        "source STRING, file_id BIGINT, flight_id STRING, hour BIGINT, n_rows BIGINT,"
+        " first_ts TIMESTAMP, last_ts TIMESTAMP"
+    ),
+    "labels": "hour BIGINT, label STRING, label_hour BIGINT",
+    "stale": "flight_id STRING, hour BIGINT",
+}
+
 
 def _particle_lines(files: DataFrame) -> DataFrame:
     """Parse exports as they land. Their day is not known yet, so ``ts`` counts from the epoch."""
@@ -68,130 +92,168 @@ def _all_streams(inbox: Inbox) -> DataFrame:
     """Stack the inputs into one stream, so that one checkpoint says how far each has been read."""
     streams = {table: inbox.stream(table) for table in MERGE_INPUTS}
     streams["particle_files"] = _particle_lines(streams["particle_files"])
-    return union_by_name(rows.withColumn("source", F.lit(name)) for name, rows in streams.items())
-
-
-def _index(journal: Journal) -> DataFrame:
-    """Count and span the rows so far per source, file and hour, reading only the last batch."""
-    entries = (
-        journal.last_batch()
-        .where("source != 'archive_files' AND (source != 'wheel_states' OR airborne)")
-        .select(
-            "source",
-            "file_id",
-            "flight_id",
-            floor_time("ts", HOUR).alias("hour"),
-            *named(n_rows="1L", first_ts="ts", last_ts="ts"),
-        )
+    return union_by_name(rows.withColumn("table", F.lit(name)) for name, rows in streams.items())
+
+
+def _index_entries(journal: Journal) -> DataFrame:
+    """Count and span the last batch's rows per source, file and hour."""
+    rows = (journal.last(name).withColumn("source", F.lit(name)) for name in MERGE_INPUTS)
+    return (
+        union_by_name(rows)
+        .where("source != 'wheel_states' OR airborne")
+        .groupBy("source", "file_id", "flight_id", time_cell("ts", HOUR).alias("hour"))
+        .agg(*named(n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
     )
-    if before := journal.before():
-        entries = entries.unionByName(before.table("index"))
-    totals = named(n_rows="sum(n_rows)", first_ts="min(first_ts)", last_ts="max(last_ts)")
-    return entries.groupBy("source", "file_id", *_FLIGHT_HOUR).agg(*totals)
 
 
-def _shares(index: DataFrame, current: DataFrame, flights: DataFrame) -> DataFrame:
-    """Describe all that each hour of the merge is made of, from the index and its current part.
+@dataclass(frozen=True)
+class _Stock:
+    """Some flights' ``entries`` of the index, and the ``listing`` that rules on their files."""
+
+    entries: DataFrame
+    listing: DataFrame
+
+    @classmethod
+    def of(cls, journal: Journal, flights: DataFrame) -> _Stock:
+        """Look flights up in the journal, with filters that let its scans skip all others."""
+        index, listing = journal.table("index"), journal.table("archive_files")
+        own = key_filter(flights, "flight_id")(index.where("source != 'gas_calibrations'"))
+        of_files = key_filter(own, "file_id")
+        entries = own.unionByName(of_files(index.where("source = 'gas_calibrations'")))
+        return cls(entries, key_filter(of_files(listing), "flight_id")(listing))
+
+    def before(self, batch: int) -> _Stock:
+        """Give the stock as it was before a batch."""
+        return _Stock(*(rows.where(f"batch < {batch}") for rows in (self.entries, self.listing)))
+
+    def files(self) -> DataFrame:
+        """List the current files."""
+        return top_revisions(self.listing, 1).drop("age")
+
+    def current(self) -> DataFrame:
+        """Keep the entries of current files and of particle exports, which have no revisions."""
+        listed = self.entries.join(self.files(), "file_id", "semi")
+        return materialize(listed.unionByName(self.entries.where("source = 'particle_files'")))
+
+
+def _intervals(current: DataFrame) -> DataFrame:
+    aloft = current.where("source = 'wheel_states'").groupBy("flight_id")
+    return aloft.agg(*named(start_ts="min(first_ts)", end_ts="max(last_ts)"))
 
-    A share is the part of an index entry that counts. Entries only ever gain rows, so an hour
-    whose shares are as before has the same values as before.
-    """
 
-    def airborne(entries: DataFrame) -> DataFrame:
-        part = {
-            "first_ts": F.greatest("first_ts", "start_ts"),
-            "last_ts": F.least("last_ts", "end_ts"),
-        }
-        clipped = entries.join(flights, "flight_id").withColumns(part)
-        return clipped.where("first_ts <= last_ts").drop("start_ts", "end_ts")
+def _shares(current: DataFrame) -> DataFrame:
+    """Describe what the current entries give to each hour of the merge.
 
+    Entries only ever gain rows, so an hour whose shares add up as before has the same values as
+    before. A particle label only tells the day, so those shares name an hour but no flight.
+    """
+    timed = current.join(_intervals(current), "flight_id")
+    part = {
+        "start_ts": F.expr(f"greatest(start_ts, timestamp_seconds(hour * {HOUR}))"),
+        "end_ts": F.expr(f"least(end_ts, timestamp_seconds((hour + 1) * {HOUR}))"),
+    }
+    airborne = timed.where("source IN ('core_readings', 'nox_readings')").withColumns(part)
     calibrations = (
         current.where("source = 'gas_calibrations'")
         .groupBy("file_id")
         .agg(*named(n_calibrations="sum(n_rows)"))
     )
     gas = current.where("source = 'gas_readings'").join(calibrations, "file_id", "left")
-
-    # A label only tells the day. The lines then go to whichever flights have a clock at that hour.
-    dated = {
-        time: from_day_seconds("take_off", f"unix_micros({time}) / 1e6")
-        for time in ("hour", "first_ts", "last_ts")
-    }
-    particles = (
-        index.where("source = 'particle_files'")
-        .selectExpr("* EXCEPT (flight_id)", "flight_id AS label", "hour AS label_hour")
-        .join(flights.selectExpr("flight_id AS label", "start_ts AS take_off"), "label")
-        .withColumns(dated)
-        .join(current.where("source = 'core_readings'").select(_FLIGHT_HOUR).distinct(), "hour")
-        .drop("take_off")
+    dated = (time_cell("start_ts", DAY) * (DAY // HOUR) + F.col("hour")).alias("hour")
+    particles = timed.where("source = 'particle_files'").select(
+        dated, "n_rows", *named(label="flight_id", label_hour="hour")
     )
-    readings = current.where("source IN ('core_readings', 'nox_readings')")
-    return union_by_name([airborne(union_by_name([readings, particles])), gas])
-
-
-def _take_stock(journal: Journal) -> None:
-    """Save the manifest as it now stands, and the ``stale`` hours that the last batch changed."""
+    shares = union_by_name([airborne.where("start_ts <= end_ts"), gas, particles])
+    return shares.where("hour IS NOT NULL").drop("batch", "first_ts", "last_ts")
+
+
+def _touched_flights(journal: Journal) -> DataFrame:
+    """List the flights of the last batch, and of the files that it calibrated or may supersede."""
+    rivals = key_filter(journal.last("archive_files"), "flight_id")(journal.table("archive_files"))
+    of_files = key_filter(union_by_name([rivals, journal.last("gas_calibrations")]), "file_id")
+    return journal.last("index").unionByName(of_files(journal.table("index")))
+
+
+def _take_stock(journal: Journal, batch: DataFrame) -> None:
+    """Save a batch, its entries of the index, and the ``stale`` hours that it changed."""
+    journal.save_stacked(batch)
+    journal.save("index", _index_entries(journal))
+    stock = _Stock.of(journal, _touched_flights(journal))
+    now, before = concurrently(journal.spark, [stock.current, stock.before(journal.batch).current])
+    both = _shares(now).unionByName(_shares(before).withColumn("n_rows", F.expr("-n_rows")))
+    gains = both.groupBy(*both.drop("n_rows").columns).agg(*named(gain="sum(n_rows)"))
+    changed = materialize(gains.where("gain != 0"))
+
+    dated = changed.where("label IS NOT NULL")
+    clocks = key_filter(dated, "hour")(journal.table("index").where("source = 'core_readings'"))
+    stale = union_by_name([changed, clocks]).select(_FLIGHT_HOUR).dropna().distinct()
     saves = [
-        lambda: journal.save("index", _index(journal)),
-        lambda: journal.save("files", top_revisions(journal.rows("archive_files"), 1).drop("age")),
+        lambda: journal.save("labels", dated.select("hour", "label", "label_hour")),
+        lambda: journal.save("stale", stale),
     ]
-    index, files = concurrently(journal.spark, saves)
-    current = index.join(files, "file_id", "semi")
-    aloft = current.where("source = 'wheel_states'").groupBy("flight_id")
-    ends = named(start_ts="min(first_ts)", end_ts="max(last_ts)")
-    flights = journal.save("flights", aloft.agg(*ends))
-    changed = journal.save("shares", _shares(index, current, flights))
-    if before := journal.before():
-        both = changed.unionByName(before.table("shares"))
-        changed = both.groupBy(*both.columns).count().where("count = 1")
-    journal.save("stale", changed.select(_FLIGHT_HOUR).dropna().distinct())
+    concurrently(journal.spark, saves)
 
 
 def _hour_filter(hours: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Make a function that keeps the rows of some hours of flights, and lets scans skip others."""
-    end = f"timestamp_micros(unix_micros(hour) + {micros(HOUR) - 1})"
-    periods = hours.select("flight_id", *named(start_ts="hour", end_ts=end))
-    is_near, is_small = covering_condition(periods, "flight_id"), fits_broadcast(hours)
+    ends = named(
+        start_ts=f"timestamp_seconds(hour * {HOUR})",
+        end_ts=f"timestamp_micros((hour + 1) * {micros(HOUR)}L - 1)",
+    )
+    is_near = covering_condition(hours.select("flight_id", *ends), "flight_id")
+    is_small = fits_broadcast(hours)
 
     def keep(rows: DataFrame) -> DataFrame:
-        near = rows.where(is_near).withColumn("hour", floor_time("ts", HOUR))
+        near = rows.where(is_near).withColumn("hour", time_cell("ts", HOUR))
         return lookup_join(near, hours, _FLIGHT_HOUR, "semi", broadcast=is_small).drop("hour")
 
     return keep
 
 
+def _manifest(journal: Journal, flights: DataFrame) -> Manifest:
+    stock = _Stock.of(journal, flights)
+    files = materialize(stock.files())
+    return Manifest(CurrentFiles(files, fits_broadcast(files)), _intervals(stock.current()))
+
+
 def _merge_stale_hours(journal: Journal, saved: DataFrame) -> DataFrame:
     """Give the changes that put a new merge of the stale hours in place of their saved rows."""
-    files, stale = journal.table("files"), journal.table("stale")
-    feeding = journal.table("shares").join(stale, _FLIGHT_HOUR, "semi")
-    labelled = feeding.selectExpr("label AS flight_id", "label_hour AS hour").dropna().distinct()
+    stale = journal.last("stale").drop("batch")
+    feeding = key_filter(stale, "hour")(journal.table("labels"))
+    labelled = feeding.selectExpr("label AS flight_id", "label_hour AS hour").distinct()
     lookups = [
-        lambda: Manifest(CurrentFiles(files, fits_broadcast(files)), journal.table("flights")),
+        lambda: _manifest(journal, stale.unionByName(labelled)),
         lambda: _hour_filter(stale),
-        lambda: _hour_filter(labelled)(journal.rows("particle_files")),
+        lambda: _hour_filter(labelled)(journal.table("particle_files")),
     ]
     manifest, in_stale_hours, lines = concurrently(journal.spark, lookups)
 
     def airborne(source: str) -> DataFrame:
-        return manifest.airborne(in_stale_hours(journal.rows(source)))
+        return manifest.airborne(in_stale_hours(journal.table(source)))
 
-    gas = in_stale_hours(journal.rows("gas_readings"))
+    gas = in_stale_hours(journal.table("gas_readings"))
+    calibrations = key_filter(manifest.files.rows, "file_id")(journal.table("gas_calibrations"))
     lines = lines.selectExpr("flight_id AS label", "seconds", *_PARTICLE_CHANNELS)
     merged = merge_instruments(
         resample_core(airborne("core_readings")),
         nox.resample_nox(nox.screened_ticks(airborne("nox_readings"))),
-        resample_gas(calibrated_readings(gas, journal.rows("gas_calibrations"), manifest.files)),
+        resample_gas(calibrated_readings(gas, calibrations, manifest.files)),
         tidy_particles(lines, manifest, _PARTICLE_CHANNELS),
     )
     return replacing(in_stale_hours(saved), merged, CLOCK_KEYS)
 
 
+def open_journal(output: OutputFolder) -> Journal:
+    """Open the live merge's journal as of its last recorded batch."""
+    return Journal(output.files("live_merge_journal"), _TABLES, ("flight_id", "hour", "ts"))
+
+
 def live_merge(campaign: Campaign, inbox: Inbox, output: OutputFolder) -> LiveTable:
     """Keep the campaign's main table, while its readings and manifest stream in in any order."""
-    folder = output.files("live_merge_journal")
 
     def to_changes(batch: DataFrame, table: LiveTable) -> DataFrame:
-        journal = Journal.record(folder, batch, table.saved.note(), _take_stock)
+        journal = open_journal(output)
+        journal.record(table.saved.note(), lambda: _take_stock(journal, batch))
         return _merge_stale_hours(journal, table.read())
 
     schema = ", ".join(["flight_id STRING, ts TIMESTAMP", *(f"{one} DOUBLE" for one in _CHANNELS)])

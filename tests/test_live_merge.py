@@ -8,8 +8,9 @@ from airmerge.plans.campaign import Campaign
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.schemas import RAW_TABLES
 from airmerge.sources.storage import Location
+from airmerge.streaming import journal
 from airmerge.streaming.live_table import Inbox
-from airmerge.streaming.merge import live_merge
+from airmerge.streaming.merge import live_merge, open_journal
 from tests.support import assert_rows, at, stopping_at, write_rows
 
 DAY = 86400
@@ -80,7 +81,7 @@ def test_particles_move_when_the_take_off_day_of_their_label_does(deliver):
     assert_rows(moved, [("k2", at(5000 - DAY), 8.0), ("k2", at(5000), None)])
 
 
-def test_failures_double_nothing_and_only_touched_hours_are_merged_again(spark, deliver, output):
+def test_failures_double_nothing_and_only_touched_hours_are_merged_again(deliver, output):
     deliver(
         archive_files=[listed(1)],
         wheel_states=aloft(1, 0, 90 * DAY),
@@ -93,5 +94,37 @@ def test_failures_double_nothing_and_only_touched_hours_are_merged_again(spark,
             deliver()
     found = deliver(core_readings=[altitude(1, 3, 60.0)], wheel_states=aloft(1, 91 * DAY))
     assert_rows(found.select("ts", "alt_gin"), [(at(0), 30.0), (at(80 * DAY), 1.0)])
-    stale = spark.read.parquet(f"{output.files('live_merge_journal').require().path}/stale")
-    assert_rows(stale, [("k1", at(0))])
+    stale = open_journal(output).last("stale")
+    assert_rows(stale.selectExpr("flight_id", "timestamp_seconds(3600 * hour)"), [("k1", at(0))])
+
+
+def test_a_small_batch_writes_the_same_however_long_the_history(deliver, output, monkeypatch):
+    monkeypatch.setattr(journal, "SEGMENTS_PER_FOLD", 2)
+    others = [(n, f"k{n}") for n in range(1, 40)]
+    deliver(
+        archive_files=[listed(*file) for file in others],
+        wheel_states=[row for n, flight in others for row in aloft(n, 0, DAY, flight=flight)],
+        core_readings=[altitude(n, 0, 1.0, flight) for n, flight in others],
+    )
+    for hour in range(1, 4):
+        found = deliver(core_readings=[altitude(1, 3600 * hour, 2.0)])
+        kept = open_journal(output)
+        written = [kept.last(name).count() for name in ("core_readings", "index", "stale", "labels")]
+        assert written == [1, 1, 1, 0]
+        assert len({path.rpartition("/")[0] for path in kept.table("index").inputFiles()}) == 2
+    assert_rows(found.groupBy("alt_gin").count(), [(1.0, 39), (2.0, 3)])
+
+
+def test_the_journal_compacts_small_segments_and_leaves_large_ones(spark, output, monkeypatch):
+    monkeypatch.setattr(journal, "SMALL_SEGMENT_BYTES", 10_000)
+    folder, folders_read = output.files("journal"), []
+    for number in range(40):
+        kept = journal.Journal(folder, {"numbers": "id BIGINT"}, ["id"])
+        rows = spark.range(1 if number else 100_000, numPartitions=1)
+        kept.record({"after": number}, lambda: kept.save("numbers", rows))
+        folders_read.append({path.split("/")[-3] for path in kept.table("numbers").inputFiles()})
+    assert max(map(len, folders_read)) == 1 + journal.SEGMENTS_PER_FOLD
+    assert all("v000001" in folders for folders in folders_read)
+    counts = kept.table("numbers").groupBy("batch").count()
+    assert_rows(counts, [(1, 100_000), *((batch, 1) for batch in range(2, 41))])
+    assert not {path.split("/")[-1] for path in folder.superseded()} & folders_read[-1]
