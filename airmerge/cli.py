@@ -14,11 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airmerge import jobs
 from airmerge.functions.size_bins import SizeGrid
+from airmerge.operators.intervals import DaySegment
 from airmerge.plans.campaign import Campaign
+from airmerge.plans.merge.instruments import INSTRUMENTS
+from airmerge.plans.merge.release import publish_release
 from airmerge.plans.merge.stages import STAGES, CampaignRun, stages_up_to
-from airmerge.plans.merge.update import update_merge
+from airmerge.plans.merge.update import update_merge, update_stages
 from airmerge.plans.nox.detection import QUALITY_LEVELS
+from airmerge.plans.nox.excerpts import requested_periods
+from airmerge.plans.particles.intake import take_in_exports
 from airmerge.plans.report.extract import SERVED_REPORTS, ChannelRequest, extract
+from airmerge.plans.report.periods import AIR_CHANNELS, compare_periods
 from airmerge.plans.report.products import PRODUCTS, save_products
 from airmerge.plans.report.run import REPORTS, report_from_saved
 from airmerge.session import build_session
@@ -28,7 +34,10 @@ from airmerge.sources.storage import Location
 from airmerge.streaming.follow import LIVE_JOBS, follow
 from airmerge.streaming.live_table import Inbox
 
-_JOB_OPTIONS = ("particle_dir", "lab_dir", "flight", "period", "quality", "worst_flag", "bounds_nm")
+_JOB_OPTIONS = (
+    "particle_dir lab_dir flight period quality worst_flag bounds_nm channels segments series field"
+    " steps instruments piece_fixes"
+).split()
 
 
 def _campaign_run(spark: SparkSession, options: argparse.Namespace) -> CampaignRun:
@@ -61,7 +70,19 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     run = _campaign_run(spark, options)
     print(f"updated {update_merge(run).count()} flights")
-    run.run()
+    update_stages(run)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    log = publish_release(_campaign_run(spark, options))
+    log.groupBy("product", "republished").count().orderBy("product", "republished").show()
+
+
+def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not (options.particle_dir or options.lab_dir):
+        raise SystemExit("intake needs --particle-dir, --lab-dir or both")
+    files = take_in_exports(spark, options.output_dir, options.particle_dir, options.lab_dir)
+    files.groupBy("instrument", "status").count().orderBy("instrument", "status").show()
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,6 +102,8 @@ def _save(result: DataFrame, name: str, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = getattr(jobs, options.name)
+    if options.segment_table:
+        options.segments = spark.read.parquet(options.segment_table)
     result = _from_saved(spark, options) if options.from_saved else _call(job, spark, options)
     if options.output_dir:
         _save(result, options.name, options)
@@ -90,12 +113,23 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     choices = options.columns, options.containing, options.without, options.not_containing
+    choices += options.flight, options.period
     if options.report and any(choices):
-        raise SystemExit("ask for either a report or columns")
+        raise SystemExit("ask for either a report, or columns and rows")
     request = options.report or ChannelRequest(*choices)
     result = extract(spark, options.data_dir, options.output_dir, request)
+    _answer(result, options.report or "extract", options)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    requests = requested_periods(Campaign(spark, options.data_dir), options.flight, options.period)
+    output, channels = OutputFolder(spark, options.output_dir), options.channels or AIR_CHANNELS
+    _answer(compare_periods(output, requests, channels), "periods", options)
+
+
+def _answer(result: DataFrame, name: str, options: argparse.Namespace) -> None:
     if options.save_as or options.csv:
-        _save(result, options.save_as or options.report or "extract", options)
+        _save(result, options.save_as or name, options)
     else:
         result.show()
 
@@ -118,6 +152,11 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
         time.sleep(options.every)
 
 
+def _day_segment(text: str) -> DaySegment:
+    name, start, end = text.rsplit(":", 2)
+    return DaySegment(name, float(start), float(end), include_end=True)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airmerge", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -133,28 +172,45 @@ def _parser() -> argparse.ArgumentParser:
 
     merge = command("merge", _merge, "build and publish the merged tables, resuming earlier work")
     update = command("update", _update, "update the merge for newly landed files only")
+    release = command("release", _release, "publish what changed in both merges, with a log")
     report = command("report", _report, "save the tables behind the campaign report")
     served = command("extract", _extract, "give channels or a report table of the saved merge")
+    compare = command("compare", _compare, "compare periods of the saved merge with their margins")
     products = command("products", _products, "save the particle, size and canister tables")
     job = command("job", _job, "run one job, and show or save its result", jobs.__all__)
     live = command("follow", _follow, "keep a live table up to date", list(LIVE_JOBS))
+    intake = commands.add_parser("intake", help="read export folders, and account for every file")
+    intake.set_defaults(action=_intake)
 
     live.add_argument("inbox_dir", help="folder in which raw files land, a subfolder per table")
-    for sub in (merge, update, report, served, products, live):
+    for sub in (merge, update, release, report, served, compare, products, live, intake):
         sub.add_argument("output_dir")
     job.add_argument("output_dir", nargs="?")
-    for sub in (merge, update, report, products, job):
+    for sub in (merge, update, release, report, products, job, intake):
         sub.add_argument("--particle-dir", help="read the particle exports from this folder tree")
         sub.add_argument("--lab-dir", help="read the laboratory's CSV files from this folder tree")
     stages = [stage.name for stage in STAGES]
     merge.add_argument("--stop-after", choices=stages, default=stages[-1])
     merge.add_argument("--rebuild", action="store_true", help="redo finished stages too")
-    for sub in (job, served):
+    for sub in (job, served, compare):
         sub.add_argument("--csv", action="store_true", help="save CSV instead of Parquet")
+        sub.add_argument("--flight", help="only this flight")
+        sub.add_argument("--period", type=datetime.fromisoformat, nargs=2, help="and only from, to")
+    for sub in (job, compare):
+        sub.add_argument("--channels", nargs="+", help="the channels to compare periods by")
+    for sub in (served, compare):
+        sub.add_argument("--save-as", metavar="NAME", help="save the answer as results/NAME")
     job.add_argument("--from-saved", action="store_true", help="start from the saved merges")
     job.add_argument("--bounds-nm", type=float, nargs="+", help="size_distributions: the grid")
-    job.add_argument("--flight", help="nox_ticks, nox_excerpts: only this flight")
-    job.add_argument("--period", type=datetime.fromisoformat, nargs=2, help="and only from, to")
+    segments = job.add_mutually_exclusive_group()
+    times = "lod_comparison, lod_segment_agreement: NAME:FROM:TO, in seconds of the day"
+    segments.add_argument("--segments", type=_day_segment, nargs="+", help=times)
+    segments.add_argument("--segment-table", help="or Parquet: flight_id, segment, start_ts, end_ts")
+    job.add_argument("--series", action="store_const", const=True, help="and measurements, not counts")
+    job.add_argument("--field", help="model_track_evaluation: Parquet with lat, lon, alt, value")
+    job.add_argument("--steps", type=float, nargs=3, help="and its steps in degrees and metres")
+    job.add_argument("--instruments", nargs="+", choices=INSTRUMENTS, help="those to merge")
+    job.add_argument("--piece-fixes", type=int, help="track_simplify: fixes thinned together")
     job.add_argument("--quality", choices=QUALITY_LEVELS, help="nox_excerpts: the worst admitted")
     job.add_argument("--worst-flag", type=int, help="nox_ticks: 0 good, 1 reduced, 2 suspect")
     for flag, meaning in {
@@ -165,7 +221,6 @@ def _parser() -> argparse.ArgumentParser:
     }.items():
         served.add_argument(flag, nargs="+", default=(), help=meaning)
     served.add_argument("--report", choices=SERVED_REPORTS, help="give this table instead")
-    served.add_argument("--save-as", metavar="NAME", help="save the answer as results/NAME")
     grid = products.add_mutually_exclusive_group()
     grid.add_argument("--centres", type=float, nargs="+", help="the size grid's bin centres")
     grid.add_argument("--bounds", type=float, nargs="+", help="the size grid's lower bounds")

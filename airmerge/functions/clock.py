@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def micros(seconds: float) -> int:
     return round(seconds * 1_000_000)
 
 
+def as_utc(time: datetime) -> datetime:
+    """Take a time without a zone to be in UTC."""
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _floored(time: str, seconds: float, shift: float = 0) -> str:
     instant = f"(unix_micros({time}) + {micros(shift)})" if shift else f"unix_micros({time})"
     return f"({instant} - pmod({instant}, {micros(seconds)}L))"

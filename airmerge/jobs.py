@@ -35,6 +35,8 @@ from airmerge.plans.merge.clock import (
     instrument_coverage,
     nox_resample,
 )
+from airmerge.plans.merge.instruments import bucketed_instrument_merge
+from airmerge.plans.merge.release import campaign_release_run
 from airmerge.plans.merge.stages import (
     campaign_merge,
     campaign_run,
@@ -44,6 +46,7 @@ from airmerge.plans.merge.stages import (
     tidy_black_carbon,
 )
 from airmerge.plans.merge.update import merge_revision_upsert
+from airmerge.plans.nox.agreement import lod_segment_agreement
 from airmerge.plans.nox.detection import (
     approx_tick_density,
     lod_recovery,
@@ -62,6 +65,8 @@ from airmerge.plans.nox.geography import (
     region_altitude_summary,
     region_level_samples,
 )
+from airmerge.plans.nox.inference import clean_air_nox_contrast, nox_censored_quantiles
+from airmerge.plans.nox.model_evaluation import model_track_evaluation
 from airmerge.plans.nox.signal import (
     inlet_lag,
     lag_corrected_gas,
@@ -93,6 +98,7 @@ from airmerge.plans.particles.smoke import (
     smoke_plumes,
 )
 from airmerge.plans.report.extract import saved_merge_extract
+from airmerge.plans.report.periods import period_composition
 from airmerge.plans.report.run import report_run
 from airmerge.plans.report.series import (
     flight_overview,

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmerge.functions.atmosphere import flag_below_lod
+from airmerge.functions.clock import as_utc
 from airmerge.functions.sql import named
 from airmerge.instruments.nox import GOOD, REDUCED, SERIES, SUSPECT, TICK_SECONDS, screened_ticks
 from airmerge.operators.density import grouped_density
@@ -43,8 +44,7 @@ def nox_ticks(
     if flight is not None:
         readings = readings.where(F.col("flight_id") == flight)
     if period is not None:
-        start, end = (time if time.tzinfo else time.replace(tzinfo=UTC) for time in period)
-        readings = readings.where(F.col("ts").between(start, end))
+        readings = readings.where(F.col("ts").between(*map(as_utc, period)))
     return screened_ticks(readings, worst_flag)
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.atmosphere import flag_below_lod
+from airmerge.functions.clock import as_utc
 from airmerge.instruments.manifest import CurrentFiles
 from airmerge.instruments.nox import MEASURES, admitted, raw_ticks
 from airmerge.operators.intervals import assign_intervals, covering_condition
@@ -43,6 +44,18 @@ def cut_excerpts(
     )
 
 
+def requested_periods(
+    campaign: Campaign, flight: str | None, period: Sequence[datetime] | None
+) -> DataFrame:
+    """List as ``REQUEST``s all the crew's marks, one flight's, or one period of that flight."""
+    if period is None:
+        marks = campaign.archive.table("air_mass_labels")
+        return marks if flight is None else marks.where(marks.flight_id == flight)
+    if flight is None:
+        raise ValueError("a period needs a flight")
+    return literal_table(campaign.spark, [(0, flight, *map(as_utc, period))], REQUEST)
+
+
 def nox_excerpts(
     spark: SparkSession,
     data_dir: str,
@@ -56,12 +69,5 @@ def nox_excerpts(
     request, under ``label_id`` 0. Times without a zone are UTC.
     """
     campaign = Campaign(spark, data_dir)
-    if period is None:
-        marks = campaign.archive.table("air_mass_labels")
-        requests = marks if flight is None else marks.where(marks.flight_id == flight)
-    elif flight is None:
-        raise ValueError("a period needs a flight")
-    else:
-        ends = (time if time.tzinfo else time.replace(tzinfo=UTC) for time in period)
-        requests = literal_table(spark, [(0, flight, *ends)], REQUEST)
+    requests = requested_periods(campaign, flight, period)
     return cut_excerpts(campaign.archive.table("nox_readings"), campaign.files, requests, quality)

@@ -35,8 +35,8 @@ def valid_level_samples(track: DataFrame, regions: DataFrame, *instruments: Data
     cruising = flag_level_flight(track).where(f"is_level AND alt_gin > {CRUISE_FLOOR_M}")
     inside = join_regions(cruising, regions, "lon_gin", "lat_gin", "inner")
     placed = merge_instruments(inside, *instruments)
-    samples = by_species(placed, [*CLOCK_KEYS, "region", "alt_gin", "alt_band", "o3_teco"])
-    return samples.where(~flag_below_lod()).drop("u", "lod")
+    ids = [*CLOCK_KEYS, "region", "alt_gin", "alt_band", "o3_teco", "rh_liq"]
+    return by_species(placed, ids).where(~flag_below_lod()).drop("u", "lod")
 
 
 def timed_level_samples(track: DataFrame, regions: DataFrame, *instruments: DataFrame) -> DataFrame:

@@ -41,17 +41,23 @@ def plume_buckets(black_carbon: DataFrame, *instruments: DataFrame) -> DataFrame
     return session_ids(merge_instruments(enhanced, *instruments), ["flight_id"], BUCKET, "plume_no")
 
 
+def find_plumes(black_carbon: DataFrame, *instruments: DataFrame, **aggregates: str) -> DataFrame:
+    """Give the span, size and other ``aggregates`` of each chain that is long enough for a plume."""
+    buckets = plume_buckets(black_carbon, *instruments)
+    chains = describe_stretches(buckets, ["flight_id", "plume_no"], **aggregates)
+    return chains.where(f"n_buckets >= {MIN_PLUME_BUCKETS}").drop("plume_no")
+
+
 def smoke_plumes(spark: SparkSession, data_dir: str, particle_dir: str | None = None) -> DataFrame:
     """Find the smoke plumes that each flight crossed, and measure their size and organic load."""
     campaign = Campaign(spark, data_dir, particle_dir)
-    plumes = describe_stretches(
-        plume_buckets(campaign.black_carbon, campaign.aerosol),
-        ["flight_id", "plume_no"],
+    return find_plumes(
+        campaign.black_carbon,
+        campaign.aerosol,
         peak_mass="max(mass_bc_ugm3)",
         excess_sum=f"{BUCKET} * sum(excess)",
         mean_org="avg(org)",
     )
-    return plumes.where(f"n_buckets >= {MIN_PLUME_BUCKETS}").drop("plume_no")
 
 
 def plume_enhancement_ratios(

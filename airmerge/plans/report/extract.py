@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airmerge.functions.clock import as_utc
 from airmerge.operators.reshape import select_columns
 from airmerge.plans.campaign import Campaign
 from airmerge.plans.merge.stages import MANIFEST, MERGE, CampaignRun, stages_up_to
@@ -18,12 +20,17 @@ SERVED_REPORTS = tuple(name for name in REPORTS if MANIFEST not in FURTHER_STAGE
 
 @dataclass(frozen=True)
 class ChannelRequest:
-    """A choice among the saved table's columns, in the terms of ``select_columns``."""
+    """A choice among the saved table's columns, in the terms of ``select_columns``, and rows.
+
+    A ``flight`` is read from its own folder alone. A ``period`` includes both of its ends.
+    """
 
     names: Sequence[str] = ()
     containing: Sequence[str] = ()
     without: Sequence[str] = ()
     not_containing: Sequence[str] = ()
+    flight: str | None = None
+    period: Sequence[datetime] | None = None
 
 
 NITROGEN_AND_CO2 = ChannelRequest(
@@ -40,11 +47,19 @@ def extract(
     """Give some channels of the merge saved in ``output_dir``, or one of ``SERVED_REPORTS``.
 
     Nothing is rebuilt. ``data_dir`` needs only ``flight_list``, by which test flights are left
-    out, and ``region_vertices`` for the reports by region.
+    out unless asked for by name, and ``region_vertices`` for the reports by region.
     """
     run = CampaignRun(Campaign(spark, data_dir), OutputFolder(spark, output_dir))
     if isinstance(request, ChannelRequest):
-        return select_columns(run.campaign.reported(run.saved(MERGE).merged), **asdict(request))
+        table = run.output.table(MERGE.name)
+        if request.flight is None:
+            rows = run.campaign.reported(table.read())
+        else:
+            rows = table.read_flight(request.flight)
+        if request.period is not None:
+            rows = rows.where(rows.ts.between(*map(as_utc, request.period)))
+        choices = request.names, request.containing, request.without, request.not_containing
+        return select_columns(rows, *choices)
     if request not in SERVED_REPORTS:
         raise ValueError(f"the saved merges give only {', '.join(SERVED_REPORTS)}")
     return report_from_saved(run, request)

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.atmosphere import STRATOSPHERE_FLOOR_M, label_variables
-from airmerge.functions.clock import BUCKET
 from airmerge.functions.numeric import pseudo_log
 from airmerge.instruments.nox import MEASURES, by_species, resample_nox, with_detection
 from airmerge.instruments.track import describe_flying
 from airmerge.operators.execution import materialize
-from airmerge.operators.intervals import DaySegment, extract_segments
+from airmerge.operators.intervals import DaySegment
 from airmerge.operators.joins import CLOCK_KEYS, has_any_value
 from airmerge.operators.ordered import elapsed_time
 from airmerge.operators.quantiles import summarise_with_quantiles
 from airmerge.operators.reshape import to_long, union_by_name
+from airmerge.operators.segments import Segments, in_segments
 from airmerge.plans.campaign import Campaign
 
 OVERVIEW_CHANNELS = ("alt_gin", "no_mr", "no2_mr", "co2_drymole", "o3_teco", "ch4_drymole")
@@ -113,23 +112,23 @@ def nox_detection_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_resolutions(
-    ticks: DataFrame, track: DataFrame, segments: Sequence[DaySegment] = COMPARED_SEGMENTS
+    ticks: DataFrame, track: DataFrame, segments: Segments = COMPARED_SEGMENTS
 ) -> DataFrame:
     """List the complete measurements within ``segments`` at full rate and at 10 s."""
     ids = [*CLOCK_KEYS, "species"]
     fast = ticks.selectExpr("'10hz' AS resolution", *ids, "mr_raw AS mr", "u", "lod")
     slow = by_species(track, CLOCK_KEYS).selectExpr("'10s' AS resolution", "*")
-    complete = extract_segments(fast.unionByName(slow), segments).dropna(subset=list(MEASURES))
+    complete = in_segments(fast.unionByName(slow), segments).dropna(subset=list(MEASURES))
     return with_detection(complete.select("resolution", *ids, "segment", "offset_s", *MEASURES))
 
 
-def lod_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def lod_comparison(
+    spark: SparkSession, data_dir: str, segments: Segments = COMPARED_SEGMENTS
+) -> DataFrame:
     """Show how averaging from 10 Hz to 10 s lifts NO and NO2 above their limit of detection."""
     campaign = Campaign(spark, data_dir)
-    # Both resolutions come from one scan, which the time-of-day filter is pushed into.
-    whole_buckets = [replace(part, end=part.end + BUCKET) for part in COMPARED_SEGMENTS]
-    ticks = materialize(extract_segments(campaign.reported(campaign.ticks), whole_buckets))
-    return compare_resolutions(ticks, campaign.track(campaign.core, resample_nox(ticks)))
+    ticks = materialize(campaign.reported(campaign.ticks_near(segments)))
+    return compare_resolutions(ticks, campaign.track(campaign.core, resample_nox(ticks)), segments)
 
 
 def profile_by_altitude(track: DataFrame, channels: Sequence[str] = PROFILE_CHANNELS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 They are written for clarity, with nested loops and whole-flight windows, and serve as an
 independent check of the jobs. Each ``.sql`` file reads the raw tables and the statements that its
-``-- Uses:`` line names.
+``-- Uses:`` line names. ``{{name}}`` stands for a whole statement, to be run over other tables.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 # Jobs that reach by another route what a statement of a different name computes.
 SAME_RESULT_AS = {
     "merge_csv_export": "campaign_merge",
+    "bucketed_instrument_merge": "campaign_merge",
     "stream_live_merge": "campaign_merge",
     "stream_core_resample": "core_resample",
     "stream_nox_detection": "nox_buckets",
@@ -47,6 +48,7 @@ def _used_by(text: str) -> list[str]:
 def compose(text: str) -> str:
     """Make a query self-contained, by putting the statements that it uses before it."""
     steps = [f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in _used_by(text)]
+    text = re.sub(r"\{\{(\w+)\}\}", lambda match: statement(match[1]), text)
     tables = ",\n".join([*steps, f"result AS MATERIALIZED (\n{text})"])
     return f"WITH {tables}\nSELECT * FROM result"
 

@@ -9,7 +9,7 @@ from airmerge.functions.clock import seconds_between, utc_date
 from airmerge.functions.geo import great_circle_m
 from airmerge.functions.sql import named
 from airmerge.operators.ordered import with_neighbours
-from airmerge.operators.simplify import simplify_tracks
+from airmerge.operators.simplify import PIECE_FIXES, simplify_tracks
 from airmerge.plans.campaign import Campaign
 
 MAP_TOLERANCE_M = 100.0
@@ -55,9 +55,13 @@ def flight_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_flights(campaign.fixes, campaign.manifest.flights)
 
 
-def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin each track to the fixes that a map needs to draw it within 100 m."""
-    return simplify_tracks(Campaign(spark, data_dir).fixes, ["flight_id"], MAP_TOLERANCE_M)
+def track_simplify(spark: SparkSession, data_dir: str, piece_fixes: int = PIECE_FIXES) -> DataFrame:
+    """Thin each track to the fixes that a map needs to draw it within 100 m.
+
+    A long flight is thinned in pieces of about ``piece_fixes``, each of which keeps its two ends.
+    """
+    fixes = Campaign(spark, data_dir).fixes
+    return simplify_tracks(fixes, ["flight_id"], MAP_TOLERANCE_M, piece_fixes)
 
 
 def count_airspace(fixes: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from airmerge import jobs
 from airmerge.cli import main
 from airmerge.functions.size_bins import SizeGrid
-from airmerge.operators.intervals import covering_condition
+from airmerge.operators.intervals import DaySegment, covering_condition
 from airmerge.plans.report.extract import ChannelRequest, extract
+from airmerge.plans.report.periods import compare_periods
 from airmerge.plans.report.products import describe_products, save_products
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.schemas import RAW_TABLES
@@ -88,6 +89,59 @@ def test_channels_and_reports_are_served_without_raw_readings(spark, awkward_dir
         extract(spark, raw, out, "lod_comparison")
 
 
+def test_periods_are_answered_from_their_flights_folder_alone(spark, table, tmp_path):
+    ozone = {0: 99.0, 10: 1.0, 20: 2.0, 130: 10.0, 140: None, 150: 30.0, 160: 4.0, 270: 8.0, 280: 99.0}
+    rows = [(flight, at(t), value) for flight in ("k101", "k201") for t, value in ozone.items()]
+    output = OutputFolder(spark, tmp_path)
+    merged = table("flight_id STRING, ts TIMESTAMP, o3_teco DOUBLE", rows)
+    output.table("campaign_merge").replace_by_flight(merged)
+    for path in tmp_path.rglob("flight_group=k2xx/*.parquet"):
+        path.write_text("deliberately corrupted for this test")
+
+    periods = [("k101", at(130), at(150)), ("k101", at(150), at(130)), ("k101", at(0), None)]
+    numbered = [(n, *one) for n, one in enumerate([*periods, ("k901", at(0), at(9))])]
+    found = compare_periods(output, table(f"label_id INT, {PERIODS}", numbered), ["o3_teco"])
+    nothing = [(n, 0, 0, None, None) for n in (1, 2, 3)]
+    assert_rows(found.drop("name", "flight_id"), [(0, 2, 4, 20.0, 3.0), *nothing])
+
+    request = ["absent", str(tmp_path), "--flight", "k101", "--save-as", "mine", "--period"]
+    request += ["2024-03-05T00:02:10", "2024-03-05T00:02:30"]
+    assert main(["compare", *request, "--channels", "o3_teco"]) == 0
+    assert_rows(output.table("results/mine").read(), [(0, "o3_teco", "k101", 2, 4, 20.0, 3.0)])
+    assert main(["extract", *request]) == 0
+    assert_rows(output.table("results/mine").read(), rows[3:6])
+
+
+def test_a_callers_own_segments_are_counted_and_listed(spark, table, tmp_path):
+    # Four ticks halve the limit of detection. The spike counts as a tick, but not in its bucket.
+    ticks = [(1, 4), (2, 4), (3, 4), (4, 2e6), (11, 9), (12, -9), (25, 1), (35, 1)]
+    tables = {
+        "archive_files": [(2, "core.nc", "f", "core.nc", at(0))],
+        "wheel_states": [(2, "f", at(seconds), True) for seconds in (0, 50)],
+        "core_readings": [(2, "f", at(seconds), "sps32", "ALT_GIN", 1.0) for seconds in (0, 10, 30)],
+        "nox_readings": [row for t, mr in ticks for row in no(t, mr=mr, u=1, lod=4)],
+    }
+    raw = write_archive(tmp_path, tables)
+    periods = [("both", "f", at(0), at(20)), ("late", "f", at(1), at(10)), ("none", "g", at(0), None)]
+    segments = table(f"segment STRING, {PERIODS}", periods)
+
+    def counted(own):
+        return jobs.lod_segment_agreement(spark, raw, own).where("species = 'no'").drop("species")
+
+    late = ("f", "late", 2, 0, 0, 1, 1, 0.0)
+    expected = [("f", "both", 6, 1, 3, 1, 1, 0.75), late]
+    assert_rows(counted(segments), [*expected, ("g", "none", 0, 0, 0, 0, 0, None)])
+    assert_rows(counted([DaySegment("both", -1, 21), DaySegment("late", 9, 10.5)]), expected)
+    series = jobs.lod_segment_agreement(spark, raw, segments, series=True).where("segment = 'late'")
+    assert_rows(
+        series.select("resolution", "offset_s", "below_lod"),
+        [("10hz", 1.0, False), ("10hz", 2.0, True), ("10s", 0.0, True)],
+    )
+    assert main(["job", "lod_comparison", raw, str(tmp_path), "--segments", "mine:9:11"]) == 0
+    listed = OutputFolder(spark, tmp_path).table("results/lod_comparison").read()
+    assert_rows(listed.select("segment", "offset_s", "mr"), [("mine", 1.0, 0.0), ("mine", 2.0, 9.0)])
+
+
 def test_saved_products_equal_their_jobs(spark, awkward_dir, tmp_path):
     saved = save_products(spark, awkward_dir, str(tmp_path))
     saved["size_distributions"] = saved["size_distributions"].drop("flight_id")
