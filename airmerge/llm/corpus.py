@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -44,19 +45,27 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables() -> Iterator[list[Location]]:
+    """Delete, at the end, the tables that were staged in between and are still on the list."""
+    token = _WORKING_FOLDERS.set(folders := [])
+    try:
+        yield folders
+    finally:
+        _WORKING_FOLDERS.reset(token)
+        for folder in folders:
+            folder.release()
+
+
 def staged_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step stage its result, and then delete the tables that it staged on the way."""
 
     @wraps(step)
     def run(*arguments, **options) -> DataFrame:
-        token = _WORKING_FOLDERS.set(folders := [])
-        try:
-            rows = step(*arguments, **options)
-        finally:
-            _WORKING_FOLDERS.reset(token)
-        result = stage(rows)
-        for folder in folders:
-            folder.release()
+        outer = _WORKING_FOLDERS.get([])
+        with working_tables() as folders:
+            result = stage(step(*arguments, **options))
+            outer.append(folders.pop())
         return result
 
     return run

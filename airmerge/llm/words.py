@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,17 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by a whole number into a table for each of its values."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cuts = [0, *(np.flatnonzero(np.diff(batch[key].to_numpy())) + 1).tolist(), len(batch)]
+        return (batch[start:end] for start, end in pairwise(cuts) if end > start)
+
+    pieces = (run for batch in batches for run in runs(batch))
+    return (pa.Table.from_batches(own) for _, own in groupby(pieces, lambda run: run[key][0]))
+
+
 def map_texts(
     function: Callable[..., pa.Array], result_type: str, text: str, *others: str
 ) -> Column:
