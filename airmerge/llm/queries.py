@@ -16,10 +16,12 @@ from airmerge.llm.html_extraction import extract_main_text, fit_extractor
 from airmerge.llm.importance_resampling import importance_resample
 from airmerge.llm.jaccard_join import jaccard_components
 from airmerge.llm.language_id import fit_languages
+from airmerge.llm.lexical_search import LexicalIndex
 from airmerge.llm.line_dedup import dedup_lines
 from airmerge.llm.packing import pack_documents
 from airmerge.llm.passage_dedup import dedup_passages
 from airmerge.llm.quality_rules import fit_quality_rules, rule_statistics
+from airmerge.llm.resharding import TEXT_BYTES, ShardSet
 
 # Weights at the start, middle and end of training. They average 5, 2 and 1, and the mix leans ever
 # more towards the heavy sources.
@@ -28,6 +30,8 @@ SOURCE_SCHEDULES = ((3, 5, 7), (2, 2, 2), (1.5, 1, 0.5))
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
+SHARDS = 16
+
 
 def tokenizer_file(folder: str | None = None) -> str:
     """Locate the production tokenizer, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -106,3 +110,17 @@ def packed_sequences(
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every text without the passages that occurred earlier, and where these were."""
     return dedup_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the twenty documents that best match each benchmark item, and so may contain it."""
+    index = LexicalIndex.build(read_table(spark, data_dir, "documents"))
+    return index.search(read_table(spark, data_dir, "benchmark"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reshard the documents' files into sixteen shards of equal bytes, and list what is where."""
+    files = ShardSet.of_files(spark, f"{data_dir}/documents.parquet")
+    digests = named(size=TEXT_BYTES, text_crc32="crc32(binary(coalesce(text, '')))", law="'bytes'")
+    rows = files.reshard([1] * SHARDS, output_dir).read()
+    return rows.select("doc_id", *digests, "shard", "slot", *named(grown_shard="int(NULL)"))

@@ -25,10 +25,12 @@ def result(spark):
     return lambda query: query(spark, data_folder("sf0.01")).toArrow().to_pandas()
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_documents", "near_duplicate_vectors"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_documents", "near_duplicate_vectors", "benchmark_matches"]
+)
 def test_joins_match_their_statements(spark, name):
     database, folder = duckdb.connect(), data_folder("sf0.01")
-    for table in ("documents", "embeddings"):
+    for table in ("documents", "embeddings", "benchmark"):
         database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     expected = database.sql(statement(name)).to_arrow_table()
     assert_rows(getattr(queries, name)(spark, folder), expected)
@@ -77,3 +79,11 @@ def test_piece_checksums_are_those_of_the_plain_tokenizer(result):
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
     assert pieces.length.sum() == sum(map(len, ids.values()))
     assert pieces.length.sum() > 0.99 * 2048 * pieces.sequence_id.nunique()
+
+
+def test_sixteen_shards_hold_every_text_within_a_document_of_equal_bytes(result):
+    found = result(queries.balanced_shards).merge(sample("documents"), how="outer", validate="1:1")
+    texts, shards = found.text.str.encode("utf-8"), found.groupby("shard")
+    assert found["size"].equals(texts.map(len) + 1) and found.text_crc32.equals(texts.map(zlib.crc32))
+    assert (abs(shards["size"].sum() - found["size"].sum() / 16) <= found["size"].max()).all()
+    assert [sorted(own) for _, own in shards.slot] == [[*range(shards.size()[n])] for n in range(16)]
