@@ -6,26 +6,76 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 Chain = Sequence[Sequence[str]]
 
+# The inverse variance of the Gaussian prior on all weights, and the step size of Adam.
+SHRINKAGE = 0.3
+LEARNING_RATE = 0.25
+
+_ANY_LABEL = np.ones((2, 1))
+
+
+def _messages(moves: np.ndarray) -> np.ndarray:
+    """Give, per item, the share of each label in all paths that end there.
+
+    ``moves[from, to, item]`` are multiplied in pairs, so a long chain takes only a few steps.
+    """
+    even, odd = moves[..., ::2], moves[..., 1::2]
+    shares = np.empty(moves.shape[1:])
+    if size := odd.shape[-1]:
+        pairs = even[:, :1, :size] * odd[0] + even[:, 1:, :size] * odd[1]
+        shares[:, 1::2] = _messages(pairs / pairs.sum(axis=(0, 1)))
+    before = np.hstack([_ANY_LABEL, shares[:, 1::2]])[:, : even.shape[-1]]
+    after = before[0] * even[0] + before[1] * even[1]
+    shares[:, ::2] = after / after.sum(axis=0)
+    return shares
+
 
 def _expectations(
-    scores: np.ndarray, present: np.ndarray, transitions: np.ndarray
+    scores: np.ndarray, follows: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Run forward-backward on padded chains: each label's chance, and the expected transitions."""
-    local, moves = np.stack([np.ones_like(scores), np.exp(scores)], axis=2), np.exp(transitions)
-    forward, backward = local.copy(), np.ones_like(local)
-    for step in range(1, scores.shape[1]):
-        forward[:, step] *= forward[:, step - 1] @ moves
-        forward[:, step] /= forward[:, step].sum(axis=1, keepdims=True)
-        behind = (backward[:, -step] * local[:, -step]) @ moves.T
-        behind /= behind.sum(axis=1, keepdims=True)
-        backward[:, -step - 1] = np.where(present[:, -step, None], behind, 1)
-    singles = (forward * backward)[present]
-    pairs = (forward[:, :-1, :, None] * moves * (local * backward)[:, 1:, None])[present[:, 1:]]
-    pairs /= pairs.sum(axis=(1, 2), keepdims=True)
-    return singles[:, 1] / singles.sum(axis=1), pairs.sum(axis=0)
+    """Run forward-backward: each item's chance of being true, and the expected transitions.
+
+    All chains lie end to end, and ``follows`` is false where a new one begins.
+    """
+    local = np.stack([np.ones_like(scores), np.exp(scores.clip(-100, 100))])
+    moves = np.where(follows, np.exp(transitions)[..., None], 1) * local
+    before = np.hstack([_ANY_LABEL, _messages(moves)[:, :-1]])
+    behind = np.hstack([_messages(moves.transpose(1, 0, 2)[..., ::-1])[:, -2::-1], _ANY_LABEL])
+    pairs = before[:, None] * moves * behind
+    pairs /= pairs.sum(axis=(0, 1))
+    return pairs[:, 1].sum(axis=0), (pairs * follows).sum(axis=2)
+
+
+class LabelledChains:
+    """Whole chains for training: lists of items, each a list of features, and of their labels.
+
+    A feature of fewer than ``min_chains`` chains gets no weight, as it could only memorise them.
+    """
+
+    def __init__(self, chains: pa.ListArray, labels: pa.ListArray, min_chains: int = 1):
+        items, chain = chains.flatten(), chains.value_parent_indices().to_numpy()
+        encoded, item = items.flatten().dictionary_encode(), items.value_parent_indices().to_numpy()
+        feature = encoded.indices.to_numpy().astype(np.int64)
+        uses = np.unique(feature * len(chains) + chain[item]) // len(chains)
+        is_common = np.bincount(uses) >= min(min_chains, len(chains))
+        self.names = encoded.dictionary.filter(is_common).to_pylist()
+        self.feature = (is_common.cumsum() - 1)[feature[is_common[feature]]]
+        self.item = item[is_common[feature]]
+        self.follows = np.diff(chain, prepend=-1) == 0
+        self.truth = labels.flatten().cast("int64").to_numpy()
+        self.seen = np.bincount(
+            (2 * self.truth[:-1] + self.truth[1:])[self.follows[1:]], minlength=4
+        )
+
+    def gradient(self, values: np.ndarray) -> np.ndarray:
+        """Differentiate the log likelihood by the weights of ``names`` and the four transitions."""
+        scores = np.bincount(self.item, values[self.feature], len(self.truth))
+        chances, expected = _expectations(scores, self.follows, values[-4:].reshape(2, 2))
+        surprise = np.bincount(self.feature, (self.truth - chances)[self.item])
+        return np.append(surprise, self.seen - expected.ravel())
 
 
 @dataclass(frozen=True)
@@ -35,6 +85,16 @@ class ChainCrf:
     weights: Mapping[str, float]
     transitions: Sequence[Sequence[float]] = ((0.0, 0.0), (0.0, 0.0))
 
+    @classmethod
+    def fit(cls, examples: LabelledChains, steps: int = 120) -> ChainCrf:
+        """Climb the likelihood of the examples, starting with all weights at zero."""
+        values, mean, square = np.zeros((3, len(examples.names) + 4))
+        for step in range(steps):
+            gradient = examples.gradient(values) - SHRINKAGE * values
+            mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
+            values += LEARNING_RATE * (1 - step / steps) * mean / np.sqrt(square + 1e-12)
+        return cls(dict(zip(examples.names, values.tolist())), values[-4:].reshape(2, 2).tolist())
+
     def decode(self, chain: Chain) -> list[bool]:
         """Find the most probable labels by Viterbi's algorithm. Ties go to false."""
         (stay_off, turn_on), (turn_off, stay_on) = self.transitions
@@ -49,31 +109,3 @@ class ChainCrf:
             labels.append(label)
             label = choices[label]
         return labels[::-1]
-
-    def trained(
-        self, chains: Sequence[Chain], labels: Sequence[Sequence[bool]], steps: int = 100
-    ) -> ChainCrf:
-        """Climb the likelihood of labelled chains, under a Gaussian prior around this model."""
-        if not chains:
-            return self
-        items = [features for chain in chains for features in chain]
-        names = {name: at for at, name in enumerate(sorted(set(self.weights).union(*items)))}
-        design = np.zeros((len(items), len(names)))
-        for row, features in zip(design, items):
-            row[[names[feature] for feature in features]] = 1
-        lengths = np.array([len(chain) for chain in chains])
-        present = np.arange(lengths.max()) < lengths[:, None]
-        truth, scores = np.zeros(present.shape, int), np.zeros(present.shape)
-        truth[present] = np.concatenate(labels)
-        seen = np.bincount((2 * truth[:, :-1] + truth[:, 1:])[present[:, 1:]], minlength=4)
-
-        prior = np.append([self.weights.get(name, 0.0) for name in names], self.transitions)
-        values, squares = prior.copy(), np.full(len(prior), 1e-9)
-        for _ in range(steps):
-            scores[present] = design @ values[:-4]
-            chances, expected = _expectations(scores, present, values[-4:].reshape(2, 2))
-            gradient = np.append((truth[present] - chances) @ design, seen - expected.ravel())
-            gradient -= values - prior
-            squares += gradient**2
-            values += 0.3 * gradient / np.sqrt(squares)
-        return ChainCrf(dict(zip(names, values.tolist())), values[-4:].reshape(2, 2).tolist())

@@ -1,10 +1,11 @@
-"""Cutting a web page into the leaf blocks of its element tree, and describing each block."""
+"""Cutting a web page into the leaf blocks of its element tree, as a browser would show them."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
@@ -13,178 +14,93 @@ _TOKEN = re.compile(
     | ([^<]++|<)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(\s|=|$)|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
-# HTML's elements without content, and those that start a new block of text.
+# HTML's elements without content, those that start a new block of text, and the pictures and
+# controls, whose content is no running text.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCK = frozenset(
-    "address article aside blockquote body br button caption center dd details dialog div dl dt"
-    " fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol option"
-    " p pre section select summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body br caption center dd details dialog div dl dt fieldset"
+    " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p"
+    " pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_OPAQUE = frozenset("audio button canvas datalist object select svg video".split())
+
 # The open elements that a start tag closes, besides a paragraph.
-_CLOSES = {"li": {"li"}, "option": {"option"}, "tr": {"td", "th", "tr"}}
+_CLOSES = {"li": {"li"}, "tr": {"td", "th", "tr"}}
 _CLOSES |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th"})
 
-# Tags, and words in class names, ids and roles, by which authors mark the parts of a page.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog foot footer login"
-    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
-    " reply search share sharing side sidebar signup social sponsor sponsored subscribe"
-    " widget".split()
-)
-_HEADER_WORDS = frozenset("header masthead topbar".split())
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_MAIN_WORDS = frozenset("content main".split())
-_PLAIN, _MAIN, _ARTICLE, _HEADER, _FURNITURE = range(5)
-
-
-def _hint(tag: str, attributes: str) -> int:
-    words = {tag}
-    if attributes and tag not in ("html", "body"):
-        if _HIDDEN.search(attributes):
-            return _FURNITURE
-        words.update(map(str.lower, _NAME_PARTS.findall(" ".join(_NAMES.findall(attributes)))))
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return _FURNITURE
-    if tag not in _BLOCK:
-        return _PLAIN
-    if words & _ARTICLE_WORDS:
-        return _ARTICLE
-    return _HEADER if words & _HEADER_WORDS else _MAIN if words & _MAIN_WORDS else _PLAIN
-
-
-class _Element:
-    """An element, with totals of the blocks below it. ``zone`` is the hint that governs it."""
-
-    def __init__(self, tag: str, hint: int, parent: _Element | None):
-        self.tag, self.hint, self.parent = tag, hint, parent
-        self.tags = parent.tags | {tag} if parent and tag in _BLOCK else frozenset()
-        self.zone, self.prose, self.n_blocks, self.merit = _PLAIN, 0, 0, 0
-        self.has_headline = self.in_densest = False
-
-
-def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
-    """List the block elements, and each block's element, text and characters inside links."""
-    holder = _Element("", _PLAIN, None)
-    elements, blocks, stack, is_open, pieces, linked = [holder], [], [], Counter(), [], 0
+
+class Element(NamedTuple):
+    """A block element. ``parent`` is a position in the page's list, whose first is the page."""
+
+    tag: str
+    attributes: dict[str, str]
+    parent: int
+
+
+class Block(NamedTuple):
+    """A run of text in an ``element``, and how many of its characters are ``linked``."""
+
+    element: int
+    text: str
+    linked: int
+
+
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+
+
+def _is_shown(tag: str, attributes: dict[str, str]) -> bool:
+    is_hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style", ""))
+    # A page that hides all of itself is waiting for a script.
+    return tag not in _OPAQUE and (not is_hidden or tag in ("html", "body"))
+
+
+def parse_page(html: str) -> tuple[list[Element], list[Block]]:
+    """List the block elements and the blocks of visible text. Only block tags end a block."""
+    elements, blocks, stack, is_open, pieces = [Element("", {}, 0)], [], [], Counter(), []
+    holder, shown, linked = 0, True, 0
 
     def end_block() -> None:
         nonlocal linked
         if pieces and (text := " ".join("".join(pieces).split())):
-            blocks.append((holder, text, min(linked, len(text))))
+            blocks.append(Block(holder, text, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
     def close(tag: str) -> None:
-        nonlocal holder
+        nonlocal holder, shown
         closed = None
         while is_open[tag] and closed != tag:
-            closed, outer = stack.pop()
+            closed, outer, shown = stack.pop()
             is_open[closed] -= 1
-            if outer is not holder:
+            if outer != holder:
                 end_block()
                 holder = outer
 
-    for _, slash, tag, attributes, text in _TOKEN.findall(html):
-        if text:
+    for _, slash, tag, source, text in _TOKEN.findall(html):
+        if text and shown:
             pieces.append(unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
             linked += len(pieces[-1]) if is_open["a"] else 0
         elif tag := tag.lower():
-            if tag in _BLOCK:
+            is_block = tag in _BLOCK and (shown or not any(is_open[one] for one in _OPAQUE))
+            if is_block:
                 end_block()
             if slash:
                 close(tag)
-            elif tag not in _VOID and not attributes.endswith("/"):
-                while holder.tag in _CLOSES.get(tag, ()) or holder.tag == "p" and tag in _BLOCK:
-                    close(holder.tag)
-                stack.append((tag, holder))
+            elif tag not in _VOID and not source.endswith("/"):
+                ended = {"p", *_CLOSES.get(tag, ())} if is_block else ()
+                while elements[holder].tag in ended:
+                    close(elements[holder].tag)
+                stack.append((tag, holder, shown))
                 is_open[tag] += 1
-                if (hint := _hint(tag, attributes)) or tag in _BLOCK:
-                    end_block()
-                    elements.append(holder := _Element(tag, hint, holder))
+                attributes = _attributes(source)
+                shown = shown and _is_shown(tag, attributes)
+                if is_block:
+                    elements.append(Element(tag, attributes, holder))
+                    holder = len(elements) - 1
     end_block()
     return elements, blocks
-
-
-def _assign_zones(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
-    """Work out each element's zone, and which one holds the most prose at close range."""
-    for element, text, linked in blocks:
-        element.prose += len(text) - linked
-        element.n_blocks += 1
-        element.has_headline |= element.tag == "h1"
-    for element in elements[:0:-1]:
-        element.parent.prose += element.prose
-        element.parent.n_blocks += element.n_blocks
-        element.parent.has_headline |= element.has_headline
-    has_lead = any(one.tag == "article" and one.has_headline for one in elements)
-    for element in elements[1:]:
-        hint = element.hint
-        # A form or a "has-sidebar" around the whole article is only a wrapper.
-        if hint >= _HEADER and element.has_headline and 2 * element.prose > elements[0].prose:
-            hint = _PLAIN
-        elif hint <= _ARTICLE and element.has_headline and element.n_blocks == 1:
-            # A "post-title" names the headline, and says nothing of where the text is.
-            hint = hint if element.tag in ("article", "main") else _PLAIN
-        elif hint == _HEADER:
-            hint = _PLAIN if element.parent.zone == _ARTICLE else _FURNITURE
-        elif element.tag == "article" and has_lead and not element.has_headline:
-            # Beside the article with the headline, the others are comments and teasers.
-            hint = _FURNITURE
-        element.zone = max(hint, element.parent.zone)
-    for element, text, linked in blocks:
-        if element.zone != _FURNITURE:
-            while element.n_blocks == 1 and element.parent:
-                element = element.parent
-            element.merit += 2 * (len(text) - linked)
-            (element.parent or element).merit += len(text) - linked
-    densest = max(reversed(elements), key=lambda one: one.merit * (1 + one.has_headline))
-    densest.in_densest = True
-    for element in elements[1:]:
-        element.in_densest |= element.parent.in_densest
-
-
-def _zone_names(blocks: list[tuple[_Element, str, int]]) -> list[str]:
-    """Take as the main part the closest marking that has the headline or much of the prose."""
-    prose, headed = Counter(), {element.zone for element, *_ in blocks if element.tag == "h1"}
-    for element, text, linked in blocks:
-        prose[element.zone] += (len(text) - linked) * (element.zone != _FURNITURE)
-    marked = [zone for zone in (_MAIN, _ARTICLE) if 4 * prose[zone] > prose.total()]
-    main = max([*marked, *headed & {_MAIN, _ARTICLE}], default=_PLAIN)
-
-    def name(element: _Element) -> str:
-        if element.zone == _FURNITURE:
-            return "furniture"
-        is_main = element.zone >= main or element.tag == "h1" and main not in headed
-        return "unmarked" if main == _PLAIN else "main" if is_main else "beside"
-
-    return [name(element) for element, *_ in blocks]
-
-
-def describe_blocks(html: str) -> tuple[list[str], list[list[str]]]:
-    """Give the text and the features of each leaf block, in page order.
-
-    The first feature is the block's zone by the page's own markup: ``zone:main``, ``zone:beside``
-    (outside the main part), ``zone:furniture`` or, with no main part marked, ``zone:unmarked``.
-    """
-    elements, blocks = _parse(html)
-    _assign_zones(elements, blocks)
-    features = [
-        [
-            f"zone:{zone}",
-            "dense" if element.in_densest and element.zone != _FURNITURE else "sparse",
-            f"links:{'most' if 2 * linked > len(text) else 'some' if linked else 'none'}",
-            f"length:{min(len(text).bit_length(), 10) // 2}",
-            "sentence" if text[-1] in ".!?" else "fragment",
-            "copyright" if "©" in text else "text",
-            f"tag:{element.tag}",
-            *(f"in:{tag}" for tag in sorted(element.tags)),
-        ]
-        for (element, text, linked), zone in zip(blocks, _zone_names(blocks))
-    ]
-    return [text for _, text, _ in blocks], features

@@ -2,95 +2,112 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmerge.llm.chain_crf import ChainCrf
-from airmerge.llm.corpus import bounded_sample, stage
-from airmerge.llm.html_blocks import describe_blocks
-from airmerge.llm.words import map_texts
-
-# What is believed before training. It settles layouts that the training pages do not show.
-PRIOR = ChainCrf(
-    {
-        "zone:main": 8.0,
-        "zone:beside": -4.0,
-        "zone:furniture": -8.0,
-        "dense": 3.0,
-        "sparse": -3.0,
-        "links:most": -6.0,
-        "copyright": -4.0,
-        "tag:h1": 3.0,
-    }
-)
+from airmerge.functions.sql import literal, quoted
+from airmerge.llm.chain_crf import ChainCrf, LabelledChains
+from airmerge.llm.corpus import bounded_sample, stage, working_tables
+from airmerge.llm.html_blocks import parse_page
+from airmerge.llm.html_features import describe_blocks
+from airmerge.llm.html_layouts import Layout
+from airmerge.llm.words import map_texts, readable
+from airmerge.operators.execution import spread
 
-CHAIN_BLOCKS = 32
+MIN_FEATURE_PAGES = 3
 
-_SEMANTIC_TAG = re.compile(":(article|aside|footer|header|main|nav)$")
+_EXAMPLES = pa.schema(
+    {"seed": pa.int64(), "chain": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())}
+)
 
 
-def _without_markup(features: list[str]) -> list[str]:
-    """Describe a block as if its page were built from unnamed ``div`` elements."""
-    return ["zone:unmarked", *(_SEMANTIC_TAG.sub(":div", feature) for feature in features[1:])]
+def _plain_article(html: str) -> str:
+    """Give the expression for a page's only ``article``, if it has no parts to be unsure about."""
+    inner = f"regexp_extract({html}, {literal('(?is)<article[^>]*>(.*)</article>')})"
+    divided = literal("(?i)<(article|aside|div|footer|form|nav|section)")
+    return f"IF(({inner} != '' AND NOT {inner} RLIKE {divided}), {inner}, NULL)"
 
 
-def _labelled_chains(html: str, main_text: str | None) -> Iterator[tuple[list, list]]:
+def _example(seed: int, html: str, article: Sequence[str]) -> dict:
     texts, features = describe_blocks(html)
-    if main_text is None:
-        labels = [block[0] == "zone:main" for block in features]
-        if not any(labels):
-            return
+    wanted = set(article)
+    return {"seed": seed, "chain": features, "labels": [text in wanted for text in texts]}
+
+
+def _examples(page: dict, n_layouts: int) -> Iterator[dict]:
+    """Label a page as it is, its article in a new layout, and more layouts with filler text."""
+    if page["main_text"] is None:
+        article = [block.text for block in parse_page(page["article"] or "")[1]]
     else:
-        wanted = {" ".join(line.split()) for line in main_text.split("\n")}
-        labels = [text in wanted for text in texts]
-    for chain in (features, list(map(_without_markup, features))):
-        for start in range(0, len(chain), CHAIN_BLOCKS):
-            yield chain[start : start + CHAIN_BLOCKS], labels[start : start + CHAIN_BLOCKS]
+        article = [" ".join(line.split()) for line in page["main_text"].split("\n") if line.strip()]
+    yield _example(page["seed"], page["html"], article)
+    for number in range(1, n_layouts + 1):
+        layout = Layout(page["seed"] + number)
+        if number > 1:
+            article = layout.filler_article()
+        yield _example(page["seed"] + number, layout.page(article), article)
 
 
 def fit_extractor(
-    pages: DataFrame, main_text: str | None = None, sample_pages: int = 500
+    pages: DataFrame, main_text: str | None = None, sample_pages: int = 300, layouts: int = 2400
 ) -> ChainCrf:
-    """Train on up to ``sample_pages`` rows with ``html``, and four times as many runs of blocks.
+    """Train, from zero weights, on the whole of up to ``sample_pages`` labelled rows with ``html``.
 
-    ``main_text`` names a column with the right text of each page, a block per line. Where there is
-    none, a page that marks its article labels itself, and other pages are passed over. Each page is
-    also learned with its semantic markup hidden, which teaches the text features to do without.
-    With no labelled page the result is ``PRIOR``.
+    ``main_text`` names a column with the right text of a page, a block per line. Where that is
+    absent or null, a page counts as labelled if it has one ``article`` with nothing but text in it.
+    About ``layouts`` further pages are made by ``html_layouts``, so that the model also knows sites
+    unlike the labelled ones; without any labelled page, it learns from those alone. With neither,
+    all weights stay zero and nothing is extracted.
     """
-
-    def chains(htmls: pa.Array, main_texts: pa.Array) -> pa.Array:
-        fields = {"chain": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())}
-        found = map(_labelled_chains, htmls.tolist(), main_texts.tolist())
-        return pa.array(list(map(list, found)), pa.list_(pa.struct(fields)))
-
-    result_type = "ARRAY<STRUCT<chain: ARRAY<ARRAY<STRING>>, labels: ARRAY<BOOLEAN>>>"
-    examples = pages.selectExpr("html", f"string({main_text or 'NULL'}) AS main_text")
-    labelled = bounded_sample(examples, sample_pages).select(
-        F.inline(map_texts(chains, result_type, "html", "main_text"))
+    given = f"string({quoted(main_text) if main_text else 'NULL'})"
+    labelled = (
+        pages.select(readable("html").alias("html"), F.expr(given).alias("main_text"))
+        .selectExpr("*", f"{_plain_article('html')} AS article")
+        .where("main_text IS NOT NULL OR article IS NOT NULL")
     )
-    rows = bounded_sample(stage(labelled), 4 * sample_pages).collect()
-    return PRIOR.trained([row["chain"] for row in rows], [row["labels"] for row in rows])
+    with working_tables():
+        sample = stage(bounded_sample(labelled, sample_pages))
+        size = sample.count()
+        if not size:
+            sample = pages.sparkSession.sql("SELECT '' AS html, '' AS main_text, '' AS article")
+        n_layouts = math.ceil(layouts / max(size, 1))
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for page in (page for batch in batches for page in batch.to_pylist()):
+                yield pa.RecordBatch.from_pylist(list(_examples(page, n_layouts)), _EXAMPLES)
+
+        # The sample is bounded, so one task may number it.
+        seed = f"{n_layouts + 1}L * row_number() OVER (ORDER BY xxhash64(html, main_text)) AS seed"
+        schema = "seed BIGINT, chain ARRAY<ARRAY<STRING>>, labels ARRAY<BOOLEAN>"
+        found = spread(sample.selectExpr("*", seed), "seed").mapInArrow(describe, schema)
+        examples = found.where("size(labels) > 0").toArrow().sort_by("seed")
+    if not len(examples):
+        return ChainCrf({})
+    chains, labels = (examples[name].combine_chunks() for name in ("chain", "labels"))
+    return ChainCrf.fit(LabelledChains(chains, labels, MIN_FEATURE_PAGES))
+
+
+def main_text_of(html: str, model: ChainCrf) -> str:
+    """Join the blocks of one page that a model takes for the article."""
+    texts, features = describe_blocks(html)
+    return "\n".join(text for text, kept in zip(texts, model.decode(features)) if kept)
 
 
-def extract_main_text(pages: DataFrame, model: ChainCrf = PRIOR) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     """Add ``text``: the blocks of the whole ``html`` that the model takes for the article.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line breaks. A ``<br>`` ends a block. Unclosed and stray tags are tolerated at any
-    depth, and a null page or one without an article gives the empty text. Each row is handled by
-    itself, a column called ``text`` is replaced, and no rows give no rows.
+    depth, a block on which the model is undecided is left out, and a null page or one without an
+    article gives the empty text. Each row is handled by itself, a column called ``text`` is
+    replaced, and no rows give no rows.
     """
 
-    def main_text(html: str) -> str:
-        texts, features = describe_blocks(html)
-        return "\n".join(text for text, kept in zip(texts, model.decode(features)) if kept)
-
     def extract(htmls: pa.Array) -> pa.Array:
-        return pa.array(list(map(main_text, htmls.tolist())), pa.string())
+        return pa.array([main_text_of(html, model) for html in htmls.tolist()], pa.string())
 
     return pages.withColumn("text", map_texts(extract, "string", "html"))

@@ -4,10 +4,11 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from airmerge.llm.chain_crf import ChainCrf, _expectations
-from airmerge.llm.html_extraction import PRIOR, extract_main_text, fit_extractor
+from airmerge.llm.chain_crf import ChainCrf, LabelledChains, _expectations
+from airmerge.llm.html_extraction import extract_main_text, fit_extractor, main_text_of
 from tests.llm.support import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import data_folder
 
@@ -29,6 +30,16 @@ LAYOUTS = [
     "<main><h1>{title}</h1><div class=post-body><p>{first}<p>{item}<p>{last}</div></main>",
     "<TABLE><TR><TD>{menu}<TD><H1>{title}</H1><DIV>{first}</DIV><DIV>{item}</DIV><DIV>{last}</DIV>"
     "<TR><TD>&copy; Us</TABLE><form><label>Mail</label><input><button>Send</button></form>",
+    "<div class='layout has-sidebar'><article><h2>{title}</h2><p>{first}<p>{item}<p>{last}</div>",
+    "<h1>{title}</h1><article class='post category-social'><p>{first}<p>{item}<p>{last}</article>",
+    "<article><h1>{title}</h1><p>{first}<section id=side-effects>"
+    "<h2>{item}</h2><p>{last}</article>",
+    "<article><h1>{title}</h1><p>{first}<h2 id=social-impact>{item}</h2><p>{last}</article>",
+    "<main><h1>{title}</h1><p>{first}<p>{item}<p>{last}"
+    "<div id=disqus_thread><p>{other}</div></main>",
+    "<main><h1>{title}</h1><p>{first}<p>{item}<p>{last}<div id=kommentare><p>{other}</div></main>",
+    "<main><article><h1>{title}</h1><p>{first}<p>{item}<p>{last}</article>"
+    "<div id=reacties><p>{other}<p>{other}<p>{other}<p>{other}<p>{other}</div></main>",
 ]
 
 
@@ -48,6 +59,21 @@ def test_layouts_that_training_never_showed(table, model):
     parts = {"title": prose(0, 5), "first": prose(1, 60), "item": prose(2, 3), "last": prose(3, 40)}
     htmls = [layout.format(menu=MENU, other=prose(4, 45) + ".", **parts) for layout in LAYOUTS]
     assert extracted(table, model, htmls) == ["\n".join(parts.values())] * len(LAYOUTS)
+    assert not any(main_text_of(html, ChainCrf({})) for html in htmls)
+
+
+@pytest.mark.parametrize(
+    "inline",
+    [
+        "<span class='search-term'>Leeds</span>",
+        "<a title='the hidden cost' href=x>Leeds</a>",
+        "Le<svg><title>icon</title><text>no</text></svg>eds",
+        "Leeds<span hidden>no</span><i style='display: none'>no</i><button><div>no</div></button>",
+    ],
+)
+def test_inline_markup_neither_splits_a_block_nor_loses_its_text(model, inline):
+    html = f"<article><h1>Prices</h1><p>Prices rose in {inline} last year</p></article>"
+    assert main_text_of(html, model) == "Prices\nPrices rose in Leeds last year"
 
 
 def test_odd_pages(table, model):
@@ -65,20 +91,24 @@ def test_odd_pages(table, model):
     assert extracted(table, model, [*cases] * 2) == [*cases.values()] * 2
 
 
-def test_labelled_pages_teach_what_the_prior_gets_wrong(table):
+def test_a_few_labelled_pages_among_many_teach_another_taste(table, model):
     def page(seed):
         lines = [prose(10 * seed + line, 30) for line in range(3)]
         html = f"<div><p>{lines[0]}<blockquote>{lines[1]}</blockquote><p>{lines[2]}</div>"
         return html, f"{lines[0]}\n{lines[2]}"
 
-    taught = fit_extractor(table("html STRING, gold STRING", list(map(page, range(100)))), "gold")
+    rows = [*map(page, range(5)), *((f"<p>{n}", None) for n in range(3000))]
+    taught = fit_extractor(table("html STRING, gold STRING", rows), "gold", 5, layouts=0)
     html, text = page(500)
-    assert extracted(table, PRIOR, [html]) != [text] == extracted(table, taught, [html])
+    assert main_text_of(html, model) != text == main_text_of(html, taught)
 
 
 def test_no_rows(table):
     pages = table("html STRING", [])
-    assert fit_extractor(pages) is PRIOR and extract_main_text(pages).count() == 0
+    assert fit_extractor(pages, layouts=0) == ChainCrf({})
+    general = fit_extractor(pages, layouts=200)
+    assert main_text_of(f"<nav>{MENU}</nav><main><h1>A</h1><p>B</main>", general) == "A\nB"
+    assert extract_main_text(pages, general).count() == 0
 
 
 @pytest.mark.parametrize("size", range(1, 8))
@@ -92,6 +122,29 @@ def test_viterbi_and_the_marginals_agree_with_enumeration(size):
     crf = ChainCrf({str(at): score for at, score in enumerate(scores)}, transitions)
     assert tuple(crf.decode([[str(at)] for at in range(size)])) == paths[np.argmax(totals)]
 
-    padded, present = np.pad([scores], ((0, 0), (0, 2))), np.arange(size + 2)[None] < size
-    chances, _ = _expectations(padded, present, np.array(transitions))
+    chances, _ = _expectations(np.array(scores), np.arange(size) > 0, np.array(transitions))
     assert chances == pytest.approx(np.average(paths, axis=0, weights=np.exp(totals)))
+
+
+def test_the_gradient_is_that_of_the_enumerated_likelihood():
+    chance = random.Random(0)
+    chains = [[chance.sample("abcd", 2) for _ in range(size)] for size in (1, 6, 3, 1)]
+    labels = [[chance.random() < 0.5 for _ in chain] for chain in chains]
+    examples = LabelledChains(pa.array(chains), pa.array(labels))
+
+    def log_likelihood(values):
+        def score(chain, path):
+            on = [name for names, label in zip(chain, path) if label for name in names]
+            moves = sum(values[4 + 2 * a + b] for a, b in pairwise(path))
+            return moves + sum(values[examples.names.index(name)] for name in on)
+
+        def all_scores(chain):
+            return [score(chain, path) for path in product([0, 1], repeat=len(chain))]
+
+        return sum(
+            score(*one) - np.logaddexp.reduce(all_scores(one[0])) for one in zip(chains, labels)
+        )
+
+    at = np.array([chance.gauss(0, 1) for _ in range(8)])
+    slopes = [(log_likelihood(at + h) - log_likelihood(at - h)) / 2e-6 for h in 1e-6 * np.eye(8)]
+    assert examples.gradient(at) == pytest.approx(slopes, abs=1e-6)
