@@ -1,14 +1,15 @@
 """Packing tokenized documents into training sequences by the sum-of-squares rule.
 
-The rule (Csirik et al., 2006) is online, so each task tokenizes and packs its documents as they
-pass, and token ids are never shuffled.
+The rule (Csirik et al., 2006) is online and needs only lengths. So each task tokenizes its
+documents, places them as they pass, and saves their ids at once; an open window is just a number.
+At its end the task says how to fill the windows that are still open, and those cuts are applied on
+reading.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,36 +18,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airmerge.llm.corpus import stage
 from airmerge.llm.tokens import Encoder
 from airmerge.llm.words import readable, slices
+from airmerge.operators.joins import fits_broadcast
 
-MAX_OPEN_WINDOWS = 4096
+_SLICE_BYTES = 2 << 20
+_PIECE = ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
-_SLICE_BYTES = 8 << 20
-_WINDOWS_PER_BATCH = 512
-_PIECES = {
-    "doc_id": "BIGINT",
-    "start": "BIGINT",
-    "length": "BIGINT",
-    "ids": "BINARY",
-    "doc_tokens": "BIGINT",
-    "sequence_id": "BIGINT",
-    "offset": "BIGINT",
-}
 
+class Move(NamedTuple):
+    """``length`` tokens from ``offset`` in a window go to ``to_offset`` in the window ``to_id``."""
 
-class Piece(NamedTuple):
-    """The ``ids`` of a document from ``start`` on."""
+    sequence_id: int
+    offset: int
+    length: int
+    to_id: int
+    to_offset: int
 
-    doc_id: int | None
-    doc_tokens: int
-    start: int
-    ids: np.ndarray
 
-    def cut(self, length: int) -> tuple[Piece, Piece]:
-        """Split off the first ``length`` ids."""
-        rest = self._replace(start=self.start + length, ids=self.ids[length:])
-        return self._replace(ids=self.ids[:length]), rest
+_TYPES = {**dict.fromkeys(_PIECE + Move._fields, "bigint"), "ids": "binary"}
 
 
 def best_level(levels: np.ndarray, length: int) -> int:
@@ -62,57 +53,77 @@ def best_level(levels: np.ndarray, length: int) -> int:
     return len(change) - 1 - int(change[::-1].argmin())
 
 
-def _topped_up(waiting: dict[int, deque[list[Piece]]], capacity: int) -> Iterator[list[Piece]]:
-    """Close open windows, filling the gaps of the fullest with cuts from the emptiest."""
-    windows = deque(window for level in sorted(waiting) for window in waiting[level])
-    while windows:
-        window = windows.pop()
-        gap = capacity - sum(len(piece.ids) for piece in window)
-        while gap and windows:
-            head, rest = windows[0].pop().cut(gap)
-            window.append(head)
-            gap -= len(head.ids)
-            if len(rest.ids):
-                windows[0].append(rest)
-            elif not windows[0]:
-                windows.popleft()
-        yield window
-
-
-def fill_windows(documents: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
-    """Pack a stream of documents, giving each window as soon as it is full."""
-    levels, waiting = np.zeros(capacity + 1, np.int64), defaultdict(deque)
-    for piece in documents:
-        while len(piece.ids) > capacity:
-            whole, piece = piece.cut(capacity)
-            yield [whole]
-        level, window = best_level(levels, len(piece.ids)), []
+class Windows:
+    """The open windows of one task, numbered from 0 as they are opened."""
+
+    def __init__(self, capacity: int):
+        self.capacity, self.n_opened = capacity, 0
+        self.levels, self.waiting = np.zeros(capacity + 1, np.int64), defaultdict(deque)
+
+    def place(self, length: int) -> tuple[int, int]:
+        """Give a piece its window, the one waiting longest at the best level, and its offset."""
+        level = best_level(self.levels, length)
         if level:
-            levels[level] -= 1
-            window = waiting[level].popleft()
-        window.append(piece._replace(ids=piece.ids.copy()))
-        level += len(piece.ids)
-        if level == capacity:
-            yield window
-            continue
-        levels[level] += 1
-        waiting[level].append(window)
-        if levels.sum() >= MAX_OPEN_WINDOWS:
-            yield from _topped_up(waiting, capacity)
-            levels[:] = 0
-            waiting.clear()
-    yield from _topped_up(waiting, capacity)
-
-
-def _piece_batch(windows: list[tuple[int, list[Piece]]]) -> pa.RecordBatch:
-    rows = []
-    for number, window in windows:
-        offset = 0
-        for doc_id, doc_tokens, start, ids in window:
-            rows.append((doc_id, start, len(ids), ids.tobytes(), doc_tokens, number, offset))
-            offset += len(ids)
-    types = ("binary" if kind == "BINARY" else "int64" for kind in _PIECES.values())
-    return pa.record_batch(list(map(pa.array, zip(*rows), types)), names=list(_PIECES))
+            self.levels[level] -= 1
+            window = self.waiting[level].popleft()
+        else:
+            window, self.n_opened = self.n_opened, self.n_opened + 1
+        if level + length < self.capacity:
+            self.levels[level + length] += 1
+            self.waiting[level + length].append(window)
+        return window, level
+
+    def close(self) -> Iterator[Move]:
+        """Fill the gaps of the fullest windows from the ends of the emptiest.
+
+        The moves out of a window cover all of it, with one to itself for what remains.
+        """
+        windows = deque(
+            (one, level) for level in sorted(self.waiting) for one in self.waiting[level]
+        )
+        donor = None
+        while windows:
+            window, level = windows.pop()
+            if window == donor:
+                yield Move(window, 0, level, window, 0)
+            while level < self.capacity and windows:
+                donor, left = windows.popleft()
+                length = min(left, self.capacity - level)
+                yield Move(donor, left - length, length, window, level)
+                level += length
+                if left > length:
+                    windows.appendleft((donor, left - length))
+
+
+def _batch(names: tuple[str, ...], rows: list[tuple]) -> pa.RecordBatch:
+    given, absent = dict(zip(names, zip(*rows))), [None] * len(rows)
+    types = {name: kind.replace("bigint", "int64") for name, kind in _TYPES.items()}
+    return pa.record_batch({name: pa.array(given.get(name, absent), types[name]) for name in types})
+
+
+def _after_moves(placed: DataFrame) -> DataFrame:
+    """Cut the pieces of the windows that were emptied, and put the parts in their new places."""
+    moves = placed.where("to_id IS NOT NULL").selectExpr(
+        "sequence_id", "offset AS low", "offset + length AS high", "to_id", "to_offset"
+    )
+    moves = moves.hint("broadcast" if fits_broadcast(moves) else "shuffle_hash")
+    return (
+        placed.where("to_id IS NULL")
+        .select(*_PIECE)
+        .join(moves, "sequence_id", "left")
+        .selectExpr("*", "greatest(low - offset, 0) AS skipped")
+        .selectExpr("*", "least(high - offset, length) - skipped AS taken")
+        .where("taken > 0")
+        .selectExpr(
+            "doc_id",
+            "start + skipped AS start",
+            "taken AS length",
+            "substring(ids, int(4 * skipped + 1), int(4 * taken)) AS ids",
+            "doc_tokens",
+            "coalesce(to_id, sequence_id) AS sequence_id",
+            "offset + skipped + coalesce(to_offset - low, 0) AS offset",
+        )
+    )
 
 
 def pack_documents(
@@ -125,9 +136,9 @@ def pack_documents(
     document ends with ``end_id``. ``tokenizer_file`` is read here and sent to the executors.
 
     A document is cut only if it is longer than a sequence, or to fill the windows that are still
-    open when a partition ends or ``MAX_OPEN_WINDOWS`` is reached. Each such time leaves at most one
-    sequence short. Sequence ids rise with the partition and then with the time of closing, so they
-    follow the order of a sorted input, and a lost task can be rerun on its own.
+    open when a partition ends, which leaves at most one sequence of the partition short. Sequence
+    ids rise with the partition and then with the time of opening, so they follow the order of a
+    sorted input, and a lost task can be rerun on its own.
 
     A null or empty text is just ``end_id``. Null ids and repeated rows are packed like all others.
     Other columns are ignored, and no rows give no rows.
@@ -137,24 +148,27 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
-    def documents(batches):
+    def pieces(texts: pa.RecordBatch, windows: Windows) -> Iterator[tuple]:
         # A worker keeps a broadcast value between tasks, and with it the words encoded so far.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        encoder, end = shared.value["encoder"], np.array([end_id], "<u4")
+        encoded, end = shared.value["encoder"].encode(texts["text"]), np.array([end_id], "<u4")
+        for doc_id, ids in zip(texts["doc_id"].tolist(), encoded):
+            ids = np.concatenate([ids, end])
+            for start in range(0, len(ids), capacity):
+                own = ids[start : start + capacity]
+                yield doc_id, start, len(own), own.tobytes(), len(ids), *windows.place(len(own))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = Windows(capacity)
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                encoded = encoder.encode(batch["text"][part])
+                yield _batch(_PIECE, list(pieces(batch[part], windows)))
                 pa.default_memory_pool().release_unused()
-                for doc_id, ids in zip(batch["doc_id"][part].tolist(), encoded):
-                    yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
-
-    def pack(batches):
-        windows = enumerate(fill_windows(documents(batches), capacity))
-        while some := list(islice(windows, _WINDOWS_PER_BATCH)):
-            yield _piece_batch(some)
+        yield _batch(Move._fields, list(windows.close()))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    pieces = texts.mapInArrow(pack, ", ".join(f"{name} {kind}" for name, kind in _PIECES.items()))
-    numbered = "shiftleft(bigint(spark_partition_id()), 32) + sequence_id"
-    return pieces.withColumn("sequence_id", F.expr(numbered))
+    placed = texts.mapInArrow(pack, ", ".join(f"{name} {kind}" for name, kind in _TYPES.items()))
+    task = F.expr("shiftleft(bigint(spark_partition_id()), 32)")
+    numbered = {name: task + F.col(name) for name in ("sequence_id", "to_id")}
+    return _after_moves(stage(placed.withColumns(numbered)))

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from airmerge.llm import packing, tokens
-from airmerge.llm.packing import Piece, best_level, fill_windows, pack_documents
+from airmerge.llm import tokens
+from airmerge.llm.packing import Windows, best_level, pack_documents
 from airmerge.llm.queries import tokenizer_file
 from tests.llm.support import DOCUMENTS, prose, with_clashing_columns
+from tests.support import assert_rows
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -43,18 +44,52 @@ def test_the_chosen_level_minimises_the_sum_of_squares():
 
 
 def test_documents_that_complete_each_other_are_not_cut():
-    documents = [Piece(at, n, 0, np.arange(n)) for at, n in enumerate([7, 6, 4, 3, 10])]
-    windows = [[piece.doc_id for piece in window] for window in fill_windows(documents, 10)]
-    assert windows == [[1, 2], [0, 3], [4]]
-
-
-def test_windows_that_nothing_completes_do_not_pile_up(monkeypatch):
-    monkeypatch.setattr(packing, "MAX_OPEN_WINDOWS", 10)
-    documents = (Piece(at, 7, 0, np.arange(7)) for at in range(100))
-    windows = fill_windows(documents, 10)
-    first = next(windows)
-    assert next(documents).doc_id == 10
-    assert sum(len(piece.ids) for window in [first, *windows] for piece in window) == 99 * 7
+    windows = Windows(10)
+    assert list(map(windows.place, [7, 6, 4, 3, 10])) == [(0, 0), (1, 0), (1, 6), (0, 7), (2, 0)]
+    assert not list(windows.close())
+
+
+def test_any_number_of_windows_may_wait_for_their_complements():
+    windows = Windows(2048)
+    places = list(map(windows.place, [1100] * 6000 + [948] * 6000))
+    assert places == [(window, offset) for offset in (0, 1100) for window in range(6000)]
+    assert not list(windows.close())
+
+
+def test_a_whole_run_equals_packing_lists_of_tokens(table):
+    chance, capacity, windows, last_used = random.Random(3), 32, [], {}
+    sizes = [chance.randint(1, 80) if n % 2 else chance.randint(18, 29) for n in range(150)]
+
+    def squares_after(chosen, length):
+        levels = [len(one) + length * (n == chosen) for n, one in enumerate([*windows, []])]
+        squares = sum(n * n for level, n in Counter(levels).items() if 0 < level < capacity)
+        return levels[chosen] > capacity, squares, -levels[chosen], last_used.get(chosen)
+
+    for doc_id, size in enumerate(sizes):
+        for start in range(0, size, capacity):
+            piece = [(doc_id, at) for at in range(size)][start : start + capacity]
+            chosen = min(range(len(windows) + 1), key=lambda n: squares_after(n, len(piece)))
+            windows += [[]] * (chosen == len(windows))
+            windows[chosen] += piece
+            last_used[chosen] = doc_id, start
+    waiting = [n for n in last_used if len(windows[n]) < capacity]
+    waiting = [windows[n] for n in sorted(waiting, key=lambda n: (len(windows[n]), last_used[n]))]
+    assert len(waiting) > 10
+    while len(waiting := [one for one in waiting if 0 < len(one) < capacity]) > 1:
+        gap = capacity - len(waiting[-1])
+        waiting[-1] += waiting[0][-gap:]
+        del waiting[0][-gap:]
+
+    docs = table(DOCUMENTS, [(n, " the" * (size - 1)) for n, size in enumerate(sizes)]).coalesce(1)
+    pieces = pack_documents(docs, tokenizer_file(), 1, capacity).collect()
+    assert_rows(
+        [
+            (p.sequence_id, p.offset + n, p.doc_id, p.start + n)
+            for p in pieces
+            for n in range(p.length)
+        ],
+        [(n, at, *token) for n, window in enumerate(windows) for at, token in enumerate(window)],
+    )
 
 
 def test_sequences_are_gapless_and_give_the_documents_back(table):
