@@ -10,13 +10,15 @@ MAX_EDITS = 4
 _FIRST_BLOCK = 8
 
 
-def _class_keys(text: str, size: str, shortest: str, edits: int) -> str:
+def _class_keys(text: str, size: str, shortest: str, edits: int, placed: bool) -> str:
     width = f"int({shortest} DIV {edits + 1})"
 
     def key(segment: int, shift: int) -> str:
         from_end = f"{size} - {edits + 1 - segment} * {width}"
         start = f"{segment} * {width}" if 2 * segment <= edits else from_end
-        return f"xxhash64({shortest}, {segment}, substring({text}, {start} + {1 + shift}, {width}))"
+        start = f"{start} + {1 + shift}"
+        hashed = f"xxhash64({shortest}, {segment}, substring({text}, {start}, {width}))"
+        return f"struct({hashed} AS key, {start} AS start, {width} AS width)" if placed else hashed
 
     keys = [
         key(segment, shift)
@@ -26,19 +28,21 @@ def _class_keys(text: str, size: str, shortest: str, edits: int) -> str:
     return f"array({', '.join(keys)})"
 
 
-def segment_keys(text: str, size: str, edits: int, min_size: int) -> str:
+def segment_keys(text: str, size: str, edits: int, min_size: int, placed: bool = False) -> str:
     """List the keys that a string probes. The first ``edits + 1`` are also those that index it.
 
     Of ``edits + 1`` segments, one survives all edits, and some surviving segment has no more edits
     on either side than it has segments there (Li et al., "Pass-Join", VLDB 2011). So each segment
     is measured from the nearer end, and looked for at only that many shifts. Strings of similar
     ``size`` form a class with one segment width, and only those near its border probe a second
-    class. Strings below ``min_size`` have no keys.
+    class. Strings below ``min_size`` have no keys. If ``placed``, each ``key`` comes in a struct
+    with the ``start`` and ``width`` of its segment.
     """
     span = 8 * max(edits, 1)
     into = f"({size} - {min_size}) % {span}"
     own, below, above = (
-        _class_keys(text, size, f"({size} - {into} + {step})", edits) for step in (0, -span, span)
+        _class_keys(text, size, f"({size} - {into} + {step})", edits, placed)
+        for step in (0, -span, span)
     )
     return f"""array_distinct(CASE
         WHEN {size} < {min_size} THEN array()
@@ -47,18 +51,36 @@ def segment_keys(text: str, size: str, edits: int, min_size: int) -> str:
         ELSE {own} END)"""
 
 
+def segment_probes(edits: int) -> str:
+    """List as ``(surplus, segment, shift)`` where a string looks for a shorter one's segments."""
+    reach = range(-edits, edits + 1)
+    probes = (
+        f"({surplus}, {segment}, {shift})"
+        for surplus in reach
+        for shift in reach
+        for segment in range(abs(shift), edits - abs(surplus - shift) + 1)
+    )
+    return f"array({', '.join(probes)})"
+
+
+def letter_sketch(text: str) -> str:
+    """Flip one of 64 bits for every character. An edit flips two at most."""
+    flip = "shiftleft(1L, ascii(_char) % 61)"
+    return f"aggregate(split({text}, ''), 0L, (_bits, _char) -> _bits ^ {flip})"
+
+
 def pair_sketch(text: str) -> str:
-    """Flip one of 64 bits for every two neighbouring characters."""
+    """Flip one of 64 bits for every two neighbouring characters. An edit flips four at most."""
     flips = pairwise("_chars", "shiftleft(1L, hash(_this, _next) & 63)")
     return bind("_chars", f"split({text}, '')", f"aggregate({flips}, 0L, (_a, _b) -> _a ^ _b)")
 
 
-def sketches_allow(one: str, other: str, edits: int) -> str:
-    """Test whether two sketches may be of close strings. An edit flips four bits at most."""
-    return f"(bit_count({one} ^ {other}) > {4 * edits}) IS NOT TRUE"
+def sketches_allow(one: str, other: str, edits: int, flips: int = 4) -> str:
+    """Test whether two sketches may be of close strings, given the most ``flips`` of an edit."""
+    return f"(bit_count({one} ^ {other}) > {flips * edits}) IS NOT TRUE"
 
 
-def _common_prefix(one: str, other: str, size: str) -> str:
+def common_prefix(one: str, other: str, size: str) -> str:
     """Measure the common prefix, up to ``size``, by binary search."""
     trial = "_known + shiftleft(1, _bit)"
     agree = f"substring({one}, 1, {trial}) = substring({other}, 1, {trial})"
@@ -110,5 +132,5 @@ def within_edits(one: str, one_size: str, other: str, other_size: str, edits: in
         f" (_states, _block) -> IF(_states = 0 OR {start} > {one_size}, _states, {block}),"
         f" _states -> ({with_insertions('_states')} & {band}L & {last_diagonal}) != 0)"
     )
-    verified = bind("_same", _common_prefix(one, other, one_size), accepted)
+    verified = bind("_same", common_prefix(one, other, one_size), accepted)
     return f"IF(abs({one_size} - {other_size}) <= {edits}, {verified}, false)"

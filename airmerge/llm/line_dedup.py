@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from airmerge.functions.sql import literal, named
 from airmerge.llm.corpus import DOCUMENT_KEY, join_documents, stage, staged_result, unboxed
+from airmerge.llm.crowded_keys import KEY_COUNTS, refine_keys
 from airmerge.llm.edit_distance import (
     MAX_EDITS,
+    letter_sketch,
     pair_sketch,
     segment_keys,
     sketches_allow,
     within_edits,
 )
+from airmerge.operators.execution import spread
 
+# A key that indexes more lines than this is crowded.
 SHARD_LINES = 512
 
-_SHARDS_PER_VISIT = 16
+# A task compares at most this many shards of one key with as many probes.
+_TILE_SHARDS = 8
 
 # A sketch takes longer than a few comparisons, so only lines with more rivals than this get one.
 _SKETCH_RIVALS = 16
@@ -54,73 +59,107 @@ def _distinct_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     return stage(firsts.selectExpr("monotonically_increasing_id() AS line_id", "first.*"))
 
 
-def _suspects(docs: DataFrame, lines: DataFrame, max_edits: int, shard_lines: int) -> DataFrame:
+def _suspects(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """Fetch the text of the few lines that share a key with another, with those ``buckets``."""
     entries = lines.selectExpr("line_id", "size", "posexplode(keys) AS (slot, key)").selectExpr(
         "line_id", "size", "key", f"slot <= {max_edits} AS indexed"
     )
     counts = named(
-        shards=f"ceil(count_if(indexed) / {shard_lines})",
-        busy=f"count(*) > {_SKETCH_RIVALS}",
+        **KEY_COUNTS,
         may_match=f"count(*) > 2 OR count(*) = 2 AND max(size) - min(size) <= {max_edits}",
     )
-    shared = entries.groupBy("key").agg(*counts).where("shards > 0 AND may_match")
+    shared = entries.groupBy("key").agg(*counts).where("n_indexed > 0 AND may_match")
     wanted = (
         entries.join(stage(shared).hint("shuffle_hash"), "key")
         .groupBy("line_id")
-        .agg(*named(buckets="collect_list(struct(key, indexed, shards, busy))"))
+        .agg(*named(buckets="collect_list(struct(key, indexed, n_indexed, n_probes))"))
         .hint("shuffle_hash")
         .join(lines, "line_id")
         .groupBy("place.doc")
         .agg(*named(wanted="collect_list(struct(line_id, place, size, buckets))"))
     )
     line = _trimmed("lines[one.place.line_no]")
-    return stage(
+    is_busy = f"array_max(buckets.n_probes) > {_SKETCH_RIVALS}"
+    sketches = {"pairs": pair_sketch("line"), "letters": letter_sketch("line")}
+    texts = (
         join_documents(docs.select("doc_id", "text"), stage(wanted))
         .selectExpr("wanted", r"split(row.text, '\n') AS lines")
         .selectExpr(f"inline(transform(wanted, one -> struct(one AS one, {line} AS line)))")
         .select("one.*", "line")
-        .selectExpr("*", f"IF(array_max(buckets.busy), {pair_sketch('line')}, NULL) AS sketch")
     )
+    lazily = (f"IF({is_busy}, {sketch}, NULL) AS {name}" for name, sketch in sketches.items())
+    return stage(spread(texts, "line_id").selectExpr("*", *lazily))
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _entries(suspects: DataFrame, max_edits: int, min_chars: int, shard_lines: int) -> DataFrame:
+    """List each suspect under each of its keys, with finer keys in place of crowded ones."""
+    entries = suspects.selectExpr("* EXCEPT (buckets)", "inline(buckets)")
+    crowded = entries.where(f"n_indexed > {shard_lines}")
+    if crowded.isEmpty():
+        return entries
+    segments = segment_keys("line", "size", max_edits, min_chars, placed=True)
+    rest = "overlay(line, '', segment.start, segment.width) AS rest"
+    rests = (
+        crowded.selectExpr("*", f"explode({segments}) AS segment")
+        .where("segment.key = key")
+        .selectExpr("line_id", "key", "indexed", *KEY_COUNTS, rest)
+    )
+    refined = refine_keys(rests, max_edits, shard_lines).join(suspects.drop("buckets"), "line_id")
+    return entries.where(f"n_indexed <= {shard_lines}").unionByName(stage(refined))
+
+
+def _near_repeats(entries: DataFrame, max_edits: int, shard_lines: int) -> DataFrame:
     """List the ``line_id`` of each line that is close to an earlier one.
 
-    A semi-join stops at a line's first match, so no pairs are produced. The index of a crowded key
-    is cut into shards. Lines probe one shard first, which settles nearly all of a large group of
-    near copies, and only the others go on to visit all shards, several at a time.
+    A semi-join stops at a line's first match, so no pairs are produced. A key that is still crowded
+    has its index cut into shards and its probes into lanes. Lines probe one shard first, which
+    settles nearly all of a large group of near copies. Only the others go on to visit all shards,
+    and each visit of a lane is a tile of bounded size that any task may take.
     """
-    entries = suspects.selectExpr("* EXCEPT (buckets)", "inline(buckets)")
-    index = entries.where("indexed").selectExpr(
-        "pmod(xxhash64(line_id), shards) AS shard",
-        *(f"{name} AS other_{name}" for name in ("key", "sketch", "place", "size", "line")),
+    entries = entries.selectExpr(
+        "*",
+        f"ceil(n_indexed / {shard_lines}) AS shards",
+        f"ceil(n_probes / {shard_lines * _TILE_SHARDS}) AS lanes",
     )
+    compared = ("pairs", "letters", "place", "size", "line")
+    index = entries.where("indexed").selectExpr("*", "pmod(xxhash64(line_id), shards) AS shard")
+    tile = ("key", "lane", "visit")
     tests = [
-        "key = other_key",
-        sketches_allow("sketch", "other_sketch", max_edits),
+        *(f"{name} = other_{name}" for name in tile),
+        sketches_allow("letters", "other_letters", max_edits, flips=2),
+        sketches_allow("pairs", "other_pairs", max_edits),
         "other_place < place",
         within_edits("line", "size", "other_line", "other_size", max_edits),
     ]
 
-    def matched(probes: DataFrame, reach: str) -> DataFrame:
-        match = F.expr(" AND ".join([reach, *tests]))
-        return stage(probes.join(index, match, "semi").select("line_id"))
+    def matched(probes: DataFrame, shards: DataFrame) -> DataFrame:
+        laned = probes.selectExpr("*", "pmod(xxhash64(line_id), lanes) AS lane")
+        others = shards.selectExpr(
+            *(f"{name} AS other_{name}" for name in ("key", *compared)),
+            f"shard DIV {_TILE_SHARDS} AS other_visit",
+            "explode(sequence(0, lanes - 1)) AS other_lane",
+        )
+        others = spread(others, *(f"other_{name}" for name in tile)).hint("merge")
+        found = spread(laned, *tile).join(others, F.expr(" AND ".join(tests)), "semi")
+        return stage(found.select("line_id"))
 
-    settled = matched(entries, "shard = 0")
+    # Written as a constant, the first visit would be folded out of the join's keys.
+    first = entries.selectExpr("*", "least(shards, 0) AS visit")
+    settled = matched(first, index.where("shard = 0"))
     visits = (
         entries.where("shards > 1")
         .join(settled, "line_id", "anti")
-        .selectExpr("*", f"explode(sequence(0, (shards - 1) DIV {_SHARDS_PER_VISIT})) AS visit")
+        .selectExpr("*", f"explode(sequence(0, (shards - 1) DIV {_TILE_SHARDS})) AS visit")
     )
-    return settled.union(matched(visits, f"shard > 0 AND shard DIV {_SHARDS_PER_VISIT} = visit"))
+    return settled.union(matched(visits, index.where("shard > 0")))
 
 
 @staged_result
 def _kept_lines(docs: DataFrame, max_edits: int, min_chars: int, shard_lines: int) -> DataFrame:
     """List, per ``doc`` key, the numbers of the lines that are ``kept``."""
     lines = _distinct_lines(docs, max_edits, min_chars)
-    near = _near_repeats(_suspects(docs, lines, max_edits, shard_lines), max_edits)
+    entries = _entries(_suspects(docs, lines, max_edits), max_edits, min_chars, shard_lines)
+    near = _near_repeats(entries, max_edits, shard_lines)
     return (
         lines.join(near.hint("shuffle_hash"), "line_id", "anti")
         .groupBy("place.doc")
@@ -155,3 +194,22 @@ def dedup_lines(
         n_kept_lines="bigint(size(kept))",
         n_removed_lines="coalesce(array_size(lines) - array_size(blank) - size(kept), 0L)",
     )
+
+
+def unabridged(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """Give ``doc_id`` and the original ``text`` of the documents that have lost lines.
+
+    An original is recognised by its id and by having the document's first line.
+    """
+    marks = docs.groupBy("doc_id").agg(
+        *named(
+            whole="min(xxhash64(text))", opening=r"min(xxhash64(substring_index(text, '\n', 1)))"
+        )
+    )
+    has_opening = r"exists(split(text, '\n'), line -> xxhash64(line) = opening)"
+    return (
+        originals.select("doc_id", "text")
+        .join(marks.hint("shuffle_hash"), "doc_id")
+        .where(f"xxhash64(text) != whole AND {has_opening}")
+        .select("doc_id", "text")
+    )

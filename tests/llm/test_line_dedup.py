@@ -1,8 +1,16 @@
 import random
+import string
 
 import pytest
 
-from airmerge.llm.edit_distance import pair_sketch, segment_keys, sketches_allow, within_edits
+from airmerge.llm.crowded_keys import refine_keys
+from airmerge.llm.edit_distance import (
+    letter_sketch,
+    pair_sketch,
+    segment_keys,
+    sketches_allow,
+    within_edits,
+)
 from airmerge.llm.line_dedup import dedup_lines
 from tests.llm.support import (
     DOCUMENTS,
@@ -38,6 +46,7 @@ def test_the_band_is_exact_and_the_keys_miss_no_close_pair(table, edits):
     indexed = f"slice({segment_keys('a', 'm', edits, 5)}, 1, {edits + 1})"
     meet = f"arrays_overlap({indexed}, {segment_keys('b', 'n', edits, 5)})"
     meet += f" AND {sketches_allow(pair_sketch('a'), pair_sketch('b'), edits)}"
+    meet += f" AND {sketches_allow(letter_sketch('a'), letter_sketch('b'), edits, flips=2)}"
     tested = rows.selectExpr("a", "b", within_edits("a", "m", "b", "n", edits), meet)
     for one, other, is_close, keys_meet in tested.collect():
         assert is_close == (distance(one, other) <= edits), (one, other)
@@ -65,6 +74,23 @@ def test_removals_equal_those_of_all_pairs(table, shard_lines):
     assert_rows(dedup_lines(table(DOCUMENTS, docs[::-1]), shard_lines=shard_lines), expected)
 
 
+def test_a_template_falls_into_small_keys_in_which_close_lines_still_meet(table):
+    chance = random.Random(1)
+    codes = ["".join(chance.choices(string.ascii_letters, k=6)) for _ in range(1000)]
+    codes += [edited(chance, code, 2) for code in codes[:200]]
+    rests = [f"Your order {code} has been sent, and will arrive in a few days." for code in codes]
+    rests.append("Something else that happens to have the same segment in it as well")
+    entries = table("line_id BIGINT, rest STRING", enumerate(rests)).selectExpr(
+        "*", "0L AS key", "true AS indexed", "1201L AS n_indexed", "1201L AS n_probes"
+    )
+    found = refine_keys(entries, 2, crowd=50).toArrow().to_pandas()
+    assert found.groupby("key").indexed.sum().max() <= 50
+    indexed, probed = (
+        rows.groupby("line_id").key.agg(set) for rows in (found[found.indexed], found)
+    )
+    assert all(indexed[n] & probed[1000 + n] for n in range(200))
+
+
 def test_odd_rows(table):
     long, notice = prose(1, 20_000), "All rights reserved, 2019."
     rows = [
