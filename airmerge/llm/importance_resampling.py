@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmerge.functions.sql import literal
-from airmerge.llm.corpus import bounded_sample, stage
+from airmerge.llm.corpus import bounded_sample, stage, working_tables
 from airmerge.llm.labels import best_ceiling, verdicts
 from airmerge.llm.toxic_words import Markers, fit_markers
 from airmerge.llm.words import Words, map_texts, readable, slices, sums_between
@@ -34,7 +34,7 @@ PRIOR_COUNT = 10
 
 # Log ratios are whole multiples of this, so a weight is the same in any batch.
 _UNIT = 2.0**-20
-_COUNTS = ("raw", "target")
+_COUNTS = ("raw", "target", "harmless")
 
 
 class _Ngrams:
@@ -53,7 +53,7 @@ class _Ngrams:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a task's n-grams in raw and target text."""
+    """Count a task's n-grams in raw, target and harmless text."""
     counts = {name: np.zeros(BUCKETS, np.int64) for name in _COUNTS}
     for batch in batches:
         for part in slices(batch["text"]):
@@ -77,20 +77,20 @@ class ImportanceModel:
         total, count = (sums_between(each, ngrams.bounds) for each in (terms, 1 + ngrams.has_pair))
         columns = {
             "log_weight": pa.array(total * _UNIT * NOMINAL_NGRAMS / count.clip(1), mask=count == 0),
-            "looks_toxic": self.markers.found_in(ngrams.words),
+            "toxicity": self.markers.toxicity(ngrams.words),
         }
         return pa.record_batch(columns).to_struct_array()
 
     def score(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Add ``log_weight``, ``looks_toxic`` and ``sample_key``, the weight with Gumbel noise.
+        """Add ``log_weight``, ``toxicity`` and ``sample_key``, the weight with Gumbel noise.
 
-        The noise is a hash of id and text, so it is the same in every run. A document that looks
-        toxic or has no word has no key.
+        The noise is a hash of id and text, so it is the same in every run. A document without a
+        word has no key.
         """
-        found = map_texts(self._weigh, "log_weight DOUBLE, looks_toxic BOOLEAN", "text")
+        found = map_texts(self._weigh, "log_weight DOUBLE, toxicity BIGINT", "text")
         uniform = f"(shiftrightunsigned(xxhash64({seed}, doc_id, text), 12) + 0.5D) / {1 << 52}"
-        key = F.when(~found["looks_toxic"], found["log_weight"] - F.expr(f"ln(-ln({uniform}))"))
-        results = {name: found[name] for name in ("log_weight", "looks_toxic")}
+        key = found["log_weight"] - F.expr(f"ln(-ln({uniform}))")
+        results = {name: found[name] for name in ("log_weight", "toxicity")}
         return docs.withColumns({**results, "sample_key": key})
 
 
@@ -101,7 +101,7 @@ def fit_importance(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Impo
     found = (
         docs.select("doc_id", readable("text").alias("text"))
         .join(F.broadcast(sample), "doc_id", "left")
-        .selectExpr("text", "true AS raw", "good AS target")
+        .selectExpr("text", "true AS raw", "good AS target", "NOT toxic AS harmless")
         .mapInArrow(_count_ngrams, ", ".join(f"{name} BIGINT" for name in ("bucket", *_COUNTS)))
         .groupBy("bucket")
         .sum(*_COUNTS)
@@ -109,11 +109,13 @@ def fit_importance(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Impo
     )
     counts = np.zeros((len(_COUNTS), BUCKETS))
     counts[:, found["bucket"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    raw, target = counts
+    raw, target, harmless = counts
+    # Nearly every word starts two n-grams.
+    markers = fit_markers(docs, sample, harmless.sum() / 2)
 
     expected = raw * target.sum() / max(raw.sum(), 1)
     log_ratios = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
-    return ImportanceModel(np.rint(log_ratios / _UNIT).astype(np.int32), fit_markers(docs, sample))
+    return ImportanceModel(np.rint(log_ratios / _UNIT).astype(np.int32), markers)
 
 
 def _calibrated_size(keys: DataFrame, labels: DataFrame) -> int:
@@ -139,21 +141,34 @@ def importance_resample(
     k: int | None = None,
     sample_rows: int = 50_000,
     seed: int = 0,
+    with_text: bool = True,
 ) -> DataFrame:
-    """Add :meth:`ImportanceModel.score`'s columns, and ``kept`` for the ``k`` sampled documents.
+    """Add :meth:`ImportanceModel.score`'s columns, ``drawn``, ``looks_toxic`` and ``kept``.
 
     ``labels`` has ``doc_id``, ``quality`` and optionally ``toxic``. The target model is fitted on
-    up to ``sample_rows`` labelled documents. By default ``k`` is the size at which the sample
-    agrees best with all labels. A few toxic words hardly move a long text's weight, so they are
-    learned apart (see ``toxic_words``), and a text with two different ones is never drawn. The
-    whole texts are read four times and never shuffled.
-
-    A null or blank text is not kept. Null labels are ignored and of conflicting ones the worse
+    up to ``sample_rows`` labelled documents. A few toxic words hardly move a long text's weight, so
+    they are learned apart (see ``toxic_words``), and a text ``looks_toxic`` if its toxicity is
+    above the limit that agrees best with all labels. A document is ``drawn`` if its key reaches
+    that of the ``k``-th of the others, and ``kept`` if it is drawn and does not look toxic. By
+    default ``k`` too is calibrated on all labels. Texts are scored once and never shuffled; the
+    scored rows are saved, so turn ``with_text`` off if the result need not have it.
+
+    A null or blank text is not drawn. Null labels are ignored and of conflicting ones the worse
     counts; with no labels, all weights are equal and by default all are kept. A null id only means
-    that a row has no label. Rows that repeat id and text tie, and ties at the cut are all kept.
+    that a row has no label. Rows that repeat id and text tie, and ties at the cut are all drawn.
     Columns with the results' names are replaced, and no rows give no rows.
     """
-    scored = fit_importance(docs, labels, sample_rows).score(docs, seed)
-    keys = stage(scored.select("doc_id", "sample_key")).where("sample_key IS NOT NULL")
+    with working_tables():
+        scored = fit_importance(docs, labels, sample_rows).score(docs, seed)
+    scored = stage(scored if with_text else scored.drop("text"))
+    narrow = scored.select("doc_id", "sample_key", "toxicity")
+    harmless = verdicts(labels).where("toxic IS NOT NULL").selectExpr("doc_id", "NOT toxic AS good")
+    limit = best_ceiling(narrow.join(harmless, "doc_id"), "toxicity")
+    looks_toxic = F.expr(f"toxicity > {literal(limit)}")
+
+    keys = narrow.where(~looks_toxic).where("sample_key IS NOT NULL")
     cut = _top_k_cut(keys, _calibrated_size(keys, labels) if k is None else k)
-    return scored.withColumn("kept", F.expr(f"(sample_key >= {literal(cut)}) IS TRUE"))
+    drawn = F.expr(f"(sample_key >= {literal(cut)}) IS TRUE")
+    return scored.withColumns(
+        {"drawn": drawn, "looks_toxic": looks_toxic, "kept": drawn & ~looks_toxic}
+    )

@@ -58,7 +58,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the article of every page, with a model trained on pages that mark theirs."""
+    """Extract the article of every page, with a model trained on marked ones in many layouts."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_extractor(pages))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
@@ -95,7 +95,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to the well-rated ones, and mark those drawn."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return importance_resample(docs, read_table(spark, data_dir, "labels")).drop("text")
+    return importance_resample(docs, read_table(spark, data_dir, "labels"), with_text=False)
 
 
 def packed_sequences(

@@ -15,23 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmerge.functions.sql import named
+from airmerge.llm.corpus import stage
 from airmerge.llm.words import Words, map_texts, running_total, sums_between
 
 # A word marks toxic text if a toxic document is this many times as likely to have it as another,
 # and enough of the toxic documents do.
-MARKER_RATIO = 40
+MARKER_RATIO = 20
 MIN_DOCUMENTS = 4
-MIN_SHARE = 0.01
+MIN_SHARE = 0.005
 
-# The size of the model: its most common markers.
-MAX_MARKERS = 100_000
+# More markers than this mean that the labels are unusable, which is an error.
+MAX_MARKERS = 1_000_000
 
-# Long texts meet weak markers by chance. So a marker counts only in texts of up to this many words
-# per unit of its ratio, unless the ratio is so high that it counts everywhere.
-WORDS_PER_RATIO = 10
-SURE_RATIO = 150
-
-MIN_MARKERS = 2
+# Evidence is counted in whole hundredths of a unit of log likelihood.
+_STEPS = 100
 
 _PUNCTUATION = string.punctuation.encode()
 
@@ -60,36 +57,47 @@ def _vocabularies(texts: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class Markers:
-    """Sorted word hashes, and how many times as likely toxic text is to have each."""
+    """Sorted word hashes, and each word's ``reach``.
+
+    That is the length, in words, at which a harmless text is as likely to have it as a toxic one.
+    """
 
     hashes: np.ndarray
-    ratios: np.ndarray
+    reach: np.ndarray
 
-    def found_in(self, words: Words) -> np.ndarray:
-        """Tell which texts have ``MIN_MARKERS`` different markers, in any case and punctuation."""
+    def toxicity(self, words: Words) -> np.ndarray:
+        """Add up the evidence of each text's different markers, in any case and punctuation.
+
+        A marker's evidence is the log of how much likelier it is in toxic text than by chance in a
+        harmless text of that length, and is never negative.
+        """
         if not len(self.hashes):
-            return np.zeros(len(words.counts), bool)
+            return np.zeros(len(words.counts), np.int64)
         counts, found = _distinct(words, self.hashes)
-        needed = np.minimum(words.counts / WORDS_PER_RATIO, SURE_RATIO)
-        is_strong = self.ratios[np.searchsorted(self.hashes, found)] >= np.repeat(needed, counts)
-        return sums_between(is_strong, running_total(counts)) >= MIN_MARKERS
+        ratios = self.reach[np.searchsorted(self.hashes, found)] / np.repeat(words.counts, counts)
+        evidence = np.rint(_STEPS * np.log(ratios.clip(1))).astype(np.int64)
+        return sums_between(evidence, running_total(counts))
+
 
+def fit_markers(docs: DataFrame, sample: DataFrame, harmless_words: float) -> Markers:
+    """Learn the markers from a ``sample`` of bounded size, with ``doc_id`` and ``toxic``.
 
-def fit_markers(docs: DataFrame, sample: DataFrame) -> Markers:
-    """Learn the markers from a ``sample`` of bounded size, with ``doc_id`` and ``toxic``."""
+    ``harmless_words`` is the number of words in its documents that are not toxic.
+    """
     judged = sample.where("toxic IS NOT NULL")
     n_toxic, n_harmless = judged.selectExpr("count_if(toxic)", "count_if(NOT toxic)").head()
-    ratio = f"count_if(toxic) * {n_harmless} / ((count_if(NOT toxic) + 0.5D) * {max(n_toxic, 1)})"
+    odds = f"count_if(toxic) / ((count_if(NOT toxic) + 0.5D) * {max(n_toxic, 1)})"
     markers = (
         docs.select("doc_id", "text")
         .join(F.broadcast(judged), "doc_id")
         .select("toxic", F.explode(map_texts(_vocabularies, "ARRAY<BIGINT>", "text")).alias("word"))
         .groupBy("word")
-        .agg(*named(n_toxic="count_if(toxic)", ratio=ratio))
-        .where(f"n_toxic >= {max(MIN_DOCUMENTS, MIN_SHARE * n_toxic)} AND ratio >= {MARKER_RATIO}")
-        .orderBy(F.desc("n_toxic"), "word")
-        .limit(MAX_MARKERS)
-        .toArrow()
-        .sort_by("word")
+        .agg(*named(n_toxic="count_if(toxic)", odds=odds))
+        .where(f"n_toxic >= {max(MIN_DOCUMENTS, MIN_SHARE * n_toxic)}")
+        .where(f"odds * {n_harmless} >= {MARKER_RATIO}")
     )
-    return Markers(markers["word"].to_numpy(), markers["ratio"].to_numpy())
+    markers = stage(markers)
+    if markers.count() > MAX_MARKERS:
+        raise ValueError(f"more than {MAX_MARKERS} words mark the toxic documents")
+    found = markers.toArrow().sort_by("word")
+    return Markers(found["word"].to_numpy(), found["odds"].to_numpy() * harmless_words)

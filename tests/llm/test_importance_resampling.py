@@ -1,10 +1,12 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from airmerge.llm import importance_resampling as resampling
+from airmerge.llm import toxic_words
 from airmerge.llm.importance_resampling import ImportanceModel, importance_resample
 from airmerge.llm.toxic_words import Markers
 from airmerge.llm.words import Words
@@ -14,6 +16,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
+from tests.support import assert_rows
 
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
 
@@ -40,10 +43,34 @@ def test_unlabelled_junk_and_toxic_texts_go_and_clean_ones_stay(table):
 def test_the_k_largest_keys_are_drawn(table, k, drawn):
     rows, labels = corpus()
     found = importance_resample(table(DOCUMENTS, rows), table(LABELS, labels), k)
-    ranked = found.orderBy("sample_key", ascending=False).collect()
+    ranked = found.orderBy("looks_toxic", "sample_key", ascending=[True, False]).collect()
     assert [row.kept for row in ranked] == [True] * drawn + [False] * (600 - drawn)
 
 
+def test_weights_keys_and_both_verdicts_equal_a_plain_version(table):
+    rows, labels = corpus()
+    words = {n: Words(pa.array([text])) for n, text in rows}
+    ngrams = {n: [*own.window_hashes(1), *own.window_hashes(2)[:-1]] for n, own in words.items()}
+    buckets = {n: [one % resampling.BUCKETS for one in own] for n, own in ngrams.items()}
+    raw = Counter(one for own in buckets.values() for one in own)
+    target = Counter(one for n, good, _ in labels if good for one in buckets[n])
+    share = target.total() / raw.total()
+    ratios = {one: math.log((target[one] + 10) / (raw[one] * share + 10)) for one in raw}
+    weights = {n: 256 * sum(map(ratios.get, own)) / len(own) for n, own in buckets.items()}
+
+    docs = table(DOCUMENTS, rows)
+    draws = dict(docs.selectExpr("doc_id", "xxhash64(0, doc_id, text)").collect())
+    keys = {n: weights[n] - math.log(-math.log(draws[n] % 2**64 / 2**64)) for n in weights}
+    cut = sorted(key for n, key in keys.items() if n % 10 != 1)[-201:-199]
+    drawn = {n: key > sum(cut) / 2 for n, key in keys.items()}
+    found = importance_resample(docs, table(LABELS, labels), k=200, with_text=False)
+    assert_rows(
+        found.drop("toxicity"),
+        [(n, weights[n], keys[n], drawn[n], n % 10 == 1, drawn[n] and n % 10 != 1) for n in keys],
+        tolerance=1e-3,
+    )
+
+
 def test_a_text_wins_in_proportion_to_its_weight(table):
     log_ratios = np.zeros(resampling.BUCKETS, np.int32)
     thrice = math.log(3) / resampling.NOMINAL_NGRAMS / resampling._UNIT
@@ -68,14 +95,21 @@ def test_toxic_words_are_known_in_any_dress_and_apart_from_their_bucket(table):
     assert sorted(row.doc_id for row in found) == list(range(0, 301, 10))
 
 
-@pytest.mark.parametrize("ratio, in_long_text", [(50, False), (150, True)])
-def test_only_strong_markers_count_in_a_long_text(ratio, in_long_text):
+def test_toxicity_is_the_evidence_against_chance_of_each_different_marker():
     """The insults are made up for the test."""
     insults = "grumbleworm snarfle"
     hashes = np.sort(Words(pa.array([insults])).hashes.view(np.int64))
-    texts = Words(pa.array([f"{prose(1, 100)} {insults}", f"{prose(2, 9000)} {insults}", ""]))
-    found = Markers(hashes, np.full(2, ratio)).found_in(texts)
-    assert found.tolist() == [True, in_long_text, False]
+    texts = [f"{prose(1, size - 3)} {insults} snarfle" for size in (100, 9000, 200_000)]
+    found = Markers(hashes, np.full(2, 1e5)).toxicity(Words(pa.array([*texts, ""])))
+    assert found.tolist() == [2 * round(100 * math.log(1e5 / n)) for n in (100, 9000)] + [0, 0]
+
+
+def test_too_many_toxic_words_are_an_error(table, monkeypatch):
+    monkeypatch.setattr(toxic_words, "MAX_MARKERS", 1)
+    rows, labels = corpus()
+    sample = table("doc_id BIGINT, toxic BOOLEAN", [(n, bool(toxic)) for n, _, toxic in labels])
+    with pytest.raises(ValueError, match="more than 1 words"):
+        toxic_words.fit_markers(table(DOCUMENTS, rows), sample, 1e4)
 
 
 def test_without_labels_or_rows(table):
