@@ -12,15 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airmerge.functions.sql import named
-from airmerge.llm.corpus import DOCUMENT_KEY, join_documents, stage, unboxed
+from airmerge.llm.corpus import DOCUMENT_KEY, join_documents, stage, staged_result, unboxed
 from airmerge.llm.words import Words, map_texts
 
 # The least number of line breaks between two units.
 UNIT_BREAKS = {"line": 1, "paragraph": 2}
 
 _WORD = re.compile(r"\S+", re.ASCII)
-_UNITS = "ARRAY<STRUCT<digest: BIGINT, word: INT, n_words: INT>>"
-_SPAN_FIELDS = ("start", "end", "n_words", "first_doc_id")
+_UNITS = "ARRAY<STRUCT<digest: BIGINT, word: INT, n_words: INT, whole: BOOLEAN>>"
+_SPAN_FIELDS = ("start", "end", "n_words", "first_doc_id", "n_unit_words")
 _SPANS = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _SPAN_FIELDS)}>>"
 
 
@@ -76,20 +76,28 @@ class _Units:
         """List each text's units: a ``digest``, the first ``word`` and the number of words."""
         words = Words(texts, _normalised)
         kinds = [self._whole, self._inline] if self.inline_words else [self._whole]
-        digests, starts, sizes = map(np.concatenate, zip(*(kind(words) for kind in kinds)))
+        found = [kind(words) for kind in kinds]
+        digests, starts, sizes = map(np.concatenate, zip(*found))
         order = np.argsort(starts, kind="stable")
         offsets = np.searchsorted(starts[order], words.bounds)
         in_text = starts[order] - np.repeat(words.bounds[:-1], np.diff(offsets))
+        is_whole = order < len(found[0][0])
         units = pa.StructArray.from_arrays(
-            [digests[order], in_text.astype(np.int32), sizes[order].astype(np.int32)],
-            ["digest", "word", "n_words"],
+            [digests[order], in_text.astype(np.int32), sizes[order].astype(np.int32), is_whole],
+            ["digest", "word", "n_words", "whole"],
         )
         return pa.ListArray.from_arrays(offsets.astype(np.int32), units)
 
+    def _long_runs(self, repeats: list[dict]) -> list[list]:
+        return [run for run in _runs(repeats) if run[1] - run[0] >= self.min_words]
+
     def _cut(self, text: str, repeats: list[dict] | None) -> dict | None:
-        runs = [run for run in _runs(repeats or []) if run[1] - run[0] >= self.min_words]
+        runs = self._long_runs(repeats or [])
         if not runs:
             return None
+        by_units = np.zeros(runs[-1][1], bool)
+        for first, end, _ in self._long_runs([unit for unit in repeats if unit["whole"]]):
+            by_units[first:end] = True
         places = [word.span() for word in _WORD.finditer(text)]
         kept, spans, done = [], [], 0
         for first, end, first_doc_id in runs:
@@ -102,7 +110,7 @@ class _Units:
             else:
                 span = (places[first][0], after) if opens_line else (before, places[end - 1][1])
             kept.append(text[done : span[0]])
-            spans.append((*span, end - first, first_doc_id))
+            spans.append((*span, end - first, first_doc_id, by_units[first:end].sum()))
             done = span[1]
         return {"text": "".join(kept) + text[done:], "removed": spans}
 
@@ -113,6 +121,28 @@ class _Units:
         return pa.array(results, pa.struct({"text": pa.string(), "removed": spans}))
 
 
+@staged_result
+def _repeated_units(docs: DataFrame, steps: _Units, rank: str) -> DataFrame:
+    """List, per ``doc`` key, the units that have occurred earlier, as sorted ``repeats``."""
+    found = map_texts(steps.find, _UNITS, "text").alias("units")
+    units = stage(docs.select(*named(rank=rank, doc=DOCUMENT_KEY), found)).selectExpr(
+        "rank", "doc", "inline(units)"
+    )
+    earliest = (
+        units.groupBy("digest")
+        .agg(*named(copies="count(*)", first="min(struct(rank, doc, word))"))
+        .where("copies > 1")
+        .selectExpr("digest", "first.doc AS first_doc", "first.word AS first_word")
+    )
+    repeat = "struct(word, word + n_words AS end_word, bigint(first_doc.id) AS first_doc_id, whole)"
+    return (
+        units.join(stage(earliest).hint("shuffle_hash"), "digest")
+        .where("doc != first_doc OR word >= first_word + n_words")
+        .groupBy("doc")
+        .agg(*named(repeats=f"sort_array(collect_set({repeat}))"))
+    )
+
+
 def dedup_passages(
     docs: DataFrame,
     unit: str = "line",
@@ -132,7 +162,9 @@ def dedup_passages(
     caught. Up to the difference of the two stays at either end. ``None`` hashes whole units only.
 
     Adds ``n_removed_words``, and ``removed``: spans with ``start`` and ``end`` in code points of
-    the original text, ``n_words``, and the ``first_doc_id`` that has their beginning.
+    the original text, ``n_words``, and the ``first_doc_id`` that has their beginning. For each span
+    and for the text, ``n_unit_words`` counts the words that whole units alone would have removed;
+    the others are owed to stretches.
 
     Null and blank texts stay as they are, and long ones are used whole. Null ids come last, equal
     ids are ordered by a hash of their text, and rows that repeat id and text are one document.
@@ -141,28 +173,13 @@ def dedup_passages(
     if inline_words and not 2 <= min_words <= inline_words:
         raise ValueError("min_words must be from 2 to inline_words")
     steps = _Units(UNIT_BREAKS[unit], min_words, inline_words)
-    found = map_texts(steps.find, _UNITS, "text").alias("units")
-    units = stage(docs.select(*named(rank=rank, doc=DOCUMENT_KEY), found)).selectExpr(
-        "rank", "doc", "inline(units)"
-    )
-    earliest = (
-        units.groupBy("digest")
-        .agg(*named(copies="count(*)", first="min(struct(rank, doc, word))"))
-        .where("copies > 1")
-        .selectExpr("digest", "first.doc AS first_doc", "first.word AS first_word")
-    )
-    repeat = "struct(word, word + n_words AS end_word, bigint(first_doc.id) AS first_doc_id)"
-    repeats = (
-        units.join(stage(earliest).hint("shuffle_hash"), "digest")
-        .where("doc != first_doc OR word >= first_word + n_words")
-        .groupBy("doc")
-        .agg(*named(repeats=f"sort_array(collect_set({repeat}))"))
-    )
+    repeats = _repeated_units(docs, steps, rank)
     affected = "IF(repeats IS NULL, NULL, row.text)"
     cut = map_texts(steps.remove, f"text STRING, removed {_SPANS}", affected, "repeats")
     return unboxed(
-        join_documents(docs, stage(repeats), "left").select("row", cut.alias("cut")),
+        join_documents(docs, repeats, "left").select("row", cut.alias("cut")),
         text="coalesce(cut.text, row.text)",
         n_removed_words="coalesce(aggregate(cut.removed, 0L, (n, span) -> n + span.n_words), 0)",
         removed="coalesce(cut.removed, array())",
+        n_unit_words="coalesce(aggregate(cut.removed, 0L, (n, span) -> n + span.n_unit_words), 0)",
     )

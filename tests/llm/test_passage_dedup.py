@@ -1,6 +1,10 @@
 import random
+from itertools import accumulate, groupby, pairwise
+
+import pyarrow as pa
 
 from airmerge.llm.passage_dedup import dedup_passages
+from airmerge.llm.words import Words
 from tests.llm.support import (
     DOCUMENTS,
     assert_clashing_columns_survive,
@@ -22,7 +26,7 @@ def test_the_earliest_of_each_normalised_line_stays(table):
         rows.append((doc_id, "\n".join(lines)))
         expected.append((doc_id, "\n".join(kept), 3 * (5 - len(kept))))
     found = dedup_passages(table(DOCUMENTS, rows[::-1]), min_words=1, inline_words=None)
-    assert_rows(found.drop("removed"), expected)
+    assert_rows(found.drop("removed", "n_unit_words"), expected)
 
 
 def test_passages_inside_lines_are_caught_and_offsets_point_into_the_original(table):
@@ -43,6 +47,39 @@ def test_passages_inside_lines_are_caught_and_offsets_point_into_the_original(ta
             assert (row.text, row.removed) == (original, [])
 
 
+def test_the_default_settings_equal_a_plain_version_and_tell_lines_from_stretches(table):
+    chance, pool = random.Random(1), [prose(n, 8 + 4 * n).replace(".", "") for n in range(25)]
+    texts = [
+        "".join(chance.choice(pool) + chance.choice(" \n\n") for _ in range(5)) for _ in range(40)
+    ]
+
+    def in_long_runs(places):
+        runs = groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0])
+        return {at for run in (list(run) for _, run in runs) if len(run) >= 30 for _, at in run}
+
+    first, expected = {}, []
+    for doc_id, text in enumerate(texts):
+        words, hashes = text.split(), Words(pa.array([text])).window_hashes(30)
+        lines = pairwise(accumulate((len(line.split()) for line in text.splitlines()), initial=0))
+        windows = [range(start, start + 21) for start in range(len(words) - 49)]
+        stretches = {
+            (at, at + 30) for one in windows for at in one if hashes[at] == hashes[one].min()
+        }
+        repeated = {"line": set(), "stretch": set()}
+        for kind, units in (("line", lines), ("stretch", sorted(stretches))):
+            for start, end in units:
+                if first.setdefault((kind, *words[start:end]), (doc_id, end)) <= (doc_id, start):
+                    repeated[kind].update(range(start, end))
+        gone = in_long_runs(repeated["line"] | repeated["stretch"])
+        kept = [word for at, word in enumerate(words) if at not in gone]
+        expected.append((doc_id, kept, len(gone), len(in_long_runs(repeated["line"]))))
+    assert any(0 < by_lines < total for *_, total, by_lines in expected)
+    found = dedup_passages(table(DOCUMENTS, enumerate(texts))).collect()
+    assert_rows(
+        [(n, text.split(), total, by_lines) for n, text, total, _, by_lines in found], expected
+    )
+
+
 def test_paragraphs_and_a_rank(table):
     rows = [(1, "a\nb\n\nc\nd\n\ne", 0.1), (2, "a\n\nc d", 0.9)]
     docs = table(f"{DOCUMENTS}, quality DOUBLE", rows)
