@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -71,6 +71,13 @@ def staged_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def in_sequence(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps in turn. Each one's result is staged, and deleted once the next one's is."""
+    if not steps:
+        return rows
+    return staged_result(lambda: steps[-1](in_sequence(rows, steps[:-1])))()
+
+
 def boxed(rows: DataFrame, *working: str) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no working column can clash."""
     return rows.selectExpr("struct(*) AS row", *working)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from airmerge.functions.sql import bind, literal, literals, named, pairwise
 from airmerge.llm.corpus import boxed, stage, unboxed
+from airmerge.operators.joins import fits_broadcast, lookup_join
 from airmerge.session import task_count
 
 WORD_COUNT = r"bigint(regexp_count(coalesce(text, ''), '[^\\x20\\x09-\\x0D]+'))"
@@ -99,8 +100,9 @@ def plan_curriculum(
 
     A null source is a source like any other, and one without a schedule gives nothing. Null and
     blank texts have size 0 and are not used; long ones are used whole or not at all. Null ids and
-    repeated rows are ordinary documents. Columns with the results' names are replaced, and no rows
-    give no rows.
+    repeated rows are ordinary documents. The latter tie in their draw and so are read one after the
+    other, and the target may fall between them. Columns with the results' names are replaced, and
+    no rows give no rows.
     """
     # Running totals are taken within ranges of the draw, so that a hot source spans all tasks.
     range_bits = (8 * task_count(docs.sparkSession)).bit_length()
@@ -134,6 +136,57 @@ def plan_curriculum(
 
 
 def in_training_order(planned: DataFrame) -> DataFrame:
-    """Give one row per use of a planned document, range-sorted by its ``position``."""
+    """Give one row per use of a planned document, range-sorted by its ``position`` and then id."""
     uses = boxed(planned).selectExpr("row", "explode(row.positions) AS position")
     return unboxed(uses, position="position").drop("positions").orderBy("position", "doc_id")
+
+
+def _drawn(docs: DataFrame, seed: int) -> DataFrame:
+    return boxed(docs, "struct(source) AS origin", f"xxhash64({seed}, {IDENTITY}) AS draw")
+
+
+def _with_uses(drawn: DataFrame, used: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """Add each row's ``uses``, and its source's row of ``sources``, without moving the rows.
+
+    A source is read in the order of its draws. So all that ``used`` tells about its ``(origin,
+    draw, uses)`` is in the ``last`` document of the source's last reading.
+    """
+    stops = used.groupBy("origin").agg(*named(last="max(struct(uses, draw))"))
+    stops = stage(stops if sources is None else stops.join(sources, "origin", "left"))
+    found = lookup_join(drawn, stops, ["origin"], broadcast=fits_broadcast(stops), spread_by="draw")
+    return found.selectExpr("*", "last.uses - int(draw > last.draw) AS uses")
+
+
+def mix_documents(
+    docs: DataFrame, schedules: DataFrame, budget: float = 1.5, max_repeats: int = 2, seed: int = 0
+) -> DataFrame:
+    """Repeat each row, unchanged, as often as :func:`plan_curriculum` uses it.
+
+    The plan is made on narrow rows, and the texts are neither shuffled nor sorted. Rows that repeat
+    id and text are all used as often as the first of them.
+    """
+    sized = stage(docs.select("source", *named(size=WORD_COUNT, key=IDENTITY)))
+    planned = plan_curriculum(sized, schedules, budget, max_repeats, "size", "key", seed)
+    used = planned.select(
+        *named(origin="struct(source)", draw=f"xxhash64({seed}, key)", uses="size(positions)")
+    )
+    worded = docs.where(r"text RLIKE '[^\\x20\\x09-\\x0D]'")
+    repeats = _with_uses(_drawn(worded, seed), used).where("uses > 0")
+    return unboxed(repeats.selectExpr("row", "explode(sequence(1, uses))"))
+
+
+def mix_in_training_order(mixed: DataFrame, schedules: DataFrame, seed: int = 0) -> DataFrame:
+    """Range-sort the rows of :func:`mix_documents` by their position in training, then by id.
+
+    Positions are worked out again from the rows alone. Draws are uniform, so a document's draw is
+    the share of its source that is read before it, up to sampling error. Copies that still lie
+    together take their source's readings in turn. A source without a schedule comes first.
+    """
+    drawn = _drawn(mixed, seed)
+    used = drawn.groupBy("origin", "draw").agg(*named(uses="count(*)"))
+    read = "({0} / pow(2, 64) + 0.5D)".format
+    share = f"try_divide(turn % uses + {read('draw')}, last.uses - 1 + {read('last.draw')})"
+    numbered = drawn.selectExpr("*", "monotonically_increasing_id() AS turn")
+    placed = _with_uses(numbered, used, _integrated(schedules))
+    in_order = placed.selectExpr("row", f"{_moment(share)} AS position")
+    return unboxed(in_order.orderBy("position", "row.doc_id"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airmerge.functions.sql import named
 from airmerge.llm.components import least_reachable, with_leaders, with_roots
@@ -250,12 +251,34 @@ def jaccard_components(
     )
 
 
+@staged_result
+def _survivors(texts: DataFrame, former: DataFrame | None, *settings) -> DataFrame:
+    """List the ``doc`` keys that :func:`drop_near_duplicates` keeps."""
+    if former is None:
+        leaders = _leaders(texts, *settings)
+    else:
+        leaders = _leaders(texts.union(stage(former.select("doc_id", "text"))), *settings)
+        present = stage(texts.selectExpr(f"{DOCUMENT_KEY} AS doc")).hint("shuffle_hash")
+        outranked = leaders.where("doc.id != leader.id").join(present, "doc", "anti")
+        leaders = leaders.join(present, "doc", "semi").join(
+            outranked.selectExpr("doc.id AS outranked"), F.expr("doc.id = outranked"), "anti"
+        )
+    firsts = leaders.where("doc.id <=> leader.id").groupBy("leader").agg(*named(doc="min(doc)"))
+    return firsts.select("doc")
+
+
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, n_words: int = 5, tile_sets: int = TILE_SETS
+    docs: DataFrame,
+    threshold: float = 0.8,
+    n_words: int = 5,
+    tile_sets: int = TILE_SETS,
+    former: DataFrame | None = None,
 ) -> DataFrame:
     """Keep one row, with all its columns, of each component of :func:`jaccard_components`.
 
     It is the one with the least id. Ties go by a hash of the text, and a repeated row stays once.
+    ``former`` has ``doc_id`` and an earlier ``text`` of some of the documents. Those texts take
+    part in the links too, and a document also goes if its earlier text leads to a lesser id.
     """
-    leaders = _leaders(docs, threshold, n_words, tile_sets).where("doc = leader").select("doc")
-    return unboxed(join_documents(docs, stage(leaders.distinct())).dropDuplicates(["doc"]))
+    survivors = _survivors(docs.select("doc_id", "text"), former, threshold, n_words, tile_sets)
+    return unboxed(join_documents(docs, survivors).dropDuplicates(["doc"]))

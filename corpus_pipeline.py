@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. All but
-the last return the columns that they were given. The operators' docstrings say what becomes of
-nulls, empty and long texts, ties and repeated rows; no rows in give no rows out.
+the last return the columns that they were given, whatever their names. Long texts are used whole,
+no stage depends on the order of its rows or on their being saved, and no rows in give no rows out.
 """
 
 from __future__ import annotations
@@ -10,54 +10,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmerge.llm.corpus import boxed, read_table, stage, unboxed
-from airmerge.llm.curriculum import cycled_schedules, in_training_order, plan_curriculum
+from airmerge.llm.corpus import (
+    DOCUMENT_KEY,
+    boxed,
+    in_sequence,
+    join_documents,
+    read_table,
+    unboxed,
+)
+from airmerge.llm.curriculum import cycled_schedules, mix_documents, mix_in_training_order
 from airmerge.llm.importance_resampling import importance_resample
 from airmerge.llm.jaccard_join import drop_near_duplicates
-from airmerge.llm.line_dedup import dedup_lines
+from airmerge.llm.line_dedup import dedup_lines, unabridged
 from airmerge.llm.packing import pack_documents
 from airmerge.llm.queries import END_OF_DOCUMENT, SOURCE_SCHEDULES, tokenizer_file
 
 
-def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
-    """Show an operator only id, text and ``needed``, so that its results overwrite no column."""
-    rows = boxed(docs, "doc_id", "text", *needed)
+def _shielded(docs: DataFrame) -> DataFrame:
+    """Show an operator only id and text, so that its results overwrite no column."""
+    rows = boxed(docs, "doc_id", "text")
     return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws; junk, toxic and wordless ones go."""
-    judged = importance_resample(_shielded(docs), read_table(spark, sf_dir, "labels"))
-    return unboxed(judged.where("kept"), text="text")
+    """Keep the documents that importance resampling draws.
+
+    Junk, toxic, null and blank texts go. Repeated rows share their verdict.
+    """
+    keyed = docs.selectExpr("doc_id", "text", f"{DOCUMENT_KEY} AS doc")
+    judged = importance_resample(keyed, read_table(spark, sf_dir, "labels"), with_text=False)
+    return unboxed(join_documents(docs, judged.where("NOT kept").select("doc"), "anti"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and documents that have no line left."""
+    """Remove lines that nearly repeat an earlier one, and documents that have no line left.
+
+    Null and blank texts have none to begin with. Rows that repeat id and text stay alike.
+    """
     remaining = dedup_lines(_shielded(docs)).where("n_kept_lines > 0")
     return unboxed(remaining, text="text", n_chars="bigint(length(text))")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group of near duplicates.
+
+    The stage before strips a near copy of just the lines that show what it is. So a document that
+    lost lines is compared both as it is and as it stands in ``documents``. Null and blank texts
+    resemble nothing and stay, and a repeated row stays once.
+    """
+    originals = unabridged(docs, read_table(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs, former=originals)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List each document as often as the curriculum uses it, in the order of training."""
-    planned = plan_curriculum(_shielded(docs, "source"), cycled_schedules(docs, SOURCE_SCHEDULES))
-    return unboxed(in_training_order(planned), text="text")
+    """List each document as often as the curriculum uses it; null and blank texts never.
+
+    A null source is a source like any other, and repeated rows are all used equally often.
+    """
+    return mix_documents(docs, cycled_schedules(docs, SOURCE_SCHEDULES))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens, numbered in the order of their files."""
-    # Spark reads the largest files first, which would undo the curriculum.
-    in_order = docs.selectExpr(
-        "doc_id",
-        "text",
-        "input_file_name() AS file",
-        "input_file_block_start() AS block",
-        "monotonically_increasing_id() AS place",
-    ).orderBy("file", "block", "place")
+    """Sort the mix into the order of training, and pack it into sequences of 2048 tokens.
+
+    Every row is packed, repeated or not, and a null or empty text is one end token.
+    """
+    in_order = mix_in_training_order(docs, cycled_schedules(docs, SOURCE_SCHEDULES))
     return pack_documents(in_order, tokenizer_file(), END_OF_DOCUMENT)
 
 
@@ -72,7 +90,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, saving each one's result as the next one's input."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
-    return docs
+    steps = [lambda docs, step=step: step(spark, docs, sf_dir) for _, step in STAGES]
+    return in_sequence(read_table(spark, sf_dir, "documents"), steps)

@@ -1,9 +1,17 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from airmerge.llm.curriculum import cycled_schedules, in_training_order, plan_curriculum
+from airmerge.llm.curriculum import (
+    IDENTITY,
+    cycled_schedules,
+    in_training_order,
+    mix_documents,
+    mix_in_training_order,
+    plan_curriculum,
+)
 from tests.llm.support import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -39,6 +47,41 @@ def test_positions_invert_the_demand_of_each_schedule(table):
         assert len({row.doc_id for row in own[:50]}) == 50
 
 
+def test_the_plan_and_the_mix_equal_reading_each_source_in_turn(table):
+    shapes = {"a": [3.0, 5.0, 7.0], "b": [2.0, 2.0], None: [1.5, 1.0, 0.5]}
+    sources = ["a", "b", "b", None, None, None]
+    docs = table(SOURCED, [(n, prose(n, n % 23), sources[n % 6]) for n in range(900)])
+    rows = docs.selectExpr("*", f"xxhash64(0, {IDENTITY}) AS draw").orderBy("draw").collect()
+    sizes = {one: sum(row.doc_id % 23 for row in rows if row.source == one) for one in shapes}
+    targets, left = {}, 1.5 * sum(sizes.values())
+    for source, weight, of_all in [("a", 5, 8), ("b", 2, 3), (None, 1, 1)]:
+        targets[source] = float(min(2 * sizes[source], left * weight / of_all))
+        left -= targets[source]
+
+    times, positions = np.linspace(0, 1, 20_001), {row.doc_id: [] for row in rows}
+    for source, shape in shapes.items():
+        rates = np.interp((times[1:] + times[:-1]) / 2, np.linspace(0, 1, len(shape)), shape)
+        demand, read = np.append(0, rates.cumsum()) / rates.sum() * targets[source], 0
+        for doc_id in [row.doc_id for row in rows if row.source == source and row.text] * 2:
+            if (middle := read + doc_id % 23 / 2) < targets[source]:
+                positions[doc_id].append(float(np.interp(middle, demand, times)))
+            read += doc_id % 23
+    schedules = table(SCHEDULES, shapes.items())
+    planned = plan_curriculum(docs, schedules).select("doc_id", "target", "positions")
+    assert_rows(planned, [(n, targets[sources[n % 6]], own) for n, own in positions.items()], 1e-6)
+
+    mixed = mix_in_training_order(mix_documents(docs, schedules), schedules).collect()
+    found = [positions[row.doc_id].pop(0) for row in mixed]
+    assert not any(positions.values()) and found == pytest.approx(sorted(found), abs=0.05)
+
+
+def test_ties_in_draws_are_read_in_turn_and_ties_in_position_go_by_id(table):
+    docs = table(SOURCED, [(2, "x y", "a")] * 2 + [(1, "x y", "b")] * 2)
+    planned = plan_curriculum(docs, cycled_schedules(docs, [(1,)]))
+    assert_rows(planned.select("doc_id", "taken"), [(1, 4), (1, 2), (2, 4), (2, 2)])
+    assert [row.doc_id for row in in_training_order(planned).collect()] == [1, 2] * 3
+
+
 def test_odd_rows(table):
     rows = [(1, None, "a"), (2, " \n", "b"), (None, "x y z", "a"), (5, "x", "unlisted")]
     rows += [(3, "w " * 100_000, "a")] * 2 + [(4, "x", "unwanted")]

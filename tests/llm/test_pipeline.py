@@ -3,9 +3,12 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pandas as pd
+import pytest
 
 import corpus_pipeline
-from airmerge.llm.corpus import stage, staged_result
+from airmerge.llm.corpus import in_sequence, stage, staged_result
+from airmerge.llm.curriculum import cycled_schedules, plan_curriculum
+from airmerge.llm.queries import SOURCE_SCHEDULES
 from tests.llm.support import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import write_rows
 
@@ -18,8 +21,15 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, table, tmp_path
     texts = {n: prose(n, 150) if n % 10 else prose(n, 150).upper() for n in range(200)}
     texts |= {201: texts[1], 202: f"{texts[2]}!\n{prose(202, 80)}", 203: f"{texts[3]} tane ri"}
     texts |= {204: None, 205: "", 206: prose(206, 50_000), None: prose(207, 100)}
+    # A copy with a word added to every other line, which loses the rest as repeated lines.
+    lines = [prose(300 + n, 80) for n in range(8)]
+    texts |= {
+        208: "\n".join(lines),
+        209: "\n".join(one + " tane" * (n % 2) for n, one in enumerate(lines)),
+    }
     rows = [(n, text, None, [None, "a", "b"][(n or 0) % 3], None) for n, text in texts.items()]
     write_rows(tmp_path / "labels.parquet", [(n, min(n % 10, 1), 0) for n in range(100)], LABELS)
+    write_rows(tmp_path / "documents.parquet", rows, SCHEMA)
     docs = with_clashing_columns(table(SCHEMA, [*rows, rows[4]]), "kept", "size", "position")
     columns, seen = docs.dtypes, []
     for name, function in corpus_pipeline.STAGES:
@@ -33,13 +43,38 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, table, tmp_path
     assert set(texts) - set(good) == {*range(0, 200, 10), 204, 205}
     assert good - unrepeated == {201: 1}
     assert (prose(202, 80), len(prose(202, 80))) in {(row.text, row.n_chars) for row in seen[1]}
-    assert unrepeated - distinct == {203: 1, 4: 1}
+    assert unrepeated - distinct == {203: 1, 4: 1, 209: 1}
     assert set(mixed) <= set(distinct) and max(mixed.values()) == 2
     assert Counter(piece.doc_id for piece in seen[4] if piece.start == 0) == mixed
 
-    curriculum, pieces = (pd.read_parquet(tmp_path / name) for name in ("source_mixing", "packing"))
-    first_use = curriculum.reset_index().groupby("doc_id")["index"].min()
-    assert first_use.rank().corr(pieces.groupby("doc_id").sequence_id.min().rank()) > 0.5
+    unmixed = spark.read.parquet(str(tmp_path / "jaccard_join"))
+    planned = plan_curriculum(unmixed, cycled_schedules(unmixed, SOURCE_SCHEDULES)).collect()
+    first_use = pd.Series(
+        {row.doc_id: row.positions[0] for row in planned if row.doc_id and row.taken}
+    )
+    first_sequence = pd.read_parquet(tmp_path / "packing").groupby("doc_id").sequence_id.min()
+    assert first_use.rank().corr(first_sequence.rank()) > 0.8
+
+
+ODD_TEXTS = [(1, None), (2, ""), (3, " \n"), (None, "no id"), (4, "said twice"), (4, "said twice")]
+
+
+@pytest.mark.parametrize(
+    "stages, counts",
+    [
+        (["line_dedup"], {None: 1, 4: 2}),
+        (["jaccard_join"], {1: 1, 2: 1, 3: 1, None: 1, 4: 1}),
+        (["packing"], {1: 1, 2: 1, 3: 1, None: 1, 4: 2}),
+        (["source_mixing", "packing"], {None: 2, 4: 2}),
+    ],
+)
+def test_later_stages_take_odd_and_unsaved_rows(spark, table, tmp_path, stages, counts):
+    rows = [(n, text, None, None if n else "a", None) for n, text in ODD_TEXTS]
+    write_rows(tmp_path / "documents.parquet", [(n, "an unrelated text") for n in range(5)], SCHEMA)
+    docs = table(SCHEMA, rows)
+    for name in stages:
+        docs = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert Counter(row.doc_id for row in docs.collect()) == counts
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
@@ -59,3 +94,15 @@ def test_working_tables_go_once_the_result_is_saved(spark):
 
     assert doubled(given).union(given).count() == 10
     assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
+def test_each_result_of_a_sequence_goes_once_the_next_is_saved(spark):
+    files, existing = [], []
+
+    def step(rows):
+        files.extend(rows.inputFiles()[:1])
+        existing.append([Path(urlparse(file).path).exists() for file in files])
+        return rows
+
+    assert in_sequence(spark.range(5), [step] * 3).count() == 5
+    assert existing == [[], [True], [False, True]]
