@@ -66,7 +66,9 @@ def number_turns(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
         )
     )
     tied = parts.where("has_ties").select(*keys, "has_ties")
-    narrow = lookup_join(turns, tied, keys, broadcast=fits_broadcast(tied), spread_by="text").select(
+    narrow = lookup_join(
+        turns, tied, keys, broadcast=fits_broadcast(tied), spread_by="text"
+    ).select(
         *keys,
         "turn",
         *named(digest=_name("role", "text"), words=WORD_COUNT),
@@ -132,7 +134,9 @@ def _grafted(own: DataFrame, steps: DataFrame, height: int) -> DataFrame:
         .groupBy("node", *named(trie=f"(depth - 1) DIV {height}"))
         .agg(*named(conv_id="max(conv_id)", **{name: f"sum({name})" for name in _TOTALS}))
     )
-    above = steps.selectExpr("conv_id", "node", "depth", "n_turns", f"(depth - 1) DIV {height} AS trie")
+    above = steps.selectExpr(
+        "conv_id", "node", "depth", "n_turns", f"(depth - 1) DIV {height} AS trie"
+    )
     paths = above.where(
         f"depth > 0 AND (depth - 1) % {height} < {half} AND n_turns > trie * {height} + {half}"
     )
@@ -192,7 +196,9 @@ def prefix_trie(
     height = 1 << (longest - 1).bit_length()
     at_root = named(depth="0L", node=_ROOT, words="0L")
     starts = turns.where("depth <= 1").select("conv_id", "n_turns", *at_root)
-    steps = stage(union_by_name([_name_prefixes(turns.where("depth > 0"), height, block_turns), starts]))
+    steps = stage(
+        union_by_name([_name_prefixes(turns.where("depth > 0"), height, block_turns), starts])
+    )
 
     nodes = stage(
         steps.groupBy("node", "parent", "depth")
@@ -211,7 +217,9 @@ def prefix_trie(
 
     # A node may have very many children, so they meet it in litters, and never all in one task.
     litters = nodes.groupBy("parent", "litter").agg(*named(n_children="count(*)")).dropna()
-    parents = litters.join(nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id"), "parent")
+    parents = litters.join(
+        nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id"), "parent"
+    )
     sums = named(**{name: f"coalesce(sum({name}), 0L)" for name in ("n_children", *_TOTALS)})
     counts = union_by_name([below_root, for_root, litters.withColumnRenamed("parent", "node")])
     return (
@@ -220,22 +228,24 @@ def prefix_trie(
         .join(counts.groupBy("node").agg(*sums), "node")
         .join(_ending_digests(steps, run_ids), "node", "left")
         .withColumn("ends_sha256", F.expr("coalesce(ends_sha256, sha2('', 256))"))
-        .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_TOTALS, "ends_sha256")
+        .select(
+            "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_TOTALS, "ends_sha256"
+        )
     )
 
 
 def conversation_trie(conversations: DataFrame) -> DataFrame:
     """Describe every prefix that rows of ``(conv_id, turn, role, text)`` begin with, once.
 
-    A node is a distinct sequence of the first ``depth`` turns, and the root has depth 0. Its members
-    are the ``n_convs`` conversations that start so; the least is its ``conv_id``, which with the
-    depth identifies it. It has a ``parent_conv_id`` and ``n_children``. Over its subtree, itself
-    included, ``n_leaves`` counts the childless nodes, and ``saved_tokens`` the words that need not
-    be processed again if every prefix is processed once. ``ends_sha256`` is the hash of the ids of
-    the members that end there, ascending and joined by commas.
+    A node is a distinct sequence of the first ``depth`` turns, and the root has depth 0. Its
+    members are the ``n_convs`` conversations that start so; the least is its ``conv_id``, which
+    with the depth identifies it. It has a ``parent_conv_id`` and ``n_children``. Over its subtree,
+    itself included, ``n_leaves`` counts the childless nodes, and ``saved_tokens`` the words that
+    need not be processed again if every prefix is processed once. ``ends_sha256`` is the hash of
+    the ids of the members that end there, ascending and joined by commas.
 
     Turns go by ``turn``, null first, and then by role and text; repeated rows are repeated turns.
-    A null role or text is empty, and texts of any length are compared whole, by 128-bit hashes. Rows
-    without a ``conv_id`` and other columns are ignored. No rows give no rows, not even a root.
+    A null role or text is empty, and texts of any length are compared whole, by 128-bit hashes.
+    Rows without a ``conv_id`` and other columns are ignored. No rows give no rows, not even a root.
     """
     return prefix_trie(number_turns(conversations))

@@ -107,7 +107,9 @@ def plan_transfers(
         arcs += [Arc(SOURCE, old, size, 0), Arc(old, ("new", shard), size, 0)]
         arcs.append(Arc(old, hub(shard), size, 1))
     for shard, capacity in enumerate(capacities):
-        arcs += [Arc(hub(shard), ("new", shard), capacity, 0), Arc(("new", shard), SINK, capacity, 0)]
+        arcs += [
+            Arc(hub(shard), ("new", shard), capacity, 0), Arc(("new", shard), SINK, capacity, 0)
+        ]
     for zone in dict.fromkeys(map(hub, range(max(len(sizes), len(capacities))))):
         arcs += [Arc(zone, "between zones", total, 1), Arc("between zones", zone, total, 0)]
 

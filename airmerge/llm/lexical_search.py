@@ -58,9 +58,13 @@ def _invert(docs: pa.RecordBatch, shard: int) -> Iterator[pa.RecordBatch]:
     keys, counts = np.unique(keys | np.repeat(np.arange(len(docs)), lengths), return_counts=True)
     sizes = np.bincount(keys >> DOCUMENT_BITS, minlength=len(terms.dictionary))
 
-    def rows(term: pa.Array, size: np.ndarray, numbers: np.ndarray, counts: np.ndarray, ids: pa.Array):
+    def rows(
+        term: pa.Array, size: np.ndarray, numbers: np.ndarray, counts: np.ndarray, ids: pa.Array
+    ):
         offsets = running_total(size).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, one.astype(np.int32)) for one in (numbers, counts))
+        lists = (
+            pa.ListArray.from_arrays(offsets, one.astype(np.int32)) for one in (numbers, counts)
+        )
         columns = [term, size.astype(np.int32), *lists, ids, np.full(len(term), shard)]
         return pa.record_batch(columns, ["term", "size", "docs", "counts", "ids", "shard"])
 
@@ -144,11 +148,11 @@ class LexicalIndex:
     def search(self, queries: DataFrame, k: int = 20, block_terms: int = BLOCK_TERMS) -> DataFrame:
         """Give the exact best ``k`` documents for each row of ``(item_id, text)``.
 
-        The result has ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``. A term counts as often
-        as the query repeats it. Equal scores go by ascending id, null last, and a score of 0 is no
-        hit. So a null or empty query, or an empty corpus, gives no rows. Each query row is answered
-        by itself, whatever its id, and its other columns are ignored. The index is read twice for
-        each block of queries; ``block_terms`` does not change the result.
+        The result has ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``. A term counts as
+        often as the query repeats it. Equal scores go by ascending id, null last, and a score of 0
+        is no hit. So a null or empty query, or an empty corpus, gives no rows. Each query row is
+        answered by itself, whatever its id, and its other columns are ignored. The index is read
+        twice for each block of queries; ``block_terms`` does not change the result.
         """
         if k < 1:
             raise ValueError("k must be at least 1")

@@ -98,7 +98,10 @@ class QualityRules:
     threshold: float = math.inf
 
     def judge(self, statistics: DataFrame) -> DataFrame:
-        """Add ``anomaly_score`` and ``kept`` to the rows of :func:`rule_statistics`."""
+        """Add ``anomaly_score`` and ``kept`` to the rows of :func:`rule_statistics`.
+
+        A score exactly at the threshold is kept.
+        """
 
         def score(lists):
             points = lists.flatten().to_numpy().reshape(len(lists), len(_FEATURES))

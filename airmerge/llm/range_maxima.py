@@ -25,7 +25,7 @@ _UNSCRAMBLE = pow(_SCRAMBLE, -1, SHARD_DOCUMENTS)
 
 
 class SparseTable:
-    """The maxima of all stretches of ``values`` whose length is a power of two up to ``longest``."""
+    """The maxima of the stretches of ``values`` with a length of 1, 2, 4, ... up to ``longest``."""
 
     def __init__(self, values: np.ndarray, longest: int):
         self.levels = np.tile(values, (longest.bit_length(), 1))
@@ -83,7 +83,9 @@ class Shard:
     sparse tables lie side by side in one array. ``names`` has the ids as :class:`Leaders` does.
     """
 
-    def __init__(self, names: np.ndarray, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
+    def __init__(
+        self, names: np.ndarray, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray
+    ):
         self.names, self.offsets, self.impacts = names, offsets, impacts
         lengths = np.diff(offsets)
         self.keys = np.repeat(np.arange(len(lengths)) << DOCUMENT_BITS, lengths) | docs
@@ -105,7 +107,9 @@ class Shard:
             return _Intervals(first, starts, ends, gains.sum(axis=1), peak)
 
         ids = np.append(self.names[:, 0], 0)
-        waiting = bounded(np.zeros(1, int), self.offsets[lists][None], self.offsets[lists + 1][None])
+        waiting = bounded(
+            np.zeros(1, int), self.offsets[lists][None], self.offsets[lists + 1][None]
+        )
         while len(alive := np.flatnonzero(leaders.might_admit(waiting.bound, ids[waiting.first]))):
             best_first = alive[np.argsort(-waiting.bound[alive])]
             split, rest = map(waiting.take, np.split(best_first, [INTERVALS_PER_STEP]))

@@ -109,8 +109,8 @@ class ShardSet:
         offsets = (
             rows.groupBy("file")
             .count()
-            .join(literal_table(self.spark, homes, "file STRING, shard INT, place INT"), "file")
-            .selectExpr("*", "sum(count) OVER (PARTITION BY shard ORDER BY place) - count AS before")
+            .join(literal_table(self.spark, homes, "file STRING, shard INT, n INT"), "file")
+            .selectExpr("*", "sum(count) OVER (PARTITION BY shard ORDER BY n) - count AS before")
         )
         placed = _lookup(rows, offsets.select("file", "shard", "before"), len(homes))
         return unboxed(placed, shard="shard", slot="before + row_no")
@@ -174,7 +174,9 @@ class ShardSet:
         """Turn spans of bytes into ``(file, first row, last row, target)``; some may hold no row."""
         cuts = [one for one in spans if one.end - one.start < sizes[one.file]]
         whole = [(one.file, 0, sizes[one.file], one.target) for one in set(spans) - set(cuts)]
-        bounds = literal_table(self.spark, cuts, "file STRING, start BIGINT, end BIGINT, target INT")
+        bounds = literal_table(
+            self.spark, cuts, "file STRING, start BIGINT, end BIGINT, target INT"
+        )
         rows = _lookup(sized, bounds.select("file").distinct(), len(cuts))
         rows = rows.selectExpr("file", "row_no", "size", f"row_no DIV {BLOCK_ROWS} AS block")
         offsets = (
@@ -200,7 +202,9 @@ class ShardSet:
         # What stays comes first, so that its rows keep their slots.
         pieces = sorted(pieces, key=lambda one: (homes[one[0]][0] != one[3], homes[one[0]], one[1]))
         numbered = [(number, *piece[:3]) for number, piece in enumerate(pieces)]
-        ranges = literal_table(self.spark, numbered, "n INT, file STRING, first BIGINT, last BIGINT")
+        ranges = literal_table(
+            self.spark, numbered, "n INT, file STRING, first BIGINT, last BIGINT"
+        )
         key, order = "piece", f"row_no_{uuid.uuid4().hex}"
         while key in map(str.lower, self.schema.names):
             key += "_"

@@ -14,7 +14,9 @@ TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 def plain_trie(rows, turnless=()):
     """List every prefix of every conversation, and look at each one's extensions."""
     conversations, members = defaultdict(tuple, dict.fromkeys(turnless, ())), defaultdict(list)
-    ordered = sorted((n, turn is not None, turn, role or "", text or "") for n, turn, role, text in rows)
+    ordered = sorted(
+        (n, turn is not None, turn, role or "", text or "") for n, turn, role, text in rows
+    )
     for conv_id, _, _, role, text in ordered:
         conversations[conv_id] += ((role, text),)
     for conv_id, turns in sorted(conversations.items()):
@@ -43,7 +45,11 @@ def test_deep_forks_and_copies_equal_the_plain_trie(table):
         conversations.append(shared + chance.choices(["a", "b c", "d e f"], k=chance.randint(0, 4)))
     conversations += [conversations[0][:4]] * 30 + [conversations[0][:16], []]
     ids = chance.sample(range(-50, 5000), len(conversations))
-    rows = [(n, 3 * at - 7, "user", text) for n, own in zip(ids, conversations) for at, text in enumerate(own)]
+    rows = [
+        (n, 3 * at - 7, "user", text)
+        for n, own in zip(ids, conversations)
+        for at, text in enumerate(own)
+    ]
     turnless = [n for n, own in zip(ids, conversations) if not own]
     empty = table("conv_id BIGINT, depth BIGINT, n_turns BIGINT", [(n, 0, 0) for n in turnless])
     turns = number_turns(table(TURNS, chance.sample(rows, len(rows))), block_turns=8)

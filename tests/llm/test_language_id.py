@@ -1,7 +1,11 @@
+import re
+from collections import Counter
+
 import numpy as np
 
 from airmerge.llm.language_id import ProfileSpace, fit_languages
 from tests.llm.support import assert_clashing_columns_survive, prose, with_clashing_columns
+from tests.support import assert_rows
 
 LABELLED = "lang STRING, text STRING"
 
@@ -21,6 +25,31 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letters():
     assert space.profile(["Ab, 12 c!"]).tolist() == expected.tolist()
 
 
+def test_every_prediction_and_score_equals_a_plain_version(table):
+    space = ProfileSpace(dimensions=256)
+    signs = 1 - 2 * np.unpackbits(space._rotated_letters[0], axis=1).astype(int)
+
+    def profile(text):
+        spaced, total = re.sub(r"[\W\d_]+", " ", f" {text.lower()} "), np.zeros(256)
+        for ngram, count in Counter(zip(spaced[2:], spaced[1:], spaced)).items():
+            letters = [signs[0 if letter == " " else ord(letter) % 4095 + 1] for letter in ngram]
+            bound = np.prod([np.roll(letter, 8 * at) for at, letter in enumerate(letters)], axis=0)
+            total += round(count**0.5) * bound
+        return total
+
+    taught = [(lang, prose(n, 30, own)) for lang, own in SYLLABLES.items() for n in range(3)]
+    sums = {lang: sum(profile(text) for one, text in taught if one == lang) for lang in SYLLABLES}
+
+    def nearest(text):
+        own = profile(text) / np.linalg.norm(profile(text))
+        cosines = {lang: float(own @ total / np.linalg.norm(total)) for lang, total in sums.items()}
+        return text, max(cosines, key=cosines.get), max(0.0, *cosines.values())
+
+    mixed = [prose(n, 1 + n, " ".join(SYLLABLES.values())).title() for n in range(40)]
+    model = fit_languages(table(LABELLED, taught), space)
+    assert_rows(model.identify(table("text STRING", zip(mixed))), list(map(nearest, mixed)))
+
+
 def test_unseen_texts_are_identified(table):
     def texts(seeds, n_words):
         rows = [(lang, prose(n, n_words, SYLLABLES[lang])) for lang in SYLLABLES for n in seeds]

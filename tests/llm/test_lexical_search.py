@@ -45,7 +45,9 @@ def test_the_sparse_table_gives_every_range_maximum():
 @pytest.mark.parametrize("levels", [1, 3, 10**6])
 def test_few_documents_are_scored_even_among_ties(levels):
     chance, size = np.random.default_rng(levels), 5000
-    impacts = chance.integers(1, levels + 1, (3, size)) * (chance.random((3, size)) < [[1], [0.3], [0.02]])
+    impacts = chance.integers(1, levels + 1, (3, size)) * (
+        chance.random((3, size)) < [[1], [0.3], [0.02]]
+    )
     lists, docs = impacts.nonzero()
     names = np.column_stack([np.arange(size), np.zeros(size, int)])
     shard = Shard(names, np.searchsorted(lists, range(4)), docs, impacts[lists, docs])
@@ -62,7 +64,9 @@ def test_hits_equal_those_of_scoring_everything(table):
     docs += [(None, "Éa ÉA_tane-RI 中文"), (2**63 - 1, "Éa ÉA_tane-RI 中文"), (1000, None), (1001, "")]
     docs += [(1002, "?!"), (1003, prose(0, 50_000) + " needle"), docs[0], docs[0]]
     queries = [(n, prose(n, n)) for n in range(25)]
-    queries += [(None, "éa Éa 中文"), (30, None), (31, "unheard"), (32, "NEEDLE"), (32, "ta ta ta ne")]
+    queries += [
+        (None, "éa Éa 中文"), (30, None), (31, "unheard"), (32, "NEEDLE"), (32, "ta ta ta ne")
+    ]
     index = LexicalIndex.build(with_clashing_columns(table(DOCUMENTS, docs), "term").repartition(7))
     asked = with_clashing_columns(table(QUERIES, queries), "query", "score", "doc_id")
     assert_rows(index.search(asked), list(ranked(docs, queries, 20)))

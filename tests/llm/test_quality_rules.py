@@ -1,10 +1,13 @@
+import math
 import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from airmerge.llm.isolation_forest import IsolationForest
-from airmerge.llm.quality_rules import fit_quality_rules, rule_statistics
+from airmerge.llm.labels import best_ceiling
+from airmerge.llm.quality_rules import QualityRules, fit_quality_rules, rule_statistics
 from tests.llm.support import (
     DOCUMENTS,
     assert_clashing_columns_survive,
@@ -54,6 +57,43 @@ def test_outliers_are_isolated_sooner():
     assert np.allclose(IsolationForest.grow(np.ones((9, 2))).scores(points), 0.5)
 
 
+def test_scores_follow_from_walking_each_tree_with_its_points():
+    points = np.random.default_rng(1).integers(5, size=(40, 3)).astype(float)
+    forest = IsolationForest.grow(points, n_trees=7)
+
+    def unsplit_depth(size):
+        return 2 * sum(1 / n for n in range(1, size)) - 2 * (size - 1) / size
+
+    def path_length(tree, point, node=1, held=points):
+        feature, split = forest.features[tree, node], forest.splits[tree, node]
+        if split == math.inf:
+            return unsplit_depth(len(held))
+        side = point[feature] > split
+        return 1 + path_length(
+            tree, point, 2 * node + side, held[(held[:, feature] > split) == side]
+        )
+
+    tried = np.vstack([points, points * 3 - 4])
+    means = [np.mean([path_length(tree, point) for tree in range(7)]) for point in tried]
+    assert forest.scores(tried) == pytest.approx(
+        [2 ** (-mean / unsplit_depth(40)) for mean in means]
+    )
+
+
+def test_the_threshold_is_the_mildest_with_the_fewest_mistakes_and_a_tie_is_kept(table):
+    labelled = [(float(score), mark == "+") for score, mark in enumerate("++-+-+---+--")] * 2
+    limits = [score + 0.5 for score, _ in labelled]
+    best = min(limits, key=lambda at: (sum((one <= at) != good for one, good in labelled), -at))
+    assert best_ceiling(table("score DOUBLE, good BOOLEAN", labelled), "score") == best == 5.5
+
+    statistics = rule_statistics(table(DOCUMENTS, [(1, prose(1, 60))]))
+    clueless = IsolationForest.grow([])
+    verdicts = [
+        QualityRules(clueless, limit).judge(statistics).first().kept for limit in (0.5, 0.499)
+    ]
+    assert verdicts == [True, False]
+
+
 def test_the_calibrated_forest_rejects_unlabelled_junk(table):
     # The junk is prose that is corrupted on purpose.
     def text(number):

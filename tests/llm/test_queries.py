@@ -84,6 +84,9 @@ def test_piece_checksums_are_those_of_the_plain_tokenizer(result):
 def test_sixteen_shards_hold_every_text_within_a_document_of_equal_bytes(result):
     found = result(queries.balanced_shards).merge(sample("documents"), how="outer", validate="1:1")
     texts, shards = found.text.str.encode("utf-8"), found.groupby("shard")
-    assert found["size"].equals(texts.map(len) + 1) and found.text_crc32.equals(texts.map(zlib.crc32))
+    assert found["size"].equals(texts.map(len) + 1)
+    assert found.text_crc32.equals(texts.map(zlib.crc32))
     assert (abs(shards["size"].sum() - found["size"].sum() / 16) <= found["size"].max()).all()
-    assert [sorted(own) for _, own in shards.slot] == [[*range(shards.size()[n])] for n in range(16)]
+    assert [sorted(own) for _, own in shards.slot] == [
+        [*range(shards.size()[n])] for n in range(16)
+    ]

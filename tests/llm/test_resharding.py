@@ -13,7 +13,13 @@ from tests.support import rows_of, stopping_at, write_rows
 @pytest.mark.parametrize("seed", range(12))
 def test_the_flow_is_the_cheapest_of_the_greatest(seed):
     chance = random.Random(seed)
-    ends = [(SOURCE, 0), (SOURCE, 1), (2, SINK), (3, SINK), *chance.sample([*permutations(range(4), 2)], 5)]
+    ends = [
+        (SOURCE, 0),
+        (SOURCE, 1),
+        (2, SINK),
+        (3, SINK),
+        *chance.sample([*permutations(range(4), 2)], 5),
+    ]
     arcs = [Arc(*pair, chance.randint(1, 2), chance.randint(0, 6)) for pair in ends]
 
     def rating(flows):
@@ -36,14 +42,16 @@ def test_only_the_surplus_moves_and_only_a_zones_surplus_leaves_it(n_old, n_new)
     zones = chance.choices("abc", k=max(n_old, n_new))
     plan = plan_transfers(sizes, capacities, zones)
 
-    given, taken, surplus, zone_surplus = Counter(), Counter(), Counter(dict(enumerate(sizes))), Counter()
+    given, taken, zone_surplus = Counter(), Counter(), Counter()
+    surplus = Counter(dict(enumerate(sizes)))
     surplus.subtract(dict(enumerate(capacities)))
     for shard, amount in surplus.items():
         zone_surplus[zones[shard]] += amount
     for source, target, size in plan:
         given[source] += size
         taken[target] += size
-    assert [given[n] for n in range(n_old)] == sizes and all(taken[n] <= capacities[n] for n in taken)
+    assert [given[n] for n in range(n_old)] == sizes
+    assert all(taken[n] <= capacities[n] for n in taken)
     assert sum(size for a, b, size in plan if a != b) == (+surplus).total()
     assert sum(size for a, b, size in plan if zones[a] != zones[b]) == (+zone_surplus).total()
 
