@@ -205,8 +205,12 @@ def _parser() -> argparse.ArgumentParser:
     segments = job.add_mutually_exclusive_group()
     times = "lod_comparison, lod_segment_agreement: NAME:FROM:TO, in seconds of the day"
     segments.add_argument("--segments", type=_day_segment, nargs="+", help=times)
-    segments.add_argument("--segment-table", help="or Parquet: flight_id, segment, start_ts, end_ts")
-    job.add_argument("--series", action="store_const", const=True, help="and measurements, not counts")
+    segments.add_argument(
+        "--segment-table", help="or Parquet: flight_id, segment, start_ts, end_ts"
+    )
+    job.add_argument(
+        "--series", action="store_const", const=True, help="and measurements, not counts"
+    )
     job.add_argument("--field", help="model_track_evaluation: Parquet with lat, lon, alt, value")
     job.add_argument("--steps", type=float, nargs=3, help="and its steps in degrees and metres")
     job.add_argument("--instruments", nargs="+", choices=INSTRUMENTS, help="those to merge")

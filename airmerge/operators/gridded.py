@@ -16,7 +16,7 @@ GRID_TOLERANCE = 1e-3
 
 @dataclass(frozen=True)
 class Axis:
-    """Nodes lie at ``origin`` plus whole ``step``s of the column ``node``; points have ``point``."""
+    """Nodes lie at ``origin`` plus whole steps in the column ``node``; points have ``point``."""
 
     node: str
     point: str
@@ -36,7 +36,8 @@ class Axis:
         """Give the expression for a node's whole number of steps, which fails if it has none."""
         steps = self.steps(self.node)
         off_grid = f"raise_error('{self.node} = ' || {self.node} || ' is not on the grid')"
-        return f"IF(abs({steps} - rint({steps})) > {GRID_TOLERANCE}, {off_grid}, bigint(rint({steps})))"
+        is_off = f"abs({steps} - rint({steps})) > {GRID_TOLERANCE}"
+        return f"IF({is_off}, {off_grid}, bigint(rint({steps})))"
 
 
 def sample_field(points: DataFrame, nodes: DataFrame, axes: Sequence[Axis], name: str) -> DataFrame:
@@ -51,7 +52,9 @@ def sample_field(points: DataFrame, nodes: DataFrame, axes: Sequence[Axis], name
         key: f"{axis.node_number()} - getbit(_corner, {at})"
         for at, (key, axis) in enumerate(zip(cell, axes))
     }
-    values = {f"_at{one}": f"avg(nanvl(value, NULL)) FILTER (WHERE _corner = {one})" for one in corners}
+    values = {
+        f"_at{one}": f"avg(nanvl(value, NULL)) FILTER (WHERE _corner = {one})" for one in corners
+    }
     cells = (
         nodes.selectExpr("*", f"explode(sequence(0, {corners[-1]})) AS _corner")
         .groupBy(*named(**lowest))

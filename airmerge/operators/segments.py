@@ -35,7 +35,9 @@ def in_segments(rows: DataFrame, segments: Segments) -> DataFrame:
     if not isinstance(segments, DataFrame):
         return extract_segments(rows, segments)
     inside = assign_intervals(rows, _whole_buckets(segments), keys=["flight_id"])
-    return inside.withColumn("offset_s", seconds_between("start_ts", "ts")).drop("start_ts", "end_ts")
+    return inside.withColumn(
+        "offset_s", seconds_between("start_ts", "ts")
+    ).drop("start_ts", "end_ts")
 
 
 def near_segments(readings: DataFrame, segments: Segments) -> DataFrame:

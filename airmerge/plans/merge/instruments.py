@@ -79,7 +79,7 @@ def bucketed_instrument_merge(
     particle_dir: str | None = None,
     instruments: Sequence[str] = tuple(INSTRUMENTS),
 ) -> DataFrame:
-    """Save each instrument's 10 s table where it is out of date, and merge them without a shuffle."""
+    """Save each instrument's 10 s table unless up to date, and merge them without a shuffle."""
     run = CampaignRun(Campaign(spark, data_dir, particle_dir), OutputFolder(spark, output_dir))
     save_instruments(run, instruments)
     return merge_saved_instruments(run.output, instruments)

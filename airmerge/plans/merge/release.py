@@ -48,7 +48,9 @@ def publish_release(run: CampaignRun) -> DataFrame:
 
     def entries(product: Stage) -> DataFrame:
         found = _log_entries(run, product, log)
-        counts = (f"coalesce({one if one in found.columns else 0}, 0L) AS {one}" for one in _CHANGES)
+        counts = (
+            f"coalesce({one if one in found.columns else 0}, 0L) AS {one}" for one in _CHANGES
+        )
         return found.selectExpr(f"'{product.name}' AS product", "flight_id", "n_rows", *counts)
 
     rows = union_by_name(map(entries, PRODUCTS))
@@ -62,7 +64,7 @@ def campaign_release_run(
     particle_dir: str | None = None,
     lab_dir: str | None = None,
 ) -> DataFrame:
-    """Release the merges of each flight's first files, then of all, and log what the late ones did."""
+    """Release the merges of each flight's first files, then of all, and log what changed."""
     campaign = Campaign(spark, data_dir, particle_dir, lab_dir)
     output = OutputFolder(spark, output_dir)
     publish_release(CampaignRun(campaign.using(listing=first_landed(campaign.listing)), output))

@@ -129,7 +129,7 @@ def update_canisters(run: CampaignRun) -> None:
 
 
 def update_stages(run: CampaignRun) -> None:
-    """Bring every stage and CSV copy up to date, changing saved merges instead of rebuilding them."""
+    """Bring every stage and CSV copy up to date, revising the saved merges where it can."""
     run.check_inputs(STAGES)
     if run.output.table(MERGE.name).note() is not None:
         run.build_stages(MERGE.after)

@@ -58,13 +58,13 @@ def lod_segment_agreement(
     resolutions are given instead of their counts.
     """
     campaign = Campaign(spark, data_dir)
-    clock, name = materialize(campaign.track(campaign.core).select(*CLOCK_KEYS, "alt_gin")), "segment"
+    clock = materialize(campaign.track(campaign.core).select(*CLOCK_KEYS, "alt_gin"))
     if segments is None:
         level = flag_level_flight(clock).where("is_level")
         segments = materialize(sum_chains(level, ["flight_id"], {}, MIN_LEG_BUCKETS, "segment"))
         ticks, name = campaign.ticks, "leg_no"
     else:
-        ticks = campaign.ticks_near(segments)
+        ticks, name = campaign.ticks_near(segments), "segment"
     if series:
         ticks = materialize(campaign.reported(ticks))
         found = compare_resolutions(ticks, campaign.track(clock, resample_nox(ticks)), segments)

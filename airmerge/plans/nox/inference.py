@@ -43,7 +43,9 @@ def contrast_levels(samples: DataFrame, upper_level_m: float = UPPER_LEVEL_M) ->
     for side, test in {"low": "<", "high": ">="}.items():
         belongs = f"NOT screened AND alt_gin {test} {upper_level_m}"
         sums |= {f"n_{side}": f"count_if({belongs})", f"sum_{side}": f"sum(IF({belongs}, mr, 0))"}
-    flights = samples.groupBy(*keys, "flight_id").agg(*named(n_screened="count_if(screened)", **sums))
+    flights = samples.groupBy(*keys, "flight_id").agg(
+        *named(n_screened="count_if(screened)", **sums)
+    )
     totals = {f"all_{name}": f"sum({name})" for name in sums}
     mean = "try_divide(sum(sum_{0}), sum(n_{0}))".format
     mean_of_others = "try_divide(all_sum_{0} - sum_{0}, all_n_{0} - n_{0})".format

@@ -39,7 +39,9 @@ def sample_along_track(track: DataFrame, field: DataFrame, steps: Sequence[float
     """Give the ``observed`` and ``modelled`` NOx of every bucket that has NOx and a position."""
     field = materialize(field.select(*COORDINATES, "value").dropna())
     origins = field.selectExpr(*(f"coalesce(min({name}), 0)" for name in COORDINATES)).head()
-    axes = [Axis(*one) for one in zip(COORDINATES, COORDINATES.values(), origins, steps, strict=True)]
+    axes = [
+        Axis(*one) for one in zip(COORDINATES, COORDINATES.values(), origins, steps, strict=True)
+    ]
     samples = track.selectExpr(*CLOCK_KEYS, *COORDINATES.values(), "no_mr + no2_mr AS observed")
     return sample_field(samples.dropna(), field, axes, "modelled")
 

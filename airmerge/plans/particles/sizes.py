@@ -51,7 +51,9 @@ def size_common_grid(
     spark: SparkSession, data_dir: str, particle_dir: str | None = None
 ) -> DataFrame:
     """Regrid all scans onto twelve bins from 10 to 1000 nm, so that flights can be compared."""
-    return regrid_scans(Campaign(spark, data_dir, particle_dir).scans, COMMON_GRID.bins()).drop("width")
+    return regrid_scans(
+        Campaign(spark, data_dir, particle_dir).scans, COMMON_GRID.bins()
+    ).drop("width")
 
 
 def size_curve_points(

@@ -42,7 +42,7 @@ def plume_buckets(black_carbon: DataFrame, *instruments: DataFrame) -> DataFrame
 
 
 def find_plumes(black_carbon: DataFrame, *instruments: DataFrame, **aggregates: str) -> DataFrame:
-    """Give the span, size and other ``aggregates`` of each chain that is long enough for a plume."""
+    """Give the span, size and other ``aggregates`` of each chain long enough for a plume."""
     buckets = plume_buckets(black_carbon, *instruments)
     chains = describe_stretches(buckets, ["flight_id", "plume_no"], **aggregates)
     return chains.where(f"n_buckets >= {MIN_PLUME_BUCKETS}").drop("plume_no")

@@ -93,7 +93,8 @@ class CsvTree:
         Absent columns are null, of equal names the first counts, and times without a zone are UTC.
         A file with none of the columns, such as a marker or a note, gives no rows.
         """
-        positions = f"transform(array({literals(schema.names)}), name -> array_position(names, name))"
+        wanted = literals(schema.names)
+        positions = f"transform(array({wanted}), name -> array_position(names, name))"
         layouts = (
             self._headers.select("names")
             .distinct()

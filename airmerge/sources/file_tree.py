@@ -88,7 +88,9 @@ class FileTree:
         links = {f"fs.viewfs.mounttable.{view}.link.{at}": uri for at, uri in self._mounts.items()}
         # Without its inner cache, the view shares the session's connections to the store.
         reader = reader.options(**links, **{"fs.viewfs.enable.inner.cache": False})
-        rows = reader.load([f"viewfs://{view}{at}" for at in self._mounts], recursiveFileLookup=True)
+        rows = reader.load(
+            [f"viewfs://{view}{at}" for at in self._mounts], recursiveFileLookup=True
+        )
         # Spark does admit a few hidden names, such as _a=1, and those would be read twice.
         return rows.where("NOT _metadata.file_path RLIKE '/[_.]'").selectExpr(
             "*",
@@ -105,7 +107,8 @@ class FileTree:
 def path_in_tree(file: str) -> str:
     """Give the expression for the relative path of a ``file`` from :meth:`FileTree.scan`."""
     mount, below = (f"regexp_extract({file}, {_MOUNTED}, {group})" for group in (1, 2))
-    return f"trim(LEADING '/' FROM string(unhex({mount})) || url_decode(replace({below}, '+', '%2B')))"
+    path = f"string(unhex({mount})) || url_decode(replace({below}, '+', '%2B'))"
+    return f"trim(LEADING '/' FROM {path})"
 
 
 def fingerprint(files: DataFrame) -> dict:

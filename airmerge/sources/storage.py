@@ -73,7 +73,9 @@ class Location:
     def entries(self) -> list[Entry]:
         """Describe what lies directly in this folder."""
         return [
-            Entry(one.getPath().getName(), one.isDirectory(), one.getLen(), one.getModificationTime())
+            Entry(
+                one.getPath().getName(), one.isDirectory(), one.getLen(), one.getModificationTime()
+            )
             for one in self._system.listStatus(self._hadoop_path)
         ]
 

@@ -81,9 +81,13 @@ class SavedTable:
         A distributed sort gives each task few folders to write, and shares out a long flight.
         """
         write = with_flight_group(rows).orderBy(*filing_order(rows)).write.partitionBy(FLIGHT_GROUP)
-        return self._read(self.versions.publish_parts(write.parquet, folders, **_details(rows, note)))
+        return self._read(
+            self.versions.publish_parts(write.parquet, folders, **_details(rows, note))
+        )
 
-    def replace_flights(self, flights: DataFrame, rows: DataFrame, note: dict | None = None) -> None:
+    def replace_flights(
+        self, flights: DataFrame, rows: DataFrame, note: dict | None = None
+    ) -> None:
         """Put the ``flights``' share of ``rows`` in place of what is saved of them, in one step.
 
         Only those flights' groups are read and written. Null is a flight like any other. A table

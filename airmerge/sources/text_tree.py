@@ -28,7 +28,9 @@ class TextTree:
 
     def __init__(self, tree: FileTree):
         self.files = tree.files
-        self._rows = scratch_table(tree.scan(tree.spark.read.format("text").option("lineSep", "\n")))
+        self._rows = scratch_table(
+            tree.scan(tree.spark.read.format("text").option("lineSep", "\n"))
+        )
         sizes = self._rows.groupBy(*_SPLIT).agg(
             *named(_first="min(place)", _lines="count(*)", _bytes="sum(octet_length(value) + 1)")
         )
@@ -58,7 +60,8 @@ class TextTree:
         return placed.selectExpr("*", "place - _first + _before + 1 AS line_no")
 
     def _lines(self, rows: DataFrame) -> DataFrame:
-        bare = r"IF(endswith(text, '\r') AND line_no != _unended, left(text, length(text) - 1), text)"
+        ends_in_crlf = r"endswith(text, '\r') AND line_no != _unended"
+        bare = f"IF({ends_in_crlf}, left(text, length(text) - 1), text)"
         texts = self._numbered(rows).selectExpr("*", "make_valid_utf8(value) AS text")
         return texts.selectExpr("path", "line_no", f"{bare} AS line")
 

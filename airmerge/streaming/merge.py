@@ -3,8 +3,8 @@
 No manifest is known beforehand: a later row can supersede a file, calibrate it, or move a landing.
 So every row goes into a journal, with an index of which file has rows in which hour of a flight.
 After each batch, the index tells for the flights that it touched what each hour is made of, before
-the batch and after it. The hours that differ are merged again, by the batch job's own steps. A batch
-thus writes only what it brought, and reads only its own flights' part of the journal.
+the batch and after it. The hours that differ are merged again, by the batch job's own steps. A
+batch thus writes only what it brought, and reads only its own flights' part of the journal.
 """
 
 from __future__ import annotations
@@ -65,12 +65,15 @@ _CHANNELS = (
 )
 _FLIGHT_HOUR = ["flight_id", "hour"]
 
-# The journal's tables. Hours are numbered from the epoch. ``labels`` lists every hour that a label's
-# lines have ever been dated to, and ``stale`` the hours that each batch changed.
+# The journal's tables. Hours are numbered from the epoch. ``labels`` lists every hour that a
+# label's lines have ever been dated to, and ``stale`` the hours that each batch changed.
 _TABLES = {
     **{name: RAW_TABLES[name] for name in MERGE_INPUTS},
     "particle_files": ", ".join(
-        ["flight_id STRING, ts TIMESTAMP", *(f"{n} DOUBLE" for n in ("seconds", *_PARTICLE_CHANNELS))]
+        [
+            "flight_id STRING, ts TIMESTAMP",
+            *(f"{n} DOUBLE" for n in ("seconds", *_PARTICLE_CHANNELS)),
+        ]
     ),
     "index": (
         "source STRING, file_id BIGINT, flight_id STRING, hour BIGINT, n_rows BIGINT,"

@@ -84,7 +84,10 @@ def test_jobs_give_the_same_on_a_mounted_store(spark, awkward_dir, tmp_path, sto
 
 def test_files_in_many_splits_share_their_header_and_line_numbers(spark, table, tmp_path):
     body = [f"{n},{n / 4},{-n}" if n % 50 else "" for n in range(1, 900)]
-    blocks = ["\n".join(["header", *(f"{n},{n + 1},{n * k + 2}" for n in range(k))]) for k in (300, 320, 310)]
+    blocks = [
+        "\n".join(["header", *(f"{n},{n + 1},{n * k + 2}" for n in range(k))])
+        for k in (300, 320, 310)
+    ]
     files = {
         "AMS.csv": "\r\n".join(["so4_k2,secs,org_k1", *body]) + "\r",
         "SP2_K1.csv": "\n".join(["n_bc,other,secs_bc", *body]) + "\n",
@@ -114,7 +117,9 @@ def test_quotes_and_line_breaks_of_laboratory_notes(spark, tmp_path):
         "windows.csv": '"flight","comments"\r\n\r\nK4,"a,\r\n""b"""\r\nK5\r\n',
     }
     found = read_lab_folder(spark, lay_out(tmp_path, files)).select("flight", "comments")
-    notes = {"K1": "a\r\nb\rc\n", "K2": '5" bottle', "#3": " padded \\ ", "K4": 'a,\n"b"', "K5": None}
+    notes = {
+        "K1": "a\r\nb\rc\n", "K2": '5" bottle', "#3": " padded \\ ", "K4": 'a,\n"b"', "K5": None
+    }
     assert_rows(found, list(notes.items()))
 
 

@@ -49,7 +49,9 @@ def product_limit(ticks, shares):
 
     def at_most(x):
         above = {v for v in detected if v > x}
-        return math.prod(1 - detected.count(v) / sum(level <= v for level, _ in ticks) for v in above)
+        return math.prod(
+            1 - detected.count(v) / sum(level <= v for level, _ in ticks) for v in above
+        )
 
     unresolved = float(at_most(-math.inf))
     quantiles = [
@@ -69,8 +71,12 @@ def test_censored_quantiles_equal_the_product_limit_across_ranges(table):
     }
     rows = [(name, *tick) for name, ticks in groups.items() for tick in ticks]
     shares = {"p25": 0.25, "p50": 0.5, "p95": 0.95}
-    found = censored_quantiles(table("k STRING, level DOUBLE, detected BOOLEAN", rows), ["k"], shares)
-    assert_rows(found, [(name, *product_limit(own, shares.values())) for name, own in groups.items()])
+    found = censored_quantiles(
+        table("k STRING, level DOUBLE, detected BOOLEAN", rows), ["k"], shares
+    )
+    assert_rows(
+        found, [(name, *product_limit(own, shares.values())) for name, own in groups.items()]
+    )
 
 
 def test_the_error_of_a_contrast_is_that_of_leaving_each_flight_out(table):
@@ -81,13 +87,17 @@ def test_the_error_of_a_contrast_is_that_of_leaving_each_flight_out(table):
 
     def difference(without=None):
         kept = [sample for name, own in flights.items() if name != without for sample in own]
-        return fmean(mr for alt, mr in kept if alt >= 1e4) - fmean(mr for alt, mr in kept if alt < 1e4)
+        return fmean(mr for alt, mr in kept if alt >= 1e4) - fmean(
+            mr for alt, mr in kept if alt < 1e4
+        )
 
     replicates = [difference(name) for name in flights]
     error = math.sqrt(5 / 6 * sum((one - fmean(replicates)) ** 2 for one in replicates))
     rows = [("A", "no", name, *sample, False) for name, own in flights.items() for sample in own]
     rows += [("A", "no", "smoky", 9e3, 99.0, True), ("B", "no", "smoky", 9e3, 99.0, True)]
-    rows += [("C", "no", name, alt, alt, False) for name, alt in [("a", 9e3), ("b", 9e3), ("b", 1e4)]]
+    rows += [
+        ("C", "no", name, alt, alt, False) for name, alt in [("a", 9e3), ("b", 9e3), ("b", 1e4)]
+    ]
     schema = "region STRING, species STRING, flight_id STRING, alt_gin DOUBLE, mr DOUBLE"
     found = contrast_levels(table(f"{schema}, screened BOOLEAN", rows))
     assert_rows(
@@ -100,7 +110,9 @@ def test_smoke_and_stratospheric_air_are_screened_out_once(table):
     air = [(0, 400.0, 5.0), (10, 400.0, None), (20, 400.0, 5.0), (30, 50.0, 5.0), (40, 300.0, 5.0)]
     samples = [("k1", at(seconds), *channels) for seconds, *channels in air]
     samples.append(("k2", at(30), None, None))
-    plumes = table("flight_id STRING, start_ts TIMESTAMP, end_ts TIMESTAMP", [("k1", at(20), at(30))])
+    plumes = table(
+        "flight_id STRING, start_ts TIMESTAMP, end_ts TIMESTAMP", [("k1", at(20), at(30))]
+    )
     rows = table("flight_id STRING, ts TIMESTAMP, o3_teco DOUBLE, rh_liq DOUBLE", samples)
     verdicts = [True, False, True, True, False, False]
     assert_rows(screen_samples(rows, plumes), [(*row, one) for row, one in zip(samples, verdicts)])

@@ -109,7 +109,9 @@ def test_a_small_batch_writes_the_same_however_long_the_history(deliver, output,
     for hour in range(1, 4):
         found = deliver(core_readings=[altitude(1, 3600 * hour, 2.0)])
         kept = open_journal(output)
-        written = [kept.last(name).count() for name in ("core_readings", "index", "stale", "labels")]
+        written = [
+            kept.last(name).count() for name in ("core_readings", "index", "stale", "labels")
+        ]
         assert written == [1, 1, 1, 0]
         assert len({path.rpartition("/")[0] for path in kept.table("index").inputFiles()}) == 2
     assert_rows(found.groupBy("alt_gin").count(), [(1.0, 39), (2.0, 3)])

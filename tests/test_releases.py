@@ -36,7 +36,9 @@ def test_replacing_flights_reads_and_writes_only_their_groups(spark, table, tmp_
     content = other.read_bytes()
     other.write_text("deliberately corrupted for this test")
     flights = table("flight_id STRING", [("k101",), ("k301",), ("k401",), (None,)])
-    saved.replace_flights(flights, table(VALUES, [("k101", 6), ("k102", 0), ("k401", 7), (None, 8)]))
+    saved.replace_flights(
+        flights, table(VALUES, [("k101", 6), ("k102", 0), ("k401", 7), (None, 8)])
+    )
     export.mirror(saved)
     other.write_bytes(content)
 
@@ -71,7 +73,9 @@ def test_an_unfiled_table_becomes_filed_and_may_become_empty(spark, table, tmp_p
 
 def test_changes_are_counted_beyond_rounding(table):
     schema = "id INT, flight_id STRING, v DOUBLE"
-    old = [(1, "a", 1e6), (2, "a", 0.0), (3, "a", None), (4, "a", 1.0), (5, None, 1.0), (6, "b", 1.0)]
+    old = [
+        (1, "a", 1e6), (2, "a", 0.0), (3, "a", None), (4, "a", 1.0), (5, None, 1.0), (6, "b", 1.0)
+    ]
     new = [(1, "a", 1e6 + 1e-4), (2, "a", 2e-9), (3, "a", None), (4, "a", None), (6, "c", 1.0)]
     assert_rows(
         count_changes(table(schema, old), table(schema, new), ["id"]),
@@ -99,7 +103,9 @@ def test_a_release_replaces_only_what_changed_and_survives_stops(spark, tmp_path
     def release():
         return publish_release(CampaignRun(Campaign(spark, raw), OutputFolder(spark, out)))
 
-    assert {(row.n_rows == row.n_added, row.republished) for row in release().collect()} == {(True, True)}
+    assert {
+        (row.n_rows == row.n_added, row.republished) for row in release().collect()
+    } == {(True, True)}
     write_rows(Path(raw) / "archive_files.parquet", listing, RAW_TABLES["archive_files"])
     with stopping_at("campaign_merge_csv/", after_finishing=True):
         release()
@@ -121,7 +127,9 @@ def test_a_release_replaces_only_what_changed_and_survives_stops(spark, tmp_path
             assert {group for version, group in found if version > 1} == groups
     assert "v000002/flight_group=k1xx" in (out / "campaign_merge_csv/_CURRENT").read_text()
     published = OutputFolder(spark, out).csv("canister_merge").read()
-    assert_rows(published.select("sample_id", "alt_gin"), [(1, 20.0), (2, 11.0), (3, 11.0), (4, 30.0)])
+    assert_rows(
+        published.select("sample_id", "alt_gin"), [(1, 20.0), (2, 11.0), (3, 11.0), (4, 30.0)]
+    )
 
     before = {path: path.stat().st_mtime_ns for path in out.rglob("*")}
     assert main(["release", raw, str(out)]) == 0

@@ -90,7 +90,9 @@ def test_channels_and_reports_are_served_without_raw_readings(spark, awkward_dir
 
 
 def test_periods_are_answered_from_their_flights_folder_alone(spark, table, tmp_path):
-    ozone = {0: 99.0, 10: 1.0, 20: 2.0, 130: 10.0, 140: None, 150: 30.0, 160: 4.0, 270: 8.0, 280: 99.0}
+    ozone = {
+        0: 99.0, 10: 1.0, 20: 2.0, 130: 10.0, 140: None, 150: 30.0, 160: 4.0, 270: 8.0, 280: 99.0
+    }
     rows = [(flight, at(t), value) for flight in ("k101", "k201") for t, value in ozone.items()]
     output = OutputFolder(spark, tmp_path)
     merged = table("flight_id STRING, ts TIMESTAMP, o3_teco DOUBLE", rows)
@@ -118,11 +120,15 @@ def test_a_callers_own_segments_are_counted_and_listed(spark, table, tmp_path):
     tables = {
         "archive_files": [(2, "core.nc", "f", "core.nc", at(0))],
         "wheel_states": [(2, "f", at(seconds), True) for seconds in (0, 50)],
-        "core_readings": [(2, "f", at(seconds), "sps32", "ALT_GIN", 1.0) for seconds in (0, 10, 30)],
+        "core_readings": [
+            (2, "f", at(seconds), "sps32", "ALT_GIN", 1.0) for seconds in (0, 10, 30)
+        ],
         "nox_readings": [row for t, mr in ticks for row in no(t, mr=mr, u=1, lod=4)],
     }
     raw = write_archive(tmp_path, tables)
-    periods = [("both", "f", at(0), at(20)), ("late", "f", at(1), at(10)), ("none", "g", at(0), None)]
+    periods = [
+        ("both", "f", at(0), at(20)), ("late", "f", at(1), at(10)), ("none", "g", at(0), None)
+    ]
     segments = table(f"segment STRING, {PERIODS}", periods)
 
     def counted(own):
@@ -139,7 +145,9 @@ def test_a_callers_own_segments_are_counted_and_listed(spark, table, tmp_path):
     )
     assert main(["job", "lod_comparison", raw, str(tmp_path), "--segments", "mine:9:11"]) == 0
     listed = OutputFolder(spark, tmp_path).table("results/lod_comparison").read()
-    assert_rows(listed.select("segment", "offset_s", "mr"), [("mine", 1.0, 0.0), ("mine", 2.0, 9.0)])
+    assert_rows(
+        listed.select("segment", "offset_s", "mr"), [("mine", 1.0, 0.0), ("mine", 2.0, 9.0)]
+    )
 
 
 def test_saved_products_equal_their_jobs(spark, awkward_dir, tmp_path):

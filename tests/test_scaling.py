@@ -86,7 +86,9 @@ def test_raw_readings_are_shuffled_once_before_they_are_averaged(plan, as_if_lar
 def test_a_bloom_filter_of_bounded_size_loses_no_member(spark, monkeypatch, blocks, passing):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", blocks)
     screened = BloomFilter(spark.range(0, 200_000, 10), "id").screen(spark.range(200_000))
-    members, strangers = screened.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").head()
+    members, strangers = screened.selectExpr(
+        "count_if(id % 10 = 0)", "count_if(id % 10 > 0)"
+    ).head()
     assert members == 20_000 and strangers <= passing * 180_000
 
 
