@@ -254,17 +254,13 @@ def jaccard_components(
 @staged_result
 def _survivors(texts: DataFrame, former: DataFrame | None, *settings) -> DataFrame:
     """List the ``doc`` keys that :func:`drop_near_duplicates` keeps."""
+    leading = _leaders(texts, *settings).where("doc.id <=> leader.id")
+    firsts = leading.groupBy("leader").agg(*named(doc="min(doc)")).select("doc")
     if former is None:
-        leaders = _leaders(texts, *settings)
-    else:
-        leaders = _leaders(texts.union(stage(former.select("doc_id", "text"))), *settings)
-        present = stage(texts.selectExpr(f"{DOCUMENT_KEY} AS doc")).hint("shuffle_hash")
-        outranked = leaders.where("doc.id != leader.id").join(present, "doc", "anti")
-        leaders = leaders.join(present, "doc", "semi").join(
-            outranked.selectExpr("doc.id AS outranked"), F.expr("doc.id = outranked"), "anti"
-        )
-    firsts = leaders.where("doc.id <=> leader.id").groupBy("leader").agg(*named(doc="min(doc)"))
-    return firsts.select("doc")
+        return firsts
+    # In one join with the present texts, every document would be a candidate of its former self.
+    outranked = _leaders(former, *settings).where("doc.id != leader.id").selectExpr("doc.id AS id")
+    return firsts.join(outranked, F.expr("doc.id = id"), "anti")
 
 
 def drop_near_duplicates(
@@ -277,8 +273,8 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each component of :func:`jaccard_components`.
 
     It is the one with the least id. Ties go by a hash of the text, and a repeated row stays once.
-    ``former`` has ``doc_id`` and an earlier ``text`` of some of the documents. Those texts take
-    part in the links too, and a document also goes if its earlier text leads to a lesser id.
+    ``former`` has ``doc_id`` and an earlier ``text`` of the documents. Those texts are joined with
+    each other, and a document also goes if its earlier text leads to a lesser id.
     """
     survivors = _survivors(docs.select("doc_id", "text"), former, threshold, n_words, tile_sets)
     return unboxed(join_documents(docs, survivors).dropDuplicates(["doc"]))

@@ -197,19 +197,15 @@ def dedup_lines(
 
 
 def unabridged(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """Give ``doc_id`` and the original ``text`` of the documents that have lost lines.
+    """Give ``doc_id`` and the ``text`` that documents had before they lost any lines.
 
     An original is recognised by its id and by having the document's first line.
     """
-    marks = docs.groupBy("doc_id").agg(
-        *named(
-            whole="min(xxhash64(text))", opening=r"min(xxhash64(substring_index(text, '\n', 1)))"
-        )
-    )
-    has_opening = r"exists(split(text, '\n'), line -> xxhash64(line) = opening)"
+    opening = named(opening=r"min(xxhash64(substring_index(text, '\n', 1)))")
+    marks = stage(docs.groupBy("doc_id").agg(*opening))
     return (
         originals.select("doc_id", "text")
         .join(marks.hint("shuffle_hash"), "doc_id")
-        .where(f"xxhash64(text) != whole AND {has_opening}")
+        .where(r"exists(split(text, '\n'), line -> xxhash64(line) = opening)")
         .select("doc_id", "text")
     )

@@ -54,9 +54,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates.
 
-    The stage before strips a near copy of just the lines that show what it is. So a document that
-    lost lines is compared both as it is and as it stands in ``documents``. Null and blank texts
-    resemble nothing and stay, and a repeated row stays once.
+    The stage before strips a near copy of just the lines that show what it is. So the documents
+    are compared both as they are and as they stand in ``documents``. Null and blank texts resemble
+    nothing and stay, and a repeated row stays once.
     """
     originals = unabridged(docs, read_table(spark, sf_dir, "documents"))
     return drop_near_duplicates(docs, former=originals)

@@ -135,3 +135,11 @@ def test_the_tree_offers_similar_sets_and_prunes_the_rest():
         for other in tree.candidates(place, Fraction(4, 5))
     ]
     assert len(tree.levels) == 3 and pairs == [{17, 300}]
+
+
+def test_a_document_goes_if_either_its_present_or_its_former_text_is_a_copy(table):
+    schema, opening = "doc_id BIGINT, text STRING", prose(0, 100)
+    present = [(1, opening), (2, "tane ri"), (3, prose(3, 50)), (4, prose(3, 50)), (5, None)]
+    former = [(1, opening), (2, f"{opening}\ntane ri"), (3, prose(30, 50)), (4, prose(40, 50))]
+    kept = drop_near_duplicates(table(schema, present), former=table(schema, former))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 5]
