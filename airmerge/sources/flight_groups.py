@@ -1,7 +1,8 @@
 """How saved tables and their CSV copies are filed: in a folder per hundred flights.
 
 A folder per flight would mean very many small files. The number of groups grows with the archive,
-and a group is still a bounded amount to open or to write again for the sake of one flight.
+and no more than a hundred flights are opened or written again for the sake of one. A very long
+flight makes its group large, but fills many files, which tasks write and skip one by one.
 """
 
 from __future__ import annotations

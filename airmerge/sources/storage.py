@@ -199,6 +199,10 @@ class VersionedFolder:
             raise FileNotFoundError(f"{wanted.path} has not been written, or not to the end")
         return version
 
+    def base_parts(self) -> dict[str, int] | None:
+        """Give the parts of the latest version, or of the write that it adds to."""
+        return self.require(self.require().layers[0]).parts
+
     def publish(self, write: Callable[[str], None], **details) -> Version:
         """Call ``write`` with the path of a new version, then mark that version finished."""
         number = self.next_number()
@@ -216,7 +220,7 @@ class VersionedFolder:
         location = self.location(number)
         if replaced is not None:
             replaced = set(replaced)
-            parts = {name: at for name, at in self.require().parts.items() if name not in replaced}
+            parts = {name: at for name, at in self.base_parts().items() if name not in replaced}
         if replaced != set():
             write(location.path)
         parts |= {name: number for name in location.names() if "=" in name}
@@ -235,7 +239,7 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """List the versions and parts that the latest one no longer needs."""
         latest, unused = self.require(), []
-        parts = latest.parts or {}
+        parts = self.base_parts() or {}
         partly_needed = set(parts.values())
         for number in (n for n in self.numbers() if n < latest.number and n not in latest.layers):
             place = self.location(number)

@@ -27,6 +27,9 @@ REMOVED = "_removed"
 # This many updates are folded into one, and so are as many folds, which keeps reads short.
 UPDATES_PER_FOLD = 8
 
+# Updates may wait until they have this size, up to which Spark broadcasts them by default.
+PENDING_BYTES = 8 << 20
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a small table from Python values. It lives in the plan and needs no Python worker."""
@@ -52,9 +55,9 @@ def replacing(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
 class SavedTable:
     """A Parquet table in a :class:`VersionedFolder`.
 
-    A table that is filed by flight changes a group's folder at a time, and is always read in one
-    plain scan. In any other, ``upsert`` writes only the changed rows, which ``read`` lays over the
-    earlier ones. Every write can carry a ``note``, which becomes visible together with the rows.
+    A table that is filed by flight changes a group's folder at a time, and is read in one plain
+    scan. Small updates can also wait beside a table, where ``read`` lays them over its rows without
+    shuffling those. Every write can carry a ``note``, which becomes visible together with the rows.
     """
 
     def __init__(self, folder: Location):
@@ -93,24 +96,29 @@ class SavedTable:
         Only those flights' groups are read and written. Null is a flight like any other. A table
         that is not filed by flight yet is written again whole, and is so afterwards.
         """
+        self.settle()
         chosen = KeySet(flights, "flight_id")
         folders = None if self.versions.require().parts is None else group_folders(chosen.keys)
         others = chosen.drop(self.read(folders=folders))
         self.replace_by_flight(others.unionByName(chosen.keep(rows)), note, folders)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], note: dict | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], note: dict | None = None, defer: bool = False
+    ) -> None:
         """Insert or replace rows by their non-null ``keys``.
 
         A row whose ``_removed`` column is true deletes its key instead, unless the same changes
         also hold a new row for it. Applying the same changes twice does no harm. In a table that is
-        filed by flight, ``flight_id`` must be among the keys.
+        filed by flight, ``flight_id`` must be among the keys, and the changed groups are written
+        again. With ``defer``, as in any other table, only the changes are written, until more than
+        ``PENDING_BYTES`` are waiting.
         """
         if REMOVED not in changes.columns:
             changes = changes.selectExpr("*", f"false AS {REMOVED}")
         latest = self.versions.latest()
         if latest is None:
             self.replace(_additions(changes), note)
-        elif latest.parts is None:
+        elif defer or latest.parts is None:
             self._add_layer(latest, changes, keys, note)
         else:
             changes = materialize(changes)
@@ -119,6 +127,24 @@ class SavedTable:
             rows = untouched.unionByName(_additions(changes)).selectExpr(*_schema(latest).names)
             self.replace_by_flight(rows, note, folders)
 
+    def settle(self) -> None:
+        """Write the waiting updates into the table, which leaves its content and note as they are.
+
+        A table that is keyed by flight is filed by flight from then on, so that later updates cost
+        only the groups that they touch.
+        """
+        latest = self.versions.require()
+        if not (updates := latest.layers[1:]):
+            return
+        note = latest.details["note"]
+        if "flight_id" not in latest.details["keys"]:
+            self.replace(self.read(), note)
+        elif self.versions.base_parts() is None:
+            self.replace_by_flight(self.read(), note)
+        else:
+            folders = group_folders(self._changes(latest, updates))
+            self.replace_by_flight(self.read(folders=folders), note, folders)
+
     def read(self, version: int | None = None, folders: Sequence[str] | None = None) -> DataFrame:
         """Read the table as it is or was at a version; if it is filed, perhaps only ``folders``."""
         return self._read(self.versions.require(version), folders).drop(FLIGHT_GROUP)
@@ -149,6 +175,7 @@ class SavedTable:
     ) -> None:
         n_updates = latest.details.get("n_updates", 0) + 1
         details = {**latest.details, "note": note or {}, "keys": list(keys), "n_updates": n_updates}
+        details.pop("parts", None)
 
         def publish(rows: DataFrame, earlier: Sequence[int]) -> Version:
             return self.versions.publish(rows.write.parquet, **{**details, "earlier": earlier})
@@ -156,6 +183,9 @@ class SavedTable:
         if FLIGHT_GROUP in _schema(latest).names:
             changes = with_flight_group(changes)
         latest = publish(changes.selectExpr("*", f"{latest.number} AS _update"), latest.layers)
+        if sum(self.versions.location(n).size_bytes() for n in latest.layers[1:]) > PENDING_BYTES:
+            self.settle()
+            return
         while n_updates % UPDATES_PER_FOLD == 0:
             n_updates //= UPDATES_PER_FOLD
             kept, folded = latest.layers[:-UPDATES_PER_FOLD], latest.layers[-UPDATES_PER_FOLD:]
@@ -170,10 +200,10 @@ class SavedTable:
         reader = self.spark.read.schema(_schema(version))
         if version.parts is not None:
             return reader.parquet(*self.versions.part_paths(version, folders))
-        whole, *updates = version.layers
-        rows = reader.parquet(self.versions.location(whole).path)
+        base, *updates = version.layers
         if not updates:
-            return rows
+            return reader.parquet(version.path)
+        rows = self._read(self.versions.require(base), folders)
         changes, keys = self._changes(version, updates), version.details["keys"]
         sides = rows.join(changes, keys, "anti"), _additions(_newest(changes, keys))
         return union_by_name(side.selectExpr(*rows.columns) for side in sides)

@@ -59,7 +59,7 @@ def _update_parts(
 ) -> tuple[DataFrame, DataFrame]:
     """Save changed stretches of time, and give their flights' rows in ``parts`` and ``table``."""
     changed = materialize(changed)
-    parts.upsert(changed, CLOCK_KEYS)
+    parts.upsert(changed, CLOCK_KEYS, defer=True)
     of_flights = key_filter(changed, "flight_id")
     return of_flights(parts.read()), of_flights(table.read())
 

@@ -109,5 +109,5 @@ class LiveTable:
             # The stream's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.saved.upsert(self.to_changes(batch, self), self.keys, note)
+            self.saved.upsert(self.to_changes(batch, self), self.keys, note, defer=True)
             log.info("saved batch %d of %s", number, self.name)

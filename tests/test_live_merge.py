@@ -5,6 +5,7 @@ from itertools import count
 import pytest
 
 from airmerge.plans.campaign import Campaign
+from airmerge.sources import tables as saved_tables
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.schemas import RAW_TABLES
 from airmerge.sources.storage import Location
@@ -117,6 +118,19 @@ def test_a_small_batch_writes_the_same_however_long_the_history(deliver, output,
     assert_rows(found.groupBy("alt_gin").count(), [(1.0, 39), (2.0, 3)])
 
 
+def test_a_live_merge_that_outgrows_its_waiting_updates_is_filed_by_flight(deliver, monkeypatch):
+    monkeypatch.setattr(saved_tables, "PENDING_BYTES", 0)
+    deliver(
+        archive_files=[listed(1, "k101"), listed(2, "k201")],
+        wheel_states=[*aloft(1, 0, 9, flight="k101"), *aloft(2, 0, 9, flight="k201")],
+        core_readings=[altitude(1, 1, 10.0, "k101"), altitude(2, 1, 20.0, "k201")],
+    )
+    found = deliver(core_readings=[altitude(1, 2, 30.0, "k101")])
+    assert_rows(found.select("flight_id", "alt_gin"), [("k101", 20.0), ("k201", 20.0)])
+    groups = {path.split("/")[-2] for path in found.inputFiles()}
+    assert groups == {"flight_group=k1xx", "flight_group=k2xx"}
+
+
 def test_the_journal_compacts_small_segments_and_leaves_large_ones(spark, output, monkeypatch):
     monkeypatch.setattr(journal, "SMALL_SEGMENT_BYTES", 10_000)
     folder, folders_read = output.files("journal"), []

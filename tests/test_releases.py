@@ -11,6 +11,7 @@ from airmerge.plans.campaign import Campaign
 from airmerge.plans.merge.instruments import merge_saved_instruments, save_instruments
 from airmerge.plans.merge.release import publish_release
 from airmerge.plans.merge.stages import CampaignRun
+from airmerge.sources import tables
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.schemas import RAW_TABLES
 from tests.awkward_archive import write_archive
@@ -71,6 +72,59 @@ def test_an_unfiled_table_becomes_filed_and_may_become_empty(spark, table, tmp_p
     assert saved.read().isEmpty() and export.read().isEmpty()
 
 
+def test_deferred_updates_wait_while_small_and_then_reach_only_their_groups(
+    spark, table, tmp_path, monkeypatch, capsys
+):
+    output = OutputFolder(spark, tmp_path)
+    saved, export, keys = output.table("t"), output.csv("t"), ["flight_id"]
+    saved.replace_by_flight(table(VALUES, [("k101", 1), ("k102", 2), ("k201", 3), ("k301", 4)]))
+    saved.upsert(table(VALUES, [("k102", 5)]), keys)
+
+    def plan():
+        saved.read().explain()
+        return capsys.readouterr().out
+
+    def assert_nothing_needed_is_superseded():
+        needed = saved.read().inputFiles()
+        assert not any(f"{path}/" in file for path in saved.superseded() for file in needed)
+
+    changes = tables.replacing(table(VALUES, [("k301", 4)]), table(VALUES, [("k101", 6)]), keys)
+    saved.upsert(changes, keys, {"batch": 1}, defer=True)
+    export.mirror(saved)
+    for rows in (saved.read(), export.read()):
+        assert_rows(rows, [("k101", 6), ("k102", 5), ("k201", 3)])
+    assert max(written(tmp_path / "t", "*.parquet"))[0] == 2
+    assert "BroadcastHashJoin" in plan() and "SortMergeJoin" not in plan()
+    assert not any("k2xx" in file for file in saved.read_flight("k101").inputFiles())
+    assert_nothing_needed_is_superseded()
+
+    monkeypatch.setattr(tables, "PENDING_BYTES", 0)
+    saved.upsert(table(VALUES, [("k401", 7)]), keys, {"batch": 2}, defer=True)
+    export.mirror(saved)
+    for rows in (saved.read(), export.read()):
+        assert_rows(rows, [("k101", 6), ("k102", 5), ("k201", 3), ("k401", 7)])
+    late = {group for version, group in written(tmp_path / "t", "*.parquet") if version > 2}
+    assert late == {"k1xx", "k4xx"} and saved.note() == {"batch": 2}
+    assert "Join" not in plan() and "Exchange" not in plan()
+    assert_nothing_needed_is_superseded()
+
+
+@pytest.mark.parametrize("key", ["flight_id", "label"])
+def test_updates_that_fail_to_settle_are_kept_and_settle_later(
+    spark, table, tmp_path, monkeypatch, key
+):
+    monkeypatch.setattr(tables, "PENDING_BYTES", 0)
+    saved, schema = OutputFolder(spark, tmp_path).table("t"), f"{key} STRING, v INT"
+    saved.upsert(table(schema, [("k101", 1), ("k201", 2)]), [key], defer=True)
+    with stopping_at("t/v000003"):
+        saved.upsert(table(schema, [("k101", 3)]), [key], {"batch": 1}, defer=True)
+    assert saved.note() == {"batch": 1}
+    saved.upsert(table(schema, [("k301", 4)]), [key], defer=True)
+    assert_rows(saved.read(), [("k101", 3), ("k201", 2), ("k301", 4)])
+    latest = saved.versions.require()
+    assert latest.layers == [latest.number] and bool(latest.parts) == (key == "flight_id")
+
+
 def test_changes_are_counted_beyond_rounding(table):
     schema = "id INT, flight_id STRING, v DOUBLE"
     old = [
@@ -89,7 +143,7 @@ def test_a_release_replaces_only_what_changed_and_survives_stops(spark, tmp_path
     files += [(4, "k101", 0, 11.0), (5, "k301", 200, 30.0)]
     listing = [(n, f"core_r{n}.nc", flight, "core.nc", at(n)) for n, flight, *_ in files]
     fills = [(1, "K201", 100), (2, "K901", 0), (3, None, 0), (4, "K901", 200)]
-    tables = {
+    archive = {
         "archive_files": listing[:3],
         "wheel_states": [(n, flight, at(t + 5), True) for n, flight, t, _ in files],
         "core_readings": [(n, one, at(t + 5), "sps32", "ALT_GIN", alt) for n, one, t, alt in files],
@@ -98,7 +152,7 @@ def test_a_release_replaces_only_what_changed_and_survives_stops(spark, tmp_path
             for n, flight, t in fills
         ],
     }
-    raw, out = write_archive(tmp_path / "raw", tables), tmp_path / "out"
+    raw, out = write_archive(tmp_path / "raw", archive), tmp_path / "out"
 
     def release():
         return publish_release(CampaignRun(Campaign(spark, raw), OutputFolder(spark, out)))
