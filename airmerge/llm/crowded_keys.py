@@ -43,7 +43,8 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
         .selectExpr("key", "head", f"{tail} AS tail")
     )
     return _lookup(entries, stage(ends)).selectExpr(
-        "* EXCEPT (rest, head, tail)", "substring(rest, head + 1, length(rest) - head - tail) AS rest"
+        "* EXCEPT (rest, head, tail)",
+        "substring(rest, head + 1, length(rest) - head - tail) AS rest",
     )
 
 

@@ -151,7 +151,8 @@ class Layout(random.Random):
                 html.append(self.choice(_BLOCK_MARKUP).format(blocks[0], self._anchor()))
             else:
                 first, space, rest = blocks[0].partition(" ")
-                html.append(paragraph.format(f"<a>{first}</a>{space}{rest}" if self._odds(0.2) else blocks[0]))
+                text = f"<a>{first}</a>{space}{rest}" if self._odds(0.2) else blocks[0]
+                html.append(paragraph.format(text))
             blocks = blocks[size or 1 :]
             html.append(
                 self._some(True, advert=0.05, sidebar=0.03, form=0.02, notice=0.02, sharing=0.02)

@@ -171,7 +171,7 @@ class ShardSet:
         ).toDF("file", "split", "row_no", "size", "row")
 
     def _pieces(self, sized: DataFrame, spans: Sequence[_Span], sizes: dict) -> list[tuple]:
-        """Turn spans of bytes into ``(file, first row, last row, target)``; some may hold no row."""
+        """Turn spans of bytes into ``(file, first row, last row, target)``; some may be empty."""
         cuts = [one for one in spans if one.end - one.start < sizes[one.file]]
         whole = [(one.file, 0, sizes[one.file], one.target) for one in set(spans) - set(cuts)]
         bounds = literal_table(
