@@ -7,7 +7,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -27,6 +27,15 @@ class Entry(NamedTuple):
     modified: int
 
 
+@cache
+def _status_getter(jvm, name: str):
+    """Make a JVM function of a getter of Hadoop's ``FileStatus``, to map over a whole listing."""
+    invoke, load = jvm.java.lang.invoke, jvm.java.lang.Class.forName
+    method = load("org.apache.hadoop.fs.FileStatus").getMethod(name, None)
+    handle = invoke.MethodHandles.publicLookup().unreflect(method)
+    return invoke.MethodHandleProxies.asInterfaceInstance(load("scala.Function1"), handle)
+
+
 class Location:
     """A file or folder on any file system that the session's settings give access to."""
 
@@ -64,21 +73,23 @@ class Location:
         """List what lies directly in this folder; nothing if it does not exist."""
         if not self.exists():
             return []
-        # Joined in the JVM, the paths cross to Python in one call however many there are.
-        jvm, entries = self.spark._jvm, self._system.listStatus(self._hadoop_path)
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listed = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
-        return sorted(path.rpartition("/")[2] for path in listed.mkString("\0").split("\0") if path)
+        return sorted(path.rpartition("/")[2] for (path,) in self._listing("getPath"))
 
     def entries(self) -> list[Entry]:
         """Describe what lies directly in this folder."""
+        listing = self._listing("getPath", "isDirectory", "getLen", "getModificationTime")
         return [
-            Entry(
-                one.getPath().getName(), one.isDirectory(), one.getLen(), one.getModificationTime()
-            )
-            for one in self._system.listStatus(self._hadoop_path)
+            Entry(path.rpartition("/")[2], is_folder == "true", int(length), int(modified))
+            for path, is_folder, length, modified in listing
         ]
 
+    def _listing(self, *getters: str) -> Iterable[tuple[str, ...]]:
+        """Give some properties of each entry as text, in as many JVM calls as for a single one."""
+        jvm, statuses = self.spark._jvm, self._system.listStatus(self._hadoop_path)
+        listed = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(statuses)
+        columns = (listed.map(_status_getter(jvm, name)).mkString("\0") for name in getters)
+        return zip(*(column.split("\0") for column in columns if column), strict=True)
+
     def size_bytes(self) -> int:
         """Add up the sizes of all files here."""
         return self._system.getContentSummary(self._hadoop_path).getLength()

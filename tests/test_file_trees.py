@@ -72,6 +72,28 @@ def test_every_name_is_listed_and_read_exactly_once(spark, tmp_path, store, monk
     assert_rows(TextTree(tree).lines, lines)
 
 
+def test_a_folder_is_listed_in_a_few_calls_to_the_jvm(spark, tmp_path, store, monkeypatch):
+    lay_out(tmp_path, {f"{n}\n, é.csv": "x" * n for n in range(2000)})
+    (tmp_path / "empty").mkdir()
+    assert Location(spark, f"{store}/empty").entries() == []
+
+    client, commands = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def recording(command, *arguments, **options):
+        commands.append(command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", recording)
+    entries = Location(spark, store).entries()
+    assert 0 < sum(command.startswith("c\n") for command in commands) < 30
+    stats = {path: path.stat() for path in tmp_path.iterdir()}
+    assert sorted(entries) == sorted(
+        (path.name, path.is_dir(), stat.st_size, stat.st_mtime_ns // 10**6)
+        for path, stat in stats.items()
+    )
+
+
 def test_jobs_give_the_same_on_a_mounted_store(spark, awkward_dir, tmp_path, store):
     exports = {path: content or "" for path, _, content in awkward_tables()["particle_files"]}
     lay_out(tmp_path / "_late", exports)
