@@ -11,6 +11,9 @@ from airmerge.functions.sql import named, quoted
 # Numbers that differ by no more than this share of their size were added up in another order.
 ROUNDING = "1e-9"
 
+# Marks a change that deletes its key.
+REMOVED = "_removed"
+
 
 def _same(name: str, kind: str) -> str:
     before, after = f"old.{quoted(name)}", f"new.{quoted(name)}"
@@ -20,13 +23,33 @@ def _same(name: str, kind: str) -> str:
     return f"({before} <=> {after} OR ({close}) IS TRUE)"
 
 
+def _compared(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each key's ``old`` and ``new`` row, if any, and whether the values are ``unchanged``."""
+    unchanged = " AND ".join(_same(name, kind) for name, kind in new.dtypes)
+    return (
+        old.selectExpr(*keys, "struct(*) AS old")
+        .join(new.selectExpr(*keys, "struct(*) AS new"), list(keys), "full")
+        .selectExpr("*", f"{unchanged} AS unchanged")
+    )
+
+
+def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the rows that ``new`` adds or changes, and as ``_removed`` the keys that it lacks.
+
+    Rows match by their non-null ``keys``.
+    """
+    values = (name if name in keys else f"new.{quoted(name)}" for name in new.columns)
+    change = f"struct({', '.join(values)}, new IS NULL AS {REMOVED})"
+    # From a filter here, Catalyst would infer a constraint for every subset of the columns.
+    return _compared(old, new, keys).selectExpr(f"inline(IF(unchanged, NULL, array({change})))")
+
+
 def count_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count per flight the rows of ``new``, and those added, removed and changed since ``old``.
 
     Rows match by their non-null ``keys``. One that moved to another flight counts as removed from
     the first and added to the second.
     """
-    unchanged = " AND ".join(_same(name, kind) for name, kind in new.dtypes)
     matched = "old IS NOT NULL AND new IS NOT NULL AND old.flight_id <=> new.flight_id"
     sides = "stack(2, old.flight_id, old IS NOT NULL, false, new.flight_id, new IS NOT NULL, true)"
     counts = named(
@@ -36,9 +59,8 @@ def count_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
         n_changed="count_if(is_new AND matched AND NOT unchanged)",
     )
     return (
-        old.selectExpr(*keys, "struct(*) AS old")
-        .join(new.selectExpr(*keys, "struct(*) AS new"), list(keys), "full")
-        .selectExpr("*", f"{matched} AS matched", f"{unchanged} AS unchanged")
+        _compared(old, new, keys)
+        .selectExpr("*", f"{matched} AS matched")
         .selectExpr("matched", "unchanged", f"{sides} AS (flight_id, is_there, is_new)")
         .where("is_there")
         .groupBy("flight_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airmerge.functions.sql import named
 from airmerge.operators.changes import count_changes
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
@@ -26,10 +27,14 @@ def _log_entries(run: CampaignRun, product: Stage, log: SavedTable) -> DataFrame
         return counts.selectExpr("flight_id", "count AS n_rows", "count AS n_added")
     folders = table.versions.parts_changed_since(released[product.name])
     old, new = table.read(released[product.name], folders), table.read(folders=folders)
-    changes = count_changes(old, new, product.keys)
+    # Only some weeks of a long flight may have been opened, so sizes are carried forward.
+    changes = count_changes(old, new, product.keys).selectExpr(
+        "flight_id", "n_added - n_removed AS n_rows", *_CHANGES
+    )
     before = log.read().where(f"product = '{product.name}' AND n_rows > 0")
-    untouched = before.join(changes, before.flight_id.eqNullSafe(changes.flight_id), "anti")
-    return union_by_name([changes, untouched.select("flight_id", "n_rows")])
+    both = union_by_name([changes, before.select("flight_id", "n_rows")])
+    sums = named(**{name: f"sum({name})" for name in ("n_rows", *_CHANGES)})
+    return both.groupBy("flight_id").agg(*sums)
 
 
 def publish_release(run: CampaignRun) -> DataFrame:

@@ -10,7 +10,7 @@ from airmerge.functions.clock import floor_time
 from airmerge.functions.sql import named
 from airmerge.instruments.lab import FILL, merge_canisters
 from airmerge.instruments.manifest import Manifest
-from airmerge.operators.changes import changed_flights
+from airmerge.operators.changes import changed_flights, changed_rows
 from airmerge.operators.execution import materialize
 from airmerge.operators.intervals import overlapping_intervals
 from airmerge.operators.joins import CLOCK_KEYS, KeySet, key_filter
@@ -69,19 +69,13 @@ def affected_flights(run: CampaignRun, built_from: Mapping) -> DataFrame:
     return union_by_name(changed).distinct()
 
 
-def _revise(run: CampaignRun, stage: Stage, flights: KeySet, rows: DataFrame, origin: dict) -> None:
-    """Save the new ``rows`` of some flights, but write only where they differ from the old ones."""
-    table, rows = run.output.table(stage.name), materialize(rows)
-    saved = flights.keep(table.read_groups(flights.keys))
-    table.replace_flights(changed_flights(saved, rows, stage.keys), rows, origin)
-
-
 def update_merge(run: CampaignRun) -> DataFrame:
     """Update a saved merge for the files that have landed since, and return the affected flights.
 
-    Only those flights' readings and saved groups are read, and a group is written only if a row in
-    it changed. The merge records what it was built from and moves on in one step at the very end,
-    so an update that stops midway can simply be run again. The result equals that of a rebuild.
+    Only those flights' readings and saved groups are read. A group, or a week of a long flight, is
+    written only if a row in it changed. The merge records what it was built from and moves on in
+    one step at the very end, so an update that stops midway can simply be run again. The result
+    equals that of a rebuild.
     """
     table = run.output.table(MERGE.name)
     built_from = table.versions.require().details["note"]
@@ -99,7 +93,8 @@ def update_merge(run: CampaignRun) -> DataFrame:
             aerosol=of_affected(campaign.aerosol),
             black_carbon=of_affected(campaign.black_carbon),
         )
-        _revise(run, MERGE, affected, narrowed.merged, origin)
+        saved = affected.keep(table.read_groups(affected.keys))
+        table.upsert(changed_rows(saved, narrowed.merged, CLOCK_KEYS), CLOCK_KEYS, origin)
     return affected.keys
 
 
@@ -109,8 +104,8 @@ def update_canisters(run: CampaignRun) -> None:
     Fills match buckets by time, so the merge is read for all flights that were then in the air.
     If the laboratory's own lines changed, the stage is left to be rebuilt.
     """
-    merge, origin = run.output.table(MERGE.name), run.origin(CANISTERS)
-    built_from = run.output.table(CANISTERS.name).note()
+    merge, table = run.output.table(MERGE.name), run.output.table(CANISTERS.name)
+    built_from, origin = table.note(), run.origin(CANISTERS)
     if built_from in (None, origin) or built_from["inputs"] != origin["inputs"]:
         return
     version = built_from["stages"][MERGE.name]
@@ -125,7 +120,9 @@ def update_canisters(run: CampaignRun) -> None:
     lines = affected.keep(lines).drop("flight_id")
     clocks = campaign.manifest.flights.withColumn("start_ts", floor_time("start_ts"))
     buckets = merge.read_groups(overlapping_intervals(lines, FILL, clocks, _SPAN))
-    _revise(run, CANISTERS, affected, merge_canisters(lines, buckets), origin)
+    rows = materialize(merge_canisters(lines, buckets))
+    saved = affected.keep(table.read_groups(affected.keys))
+    table.replace_flights(changed_flights(saved, rows, CANISTERS.keys), rows, origin)
 
 
 def update_stages(run: CampaignRun) -> None:

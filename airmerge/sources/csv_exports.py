@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airmerge.functions.sql import literal, quoted
-from airmerge.sources.flight_groups import FLIGHT_GROUP, filing_order, with_flight_group
+from airmerge.sources.flight_groups import FLIGHT_GROUP, filing_order
 from airmerge.sources.storage import Location, Version, VersionedFolder, differing_parts
 from airmerge.sources.tables import SavedTable
 
@@ -74,8 +74,8 @@ class CsvExport:
             self.publish(table.read(source.number), note)
         else:
             stale = differing_parts(before["parts"], source.parts) if "parts" in before else None
-            rows = table.read(source.number, stale)
-            filed = with_flight_group(rows).sortWithinPartitions(*filing_order(rows))
+            rows, filing = table.read(source.number, stale), table.filing(source.number)
+            filed = filing.label(rows).sortWithinPartitions(*filing_order(rows))
             write, schema = _writer(filed).partitionBy(FLIGHT_GROUP).csv, rows.schema.jsonValue()
             self._announce(self.versions.publish_parts(write, stale, schema=schema, note=note))
 

@@ -2,16 +2,31 @@
 
 A folder per flight would mean very many small files. The number of groups grows with the archive,
 and no more than a hundred flights are opened or written again for the sake of one. A very long
-flight makes its group large, but fills many files, which tasks write and skip one by one.
+flight would make its group a large share of the table, so it gets a folder per week instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airmerge.functions.clock import DAY, time_cell
+from airmerge.functions.sql import literals
+
 FLIGHT_GROUP = "flight_group"
 
+# A flight with more rows than this, three weeks of buckets, outweighs a whole group of usual ones.
+LONG_FLIGHT_ROWS = 200_000
+
+# Long flights are named in query plans. Beyond this number, they stay in their groups.
+MAX_LONG_FLIGHTS = 1000
+
+# Stands before the week in a folder's name, and nowhere else in it.
+_WEEK_MARK = "_week"
+
 
 def flight_group(flight_id: str = "flight_id") -> str:
     """Give the expression for a flight's group: ``k0012xx`` for ``k001234``, ``xx`` for null.
@@ -23,17 +38,56 @@ def flight_group(flight_id: str = "flight_id") -> str:
 
 
 def with_flight_group(rows: DataFrame) -> DataFrame:
-    """Add the group that each row's flight is filed in."""
+    """Add the group that each row's flight belongs to."""
     return rows.selectExpr("*", f"{flight_group()} AS {FLIGHT_GROUP}")
 
 
-def group_folders(flights: DataFrame) -> list[str]:
-    """Name the folders that some flights are filed in."""
-    folders = flights.selectExpr(f"'{FLIGHT_GROUP}=' || {flight_group()}").distinct()
-    return sorted(name for (name,) in folders.collect())
-
-
 def filing_order(rows: DataFrame) -> list[str | Column]:
     """Order rows by group, flight and time, with which scans skip most of a group's files too."""
     times = [name for name, kind in rows.dtypes if kind == "timestamp"]
     return [FLIGHT_GROUP, "flight_id", *(times or [F.xxhash64(*rows.columns)])]
+
+
+@dataclass(frozen=True)
+class Filing:
+    """Which folder each row of a table lies in.
+
+    That is its flight's group, except for ``long_flights``. Each of those has a folder of its own,
+    or one per week since the epoch if the table has a time ``ts``.
+    """
+
+    long_flights: Sequence[str] = ()
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the column to partition the rows by."""
+        grouped = with_flight_group(rows)
+        if not self.long_flights:
+            return grouped
+        own = F.expr(f"{FLIGHT_GROUP} || '_' || lower(hex(xxhash64(flight_id)))")
+        if ("ts", "timestamp") in rows.dtypes:
+            own = F.concat_ws(_WEEK_MARK, own, time_cell("ts", 7 * DAY).cast("string"))
+        folder = F.when(F.expr(self._is_long), own).otherwise(F.col(FLIGHT_GROUP))
+        return grouped.withColumn(FLIGHT_GROUP, folder)
+
+    def folders(self, keys: DataFrame, existing: Iterable[str] = ()) -> list[str]:
+        """Name the folders for some rows' ``keys``: a ``flight_id``, and perhaps a ``ts``.
+
+        Without a ``ts``, all of a long flight's ``existing`` weeks are named.
+        """
+        names = self.label(keys).selectExpr(f"'{FLIGHT_GROUP}=' || {FLIGHT_GROUP}").distinct()
+        found = {name for (name,) in names.collect()}
+        if "ts" not in keys.columns:
+            found |= {name for name in existing if name.partition(_WEEK_MARK)[0] in found}
+        return sorted(found)
+
+    def with_long_flights_of(self, rows: DataFrame) -> Filing:
+        """Set apart the flights that are long in ``rows``, which must hold their whole groups."""
+        sizes = rows.where(f"flight_id IS NOT NULL AND NOT {self._is_long}").groupBy("flight_id")
+        long = sizes.count().where(f"count > {LONG_FLIGHT_ROWS}")
+        room = max(MAX_LONG_FLIGHTS - len(self.long_flights), 0)
+        found = long.orderBy(F.desc("count"), "flight_id").head(room)
+        return Filing([*self.long_flights, *(row.flight_id for row in found)])
+
+    @property
+    def _is_long(self) -> str:
+        return f"flight_id IN ({literals(self.long_flights)})" if self.long_flights else "false"

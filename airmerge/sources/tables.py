@@ -10,20 +10,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airmerge.functions.sql import literal
+from airmerge.operators.changes import REMOVED
 from airmerge.operators.execution import materialize
 from airmerge.operators.joins import KeySet
 from airmerge.operators.reshape import union_by_name
 from airmerge.sources.flight_groups import (
     FLIGHT_GROUP,
+    Filing,
     filing_order,
     flight_group,
-    group_folders,
     with_flight_group,
 )
 from airmerge.sources.storage import Location, Version, VersionedFolder
 
-REMOVED = "_removed"
-
 # This many updates are folded into one, and so are as many folds, which keeps reads short.
 UPDATES_PER_FOLD = 8
 
@@ -76,17 +75,18 @@ class SavedTable:
         write = rows.write.partitionBy(*partition_by).parquet
         return self._read(self.versions.publish(write, **_details(rows, note))).drop(FLIGHT_GROUP)
 
-    def replace_by_flight(
-        self, rows: DataFrame, note: dict | None = None, folders: Sequence[str] | None = None
-    ) -> DataFrame:
-        """Make ``rows`` the content of the table, or of some of its ``folders``, filed by flight.
+    def filing(self, version: int | None = None) -> Filing:
+        """Tell which folder a row belongs in, now or at a version."""
+        found = self.versions.latest() if version is None else self.versions.require(version)
+        return Filing(found.details.get("long_flights", ()) if found else ())
+
+    def replace_by_flight(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """Make ``rows`` the table's content, filed by flight, and return them as saved.
 
-        A distributed sort gives each task few folders to write, and shares out a long flight.
+        Counting the rows would compute them once more. So a flight that is not known to be long
+        stays in its group until an update has to write that again anyway.
         """
-        write = with_flight_group(rows).orderBy(*filing_order(rows)).write.partitionBy(FLIGHT_GROUP)
-        return self._read(
-            self.versions.publish_parts(write.parquet, folders, **_details(rows, note))
-        )
+        return self._read(self._file(rows, note, self.filing()))
 
     def replace_flights(
         self, flights: DataFrame, rows: DataFrame, note: dict | None = None
@@ -98,9 +98,9 @@ class SavedTable:
         """
         self.settle()
         chosen = KeySet(flights, "flight_id")
-        folders = None if self.versions.require().parts is None else group_folders(chosen.keys)
+        folders = self._folders(chosen.keys)
         others = chosen.drop(self.read(folders=folders))
-        self.replace_by_flight(others.unionByName(chosen.keep(rows)), note, folders)
+        self._refile(others.unionByName(chosen.keep(rows)), note, folders)
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], note: dict | None = None, defer: bool = False
@@ -122,10 +122,10 @@ class SavedTable:
             self._add_layer(latest, changes, keys, note)
         else:
             changes = materialize(changes)
-            folders = group_folders(changes)
+            folders = self._folders(changes.select(*keys))
             untouched = self.read(folders=folders).join(changes, list(keys), "anti")
             rows = untouched.unionByName(_additions(changes)).selectExpr(*_schema(latest).names)
-            self.replace_by_flight(rows, note, folders)
+            self._refile(rows, note, folders)
 
     def settle(self) -> None:
         """Write the waiting updates into the table, which leaves its content and note as they are.
@@ -136,14 +136,12 @@ class SavedTable:
         latest = self.versions.require()
         if not (updates := latest.layers[1:]):
             return
-        note = latest.details["note"]
-        if "flight_id" not in latest.details["keys"]:
-            self.replace(self.read(), note)
-        elif self.versions.base_parts() is None:
-            self.replace_by_flight(self.read(), note)
+        note, keys = latest.details["note"], latest.details["keys"]
+        if "flight_id" in keys:
+            folders = self._folders(self._changes(latest, updates).select(*keys))
+            self._refile(self.read(folders=folders), note, folders)
         else:
-            folders = group_folders(self._changes(latest, updates))
-            self.replace_by_flight(self.read(folders=folders), note, folders)
+            self.replace(self.read(), note)
 
     def read(self, version: int | None = None, folders: Sequence[str] | None = None) -> DataFrame:
         """Read the table as it is or was at a version; if it is filed, perhaps only ``folders``."""
@@ -156,12 +154,12 @@ class SavedTable:
 
     def read_groups(self, flights: DataFrame) -> DataFrame:
         """Read at least the rows of some flights, without so much as listing other groups."""
-        return self.read(folders=group_folders(flights))
+        return self.read(folders=self._folders(flights.select("flight_id")))
 
     def read_flight(self, flight_id: str) -> DataFrame:
         """Read one flight, opening only its folder if the table is filed by flight."""
         flight = literal_table(self.spark, [(flight_id,)], "flight_id STRING")
-        rows = self._read(self.versions.require(), group_folders(flight))
+        rows = self._read(self.versions.require(), self._folders(flight))
         if FLIGHT_GROUP in rows.columns:
             rows = rows.where(f"{FLIGHT_GROUP} = {flight_group(literal(flight_id))}")
         return rows.where(f"flight_id = {literal(flight_id)}").drop(FLIGHT_GROUP)
@@ -170,6 +168,27 @@ class SavedTable:
         """List the folders that the current content no longer needs, for a retention job."""
         return self.versions.superseded()
 
+    def _folders(self, keys: DataFrame) -> list[str] | None:
+        """Name the folders for some keys; ``None`` if the table is not filed by flight."""
+        parts = self.versions.base_parts()
+        return None if parts is None else self.filing().folders(keys, parts)
+
+    def _refile(self, rows: DataFrame, note: dict | None, folders: Sequence[str] | None) -> None:
+        """Write some folders again, or all, and move the flights that grew long out of them."""
+        self._file(rows, note, self.filing().with_long_flights_of(rows), folders)
+
+    def _file(
+        self,
+        rows: DataFrame,
+        note: dict | None,
+        filing: Filing,
+        folders: Sequence[str] | None = None,
+    ) -> Version:
+        # A distributed sort gives each task few folders to write, and shares out a large one.
+        write = filing.label(rows).orderBy(*filing_order(rows)).write.partitionBy(FLIGHT_GROUP)
+        details = {**_details(rows, note), "long_flights": list(filing.long_flights)}
+        return self.versions.publish_parts(write.parquet, folders, **details)
+
     def _add_layer(
         self, latest: Version, changes: DataFrame, keys: Sequence[str], note: dict | None
     ) -> None:
