@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -23,7 +24,6 @@ from airmerge.llm.corpus import stage, staged_result
 from airmerge.llm.curriculum import WORD_COUNT
 from airmerge.operators.joins import fits_broadcast, lookup_join
 from airmerge.operators.reshape import union_by_name
-from airmerge.session import task_count
 
 # The most turns, a power of two, and the most ids that are ever gathered into one row.
 BLOCK_TURNS = 512
@@ -120,17 +120,18 @@ def _name_prefixes(turns: DataFrame, height: int, block_turns: int) -> DataFrame
     return pieces.selectExpr("conv_id", "n_turns", "parent", "node", "inline(turns)").drop("digest")
 
 
-def _grafted(own: DataFrame, steps: DataFrame, height: int) -> DataFrame:
-    """Give rows that add up, per node, to its totals within its own trie of ``height`` levels.
+def _grafts(own: DataFrame, steps: DataFrame, height: int) -> list[DataFrame]:
+    """Give rows that add up, with a node's ``own``, to its totals in a trie of ``height`` levels.
 
     The path above a lower tree is found from any member of its top node.
     """
     if height == 1:
-        return own
+        return []
     half = height // 2
-    within_halves = _grafted(own, steps, half)
+    within_halves = _grafts(own, steps, half)
     tops = (
-        within_halves.where(f"(depth - 1) % {height} = {half}")
+        union_by_name([own, *within_halves])
+        .where(f"(depth - 1) % {height} = {half}")
         .groupBy("node", *named(trie=f"(depth - 1) DIV {height}"))
         .agg(*named(conv_id="max(conv_id)", **{name: f"sum({name})" for name in _TOTALS}))
     )
@@ -141,7 +142,7 @@ def _grafted(own: DataFrame, steps: DataFrame, height: int) -> DataFrame:
         f"depth > 0 AND (depth - 1) % {height} < {half} AND n_turns > trie * {height} + {half}"
     )
     grafts = paths.join(tops.drop("node"), ["conv_id", "trie"]).select("node", "depth", *_TOTALS)
-    return union_by_name([within_halves, stage(grafts)])
+    return [*within_halves, stage(grafts)]
 
 
 def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,16 +158,15 @@ def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _ending_digests(steps: DataFrame, run_ids: int) -> DataFrame:
-    """Hash, per node, the ids of the conversations that end there.
+def _ending_digests(ends: DataFrame, run_ids: int) -> DataFrame:
+    """Hash, per ``node``, the ids of the conversations that end there.
 
     The ids are sorted and joined into runs by all tasks. SHA-256 itself cannot be split, so a
     node's finished runs are then streamed through it, and are never held together.
     """
     ids = "concat_ws(',', CAST(sort_array(collect_list(conv_id)) AS ARRAY<STRING>))"
     return (
-        steps.where("depth = n_turns")
-        .select("node.*", "conv_id")
+        ends.select("node.*", "conv_id")
         .repartitionByRange("high", "low", "conv_id")
         .sortWithinPartitions("high", "low", "conv_id")
         .selectExpr("*", f"monotonically_increasing_id() DIV {run_ids} AS run")
@@ -180,6 +180,41 @@ def _ending_digests(steps: DataFrame, run_ids: int) -> DataFrame:
     )
 
 
+def _described(nodes: DataFrame, steps: DataFrame, grafts: DataFrame, run_ids: int) -> DataFrame:
+    """Give each node its parent, its children, its totals and the hash of what ends there.
+
+    Most nodes have one member. That is also the member of their only child, if any, so just the
+    shared nodes are looked up. Their children and members may be very many, and meet them salted.
+    """
+    shared = nodes.where("n_convs > 1")
+    look_up = partial(lookup_join, broadcast=fits_broadcast(shared), spread_by="conv_id")
+    parents = shared.selectExpr("node AS parent", "conv_id AS parent_conv_id")
+    own = look_up(nodes, parents, ["parent"]).select(
+        "*", *named(n_children="IF(n_convs = 1, 1 - n_leaves, 0)")
+    )
+    children = look_up(nodes, parents, ["parent"], "semi").selectExpr(
+        "parent AS node", "1L AS n_children"
+    )
+    ends = look_up(steps.where("depth = n_turns"), shared.where("n_ends > 1"), ["node"], "semi")
+
+    facts = ("conv_id", "depth", "parent_conv_id", "n_convs", "first_end")
+    counts = ("n_children", *_TOTALS)
+    return (
+        union_by_name([own, children, grafts])
+        .groupBy("node")
+        .agg(*(F.max(one).alias(one) for one in facts), *(F.sum(one).alias(one) for one in counts))
+        .join(_ending_digests(ends, run_ids), "node", "left")
+        .selectExpr(
+            "conv_id",
+            "depth",
+            "IF(depth > 0, coalesce(parent_conv_id, conv_id), NULL) AS parent_conv_id",
+            "n_convs",
+            *counts,
+            "coalesce(ends_sha256, sha2(coalesce(string(first_end), ''), 256)) AS ends_sha256",
+        )
+    )
+
+
 @staged_result
 def prefix_trie(
     turns: DataFrame, block_turns: int = BLOCK_TURNS, run_ids: int = RUN_IDS
@@ -201,37 +236,22 @@ def prefix_trie(
     )
 
     nodes = stage(
-        steps.groupBy("node", "parent", "depth")
-        .agg(
+        steps.groupBy("node", "parent", "depth").agg(
             *named(
                 conv_id="min(conv_id)",
                 n_convs="count(*)",
+                n_ends="count_if(depth = n_turns)",
+                first_end="min(IF(depth = n_turns, conv_id, NULL))",
                 n_leaves="bigint(max(n_turns) = depth)",
                 saved_tokens="(count(*) - 1) * max(words)",
             )
         )
-        .selectExpr("*", f"pmod(node.low, {task_count(turns.sparkSession)}) AS litter")
-    )
-    below_root = _grafted(nodes.select("node", "depth", "conv_id", *_TOTALS), steps, height)
-    for_root = below_root.where("depth = 1").select(*named(node=_ROOT), *_TOTALS)
-
-    # A node may have very many children, so they meet it in litters, and never all in one task.
-    litters = nodes.groupBy("parent", "litter").agg(*named(n_children="count(*)")).dropna()
-    parents = litters.join(
-        nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id"), "parent"
-    )
-    sums = named(**{name: f"coalesce(sum({name}), 0L)" for name in ("n_children", *_TOTALS)})
-    counts = union_by_name([below_root, for_root, litters.withColumnRenamed("parent", "node")])
-    return (
-        nodes.drop(*_TOTALS)
-        .join(parents.drop("n_children"), ["parent", "litter"], "left")
-        .join(counts.groupBy("node").agg(*sums), "node")
-        .join(_ending_digests(steps, run_ids), "node", "left")
-        .withColumn("ends_sha256", F.expr("coalesce(ends_sha256, sha2('', 256))"))
-        .select(
-            "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_TOTALS, "ends_sha256"
-        )
     )
+    own = nodes.select("node", "depth", "conv_id", *_TOTALS)
+    grafts = _grafts(own, steps, height)
+    firsts = union_by_name([own, *grafts]).where("depth = 1")
+    for_root = firsts.select(*named(node=_ROOT), *_TOTALS)
+    return _described(nodes, steps, union_by_name([*grafts, for_root]), run_ids)
 
 
 def conversation_trie(conversations: DataFrame) -> DataFrame:

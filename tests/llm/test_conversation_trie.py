@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 from airmerge.llm.conversation_trie import conversation_trie, number_turns, prefix_trie
+from airmerge.operators import joins
 from tests.llm.support import prose, with_clashing_columns, words_of
 from tests.support import assert_rows
 
@@ -69,5 +70,17 @@ def test_odd_rows(table):
     assert_rows(conversation_trie(given), list(plain_trie(rows)))
 
 
+def test_hot_nodes_when_the_shared_ones_are_too_many_to_broadcast(table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    rows = [(n, 0, "user", "good morning") for n in range(90)]
+    rows += [(n, 1, "bot", f"reply {n % 50}") for n in range(90) if n % 3]
+    assert_rows(conversation_trie(table(TURNS, rows)), list(plain_trie(rows)))
+
+
+def test_a_lone_conversation_shares_not_even_the_root(table):
+    rows = [(7, 0, "user", "anyone there")]
+    assert_rows(conversation_trie(table(TURNS, rows)), list(plain_trie(rows)))
+
+
 def test_no_rows(table):
     assert conversation_trie(table(TURNS, [])).isEmpty()
