@@ -8,11 +8,13 @@ distinct header is then resolved to positions, by which its files' fields are pi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from airmerge.functions.sql import literals, named
 from airmerge.operators.execution import materialize
 from airmerge.operators.joins import fits_broadcast, lookup_join
+from airmerge.sources.csv_splits import whole_records
 from airmerge.sources.file_tree import FileTree, path_in_tree
 from airmerge.sources.tables import scratch_table
 
@@ -21,6 +23,11 @@ MAX_COLUMNS = 5000
 # Records are first cut into this many fields. If a header has more, the files are scanned again.
 USUAL_COLUMNS = 64
 
+# One task streams a file of up to this size. A larger one is worth the shuffle that splits it.
+STREAMED_BYTES = 128 << 20
+
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "_misfit"}
+
 
 def _typed(text: str, field: StructField) -> str:
     """Convert a field's text. Empty text, NaN and what cannot be converted are null."""
@@ -35,14 +42,17 @@ def _typed(text: str, field: StructField) -> str:
 def _records(tree: FileTree, width: int) -> DataFrame:
     """Save the first ``width`` ``fields`` of every record, and how many it has ``at_most``."""
     fields = [f"_{number}" for number in range(width)]
-    reader = (
-        tree.spark.read.format("csv")
-        .schema(", ".join(f"{name} STRING" for name in [*fields, "_misfit"]))
-        .options(multiLine=True, escape='"', columnNameOfCorruptRecord="_misfit")
-    )
+    schema = ", ".join(f"{name} STRING" for name in [*fields, "_misfit"])
+    reader = tree.spark.read.format("csv").schema(schema).options(multiLine=True, **_DIALECT)
+    records = tree.scan(reader, up_to=STREAMED_BYTES).drop("split")
+    if not tree.files.where(f"length > {STREAMED_BYTES}").isEmpty():
+        by_line = tree.spark.read.format("text").option("lineSep", "\n")
+        texts = whole_records(tree.scan(by_line, above=STREAMED_BYTES))
+        parsed = F.inline(F.array(F.from_csv("text", schema, _DIALECT)))
+        records = records.unionByName(texts.select("file", "place", parsed))
     commas = "octet_length(_misfit) - octet_length(replace(_misfit, ','))"
     return scratch_table(
-        tree.scan(reader).selectExpr(
+        records.selectExpr(
             "file",
             "place",
             f"array({', '.join(fields)}) AS fields",
@@ -54,8 +64,8 @@ def _records(tree: FileTree, width: int) -> DataFrame:
 class CsvTree:
     """The files of a tree as CSV with RFC 4180 quoting. Compressed files are unpacked.
 
-    Fields may hold line breaks, so one task streams each file from start to end. In a file whose
-    lines end in CRLF, such breaks become LF. Empty lines are skipped.
+    Lines end in LF or CRLF, and empty ones are skipped. Fields may hold line breaks, which become
+    LF in a file whose lines end in CRLF. A file above ``STREAMED_BYTES`` is read by many tasks.
     """
 
     def __init__(self, tree: FileTree):
@@ -72,12 +82,12 @@ class CsvTree:
         firsts = materialize(self._rows.groupBy("file").agg(*named(place="min(place)")))
         self._is_small = fits_broadcast(firsts)
         names = r"transform(fields, name -> trim(TRAILING '\r' FROM name)) AS names"
-        headers = self._lookup(firsts.select("place"), "place")
+        headers = self._lookup(firsts, "file", "place")
         self._headers = materialize(headers.selectExpr("file", "place AS _first", names, "at_most"))
 
-    def _lookup(self, per_file: DataFrame, key: str) -> DataFrame:
+    def _lookup(self, per_file: DataFrame, *keys: str) -> DataFrame:
         return lookup_join(
-            self._rows, per_file, [key], "inner", broadcast=self._is_small, spread_by="place"
+            self._rows, per_file, keys, "inner", broadcast=self._is_small, spread_by="place"
         )
 
     def columns(self) -> list[str]:

@@ -77,8 +77,10 @@ class FileTree:
             if not entry.is_folder:
                 yield path, entry.length, entry.modified
 
-    def scan(self, reader: DataFrameReader) -> DataFrame:
-        """Read all files with one of Spark's sources, and say where each row came from.
+    def scan(
+        self, reader: DataFrameReader, above: int | None = None, up_to: int | None = None
+    ) -> DataFrame:
+        """Read all files, or those ``above`` or ``up_to`` a length, with one of Spark's sources.
 
         Adds ``file``, which :func:`path_in_tree` turns into its path, the first byte of the row's
         ``split``, and a ``place`` that rises by one from row to row of a split. How files are split
@@ -91,6 +93,10 @@ class FileTree:
         rows = reader.load(
             [f"viewfs://{view}{at}" for at in self._mounts], recursiveFileLookup=True
         )
+        if above is not None:
+            rows = rows.where(f"_metadata.file_size > {above}")
+        if up_to is not None:
+            rows = rows.where(f"_metadata.file_size <= {up_to}")
         # Spark does admit a few hidden names, such as _a=1, and those would be read twice.
         return rows.where("NOT _metadata.file_path RLIKE '/[_.]'").selectExpr(
             "*",
