@@ -45,6 +45,7 @@ from airmerge.plans.merge.stages import (
     tidy_aerosol,
     tidy_black_carbon,
 )
+from airmerge.plans.merge.stale import merge_stale_hours
 from airmerge.plans.merge.update import merge_revision_upsert
 from airmerge.plans.nox.agreement import lod_segment_agreement
 from airmerge.plans.nox.detection import (

@@ -33,7 +33,8 @@ def covering_condition(intervals: DataFrame, key: str, max_listed: int = MAX_LIS
     """Give a test of ``key`` and ``ts`` by which a Parquet scan can skip what no interval needs.
 
     Every row inside an interval ``[start_ts, end_ts]`` of its key passes, and others may. Keys that
-    are close in time share a range; with more than ``max_listed``, only the time is tested.
+    are close in time share a range, and a key's intervals in different weeks need not. With more
+    than ``max_listed`` pairs of key and week, only the time is tested.
     """
 
     def during(first: int, last: int) -> str:
@@ -41,7 +42,7 @@ def covering_condition(intervals: DataFrame, key: str, max_listed: int = MAX_LIS
 
     spans = (
         intervals.where(f"{key} IS NOT NULL AND start_ts <= end_ts")
-        .groupBy(key)
+        .groupBy(key, time_cell("start_ts", 7 * DAY))
         .agg(*named(_first="unix_micros(min(start_ts))", _last="unix_micros(max(end_ts))"))
     )
     listed = sorted(spans.select("_first", "_last", key).head(max_listed + 1))
@@ -50,7 +51,8 @@ def covering_condition(intervals: DataFrame, key: str, max_listed: int = MAX_LIS
     tests, size = [], max(math.ceil(len(listed) / SCAN_RANGES), 1)
     for start in range(0, len(listed), size):
         firsts, lasts, keys = zip(*listed[start : start + size])
-        tests.append(f"{key} IN ({literals(keys)}) AND {during(min(firsts), max(lasts))}")
+        names = literals(dict.fromkeys(keys))
+        tests.append(f"{key} IN ({names}) AND {during(min(firsts), max(lasts))}")
     return " OR ".join(tests) or "false"
 
 

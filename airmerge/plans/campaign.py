@@ -15,6 +15,7 @@ from airmerge.instruments.particles import tidy_particles
 from airmerge.instruments.sizes import usable_scans
 from airmerge.instruments.track import describe_altitude, without_test_flights
 from airmerge.operators.execution import spread
+from airmerge.operators.hours import FlightHours
 from airmerge.operators.joins import merge_instruments
 from airmerge.operators.regions import build_polygons
 from airmerge.operators.segments import Segments, near_segments
@@ -64,6 +65,11 @@ class Campaign:
             setattr(other, name, table)
         return other
 
+    def during(self, hours: FlightHours) -> Campaign:
+        """Return a campaign whose merge has only some hours, and is made from their rows alone."""
+        particles = {name: hours.keep(getattr(self, name)) for name in ("aerosol", "black_carbon")}
+        return self.using(hours=hours, manifest=self.manifest, **particles)
+
     def export_folder(self, table: str) -> str | None:
         """Name the folder of text exports that stands in for a raw table, if there is one."""
         return {"particle_files": self.particle_dir, "lab_samples": self.lab_dir}.get(table)
@@ -91,9 +97,19 @@ class Campaign:
         """The current files and each flight's airborne interval."""
         return Manifest.of(self.files, self.archive.table("wheel_states"))
 
+    @cached_property
+    def hours(self) -> FlightHours | None:
+        """The hours that readings are limited to, if any; see :meth:`during`."""
+        return None
+
+    def readings(self, table: str) -> DataFrame:
+        """Read a table's readings, superseded ones too."""
+        rows = self.archive.table(table)
+        return self.hours.keep(rows) if self.hours else rows
+
     def airborne(self, table: str) -> DataFrame:
         """Read a table's current, airborne readings."""
-        return self.manifest.airborne(self.archive.table(table))
+        return self.manifest.airborne(self.readings(table))
 
     @cached_property
     def core(self) -> DataFrame:
@@ -127,8 +143,8 @@ class Campaign:
     @cached_property
     def gas_readings(self) -> DataFrame:
         """Calibrated CO2 and CH4 at full rate."""
-        table = self.archive.table
-        return calibrated_readings(table("gas_readings"), table("gas_calibrations"), self.files)
+        calibrations = self.archive.table("gas_calibrations")
+        return calibrated_readings(self.readings("gas_readings"), calibrations, self.files)
 
     @cached_property
     def gas(self) -> DataFrame:

@@ -9,7 +9,8 @@ from airmerge.operators.changes import count_changes
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.plans.merge.stages import CANISTERS, MERGE, CampaignRun, Stage
-from airmerge.plans.merge.update import first_landed, update_stages
+from airmerge.plans.merge.stale import first_landed
+from airmerge.plans.merge.update import update_stages
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.tables import SavedTable
 

@@ -2,77 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airmerge.functions.clock import floor_time
 from airmerge.functions.sql import named
 from airmerge.instruments.lab import FILL, merge_canisters
-from airmerge.instruments.manifest import Manifest
 from airmerge.operators.changes import changed_flights, changed_rows
 from airmerge.operators.execution import materialize
+from airmerge.operators.hours import FLIGHT_HOUR, FlightHours
 from airmerge.operators.intervals import overlapping_intervals
-from airmerge.operators.joins import CLOCK_KEYS, KeySet, key_filter
+from airmerge.operators.joins import CLOCK_KEYS, KeySet
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
-from airmerge.plans.merge.stages import (
-    AEROSOL,
-    BLACK_CARBON,
-    CANISTERS,
-    MANIFEST,
-    MERGE,
-    STAGES,
-    CampaignRun,
-    Stage,
-)
-from airmerge.sources.archive import Archive, table_fingerprint
+from airmerge.plans.merge.stages import CANISTERS, MANIFEST, MERGE, STAGES, CampaignRun
+from airmerge.plans.merge.stale import first_landed, has_only_grown, stale_hours
 from airmerge.sources.output import OutputFolder
 
-_READINGS = ("core_readings", "nox_readings", "gas_readings")
 _SPAN = ("start_ts", "end_ts")
 
 
-def _has_only_grown(archive: Archive, name: str, then: Mapping) -> bool:
-    return table_fingerprint(archive.location(name), then["newest"]) == then
-
-
-def affected_flights(run: CampaignRun, built_from: Mapping) -> DataFrame:
-    """Find the flights whose merged rows may differ from those of the origin ``built_from``.
-
-    A flight is affected if its files or airborne interval changed, if it has readings in a file
-    that became or ceased to be current, if readings or calibrations landed late, or if its particle
-    means changed. The last happens when another flight's new take-off day moves mislabelled
-    readings into or out of it. If a part of a raw table was rewritten or removed, there is no
-    telling what it held, and every flight is affected.
-    """
-    archive, inputs = run.campaign.archive, built_from["inputs"]
-
-    def then_and_now(stage: Stage) -> tuple[DataFrame, DataFrame]:
-        saved = run.output.table(stage.name)
-        return saved.read(built_from["stages"][stage.name]), saved.read()
-
-    manifests = then_and_now(MANIFEST)
-    if not all(_has_only_grown(archive, name, then) for name, then in inputs.items()):
-        return union_by_name(manifests).select("flight_id").distinct()
-
-    late = {name: archive.landed_after(name, then["newest"]) for name, then in inputs.items()}
-    switched = union_by_name(manifests).groupBy("file_id").count().where("count = 1")
-    in_touched_files = key_filter(union_by_name([switched, late["gas_calibrations"]]), "file_id")
-    contents = (archive.table(name).select("file_id", "flight_id") for name in _READINGS)
-    changed = [
-        in_touched_files(union_by_name(contents).distinct()).select("flight_id"),
-        *(late[name].select("flight_id") for name in _READINGS),
-        changed_flights(*manifests, MANIFEST.keys),
-        *(changed_flights(*then_and_now(stage), stage.keys) for stage in (AEROSOL, BLACK_CARBON)),
-    ]
-    return union_by_name(changed).distinct()
-
-
 def update_merge(run: CampaignRun) -> DataFrame:
     """Update a saved merge for the files that have landed since, and return the affected flights.
 
-    Only those flights' readings and saved groups are read. A group, or a week of a long flight, is
+    Only their stale hours are merged again. If a part of a raw table was rewritten or removed,
+    there is no telling what it held, and all hours are. A group, or a week of a long flight, is
     written only if a row in it changed. The merge records what it was built from and moves on in
     one step at the very end, so an update that stops midway can simply be run again. The result
     equals that of a rebuild.
@@ -85,17 +38,15 @@ def update_merge(run: CampaignRun) -> DataFrame:
     campaign = run.saved(*MERGE.after)
 
     with campaign.archive.naming_failed_reads():
-        affected = KeySet(affected_flights(run, built_from), "flight_id")
-        of_affected = key_filter(affected.keys, "flight_id")
-        narrowed = campaign.using(
-            manifest=Manifest(campaign.files, of_affected(campaign.manifest.flights)),
-            gas_readings=of_affected(campaign.gas_readings),
-            aerosol=of_affected(campaign.aerosol),
-            black_carbon=of_affected(campaign.black_carbon),
-        )
-        saved = affected.keep(table.read_groups(affected.keys))
-        table.upsert(changed_rows(saved, narrowed.merged, CLOCK_KEYS), CLOCK_KEYS, origin)
-    return affected.keys
+        if has_only_grown(campaign.archive, built_from):
+            affected = materialize(stale_hours(run, built_from).select(FLIGHT_HOUR).distinct())
+            stale = FlightHours(affected)
+            saved, campaign = table.read_hours(stale), campaign.during(stale)
+        else:
+            saved = table.read()
+            affected = union_by_name([saved, campaign.files.rows])
+        table.upsert(changed_rows(saved, campaign.merged, CLOCK_KEYS), CLOCK_KEYS, origin)
+    return affected.select("flight_id").distinct()
 
 
 def update_canisters(run: CampaignRun) -> None:
@@ -136,12 +87,6 @@ def update_stages(run: CampaignRun) -> None:
     run.run()
 
 
-def first_landed(listing: DataFrame) -> DataFrame:
-    """Keep the file of each flight and type that landed first."""
-    first = named(_file="min_by(struct(*), struct(landed_at, file_id))")
-    return listing.groupBy("flight_id", "file_type").agg(*first).select("_file.*")
-
-
 def merge_revision_upsert(
     spark: SparkSession,
     data_dir: str,

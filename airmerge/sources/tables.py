@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from airmerge.functions.sql import literal
 from airmerge.operators.changes import REMOVED
 from airmerge.operators.execution import materialize
+from airmerge.operators.hours import FlightHours
 from airmerge.operators.joins import KeySet
 from airmerge.operators.reshape import union_by_name
 from airmerge.sources.flight_groups import (
@@ -156,6 +157,10 @@ class SavedTable:
         """Read at least the rows of some flights, without so much as listing other groups."""
         return self.read(folders=self._folders(flights.select("flight_id")))
 
+    def read_hours(self, hours: FlightHours) -> DataFrame:
+        """Read the rows of some hours, opening only their groups, or weeks of a long flight."""
+        return hours.keep(self.read(folders=self._folders(hours.starts())))
+
     def read_flight(self, flight_id: str) -> DataFrame:
         """Read one flight, opening only its folder if the table is filed by flight."""
         flight = literal_table(self.spark, [(flight_id,)], "flight_id STRING")

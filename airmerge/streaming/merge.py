@@ -9,13 +9,12 @@ batch thus writes only what it brought, and reads only its own flights' part of
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmerge.functions.clock import DAY, HOUR, from_day_seconds, micros, time_cell
+from airmerge.functions.clock import DAY, HOUR, from_day_seconds, time_cell
 from airmerge.functions.sql import named
 from airmerge.instruments import nox
 from airmerge.instruments.core import MERGED_CHANNELS, resample_core
@@ -23,14 +22,8 @@ from airmerge.instruments.gas import GAS_COLUMNS, calibrated_readings, resample_
 from airmerge.instruments.manifest import CurrentFiles, Manifest, top_revisions
 from airmerge.instruments.particles import tidy_particles
 from airmerge.operators.execution import materialize
-from airmerge.operators.intervals import covering_condition
-from airmerge.operators.joins import (
-    CLOCK_KEYS,
-    fits_broadcast,
-    key_filter,
-    lookup_join,
-    merge_instruments,
-)
+from airmerge.operators.hours import FLIGHT_HOUR, FlightHours
+from airmerge.operators.joins import CLOCK_KEYS, fits_broadcast, key_filter, merge_instruments
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
 from airmerge.session import concurrently
@@ -63,7 +56,6 @@ _CHANNELS = (
     *GAS_COLUMNS,
     *_PARTICLE_CHANNELS,
 )
-_FLIGHT_HOUR = ["flight_id", "hour"]
 
 # The journal's tables. Hours are numbered from the epoch. ``labels`` lists every hour that a
 # label's lines have ever been dated to, and ``stale`` the hours that each batch changed.
@@ -189,7 +181,7 @@ def _take_stock(journal: Journal, batch: DataFrame) -> None:
 
     dated = changed.where("label IS NOT NULL")
     clocks = key_filter(dated, "hour")(journal.table("index").where("source = 'core_readings'"))
-    stale = union_by_name([changed, clocks]).select(_FLIGHT_HOUR).dropna().distinct()
+    stale = union_by_name([changed, clocks]).select(FLIGHT_HOUR).dropna().distinct()
     saves = [
         lambda: journal.save("labels", dated.select("hour", "label", "label_hour")),
         lambda: journal.save("stale", stale),
@@ -197,22 +189,6 @@ def _take_stock(journal: Journal, batch: DataFrame) -> None:
     concurrently(journal.spark, saves)
 
 
-def _hour_filter(hours: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Make a function that keeps the rows of some hours of flights, and lets scans skip others."""
-    ends = named(
-        start_ts=f"timestamp_seconds(hour * {HOUR})",
-        end_ts=f"timestamp_micros((hour + 1) * {micros(HOUR)}L - 1)",
-    )
-    is_near = covering_condition(hours.select("flight_id", *ends), "flight_id")
-    is_small = fits_broadcast(hours)
-
-    def keep(rows: DataFrame) -> DataFrame:
-        near = rows.where(is_near).withColumn("hour", time_cell("ts", HOUR))
-        return lookup_join(near, hours, _FLIGHT_HOUR, "semi", broadcast=is_small).drop("hour")
-
-    return keep
-
-
 def _manifest(journal: Journal, flights: DataFrame) -> Manifest:
     stock = _Stock.of(journal, flights)
     files = materialize(stock.files())
@@ -226,8 +202,8 @@ def _merge_stale_hours(journal: Journal, saved: DataFrame) -> DataFrame:
     labelled = feeding.selectExpr("label AS flight_id", "label_hour AS hour").distinct()
     lookups = [
         lambda: _manifest(journal, stale.unionByName(labelled)),
-        lambda: _hour_filter(stale),
-        lambda: _hour_filter(labelled)(journal.table("particle_files")),
+        lambda: FlightHours(stale).keep,
+        lambda: FlightHours(labelled).keep(journal.table("particle_files")),
     ]
     manifest, in_stale_hours, lines = concurrently(journal.spark, lookups)
 
