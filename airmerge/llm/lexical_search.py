@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmerge.functions.sql import literal, named
@@ -23,6 +23,7 @@ from airmerge.llm.range_maxima import DOCUMENT_BITS, SHARD_DOCUMENTS, Leaders, S
 from airmerge.llm.words import cut_bytes, readable, running_total, slices, sorted_groups, text_bytes
 from airmerge.operators.execution import spread
 from airmerge.operators.reshape import union_by_name
+from airmerge.sources.storage import Location, VersionedFolder
 
 SHARD_BYTES = 6 << 20
 
@@ -86,6 +87,12 @@ def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         pa.default_memory_pool().release_unused()
 
 
+def _index_rows(docs: DataFrame, first_shard: int = 0) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
+    shard = F.expr(f"{first_shard}L + shiftleft(bigint(spark_partition_id()), 32) + shard")
+    return texts.mapInArrow(_index_shards, _ROWS).withColumn("shard", shard)
+
+
 @dataclass(frozen=True)
 class _Block:
     """Some ``queries``, each as numbers of terms and their repeats, and what it takes to score."""
@@ -125,7 +132,7 @@ class _Block:
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """An inverted index. Write ``rows`` as Parquet to keep it, and pass them here to use it again.
+    """An inverted index: built for one application, or saved and extended delivery by delivery.
 
     A row lists the ``docs`` of one ``shard`` that have a ``term``, and its ``counts`` in them. The
     shard's head row has no term, and lists all its documents' ``ids`` and numbers of terms.
@@ -140,9 +147,36 @@ class LexicalIndex:
         Only A to Z are lower-cased. A null text has no terms, and a long one is indexed whole.
         Repeated rows and null ids are documents like all others, and other columns are ignored.
         """
-        texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-        shard = F.expr("shiftleft(bigint(spark_partition_id()), 32) + shard")
-        return cls(stage(texts.mapInArrow(_index_shards, _ROWS).withColumn("shard", shard)))
+        return cls(stage(_index_rows(docs)))
+
+    @classmethod
+    def extend(cls, folder: str, docs: DataFrame, delivery: str) -> LexicalIndex:
+        """Index documents as :meth:`build` does, add them to the index in ``folder``, and open it.
+
+        Lists hold counts and not scores, so what is saved already is neither read nor written, and
+        the hits equal those of an index of all deliveries at once. A delivery counts only once it
+        is complete. One whose name is known is passed over, so a stopped job can be run again.
+        """
+        spark = docs.sparkSession
+        versions = VersionedFolder(Location(spark, folder))
+        latest = versions.latest()
+        shard_ends = dict(latest.details["shard_ends"]) if latest else {}
+
+        def write(path: str) -> None:
+            _index_rows(docs, max(shard_ends.values(), default=0)).write.parquet(path)
+            written = spark.read.schema(_ROWS).parquet(path)
+            shard_ends[delivery] = written.selectExpr("coalesce(max(shard) + 1, 0)").head()[0]
+
+        if delivery not in shard_ends:
+            versions.publish(write, shard_ends=shard_ends, earlier=latest.layers if latest else [])
+        return cls.load(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LexicalIndex:
+        """Open all deliveries that :meth:`extend` has finished in a folder."""
+        versions = VersionedFolder(Location(spark, folder))
+        paths = (versions.location(number).path for number in versions.require().layers)
+        return cls(spark.read.schema(_ROWS).parquet(*paths))
 
     @staged_result
     def search(self, queries: DataFrame, k: int = 20, block_terms: int = BLOCK_TERMS) -> DataFrame:

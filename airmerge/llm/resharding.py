@@ -99,6 +99,29 @@ class ShardSet:
         transfers = [Transfer(*one) for one in saved["transfers"]]
         return cls(spark, StructType.fromJson(saved["schema"]), saved["shards"], transfers)
 
+    def with_files(self, path: str) -> ShardSet:
+        """Add each Parquet file with rows at a path as a further shard, to be resharded.
+
+        Resharding to the former weights then fills the old shards up from the new files. If they
+        were even, none of their rows moves. The files must have the set's columns and be new to it.
+        """
+        new = self.of_files(self.spark, path)
+        wanted, found = (
+            sorted(field.simpleString() for field in one.schema) for one in (self, new)
+        )
+        if found != wanted:
+            raise ValueError(f"{path} has the columns {found}, not {wanted}")
+        if {file for own in self.shards for file in own} & {file for (file,) in new.shards}:
+            raise ValueError(f"{path} has files that are in the set already")
+        return replace(self, shards=[*self.shards, *new.shards], transfers=())
+
+    def read_shard(self, number: int) -> DataFrame:
+        """Give one shard's rows as :meth:`read` does, without opening any other shard's files."""
+        if not 0 <= number < len(self.shards):
+            raise IndexError(f"there is no shard {number} among {len(self.shards)}")
+        alone = [own if n == number else [] for n, own in enumerate(self.shards)]
+        return replace(self, shards=alone).read()
+
     def read(self) -> DataFrame:
         """Give all rows, each with its ``shard`` and its ``slot`` there, gapless from 0.
 

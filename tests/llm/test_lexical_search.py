@@ -9,7 +9,7 @@ import pytest
 from airmerge.llm.lexical_search import TERM, LexicalIndex
 from airmerge.llm.range_maxima import SHARD_DOCUMENTS, Leaders, Shard, SparseTable
 from tests.llm.support import DOCUMENTS, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, stopping_at
 
 QUERIES = "item_id BIGINT, text STRING"
 
@@ -80,6 +80,29 @@ def test_copies_beyond_one_shard_tie_by_id(spark, table):
     assert_rows(found.select("rank", "doc_id"), [(rank, rank - size) for rank in (1, 2, 3)])
 
 
+def test_a_saved_index_grows_by_deliveries_and_survives_a_stop(spark, table, tmp_path):
+    docs = [(n, prose(n % 40, 5 + n % 30)) for n in range(150)] + [(None, None), (3, prose(3, 8))]
+    queries, folder = [(n, prose(n, 6)) for n in range(8)], str(tmp_path / "index")
+
+    def deliver(name, rows):
+        return LexicalIndex.extend(folder, table(DOCUMENTS, rows).coalesce(1), name)
+
+    deliver("first", docs[::3])
+    first_files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    deliver("empty", [])
+    with stopping_at("index/"):
+        deliver("second", docs[1::3])
+    found = LexicalIndex.load(spark, folder).search(table(QUERIES, queries))
+    assert_rows(found, list(ranked(docs[::3], queries, 20)))
+
+    with stopping_at("index/", after_finishing=True):
+        deliver("second", docs[1::3])
+    deliver("second", docs[1::3])
+    found = deliver("third", docs[2::3]).search(table(QUERIES, queries))
+    assert_rows(found, list(ranked(docs, queries, 20)))
+    assert first_files == {file: file.stat().st_mtime_ns for file in first_files}
+
+
 def test_no_documents_or_no_queries(table):
     assert LexicalIndex.build(table(DOCUMENTS, [])).search(table(QUERIES, [(1, "a")])).isEmpty()
     assert LexicalIndex.build(table(DOCUMENTS, [(1, None)])).search(table(QUERIES, [])).isEmpty()

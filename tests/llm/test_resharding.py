@@ -92,6 +92,31 @@ def test_shards_become_even_and_unaffected_files_stay(spark, tmp_path):
     assert list(map(len, layout(new.reshard([1, 0, 2], size="1")))) == [401, 0, 802]
 
 
+def test_new_files_fill_the_shards_up_and_no_old_row_moves(spark, tmp_path):
+    rows = [(n, prose(n, n % 20)) for n in range(600)] + [(None, None)]
+    for name, own in {"old": rows[:400], "new/a": rows[400:450], "new/b": rows[450:]}.items():
+        write_rows(tmp_path / f"{name}.parquet", own, DOCUMENTS)
+    write_rows(tmp_path / "other.parquet", [(1,)], "doc_id BIGINT")
+    whole = ShardSet.of_files(spark, str(tmp_path / "old.parquet"))
+    old = whole.reshard([1] * 3)
+    new = old.with_files(str(tmp_path / "new")).reshard([1] * 3)
+    after = layout(new)
+
+    assert [own[: len(kept)] for kept, own in zip(old.shards, new.shards)] == old.shards
+    assert Counter(row for own in after for row in own) == Counter(rows)
+    longest = max(size_of([row]) for row in rows)
+    assert all(abs(size_of(own) - size_of(rows) / 3) <= longest for own in after)
+
+    last = new.read_shard(2)
+    assert set(rows_of(last)) == {(*row, 2, slot) for slot, row in enumerate(after[2])}
+    assert len(last.inputFiles()) == len(new.shards[2])
+    with pytest.raises(IndexError):
+        new.read_shard(3)
+    for name, problem in {"old": "in the set already", "other": "has the columns"}.items():
+        with pytest.raises(ValueError, match=problem):
+            whole.with_files(str(tmp_path / f"{name}.parquet"))
+
+
 def test_a_document_larger_than_a_share_stays_whole(spark, tmp_path):
     rows = [(1, "a"), (2, prose(0, 200_000)), (3, "b")]
     write_rows(tmp_path / "in.parquet", rows, DOCUMENTS)
