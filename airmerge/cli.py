@@ -81,7 +81,8 @@ def _release(spark: SparkSession, options: argparse.Namespace) -> None:
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
     if not (options.particle_dir or options.lab_dir):
         raise SystemExit("intake needs --particle-dir, --lab-dir or both")
-    files = take_in_exports(spark, options.output_dir, options.particle_dir, options.lab_dir)
+    folders = options.output_dir, options.particle_dir, options.lab_dir
+    files = take_in_exports(spark, *folders, options.rebuild)
     files.groupBy("instrument", "status").count().orderBy("instrument", "status").show()
 
 
@@ -181,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     live = command("follow", _follow, "keep a live table up to date", list(LIVE_JOBS))
     intake = commands.add_parser("intake", help="read export folders, and account for every file")
     intake.set_defaults(action=_intake)
+    intake.add_argument("--rebuild", action="store_true", help="read unchanged files again too")
 
     live.add_argument("inbox_dir", help="folder in which raw files land, a subfolder per table")
     for sub in (merge, update, release, report, served, compare, products, live, intake):

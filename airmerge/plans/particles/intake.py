@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from airmerge.operators.reshape import union_by_name
 from airmerge.session import concurrently
 from airmerge.sources.file_tree import FileTree
 from airmerge.sources.lab_exports import read_lab_exports
+from airmerge.sources.ledger import Ledger, Save
 from airmerge.sources.output import OutputFolder
 from airmerge.sources.particle_exports import (
     classify_files,
@@ -34,36 +34,38 @@ TIME_COLUMNS = {
     "lab_samples": FILL,
 }
 
+_PARTICLE_READERS = {
+    "aerosol": read_aerosol_exports,
+    "black_carbon": read_black_carbon_exports,
+    "size_scans": read_size_scans,
+}
+
 
-def _save_rows(output: OutputFolder, readers: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Save each table, and count per ``path`` the rows that were saved."""
+def _save_and_count(save: Save, name: str, rows: DataFrame) -> DataFrame:
+    """Save a table's rows, and count per ``path`` those that were saved."""
+    is_timed = " AND ".join(f"{column} IS NOT NULL" for column in TIME_COLUMNS[name])
+    counts = named(n_rows="count(*)", n_timed=f"count_if({is_timed})")
+    return save(name, rows).groupBy("path").agg(*counts)
 
-    def save(name: str) -> DataFrame:
-        saved = output.table(f"{INTAKE_FOLDER}/{name}").replace(readers[name]())
-        is_timed = " AND ".join(f"{column} IS NOT NULL" for column in TIME_COLUMNS[name])
-        return saved.selectExpr("path", f"{is_timed} AS is_timed")
 
-    tables = concurrently(output.location.spark, (partial(save, name) for name in readers))
-    counts = named(n_rows="count(*)", n_timed="count_if(is_timed)")
-    return union_by_name(tables).groupBy("path").agg(*counts)
+def _take_particles(tree: FileTree, save: Save) -> DataFrame:
+    texts = TextTree(tree)
 
+    def take(name: str) -> DataFrame:
+        return _save_and_count(save, name, _PARTICLE_READERS[name](texts))
 
-def _take_particles(folder: Location, output: OutputFolder) -> DataFrame:
-    texts = TextTree(FileTree(folder))
-    readers = {
-        "aerosol": partial(read_aerosol_exports, texts),
-        "black_carbon": partial(read_black_carbon_exports, texts),
-        "size_scans": partial(read_size_scans, texts),
-    }
+    counts = concurrently(tree.spark, (partial(take, name) for name in _PARTICLE_READERS))
     files = classify_files(texts.digests()).drop("file_name", "label")
-    return files.join(_save_rows(output, readers), "path", "left")
+    return files.join(union_by_name(counts), "path", "left")
 
 
-def _take_lab(folder: Location, output: OutputFolder) -> DataFrame:
-    tree = FileTree(folder)
+def _take_lab(tree: FileTree, save: Save) -> DataFrame:
     files = TextTree(tree).digests().selectExpr("*", "'LAB' AS instrument")
-    counts = _save_rows(output, {"lab_samples": partial(read_lab_exports, tree)})
-    return files.join(counts, "path", "left")
+    return files.join(_save_and_count(save, "lab_samples", read_lab_exports(tree)), "path", "left")
+
+
+# Each kind of folder, with how its files are taken in and the tables that they fill.
+_KINDS = {"particle": (_take_particles, [*_PARTICLE_READERS]), "lab": (_take_lab, ["lab_samples"])}
 
 
 def account_for_files(files: DataFrame) -> DataFrame:
@@ -93,18 +95,26 @@ def take_in_exports(
     output_dir: str,
     particle_dir: str | None = None,
     lab_dir: str | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Save the rows of every export in the given folders, and return the account of the files.
 
     The tables of ``TIME_COLUMNS`` and the account, ``files``, replace earlier ones under
     ``intake/``. Every row has its file's ``path``, and the rows of copies are saved too.
+
+    Without ``rebuild``, a later run reads only what is new or changed, as :class:`Ledger` tells. A
+    species that no export reports any longer may then keep its empty columns.
     """
     output = OutputFolder(spark, output_dir)
-    steps = [
-        partial(take, Location(spark, folder), output)
-        for take, folder in ((_take_particles, particle_dir), (_take_lab, lab_dir))
-        if folder
-    ]
+
+    def follow(kind: str, folder: str) -> DataFrame:
+        take, names = _KINDS[kind]
+        tables = {name: output.table(f"{INTAKE_FOLDER}/{name}") for name in names}
+        ledger = Ledger(output.table(f"{INTAKE_FOLDER}/{kind}_ledger"), tables)
+        return ledger.follow(FileTree(Location(spark, folder)), take, rebuild)
+
+    folders = {"particle": particle_dir, "lab": lab_dir}
+    steps = [partial(follow, kind, folder) for kind, folder in folders.items() if folder]
     if not steps:
         raise ValueError("name a folder of particle exports, of laboratory exports, or both")
     files = union_by_name(concurrently(spark, steps))

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from itertools import islice
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader
 
-from airmerge.functions.sql import literal
+from airmerge.functions.sql import literal, literals
 from airmerge.operators.reshape import union_by_name
 from airmerge.sources.storage import Entry, Location
 from airmerge.sources.tables import literal_table, scratch_table
@@ -62,6 +63,7 @@ class FileTree:
         self.spark = folder.spark
         self.uri = folder.uri()
         self._mounts = {"/x": self.uri}
+        self._choices: list[str] = []
 
         found, pages = self._list_and_mount(folder), []
         schema = "path STRING, length BIGINT, modified BIGINT"
@@ -77,6 +79,13 @@ class FileTree:
             if not entry.is_folder:
                 yield path, entry.length, entry.modified
 
+    def only(self, paths: Sequence[str]) -> FileTree:
+        """Give the tree with just some of its files. Scans of it open no others."""
+        chosen, is_listed = copy(self), f"IN ({literals(paths) or 'NULL'})"
+        chosen.files = self.files.where(f"path {is_listed}")
+        chosen._choices = [*self._choices, f"{path_in_tree('_metadata.file_path')} {is_listed}"]
+        return chosen
+
     def scan(
         self, reader: DataFrameReader, above: int | None = None, up_to: int | None = None
     ) -> DataFrame:
@@ -93,6 +102,8 @@ class FileTree:
         rows = reader.load(
             [f"viewfs://{view}{at}" for at in self._mounts], recursiveFileLookup=True
         )
+        for choice in self._choices:
+            rows = rows.where(choice)
         if above is not None:
             rows = rows.where(f"_metadata.file_size > {above}")
         if up_to is not None:

@@ -76,6 +76,19 @@ class SavedTable:
         write = rows.write.partitionBy(*partition_by).parquet
         return self._read(self.versions.publish(write, **_details(rows, note))).drop(FLIGHT_GROUP)
 
+    def replace_parts(
+        self, rows: DataFrame, by: str, folders: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Put ``rows``, in a folder per value of ``by``, in place of some ``folders`` or of all.
+
+        The other folders are neither read nor written. A column that only they or only the rows
+        have is null elsewhere, and ``by`` is not kept. The new rows are returned as saved.
+        """
+        kept = [] if folders is None else [self.read(folders=[])]
+        details = _details(union_by_name([*kept, rows.drop(by)]), None)
+        saved = self.versions.publish_parts(rows.write.partitionBy(by).parquet, folders, **details)
+        return self._read(saved, [name for name, n in saved.parts.items() if n == saved.number])
+
     def filing(self, version: int | None = None) -> Filing:
         """Tell which folder a row belongs in, now or at a version."""
         found = self.versions.latest() if version is None else self.versions.require(version)
