@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 from typing import NamedTuple
@@ -45,7 +45,11 @@ class Location:
         self._is_scratch = False
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        below = Location(self.spark, f"{self.path}/{name}")
+        # Finding a file system copies all of the session's settings.
+        if "_system" in vars(self):
+            below._system = self._system
+        return below
 
     @cached_property
     def _hadoop_path(self):
@@ -73,19 +77,28 @@ class Location:
         """List what lies directly in this folder; nothing if it does not exist."""
         if not self.exists():
             return []
-        return sorted(path.rpartition("/")[2] for (path,) in self._listing("getPath"))
+        statuses = self._system.listStatus(self._hadoop_path)
+        return sorted(path.rpartition("/")[2] for (path,) in self._described(statuses, "getPath"))
 
-    def entries(self) -> list[Entry]:
-        """Describe what lies directly in this folder."""
-        listing = self._listing("getPath", "isDirectory", "getLen", "getModificationTime")
+    def entries(self, folders: Sequence[str] = ("",)) -> list[Entry]:
+        """Describe what lies directly in this folder, or in some ``folders`` below it.
+
+        Those must be of one depth and end in ``/``. Entries are named by their path from here.
+        """
+        jvm, depth = self.spark._jvm, folders[0].count("/") + 1
+        joined = "\0".join(f"{self.path}/{folder}" for folder in folders)
+        texts = getattr(jvm, "java.util.regex.Pattern").compile("\0").split(joined)
+        paths = getattr(jvm, "org.apache.hadoop.util.StringUtils").stringToPath(texts)
+        getters = "getPath", "isDirectory", "getLen", "getModificationTime"
+        listing = self._described(self._system.listStatus(paths), *getters)
         return [
-            Entry(path.rpartition("/")[2], is_folder == "true", int(length), int(modified))
-            for path, is_folder, length, modified in listing
+            Entry("/".join(path.split("/")[-depth:]), is_folder == "true", int(length), int(time))
+            for path, is_folder, length, time in listing
         ]
 
-    def _listing(self, *getters: str) -> Iterable[tuple[str, ...]]:
+    def _described(self, statuses, *getters: str) -> Iterable[tuple[str, ...]]:
         """Give some properties of each entry as text, in as many JVM calls as for a single one."""
-        jvm, statuses = self.spark._jvm, self._system.listStatus(self._hadoop_path)
+        jvm = self.spark._jvm
         listed = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(statuses)
         columns = (listed.map(_status_getter(jvm, name)).mkString("\0") for name in getters)
         return zip(*(column.split("\0") for column in columns if column), strict=True)
