@@ -9,21 +9,32 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from copy import copy
-from itertools import islice
+from itertools import chain, islice
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from airmerge.functions.sql import literal, literals
 from airmerge.operators.reshape import union_by_name
+from airmerge.session import task_count
 from airmerge.sources.storage import Entry, Location
 from airmerge.sources.tables import literal_table, scratch_table
 
 LISTING_THREADS = 16
 
+# A thread asks for up to this many folders at once.
+FOLDERS_PER_CALL = 200
+
+# Spark counts a small file as megabytes. So a scan's tasks are joined until they have this much to
+# read, with each file counted as at least the second size.
+TASK_BYTES = 32 << 20
+LEAST_FILE_BYTES = 32 << 10
+
 # A listing is saved in pages of this many files, so that no more are held at once.
 PAGE_FILES = 100_000
 
@@ -34,20 +45,50 @@ _NO_EXPORT = re.compile(r"\..+\.crc|.*\._COPYING_", re.DOTALL)
 _MOUNTED = literal("^viewfs://[^/]+/x([0-9a-f]*)[^/]*(.*)")
 _ENDING = re.compile(r"(\.[a-z0-9]+)?\Z")
 
+_LISTING_LOCK = threading.Lock()
+
 
 def _walk(folder: Location) -> Iterator[tuple[str, Entry]]:
-    """Give every file and subfolder with its relative path, listing several folders at a time."""
-    waiting = [""]
+    """Give every file and subfolder with its relative path, listing many folders at a time."""
+    level = [""]
     with ThreadPoolExecutor(LISTING_THREADS) as pool:
-        while parents := waiting[-LISTING_THREADS:]:
-            del waiting[-LISTING_THREADS:]
-            listings = pool.map(lambda parent: (folder / parent).entries(), parents)
-            for parent, entries in zip(parents, listings):
-                for entry in entries:
+        while level:
+            below, step = [], LISTING_THREADS * FOLDERS_PER_CALL
+            for first in range(0, len(level), step):
+                parents = level[first : first + step]
+                n_calls = min(LISTING_THREADS, 1 + len(parents) // 8)
+                shares = (parents[call::n_calls] for call in range(n_calls))
+                for entry in chain.from_iterable(pool.map(folder.entries, shares)):
+                    name = entry.name.rpartition("/")[2]
                     if entry.is_folder:
-                        waiting.append(f"{parent}{entry.name}/")
-                    if not _NO_EXPORT.fullmatch(entry.name):
-                        yield parent + entry.name, entry
+                        below.append(f"{entry.name}/")
+                    if not _NO_EXPORT.fullmatch(name):
+                        yield entry.name, entry._replace(name=name)
+            level = below
+
+
+@contextmanager
+def _listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from starting a task for every folder, and from locating every file's blocks.
+
+    On a local or mounted disk, Hadoop starts a process for each file that it locates in a view.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
+        "spark.sql.sources.ignoreDataLocality": True,
+    }
+    with _LISTING_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class FileTree:
@@ -64,6 +105,7 @@ class FileTree:
         self.uri = folder.uri()
         self._mounts = {"/x": self.uri}
         self._choices: list[str] = []
+        self._weight = 0
 
         found, pages = self._list_and_mount(folder), []
         schema = "path STRING, length BIGINT, modified BIGINT"
@@ -77,6 +119,7 @@ class FileTree:
                 name = f"/x{path.encode().hex()}{_ENDING.search(entry.name)[0]}"
                 self._mounts[name] = f"{self.uri}/{quote(path)}"
             if not entry.is_folder:
+                self._weight += max(entry.length, LEAST_FILE_BYTES)
                 yield path, entry.length, entry.modified
 
     def only(self, paths: Sequence[str]) -> FileTree:
@@ -99,9 +142,9 @@ class FileTree:
         links = {f"fs.viewfs.mounttable.{view}.link.{at}": uri for at, uri in self._mounts.items()}
         # Without its inner cache, the view shares the session's connections to the store.
         reader = reader.options(**links, **{"fs.viewfs.enable.inner.cache": False})
-        rows = reader.load(
-            [f"viewfs://{view}{at}" for at in self._mounts], recursiveFileLookup=True
-        )
+        roots = [f"viewfs://{view}{at}" for at in self._mounts]
+        with _listing_in_bulk(self.spark):
+            rows = reader.load(roots, recursiveFileLookup=True)
         for choice in self._choices:
             rows = rows.where(choice)
         if above is not None:
@@ -109,12 +152,13 @@ class FileTree:
         if up_to is not None:
             rows = rows.where(f"_metadata.file_size <= {up_to}")
         # Spark does admit a few hidden names, such as _a=1, and those would be read twice.
-        return rows.where("NOT _metadata.file_path RLIKE '/[_.]'").selectExpr(
+        placed = rows.where("NOT _metadata.file_path RLIKE '/[_.]'").selectExpr(
             "*",
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS place",
         )
+        return placed.coalesce(max(task_count(self.spark), self._weight // TASK_BYTES))
 
     def fingerprint(self) -> dict:
         """Summarise the listing, to notice when any file comes, goes or changes."""

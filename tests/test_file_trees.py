@@ -188,3 +188,17 @@ def test_the_intake_accounts_for_every_file_and_a_rerun_replaces_it(spark, tmp_p
     assert main([*command, f"{store}/none"]) == 0
     assert_rows(output.table("intake/files").read(), lab)
     assert output.table("intake/black_carbon").read().isEmpty()
+
+
+def test_many_small_folders_take_few_listings_and_few_tasks(spark, tmp_path, monkeypatch):
+    files = {f"day{n}/batch/{n}.csv": str(n) for n in range(300)}
+    listings, entries = [], Location.entries
+    monkeypatch.setattr(Location, "entries", lambda *given: listings.append(1) or entries(*given))
+    settings = spark.conf.getAll
+    tree = FileTree(Location(spark, lay_out(tmp_path, files)))
+    with splits_of(spark, "256k"):
+        lines = tree.scan(spark.read.format("text"))
+        assert lines.rdd.getNumPartitions() <= 3
+        assert_rows(lines.selectExpr(file_tree.path_in_tree("file"), "value"), [*files.items()])
+    assert len(listings) < 40
+    assert spark.conf.getAll == settings
