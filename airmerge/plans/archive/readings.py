@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airmerge.functions.clock import seconds_between, time_cell
 from airmerge.functions.sql import literal, literals, named
@@ -13,9 +14,10 @@ from airmerge.operators.ordered import with_neighbours
 from airmerge.operators.resample import resample
 from airmerge.operators.reshape import union_by_name
 from airmerge.plans.campaign import Campaign
+from airmerge.session import task_count
 from airmerge.sources.archive import Archive
+from airmerge.sources.flight_groups import FLIGHT_GROUP, flight_group, with_flight_group
 from airmerge.sources.output import OutputFolder
-from airmerge.sources.tables import FLIGHT_GROUP, with_flight_group
 
 LONG_TABLES = ("core_readings", "nox_readings")
 CHANNEL = ("source", "flight_id", "name")
@@ -23,6 +25,14 @@ HAS_VALUE = "value IS NOT NULL AND NOT isnan(value)"
 
 _COPIES_PER_BLOCK = 10_000
 
+# A flight's minute with more readings than this may hold a mass of copies. If there are more such
+# minutes than the second number, all are taken to.
+CROWDED_MINUTE_ROWS = 200_000
+MAX_CROWDED_MINUTES = 2000
+
+# Readings compress too well for tasks to be sized by bytes, so each sorts about this many.
+SORTED_ROWS_PER_TASK = 500_000
+
 DROPOUT_SECONDS = 10
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -64,25 +74,33 @@ def _with_fault(readings: DataFrame, manifest: Manifest) -> DataFrame:
     return _with_manifest(readings, manifest).selectExpr(*readings.columns, f"{fault} AS _fault")
 
 
-def judge_readings(readings: DataFrame, manifest: Manifest) -> DataFrame:
-    """Give every reading an ``outcome``: the first fault that it has, or else ``accepted``.
+def _in_crowded_minute(readings: DataFrame) -> Column | None:
+    """Give the test for the minutes that are crowded in some flight; ``None`` if none is."""
+    minute = F.coalesce(time_cell("ts", 60), F.lit(0))
+    sizes = readings.groupBy("flight_id", minute.alias("minute")).count()
+    crowded = sizes.where(f"count > {CROWDED_MINUTE_ROWS}").head(MAX_CROWDED_MINUTES + 1)
+    if len(crowded) > MAX_CROWDED_MINUTES:
+        return F.lit(True)
+    return minute.isin([row.minute for row in crowded]) if crowded else None
 
-    The faults are ``superseded``, ``not_airborne``, ``missing``, ``spike`` and ``repeat``. Of sound
-    readings that differ only in their file, the one from the first file is accepted.
 
-    Repeats are found in one distributed sort by flight and time, which is also the order to save
-    in. A sort cannot split a mass of identical rows, so these are counted map-side, sorted as one
-    row and only then repeated again.
-    """
-    counted = _with_fault(readings.groupBy(*readings.columns).count(), manifest)
-    identity = ("ts", "source", "name", "value", "_fault")
-    window = f"OVER (PARTITION BY _minute, flight_id ORDER BY {', '.join(identity)}, file_id)"
-    is_repeat = " AND ".join(f"{name} <=> lag({name}) {window}" for name in identity)
-    outcomes = "stack(2, 'accepted', _accepted, coalesce(_fault, 'repeat'), count - _accepted)"
+def _with_verdict(readings: DataFrame, manifest: Manifest, n_tasks: int) -> DataFrame:
+    """Add ``_fault``, and ``_accepted`` for the first of each run of equal, sound readings."""
+    # Sound readings sort before their faulty equals. With the time first, most rows differ at once.
+    window = "OVER (PARTITION BY ts, flight_id, source ORDER BY name, value, _fault, file_id)"
+    is_repeat = " AND ".join(f"{name} <=> lag({name}) {window}" for name in ("name", "value"))
+    ranged = _with_fault(readings, manifest).repartitionByRange(n_tasks, "flight_id", "ts")
+    return ranged.selectExpr("*", f"_fault IS NULL AND NOT ({is_repeat}) AS _accepted")
+
+
+def _judge_counted(readings: DataFrame, manifest: Manifest, n_tasks: int) -> DataFrame:
+    """Judge identical rows as one, counted map-side, and only then repeat them again."""
+    outcomes = (
+        "stack(2, 'accepted', bigint(_accepted),"
+        " coalesce(_fault, 'repeat'), count - bigint(_accepted))"
+    )
     return (
-        counted.withColumn("_minute", time_cell("ts", 60))
-        .repartitionByRange("flight_id", "_minute")
-        .selectExpr("*", f"bigint(_fault IS NULL AND NOT ({is_repeat})) AS _accepted")
+        _with_verdict(readings.groupBy(*readings.columns).count(), manifest, n_tasks)
         .selectExpr(*readings.columns, f"{outcomes} AS (outcome, copies)")
         .where("copies > 0")
         .selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_PER_BLOCK})) AS _left")
@@ -91,6 +109,39 @@ def judge_readings(readings: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def judge_readings(readings: DataFrame, manifest: Manifest) -> DataFrame:
+    """Give every reading an ``outcome``: the first fault that it has, or else ``accepted``.
+
+    The faults are ``superseded``, ``not_airborne``, ``missing``, ``spike`` and ``repeat``. Of sound
+    readings that differ only in their file, the one from the first file is accepted.
+
+    Repeats are found in one distributed sort by flight and time, which is also the order to save
+    in. A sort cannot split a mass of identical rows, so the readings of crowded minutes are counted
+    first. For all others that would be a second shuffle which combines next to nothing.
+    """
+    n_tasks = max(task_count(readings.sparkSession), readings.count() // SORTED_ROWS_PER_TASK)
+
+    def judge_singly(rows: DataFrame) -> DataFrame:
+        outcome = "IF(_accepted, 'accepted', coalesce(_fault, 'repeat')) AS outcome"
+        return _with_verdict(rows, manifest, n_tasks).selectExpr(*rows.columns, outcome)
+
+    is_crowded = _in_crowded_minute(readings)
+    if is_crowded is None:
+        return judge_singly(readings)
+    counted = _judge_counted(readings.where(is_crowded), manifest, n_tasks)
+    return judge_singly(readings.where(~is_crowded)).unionByName(counted)
+
+
+def _filed(readings: DataFrame, manifest: Manifest) -> DataFrame:
+    """Add each reading's flight group, which is cheaper to look up than to work out per row."""
+    if not manifest.files.is_small:
+        return with_flight_group(readings)
+    groups = with_flight_group(manifest.files.rows.select("flight_id").distinct())
+    found = lookup_join(readings, groups, ["flight_id"], broadcast=True)
+    group = f"coalesce({FLIGHT_GROUP}, {flight_group()}) AS {FLIGHT_GROUP}"
+    return found.selectExpr(*readings.columns, group)
+
+
 def readings_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -106,7 +157,7 @@ def readings_validation(
     )
     table = OutputFolder(spark, output_dir).table("validated_readings")
     return (
-        table.replace(with_flight_group(judged), partition_by=["status", FLIGHT_GROUP])
+        table.replace(_filed(judged, campaign.manifest), partition_by=["status", FLIGHT_GROUP])
         .groupBy(*CHANNEL, "outcome")
         .agg(*named(n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
     )
