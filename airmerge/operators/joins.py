@@ -61,13 +61,16 @@ def key_filter(
     """Make a function that keeps the rows whose ``key``, a text or whole number, is in ``wanted``.
 
     A few keys become a literal list, with which a Parquet scan skips the row groups of all other
-    keys. More than ``max_listed`` take a salted semi-join.
+    keys. More than ``max_listed`` take a semi-join, which is salted if they cannot be broadcast.
     """
     keys = wanted.select(key).dropna().distinct()
     listed = [row[key] for row in keys.head(max_listed + 1)]
     if len(listed) > max_listed:
         keys = materialize(keys)
-        return lambda rows: lookup_join(rows, keys, [key], "semi", spread_by="*")
+        is_small = fits_broadcast(keys)
+        return lambda rows: lookup_join(
+            rows, keys, [key], "semi", broadcast=is_small, spread_by="*"
+        )
     return lambda rows: rows.where(f"{key} IN ({literals(listed)})" if listed else "false")
 
 

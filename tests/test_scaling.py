@@ -173,3 +173,10 @@ def test_a_cluster_never_falls_back_to_a_local_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_keys_too_many_to_list_are_broadcast_while_they_fit(spark, capsys):
+    kept = key_filter(spark.range(0, 100, 10), "id", max_listed=3)(spark.range(100))
+    kept.explain()
+    assert "- Exchange" not in capsys.readouterr().out
+    assert_rows(kept, [(number,) for number in range(0, 100, 10)])
