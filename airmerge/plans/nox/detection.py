@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmerge.functions.atmosphere import flag_below_lod
-from airmerge.functions.clock import as_utc
+from airmerge.functions.clock import BUCKET, HOUR, as_utc, time_cell
 from airmerge.functions.sql import named
 from airmerge.instruments.nox import GOOD, REDUCED, SERIES, SUSPECT, TICK_SECONDS, screened_ticks
 from airmerge.operators.density import grouped_density
 from airmerge.operators.resample import resample, resample_weighted, uncertain_means
 from airmerge.operators.reshape import unpivot_compound
 from airmerge.plans.campaign import Campaign
+from airmerge.session import task_count
 
 # Ever more lenient choices of ticks.
 QUALITY_LEVELS = {
@@ -26,6 +27,9 @@ QUALITY_LEVELS = {
 
 RECOVERY_PERIODS_MS = (100, 1000, 10000, 60000)
 
+# One task sums up the ticks of about this many readings, however large the archive is.
+READINGS_PER_TASK = 1_000_000
+
 
 def nox_ticks(
     spark: SparkSession,
@@ -54,14 +58,33 @@ def nox_weighted_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.select("flight_id", "ts", "species", "n_ticks", "mrw", "u_mrw")
 
 
-def compare_quality_levels(ticks: DataFrame) -> DataFrame:
-    """Summarise each series under every quality level, all in one pass over the ticks."""
+def _in_blocks(ticks: DataFrame, seconds: float, n_readings: int) -> DataFrame:
+    """Bring the ticks of each flight and ``_block`` of time together in one task.
+
+    Ticks come scattered, so a task that summed them as they are would hold a wide row of sums for
+    nearly every tick. Adaptive execution goes by compressed bytes, and cannot foresee that.
+    """
+    n_tasks = max(task_count(ticks.sparkSession), n_readings // READINGS_PER_TASK)
+    blocks = ticks.withColumn("_block", time_cell("ts", seconds))
+    return blocks.repartition(n_tasks, "flight_id", "_block")
+
+
+def _ticks_and_size(campaign: Campaign) -> tuple[DataFrame, int]:
+    return campaign.ticks, campaign.readings("nox_readings").count()
+
+
+def compare_quality_levels(ticks: DataFrame, n_readings: int = 0) -> DataFrame:
+    """Summarise each series under every quality level, all in one pass over the ticks.
+
+    ``n_readings``, the number of readings behind the ticks, sets how many tasks share the work.
+    """
     aggregates = {}
     for level, test in QUALITY_LEVELS.items():
         parts = {**uncertain_means(test), "n_values": f"count(mr) FILTER (WHERE {test})"}
         aggregates.update({f"{level}_{name}": sql for name, sql in parts.items()})
     measures = {name: f"{{0}}_{name}" for name in ("n_ticks", "n_values", "mr", "u", "lod")}
-    buckets = resample(ticks, SERIES, **aggregates)
+    blocks = _in_blocks(ticks, BUCKET, n_readings)
+    buckets = resample(blocks, [*SERIES, "_block"], **aggregates)
     return (
         unpivot_compound(buckets, SERIES, "admitted", QUALITY_LEVELS, measures)
         .withColumn("below_lod", flag_below_lod())
@@ -79,7 +102,7 @@ def compare_quality_levels(ticks: DataFrame) -> DataFrame:
 
 def nox_quality_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what admitting reduced-quality and suspect ticks does to each flight's results."""
-    return compare_quality_levels(Campaign(spark, data_dir).ticks)
+    return compare_quality_levels(*_ticks_and_size(Campaign(spark, data_dir)))
 
 
 def detection_by_period(ticks: DataFrame, periods_ms: Sequence[int]) -> DataFrame:
