@@ -105,11 +105,14 @@ def nox_quality_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_quality_levels(*_ticks_and_size(Campaign(spark, data_dir)))
 
 
-def detection_by_period(ticks: DataFrame, periods_ms: Sequence[int]) -> DataFrame:
+def detection_by_period(
+    ticks: DataFrame, periods_ms: Sequence[int], n_readings: int = 0
+) -> DataFrame:
     """Count the buckets of each series that are detected, at several averaging periods.
 
     Each period must be a multiple of the one before. Its sums are rolled up from that period's
     buckets, which bring along the tallies so far, so the ticks are read once and never multiplied.
+    All periods of up to an hour share one shuffle, into as many tasks as ``n_readings`` calls for.
     """
     if any(longer % shorter for shorter, longer in zip(periods_ms, periods_ms[1:])):
         raise ValueError("each period must be a multiple of the one before")
@@ -130,10 +133,13 @@ def detection_by_period(ticks: DataFrame, periods_ms: Sequence[int]) -> DataFram
     def added(names) -> dict[str, str]:
         return {name: f"sum({name})" for name in names}
 
-    buckets, counted = ticks.select(*SERIES, "ts", *named(**sums)), []
+    block = max((period / 1000 for period in periods_ms if period <= HOUR * 1000), default=HOUR)
+    blocks = _in_blocks(ticks, block, n_readings)
+    buckets, counted = blocks.select(*SERIES, "_block", "ts", *named(**sums)), []
     for period in periods_ms:
         if period / 1000 != TICK_SECONDS:
-            buckets = resample(buckets, SERIES, period / 1000, **added([*sums, *counted]))
+            keys = [*SERIES, "_block"] if period / 1000 <= block else SERIES
+            buckets = resample(buckets, keys, period / 1000, **added([*sums, *counted]))
         verdicts = {f"{name}_{period}": sql for name, sql in tallies.items()}
         buckets = buckets.withColumn("_below", below_lod).select("*", *named(**verdicts))
         counted += verdicts
@@ -146,7 +152,8 @@ def detection_by_period(ticks: DataFrame, periods_ms: Sequence[int]) -> DataFram
 
 def lod_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much data rises above the limit of detection as the averaging period grows."""
-    return detection_by_period(Campaign(spark, data_dir).ticks, RECOVERY_PERIODS_MS)
+    ticks, n_readings = _ticks_and_size(Campaign(spark, data_dir))
+    return detection_by_period(ticks, RECOVERY_PERIODS_MS, n_readings)
 
 
 def approx_tick_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,3 +21,7 @@ def assert_summed_in_tasks_of_bounded_size(name, spark, data_dir, capsys, monkey
 def test_quality_levels_take_more_tasks_for_more_readings(spark, awkward_dir, capsys, monkeypatch):
     name = "nox_quality_levels"
     assert_summed_in_tasks_of_bounded_size(name, spark, awkward_dir, capsys, monkeypatch)
+
+
+def test_all_averaging_periods_share_one_shuffle(spark, awkward_dir, capsys, monkeypatch):
+    assert_summed_in_tasks_of_bounded_size("lod_recovery", spark, awkward_dir, capsys, monkeypatch)
