@@ -52,7 +52,8 @@ def covering_condition(intervals: DataFrame, key: str, max_listed: int = MAX_LIS
     for start in range(0, len(listed), size):
         firsts, lasts, keys = zip(*listed[start : start + size])
         names = literals(dict.fromkeys(keys))
-        tests.append(f"{key} IN ({names}) AND {during(min(firsts), max(lasts))}")
+        # A row meets every range, and comparing its time is far cheaper than looking up its key.
+        tests.append(f"{during(min(firsts), max(lasts))} AND {key} IN ({names})")
     return " OR ".join(tests) or "false"
 
 
