@@ -202,8 +202,14 @@ class SavedTable:
         filing: Filing,
         folders: Sequence[str] | None = None,
     ) -> Version:
-        # A distributed sort gives each task few folders to write, and shares out a large one.
-        write = filing.label(rows).orderBy(*filing_order(rows)).write.partitionBy(FLIGHT_GROUP)
+        # Either way each task has few folders to write, and a large one is shared out. But a
+        # distributed sort samples its input first, and so computes the rows' last steps twice.
+        labelled, order = filing.label(rows), filing_order(rows)
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            ordered = labelled.hint("rebalance", FLIGHT_GROUP).sortWithinPartitions(*order)
+        else:
+            ordered = labelled.orderBy(*order)
+        write = ordered.write.partitionBy(FLIGHT_GROUP)
         details = {**_details(rows, note), "long_flights": list(filing.long_flights)}
         return self.versions.publish_parts(write.parquet, folders, **details)
 
