@@ -18,6 +18,7 @@ from airmerge.plans.nox.geography import (
     valid_level_samples,
 )
 from airmerge.plans.report.series import (
+    COMPARED_SEGMENTS,
     compare_resolutions,
     detection_series,
     high_altitude_series,
@@ -40,7 +41,7 @@ FLIGHT_REPORTS = {
         campaign.canisters, campaign.regions
     ),
     "lod_comparison": lambda campaign, track: compare_resolutions(
-        campaign.reported(campaign.ticks), track
+        campaign.reported(campaign.ticks_near(COMPARED_SEGMENTS)), track
     ),
     "flight_overview": lambda _, track: labelled_series(track),
     "stratosphere_series": lambda _, track: high_altitude_series(track),
